@@ -51,9 +51,10 @@ def vertex_coordinates(
     )
     # A small offset of its own keeps a vertex apart from others with the same distances.
     start = ", ".join(f"xxhash64({seed + axis}, id) / pow(2, 63)" for axis in range(dimensions))
+    unreached = graph.vertices.selectExpr("0L AS lane", "id", "0L AS distance", "0L AS bits")
     described = checkpoint(
         grouped(
-            found.levels.frame,
+            found.levels.frame.unionByName(unreached),
             "id",
             anchors_reached="sum(bit_count(bits))",
             distances=f"array({distances})",

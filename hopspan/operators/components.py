@@ -11,7 +11,7 @@ from hopspan.functions.aggregates import grouped
 from hopspan.operators.degrees import with_both_ends
 from hopspan.operators.graph import Graph
 from hopspan.operators.search import search_variants
-from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table, union_all
+from hopspan.plans.checkpoints import Measured, checkpoint, union_all
 from hopspan.plans.joins import balanced_join
 from hopspan.plans.propagation import HOPS_PER_PASS, Rule, own
 
@@ -48,8 +48,7 @@ def weak_components(edges: DataFrame | Graph) -> DataFrame:
             labels = index.advance(state, _LOWEST_NEARBY, HOPS_PER_PASS).select("id", "label")
         merges.append(labels)
         links = with_both_ends(graph.edges, labels).where("src_label < dst_label")
-        links = links.selectExpr("src_label AS src", "dst_label AS dst").distinct()
-        graph = Graph.undirected(checkpoint_table(links).frame)
+        graph = Graph.undirected(links.selectExpr("src_label AS src", "dst_label AS dst"))
 
     if not merges:
         return _named_by_lowest_id(graph.vertices.selectExpr("id", "id AS label"))
@@ -127,7 +126,7 @@ def _strong_components(two_way: Graph, zones: Measured) -> DataFrame:
             "src_ancestor = dst_ancestor AND src_descendant = dst_descendant"
             " AND src_ancestor <> src_descendant"
         )
-        graph = Graph.two_way(checkpoint_table(undecided.select("src", "dst")).frame)
+        graph = Graph.two_way(undecided)
 
     labelled = two_way.vertices.join(union_all(groups), "id", "left")
     alone = "struct(-1 AS attempt, id AS owner)"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hopspan.operators.degrees import link_degrees
 from hopspan.operators.graph import Graph
-from hopspan.plans.checkpoints import checkpoint_table, union_all
+from hopspan.plans.checkpoints import union_all
 from hopspan.plans.propagation import Rule, own
 
 # How many consecutive values of k are peeled side by side.
@@ -33,9 +33,8 @@ def core_numbers(edges: DataFrame | Graph) -> DataFrame:
             *(f"degree - {floor + level} AS spare_{level}" for level in range(1, _BAND + 1)),
         )
         with graph.index() as index:
-            levels = index.settle(state, _peeling_rule()).frame
-        peeled = levels.where(f"level < {_BAND}").selectExpr("id", f"{floor} + level AS core_number")
-        peeled = checkpoint_table(peeled)
+            levels = index.settle(state, _peeling_rule())
+        peeled = levels.where(f"level < {_BAND}").select("id", f"{floor} + level AS core_number")
         settled.append(peeled.frame)
         graph = graph.without(peeled)
     return union_all(settled)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from hopspan.functions.aggregates import grouped
 from hopspan.functions.sampling import DEFAULT_SEED, denom_for, is_sampled
-from hopspan.plans.checkpoints import Measured, checkpoint
+from hopspan.plans.checkpoints import Measured, checkpoint_table
 from hopspan.plans.joins import balanced_join
 from hopspan.plans.propagation import EdgeIndex
 from hopspan.schemas import require_integer_columns
@@ -85,7 +85,7 @@ class Graph:
     @classmethod
     def from_rows(cls, rows: DataFrame) -> Graph:
         """Store rows that already have the layout of `Graph.rows`."""
-        table = checkpoint(rows, loops="count_if(src = dst)")
+        table = checkpoint_table(rows, loops="count_if(src = dst)")
         return cls(table.frame, table.metrics["loops"], table.rows - table.metrics["loops"])
 
     @property

@@ -21,6 +21,13 @@ from hopspan.plans.sizing import LIMITS, fixed_partitions, partitions_for
 
 HOPS_PER_PASS = 5
 
+# How many rows the smallest hub contributes to the sample, and into how many shards it is cut.
+_SAMPLED_ROWS_PER_HUB = 1000
+_SHARDS_PER_HUB = 16
+
+# A state row whose vertex is not in the graph matches no edge and stays where it is.
+_ADDRESSED = ("*", "coalesce(dst, sender) AS id", "dst IS NULL OR dst = sender AS own")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -118,13 +125,17 @@ class EdgeIndex:
                 return result
 
     def _find_hubs(self, table: Measured) -> Measured | None:
-        """Tails with over half a partition of edges: at most two for each partition."""
-        shard_rows = math.ceil(table.rows / self.partitions / 2)
+        """Tails with over half a partition of edges, judged by a sample: about two per partition
+        at most. A misjudged tail costs some balance and never changes a result.
+        """
+        half_partition = table.rows / self.partitions / 2
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HUB / half_partition)
+        threshold = math.ceil(half_partition * fraction)
+        counts = table.frame.select("src").sample(fraction, seed=0).groupBy("src").count()
         hubs = checkpoint(
-            table.frame.groupBy("src")
-            .count()
-            .where(f"count > {shard_rows}")
-            .selectExpr("src AS hub", f"int(ceil(4 * count / {shard_rows})) AS shards")
+            counts.where(f"count > {threshold}").selectExpr(
+                "src AS hub", f"int(ceil({_SHARDS_PER_HUB} * count / {threshold})) AS shards"
+            )
         )
         return hubs if hubs.rows else None
 
@@ -133,7 +144,3 @@ class EdgeIndex:
         return senders.join(self._hubs.for_join(), F.expr("sender = hub"), "left").selectExpr(
             *senders.columns, "explode(sequence(0, coalesce(shards, 1) - 1)) AS shard"
         )
-
-
-# A state row whose vertex is not in the graph matches no edge and stays where it is.
-_ADDRESSED = ("*", "coalesce(dst, sender) AS id", "dst IS NULL OR dst = sender AS own")
