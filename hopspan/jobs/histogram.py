@@ -11,7 +11,7 @@ from hopspan.operators.distribution import hop_distribution
 from hopspan.schemas import MAX_DEPTH, require_denom
 from hopspan.sources.folders import require_absent
 from hopspan.sources.results import read_histogram, write_histogram, write_report
-from hopspan.sources.sequence_files import EdgeFiles, read_edge_folder
+from hopspan.sources.sequence_files import EdgeFiles, read_edge_folder, read_edges
 
 # Readers of the histogram skip this folder inside the output because of its underscore.
 SET_ASIDE_FOLDER = "_set_aside"
@@ -26,10 +26,15 @@ def run_hop_distribution(
     denom: int,
     seed: int = DEFAULT_SEED,
     max_depth: int = MAX_DEPTH,
+    hadoop_reader: bool = False,
 ) -> DataFrame:
     """Write the histogram of a folder of SequenceFiles. Bad arguments fail before any work."""
     require_denom(denom)
     require_absent(spark, output_path)
+    if hadoop_reader:
+        edges = read_edges(spark, input_path)
+        write_histogram(hop_distribution(edges, denom, seed, max_depth), output_path)
+        return read_histogram(spark, output_path)
     files = read_edge_folder(spark, input_path)
     return write_hop_distribution(files, output_path, denom, seed, max_depth)
 

@@ -37,7 +37,9 @@ def cluster_circles(
         hop_profiles(histograms, max_depth),
         variance=" + ".join(f"var_pop({share})" for share in shares),
     )
-    if profiles.metrics["variance"]:
+    # k-means fails when asked for more groups than there are different points.
+    families = profiles.frame.select("profile").distinct().limit(families).count()
+    if families > 1:
         points = profiles.frame.withColumn("features", array_to_vector("profile"))
         target = _GOOD_ENOUGH * profiles.rows * profiles.metrics["variance"]
         assigned = _best_start(points, families, target, seed).transform(points)
