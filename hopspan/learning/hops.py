@@ -8,15 +8,9 @@ from pyspark.sql import DataFrame
 
 from hopspan.functions.aggregates import grouped
 from hopspan.learning.linear import linear_sql
+from hopspan.operators.distance_index import FROM_LANDMARK, TO_LANDMARK, DistanceIndex
 from hopspan.operators.graph import Graph
-from hopspan.operators.pairs import (
-    FROM_LANDMARK,
-    TO_LANDMARK,
-    DistanceIndex,
-    answer,
-    distinct_pairs,
-    neighborhood_overlap,
-)
+from hopspan.operators.pairs import answer, distinct_pairs, neighborhood_overlap
 from hopspan.plans.checkpoints import Measured, broadcast_if_small, checkpoint
 from hopspan.plans.joins import balanced_join
 from hopspan.schemas import MAX_DEPTH

@@ -2,63 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from hopspan.functions.aggregates import grouped
-from hopspan.functions.bits import MASK_WIDTH
-from hopspan.operators.degrees import busiest_vertices, link_degrees, with_both_ends
+from hopspan.operators.degrees import link_degrees, with_both_ends
 from hopspan.operators.graph import Graph, clean_edges
-from hopspan.operators.search import Search, search_variants
-from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table, union_all
+from hopspan.plans.checkpoints import Measured, checkpoint
 from hopspan.plans.joins import balanced_join
-from hopspan.plans.sizing import fixed_partitions, partitions_for
-from hopspan.schemas import MAX_DEPTH, require_integer
-
-# The two variants of a `DistanceIndex`.
-FROM_LANDMARK = 0
-TO_LANDMARK = 1
-
-# As many hubs as fit in one lane when each is searched in both directions.
-_HUBS = MASK_WIDTH // 2
-# The two halves of a pair's search, as bits.
-_FROM_SRC = 1
-_TO_DST = 2
-
 
-@dataclass(frozen=True)
-class DistanceIndex:
-    """The distances from and to each of a few landmarks, for every vertex."""
-
-    found: Search
-
-    @classmethod
-    def build(cls, two_way: Graph, landmarks: DataFrame, max_depth: int = MAX_DEPTH):
-        """Search a `Graph.two_way` along and against its edges at once."""
-        graph = two_way.with_variants(
-            f"if(along, {FROM_LANDMARK}, {TO_LANDMARK})",
-            f"if(against, {TO_LANDMARK}, {FROM_LANDMARK})",
-        )
-        return cls(search_variants(graph, 2, landmarks, max_depth))
-
-    def upper_bounds(self, pairs: Measured) -> DataFrame:
-        """(src, dst, upper_bound, via): the shortest way through a landmark, if there is one."""
-        ends = pairs.frame.selectExpr(
-            "src", "dst", f"stack(2, src, {TO_LANDMARK}, dst, {FROM_LANDMARK}) AS (id, leg)"
-        )
-        packed = balanced_join(self.found.levels.frame, Measured(ends, 2 * pairs.rows), ["id"])
-        legs = self.found.slots.unpack(packed).where("variant = leg")
-        ways = grouped(legs, "src", "dst", "source", hops="sum(distance)", legs="count(1)")
-        best = grouped(ways.where("legs = 2"), "src", "dst", way="min(struct(hops, source))")
-        return best.selectExpr("src", "dst", "way.hops AS upper_bound", "way.source AS via")
-
-    def estimate(self, requests: DataFrame) -> DataFrame:
-        """(request_id, upper_bound, via) for every request; 0 hops from a vertex to itself."""
-        bounds = self.upper_bounds(distinct_pairs(requests))
-        return answer(requests, bounds).selectExpr(
-            "request_id", "if(src = dst, 0L, upper_bound) AS upper_bound", "via"
-        )
+_NO_OVERLAP = {
+    "follows": False,
+    "followed_back": False,
+    "common": 0,
+    "weighted": 0.0,
+    "two_step_paths": 0,
+    "jaccard": 0.0,
+}
 
 
 def distinct_pairs(requests: DataFrame) -> Measured:
@@ -71,103 +30,6 @@ def answer(requests: DataFrame, per_pair: DataFrame) -> DataFrame:
     return balanced_join(requests, checkpoint(per_pair), ["src", "dst"], "left")
 
 
-def pair_distances(edges: DataFrame, requests: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """(request_id, distance): the exact number of hops, or null if over `max_depth` or no path.
-
-    A shortest path either passes through a hub or avoids them all. One search from the hubs
-    measures the first kind for all pairs. Each pair then looks only for something shorter, from
-    both of its ends, in the graph without hubs, so no hub's edges are ever copied per pair.
-    """
-    require_integer("max_depth", max_depth, 0)
-    graph = Graph.two_way(edges)
-    hubs = checkpoint(busiest_vertices(graph, _HUBS))
-    pairs = distinct_pairs(requests)
-    bounds = DistanceIndex.build(graph, hubs.frame, max_depth).upper_bounds(pairs)
-    bounds = bounds.where(f"upper_bound <= {max_depth}")
-    pairs = checkpoint(
-        pairs.frame.join(bounds, ["src", "dst"], "left").selectExpr(
-            "monotonically_increasing_id() AS pair",
-            "src",
-            "dst",
-            "upper_bound",
-            f"int(coalesce(upper_bound - 1, {max_depth})) AS budget",
-        )
-    ).frame
-
-    shorter = _meet_in_the_middle(graph.without(hubs), pairs.where("budget > 0"))
-    distances = pairs.join(shorter, "pair", "left")
-    distances = distances.selectExpr("src", "dst", "coalesce(hops, upper_bound) AS hops")
-    return answer(requests, distances).selectExpr(
-        "request_id", "if(src = dst, 0L, hops) AS distance"
-    )
-
-
-def _meet_in_the_middle(two_way: Graph, pairs: DataFrame) -> DataFrame:
-    """(pair, hops) for the pairs that are at most their `budget` apart.
-
-    Every pair grows a ball around each end. On each hop it extends the one with the smaller
-    frontier, so the balls first touch after as many hops as the pair is apart.
-    """
-    spark = pairs.sparkSession
-    steps = two_way.edges.selectExpr(
-        "src AS id",
-        "dst AS next_id",
-        f"stack(2, if(along, {_FROM_SRC}, NULL), if(against, {_TO_DST}, NULL)) AS side",
-    ).where("side IS NOT NULL")
-    fan_out = 1 + two_way.edge_count // max(two_way.vertex_count, 1)
-    balls = pairs.selectExpr(
-        "pair", "budget", f"stack(2, src, {_FROM_SRC}, dst, {_TO_DST}) AS (id, seen)"
-    ).selectExpr("*", "seen AS frontier")
-
-    met, hops = [], 0
-    while True:
-        is_open = f"NOT touching AND budget > {hops} AND least(near_src, near_dst) > 0"
-        status = checkpoint(
-            _ball_status(balls),
-            open=f"count_if({is_open})",
-            work=f"sum(if({is_open}, size + {fan_out} * least(near_src, near_dst), 0))",
-        )
-        met.append(status.frame.where("touching").selectExpr("pair", f"{hops}L AS hops"))
-        if not status.metrics["open"]:
-            return union_all(met)
-
-        side = f"if(near_src <= near_dst, {_FROM_SRC}, {_TO_DST}) AS side"
-        choices = status.where(is_open, status.metrics["open"]).select("pair", side)
-        work = status.metrics["work"]
-        with fixed_partitions(spark, partitions_for(spark, work)):
-            live = Measured(balanced_join(balls, choices, ["pair"]), work // fan_out)
-            balls, hops = checkpoint_table(_extend(live, steps)).frame, hops + 1
-
-
-def _ball_status(balls: DataFrame) -> DataFrame:
-    return grouped(
-        balls,
-        "pair",
-        budget="max(budget)",
-        size="count(1)",
-        touching=f"bool_or(seen = {_FROM_SRC | _TO_DST})",
-        near_src=f"count_if(frontier & {_FROM_SRC} <> 0)",
-        near_dst=f"count_if(frontier & {_TO_DST} <> 0)",
-    )
-
-
-def _extend(balls: Measured, steps: DataFrame) -> DataFrame:
-    """Grow the ball on each pair's chosen `side`; `balls.rows` bounds the rows that move."""
-    moving = balls.where("frontier & side <> 0").select("pair", "id", "side")
-    arrivals = balanced_join(steps, moving, ["id", "side"]).selectExpr(
-        "pair", "next_id AS id", "0 AS budget", "0 AS seen", "0 AS frontier", "side AS arrived"
-    )
-    staying = balls.frame.selectExpr("pair", "id", "budget", "seen", "frontier & ~side", "0")
-    return grouped(
-        arrivals.union(staying),
-        "pair",
-        "id",
-        budget="max(budget)",
-        frontier="bit_or(frontier) | (bit_or(arrived) & ~bit_or(seen))",
-        seen="bit_or(seen) | bit_or(arrived)",
-    )
-
-
 def neighborhood_overlap(two_way: Graph, pairs: Measured) -> DataFrame:
     """What joins each pair of vertices within two links of a `Graph.two_way`.
 
@@ -205,16 +67,6 @@ def neighborhood_overlap(two_way: Graph, pairs: Measured) -> DataFrame:
     return pairs.frame.join(overlap, ["src", "dst"], "left").fillna(_NO_OVERLAP)
 
 
-_NO_OVERLAP = {
-    "follows": False,
-    "followed_back": False,
-    "common": 0,
-    "weighted": 0.0,
-    "two_step_paths": 0,
-    "jaccard": 0.0,
-}
-
-
 def pair_common_neighbors(edges: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request about two different ids: are they linked, and whom do they both know?"""
     overlap = neighborhood_overlap(Graph.two_way(edges), distinct_pairs(requests))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
+from types import FrameType
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -64,7 +67,8 @@ def checkpoint(frame: DataFrame, **metrics: str) -> Measured:
     """Compute `frame` once and cut its lineage. `metrics` are SQL aggregates over its rows."""
     shared_folder(frame.sparkSession)
     observed, observation = _observe(frame, metrics)
-    return _measured(observed.checkpoint(), observation)
+    with _named_after_caller(frame.sparkSession, inspect.currentframe().f_back):
+        return _measured(observed.checkpoint(), observation)
 
 
 def checkpoint_table(frame: DataFrame, split_by: str | None = None, **metrics: str) -> Measured:
@@ -86,6 +90,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+@contextmanager
+def _named_after_caller(spark: SparkSession, caller: FrameType) -> Iterator[None]:
+    """Name stages after the Python caller. This also spares Spark a stack trace for every RDD."""
+    context, keys = spark.sparkContext, ("callSite.short", "callSite.long")
+    previous = {key: context.getLocalProperty(key) for key in keys}
+    try:
+        for key in keys:
+            context.setLocalProperty(key, f"{caller.f_globals['__name__']}:{caller.f_lineno}")
+        yield
+    finally:
+        for key, value in previous.items():
+            context.setLocalProperty(key, value)
+
+
 def _observe(frame: DataFrame, metrics: dict[str, str]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     aggregates = {"rows": "count(1)"} | metrics

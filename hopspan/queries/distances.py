@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopspan.operators import events, landmarks, pairs, paths, two_hop
+from hopspan.operators import events, landmarks, pair_search, pairs, paths, two_hop
 from hopspan.queries.common import edges_and_landmarks, graph_edges, output_folder, tables
 from hopspan.sources.results import store
 
@@ -57,7 +57,7 @@ def earliest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of hops for every request, up to 20."""
-    return pairs.pair_distances(*tables(spark, data_dir, "graph_edges", "pair_requests"))
+    return pair_search.pair_distances(*tables(spark, data_dir, "graph_edges", "pair_requests"))
 
 
 def pair_common_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

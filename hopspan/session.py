@@ -9,6 +9,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Iterative jobs checkpoint often; Spark removes the checkpoints nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops reuse their compiled stages only while those stay in this cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Edges compress so well that half a megabyte of them is already worth a task.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

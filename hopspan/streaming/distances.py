@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopspan.functions.aggregates import grouped
 from hopspan.jobs.distance_tables import DistanceStore
+from hopspan.operators.distance_index import DistanceIndex
 from hopspan.operators.events import additions
 from hopspan.operators.graph import Graph, clean_edges
-from hopspan.operators.pairs import DistanceIndex
 from hopspan.operators.search import Search, Slots
 from hopspan.plans.checkpoints import Measured
 from hopspan.schemas import EDGES, MAX_DEPTH

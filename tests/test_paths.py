@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from hopspan.operators import circles, events, pairs, paths, two_hop
+from hopspan.operators import circles, events, pair_search, pairs, paths, two_hop
 from hopspan.queries import distances
 from hopspan.schemas import EDGE_EVENTS
 from tests import brute_force
@@ -63,7 +63,7 @@ def test_pair_distances_are_exact_up_to_the_limit(spark, edges_of, any_size):
     graph = brute_force.successors(edges)
     requests = frame_of(spark, [(n, *pair) for n, pair in enumerate(asked)], REQUESTS)
     expected = [(n, hops_between(graph, *pair, max_depth=6)) for n, pair in enumerate(asked)]
-    assert rows(pairs.pair_distances(edges_of(edges), requests, max_depth=6)) == expected
+    assert rows(pair_search.pair_distances(edges_of(edges), requests, max_depth=6)) == expected
 
 
 def test_pair_distances_on_the_sample_tables(spark, small_data):

@@ -4,6 +4,7 @@ import importlib
 import importlib.util
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hopspan.queries.catalog import all_queries
 from tests.datasets import write_odd_dataset
@@ -42,10 +43,9 @@ def empty_data(spark, tmp_path_factory):
 @pytest.mark.parametrize("dataset", ["small_data", "odd_data", "empty_data"])
 def test_query_matches_its_statement(spark, request, dataset, name):
     data_dir = request.getfixturevalue(dataset)
-    actual = QUERIES[name](spark, data_dir).toArrow()
+    actual = QUERIES[name](spark, data_dir)
     expected = run_sql(data_dir, statement_of(name))
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
+    assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_rows(actual, expected)
 
 
