@@ -13,11 +13,11 @@ from hopspan.session import build_session
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="hopspan", description=__doc__)
-    parser.add_argument("input", help="a SequenceFile of 64-bit tails and heads, or a folder of them")
+    parser.add_argument("input", help="a SequenceFile of (tail, head) records, or a folder of them")
     parser.add_argument("output", help="a folder that does not exist yet")
     parser.add_argument("denom", type=int, help="each vertex is a source with chance 1/denom")
     parser.add_argument("--seed", type=int, default=DEFAULT_SEED, help="selects the sample")
-    parser.add_argument("--max-depth", type=int, default=MAX_DEPTH, help="the last distance counted")
+    parser.add_argument("--max-depth", type=int, default=MAX_DEPTH, help="the last hop counted")
     parser.add_argument(
         "--hadoop-reader",
         action="store_true",

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopspan.operators.distribution import distance_histogram
 from hopspan.operators.graph import Graph
-from hopspan.operators.resume import FOUND_VISITS, Continuation, distance_changes
+from hopspan.operators.repair import distance_changes
+from hopspan.operators.resume import FOUND_VISITS, Continuation
 from hopspan.operators.search_state import state_edges, state_visits
 from hopspan.operators.traversal import shortest_hops
-from hopspan.plans.checkpoints import checkpoint_table
+from hopspan.plans.checkpoints import checkpoint
 from hopspan.schemas import MAX_DEPTH, VISITS
-from hopspan.sources.folders import require_absent
+from hopspan.sources.folders import exists
 from hopspan.sources.results import write_histogram
 from hopspan.sources.stored import KeyedTable, VersionedFolder
 
@@ -60,14 +61,16 @@ class SavedSearch:
         self._tables.write(max_depth, rest.visits([progress.read()]))
 
 
-def resume_search(
-    state: DataFrame, folder: str, histogram_path: str, max_depth: int = MAX_DEPTH
-) -> DataFrame:
-    """Finish the searches of a saved state; store their visits and write their histogram."""
-    require_absent(state.sparkSession, histogram_path)
-    saved = SavedSearch(state.sparkSession, folder)
-    saved.resume_state(state, max_depth)
-    write_histogram(distance_histogram(saved.visits()), histogram_path)
+def resume_search(state: DataFrame, folder: str) -> DataFrame:
+    """Finish the searches of a saved state; store their visits, and a text `histogram` of them.
+
+    Run again with the same folder, it does only what is still missing.
+    """
+    spark, histogram_path = state.sparkSession, f"{folder}/histogram"
+    saved = SavedSearch(spark, folder)
+    saved.resume_state(state)
+    if not exists(spark, f"{histogram_path}/_SUCCESS"):
+        write_histogram(distance_histogram(saved.visits()), histogram_path)
     return saved.visits()
 
 
@@ -90,7 +93,7 @@ class DistanceStore:
         """
         version = self._table.latest() + 1 if version is None else version
         changes = distance_changes(self._table.read(before=version), edges, edits, self._max_depth)
-        changes = checkpoint_table(changes).frame
+        changes = checkpoint(changes).frame
         rows = changes.withColumnRenamed("new_distance", "distance")
         self._table.merge(version, rows, delete_if="distance IS NULL")
         return changes

@@ -81,9 +81,11 @@ class EdgeStore:
             "old.changed_at IS NULL OR changed_at > old.changed_at"
             " OR (changed_at = old.changed_at AND last_event_id > old.last_event_id)"
         )
-        newer = checkpoint(outcomes.frame.join(stored, ["src", "dst"], "left").where(is_newer)).frame
+        compared = outcomes.frame.join(stored, ["src", "dst"], "left")
+        newer = checkpoint(compared.where(is_newer)).frame
         self._table.merge(version, newer)
-        return newer.where("present <> coalesce(old.present, false)").select("src", "dst", "present")
+        flipped = newer.where("present <> coalesce(old.present, false)")
+        return flipped.select("src", "dst", "present")
 
     def edges(self) -> DataFrame:
         """(src, dst, last_event_id, changed_at) for the edges that are present."""

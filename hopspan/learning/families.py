@@ -54,7 +54,8 @@ def cluster_circles(
 def _best_start(points: DataFrame, families: int, target_cost: float, seed: int) -> KMeansModel:
     models = []
     for start in range(seed, seed + _MAX_STARTS):
-        models.append(KMeans(k=families, seed=start, maxIter=30, predictionCol="family").fit(points))
+        k_means = KMeans(k=families, seed=start, maxIter=30, predictionCol="family")
+        models.append(k_means.fit(points))
         if models[-1].summary.trainingCost <= target_cost:
             break
     return min(models, key=lambda model: model.summary.trainingCost)

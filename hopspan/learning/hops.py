@@ -59,18 +59,19 @@ def _examples(index: DistanceIndex, visits: DataFrame, remoteness: Measured) ->
     The pair's own distance is left out of the vertex's remoteness, or it would give the label away.
     """
     slots = index.found.slots
+    pairs = visits.where(f"distance >= {_LEAST_MODELLED}")
+    pairs = balanced_join(pairs, remoteness.where("ways > 1"), ["variant", "id"])
+    pairs = pairs.selectExpr("*", "rint(10 * (hops - distance) / (ways - 1)) / 10 AS of_vertex")
+    pairs = grouped(pairs, "variant", "source", "distance", "of_vertex", weight="double(count(1))")
+
     # A landmark is the other end of its pairs, so its remoteness in the other direction applies.
     of_landmarks = remoteness.frame.selectExpr(
-        "1 - variant AS variant", "id AS source", "round(hops / ways, 1) AS of_landmark"
+        "1 - variant AS variant", "id AS source", "hops / ways AS of_landmark"
     ).join(broadcast_if_small(slots.frame, slots.count), ["variant", "source"], "left_semi")
-    pairs = balanced_join(visits, remoteness.where("ways > 1"), ["variant", "id"])
     pairs = pairs.join(broadcast_if_small(of_landmarks, slots.count), ["variant", "source"])
-    both = "array(of_landmark, round((hops - distance) / (ways - 1), 1))"
-    pairs = pairs.where(f"distance >= {_LEAST_MODELLED}").selectExpr(
-        f"if(variant = {FROM_LANDMARK}, {both}, reverse({both})) AS features",
-        "double(distance) AS label",
-    )
-    return grouped(pairs, "features", "label", weight="double(count(1))")
+    both = "array(of_landmark, of_vertex)"
+    features = f"if(variant = {FROM_LANDMARK}, {both}, reverse({both})) AS features"
+    return pairs.selectExpr(features, "double(distance) AS label", "weight")
 
 
 def _fit(examples: DataFrame) -> str:

@@ -100,13 +100,15 @@ class _Circles:
             return small
         # Searching against the edges leaves each vertex with the bits of those it reaches.
         levels = search(self._graph.reversed(), self._graph.vertices, self._max_depth).levels.frame
-        return self._with_large(small, grouped(levels, "id", "distance", pairs="sum(bit_count(bits))"))
+        large = grouped(levels, "id", "distance", pairs="sum(bit_count(bits))")
+        return self._with_large(small, large)
 
     def member_betweenness(self) -> DataFrame:
         small = self._small.select("circle_id", "id", "betweenness")
         if self._graph is None:
             return small
-        return self._with_large(small, betweenness(self._graph, self._graph.vertices, self._max_depth))
+        large = betweenness(self._graph, self._graph.vertices, self._max_depth)
+        return self._with_large(small, large)
 
     def member_clustering(self) -> DataFrame:
         small = self._small.select("circle_id", "id", "clustering")
@@ -123,7 +125,7 @@ def _measure_in_tasks(rows: Measured, max_depth: int) -> DataFrame:
     spark = rows.frame.sparkSession
     partitions = partitions_for(spark, rows.rows, work=rows.rows * max_depth)
     circles = rows.frame.repartition(partitions, "circle_id").groupBy("circle_id")
-    measured = circles.applyInArrow(lambda edges: measure_members(edges, max_depth), MEMBER_MEASURES)
+    measured = circles.applyInArrow(lambda one: measure_members(one, max_depth), MEMBER_MEASURES)
     return checkpoint(measured).frame
 
 

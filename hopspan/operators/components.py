@@ -87,7 +87,7 @@ def largest_component(components: DataFrame) -> DataFrame:
 
 
 def _busiest_middle(two_way: Graph) -> DataFrame:
-    """The vertex with the most two-edge paths through it, which likely lies in the largest group."""
+    """The vertex with the most two-edge paths through it: a good guess at the core."""
     paths = grouped(two_way.edges, "src", paths="double(count_if(along)) * count_if(against)")
     return paths.orderBy(F.desc("paths"), "src").limit(1).selectExpr("src AS id")
 
@@ -97,7 +97,8 @@ def _zones(two_way: Graph, pivot: DataFrame) -> Measured:
     # The three searches own the bits 1 (along edges), 2 (either way) and 4 (against edges).
     graph = two_way.with_variants("if(along, 0, 1)", "if(against, 2, 1)")
     levels = search_variants(graph, 3, pivot, max_depth=None).levels.frame
-    zone = "CASE bit_or(bits) WHEN 7 THEN 'core' WHEN 6 THEN 'in' WHEN 3 THEN 'out' ELSE 'tendril' END"
+    zone = """CASE bit_or(bits) WHEN 7 THEN 'core' WHEN 6 THEN 'in' WHEN 3 THEN 'out'
+                                ELSE 'tendril' END"""
     return checkpoint(grouped(levels, "id", zone=zone), core="count_if(zone = 'core')")
 
 

@@ -35,7 +35,7 @@ def copurchase_hop_distribution(
 
 
 def _junction_graph(tails: DataFrame, heads: DataFrame) -> Graph:
-    """Lead m parts on one line to n on the next through one extra vertex: m + n edges, not m * n."""
+    """Lead m parts on a line to n on the next through an extra vertex: m + n edges, not m * n."""
     ends = tails.unionByName(heads, allowMissingColumns=True)
     ends = checkpoint(ends.distinct()).frame
     junctions = grouped(ends, "order_id", "line", is_used="count(src) > 0 AND count(dst) > 0")

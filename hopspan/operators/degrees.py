@@ -86,7 +86,7 @@ def degree_distribution(edges: DataFrame) -> DataFrame:
 
 
 def degree_mixing(edges: DataFrame | Graph) -> DataFrame:
-    """One row: how many edges are returned, and how tail out-degree and head in-degree correlate."""
+    """One row: the share of returned edges, and how out-degree and in-degree go together."""
     graph = Graph.two_way(edges)
     tail, head = "src_out_degree", "dst_in_degree"
     varies = f"min({tail}) < max({tail}) AND min({head}) < max({head})"

@@ -14,7 +14,9 @@ from hopspan.operators.graph import Graph
 from hopspan.operators.search import Search, search
 from hopspan.plans.checkpoints import checkpoint
 
-_RESULT = "component_size bigint, lower_bound bigint, upper_bound bigint, end_a bigint, end_b bigint"
+_RESULT = (
+    "component_size bigint, lower_bound bigint, upper_bound bigint, end_a bigint, end_b bigint"
+)
 _SOURCES_PER_SWEEP = 16
 
 

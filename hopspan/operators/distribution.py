@@ -74,6 +74,7 @@ def separation_summary(
             "sum(pairs) OVER () AS total",
         )
     )
+    nine_in_ten = "10 * so_far >= 9 * total"
     interpolated = "distance - (so_far - 0.9D * total) / here"
     return grouped(
         bins,
@@ -83,7 +84,7 @@ def separation_summary(
         mean_distance="sum(double(distance) * here) / sum(here)",
         median_distance="min(distance) FILTER (WHERE 2 * so_far >= total)",
         within_six="sum(if(distance <= 6, here, 0)) / sum(here)",
-        effective_diameter=f"min_by({interpolated}, distance) FILTER (WHERE 10 * so_far >= 9 * total)",
+        effective_diameter=f"min_by({interpolated}, distance) FILTER (WHERE {nine_in_ten})",
     )
 
 
@@ -130,7 +131,8 @@ def topic_separation(
     topics = checkpoint(topics.join(graph.vertices, "id", "left_semi"))
     # Spark keeps each task's first few rows per topic before it shuffles for this window.
     draw = F.row_number().over(Window.partitionBy("topic").orderBy(vertex_digest("id", seed), "id"))
-    sources = checkpoint(topics.frame.withColumn("draw", draw).where(f"draw <= {sources_per_topic}"))
+    drawn = topics.frame.withColumn("draw", draw)
+    sources = checkpoint(drawn.where(f"draw <= {sources_per_topic}"))
 
     found = search(graph, sources.frame, max_depth)
     targets = topics.select("id", "topic AS target_topic")

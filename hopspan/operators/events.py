@@ -50,7 +50,7 @@ def last_events(events: DataFrame, *by: str) -> DataFrame:
 
 
 def earliest_arrival(events: DataFrame, sources: DataFrame, max_hops: int = MAX_DEPTH) -> DataFrame:
-    """When news from each source first reaches each vertex, travelling along edges as they are added.
+    """When news from each source first reaches each vertex, using edges as they are added.
 
     Each addition on a journey must be strictly later than the one before. `hops` is the fewest
     additions among the journeys that arrive at that earliest time.

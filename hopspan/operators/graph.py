@@ -64,7 +64,7 @@ class Graph:
 
     @classmethod
     def two_way(cls, edges: DataFrame | Graph) -> Graph:
-        """Like `undirected`, but each step tells if it runs `along` an edge and if `against` one."""
+        """Like `undirected`, but a step tells if it runs `along` an edge and if `against` one."""
         pairs = edges.rows if isinstance(edges, Graph) else clean_edges(edges)
         steps = pairs.selectExpr(
             "stack(4, src, dst, true, dst, src, false, src, src, true, dst, dst, true)"
@@ -94,7 +94,7 @@ class Graph:
 
     @property
     def vertices(self) -> DataFrame:
-        # With a plain "=", Spark copies later filters on `src` to `dst` and runs them on every edge.
+        # With "=", Spark would copy later filters on `src` to `dst` and run them on every edge.
         return self.rows.where("src <=> dst").selectExpr("src AS id")
 
     @property

@@ -39,7 +39,7 @@ def landmark_closeness(
 def beyond_cap_report(
     edges: DataFrame | Graph, landmarks: DataFrame, cap: int = MAX_DEPTH
 ) -> DataFrame:
-    """Search without a limit, and count the vertices within `cap` hops, beyond it and unreachable."""
+    """Search to the end, and count the vertices within `cap` hops, beyond it and unreachable."""
     graph = Graph.of(edges)
     found = search(graph, landmarks, max_depth=None)
     counts = grouped(

@@ -130,9 +130,8 @@ class _Steps:
             returned = balanced_join(self._at(distance), heads, ["source", "dst"])
             returned = returned.selectExpr("source", "src AS id", "0D AS paths", "served")
             nearer = levels[distance - 1].select("source", "id", "paths", "0D AS served")
-            merged = grouped(
-                returned.union(nearer.frame), "source", "id", paths="max(paths)", onward="sum(served)"
-            )
+            both = returned.union(nearer.frame)
+            merged = grouped(both, "source", "id", paths="max(paths)", onward="sum(served)")
             level = self._store(merged, self.counts[distance] + nearer.rows)
             yield level
 
@@ -162,7 +161,7 @@ def _packed_steps(graph: Graph, found: Search) -> DataFrame:
 
 
 def _follow(walks: Measured, next_hops: DataFrame, hops: int) -> DataFrame:
-    """Move each walk `hops` times towards its target, where it stays, noting the vertices passed."""
+    """Move each walk `hops` times towards its target, where it stays, extending its route."""
     route = "if(id = target, route, array_append(route, next_id)) AS route"
     for hop in range(1, hops + 1):
         # A walk weighs as much as its route is long.

@@ -1,4 +1,4 @@
-"""Carrying on stopped searches, and repairing finished ones after the graph has changed."""
+"""Carrying on stopped searches."""
 
 from __future__ import annotations
 
@@ -76,43 +76,3 @@ def continue_searches(
     """Finish the searches whose visits so far are `saved`, without redoing finished hops."""
     rest = Continuation(saved, max_depth)
     return rest.visits([found for _, found in rest.passes(edges)])
-
-
-def distance_changes(
-    visits: DataFrame, edges: DataFrame | Graph, edits: DataFrame, max_depth: int = MAX_DEPTH
-) -> DataFrame:
-    """How finished `visits` differ in the graph `edges`, made by `edits` (src, dst, present).
-
-    Only an added edge that is a shortcut, or a removed edge on a shortest path, can matter to a
-    source, and only beyond the distance of its tail. Each source is searched again from the
-    nearest such tail; a source without one is not searched at all.
-    """
-    horizons = checkpoint(_horizons(visits, edits, max_depth))
-    affected = balanced_join(visits, horizons, ["source"])
-    unchanged = affected.where("distance <= horizon").selectExpr(
-        "source", "id", "distance", "distance = horizon AS on_frontier"
-    )
-    repaired = continue_searches(checkpoint(unchanged).frame, edges, max_depth)
-
-    old = affected.selectExpr("source", "id", "distance AS old_distance")
-    new = repaired.withColumnRenamed("distance", "new_distance")
-    change = """CASE WHEN old_distance IS NULL THEN 'gained'
-                     WHEN new_distance IS NULL THEN 'lost'
-                     WHEN new_distance < old_distance THEN 'shorter'
-                     ELSE 'longer' END AS change"""
-    compared = old.join(new, ["source", "id"], "full")
-    return compared.where("NOT old_distance <=> new_distance").selectExpr("*", change)
-
-
-def _horizons(visits: DataFrame, edits: DataFrame, max_depth: int) -> DataFrame:
-    """(source, horizon): the distance up to which an affected source's visits still hold."""
-    tails = visits.where(f"distance < {max_depth}")
-    tails = tails.selectExpr("source", "id AS src", "distance AS tail")
-    touched = balanced_join(tails, checkpoint(edits), ["src"])
-    # Many edits may share a head, so they are folded per (source, head, tail distance) first.
-    touched = checkpoint(touched.select("source", "dst", "tail", "present").distinct())
-    heads = visits.selectExpr("source", "id AS dst", "distance AS head")
-    heads = heads.join(touched.for_join(), ["source", "dst"], "left_semi")
-    matters = "if(present, head IS NULL OR head > tail + 1, head = tail + 1)"
-    relevant = touched.frame.join(heads, ["source", "dst"], "left").where(matters)
-    return grouped(relevant, "source", horizon="min(tail)")

@@ -8,7 +8,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopspan.functions.aggregates import grouped
 from hopspan.functions.sampling import DEFAULT_SEED
 from hopspan.functions.time import utc_month
 from hopspan.operators.degrees import graph_degrees

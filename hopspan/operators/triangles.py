@@ -28,8 +28,9 @@ def clustering_coefficients(edges: DataFrame | Graph) -> DataFrame:
     lists = checkpoint(grouped(upward.frame, "src", above="collect_list(dst)").toDF("id", "above"))
 
     # The lists weigh as much as the links in them.
-    closed = with_both_ends(upward.frame, Measured(lists.frame, upward.rows))
-    closed = closed.selectExpr("src", "dst", "explode(array_intersect(src_above, dst_above)) AS top")
+    closed = with_both_ends(upward.frame, Measured(lists.frame, upward.rows)).selectExpr(
+        "src", "dst", "explode(array_intersect(src_above, dst_above)) AS top"
+    )
     corners = closed.selectExpr("stack(3, src, dst, top) AS id", "0L AS degree", "1L AS triangles")
     corners = corners.union(degrees.frame.selectExpr("id", "degree", "0L"))
     counts = grouped(corners, "id", degree="max(degree)", triangles="sum(triangles)")
@@ -63,7 +64,8 @@ def approx_average_clustering(
     draw = f"row_number() OVER (PARTITION BY src, trial ORDER BY xxhash64({seed}, trial, src, dst))"
     drawn = balanced_join(graph.edges, trials, ["src"]).selectExpr("*", f"{draw} AS draw")
     wedges = grouped(drawn.where("draw <= 2"), "src", "trial", low="min(dst)", high="max(dst)")
-    gaps = checkpoint(grouped(wedges, "low", "high", trials="count(1)").toDF("src", "dst", "trials"))
+    gaps = wedges.selectExpr("low AS src", "high AS dst")
+    gaps = checkpoint(grouped(gaps, "src", "dst", trials="count(1)"))
     return grouped(
         graph.edges.join(gaps.for_join(), ["src", "dst"]),
         eligible=f"{eligible.rows}L",

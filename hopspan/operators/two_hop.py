@@ -74,7 +74,9 @@ class _MarkedGraph:
         flags = Measured(numbered(hubs, ["id"], "bit"), hubs.rows)
         flags = flags.select("id AS other", "shiftleft(1L, int(bit)) AS flag")
 
-        ends = graph.rows.selectExpr("stack(2, src, dst, true, dst, src, false) AS (id, other, out)")
+        ends = graph.rows.selectExpr(
+            "stack(2, src, dst, true, dst, src, false) AS (id, other, out)"
+        )
         vertices = grouped(
             ends.join(flags.for_join(), "other", "left"),
             "id",

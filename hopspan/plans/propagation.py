@@ -2,7 +2,9 @@
 
 The edges are partitioned by tail, sorted and cached once. A hop joins the state to them and
 groups by head, which leaves the new state partitioned like the edges: one shuffle per hop, with
-map-side aggregation in front of it, and the edges never move again.
+map-side aggregation in front of it, and the edges never move again. If some tails hold too many
+edges for one task, their edges are cut into shards, and a second shuffle of the state takes each
+such hub's row to all of its shards.
 
 Every vertex has a loop row among the edges, through which it receives its own state. The state
 is therefore read only once per hop, and a chain of hops is a plan of linear size.
@@ -125,12 +127,14 @@ class EdgeIndex:
                 return result
 
     def _find_hubs(self, table: Measured) -> Measured | None:
-        """Tails with over half a partition of edges, judged by a sample: about two per partition
-        at most. A misjudged tail costs some balance and never changes a result.
+        """Tails with so many edges that their task would outlast the others, found by sampling.
+
+        A misjudged tail costs some balance and never changes a result.
         """
-        half_partition = table.rows / self.partitions / 2
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HUB / half_partition)
-        threshold = math.ceil(half_partition * fraction)
+        cores = table.frame.sparkSession.sparkContext.defaultParallelism
+        hub_rows = min(table.rows / min(self.partitions, cores) / 2, LIMITS.max_task_rows)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HUB / hub_rows)
+        threshold = math.ceil(hub_rows * fraction)
         counts = table.frame.select("src").sample(fraction, seed=0).groupBy("src").count()
         hubs = checkpoint(
             counts.where(f"count > {threshold}").selectExpr(

@@ -51,6 +51,8 @@ def fixed_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         # Lets the identical stages of a loop share one compiled class.
         "spark.sql.codegen.useIdInClassName": "false",
+        # A loop checkpoints each result, so its shuffle files can go without waiting for the GC.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     }
     with _settings_lock:
         previous = {key: spark.conf.get(key, None) for key in wanted}

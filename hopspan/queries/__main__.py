@@ -13,24 +13,27 @@ from hopspan.sources.folders import exists
 
 def main(argv: Sequence[str] | None = None) -> None:
     queries = all_queries()
+    listing = "".join(f"\n  {name}: {query.__doc__}" for name, query in queries.items())
     parser = argparse.ArgumentParser(
         prog="hopspan.queries",
         description=__doc__,
-        epilog="queries:\n" + "\n".join(f"  {name}: {run.__doc__}" for name, run in queries.items()),
+        epilog=f"queries:{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("query", choices=queries, metavar="query", help="one of the names below")
     parser.add_argument("data_dir", help="a folder of <table>.parquet files or folders")
-    parser.add_argument("output", help="gets the rows in result/ and any stored tables in tables/")
+    parser.add_argument("result", help="a new folder for the resulting rows, as Parquet")
+    parser.add_argument("--output", help="where a query that stores tables or a report keeps them")
     args = parser.parse_args(argv)
 
+    query = queries[args.query]
+    if args.output and "output" not in inspect.signature(query).parameters:
+        parser.error(f"{args.query} stores nothing besides its result")
     spark = build_session(f"hopspan {args.query}")
-    query, result_path = queries[args.query], f"{args.output}/result"
-    if exists(spark, result_path):
-        parser.error(f"{result_path} already exists")
-    stores_tables = "output" in inspect.signature(query).parameters
-    options = {"output": f"{args.output}/tables"} if stores_tables else {}
-    query(spark, args.data_dir, **options).write.parquet(result_path)
+    if exists(spark, args.result):
+        parser.error(f"{args.result} already exists")
+    options = {"output": args.output} if args.output else {}
+    query(spark, args.data_dir, **options).write.parquet(args.result)
 
 
 if __name__ == "__main__":

@@ -110,11 +110,10 @@ edge_rows AS (SELECT src, dst FROM circle_rows),{EDGES_AND_VERTICES},
 {searched(sources="vertices")}"""
 
 PATH_COUNTS = """
+moves AS MATERIALIZED (
+  SELECT source, src, dst, distance + 1 AS distance FROM edges JOIN visits ON id = src),
 steps AS MATERIALIZED (
-  SELECT tail.source, src, dst, head.distance
-  FROM edges JOIN visits tail ON tail.id = src
-  JOIN visits head ON head.source = tail.source AND head.id = dst
-  WHERE head.distance = tail.distance + 1),
+  FROM moves SEMI JOIN visits head(source, dst, distance) USING (source, dst, distance)),
 tree(source, id, distance, parent, paths) AS (
   SELECT source, id, distance, NULL::BIGINT, 1::DOUBLE FROM visits WHERE distance = 0
   UNION ALL

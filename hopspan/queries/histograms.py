@@ -1,4 +1,4 @@
-"""Hop histograms and the figures read from them. Unless stated, about twenty sources are sampled."""
+"""Hop histograms and the figures read from them. A sample has about twenty sources."""
 
 from __future__ import annotations
 
@@ -18,7 +18,9 @@ def hop_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.hop_distribution(graph_edges(spark, data_dir))
 
 
-def hop_distribution_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def hop_distribution_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """From binary edge files to a text histogram, which is returned as read back."""
     files = decode_edge_files(read_table(spark, data_dir, "edge_files"))
     return write_hop_distribution(files, output_folder(spark, output))

@@ -160,7 +160,8 @@ monthly_edges AS MATERIALIZED (
          {'month_start': month_start, 'vertex': dst} AS dst
   FROM (FROM months, edges) FULL JOIN decided USING (month_start, src, dst)
   WHERE op IS DISTINCT FROM 'remove'),
-monthly_sources AS (SELECT {'month_start': month_start, 'vertex': id} AS id FROM months, sources)""",
+monthly_sources AS (
+  SELECT {'month_start': month_start, 'vertex': id} AS id FROM months, sources)""",
     searched(edges="monthly_edges", sources="monthly_sources"),
     "SELECT id.month_start AS month_start, distance, count(*) AS pairs FROM visits GROUP BY ALL",
 )

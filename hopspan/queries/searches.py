@@ -88,8 +88,8 @@ def audit_search_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Finish every saved search to 20 hops; store the visits and their text histogram."""
-    folder = output_folder(spark, output)
-    return distance_tables.resume_search(_saved_state(spark, data_dir), folder, f"{folder}/histogram")
+    state = _saved_state(spark, data_dir)
+    return distance_tables.resume_search(state, output_folder(spark, output))
 
 
 def snapshot_visits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -103,7 +103,7 @@ def snapshot_visits(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def refresh_distances(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the landmarks' distances, merge in the effect of the event log, and list what changed."""
+    """Store the landmarks' distances, update them for the event log, and list what changed."""
     folder = output_folder(spark, output)
     edges, events, landmarks = tables(spark, data_dir, "graph_edges", "edge_events", "landmarks")
     edge_store, distances = EdgeStore(spark, folder), distance_tables.DistanceStore(spark, folder)

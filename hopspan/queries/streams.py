@@ -20,12 +20,16 @@ def stream_edge_ingest(spark: SparkSession, data_dir: str, output: str | None =
     return EdgeIngest(spark, output_folder(spark, output)).run(_events(spark, data_dir))
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hourly_activity(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Additions, removals, active tails and late events per hour of event time."""
     return HourlyActivity(spark, output_folder(spark, output)).run(_events(spark, data_dir))
 
 
-def stream_reciprocated_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_reciprocated_edges(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each addition that is answered by its reverse within a week."""
     return ReciprocatedEdges(spark, output_folder(spark, output)).run(_events(spark, data_dir))
 
@@ -36,19 +40,25 @@ def stream_live_degrees(spark: SparkSession, data_dir: str, output: str | None =
     return job.create(graph_edges(spark, data_dir)).run(_events(spark, data_dir))
 
 
-def stream_source_discovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_source_discovery(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The vertices that first appear in the stream, and which of them join the source sample."""
     job = SourceDiscovery(spark, output_folder(spark, output), FIXED_DENOM)
     return job.create(graph_edges(spark, data_dir)).run(_events(spark, data_dir))
 
 
-def stream_hop_distribution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hop_distribution(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each landmark's hop histogram, kept current while new edges shorten paths."""
     job = LiveHopDistribution(spark, output_folder(spark, output))
     return job.create(*edges_and_landmarks(spark, data_dir)).run(_events(spark, data_dir))
 
 
-def stream_pair_estimates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_pair_estimates(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """An upper bound for each distance request as it arrives, from a stored landmark index."""
     job = PairEstimates(spark, output_folder(spark, output))
     job.create(*edges_and_landmarks(spark, data_dir))

@@ -136,7 +136,7 @@ def _read_compressed(data: io.BytesIO, header: _Header) -> np.ndarray:
         else:
             record = _take(data, 4 + int.from_bytes(_take(data, 4), "big"))
             count, keys, values = 1, record[4:12], header.decompress(record[12:])
-        return np.stack([np.frombuffer(keys, ">i8"), np.frombuffer(values, ">i8")], 1).reshape(count, 2)
+        return np.frombuffer(keys + values, ">i8").reshape(2, count).T
     except (zlib.error, OSError, EOFError, ValueError) as error:
         raise _Unreadable("damaged compressed data") from error
 

@@ -53,7 +53,8 @@ class HourlyActivity(StreamJob):
         self._tails.write(version, increments.where("active_tails = 1"))
 
         hours = Measured(per_tail.frame.select("hour_start").distinct(), per_tail.rows)
-        counts = self._hours.read(before=version, matching=hours).unionByName(increments.drop("src"))
+        counts = self._hours.read(before=version, matching=hours)
+        counts = counts.unionByName(increments.drop("src"))
         sums = {name: f"sum({name})" for name in self._COUNTS}
         self._hours.merge(version, grouped(counts, "hour_start", **sums))
 
@@ -85,7 +86,8 @@ class ReciprocatedEdges(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         adds = additions(stream).where("src <> dst").dropDuplicates(["event_id"])
         period = f"{period_number('event_time', self._max_wait)} AS period"
-        return adds.selectExpr("src", "dst", period, "unix_micros(event_time) AS micros", "event_id")
+        micros = "unix_micros(event_time) AS micros"
+        return adds.selectExpr("src", "dst", period, micros, "event_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         arrived = checkpoint(batch)

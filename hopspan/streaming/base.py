@@ -11,7 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 def triggered(stream: DataFrame, checkpoint_path: str, interval: str | None) -> DataStreamWriter:
     """A writer that runs every `interval`, or without one works off what has arrived and stops."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path)
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 class StreamJob(ABC):

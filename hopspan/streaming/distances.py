@@ -21,8 +21,7 @@ from hopspan.streaming.base import StreamJob
 class LiveHopDistribution(StreamJob):
     """Keeps the visits of fixed sources, and their histograms, current while edges are added.
 
-    Removals are ignored. A batch searches again only for the sources to which it brings a
-    shortcut, and only beyond that shortcut.
+    Removals are ignored. A small batch follows only the distances that it shortens.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_depth: int = MAX_DEPTH):
@@ -38,8 +37,8 @@ class LiveHopDistribution(StreamJob):
 
     def create(self, edges: DataFrame, sources: DataFrame) -> LiveHopDistribution:
         """Store and search the starting graph, unless an earlier run has."""
-        self._edges.write(0, clean_edges(edges))
-        self.distances.create(edges, sources)
+        self._edges.write(0, clean_edges(edges).distinct())
+        self.distances.create(self._edges.read(before=1), sources)
         counts = grouped(self.distances.visits(), "source", "distance", vertices="count(1)")
         self._histograms.create(counts)
         return self

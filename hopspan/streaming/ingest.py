@@ -30,10 +30,8 @@ class EdgeIngest:
         valid = valid.repartition("event_date", F.expr(f"event_id DIV {LIMITS.max_task_rows}"))
         invalid = invalid_events(stream).dropDuplicates(["event_id"])
         return [
-            triggered(rows, f"{self.folder}/checkpoint/{name}", interval).start(
-                f"{self.folder}/{name}", format="parquet", partitionBy=split_by
-            )
-            for name, rows, split_by in (("events", valid, "event_date"), ("quarantine", invalid, None))
+            self._append(valid, "events", interval, split_by="event_date"),
+            self._append(invalid, "quarantine", interval),
         ]
 
     def run(self, stream: DataFrame) -> DataFrame:
@@ -53,6 +51,12 @@ class EdgeIngest:
     def quarantined(self) -> DataFrame:
         return self._read("quarantine", "reason string")
 
+    def _append(
+        self, rows: DataFrame, name: str, interval: str | None, split_by: str | None = None
+    ) -> StreamingQuery:
+        writer = triggered(rows, f"{self.folder}/checkpoint/{name}", interval)
+        return writer.start(f"{self.folder}/{name}", format="parquet", partitionBy=split_by)
+
     def _read(self, name: str, extra_column: str) -> DataFrame:
         reader = self.spark.read.schema(f"{EDGE_EVENTS}, {extra_column}")
         return reader.parquet(f"{self.folder}/{name}")

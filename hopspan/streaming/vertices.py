@@ -27,7 +27,8 @@ class LiveDegrees(StreamJob):
     def create(self, edges: DataFrame) -> LiveDegrees:
         """Store the starting graph, unless an earlier run has."""
         self._edges.create(edges)
-        self._degrees.create(_degree_changes(self._edges.edges().selectExpr("*", "true AS present")))
+        initial = self._edges.edges().selectExpr("*", "true AS present")
+        self._degrees.create(_degree_changes(initial))
         return self
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -50,9 +51,8 @@ class SourceDiscovery(StreamJob):
         super().__init__(spark, folder)
         self._is_source = is_sampled("id", denom, seed)
         self._known = VersionedFolder(spark, f"{folder}/known", "id bigint")
-        self._discovered = KeyedTable(
-            spark, f"{folder}/discovered", "id bigint, first_seen timestamp, is_source boolean", ["id"]
-        )
+        schema = "id bigint, first_seen timestamp, is_source boolean"
+        self._discovered = KeyedTable(spark, f"{folder}/discovered", schema, ["id"])
 
     def create(self, edges: DataFrame) -> SourceDiscovery:
         """Store the vertices that are known from the start, unless an earlier run has."""

@@ -1,5 +1,7 @@
 """Readers, writers and the command line. Every damaged file and line here is made up."""
 
+import json
+
 import pytest
 
 import hopspan
@@ -83,7 +85,8 @@ def test_damage_in_one_range_sets_the_whole_file_aside(spark, tmp_path):
     files = hopspan.read_edge_folder(spark, str(tmp_path), range_bytes=200)
     stored = edge_tables.import_edge_files(files, str(tmp_path / "out"))
     assert rows(stored) == [("good", 8, 9)]
-    assert rows(spark.read.parquet(str(tmp_path / "out/set_aside"))) == [("cut", "cut off or damaged")]
+    set_aside = spark.read.parquet(str(tmp_path / "out/set_aside"))
+    assert rows(set_aside) == [("cut", "cut off or damaged")]
 
 
 def test_text_dumps_are_imported_with_a_quarantine(spark, tmp_path):
@@ -117,7 +120,8 @@ def test_the_job_writes_a_histogram_and_reports_bad_files(spark, tmp_path):
     for output in (tmp_path / "first", tmp_path / "second"):
         main([str(tmp_path / "in"), str(output), "1"])
         assert written_text(output) == "0\t4\n1\t4\n2\t1\n"
-        assert written_text(output / "_set_aside") == '{"file_name":"empty","reason":"has no bytes"}\n'
+        report = json.loads(written_text(output / "_set_aside"))
+        assert report == {"file_name": "empty", "reason": "has no bytes"}
 
 
 @pytest.mark.parametrize("options", [[], ["--hadoop-reader"]])
@@ -147,6 +151,7 @@ def test_the_job_refuses_bad_arguments(spark, tmp_path, capsys, denom, complaint
 
 
 def test_any_query_runs_from_the_command_line(spark, small_data, tmp_path):
-    query_main(["histogram_job", small_data, str(tmp_path)])
-    lines = [line for _, line in rows(spark.read.parquet(str(tmp_path / "result")))]
+    result = str(tmp_path / "result")
+    query_main(["histogram_job", small_data, result, "--output", str(tmp_path / "tables")])
+    lines = [line for _, line in rows(spark.read.parquet(result))]
     assert lines and lines == written_text(tmp_path / "tables").splitlines()

@@ -70,7 +70,7 @@ def test_links_rank_held_out_requests(spark, medium_data, report):
 
 def test_held_out_outcomes_do_not_leak(spark, small_data):
     graph, requests = (read_table(spark, small_data, t) for t in ("graph_edges", "pair_requests"))
-    flipped = requests.selectExpr("* EXCEPT (followed)", "followed <> (request_id % 5 = 0) followed")
+    flipped = requests.withColumn("followed", requests.followed != (requests.request_id % 5 == 0))
     assert rows(links.predict_links(graph, flipped)) == rows(links.predict_links(graph, requests))
 
 

@@ -49,11 +49,12 @@ def test_routes_take_the_lowest_id_at_the_first_difference(edges_of, ids_of, any
 
 
 def test_a_journey_keeps_a_later_arrival_that_has_hops_to_spare(spark, ids_of):
-    slow_way = [(1, 2, 1), (2, 3, 2), (3, 4, 3)]
-    adds = slow_way + [(1, 4, 5), (4, 5, 4), (4, 5, 6), (5, 6, 6)]
+    early_way = [(1, 2, 1), (2, 3, 2), (3, 4, 3)]
+    adds = early_way + [(1, 4, 5), (4, 5, 4), (4, 5, 6), (5, 6, 6)]
     log = [(n, at(hour), at(hour), "add", src, dst) for n, (src, dst, hour) in enumerate(adds)]
     arrivals = events.earliest_arrival(frame_of(spark, log, EDGE_EVENTS), ids_of([1]), max_hops=3)
-    assert rows(arrivals) == [(1, 2, at(1), 1), (1, 3, at(2), 2), (1, 4, at(3), 3), (1, 5, at(6), 2)]
+    expected = [(1, 2, at(1), 1), (1, 3, at(2), 2), (1, 4, at(3), 3), (1, 5, at(6), 2)]
+    assert rows(arrivals) == expected
 
 
 def test_pair_distances_are_exact_up_to_the_limit(spark, edges_of, any_size):

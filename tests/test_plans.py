@@ -60,7 +60,8 @@ def test_settings_are_restored_after_a_failure(spark):
 
 
 def test_numbering_follows_the_order(spark, any_size):
-    table = checkpoint(spark.range(450).selectExpr("id * 37 % 450 AS value", "int(id < 300) AS side"))
+    shuffled = spark.range(450).selectExpr("id * 37 % 450 AS value", "int(id < 300) AS side")
+    table = checkpoint(shuffled)
     assert all(value == place for value, _, place in rows(numbered(table, ["value"], "place")))
     within = rows(numbered_within(table, ["side"], ["value"], "place"))
     assert [place for _, side, place in within if side] == list(range(300))
@@ -71,7 +72,8 @@ def test_numbering_follows_the_order(spark, any_size):
 def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
     keys = [1] * 300 + [None] * 150 + [2] * 150 + [3, 4]
     left = frame_of(spark, zip(keys, range(999)), "key bigint, a bigint")
-    right = frame_of(spark, zip([1] * 20 + [3] * 150 + [5, None], range(999)), "key bigint, b bigint")
+    keys = [1] * 20 + [3] * 150 + [5, None]
+    right = frame_of(spark, zip(keys, range(999)), "key bigint, b bigint")
     assert rows(balanced_join(left, checkpoint(right), ["key"], how)) == rows(
         left.join(right, "key", how)
     )
@@ -108,3 +110,16 @@ def test_a_sharded_hub_sends_along_each_edge_once(edges_of, as_if_huge, capsys):
         assert "edge_shard" in plan_of(index.plan(state, COUNT_WALKS, 1), capsys)
         walks = index.advance(state, COUNT_WALKS, 2).frame
     assert rows(walks) == [(0, 1)] + [(v, 3) for v in range(1, 300)]
+
+
+def test_hops_go_on_after_every_cached_block_is_lost(spark, edges_of, as_if_huge):
+    graph = Graph.of(edges_of([(v, (v + 1) % 150) for v in range(150)]))
+    state = graph.vertices.selectExpr("id", "1L AS walks")
+    with graph.index() as index:
+        for _ in range(2):
+            state = index.advance(state, COUNT_WALKS, 2).frame
+            cached = list(spark.sparkContext._jsc.getPersistentRDDs().values())
+            assert cached
+            for blocks in cached:
+                spark.sparkContext._jsc.sc().env().blockManager().removeRdd(blocks.id())
+    assert rows(state) == [(v, 16) for v in range(150)]

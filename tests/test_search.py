@@ -79,7 +79,7 @@ def test_variants_may_straddle_lanes(spark, ids_of):
         (variant, *visit)
         for variant in range(3)
         for visit in brute_force.visits(
-            brute_force.successors((s, d) for s, d, first, last in edges if first <= variant <= last),
+            brute_force.successors((s, d) for s, d, low, high in edges if low <= variant <= high),
             range(30),
             max_depth=5,
         )
@@ -150,7 +150,7 @@ def test_a_bad_denom_is_refused(edges_of, ids_of, denom):
         hopspan.sample_sources(ids_of([1]), denom)
 
 
-@pytest.mark.parametrize("schema", ["src string, dst bigint", "src int, dst double", "a int, b int"])
+@pytest.mark.parametrize("schema", ["src string, dst int", "src int, dst double", "a int, b int"])
 def test_edges_need_integer_ends(spark, schema):
     with pytest.raises(ValueError, match="integer column"):
         hopspan.hop_distribution(frame_of(spark, [], schema), 1)

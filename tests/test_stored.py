@@ -6,10 +6,10 @@ import pytest
 
 from hopspan.jobs.distance_tables import DistanceStore, SavedSearch
 from hopspan.jobs.edge_tables import EdgeStore, compact_edges
-from hopspan.operators import search_state
+from hopspan.operators import repair, search_state
 from hopspan.plans.checkpoints import checkpoint
 from hopspan.queries import edge_lists_sql
-from hopspan.schemas import EDGE_EVENTS, EDGES
+from hopspan.schemas import EDGE_EVENTS, EDGES, VISITS
 from hopspan.sources import stored
 from hopspan.sources.results import read_state, snapshot_state
 from hopspan.sources.stored import KeyedTable, VersionedFolder
@@ -47,7 +47,7 @@ def test_a_keyed_table_keeps_its_history_across_snapshots(spark, edges_of, tmp_p
     assert (tmp_path / "snapshots/version=3").exists()
     assert [dict(rows(table.read(before=version + 1))) for version in range(6)] == history
     some = checkpoint(spark.range(3).toDF("src"))
-    assert rows(table.read(matching=some)) == [row for row in rows(history[-1].items()) if row[0] < 3]
+    assert_rows(table.read(matching=some), [row for row in history[-1].items() if row[0] < 3])
 
 
 def test_compacting_twice_doubles_nothing(spark, edges_of, tmp_path):
@@ -74,7 +74,7 @@ def test_order_and_replays_of_events_change_nothing(spark, edges_of, tmp_path):
     ]
 
 
-def test_a_stopped_search_goes_on_from_its_last_pass(spark, edges_of, ids_of, tmp_path, monkeypatch):
+def test_a_stopped_search_redoes_no_finished_pass(spark, edges_of, ids_of, tmp_path, monkeypatch):
     SavedSearch(spark, str(tmp_path)).start(edges_of(CHAIN), ids_of([0, 7]), depth=3)
     attempts, write = [], VersionedFolder.write
 
@@ -125,3 +125,25 @@ def test_refreshed_distances_equal_a_fresh_search(spark, edges_of, ids_of, tmp_p
     assert store.refresh(edges_of(after), edits).count() > 0
     assert store.refresh(edges_of(after), edits).count() == 0
     assert_rows(store.visits(), brute_force.visits(brute_force.successors(after), sources, 4))
+
+
+@pytest.mark.parametrize("relaxed_share", [0, 1], ids=["searched_again", "shortcuts_followed"])
+def test_additions_are_reported_once(spark, edges_of, monkeypatch, any_size, relaxed_share):
+    monkeypatch.setattr(repair, "MAX_RELAXED_SHARE", relaxed_share)
+    # The first shortcut also improves on what the later additions bring by themselves.
+    added = [(0, 3), (4, 50), (50, 51), (10, 13), (1, 2), (77, 0)]
+    old, new = (
+        {(s, v): hops for s, v, hops in brute_force.visits(brute_force.successors(e), [0, 7], 7)}
+        for e in (CHAIN, CHAIN + added)
+    )
+    changes = repair.distance_changes(
+        frame_of(spark, [(*pair, hops) for pair, hops in old.items()], VISITS),
+        edges_of(CHAIN + added),
+        edges_of(added).selectExpr("*", "true AS present"),
+        max_depth=7,
+    )
+    assert rows(changes) == rows(
+        (*pair, old.get(pair), hops, "shorter" if pair in old else "gained")
+        for pair, hops in new.items()
+        if old.get(pair) != hops
+    )

@@ -72,7 +72,7 @@ def test_each_restart_equals_a_batch_run_so_far(spark, tmp_path, local_time_zone
         ("stream_hop_distribution", "vertices"),
     ],
 )
-def test_a_failure_between_two_tables_loses_nothing(spark, tmp_path, monkeypatch, name, failing_column):
+def test_a_failure_within_a_batch_loses_nothing(spark, tmp_path, monkeypatch, name, failing_column):
     feed, merge = Feed(spark, tmp_path, name), KeyedTable.merge
 
     def fail_on_last_table(table, version, changes, **options):

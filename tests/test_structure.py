@@ -57,7 +57,8 @@ def test_bow_tie(edges_of, edges):
     forward, backward = brute_force.successors(edges), brute_force.predecessors(edges)
     core = brute_force.components(forward, backward)[0]
     zones = dict.fromkeys(forward, "island")
-    for zone, graph in (("tendril", brute_force.neighbors(edges)), ("out", forward), ("in", backward)):
+    walks = {"tendril": brute_force.neighbors(edges), "out": forward, "in": backward}
+    for zone, graph in walks.items():
         zones |= dict.fromkeys(brute_force.reachable(graph, min(core)), zone)
     zones |= dict.fromkeys(core, "core")
     assert_rows(components.bow_tie(edges_of(edges)), zones.items())
