@@ -70,7 +70,7 @@ class EdgeStore:
     def merge(self, events: DataFrame, version: int | None = None) -> DataFrame:
         """Apply a batch of events; return (src, dst, present) for the edges that came or went.
 
-        Repeating a `version` with the same events writes nothing and returns the same rows.
+        Repeating a `version` with the same events changes nothing and returns the same rows.
         """
         version = max(self._table.latest(), 0) + 1 if version is None else version
         self._quarantine.write_next(invalid_events(events))

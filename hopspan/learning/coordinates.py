@@ -37,7 +37,7 @@ def vertex_coordinates(
     require_integer("anchor_count", anchor_count, 1, MASK_WIDTH)
     graph = Graph.undirected(edges)
     if not graph.vertex_count:
-        return graph.rows.sparkSession.createDataFrame([], _RESULT)
+        return graph.frame.sparkSession.createDataFrame([], _RESULT)
 
     listed = distinct_ids(landmarks).selectExpr("id", "true AS is_listed")
     ranked = graph.vertices.join(listed, "id", "left").orderBy(

@@ -47,8 +47,8 @@ def predict_topics(
     ).first()
 
     weight = f"{decay!r}D / sqrt(double(greatest(src_degree, 1)) * greatest(dst_degree, 1))"
-    weighted = with_both_ends(graph.rows, link_degrees(graph))
-    weighted = Graph.from_rows(weighted.selectExpr("src", "dst", f"{weight} AS weight"))
+    weighted = with_both_ends(graph.frame, link_degrees(graph))
+    weighted = Graph.from_frame(weighted.selectExpr("src", "dst", f"{weight} AS weight"))
     seeds = training.selectExpr(
         "topic", "id", f"{_LABEL_SCORE}L AS score", f"{_LABEL_SCORE}L AS declared"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopspan.functions.aggregates import grouped
-from hopspan.operators.graph import clean_edges, vertices
+from hopspan.operators.graph import clean_edges
 from hopspan.plans.checkpoints import Measured, checkpoint
 from hopspan.plans.joins import balanced_join
 from hopspan.plans.ranking import numbered_within
@@ -22,14 +22,8 @@ def adjacency_pages(edges: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     No row and no task grows with a hub's degree.
     """
     require_integer("page_size", page_size, 1)
-    # The copy number lets the many repeats of one edge fall into different sort ranges.
-    entries = clean_edges(edges).selectExpr(
-        "src AS id", "dst", "monotonically_increasing_id() AS copy"
-    )
-    entries = numbered_within(checkpoint(entries), ["id"], ["dst", "copy"], "position")
-    filled = entries.selectExpr("id", f"position DIV {page_size} AS page", "dst")
-    blank = vertices(edges).selectExpr("id", "0L AS page", "bigint(NULL) AS dst")
-    return grouped(filled.union(blank), "id", "page", neighbors="sort_array(collect_list(dst))")
+    short_lists, long_pages = _split_by_length(edges, page_size)
+    return short_lists.selectExpr("id", "0L AS page", "neighbors").union(long_pages)
 
 
 def adjacency(edges: DataFrame) -> DataFrame:
@@ -38,8 +32,9 @@ def adjacency(edges: DataFrame) -> DataFrame:
     A hub's list is sorted by many tasks, but this layout puts all of it in one row in the end.
     Use `adjacency_pages` where a vertex may have more neighbours than a row can hold.
     """
+    short_lists, long_pages = _split_by_length(edges, PAGE_SIZE)
     in_order = "sort_array(collect_list(struct(page, neighbors)))"
-    return grouped(adjacency_pages(edges), "id", neighbors=f"flatten({in_order}.neighbors)")
+    return short_lists.union(grouped(long_pages, "id", neighbors=f"flatten({in_order}.neighbors)"))
 
 
 def attach_neighbors(visits: DataFrame, lists: DataFrame) -> DataFrame:
@@ -53,3 +48,24 @@ def attach_neighbors(visits: DataFrame, lists: DataFrame) -> DataFrame:
     added = [name for name in lists.columns if name != "id"]
     attached = balanced_join(visits, weighed, ["id"], "left").select(*visits.columns, *added)
     return attached.withColumn("neighbors", F.expr("coalesce(neighbors, array())"))
+
+
+def _split_by_length(edges: DataFrame, page_size: int) -> tuple[DataFrame, DataFrame]:
+    """The lists that fit one page, and the pages of all others. Only those need ranking."""
+    entries = clean_edges(edges).toDF("id", "dst")
+    long_ids = checkpoint(entries.groupBy("id").count().where(f"count > {page_size}").select("id"))
+    collected = "sort_array(collect_list(dst))"
+
+    # The null entry gives a vertex without out-edges its empty list.
+    with_heads = entries.selectExpr("stack(2, id, dst, dst, NULL) AS (id, dst)")
+    short_entries = balanced_join(with_heads, long_ids, ["id"], "left_anti")
+
+    # The copy number lets the many repeats of one edge fall into different sort ranges.
+    long_entries = balanced_join(entries, long_ids, ["id"], "left_semi")
+    long_entries = checkpoint(long_entries.withColumn("copy", F.monotonically_increasing_id()))
+    ranked = numbered_within(long_entries, ["id"], ["dst", "copy"], "position")
+    paged = ranked.selectExpr("id", f"position DIV {page_size} AS page", "dst")
+    return (
+        grouped(short_entries, "id", neighbors=collected),
+        grouped(paged, "id", "page", neighbors=collected),
+    )

@@ -22,7 +22,8 @@ from hopspan.plans.ranking import numbered
 from hopspan.plans.sizing import partitions_for
 from hopspan.schemas import MAX_DEPTH, require_integer, require_integer_columns
 
-MAX_DENSE_MEMBERS = 512
+# The matrices of a circle this large take 8 MB each.
+MAX_DENSE_MEMBERS = 1024
 
 
 def all_pairs_hop_distributions(circle_edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
@@ -136,4 +137,4 @@ def _renumber(rows: DataFrame) -> tuple[Measured, Graph]:
     for end in ("src", "dst"):
         lookup = numbers.select("circle_id", f"id AS {end}", f"number AS {end}_number")
         rows = balanced_join(rows, lookup, ["circle_id", end])
-    return numbers, Graph.from_rows(rows.selectExpr("src_number AS src", "dst_number AS dst"))
+    return numbers, Graph.from_frame(rows.selectExpr("src_number AS src", "dst_number AS dst"))

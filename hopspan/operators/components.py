@@ -50,14 +50,14 @@ def weak_components(edges: DataFrame | Graph) -> DataFrame:
         links = with_both_ends(graph.edges, labels).where("src_label < dst_label")
         graph = Graph.undirected(links.selectExpr("src_label AS src", "dst_label AS dst"))
 
-    if not merges:
-        return _named_by_lowest_id(graph.vertices.selectExpr("id", "id AS label"))
-    final = merges.pop()
-    for finer in reversed(merges):
-        coarser = final.select("id AS label", "label AS merged")
-        resolved = balanced_join(finer.frame, coarser, ["label"], "left")
-        # A component that was complete early is hashed on like the rest, which keeps it apart.
-        final = checkpoint(resolved.selectExpr("id", "coalesce(merged, xxhash64(label)) AS label"))
+    # A component is labelled by the last vertex it was merged into, and that vertex's level.
+    final = graph.vertices.selectExpr("id", f"{_tagged(len(merges), 'id')} AS label")
+    final = Measured(final, graph.vertex_count)
+    while merges:
+        finer = merges.pop().frame.withColumnRenamed("label", "merged")
+        resolved = balanced_join(finer, final.select("id AS merged", "label"), ["merged"], "left")
+        last = _tagged(len(merges) + 1, "merged")
+        final = checkpoint(resolved.selectExpr("id", f"coalesce(label, {last}) AS label"))
     return _named_by_lowest_id(final.frame)
 
 
@@ -110,7 +110,7 @@ def _strong_components(two_way: Graph, zones: Measured) -> DataFrame:
     An edge whose ends learn different hashes is on no cycle and is dropped.
     """
     core = zones.where("zone = 'core'", zones.metrics["core"])
-    groups = [core.frame.selectExpr("id", "struct(0 AS attempt, 0L AS owner) AS label")]
+    groups = [core.frame.selectExpr("id", f"{_tagged(0, '0L')} AS label")]
     graph = two_way.without(core)
     for attempt in itertools.count(1):
         if not graph.edge_count:
@@ -121,7 +121,7 @@ def _strong_components(two_way: Graph, zones: Measured) -> DataFrame:
         )
         with graph.index() as index:
             lowest = index.settle(state, _LOWEST_RELATIVES).select("id", "ancestor", "descendant")
-        label = f"struct({attempt} AS attempt, ancestor AS owner) AS label"
+        label = f"{_tagged(attempt, 'ancestor')} AS label"
         groups.append(lowest.frame.where("ancestor = descendant").selectExpr("id", label))
         undecided = with_both_ends(graph.edges.where("along"), lowest).where(
             "src_ancestor = dst_ancestor AND src_descendant = dst_descendant"
@@ -130,11 +130,16 @@ def _strong_components(two_way: Graph, zones: Measured) -> DataFrame:
         graph = Graph.two_way(undecided)
 
     labelled = two_way.vertices.join(union_all(groups), "id", "left")
-    alone = "struct(-1 AS attempt, id AS owner)"
+    alone = _tagged(-1, "id")
     labelled = checkpoint(labelled.selectExpr("id", f"coalesce(label, {alone}) AS label"))
     return _named_by_lowest_id(labelled.frame)
 
 
+def _tagged(stage: int, value: str) -> str:
+    """SQL for a label that cannot equal one from another stage."""
+    return f"struct({stage} AS stage, {value} AS value)"
+
+
 def _named_by_lowest_id(labelled: DataFrame) -> DataFrame:
     names = checkpoint(grouped(labelled, "label", component="min(id)", component_size="count(1)"))
     return balanced_join(labelled, names, ["label"]).select("id", "component", "component_size")

@@ -19,7 +19,7 @@ def count_copies(edges: DataFrame) -> DataFrame:
 
 def graph_degrees(graph: Graph) -> DataFrame:
     """(id, out_degree, in_degree) for every vertex, counting distinct other vertices."""
-    ends = graph.rows.selectExpr(
+    ends = graph.frame.selectExpr(
         "stack(2, src, true, dst, false) AS (id, leaves)", "src <> dst AS is_edge"
     )
     return grouped(
@@ -32,7 +32,7 @@ def graph_degrees(graph: Graph) -> DataFrame:
 
 def link_degrees(undirected: Graph) -> Measured:
     """(id, degree) for every vertex of an undirected graph, and the `lowest` degree."""
-    degrees = grouped(undirected.rows, "src", degree="count(1) - 1")
+    degrees = grouped(undirected.frame, "src", degree="count(1) - 1")
     return checkpoint(degrees.toDF("id", "degree"), lowest="min(degree)")
 
 

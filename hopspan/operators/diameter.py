@@ -30,7 +30,7 @@ def diameter_bounds(edges: DataFrame | Graph, slack: float = 1.5) -> DataFrame:
     if slack < 1:
         raise ValueError(f"slack must be at least 1, not {slack!r}")
     graph = Graph.undirected(edges)
-    spark = graph.rows.sparkSession
+    spark = graph.frame.sparkSession
     if not graph.vertex_count:
         return spark.createDataFrame([], _RESULT)
 

@@ -42,11 +42,11 @@ def sample_sources(vertex_ids: DataFrame, denom: int, seed: int = DEFAULT_SEED)
 class Graph:
     """A checkpointed graph of known size, which many operators can share.
 
-    `rows` holds each edge between different vertices once, and one loop row (v, v) for every
+    `frame` holds each edge between different vertices once, and one loop row (v, v) for every
     vertex. Self-loops of the input only make their vertex exist.
     """
 
-    rows: DataFrame
+    frame: DataFrame
     vertex_count: int
     edge_count: int
 
@@ -58,19 +58,19 @@ class Graph:
     @classmethod
     def undirected(cls, edges: DataFrame | Graph) -> Graph:
         """The graph in which every edge of `edges` can be walked both ways."""
-        pairs = edges.rows if isinstance(edges, Graph) else clean_edges(edges)
+        pairs = edges.frame if isinstance(edges, Graph) else clean_edges(edges)
         rows = pairs.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (src, dst)")
-        return cls.from_rows(rows.distinct())
+        return cls.from_frame(rows.distinct())
 
     @classmethod
     def two_way(cls, edges: DataFrame | Graph) -> Graph:
         """Like `undirected`, but a step tells if it runs `along` an edge and if `against` one."""
-        pairs = edges.rows if isinstance(edges, Graph) else clean_edges(edges)
+        pairs = edges.frame if isinstance(edges, Graph) else clean_edges(edges)
         steps = pairs.selectExpr(
             "stack(4, src, dst, true, dst, src, false, src, src, true, dst, dst, true)"
             " AS (src, dst, forward)"
         )
-        return cls.from_rows(
+        return cls.from_frame(
             grouped(steps, "src", "dst", along="bool_or(forward)", against="bool_or(NOT forward)")
         )
 
@@ -80,11 +80,11 @@ class Graph:
         ends = "stack(3, src, dst, src, src, dst, dst) AS (src, dst)"
         on_edges = [f"if(src = dst, NULL, {name}) AS {name}" for name in attributes]
         rows = pairs.selectExpr(ends, *attributes).selectExpr("src", "dst", *on_edges)
-        return cls.from_rows(rows.distinct())
+        return cls.from_frame(rows.distinct())
 
     @classmethod
-    def from_rows(cls, rows: DataFrame) -> Graph:
-        """Store rows that already have the layout of `Graph.rows`."""
+    def from_frame(cls, rows: DataFrame) -> Graph:
+        """Store rows that already have the layout of `Graph.frame`."""
         table = checkpoint_table(rows, loops="count_if(src = dst)")
         return cls(table.frame, table.metrics["loops"], table.rows - table.metrics["loops"])
 
@@ -95,28 +95,28 @@ class Graph:
     @property
     def vertices(self) -> DataFrame:
         # With "=", Spark would copy later filters on `src` to `dst` and run them on every edge.
-        return self.rows.where("src <=> dst").selectExpr("src AS id")
+        return self.frame.where("src <=> dst").selectExpr("src AS id")
 
     @property
     def edges(self) -> DataFrame:
-        return self.rows.where("src <> dst")
+        return self.frame.where("src <> dst")
 
     def reversed(self) -> Graph:
         """The same graph with every edge turned around."""
-        swapped = self.rows.selectExpr("dst AS src", "src AS dst", "* EXCEPT (src, dst)")
-        return replace(self, rows=swapped)
+        swapped = self.frame.selectExpr("dst AS src", "src AS dst", "* EXCEPT (src, dst)")
+        return replace(self, frame=swapped)
 
     def with_variants(self, first: str, last: str) -> Graph:
         """Give each edge, by SQL on its attributes, the range that `search_variants` expects."""
         ranges = [f"{first} AS first_variant", f"{last} AS last_variant"]
-        return replace(self, rows=self.rows.selectExpr("src", "dst", *ranges))
+        return replace(self, frame=self.frame.selectExpr("src", "dst", *ranges))
 
     def without(self, removed: Measured) -> Graph:
         """The graph that is left when the vertices in the column `id` go, with their edges."""
-        rows = self.rows
+        rows = self.frame
         for end in ("src", "dst"):
             rows = balanced_join(rows, removed.select(f"id AS {end}"), [end], "left_anti")
-        return Graph.from_rows(rows.select(*self.rows.columns))
+        return Graph.from_frame(rows.select(*self.frame.columns))
 
     def sample(self, denom: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
         """One vertex in `denom`; by default about twenty vertices."""
@@ -125,4 +125,4 @@ class Graph:
 
     def index(self, copies: int = 1, state_rows: int = 0) -> EdgeIndex:
         """Lay the edges out for repeated hops."""
-        return EdgeIndex(Measured(self.rows, self.size), copies, state_rows)
+        return EdgeIndex(Measured(self.frame, self.size), copies, state_rows)

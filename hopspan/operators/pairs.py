@@ -46,7 +46,7 @@ def neighborhood_overlap(two_way: Graph, pairs: Measured) -> DataFrame:
         )
     )
     # The loop row makes the lesser end its own neighbour, which finds a direct link as well.
-    near = two_way.rows.toDF("lesser", "middle", "from_lesser", "to_lesser")
+    near = two_way.frame.toDF("lesser", "middle", "from_lesser", "to_lesser")
     far = two_way.edges.toDF("greater", "middle", "from_greater", "to_greater")
     listed = balanced_join(near, sized, ["lesser"])
     shared = balanced_join(listed, Measured(far, two_way.edge_count), ["greater", "middle"])

@@ -17,9 +17,8 @@ from hopspan.operators.graph import Graph, clean_edges
 from hopspan.operators.search import Search, search
 from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table, union_all
 from hopspan.plans.joins import balanced_join
-from hopspan.plans.propagation import HOPS_PER_PASS
 from hopspan.plans.ranking import numbered
-from hopspan.plans.sizing import LIMITS, fixed_partitions, partitions_for
+from hopspan.plans.sizing import fixed_partitions, partitions_for
 from hopspan.schemas import MAX_DEPTH
 
 
@@ -58,22 +57,14 @@ def landmark_routes(
     The route is the shortest path that takes the lowest id wherever there is a choice. Both it
     and the distance are null if the target is not reached.
     """
-    backward = Graph.of(edges).reversed()
-    found = search(backward, landmarks, max_depth)
+    steps = _Steps.of(Graph.of(edges).reversed(), landmarks, max_depth)
+    found = steps.found
     ends = Measured(found.slots.frame.select("source"), found.slots.count)
     at_landmarks = found.levels.frame.join(ends.select("source AS id").for_join(), "id")
-    walks = checkpoint(
-        found.slots.unpack(at_landmarks)
-        .where("distance > 0")
-        .selectExpr("source AS target", "id", "distance", "array(id) AS route"),
-        longest="coalesce(max(distance), 0)",
+    routes = steps.walk_back(found.slots.unpack(at_landmarks))
+    routes = routes.selectExpr(
+        "route[0] AS source", "id AS target", "size(route) - 1L AS distance", "route"
     )
-
-    steps = found.slots.unpack(_packed_steps(backward, found))
-    onward = grouped(steps, "source", "dst", next_id="min(src)").toDF("target", "id", "next_id")
-    staying = ends.frame.selectExpr("source", "source", "source")
-    routes = _follow(walks, checkpoint(onward.union(staying)).frame, walks.metrics["longest"])
-    routes = routes.selectExpr("route[0] AS source", "target", "distance", "route")
     return _ordered_pairs(ends).join(routes, ["source", "target"], "left")
 
 
@@ -135,6 +126,22 @@ class _Steps:
             level = self._store(merged, self.counts[distance] + nearer.rows)
             yield level
 
+    def walk_back(self, visits: DataFrame) -> DataFrame:
+        """Lead each visit to its source, always by the lowest tail; `route` lists the vertices."""
+        walks = visits.selectExpr("source", "id", "distance", "array(id) AS route")
+        walks = checkpoint(walks, farthest="coalesce(max(distance), 0)")
+        for distance in range(walks.metrics["farthest"], 0, -1):
+            due = walks.where(f"distance = {distance}").select("source", "id AS dst", "route")
+            # A walk weighs as much as its route can be long.
+            due = Measured(due.frame, due.rows * len(self.counts))
+            options = balanced_join(self._at(distance), due, ["source", "dst"])
+            moved = grouped(options, "source", "distance", "route", id="min(src)").selectExpr(
+                "source", "id", "distance - 1", "array_append(route, id)"
+            )
+            waiting = walks.frame.where(f"distance < {distance}")
+            walks = self._store(waiting.union(moved).repartition("source", "route"), walks.rows)
+        return walks.frame
+
     def _at(self, distance: int) -> DataFrame:
         return self.found.slots.unpack(self.table.where(f"distance = {distance}"))
 
@@ -160,19 +167,6 @@ def _packed_steps(graph: Graph, found: Search) -> DataFrame:
     return onward.selectExpr("lane", "src", "dst", "bits", "dst_distance AS distance")
 
 
-def _follow(walks: Measured, next_hops: DataFrame, hops: int) -> DataFrame:
-    """Move each walk `hops` times towards its target, where it stays, extending its route."""
-    route = "if(id = target, route, array_append(route, next_id)) AS route"
-    for hop in range(1, hops + 1):
-        # A walk weighs as much as its route is long.
-        weighed = Measured(walks.frame, walks.rows * hop)
-        moved = balanced_join(next_hops, weighed, ["target", "id"])
-        walks = Measured(moved.selectExpr("target", route, "next_id AS id", "distance"), walks.rows)
-        if hop % HOPS_PER_PASS == 0 or weighed.rows > LIMITS.broadcast_rows:
-            walks = checkpoint(walks.frame)
-    return walks.frame
-
-
 def _ordered_pairs(landmarks: Measured) -> DataFrame:
     """The rows of the route table: every landmark as `source` with each other one as `target`."""
     places = Measured(numbered(landmarks, ["source"], "place"), landmarks.rows)

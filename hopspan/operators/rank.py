@@ -26,9 +26,9 @@ def vertex_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -
     rows = clean_edges(edges).selectExpr(
         "stack(3, src, dst, true, src, src, false, dst, dst, false) AS (src, dst, is_edge)"
     )
-    graph = Graph.from_rows(grouped(rows, "src", "dst", is_edge="bool_or(is_edge)"))
+    graph = Graph.from_frame(grouped(rows, "src", "dst", is_edge="bool_or(is_edge)"))
     even_share = 1 / max(graph.vertex_count, 1)
-    degrees = grouped(graph.rows, "src", out_edges="count_if(is_edge)").toDF("id", "out_edges")
+    degrees = grouped(graph.frame, "src", out_edges="count_if(is_edge)").toDF("id", "out_edges")
     scores = checkpoint(degrees).frame.selectExpr("*", f"{even_share!r}D AS score")
 
     with graph.index() as index:

@@ -202,5 +202,5 @@ def _mostly_finished(graph: Graph, state: Measured) -> bool:
 def _unfinished_part(graph: Graph, state: Measured) -> tuple[Graph, DataFrame]:
     """Drop the edges into finished vertices, so that the long tail of a search is cheap."""
     finished = state.where(_finished(state)).select("id AS dst")
-    rows = balanced_join(graph.rows, finished, ["dst"], "left_anti").select(*graph.rows.columns)
-    return Graph.from_rows(rows), state.frame.where(f"frontier <> 0 OR NOT {_finished(state)}")
+    rows = balanced_join(graph.frame, finished, ["dst"], "left_anti").select(*graph.frame.columns)
+    return Graph.from_frame(rows), state.frame.where(f"frontier <> 0 OR NOT {_finished(state)}")

@@ -12,6 +12,7 @@ from hopspan.operators.degrees import link_degrees, with_both_ends
 from hopspan.operators.graph import Graph
 from hopspan.plans.checkpoints import Measured, checkpoint
 from hopspan.plans.joins import balanced_join
+from hopspan.plans.ranking import numbered_within
 
 
 def clustering_coefficients(edges: DataFrame | Graph) -> DataFrame:
@@ -50,20 +51,24 @@ def approx_average_clustering(
     Hoeffding's bound gives the number of trials, which does not grow with the graph.
     """
     graph = Graph.undirected(edges)
-    eligible = checkpoint(link_degrees(graph).frame.where("degree >= 2").selectExpr("id AS src"))
+    eligible = checkpoint(link_degrees(graph).frame.where("degree >= 2").toDF("src", "degree"))
     wanted = math.ceil(math.log(2 / failure_chance) / (2 * tolerance**2))
-    stride = max(1, eligible.rows // wanted)
+    centres = eligible.where(f"pmod(xxhash64({seed}, src), {max(1, eligible.rows // wanted)}L) = 0")
     trials_each = math.ceil(wanted / max(eligible.rows, 1))
-    trials = checkpoint(
-        eligible.frame.where(f"pmod(xxhash64({seed}, src), {stride}L) = 0").selectExpr(
-            "src", f"explode(sequence(1, {trials_each})) AS trial"
-        )
-    )
+    trials = centres.frame.selectExpr("*", f"explode(sequence(1, {trials_each})) AS trial")
+    trials = checkpoint(trials)
 
-    # Spark keeps each task's first two rows per trial before it shuffles for this window.
-    draw = f"row_number() OVER (PARTITION BY src, trial ORDER BY xxhash64({seed}, trial, src, dst))"
-    drawn = balanced_join(graph.edges, trials, ["src"]).selectExpr("*", f"{draw} AS draw")
-    wedges = grouped(drawn.where("draw <= 2"), "src", "trial", low="min(dst)", high="max(dst)")
+    centres = Measured(centres.frame.select("src"), trials.rows)
+    around = checkpoint(balanced_join(graph.edges, centres, ["src"], "left_semi"))
+    one = f"pmod(xxhash64({seed}, src, trial), degree)"
+    other = f"({one} + 1 + pmod(xxhash64({seed}, src, -trial), degree - 1)) % degree"
+    draws = trials.frame.selectExpr("src", "trial", f"stack(2, {one}, {other}) AS position")
+    drawn = balanced_join(
+        numbered_within(around, ["src"], ["dst"], "position"),
+        Measured(draws, 2 * trials.rows),
+        ["src", "position"],
+    )
+    wedges = grouped(drawn, "src", "trial", low="min(dst)", high="max(dst)")
     gaps = wedges.selectExpr("low AS src", "high AS dst")
     gaps = checkpoint(grouped(gaps, "src", "dst", trials="count(1)"))
     return grouped(

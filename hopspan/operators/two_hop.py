@@ -60,10 +60,10 @@ def two_hop_suggestions(edges: DataFrame | Graph, count: int = 5) -> DataFrame:
 
 @dataclass(frozen=True)
 class _MarkedGraph:
-    """Vertices with their masks, and `Graph.rows` with the masks of both ends."""
+    """Vertices with their masks, and `Graph.frame` with the masks of both ends."""
 
     vertices: Measured
-    rows: Measured
+    edges: Measured
     hub_count: int
 
     @classmethod
@@ -74,7 +74,7 @@ class _MarkedGraph:
         flags = Measured(numbered(hubs, ["id"], "bit"), hubs.rows)
         flags = flags.select("id AS other", "shiftleft(1L, int(bit)) AS flag")
 
-        ends = graph.rows.selectExpr(
+        ends = graph.frame.selectExpr(
             "stack(2, src, dst, true, dst, src, false) AS (id, other, out)"
         )
         vertices = grouped(
@@ -88,7 +88,7 @@ class _MarkedGraph:
         )
         paths = "coalesce(sum(if(is_hub, 0D, double(in_degree) * out_degree)), 0D)"
         vertices = checkpoint(vertices, listed_paths=paths)
-        rows = with_both_ends(graph.rows, vertices.select("id", "feed", "audience", "is_hub"))
+        rows = with_both_ends(graph.frame, vertices.select("id", "feed", "audience", "is_hub"))
         rows = rows.selectExpr(
             "src", "dst", "src_feed AS feed", "dst_audience AS audience", "src_is_hub", "dst_is_hub"
         )
@@ -96,19 +96,19 @@ class _MarkedGraph:
 
     def listed_paths(self) -> DataFrame:
         """A row for each vertex itself and each neighbour, and for each path avoiding the hubs."""
-        spark = self.rows.frame.sparkSession
-        first = self.rows.where("src <> dst AND NOT dst_is_hub")
+        spark = self.edges.frame.sparkSession
+        first = self.edges.where("src <> dst AND NOT dst_is_hub")
         first = first.frame.selectExpr("src AS id", "dst AS middle", "feed")
         first = first.repartition(
             partitions_for(spark, int(self.vertices.metrics["listed_paths"])), "id", "middle"
         )
-        second = self.rows.where("src <> dst AND NOT src_is_hub")
+        second = self.edges.where("src <> dst AND NOT src_is_hub")
         second = second.select("src AS middle", "dst AS candidate", "audience")
 
         via_hubs = "bit_count(feed & audience) AS via_hubs"
         far = balanced_join(first, second, ["middle"])
         far = far.selectExpr("id", "candidate", via_hubs, "1 AS listed", "false AS is_near")
-        return far.union(self.rows.frame.selectExpr("src", "dst", via_hubs, "0", "true"))
+        return far.union(self.edges.frame.selectExpr("src", "dst", via_hubs, "0", "true"))
 
     def matching_masks(self) -> DataFrame:
         """(feed, audience, members): the masks that share a hub, with the audience's size."""
@@ -133,7 +133,7 @@ def _best_through_hubs(marked: _MarkedGraph, count: int) -> DataFrame:
     has none and is not among these is beaten by at least `count` others.
     """
     needs = grouped(
-        marked.rows.frame.where("feed <> 0").withColumnRenamed("src", "id"),
+        marked.edges.frame.where("feed <> 0").withColumnRenamed("src", "id"),
         "id",
         "feed",
         need=f"{count} + count_if(feed & audience <> 0)",

@@ -25,6 +25,7 @@ class Limits:
 
 LIMITS = Limits()
 
+# Keeps loops in different threads from restoring one another's temporary settings.
 _settings_lock = threading.RLock()
 
 

@@ -123,6 +123,11 @@ def test_adjacency_keeps_repeats_and_vertices_without_out_edges(edges_of, any_si
     )
 
 
+def test_a_list_of_several_pages_is_joined_in_order(spark):
+    edges = spark.range(10_000).selectExpr("-1L AS src", "id * 7 % 10000 AS dst")
+    assert rows(hopspan.adjacency(edges).where("id = -1")) == [(-1, list(range(10_000)))]
+
+
 def test_a_visit_without_a_list_gets_an_empty_one(spark, edges_of):
     visits = frame_of(spark, [(1, 1, 0), (1, 2, 1), (8, 8, 0)], VISITS)
     lists = hopspan.adjacency(edges_of([(1, 2), (1, 1)]))
