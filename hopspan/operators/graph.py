@@ -1,4 +1,4 @@
-"""From an edge list to vertices, neighbour lists, sampled sources and a graph ready to search."""
+"""From an edge list to vertices, sampled sources and a graph ready to search."""
 
 from __future__ import annotations
 

@@ -38,13 +38,12 @@ class Rule:
     `sends` is the SQL condition under which a row is copied along an out-edge. `merge` gives
     each column of the new state as a SQL aggregate over the rows that meet at a vertex. There,
     `own` is true on the vertex's previous row, if it had one, and `sender` is the vertex that a
-    row came from. Both may also use the edges' attributes. `keeps` filters the new state.
+    row came from. Both may also use the edges' attributes.
     """
 
     sends: str
     merge: dict[str, str]
     keys: tuple[str, ...] = ()
-    keeps: str | None = None
 
 
 def own(column: str) -> str:
@@ -108,8 +107,6 @@ class EdgeIndex:
             else:
                 sent = senders.join(self._edges, condition, "left")
             state = sent.select(*addressed).groupBy(*group).agg(*merged)
-            if rule.keeps:
-                state = state.where(rule.keeps)
         return state
 
     def advance(self, state: DataFrame, rule: Rule, hops: int, **metrics: str) -> Measured:

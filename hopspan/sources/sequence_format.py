@@ -19,6 +19,7 @@ send_with_tasks(__name__)
 
 # A row is either an edge or, with null ends, the reason why its file is unreadable.
 DECODED = "file_name string, src bigint, dst bigint, reason string"
+_BATCH = pa.schema({"file_name": "string", "src": "int64", "dst": "int64", "reason": "string"})
 
 # The fixed parts of the format, version 6.
 _MAGIC = b"SEQ\x06"
@@ -34,6 +35,7 @@ _CODECS = {
 }
 
 _RECORDS_PER_STEP = 4096
+_ROWS_PER_BATCH = 65536
 _READ_AHEAD = 1 << 20
 
 
@@ -52,7 +54,7 @@ def decode_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for name, content in zip(batch["file_name"], batch["file_bytes"]):
             data = content.as_py()
-            yield _decode_range(name.as_py(), io.BytesIO(data), 0, len(data))
+            yield from _decode_range(name.as_py(), io.BytesIO(data), 0, len(data))
 
 
 def decode_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,25 +63,31 @@ def decode_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for row in batch.to_pylist():
             file_system, path = FileSystem.from_uri(row["uri"].replace("s3a://", "s3://", 1))
             with file_system.open_input_file(path) as file:
-                yield _decode_range(row["file_name"], file, row["start"], row["stop"])
+                yield from _decode_range(row["file_name"], file, row["start"], row["stop"])
 
 
-def _decode_range(name: str, file: BinaryIO, start: int, stop: int) -> pa.RecordBatch:
-    """A range owns the records from its first sync marker up to the next range's first."""
+def _decode_range(name: str, file: BinaryIO, start: int, stop: int) -> Iterator[pa.RecordBatch]:
     try:
-        opening = io.BytesIO(file.read(_READ_AHEAD))
-        header = _read_header(opening)
-        first = opening.tell()
-        begin = _next_sync(file, header, max(start, first)) if start else first
-        end = _next_sync(file, header, max(stop, first))
-        file.seek(begin)
-        parts = list(_read_records(file.read(end - begin), header))
-        ends = np.concatenate([np.empty((0, 2), np.int64), *parts]).astype(np.int64)
-        columns = [pa.array(ends[:, 0]), pa.array(ends[:, 1]), pa.nulls(len(ends), pa.string())]
+        edges = _read_range(file, start, stop)
     except _Unreadable as problem:
-        columns = [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([str(problem)])]
-    names = pa.repeat(name, len(columns[0]))
-    return pa.record_batch([names, *columns], names=["file_name", "src", "dst", "reason"])
+        yield pa.RecordBatch.from_pylist([{"file_name": name, "reason": str(problem)}], _BATCH)
+        return
+    for offset in range(0, len(edges), _ROWS_PER_BATCH):
+        src, dst = edges[offset : offset + _ROWS_PER_BATCH].T
+        names, reasons = pa.repeat(name, len(src)), pa.nulls(len(src), pa.string())
+        yield pa.record_batch([names, src, dst, reasons], schema=_BATCH)
+
+
+def _read_range(file: BinaryIO, start: int, stop: int) -> np.ndarray:
+    """A range owns the records from its first sync marker up to the next range's first."""
+    opening = io.BytesIO(file.read(_READ_AHEAD))
+    header = _read_header(opening)
+    first = opening.tell()
+    begin = _next_sync(file, header, max(start, first)) if start else first
+    end = _next_sync(file, header, max(stop, first))
+    file.seek(begin)
+    parts = _read_records(file.read(end - begin), header)
+    return np.concatenate([np.empty((0, 2), np.int64), *parts], dtype=np.int64)
 
 
 def _read_header(data: io.BytesIO) -> _Header:
