@@ -7,6 +7,7 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -25,8 +26,8 @@ class Limits:
 
 LIMITS = Limits()
 
-# Keeps loops in different threads from restoring one another's temporary settings.
-_settings_lock = threading.RLock()
+# Keeps threads that share a session from restoring one another's temporary settings.
+_session_locks: WeakKeyDictionary = WeakKeyDictionary()
 
 
 def partitions_for(spark: SparkSession, rows: int, work: int | None = None) -> int:
@@ -55,7 +56,7 @@ def fixed_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
         # A loop checkpoints each result, so its shuffle files can go without waiting for the GC.
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     }
-    with _settings_lock:
+    with _session_locks.setdefault(spark, threading.RLock()):
         previous = {key: spark.conf.get(key, None) for key in wanted}
         try:
             for key, value in wanted.items():

@@ -44,6 +44,17 @@ def distances(graph: Neighbors, source: int, max_depth: int | None = 20) -> dict
     return found
 
 
+def hops_between(graph: Neighbors, src: int | None, dst: int | None, max_depth: int = 20):
+    """The distance from `src` to `dst`, or None."""
+    seen = level = {src} - {None}
+    for hops in range(max_depth + 1):
+        if dst in level:
+            return hops
+        level = set().union(*(graph.get(vertex, ()) for vertex in level)) - seen
+        seen = seen | level
+    return None
+
+
 def visits(graph: Neighbors, sources: Iterable[int], max_depth: int | None = 20) -> list[tuple]:
     return [(s, v, d) for s in sources for v, d in distances(graph, s, max_depth).items()]
 

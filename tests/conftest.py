@@ -17,6 +17,8 @@ def spark():
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny jobs, for which the JVM's quick compiler is enough.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Lets all sessions share their compiled stages.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("hopspan-tests", "local[*]", settings)

@@ -85,7 +85,7 @@ def test_hops_beat_answering_the_median(spark, medium_data, edges):
             assert predicted[number] == 0
         else:
             assert 1 <= predicted[number] <= 20
-            if hops := brute_force.distances(graph, src).get(dst):
+            if hops := brute_force.hops_between(graph, src, dst):
                 tested.append((hops, predicted[number]))
     typical = median(hops for hops, _ in tested)
     error = mean(abs(hops - guess) for hops, guess in tested)

@@ -9,6 +9,7 @@ from hopspan.operators import circles, events, pair_search, pairs, paths, two_ho
 from hopspan.queries import distances
 from hopspan.schemas import EDGE_EVENTS
 from tests import brute_force
+from tests.brute_force import hops_between
 from tests.support import assert_rows, at, frame_of, messy_edges, random_edges, read_records, rows
 
 REQUESTS = "request_id bigint, src bigint, dst bigint"
@@ -17,10 +18,6 @@ GRAPH = brute_force.successors(EDGES)
 SOURCES = [0, 3, 17, 999, 12345]
 
 
-def hops_between(graph, src, dst, max_depth=20):
-    return None if None in (src, dst) else brute_force.distances(graph, src, max_depth).get(dst)
-
-
 def test_tree_counts_all_shortest_paths(edges_of, ids_of, any_size):
     expected = [
         (s, v, len(ways[0]) - 1, min(w[-2] for w in ways) if v != s else None, float(len(ways)))

@@ -2,7 +2,9 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,31 +32,53 @@ ROWS_WITHOUT_DATA = {
 
 
 @pytest.fixture(scope="module")
-def odd_data(spark, tmp_path_factory):
-    return write_odd_dataset(tmp_path_factory.mktemp("odd"))
+def datasets(spark, small_data, tmp_path_factory):
+    return {
+        "sample": small_data,
+        "odd": write_odd_dataset(tmp_path_factory.mktemp("odd")),
+        "empty": write_odd_dataset(tmp_path_factory.mktemp("empty"), empty=True),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_data(spark, tmp_path_factory):
-    return write_odd_dataset(tmp_path_factory.mktemp("empty"), empty=True)
+def results(spark, datasets, request):
+    """Start the queries of all selected tests, a few at a time, each in a session of its own."""
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["dataset"], case["name"]): pool.submit(
+            run_query, spark, case["name"], datasets[case["dataset"]]
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+def run_query(spark, name: str, data_dir: str) -> pa.Table:
+    return QUERIES[name](spark.newSession(), data_dir).toArrow()
+
+
+def sql_types(table: pa.Table) -> str:
+    return from_arrow_schema(table.schema).simpleString()
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("dataset", ["small_data", "odd_data", "empty_data"])
-def test_query_matches_its_statement(spark, request, dataset, name):
-    data_dir = request.getfixturevalue(dataset)
-    actual = QUERIES[name](spark, data_dir)
-    expected = run_sql(data_dir, statement_of(name))
-    assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+@pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])
+def test_query_matches_its_statement(datasets, results, dataset, name):
+    actual = results[dataset, name].result()
+    expected = run_sql(datasets[dataset], statement_of(name))
+    assert sql_types(actual) == sql_types(expected)
     assert_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_other_queries_accept_empty_tables(spark, empty_data, name):
-    assert rows(QUERIES[name](spark, empty_data)) == ROWS_WITHOUT_DATA.get(name, [])
+@pytest.mark.parametrize("dataset", ["empty"])
+def test_other_queries_accept_empty_tables(results, dataset, name):
+    assert rows(results[dataset, name].result()) == ROWS_WITHOUT_DATA.get(name, [])
 
 
 @pytest.mark.parametrize("name", [name for name in WITHOUT_SQL if name != "pair_distances"])
-def test_other_queries_fill_every_value_on_odd_rows(spark, odd_data, name):
-    result = QUERIES[name](spark, odd_data)
-    assert 0 < result.count() == result.dropna().count()
+@pytest.mark.parametrize("dataset", ["odd"])
+def test_other_queries_fill_every_value(results, dataset, name):
+    records = rows(results[dataset, name].result())
+    assert records and not any(None in record for record in records)
