@@ -15,10 +15,12 @@ from hopspan.plans.checkpoints import Measured, checkpoint, union_all
 from hopspan.plans.joins import balanced_join
 from hopspan.plans.propagation import HOPS_PER_PASS, Rule, own
 
+# Spreads the lowest label over links.
 _LOWEST_NEARBY = Rule(
     sends="changed", merge={"changed": f"min(label) < {own('label')}", "label": "min(label)"}
 )
 
+# Spreads the lowest `ancestor` along edges and the lowest `descendant` against them.
 _FROM_ANCESTORS = "min(if(own OR along, ancestor, NULL))"
 _FROM_DESCENDANTS = "min(if(own OR against, descendant, NULL))"
 _LOWEST_RELATIVES = Rule(

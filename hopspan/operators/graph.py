@@ -90,15 +90,18 @@ class Graph:
 
     @property
     def size(self) -> int:
+        """The number of rows in `frame`."""
         return self.vertex_count + self.edge_count
 
     @property
     def vertices(self) -> DataFrame:
+        """One `id` per vertex."""
         # With "=", Spark would copy later filters on `src` to `dst` and run them on every edge.
         return self.frame.where("src <=> dst").selectExpr("src AS id")
 
     @property
     def edges(self) -> DataFrame:
+        """The edges between different vertices."""
         return self.frame.where("src <> dst")
 
     def reversed(self) -> Graph:

@@ -10,6 +10,7 @@ from hopspan.plans.checkpoints import checkpoint
 from hopspan.plans.propagation import Rule, own
 from hopspan.schemas import require_integer
 
+# A loop row passes on a share only if the input really has that self-loop.
 _SHARE_OUT = Rule(
     sends="true",
     merge={"inflow": "sum(if(is_edge, score / out_edges, 0D))", "out_edges": own("out_edges")},

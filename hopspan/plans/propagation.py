@@ -12,6 +12,7 @@ is therefore read only once per hop, and a chain of hops is a plan of linear siz
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -30,6 +31,8 @@ _SHARDS_PER_HUB = 16
 # A state row whose vertex is not in the graph matches no edge and stays where it is.
 _ADDRESSED = ("*", "coalesce(dst, sender) AS id", "dst IS NULL OR dst = sender AS own")
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -112,7 +115,9 @@ class EdgeIndex:
     def advance(self, state: DataFrame, rule: Rule, hops: int, **metrics: str) -> Measured:
         """Run `hops` hops as one job and checkpoint the result."""
         with fixed_partitions(state.sparkSession, self.partitions):
-            return checkpoint(self.plan(state, rule, hops), **metrics)
+            result = checkpoint(self.plan(state, rule, hops), **metrics)
+        logger.info("Advanced %d hops to %d state rows: %s", hops, result.rows, result.metrics)
+        return result
 
     def settle(self, state: DataFrame, rule: Rule, max_hops: float = math.inf) -> Measured:
         """Advance until the state's column `changed` is false on every row, or for `max_hops`."""

@@ -43,6 +43,7 @@ def snapshot_visits(visits: DataFrame, path: str) -> DataFrame:
 
 
 def read_visits(spark: SparkSession, path: str) -> DataFrame:
+    """The table that `snapshot_visits` wrote."""
     return spark.read.schema(VISITS).parquet(path)
 
 
@@ -52,6 +53,7 @@ def snapshot_state(state: DataFrame, path: str) -> DataFrame:
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
+    """The table that `snapshot_state` wrote."""
     return spark.read.schema(SEARCH_STATE).parquet(path)
 
 

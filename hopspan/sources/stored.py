@@ -41,12 +41,14 @@ class VersionedFolder:
         return max((version for version in self.versions() if version < before), default=-1)
 
     def write(self, version: int, rows: DataFrame) -> None:
+        """Store the schema's columns of `rows` as `version`, unless that exists."""
         if version not in self.versions():
             writer = rows.selectExpr(*self.columns).write
             writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(f"{self._path}/version={version}/attempt={uuid.uuid4().hex}")
 
     def write_next(self, rows: DataFrame) -> None:
+        """Store `rows` as a new version. A folder must have only one writer at a time."""
         self.write(self.latest() + 1, rows)
 
     def read(self, start: int = 0, before: float = math.inf, numbered: bool = False) -> DataFrame:
@@ -59,6 +61,7 @@ class VersionedFolder:
         return rows.selectExpr(*self.columns, *(["version"] if numbered else []))
 
     def read_latest(self) -> DataFrame:
+        """The rows of the highest complete version; none if there is no such version."""
         return self.read(start=self.latest())
 
 

@@ -34,8 +34,11 @@ def frame_of(spark: SparkSession, records: Iterable[tuple], schema: str) -> Data
 
 
 def write_table(path: Path, records: Iterable[tuple], schema: str) -> None:
+    """Write a Parquet file that appears all at once, as a running stream needs it to."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table_of(records, schema), path)
+    hidden = path.with_name(f".{path.name}.partial")
+    pq.write_table(table_of(records, schema), hidden)
+    hidden.rename(path)
 
 
 def read_records(data_dir: str, name: str) -> list[tuple]:

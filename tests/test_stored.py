@@ -4,18 +4,19 @@ import random
 
 import pytest
 
-from hopspan.jobs.distance_tables import DistanceStore, SavedSearch
+from hopspan.jobs.distance_tables import DistanceStore, SavedSearch, resume_search
 from hopspan.jobs.edge_tables import EdgeStore, compact_edges
 from hopspan.operators import repair, search_state
 from hopspan.plans.checkpoints import checkpoint
 from hopspan.queries import edge_lists_sql
-from hopspan.schemas import EDGE_EVENTS, EDGES, VISITS
+from hopspan.queries.distances import ego_networks
+from hopspan.schemas import EDGE_EVENTS, EDGES, NO_DISTANCE, SEARCH_STATE, VISITS
 from hopspan.sources import stored
-from hopspan.sources.results import read_state, snapshot_state
+from hopspan.sources.results import read_histogram, read_state, snapshot_state
 from hopspan.sources.stored import KeyedTable, VersionedFolder
 from tests import brute_force
 from tests.datasets import EVENTS, ODD_TABLES, write_odd_dataset
-from tests.support import assert_rows, frame_of, messy_edges, rows, run_sql, write_table
+from tests.support import LOWEST_ID, assert_rows, frame_of, messy_edges, rows, run_sql, write_table
 
 CHAIN = [(v, v + 1) for v in range(25)] + [(2, 0), (4, 9), (9, 9)]
 
@@ -147,3 +148,17 @@ def test_additions_are_reported_once(spark, edges_of, monkeypatch, any_size, rel
         for pair, hops in new.items()
         if old.get(pair) != hops
     )
+
+
+def test_resuming_twice_writes_one_histogram(spark, tmp_path):
+    records = [(1, None, NO_DISTANCE, 0, [2]), (2, None, NO_DISTANCE, 0, [3]), (1, 1, 0, 1, [2])]
+    for _ in range(2):
+        visits = resume_search(frame_of(spark, records, SEARCH_STATE), str(tmp_path))
+        assert rows(visits) == [(1, 1, 0), (1, 2, 1), (1, 3, 2)]
+    assert rows(read_histogram(spark, str(tmp_path / "histogram"))) == [(0, 1), (1, 1), (2, 1)]
+
+
+def test_each_ego_network_gets_its_own_folder(spark, tmp_path):
+    ego_networks(spark, write_odd_dataset(tmp_path), str(tmp_path / "egos"))
+    folders = {folder.name for folder in (tmp_path / "egos").glob("source=*")}
+    assert folders == {"source=1", "source=3", f"source={LOWEST_ID}"}

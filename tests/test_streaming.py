@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hopspan.queries import streams, streams_sql
+from hopspan.sources.datasets import stream_table
 from hopspan.sources.stored import KeyedTable
+from hopspan.streaming.activity import HourlyActivity
 from hopspan.streaming.ingest import EdgeIngest
 from tests.datasets import ODD_TABLES
 from tests.support import assert_rows, rows, run_sql, write_table
@@ -99,3 +101,19 @@ def test_ingest_splits_by_date_and_quarantines_each_bad_event_once(spark, tmp_pa
     assert rows(quarantined.where("reason IS NOT NULL").select("event_id")) == [
         (event_id,) for event_id in range(15, 19)
     ]
+
+
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "stream_hourly_activity")
+    feed.deliver(0)
+    job = HourlyActivity(spark, str(feed.output))
+    query = job.start(stream_table(spark, str(feed.data), feed.table), interval="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        feed.deliver(1)
+        while query.lastProgress.batchId < 1:
+            query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result(), run_sql(feed.data, streams_sql.STREAM_HOURLY_ACTIVITY))
