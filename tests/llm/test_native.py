@@ -1,0 +1,138 @@
+"""Sharding and licence scanning, the operators made of SQL functions alone."""
+
+from __future__ import annotations
+
+import itertools
+import random
+from collections import Counter, defaultdict
+
+import pytest
+from pyspark.sql import functions as F
+
+from hopspan.llm import queries
+from hopspan.llm.licenses import scan_licenses, train_license_model
+from hopspan.llm.sharding import assign_shards, hilbert_index, write_shards
+from hopspan.sources.datasets import read_table
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    by_id,
+    docs_of,
+    prose,
+    with_clashing_columns,
+)
+from tests.support import frame_of
+
+
+def physical_plan(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_even_and_gapless(rows, shards: int) -> None:
+    slots = defaultdict(list)
+    for row in rows:
+        slots[row.shard].append(row.slot)
+    assert set(slots) <= set(range(shards))
+    assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
+    sizes = [len(slots[shard]) for shard in range(shards)]
+    assert max(sizes) - min(sizes) <= 1
+    along = [row.curve_index for row in sorted(rows, key=lambda row: (row.shard, row.slot))]
+    assert along == sorted(along)
+
+
+@pytest.mark.parametrize("dimensions, bits", [(1, 4), (2, 1), (2, 4), (3, 3), (4, 2)])
+def test_the_curve_visits_every_cell_by_single_steps(spark, dimensions, bits):
+    names = [f"x{axis}" for axis in range(dimensions)]
+    cells = list(itertools.product(range(1 << bits), repeat=dimensions))
+    grid = frame_of(spark, cells, ", ".join(f"{name} int" for name in names))
+    walk = by_id(grid.select(hilbert_index([F.col(name) for name in names], bits), *names))
+    assert [row[0] for row in walk] == list(range(len(cells)))
+    for here, there in itertools.pairwise(walk):
+        assert sum(abs(a - b) for a, b in zip(here[1:], there[1:])) == 1
+
+
+def test_a_filter_on_any_dimension_skips_most_files(spark, tmp_path):
+    grid = spark.range(4096).selectExpr(
+        "id AS doc_id", "exp(id % 64) AS size", "format_string('host-%02d', id DIV 64) AS source"
+    )
+    write_shards(assign_shards(grid, ["size", "source"], 16), str(tmp_path / "shards"))
+    stored = spark.read.parquet(str(tmp_path / "shards")).withColumn("file", F.input_file_name())
+    rows = stored.collect()
+    assert_even_and_gapless(rows, 16)
+    assert len({row.file for row in rows}) == 16
+    assert len({row.file for row in rows if row.size < 100}) == 4
+    assert len({row.file for row in rows if row.source == "host-40"}) == 4
+
+
+@pytest.mark.parametrize("count", [0, 3, 100])
+def test_shards_with_nulls_hot_values_and_repeated_rows(spark, count):
+    rows = [(None, None), *[(1, "hot")] * 60, *((i, f"s{i % 5}") for i in range(39))][:count]
+    docs = with_clashing_columns(frame_of(spark, rows, "doc_id bigint, source string"))
+    found = assign_shards(docs, ["source"], 7).collect()
+    assert Counter(row[: len(docs.columns)] for row in found) == Counter(docs.collect())
+    assert_even_and_gapless(found, 7)
+
+
+def test_the_shard_layout_of_the_sample_corpus(spark, small_data):
+    layout = queries.shard_layout(spark, small_data)
+    found, docs = by_id(layout), by_id(read_table(spark, small_data, "documents"))
+    assert [row[:2] for row in found] == [(doc.doc_id, len(doc.text.encode()) + 8) for doc in docs]
+    assert_even_and_gapless(found, 24)
+    assert "Python" not in physical_plan(layout)
+
+
+@pytest.fixture(scope="module")
+def license_model(spark, small_data):
+    return train_license_model(read_table(spark, small_data, "documents"))
+
+
+def test_licenses_in_wordings_that_are_no_template(spark, license_model):
+    # The notices, and the people and firms in them, are made up for the test.
+    rng = random.Random(11)
+    cases = [
+        ("Copyright 2020 Jo Example. This project is released under the MIT licence.", ["mit"]),
+        ('# Licensed under the Apache License,\n# Version 2.0 (the "License");', ["apache"]),
+        ("The tool is distributed under the terms of the GNU General Public License v3.", ["gpl"]),
+        ("It is licensed under the GNU Lesser General Public License, version 2.1.", ["lgpl"]),
+        ("Text is available under the Creative Commons Attribution-ShareAlike License.", ["cc-by-sa"]),
+        ("Photo by Jo, licensed under CC BY 4.0.", ["cc-by"]),
+        ("// SPDX-License-Identifier: BSD-3-Clause", ["bsd"]),
+        ("(c) Example Ltd. ALL RIGHTS RESERVED.\nCode released under the ISC License.", ["isc", "proprietary"]),
+        (f"{prose(rng, 50_000)}.\nLicensed under CC BY-NC 4.0.", ["cc-by-nc"]),
+        ("They studied at MIT and lost their driving license.", []),
+        ("Licensed under the Frobnitz Community License.", []),
+        ("Seats are reserved for the general public.", []),
+    ]
+    cases += [cases[0], *((text, []) for text in ODD_TEXTS)]
+    scanned = scan_licenses(with_clashing_columns(docs_of(spark, [text for text, _ in cases])), license_model)
+    found = by_id(scanned)
+    assert [row.licenses for row in found] == [families for _, families in cases]
+    assert all(row.license in (row.licenses or ["unknown"]) for row in found)
+    assert [notice.paragraph for notice in found[7].notices] == [0, 1]
+    assert all(0 < notice.probability <= 1 for row in found for notice in row.notices)
+    assert_clashing_columns_kept(found)
+
+
+def test_license_lines_of_a_corpus_that_the_model_has_not_seen(spark, medium_data, license_model):
+    phrases = {
+        "apache": "Apache License",
+        "cc-by-nc": "CC BY-NC",
+        "gpl": "GNU General Public License",
+        "mit": "MIT License",
+        "proprietary": "All rights reserved",
+    }
+    scanned = scan_licenses(read_table(spark, medium_data, "documents"), license_model)
+    assert not any(node in physical_plan(scanned) for node in ("Python", "Arrow", "Exchange"))
+    rows = scanned.collect()
+    stated = {(row.doc_id, name) for row in rows for name, phrase in phrases.items() if phrase in row.text}
+    found = {(row.doc_id, name) for row in rows for name in row.licenses}
+    assert len(stated ^ found) <= 0.03 * len(stated) > 0
+
+
+def test_own_templates_and_an_empty_table(spark):
+    # Both licences are made up for the test.
+    templates = [("open", "Shared freely under the Meadow Charter"), ("shut", "Vault rules forbid copies")]
+    docs = docs_of(spark, ["These notes are shared freely under the Meadow Charter.", "A meadow."])
+    model = train_license_model(docs.limit(0), templates)
+    assert [row.license for row in by_id(scan_licenses(docs, model))] == ["open", "unknown"]
+    assert scan_licenses(docs.limit(0), model).count() == 0
