@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 MASK_WIDTH = 64
 
+# For each value of four bits, the bits that make it up.
+_NIBBLE_BITS = ", ".join(
+    f"array({', '.join(f'{bit}L' for bit in (1, 2, 4, 8) if nibble & bit)})" for nibble in range(16)
+)
+
 
 def bits_below(position: str) -> str:
     """The mask of all bits below `position`, which may lie outside the mask on either side."""
@@ -14,3 +21,11 @@ def bits_below(position: str) -> str:
 def bits_between(start: str, stop: str) -> str:
     """The mask of the bits from `start` up to, but not including, `stop`."""
     return f"({bits_below(stop)} & ~{bits_below(start)})"
+
+
+def with_set_bits(frame: DataFrame, mask: str, width: int = MASK_WIDTH) -> DataFrame:
+    """Repeat each row for every bit set among the low `width` of `mask`, with that bit as `flag`."""
+    nibbles = frame.selectExpr("*", f"explode(sequence(0, {max(width - 1, 0)}, 4)) AS _shift")
+    bits = f"explode(array({_NIBBLE_BITS})[int(shiftright({mask}, _shift) & 15)]) AS _bit"
+    flag = "shiftleft(_bit, _shift) AS flag"
+    return nibbles.selectExpr("*", bits).selectExpr("* EXCEPT (_shift, _bit)", flag)

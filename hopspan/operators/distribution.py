@@ -14,6 +14,7 @@ from hopspan.operators.graph import Graph
 from hopspan.operators.search import Search, search
 from hopspan.plans.checkpoints import checkpoint
 from hopspan.plans.joins import balanced_join
+from hopspan.plans.scratch import scratch_scope
 from hopspan.schemas import MAX_DEPTH, require_denom
 
 
@@ -36,6 +37,7 @@ def sampled_search(
     return graph, search(graph, graph.sample(denom, seed), max_depth)
 
 
+@scratch_scope()
 def hop_distribution(
     edges: DataFrame | Graph,
     denom: int | None = None,
@@ -51,6 +53,7 @@ def hop_distribution(
     return found.histogram()
 
 
+@scratch_scope()
 def separation_summary(
     edges: DataFrame | Graph,
     denom: int | None = None,
@@ -88,6 +91,7 @@ def separation_summary(
     )
 
 
+@scratch_scope()
 def hop_distribution_error_bars(
     edges: DataFrame | Graph,
     denom: int | None = None,
@@ -115,6 +119,7 @@ def hop_distribution_error_bars(
     )
 
 
+@scratch_scope()
 def topic_separation(
     edges: DataFrame | Graph,
     labels: DataFrame,

@@ -12,6 +12,7 @@ from hopspan.functions.sampling import DEFAULT_SEED, denom_for, is_sampled
 from hopspan.plans.checkpoints import Measured, checkpoint_table
 from hopspan.plans.joins import balanced_join
 from hopspan.plans.propagation import EdgeIndex
+from hopspan.plans.scratch import Scratch
 from hopspan.schemas import require_integer_columns
 
 
@@ -49,6 +50,7 @@ class Graph:
     frame: DataFrame
     vertex_count: int
     edge_count: int
+    scratch: Scratch | None = None
 
     @classmethod
     def of(cls, edges: DataFrame | Graph) -> Graph:
@@ -86,7 +88,13 @@ class Graph:
     def from_frame(cls, rows: DataFrame) -> Graph:
         """Store rows that already have the layout of `Graph.frame`."""
         table = checkpoint_table(rows, loops="count_if(src = dst)")
-        return cls(table.frame, table.metrics["loops"], table.rows - table.metrics["loops"])
+        loops = table.metrics["loops"]
+        return cls(table.frame, loops, table.rows - loops, table.scratch)
+
+    def release(self) -> None:
+        """Free the stored rows now rather than when the application ends."""
+        if self.scratch:
+            self.scratch.release()
 
     @property
     def size(self) -> int:

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hopspan.functions.aggregates import grouped
 from hopspan.functions.bits import MASK_WIDTH
-from hopspan.operators.degrees import busiest_vertices, two_way_degrees, with_both_ends
+from hopspan.operators.degrees import link_degrees, two_way_degrees
 from hopspan.operators.distance_index import DistanceIndex
 from hopspan.operators.graph import Graph
 from hopspan.operators.pairs import answer, distinct_pairs
 from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table, union_all
 from hopspan.plans.joins import balanced_join
-from hopspan.plans.sizing import fixed_partitions, partitions_for
+from hopspan.plans.scratch import scratch_scope
+from hopspan.plans.sessions import with_fixed_partitions
+from hopspan.plans.sizing import partitions_for
 from hopspan.schemas import MAX_DEPTH, require_integer
 
 # As many hubs as fit in one lane when each is searched in both directions.
-_HUBS = MASK_WIDTH // 2
-# The two sides of a pair's search, as bits.
-_FROM_SRC = 1
-_TO_DST = 2
-_BOTH_SIDES = _FROM_SRC | _TO_DST
+_HUBS_PER_LANE = MASK_WIDTH // 2
+# A ball with so few edges to follow grows even if the other ball of its pair has fewer.
+_CHEAP_STEP = 16
+_BALL = ["origin", "outward"]
+_FIGURES = ("radius", "rows", "cost")
 
 
 def pair_distances(edges: DataFrame, requests: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
@@ -31,104 +36,129 @@ def pair_distances(edges: DataFrame, requests: DataFrame, max_depth: int = MAX_D
     both of its ends, in the graph without hubs, so no hub's edges are ever copied per pair.
     """
     require_integer("max_depth", max_depth, 0)
-    graph = Graph.two_way(edges)
-    hubs = checkpoint(busiest_vertices(graph, _HUBS))
-    pairs = distinct_pairs(requests)
-    bounds = DistanceIndex.build(graph, hubs.frame, max_depth).upper_bounds(pairs)
-    bounds = bounds.where(f"upper_bound <= {max_depth}")
-    pairs = checkpoint(
-        pairs.frame.join(bounds, ["src", "dst"], "left").selectExpr(
-            "monotonically_increasing_id() AS pair",
-            "src",
-            "dst",
-            "upper_bound",
-            f"int(coalesce(upper_bound - 1, {max_depth})) AS budget",
+    with scratch_scope():
+        graph, pairs = Graph.two_way(edges), distinct_pairs(requests)
+        hubs = choose_hubs(graph, pairs.rows)
+        bounds = DistanceIndex.build(graph, hubs.frame, max_depth).upper_bounds(pairs)
+        bounded = checkpoint(pairs.frame.join(bounds, ["src", "dst"], "left"))
+        budgets = bounded.select("src", "dst", f"least(upper_bound - 1, {max_depth}) AS budget")
+        shorter = _meet_in_the_middle(graph.without(hubs), budgets.where("budget > 0"))
+        ways = shorter.union(bounded.frame.select("src", "dst", "upper_bound"))
+        distances = grouped(ways.where(f"hops <= {max_depth}"), "src", "dst", hops="min(hops)")
+        return answer(requests, distances).selectExpr(
+            "request_id", "if(src = dst, 0L, hops) AS distance"
         )
-    ).frame
 
-    shorter = _meet_in_the_middle(graph.without(hubs), pairs.where("budget > 0"))
-    distances = pairs.join(shorter, "pair", "left")
-    distances = distances.selectExpr("src", "dst", "coalesce(hops, upper_bound) AS hops")
-    return answer(requests, distances).selectExpr(
-        "request_id", "if(src = dst, 0L, hops) AS distance"
-    )
+
+def choose_hubs(two_way: Graph, pair_count: int) -> Measured:
+    """The `id` of each vertex that is cheaper to search from than to meet; at least a full lane.
+
+    Balls reach a vertex in proportion to its degree and then follow all its edges, so its cost
+    grows with the number of pairs and the square of its degree. A search costs the same for all.
+    """
+    degrees = link_degrees(two_way).frame
+    limit = max(_CHEAP_STEP, two_way.size / (_CHEAP_STEP * math.sqrt(pair_count + 1)))
+    busiest = degrees.orderBy(F.desc("degree"), "id").limit(_HUBS_PER_LANE)
+    return checkpoint(busiest.union(degrees.where(f"degree > {limit}D")).select("id").distinct())
 
 
-def _meet_in_the_middle(two_way: Graph, pairs: DataFrame) -> DataFrame:
-    """(pair, hops) for the pairs that are at most their `budget` apart.
+def _meet_in_the_middle(two_way: Graph, pairs: Measured) -> DataFrame:
+    """(src, dst, hops) for at least the pairs that are at most their `budget` apart.
 
-    Every pair grows a ball around each end. On each hop it extends the one whose frontier has
-    fewer edges to follow, so the balls first touch after as many hops as the pair is apart.
-    A ball's row holds the sides that have `seen` a vertex, and its `fan_out` until it is expanded.
+    There is one ball around each distinct end and direction, which all its pairs share. On each
+    round a pair asks for the ball whose frontier has fewer edges to follow to grow by a level.
     """
-    spark = pairs.sparkSession
-    degrees = two_way_degrees(two_way)
-    steps = checkpoint_table(_steps(two_way, degrees)).frame
-    balls, met, hops = _first_balls(pairs, degrees), [], 0
+    balls, met = _Balls(two_way, pairs), []
+    unknown = [f"0L AS {end}_{name}" for end in ("src", "dst") for name in _FIGURES]
+    pairs = pairs.select("*", *unknown)
+    is_open = "hops IS NULL AND least(src_cost, dst_cost) > 0 AND src_radius + dst_radius < budget"
     while True:
-        is_open = "NOT touching AND least(src_cost, dst_cost) > 0"
-        with fixed_partitions(spark, partitions_for(spark, balls.rows)):
-            status = checkpoint(
-                _status(balls.frame),
-                met="count_if(touching)",
-                open=f"count_if({is_open})",
-                moving=f"sum(if({is_open}, if(src_cost <= dst_cost, src_rows, dst_rows), 0))",
-                work=f"sum(if({is_open}, least(src_cost, dst_cost), 0))",
-            )
-        if status.metrics["met"] or not met:
-            met.append(status.frame.where("touching").selectExpr("pair", f"{hops}L AS hops"))
+        status = balls.meetings(balls.describe(pairs), open=f"count_if({is_open})")
+        met.append(status.frame.where("hops IS NOT NULL").select("src", "dst", "hops"))
         if not status.metrics["open"]:
             return union_all(met)
 
-        side = f"if(src_cost <= dst_cost, {_FROM_SRC}, {_TO_DST}) AS side"
-        choices = status.where(is_open, status.metrics["open"]).select("pair", side)
-        with fixed_partitions(spark, partitions_for(spark, balls.rows + status.metrics["work"])):
-            live = balanced_join(balls.frame, choices, ["pair"])
-            balls = checkpoint_table(_extend(live, status.metrics["moving"], steps))
-        hops += 1
-
-
-def _steps(two_way: Graph, degrees: Measured) -> DataFrame:
-    """(id, side, next_id, next_fan_out): where each side can go, and how it goes on from there."""
-    heads = degrees.select("id AS dst", "out_degree", "in_degree")
-    sides = f"stack(2, along, {_FROM_SRC}, out_degree, against, {_TO_DST}, in_degree)"
-    steps = balanced_join(two_way.edges, heads, ["dst"]).selectExpr(
-        "src AS id", "dst AS next_id", f"{sides} AS (is_step, side, next_fan_out)"
-    )
-    return steps.where("is_step").drop("is_step")
-
-
-def _first_balls(pairs: DataFrame, degrees: Measured) -> Measured:
-    ends = f"stack(2, src, {_FROM_SRC}, src_out_degree, dst, {_TO_DST}, dst_in_degree)"
-    sized = with_both_ends(pairs, degrees)
-    return checkpoint(sized.selectExpr("pair", "budget", f"{ends} AS (id, seen, fan_out)"))
-
-
-def _status(balls: DataFrame) -> DataFrame:
-    return grouped(
-        balls,
-        "pair",
-        touching=f"bool_or(seen = {_BOTH_SIDES})",
-        src_cost=f"sum(if(seen = {_FROM_SRC}, fan_out, 0))",
-        dst_cost=f"sum(if(seen = {_TO_DST}, fan_out, 0))",
-        src_rows=f"count_if(seen = {_FROM_SRC} AND fan_out > 0)",
-        dst_rows=f"count_if(seen = {_TO_DST} AND fan_out > 0)",
-    )
-
-
-def _extend(balls: DataFrame, moving_rows: int, steps: DataFrame) -> DataFrame:
-    """Spend one hop of each pair's budget on its chosen `side`."""
-    moving = balls.where("seen = side AND fan_out > 0").select("pair", "budget", "id", "side")
-    arrivals = balanced_join(steps, Measured(moving, moving_rows), ["id", "side"]).selectExpr(
-        "pair", "budget", "next_id AS id", "side AS seen", "next_fan_out AS fan_out"
-    )
-    staying = balls.selectExpr("pair", "budget", "id", "seen", "if(seen = side, 0L, fan_out)")
-    merged = grouped(
-        arrivals.union(staying),
-        "pair",
-        "id",
-        budget="max(budget) - 1",
-        seen="bit_or(seen)",
-        fan_out="min(fan_out)",
-    )
-    return merged.where(f"budget > 0 OR seen = {_BOTH_SIDES}")
+        pairs = status.where(is_open, status.metrics["open"]).select("* EXCEPT (hops)")
+        ends = pairs.frame.selectExpr(
+            "stack(2, src, true, src_radius, src_cost, dst_cost,"
+            " dst, false, dst_radius, dst_cost, src_cost) AS (origin, outward, radius, cost, other)"
+        )
+        chosen = ends.where(f"cost <= greatest(other, {_CHEAP_STEP})").drop("other").distinct()
+        balls.grow(checkpoint(_sized(chosen, pairs.rows), work="sum(cost)"))
+
+
+class _Balls:
+    """Balls as levels of (origin, outward, radius, id, fan_out), each level written once."""
+
+    def __init__(self, two_way: Graph, pairs: Measured):
+        degrees = two_way_degrees(two_way)
+        fans = degrees.frame.selectExpr(
+            "id", "stack(2, true, out_degree, false, in_degree) AS (outward, fan_out)"
+        )
+        fans = Measured(fans, 2 * degrees.rows)
+        steps = two_way.edges.selectExpr(
+            "src AS tail", "dst AS id", "stack(2, along, true, against, false) AS (is_step, outward)"
+        )
+        steps = balanced_join(steps.where("is_step").drop("is_step"), fans, ["id", "outward"])
+        self._steps = checkpoint_table(steps).frame
+
+        ends = pairs.frame.selectExpr("stack(2, src, true, dst, false) AS (id, outward)").distinct()
+        centres = balanced_join(ends, fans, ["id", "outward"])
+        centres = centres.selectExpr("id AS origin", "outward", "0L AS radius", "id", "fan_out")
+        self._levels = [checkpoint_table(centres)]
+        self._grown = self._levels[0].select(*_BALL, "radius")
+
+    def grow(self, chosen: Measured) -> None:
+        """Add a level to each of the `chosen` (origin, outward, radius)."""
+        work = chosen.metrics["work"]
+        inside = balanced_join(self._all(), chosen.select(*_BALL, "radius AS rim"), _BALL)
+        frontier = inside.where("radius = rim AND fan_out > 0")
+        frontier = Measured(frontier.selectExpr(*_BALL, "rim", "id AS tail"), work)
+        arrivals = balanced_join(self._steps, frontier, ["tail", "outward"])
+        arrivals = arrivals.selectExpr(*_BALL, "rim", "rim + 1 AS radius", "id", "fan_out")
+        reached = grouped(
+            arrivals.unionByName(inside), *_BALL, "rim", "id", "fan_out", radius="min(radius)"
+        )
+        level = reached.where("radius > rim").drop("rim")
+        self._levels.append(checkpoint_table(_sized(level, 2 * work)))
+        self._grown = chosen.select(*_BALL, "radius + 1 AS radius")
+
+    def describe(self, pairs: Measured) -> Measured:
+        """Update the radius, frontier rows and next cost of the balls that have just grown."""
+        rims = self._levels[-1].frame.unionByName(self._grown.frame, allowMissingColumns=True)
+        rims = grouped(rims, *_BALL, "radius", rows="count(id)", cost="coalesce(sum(fan_out), 0)")
+        described = pairs.frame
+        for end, outward in (("src", "outward"), ("dst", "NOT outward")):
+            figures = Measured(rims, self._grown.rows).where(outward)
+            described = balanced_join(
+                described, figures.select(f"origin AS {end}", *_FIGURES), [end], "left"
+            )
+            newest = {f"{end}_{name}": F.coalesce(name, f"{end}_{name}") for name in _FIGURES}
+            described = described.withColumns(newest).drop(*_FIGURES)
+        return checkpoint(
+            _sized(described, pairs.rows), probes="coalesce(sum(least(src_rows, dst_rows)), 0)"
+        )
+
+    def meetings(self, pairs: Measured, **metrics: str) -> Measured:
+        """Add `hops` for the pairs whose balls now touch, looking from the smaller frontier."""
+        probing = pairs.select(
+            "src",
+            "dst",
+            "src_rows <= dst_rows AS outward",
+            "if(src_rows <= dst_rows, src, dst) AS origin",
+            "if(src_rows <= dst_rows, src_radius, dst_radius) AS radius",
+        )
+        probes = balanced_join(self._all(), probing, [*_BALL, "radius"]).selectExpr(
+            "src", "dst", "id", "radius AS near", "if(outward, dst, src) AS origin", "NOT outward AS outward"
+        )
+        hits = balanced_join(self._all(), Measured(probes, pairs.metrics["probes"]), [*_BALL, "id"])
+        met = grouped(hits, "src", "dst", hops="min(near + radius)")
+        status = pairs.frame.join(met, ["src", "dst"], "left")
+        return checkpoint_table(_sized(status, pairs.rows + pairs.metrics["probes"]), **metrics)
+
+    def _all(self) -> DataFrame:
+        return union_all(level.frame for level in self._levels)
+
+
+def _sized(frame: DataFrame, rows: int) -> DataFrame:
+    return with_fixed_partitions(frame, partitions_for(frame.sparkSession, rows))

@@ -11,14 +11,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hopspan.functions.aggregates import grouped
 from hopspan.operators.graph import Graph, clean_edges
 from hopspan.operators.search import Search, search
 from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table, union_all
 from hopspan.plans.joins import balanced_join
-from hopspan.plans.ranking import numbered
-from hopspan.plans.sizing import fixed_partitions, partitions_for
+from hopspan.plans.sessions import with_fixed_partitions
+from hopspan.plans.sizing import partitions_for
 from hopspan.schemas import MAX_DEPTH
 
 
@@ -147,9 +148,7 @@ class _Steps:
 
     @staticmethod
     def _store(level: DataFrame, rows: int) -> Measured:
-        spark = level.sparkSession
-        with fixed_partitions(spark, partitions_for(spark, rows)):
-            return checkpoint(level)
+        return checkpoint(with_fixed_partitions(level, partitions_for(level.sparkSession, rows)))
 
 
 def _with_end_distances(edges: DataFrame, found: Search) -> DataFrame:
@@ -169,7 +168,7 @@ def _packed_steps(graph: Graph, found: Search) -> DataFrame:
 
 def _ordered_pairs(landmarks: Measured) -> DataFrame:
     """The rows of the route table: every landmark as `source` with each other one as `target`."""
-    places = Measured(numbered(landmarks, ["source"], "place"), landmarks.rows)
-    wanted = landmarks.frame.selectExpr("source", f"explode(sequence(0L, {places.rows})) AS place")
-    pairs = wanted.join(places.select("source AS target", "place").for_join(), "place")
-    return pairs.where("source <> target").select("source", "target")
+    sources = landmarks.frame
+    sources = sources.repartition(partitions_for(sources.sparkSession, landmarks.rows**2), "source")
+    targets = landmarks.select("source AS target").for_join()
+    return sources.join(targets, F.expr("source <> target"))

@@ -5,23 +5,27 @@ however many of the lane's searches have been there, and one row sent along an e
 of them. The result keeps that form, as *levels*: (lane, id, distance, bits), where `bits` marks
 the searches that first reach `id` at `distance`. Counts come straight from the bits; rows per
 (source, vertex) are unpacked only on request.
+
+Once most of the state no longer moves, it is put to *rest*: cached in the partitions where later
+arrivals are merged. From then on a hop shuffles only the frontier and what it has lately found.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from hopspan.functions.aggregates import grouped
-from hopspan.functions.bits import MASK_WIDTH, bits_between
+from hopspan.functions.bits import MASK_WIDTH, bits_between, with_set_bits
 from hopspan.operators.graph import Graph, distinct_ids
 from hopspan.plans.checkpoints import Measured, broadcast_if_small, checkpoint, union_all
 from hopspan.plans.joins import balanced_join
-from hopspan.plans.propagation import HOPS_PER_PASS, Rule
+from hopspan.plans.propagation import HOPS_PER_PASS, EdgeIndex, Rule
 from hopspan.plans.ranking import numbered
+from hopspan.plans.scratch import scratch_scope
 from hopspan.plans.sizing import LIMITS
 from hopspan.schemas import MAX_DEPTH, require_integer
 
@@ -29,6 +33,8 @@ from hopspan.schemas import MAX_DEPTH, require_integer
 # needs only one checkpoint.
 _RECENT = ["frontier", *(f"frontier_{age}" for age in range(1, HOPS_PER_PASS))]
 _ALL_SEARCHES = "-1L"
+# The state is put to rest when fewer than one row in so many is on a frontier.
+_FEW_MOVING = 4
 
 
 @dataclass(frozen=True)
@@ -55,10 +61,10 @@ class Slots:
 
     def unpack(self, packed: DataFrame) -> DataFrame:
         """One row for each search in `bits`, with its key in place of `lane` and `bits`."""
-        marked = packed.join(broadcast_if_small(self.frame, self.count), "lane")
+        flags = with_set_bits(packed, "bits", min(self.count, MASK_WIDTH))
+        marked = flags.join(broadcast_if_small(self.frame, self.count), ["lane", "flag"])
         columns = [*self.frame.columns, *packed.columns]
-        kept = [name for name in columns if name not in ("lane", "flag", "bits")]
-        return marked.where("bits & flag <> 0").select(*kept)
+        return marked.selectExpr(*(name for name in columns if name not in ("lane", "flag", "bits")))
 
 
 @dataclass(frozen=True)
@@ -82,6 +88,7 @@ class Search:
         return grouped(marked, *by, "distance", pairs="sum(bit_count(bits & mask))")
 
 
+@scratch_scope()
 def search(
     edges: DataFrame | Graph, sources: DataFrame, max_depth: int | None = MAX_DEPTH
 ) -> Search:
@@ -111,6 +118,7 @@ def search_variants(
     return run_searches(graph, slots, max_depth, carried)
 
 
+@scratch_scope()
 def run_searches(
     graph: Graph, slots: Slots, max_depth: int | None, carried: str = _ALL_SEARCHES
 ) -> Search:
@@ -143,22 +151,68 @@ def search_passes(
     rule = _hop_rule(lanes, carried)
     state = state.selectExpr("*", *(f"0L AS {name}" for name in _RECENT[1:]))
     limit = math.inf if max_depth is None else max_depth
-    state_rows = 0
+    state_rows, resting = 0, _Resting([*rule.keys, "id"])
 
     while lanes and depth < limit:
         with graph.index(lanes, state_rows) as index:
+            resting.move_to(index)
             while index.fits(state_rows):
                 hops = min(HOPS_PER_PASS, limit - depth)
-                result = index.advance(state, rule, hops, **_pass_metrics(hops))
-                state, state_rows, depth = result.frame, result.rows, depth + hops
+                hop = replace(rule, then=resting.drop_revisits)
+                result = index.advance(state, hop, hops, **_pass_metrics(hops))
+                state, state_rows, depth = result.frame, result.rows + resting.rows, depth + hops
                 yield depth, _recent_levels(result, depth, hops)
 
                 if depth == limit or not result.metrics["moving"]:
                     return
-                if lanes == 1 and _mostly_finished(graph, result):
+                if lanes == 1 and not resting.rows and _mostly_finished(graph, result):
                     graph, state = _unfinished_part(graph, result)
                     state_rows = 0
                     break
+                if result.rows > max(_FEW_MOVING * result.metrics["moving"], LIMITS.min_task_rows):
+                    resting.add(result)
+                    state = state.where("frontier <> 0")
+
+
+class _Resting:
+    """The visits that have left the state, in a few parts of which each is twice the next."""
+
+    def __init__(self, keys: list[str]):
+        self._keys = keys
+        self._parts: list[Measured] = []
+        self._pinned: list[DataFrame] = []
+        self._index: EdgeIndex | None = None
+
+    @property
+    def rows(self) -> int:
+        return sum(part.rows for part in self._parts)
+
+    def move_to(self, index: EdgeIndex) -> None:
+        self._index = index
+        self._pinned = [index.pin(part.frame, self._keys) for part in self._parts]
+
+    def add(self, state: Measured) -> None:
+        added = [state.select(*self._keys, "seen AS earlier")]
+        while self._parts and self._parts[-1].rows < 2 * sum(part.rows for part in added):
+            added.append(self._parts.pop())
+            self._pinned.pop().unpersist()
+        if len(added) > 1:
+            together = union_all(part.frame for part in added)
+            added = [checkpoint(grouped(together, *self._keys, earlier="bit_or(earlier)"))]
+        self._parts += added
+        self._pinned.append(self._index.pin(added[0].frame, self._keys))
+
+    def drop_revisits(self, state: DataFrame) -> DataFrame:
+        """Clear the searches that had been at a vertex before, and drop rows that have no other."""
+        if not self._pinned:
+            return state
+        columns = [
+            f"{name} & ~coalesce(earlier, 0L) AS {name}" if name in ("seen", "frontier") else name
+            for name in state.columns
+        ]
+        for part in self._pinned:
+            state = state.join(part, self._keys, "left").selectExpr(*columns)
+        return state.where("seen <> 0")
 
 
 def _hop_rule(lanes: int, carried: str) -> Rule:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import inspect
-import tempfile
-import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -15,6 +13,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hopspan.plans.scratch import Scratch, shared_folder
+from hopspan.plans.sessions import with_callers_settings
 from hopspan.plans.sizing import LIMITS
 
 
@@ -25,6 +25,7 @@ class Measured:
     frame: DataFrame
     rows: int
     metrics: dict[str, Any] = field(default_factory=dict)
+    scratch: Scratch | None = None
 
     def select(self, *expressions: str) -> Measured:
         """Project SQL expressions that yield one row per row."""
@@ -38,37 +39,28 @@ class Measured:
         """The rows, marked for broadcast if there are few enough."""
         return broadcast_if_small(self.frame, self.rows)
 
+    def release(self) -> None:
+        """Free the files of a `checkpoint_table` that nothing will read again."""
+        if self.scratch:
+            self.scratch.release()
+
 
 def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     """Broadcast `frame` if `rows`, an upper bound on its size, allows; otherwise let it shuffle."""
     return F.broadcast(frame) if rows <= LIMITS.broadcast_rows else frame
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`.
+def checkpoint(frame: DataFrame, **metrics: str) -> Measured:
+    """Compute `frame` once and cut its lineage. `metrics` are SQL aggregates over its rows.
 
-    Only a session on one machine may leave the setting out; it gets a temporary folder.
+    Spark's cleaner frees the files once nothing refers to the result.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="hopspan-"))
-    return context.getCheckpointDir()
-
-
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that does not exist yet and that no other run will use."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def checkpoint(frame: DataFrame, **metrics: str) -> Measured:
-    """Compute `frame` once and cut its lineage. `metrics` are SQL aggregates over its rows."""
     shared_folder(frame.sparkSession)
     observed, observation = _observe(frame, metrics)
     with _named_after_caller(frame.sparkSession, inspect.currentframe().f_back):
-        return _measured(observed.checkpoint(), observation)
+        stored = with_callers_settings(observed.checkpoint())
+    # Renaming gives the columns identities of their own, so they can be joined with their origin.
+    return _measured(stored.toDF(*stored.columns), observation)
 
 
 def checkpoint_table(frame: DataFrame, split_by: str | None = None, **metrics: str) -> Measured:
@@ -79,10 +71,11 @@ def checkpoint_table(frame: DataFrame, split_by: str | None = None, **metrics: s
     `split_by`, a later filter on that column reads only the files that match.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, "table")
+    scratch = Scratch(spark, "table")
+    path = f"{scratch.path}/rows"
     observed, observation = _observe(frame, metrics)
     observed.write.parquet(path, partitionBy=split_by)
-    return _measured(spark.read.schema(frame.schema).parquet(path), observation)
+    return _measured(spark.read.schema(frame.schema).parquet(path), observation, scratch)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -111,6 +104,8 @@ def _observe(frame: DataFrame, metrics: dict[str, str]) -> tuple[DataFrame, Obse
     return frame.observe(observation, *columns), observation
 
 
-def _measured(frame: DataFrame, observation: Observation) -> Measured:
+def _measured(
+    frame: DataFrame, observation: Observation, scratch: Scratch | None = None
+) -> Measured:
     metrics = dict(observation.get)
-    return Measured(frame, metrics.pop("rows"), metrics)
+    return Measured(frame, metrics.pop("rows"), metrics, scratch)

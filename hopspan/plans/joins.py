@@ -12,20 +12,22 @@ from hopspan.plans.sizing import LIMITS
 
 
 def balanced_join(
-    left: DataFrame, right: Measured, on: Sequence[str], how: str = "inner"
+    left: DataFrame, right: Measured, on: Sequence[str], how: str = "inner", weight: str = "1"
 ) -> DataFrame:
     """Join on the columns `on`; `how` is inner, left, left_semi or left_anti.
 
     A small `right` is broadcast. Otherwise the keys are counted, and each key with too much work
     for one task is salted over a grid of tasks. Spark's own skew handling cannot be relied on
     here: it looks at a join's input, not its output, and it stands down when an aggregate on the
-    same key comes next. `left` is read twice, so it should be cheap to compute.
+    same key comes next. `left` is read more than once, so it should be cheap to compute.
+    `weight` is SQL for how many ordinary rows a row of `right` is worth.
     """
     on = list(on)
     if right.rows <= LIMITS.broadcast_rows:
         return left.join(right.for_join(), on, how)
 
-    hot = checkpoint(_hot_keys(left, right.frame, on, split_right=how == "inner"))
+    hot = _hot_keys(left, right.frame, on, weight, split_right=how == "inner")
+    hot = checkpoint(hot, _row="max(_rows)", _column="max(_columns)")
     if not hot.rows:
         return left.join(right.frame, on, how)
     left_cells = _spread(left, hot, on, drawn="_row", repeated="_column")
@@ -33,12 +35,14 @@ def balanced_join(
     return left_cells.join(right_cells, [*on, "_row", "_column"], how).drop("_row", "_column")
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, on: list[str], split_right: bool) -> DataFrame:
+def _hot_keys(
+    left: DataFrame, right: DataFrame, on: list[str], weight: str, split_right: bool
+) -> DataFrame:
     """The keys that need several tasks, each with the shape of its grid."""
-    sides = left.selectExpr(*on, "true AS _left").union(right.selectExpr(*on, "false AS _left"))
+    sides = left.selectExpr(*on, "double(NULL) AS _weight").union(right.selectExpr(*on, weight))
     sizes = sides.groupBy(*on).agg(
-        F.expr("double(greatest(count_if(_left), 1)) AS _lefts"),
-        F.expr("double(greatest(count_if(NOT _left), 1)) AS _rights"),
+        F.expr("double(greatest(count_if(_weight IS NULL), 1)) AS _lefts"),
+        F.expr("greatest(sum(_weight), 1D) AS _rights"),
     )
     cells = f"ceil(_lefts * _rights / {LIMITS.max_task_rows})"
     most_rows = f"sqrt({cells} * _lefts / _rights)" if split_right else "_lefts"
@@ -50,10 +54,16 @@ def _hot_keys(left: DataFrame, right: DataFrame, on: list[str], split_right: boo
 
 
 def _spread(side: DataFrame, hot: Measured, on: list[str], drawn: str, repeated: str) -> DataFrame:
-    """Put each row on one line of its key's grid, chosen by hash, and in every cell along it."""
+    """Put each row on one line of its key's grid, and in every cell along that line.
+
+    The line is drawn by row number, so that equal rows part as well. The draws are stored, since
+    a task that is run again could number its rows otherwise.
+    """
     is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in on))
-    return side.join(hot.for_join(), is_hot, "left").selectExpr(
-        *side.columns,
-        f"pmod(xxhash64({', '.join(side.columns)}), coalesce({drawn}s, 1L)) AS {drawn}",
-        f"explode(sequence(0L, coalesce({repeated}s, 1L) - 1)) AS {repeated}",
-    )
+    marked = side.join(hot.for_join(), is_hot, "left")
+    lines = marked.where(f"coalesce({drawn}s, 1) = 1").selectExpr("*", f"0L AS {drawn}")
+    if hot.metrics[drawn] > 1:
+        draw = f"pmod(xxhash64(monotonically_increasing_id()), {drawn}s)"
+        lines = lines.union(checkpoint(marked.where(f"{drawn}s > 1").selectExpr("*", draw)).frame)
+    along = f"explode(sequence(0L, coalesce({repeated}s, 1L) - 1)) AS {repeated}"
+    return lines.selectExpr(*side.columns, drawn, along)

@@ -14,13 +14,15 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopspan.plans.checkpoints import Measured, checkpoint
-from hopspan.plans.sizing import LIMITS, fixed_partitions, partitions_for
+from hopspan.plans.sessions import with_fixed_partitions
+from hopspan.plans.sizing import LIMITS, partitions_for
 
 HOPS_PER_PASS = 5
 
@@ -28,6 +30,9 @@ HOPS_PER_PASS = 5
 _SAMPLED_ROWS_PER_HUB = 1000
 _SHARDS_PER_HUB = 16
 
+# A pass is confined to the surroundings of the changed rows if they are fewer than one in so many.
+_FEW_CHANGES = 100
+
 # A state row whose vertex is not in the graph matches no edge and stays where it is.
 _ADDRESSED = ("*", "coalesce(dst, sender) AS id", "dst IS NULL OR dst = sender AS own")
 
@@ -41,12 +46,13 @@ class Rule:
     `sends` is the SQL condition under which a row is copied along an out-edge. `merge` gives
     each column of the new state as a SQL aggregate over the rows that meet at a vertex. There,
     `own` is true on the vertex's previous row, if it had one, and `sender` is the vertex that a
-    row came from. Both may also use the edges' attributes.
+    row came from. Both may also use the edges' attributes. `then` is applied to the merged state.
     """
 
     sends: str
     merge: dict[str, str]
     keys: tuple[str, ...] = ()
+    then: Callable[[DataFrame], DataFrame] = lambda state: state
 
 
 def own(column: str) -> str:
@@ -59,6 +65,9 @@ def received(column: str) -> str:
     return f"if(own, NULL, {column})"
 
 
+_NEARBY = Rule(sends="fresh", merge={"fresh": "NOT bool_or(own)"})
+
+
 class EdgeIndex:
     """Edge rows laid out for repeated hops. Use it in a `with` block, which frees the cache.
 
@@ -68,7 +77,7 @@ class EdgeIndex:
 
     def __init__(self, table: Measured, copies: int = 1, state_rows: int = 0):
         spark = table.frame.sparkSession
-        work = table.rows * copies
+        self._copies, work = copies, table.rows * copies
         self.partitions = partitions_for(spark, max(table.rows, state_rows), work)
         self._hubs = self._find_hubs(table) if work > LIMITS.max_task_rows else None
 
@@ -78,15 +87,21 @@ class EdgeIndex:
             shard = f"int(if(src = dst OR shards IS NULL, 0, {draw})) AS edge_shard"
             edges = edges.join(self._hubs.for_join(), F.expr("src = hub"), "left")
             edges, layout = edges.selectExpr(*table.frame.columns, shard), ["src", "edge_shard"]
-        with fixed_partitions(spark, self.partitions):
-            edges = edges.repartition(self.partitions, *layout).sortWithinPartitions(*layout)
-            self._edges = edges.persist()
+        self._pinned: list[DataFrame] = []
+        self._edges = self.pin(edges, layout)
 
     def __enter__(self) -> EdgeIndex:
         return self
 
     def __exit__(self, *_error: object) -> None:
-        self._edges.unpersist()
+        for frame in self._pinned:
+            frame.unpersist()
+
+    def pin(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Cache `frame` so that hops can join it on `keys` without moving or sorting it."""
+        laid_out = frame.repartition(self.partitions, *keys).sortWithinPartitions(*keys)
+        self._pinned.append(with_fixed_partitions(laid_out, self.partitions).persist())
+        return self._pinned[-1]
 
     def fits(self, state_rows: int) -> bool:
         """False once the state has outgrown the partitions and the index should be rebuilt."""
@@ -109,24 +124,39 @@ class EdgeIndex:
                 sent = sent.where("shard = 0 OR dst IS NOT NULL")
             else:
                 sent = senders.join(self._edges, condition, "left")
-            state = sent.select(*addressed).groupBy(*group).agg(*merged)
+            state = rule.then(sent.select(*addressed).groupBy(*group).agg(*merged))
         return state
 
     def advance(self, state: DataFrame, rule: Rule, hops: int, **metrics: str) -> Measured:
         """Run `hops` hops as one job and checkpoint the result."""
-        with fixed_partitions(state.sparkSession, self.partitions):
-            result = checkpoint(self.plan(state, rule, hops), **metrics)
+        planned = with_fixed_partitions(self.plan(state, rule, hops), self.partitions)
+        result = checkpoint(planned, **metrics)
         logger.info("Advanced %d hops to %d state rows: %s", hops, result.rows, result.metrics)
         return result
 
     def settle(self, state: DataFrame, rule: Rule, max_hops: float = math.inf) -> Measured:
-        """Advance until the state's column `changed` is false on every row, or for `max_hops`."""
+        """Advance until the state's column `changed` is false on every row, or for `max_hops`.
+
+        Only changed rows may send, and a row that receives nothing must be able to skip the hop.
+        Once a large state has few changes, the rows beyond their reach then stay where they are.
+        """
+        advance = self.advance
         while True:
             hops = min(HOPS_PER_PASS, max_hops)
-            result = self.advance(state, rule, hops, changed="count_if(changed)")
-            state, max_hops = result.frame, max_hops - hops
-            if not max_hops or not result.metrics["changed"]:
+            result = advance(state, rule, hops, changed="count_if(changed)")
+            state, changed, max_hops = result.frame, result.metrics["changed"], max_hops - hops
+            if not max_hops or not changed:
                 return result
+            is_large = result.rows * self._copies > LIMITS.max_task_rows
+            is_quiet = changed * _FEW_CHANGES < result.rows
+            advance = self._advance_nearby if is_large and is_quiet else self.advance
+
+    def _advance_nearby(self, state: DataFrame, rule: Rule, hops: int, **metrics: str) -> Measured:
+        senders = state.where("changed").selectExpr("id", "true AS fresh")
+        nearby = self.advance(senders, _NEARBY, hops).select("id").for_join()
+        moved = self.plan(state.join(nearby, "id", "left_semi"), rule, hops)
+        whole = moved.unionByName(state.join(nearby, "id", "left_anti")).coalesce(self.partitions)
+        return checkpoint(with_fixed_partitions(whole, self.partitions), **metrics)
 
     def _find_hubs(self, table: Measured) -> Measured | None:
         """Tails with so many edges that their task would outlast the others, found by sampling.

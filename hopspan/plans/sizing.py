@@ -3,11 +3,7 @@
 from __future__ import annotations
 
 import math
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -26,9 +22,6 @@ class Limits:
 
 LIMITS = Limits()
 
-# Keeps threads that share a session from restoring one another's temporary settings.
-_session_locks: WeakKeyDictionary = WeakKeyDictionary()
-
 
 def partitions_for(spark: SparkSession, rows: int, work: int | None = None) -> int:
     """Enough partitions to keep each one small, and to use every core that `work` can feed.
@@ -38,33 +31,3 @@ def partitions_for(spark: SparkSession, rows: int, work: int | None = None) -> i
     useful = math.ceil(max(rows, work or 0) / LIMITS.min_task_rows)
     needed = math.ceil(rows / LIMITS.max_task_rows)
     return max(1, needed, min(useful, spark.sparkContext.defaultParallelism))
-
-
-@contextmanager
-def fixed_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Make every shuffle in the block use exactly `partitions`, then restore the session.
-
-    An aggregate's output then lines up with a cached table that has the same partitioning, and
-    joining the two needs no further shuffle. Adaptive coalescing would undo that.
-    """
-    wanted = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        # Lets the identical stages of a loop share one compiled class.
-        "spark.sql.codegen.useIdInClassName": "false",
-        # A loop checkpoints each result, so its shuffle files can go without waiting for the GC.
-        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    }
-    with _session_locks.setdefault(spark, threading.RLock()):
-        previous = {key: spark.conf.get(key, None) for key in wanted}
-        try:
-            for key, value in wanted.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in previous.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)

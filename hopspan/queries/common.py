@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopspan.plans.checkpoints import new_folder
+from hopspan.plans.scratch import new_folder
 from hopspan.sources.datasets import read_table
 
 # Where a query samples at a fixed rate, one vertex in this many is a source.

@@ -1,20 +1,16 @@
-"""Looking at paths on any file system that Spark is configured for."""
+"""Paths on any file system that Spark is configured for."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import re
 
 from pyspark.sql import SparkSession
 
-
-class FileEntry(NamedTuple):
-    name: str
-    uri: str
-    size: int
+COMPLETION_MARKER = "_SUCCESS"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -26,21 +22,45 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
 
 
-def list_files(spark: SparkSession, path: str) -> list[FileEntry]:
-    """The files that `path` names: one file, those directly in a folder, or a glob of either."""
-    file_system, location = _locate(spark, path)
-    matches = file_system.globStatus(location)
-    if not matches:
-        raise FileNotFoundError(f"the input path {path} does not exist")
-    entries = (entry for match in matches for entry in file_system.listStatus(match.getPath()))
-    files = ((entry.getPath(), entry.getLen()) for entry in entries if entry.isFile())
-    return [FileEntry(file.getName(), file.toUri().toASCIIString(), size) for file, size in files]
+def as_pattern(path: str) -> str:
+    """The glob that matches just `path`, also as an item of a comma-separated list."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path).replace(",", r"{\,}")
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Put the completion marker into `folder`, whether or not Spark's writer is set to."""
+    file_system, location = locate(spark, f"{folder}/{COMPLETION_MARKER}")
+    file_system.createNewFile(location)
+
+
+def publish(spark: SparkSession, finished: str, path: str) -> None:
+    """Give a finished file its final `path`."""
+    file_system, location = locate(spark, finished)
+    if not file_system.rename(location, locate(spark, path)[1]):
+        raise OSError(f"could not rename {finished} to {path}")
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
+def read_bytes(spark: SparkSession, path: str, start: int, count: int) -> bytes:
+    """Up to `count` bytes of a file from the offset `start`."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        stream.seek(start)
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for `path`."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hopspan.plans.scratch import shared_folder
+
 LOWEST_ID = -(2**63)
 HIGHEST_ID = 2**63 - 1
 
@@ -72,6 +77,34 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    return set(Path(urlparse(shared_folder(spark)).path).glob("table-*"))
+
+
+def shuffled_records(spark: SparkSession, job_group: str) -> list[list[int]]:
+    """For each finished stage of a group of jobs, the shuffled records that each task read."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = []
+    for stage in sorted({stage for job in jobs for stage in job.stageIds}):
+        tasks = store.taskList(stage, 0, 10_000)
+        metrics = (tasks.apply(i).taskMetrics().get() for i in range(tasks.size()))
+        stages.append([task.shuffleReadMetrics().recordsRead() for task in metrics])
+    return [stage for stage in stages if any(stage)]
+
+
+@contextmanager
+def job_group(spark: SparkSession) -> Iterator[str]:
+    name = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        yield name
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def random_edges(seed: int, vertices: int, edges: int) -> list[tuple[int, int]]:
     draw = random.Random(seed)
     return [(draw.randrange(vertices) - 5, draw.randrange(vertices) - 5) for _ in range(edges)]

@@ -1,17 +1,32 @@
 """Checkpoints, ranking, skewed joins and the plan of a hop."""
 
+import math
 from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+import hopspan
 from hopspan import Graph
-from hopspan.plans.checkpoints import checkpoint, checkpoint_table, new_folder, shared_folder
+from hopspan.operators import cores, search_state
+from hopspan.plans import propagation
+from hopspan.plans.checkpoints import checkpoint, checkpoint_table
 from hopspan.plans.joins import balanced_join
 from hopspan.plans.propagation import Rule
 from hopspan.plans.ranking import numbered, numbered_within
-from hopspan.plans.sizing import LIMITS, fixed_partitions, partitions_for
-from tests.support import frame_of, rows
+from hopspan.plans.scratch import new_folder, scratch_scope, shared_folder
+from hopspan.plans.sessions import with_fixed_partitions
+from hopspan.plans.sizing import LIMITS, partitions_for
+from tests import brute_force
+from tests.support import (
+    frame_of,
+    job_group,
+    random_edges,
+    rows,
+    scratch_tables,
+    shuffled_records,
+)
 
 COUNT_WALKS = Rule(sends="true", merge={"walks": "sum(walks)"})
 
@@ -41,8 +56,9 @@ def test_scratch_folders_are_unique_and_shared(spark):
     assert first.startswith(spark.sparkContext.getCheckpointDir())
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_checkpoint_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -52,11 +68,23 @@ def test_partitions_grow_with_the_data(spark):
     assert partitions_for(spark, 10**12) == 10**12 // LIMITS.max_task_rows
 
 
-def test_settings_are_restored_after_a_failure(spark):
+def test_fixed_partitions_never_reach_the_callers_session(spark):
     before = spark.conf.getAll
-    with pytest.raises(KeyError), fixed_partitions(spark, 3):
-        raise KeyError
+    counted = with_fixed_partitions(spark.range(99).groupBy(F.col("id") % 9).count(), 3)
     assert spark.conf.getAll == before
+    stored = checkpoint(counted).frame
+    assert stored.rdd.getNumPartitions() == 3
+    assert stored._jdf.sparkSession().equals(spark._jsparkSession)
+
+
+def test_scratch_tables_are_freed(spark, edges_of):
+    before = scratch_tables(spark)
+    with scratch_scope():
+        checkpoint_table(spark.range(3))
+        assert len(scratch_tables(spark) - before) == 1
+    results = hopspan.hop_distribution(edges_of([(1, 2)]), 1), cores.core_numbers(edges_of([(1, 2)]))
+    assert scratch_tables(spark) <= before
+    assert list(map(rows, results)) == [[(0, 2), (1, 1)], [(1, 1), (2, 1)]]
 
 
 def test_numbering_follows_the_order(spark, any_size):
@@ -79,30 +107,94 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
     )
 
 
-def test_a_hot_key_is_spread_over_tasks(spark, as_if_huge):
-    left = spark.range(4000).selectExpr("if(id < 3900, 0L, id) AS key", "id AS a")
+@pytest.mark.parametrize("value", ["id", "0"], ids=["different_rows", "equal_rows"])
+def test_a_hot_key_is_spread_over_tasks(spark, as_if_huge, value):
+    left = spark.range(4000).selectExpr("if(id < 3900, 0L, id) AS key", f"{value} AS a")
     right = checkpoint(spark.range(4000).toDF("key"))
-    with fixed_partitions(spark, 8):
-        assert largest_share(left.join(right.frame, "key")) > 0.9
-        assert largest_share(balanced_join(left, right, ["key"])) < 0.3
+    assert largest_share(with_fixed_partitions(left.join(right.frame, "key"), 8)) > 0.9
+    assert largest_share(with_fixed_partitions(balanced_join(left, right, ["key"]), 8)) < 0.3
+
+
+@pytest.fixture
+def unadaptive(spark):
+    """A session that neither merges small partitions nor broadcasts of its own accord."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.mark.parametrize("job", [hopspan.adjacency, search_state.initial_state])
+def test_no_task_gathers_the_in_edges_of_a_hub(unadaptive, as_if_huge, monkeypatch, job):
+    monkeypatch.setattr(LIMITS, "broadcast_rows", -1)
+    edges = unadaptive.range(6000).selectExpr("id AS src", "if(id < 4000, 0, id) AS dst")
+    with job_group(unadaptive) as group:
+        assert len(rows(job(edges))) >= 6000
+    assert max(map(max, shuffled_records(unadaptive, group))) < 2000
+
+
+def test_the_visits_of_a_long_list_are_spread_over_tasks(unadaptive, as_if_huge):
+    state = unadaptive.range(80).selectExpr(
+        "0L AS id", "nullif(id, 0) AS start_id", "1 AS distance", "2 AS status"
+    )
+    state = state.selectExpr("*", "sequence(1L, 300L) AS neighbors")
+    assert largest_share(search_state.next_state(state)) < 0.35
 
 
 def test_only_a_side_of_checked_size_is_broadcast(spark, as_if_huge, capsys):
-    with fixed_partitions(spark, 2):
-        small, large = (checkpoint(spark.range(LIMITS.broadcast_rows + n)) for n in (0, 1))
-        assert "Broadcast" in plan_of(balanced_join(spark.range(9), small, ["id"]), capsys)
-        assert "Broadcast" not in plan_of(balanced_join(spark.range(9), large, ["id"]), capsys)
+    for extra_rows in (0, 1):
+        right = checkpoint(spark.range(LIMITS.broadcast_rows + extra_rows))
+        joined = with_fixed_partitions(balanced_join(spark.range(9), right, ["id"]), 2)
+        assert ("Broadcast" in plan_of(joined, capsys)) == (not extra_rows)
 
 
-def test_a_hop_shuffles_only_the_state_and_only_once(spark, edges_of, as_if_huge, capsys):
+def test_a_hop_shuffles_only_the_state_and_only_once(edges_of, as_if_huge, capsys):
     graph = Graph.of(edges_of([(v, v + 1) for v in range(200)]))
     state = graph.vertices.selectExpr("id", "1L AS walks")
-    with graph.index() as index, fixed_partitions(spark, index.partitions):
-        plans = [plan_of(index.plan(state, COUNT_WALKS, hops), capsys) for hops in (1, 4)]
+    with graph.index() as index:
+        planned = [index.plan(state, COUNT_WALKS, hops) for hops in (1, 4)]
+        plans = [plan_of(with_fixed_partitions(p, index.partitions), capsys) for p in planned]
     one, four = (plan.count("ENSURE_REQUIREMENTS") for plan in plans)
     assert index.partitions > 1 and four - one == 3
 
 
+@pytest.fixture
+def records_per_pass(spark, monkeypatch):
+    """Gets the number of records shuffled by each pass of a loop over edges."""
+    totals = []
+
+    def counted(frame, **metrics):
+        with job_group(spark) as group:
+            result = checkpoint(frame, **metrics)
+        totals.append(sum(map(sum, shuffled_records(spark, group))))
+        return result
+
+    monkeypatch.setattr(propagation, "checkpoint", counted)
+    return totals
+
+
+@pytest.mark.parametrize("source_count", [20, 150], ids=["one_lane", "three_lanes"])
+def test_late_hops_shuffle_only_their_frontier(
+    edges_of, ids_of, monkeypatch, records_per_pass, source_count
+):
+    monkeypatch.setattr(LIMITS, "min_task_rows", 100)
+    # A core, as many vertices that it never reaches, and a tail that keeps leading back into it.
+    edges = random_edges(7, 400, 2400) + [(v, 0) for v in range(1000, 1500)]
+    edges += [(0, 500)] + [(v, head) for v in range(500, 516) for head in (v + 1, v - 480)]
+    visits = hopspan.shortest_hops(edges_of(edges), ids_of(range(source_count)))
+    assert rows(visits) == rows(brute_force.visits(brute_force.successors(edges), range(source_count)))
+    # Five hops together move fewer rows than the state of the core has.
+    assert records_per_pass[-1] < 400 * math.ceil(source_count / 64) < records_per_pass[0] / 5
+
+
+def test_a_quiet_state_is_advanced_only_near_its_changes(edges_of, monkeypatch, records_per_pass):
+    monkeypatch.setattr(LIMITS, "max_task_rows", 900)
+    edges = [(v, (v + 1) % 1000) for v in range(1000)] + [(v - 1, v) for v in range(1000, 1012)]
+    expected = brute_force.core_numbers(brute_force.neighbors(edges))
+    assert dict(rows(cores.core_numbers(edges_of(edges)))) == expected
+    assert min(records_per_pass[2:]) < 1000
+
+
 def test_a_sharded_hub_sends_along_each_edge_once(edges_of, as_if_huge, capsys):
     graph = Graph.of(edges_of([(0, v) for v in range(1, 300)]))
     state = graph.vertices.selectExpr("id", "1L AS walks")
