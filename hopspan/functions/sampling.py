@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hopspan.schemas import MAX_DENOM, require_denom
+from hopspan.schemas import DerivedDenom, require_denom
 
 DEFAULT_SEED = 42
 DEFAULT_SOURCES = 20
@@ -25,4 +25,4 @@ def is_sampled(column: str, denom: int, seed: int = DEFAULT_SEED) -> Column:
 
 def denom_for(vertex_count: int, sources: int = DEFAULT_SOURCES) -> int:
     """The denominator that draws about `sources` of `vertex_count` vertices."""
-    return min(MAX_DENOM, max(1, vertex_count // sources))
+    return DerivedDenom(max(1, vertex_count // sources))

@@ -11,10 +11,13 @@ from hopspan.functions.bits import MASK_WIDTH
 from hopspan.functions.placement import anchor_positions, place
 from hopspan.functions.sampling import DEFAULT_SEED
 from hopspan.operators.graph import Graph, distinct_ids
-from hopspan.operators.search import search
+from hopspan.operators.search import Search, search
 from hopspan.plans.checkpoints import checkpoint
 from hopspan.schemas import MAX_DEPTH, require_integer
 
+# The anchors are placed from one square matrix, which takes 128 MB for this many.
+MAX_ANCHORS = 4096
+
 _RESULT = "id bigint, anchors_reached bigint, coordinates array<double>"
 
 
@@ -22,47 +25,55 @@ def vertex_coordinates(
     edges: DataFrame | Graph,
     landmarks: DataFrame,
     dimensions: int = 8,
-    anchor_count: int = 48,
+    min_anchors: int = 48,
     max_depth: int = MAX_DEPTH,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """(id, anchors_reached, coordinates) for every vertex, with direction ignored.
 
-    The anchors are the landmarks, filled up with random vertices to `anchor_count`. They are
+    Every landmark in the graph is an anchor, and random vertices make up `min_anchors`. They are
     placed by their distances to one another, and every vertex then by its distances to them, as
     in Orion (Zhao et al., 2010). An anchor out of reach counts as one hop beyond `max_depth`, so
-    a vertex with `anchors_reached` 0 is only known to be far from the rest.
+    a vertex with `anchors_reached` 0 is only known to be far from the rest. More than
+    `MAX_ANCHORS` raise ValueError.
     """
     require_integer("dimensions", dimensions, 1)
-    require_integer("anchor_count", anchor_count, 1, MASK_WIDTH)
+    require_integer("min_anchors", min_anchors, 1)
     graph = Graph.undirected(edges)
     if not graph.vertex_count:
         return graph.frame.sparkSession.createDataFrame([], _RESULT)
 
-    listed = distinct_ids(landmarks).selectExpr("id", "true AS is_listed")
-    ranked = graph.vertices.join(listed, "id", "left").orderBy(
-        F.desc_nulls_last("is_listed"), F.xxhash64(F.lit(seed), "id")
-    )
-    found = search(graph, ranked.limit(anchor_count), max_depth)
-
-    distances = ", ".join(
-        f"double(min(if(getbit(bits, {bit}) = 1, distance, {max_depth + 1})))"
-        for bit in range(found.slots.count)
-    )
+    found = search(graph, _choose_anchors(graph, landmarks, min_anchors, seed), max_depth)
     # A small offset of its own keeps a vertex apart from others with the same distances.
     start = ", ".join(f"xxhash64({seed + axis}, id) / pow(2, 63)" for axis in range(dimensions))
-    unreached = graph.vertices.selectExpr("0L AS lane", "id", "0L AS distance", "0L AS bits")
-    described = checkpoint(
-        grouped(
-            found.levels.frame.unionByName(unreached),
-            "id",
-            anchors_reached="sum(bit_count(bits))",
-            distances=f"array({distances})",
-            start=f"array({start})",
-        )
-    ).frame
+    described = _anchor_distances(graph, found, max_depth).selectExpr("*", f"array({start}) AS start")
+    described = checkpoint(described).frame
 
     # Bits are given out in order of id, so these rows form a symmetric matrix.
     among_anchors = sorted(described.where("array_min(distances) = 0").collect())
     anchors = anchor_positions(np.array([row.distances for row in among_anchors]), dimensions, seed)
     return described.mapInArrow(lambda batches: place(batches, anchors), _RESULT)
+
+
+def _choose_anchors(graph: Graph, landmarks: DataFrame, min_anchors: int, seed: int) -> DataFrame:
+    listed = checkpoint(graph.vertices.join(distinct_ids(landmarks), "id", "left_semi"))
+    require_integer("the number of anchors", max(listed.rows, min_anchors), 1, MAX_ANCHORS)
+    others = graph.vertices.join(listed.for_join(), "id", "left_anti")
+    drawn = others.orderBy(F.xxhash64(F.lit(seed), "id"))
+    return listed.frame.union(drawn.limit(max(min_anchors - listed.rows, 0)))
+
+
+def _anchor_distances(graph: Graph, found: Search, max_depth: int) -> DataFrame:
+    """(id, anchors_reached, distances), with a distance for every anchor in order of id."""
+    lanes = f"explode(sequence(0L, {found.slots.lanes - 1}L)) AS lane"
+    unreached = graph.vertices.selectExpr(lanes, "id", "0L AS distance", "0L AS bits")
+    distances = ", ".join(
+        f"double(min(if(getbit(bits, {bit}) = 1, distance, {max_depth + 1})))"
+        for bit in range(min(found.slots.count, MASK_WIDTH))
+    )
+    levels = found.levels.frame.unionByName(unreached)
+    by_lane = grouped(levels, "id", "lane", hits="sum(bit_count(bits))", part=f"array({distances})")
+    joined = "flatten(sort_array(collect_list(struct(lane, part))).part)"
+    return grouped(
+        by_lane, "id", anchors_reached="sum(hits)", distances=f"slice({joined}, 1, {found.slots.count})"
+    )

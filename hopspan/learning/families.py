@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -15,6 +17,8 @@ _MAX_STARTS = 16
 # A grouping that leaves at most this share of the variance unexplained needs no further starts.
 _GOOD_ENOUGH = 0.2
 
+logger = logging.getLogger(__name__)
+
 
 def hop_profiles(histograms: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """(circle_id, pairs, profile): the shares of each circle's pairs at 1 to `max_depth` hops."""
@@ -58,4 +62,6 @@ def _best_start(points: DataFrame, families: int, target_cost: float, seed: int)
         models.append(k_means.fit(points))
         if models[-1].summary.trainingCost <= target_cost:
             break
+    else:
+        logger.warning("All %d starts of k-means missed the target; using the best", _MAX_STARTS)
     return min(models, key=lambda model: model.summary.trainingCost)

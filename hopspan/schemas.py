@@ -47,6 +47,10 @@ def require_integer(name: str, value: object, lowest: int, highest: int | None =
         raise ValueError(f"{name} must be an integer {bounds}, not {value!r}")
 
 
+class DerivedDenom(int):
+    """A sampling denominator that follows from a graph's size, and so has no upper limit."""
+
+
 def require_denom(denom: object) -> None:
     """Raise ValueError unless `denom` can serve as a sampling denominator."""
-    require_integer("denom", denom, 1, MAX_DENOM)
+    require_integer("denom", denom, 1, None if isinstance(denom, DerivedDenom) else MAX_DENOM)

@@ -8,7 +8,7 @@ from statistics import correlation, mean, median
 import numpy as np
 import pytest
 
-from hopspan.learning import communities, links, topics
+from hopspan.learning import communities, coordinates, links, topics
 from hopspan.queries import models
 from hopspan.sources.datasets import read_table
 from tests import brute_force
@@ -140,3 +140,11 @@ def test_gaps_between_coordinates_follow_hop_distances(spark, medium_data, edges
     hops = [distance for _, _, distance in pairs]
     assert correlation(gaps, hops) >= 0.8
     assert mean(abs(gap - distance) for gap, distance in zip(gaps, hops)) <= 1
+
+
+def test_every_landmark_is_an_anchor(edges_of, ids_of):
+    islands = edges_of([(v, v + 1000) for v in range(100)])
+    placed = rows(coordinates.vertex_coordinates(islands, ids_of(range(100))))
+    assert [reached for _, reached, _ in placed] == [1] * 200
+    gaps = [math.dist(near[2], far[2]) for near, far in zip(placed[:100], placed[100:])]
+    assert gaps == pytest.approx([1] * 100, abs=0.5)

@@ -1,10 +1,13 @@
 """The main computation and its single steps."""
 
+import hashlib
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import hopspan
+from hopspan.functions.sampling import denom_for
 from hopspan.operators import copurchase, search
 from hopspan.schemas import VISITS
 from tests import brute_force
@@ -147,6 +150,12 @@ def test_sampling_is_repeatable_and_unbiased(spark):
     assert abs(len(sample) - 2000) < 5 * (20_000 * 0.1 * 0.9) ** 0.5
 
 
+def test_the_denom_of_a_huge_graph_is_not_clamped(spark):
+    assert denom_for(10**12) == 50_000_000_000
+    draw = int(hashlib.md5(b"42:7").hexdigest()[:15], 16)
+    assert rows(hopspan.sample_sources(spark.range(99), denom_for(20 * draw))) == [(7,)]
+
+
 @pytest.mark.parametrize("denom", [0, -1, 2**31, 1.0, "3", True])
 def test_a_bad_denom_is_refused(edges_of, ids_of, denom):
     with pytest.raises(ValueError, match="denom"):
