@@ -18,11 +18,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("denom", type=int, help="each vertex is a source with chance 1/denom")
     parser.add_argument("--seed", type=int, default=DEFAULT_SEED, help="selects the sample")
     parser.add_argument("--max-depth", type=int, default=MAX_DEPTH, help="the last hop counted")
-    parser.add_argument(
-        "--hadoop-reader",
-        action="store_true",
-        help="read through Hadoop: slower and fails on damage, but knows all its codecs and stores",
-    )
     args = parser.parse_args(argv)
     try:
         require_denom(args.denom)
@@ -32,13 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     try:
         run_hop_distribution(
-            build_session(),
-            args.input,
-            args.output,
-            args.denom,
-            args.seed,
-            args.max_depth,
-            args.hadoop_reader,
+            build_session(), args.input, args.output, args.denom, args.seed, args.max_depth
         )
     except (FileExistsError, FileNotFoundError) as error:
         parser.error(str(error))

@@ -10,8 +10,8 @@ from hopspan.functions.sampling import DEFAULT_SEED
 from hopspan.operators.distribution import hop_distribution
 from hopspan.schemas import MAX_DEPTH, require_denom
 from hopspan.sources.folders import require_absent
-from hopspan.sources.results import read_histogram, write_histogram, write_report
-from hopspan.sources.sequence_files import EdgeFiles, read_edge_folder, read_edges
+from hopspan.sources.results import finish_histogram, read_histogram, write_report
+from hopspan.sources.sequence_files import EdgeFiles, read_edge_folder
 
 # Readers of the histogram skip this folder inside the output because of its underscore.
 SET_ASIDE_FOLDER = "_set_aside"
@@ -26,15 +26,10 @@ def run_hop_distribution(
     denom: int,
     seed: int = DEFAULT_SEED,
     max_depth: int = MAX_DEPTH,
-    hadoop_reader: bool = False,
 ) -> DataFrame:
     """Write the histogram of a folder of SequenceFiles. Bad arguments fail before any work."""
     require_denom(denom)
     require_absent(spark, output_path)
-    if hadoop_reader:
-        edges = read_edges(spark, input_path)
-        write_histogram(hop_distribution(edges, denom, seed, max_depth), output_path)
-        return read_histogram(spark, output_path)
     files = read_edge_folder(spark, input_path)
     return write_hop_distribution(files, output_path, denom, seed, max_depth)
 
@@ -46,10 +41,15 @@ def write_hop_distribution(
     seed: int = DEFAULT_SEED,
     max_depth: int = MAX_DEPTH,
 ) -> DataFrame:
-    """Write the histogram, and a list of any files set aside; return the histogram as read back."""
-    write_histogram(hop_distribution(files.edges, denom, seed, max_depth), output_path)
+    """Write a list of any files set aside, then the histogram; return that as read back."""
+    spark = files.edges.sparkSession
+    require_absent(spark, output_path)
+    histogram = hop_distribution(files.edges, denom, seed, max_depth)
+    # The search takes long enough for another run to have claimed the path.
+    require_absent(spark, output_path)
     if unreadable := files.set_aside.count():
         report_path = f"{output_path}/{SET_ASIDE_FOLDER}"
         write_report(files.set_aside, report_path)
         logger.warning("Set aside %d unreadable input files; see %s", unreadable, report_path)
-    return read_histogram(files.edges.sparkSession, output_path)
+    finish_histogram(histogram, output_path)
+    return read_histogram(spark, output_path)

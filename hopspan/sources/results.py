@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hopspan.schemas import HISTOGRAM, SEARCH_STATE, VISITS
-from hopspan.sources.folders import require_absent
+from hopspan.sources.folders import as_pattern, mark_complete, matching_paths, publish, require_absent
 
 
 def write_histogram(histogram: DataFrame, path: str) -> None:
     """Write one file of `distance<TAB>pairs` lines in ascending numeric order, without a header."""
     require_absent(histogram.sparkSession, path)
-    # A histogram has one row per distance, so only its last, tiny step runs in one task.
-    lines = histogram.repartition(1).sortWithinPartitions("distance")
-    lines.selectExpr("concat(distance, '\\t', pairs)").write.text(path)
+    finish_histogram(histogram, path)
+
+
+def finish_histogram(histogram: DataFrame, path: str) -> None:
+    """Do what is left of `write_histogram` in a folder that this job or a stopped one has begun.
+
+    The file appears only when it is whole, and the completion marker comes last.
+    """
+    spark, attempt = histogram.sparkSession, f"{path}/_attempt-{uuid.uuid4().hex}"
+    if not matching_paths(spark, f"{as_pattern(path)}/part-*"):
+        # A histogram has one row per distance, so only its last, tiny step runs in one task.
+        lines = histogram.repartition(1).sortWithinPartitions("distance")
+        lines.selectExpr("concat(distance, '\\t', pairs)").write.text(attempt)
+        [written] = matching_paths(spark, f"{as_pattern(attempt)}/part-*")
+        publish(spark, written, f"{path}/{written.rpartition('/')[2]}")
+    mark_complete(spark, path)
 
 
 def read_histogram(spark: SparkSession, path: str) -> DataFrame:

@@ -1,67 +1,130 @@
 """Edge lists as Hadoop SequenceFiles: one record per edge, its key the tail and its value the head.
 
-Names that start with '_' or '.' are markers, checksums or abandoned attempts, and are ignored.
+Names that start with '_' or '.' are markers, checksums or abandoned attempts, and are ignored. A
+file that is cut off, or has another format or other types, is set aside whole. Every other file
+is read in full or fails the job, as one does whose codec Hadoop cannot load.
 """
 
 from __future__ import annotations
 
-import math
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from posixpath import basename
 from typing import NamedTuple
+from urllib.parse import unquote
 
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from hopspan.functions.aggregates import grouped
 from hopspan.plans.checkpoints import Measured, checkpoint_table
 from hopspan.plans.joins import balanced_join
+from hopspan.plans.scratch import Scratch
 from hopspan.schemas import EDGES
-from hopspan.sources.folders import list_files
-from hopspan.sources.sequence_format import DECODED, decode_contents, decode_ranges
+from hopspan.sources import sequence_format
+from hopspan.sources.folders import as_pattern, file_size, matching_paths, read_bytes
 
-RANGE_BYTES = 128 << 20
-_IS_VISIBLE = "left(file_name, 1) NOT IN ('_', '.')"
+# A task checks all records of a file up to this size. A larger one is checked at both ends.
+WHOLE_FILE_BYTES = 160 << 20
+_END_BYTES = 256 << 10
+_HIDDEN = ("_", ".")
+_SET_ASIDE = pa.schema({"file_name": "string", "reason": "string"})
 
 
 class EdgeFiles(NamedTuple):
-    """(file_name, src, dst) from the good files, and (file_name, reason) for all others.
-
-    A damaged file is set aside whole, including the records before the damage.
-    """
+    """(file_name, src, dst) from the good files, and (file_name, reason) for all others."""
 
     edges: DataFrame
     set_aside: DataFrame
 
 
-def read_edge_folder(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> EdgeFiles:
-    """Read a SequenceFile or a folder of them. Large files are shared out in byte ranges."""
-    listing = list_files(spark, path)
-    files = spark.createDataFrame(listing, "file_name string, uri string, size bigint")
-    starts = f"explode(sequence(0L, greatest(size - 1, 0L), {range_bytes}L)) AS start"
-    ranges = files.where(_IS_VISIBLE).selectExpr("*", starts)
-    ranges = ranges.selectExpr("*", f"least(start + {range_bytes}, size) AS stop")
-    tasks = math.ceil(sum(file.size for file in listing) / range_bytes)
-    tasks = max(1, tasks, min(len(listing), spark.sparkContext.defaultParallelism))
-    return _sort_out(ranges.repartition(tasks).mapInArrow(decode_ranges, DECODED))
+def read_edge_folder(spark: SparkSession, path: str) -> EdgeFiles:
+    """Check a SequenceFile or a folder of them, and read the good ones with Hadoop's reader."""
+    faults = _faults(spark, path)
+    bad = [{"file_name": basename(file), "reason": why} for file, why in faults.items() if why]
+    set_aside = spark.createDataFrame(pa.Table.from_pylist(bad, _SET_ASIDE))
+    if len(bad) == len(faults):
+        return EdgeFiles(spark.createDataFrame([], f"file_name string, {EDGES}"), set_aside)
 
-
-def decode_edge_files(files: DataFrame) -> EdgeFiles:
-    """Read SequenceFiles that are held in a table, as rows of (file_name, file_bytes)."""
-    visible = files.where(_IS_VISIBLE).select("file_name", "file_bytes")
-    return _sort_out(visible.mapInArrow(decode_contents, DECODED))
+    good = ",".join(as_pattern(file) for file, why in faults.items() if not why)
+    name = "substring_index(path, '/', -1) AS file_name"
+    return EdgeFiles(_read_with_paths(spark, good).selectExpr(name, "src", "dst"), set_aside)
 
 
-def read_edges(spark: SparkSession, path: str) -> DataFrame:
-    """(src, dst) through Hadoop's own reader, which knows every codec and file system it has.
+def decode_edge_files(files: DataFrame) -> EdgeFiles:
+    """Read SequenceFiles that are held in a table, as rows of (file_name, file_bytes).
 
-    It hands records to Python one by one, so it is much slower than `read_edge_folder`, and it
-    fails on a damaged file instead of setting it aside.
+    Tasks decode the uncompressed ones, and put the others into the shared folder for Hadoop.
     """
-    return spark.createDataFrame(spark.sparkContext.sequenceFile(path), EDGES)
+    visible = files.where(f"left(file_name, 1) NOT IN {_HIDDEN}").select("file_name", "file_bytes")
+    decoded = visible.mapInArrow(sequence_format.decode_contents, sequence_format.DECODED)
+    rows = checkpoint_table(decoded, staged="count(staged)")
+    edges = rows.frame.where("src IS NOT NULL").select("file_name", "src", "dst")
+    if rows.metrics["staged"]:
+        edges = edges.union(_read_staged(rows.where("staged IS NOT NULL", rows.metrics["staged"])))
+    return EdgeFiles(edges, rows.frame.where("reason IS NOT NULL").select("file_name", "reason"))
 
 
-def _sort_out(decoded: DataFrame) -> EdgeFiles:
-    rows = checkpoint_table(decoded, problems="count(reason)")
-    problems = rows.frame.where("reason IS NOT NULL")
-    set_aside = grouped(problems, "file_name", reason="min(reason)")
-    names = Measured(problems.select("file_name"), rows.metrics["problems"])
-    edges = balanced_join(rows.frame.drop("reason"), names, ["file_name"], "left_anti")
-    return EdgeFiles(edges, set_aside)
+def read_edges(spark: SparkSession, path: str) -> DataFrame:
+    """(src, dst) straight from Hadoop's reader, for files that are known to be good."""
+    return spark.createDataFrame(spark.sparkContext.sequenceFile(path), EDGES, verifySchema=False)
+
+
+def _read_with_paths(spark: SparkSession, patterns: str) -> DataFrame:
+    """(path, src, dst). Each partition of Hadoop's records is one split of one file."""
+    records = spark.sparkContext.sequenceFile(patterns)
+    splits = (part.inputSplit().toString() for part in records._jrdd.partitions())
+    paths = [split.rpartition(":")[0] for split in splits]
+    known = spark.createDataFrame(pa.table({"split": range(len(paths)), "path": paths}))
+    edges = spark.createDataFrame(records, EDGES, verifySchema=False)
+    edges = checkpoint_table(edges.selectExpr("*", "bigint(spark_partition_id()) AS split")).frame
+    return balanced_join(edges, Measured(known, len(paths)), ["split"]).drop("split")
+
+
+def _read_staged(files: Measured) -> DataFrame:
+    spark, key = files.frame.sparkSession, "md5(file_name) AS file"
+    scratch = Scratch(spark, "files")
+    writer = files.frame.selectExpr(key, "string(staged)").write.partitionBy("file")
+    writer.options(maxRecordsPerFile=1, compression="none").text(f"{scratch.path}/staged")
+    edges = _read_with_paths(spark, f"{as_pattern(scratch.path)}/staged/file=*/part-*")
+    scratch.release()
+    keyed = edges.selectExpr("substr(split_part(path, '/', -2), 6) AS file", "src", "dst")
+    named = balanced_join(keyed, files.select(key, "file_name"), ["file"])
+    return named.select("file_name", "src", "dst")
+
+
+def _faults(spark: SparkSession, path: str) -> dict[str, str | None]:
+    """For each visible file, why it must be set aside, or None."""
+    if not matching_paths(spark, path):
+        raise FileNotFoundError(f"the input path {path} does not exist")
+    files = spark.read.load(path, format="binaryFile", ignoreCorruptFiles=True)
+    small = files.where(f"length <= {WHOLE_FILE_BYTES}").select("path", "content")
+    judged = small.mapInArrow(sequence_format.judge_contents, "path string, reason string")
+    faults = dict(judged.collect())
+
+    # The scan has left out the files that are empty, too large, or failed to load.
+    listed = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = [file for file in listed if not basename(file).startswith(_HIDDEN)]
+    others = [file for file in listed if file not in faults]
+    with ThreadPoolExecutor() as pool:
+        faults |= zip(others, pool.map(partial(_fault_at_ends, spark), others))
+    return {file: faults[file] for file in listed}
+
+
+def _fault_at_ends(spark: SparkSession, path: str) -> str | None:
+    """Check the header, and the records after the last sync marker."""
+    try:
+        header = sequence_format.read_header(read_bytes(spark, path, 0, _END_BYTES))
+        start, tail = file_size(spark, path), b""
+        while start > header.size and header.sync not in tail:
+            count = min(max(len(tail), _END_BYTES), start - header.size)
+            start -= count
+            tail = read_bytes(spark, path, start, count) + tail
+        sequence_format.walk_records(tail, max(tail.rfind(header.sync), 0), header)
+    except sequence_format.Unreadable as fault:
+        return str(fault)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        return sequence_format.DAMAGED
+    return None

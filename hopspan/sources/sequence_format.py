@@ -1,168 +1,161 @@
-"""Decoding Hadoop SequenceFiles of 64-bit keys and values into Arrow batches, inside tasks."""
+"""Telling whether a SequenceFile is a complete file of edges, and decoding an uncompressed one.
+
+Hadoop's reader cannot be asked the first, since it takes a cut-off block for the end of the file.
+Nor can it read a file that is a value in a table. Codecs and splits are left to it.
+"""
 
 from __future__ import annotations
 
-import bz2
-import gzip
 import io
-import zlib
-from collections.abc import Callable, Iterator
-from typing import BinaryIO, NamedTuple
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 
 from hopspan.plans.shipping import send_with_tasks
 
 send_with_tasks(__name__)
 
-# A row is either an edge or, with null ends, the reason why its file is unreadable.
-DECODED = "file_name string, src bigint, dst bigint, reason string"
-_BATCH = pa.schema({"file_name": "string", "src": "int64", "dst": "int64", "reason": "string"})
+DAMAGED = "cut off or damaged"
+
+# A row is an edge, or the reason why its file is unreadable, or a compressed file to be staged.
+DECODED = "file_name string, src bigint, dst bigint, reason string, staged binary"
+_BATCH = pa.schema(
+    {"file_name": "string", "src": "int64", "dst": "int64", "reason": "string", "staged": "binary"}
+)
 
-# The fixed parts of the format, version 6.
-_MAGIC = b"SEQ\x06"
+# The fixed parts of the format. Version 5 added the codec's name, and 6 the metadata.
+_MAGICS = (b"SEQ\x04", b"SEQ\x05", b"SEQ\x06")
 _LONG_CLASS = b"org.apache.hadoop.io.LongWritable"
 _SYNC_ESCAPE = b"\xff\xff\xff\xff"
 _SYNC_SIZE = 16
 _PLAIN_RECORD = np.dtype([("size", ">i4"), ("key_size", ">i4"), ("ends", ">i8", 2)])
-_CODECS = {
-    b"org.apache.hadoop.io.compress.DefaultCodec": zlib.decompress,
-    b"org.apache.hadoop.io.compress.DeflateCodec": zlib.decompress,
-    b"org.apache.hadoop.io.compress.GzipCodec": gzip.decompress,
-    b"org.apache.hadoop.io.compress.BZip2Codec": bz2.decompress,
-}
 
 _RECORDS_PER_STEP = 4096
 _ROWS_PER_BATCH = 65536
-_READ_AHEAD = 1 << 20
 
 
-class _Unreadable(Exception):
-    pass
+class Unreadable(Exception):
+    """The file is not a complete SequenceFile of edges; the message says why."""
 
 
-class _Header(NamedTuple):
+class Header(NamedTuple):
+    size: int
     sync: bytes
-    decompress: Callable[[bytes], bytes] | None
+    is_compressed: bool
     in_blocks: bool
 
 
-def decode_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decode rows of (file_name, file_bytes)."""
+def read_header(opening: bytes) -> Header:
+    data = io.BytesIO(opening)
+    magic = data.read(4)
+    if magic not in _MAGICS:
+        raise Unreadable("not a SequenceFile" if magic else "has no bytes")
+    if {_read_sized(data), _read_sized(data)} != {_LONG_CLASS}:
+        raise Unreadable("keys and values are not both 64-bit integers")
+    is_compressed, in_blocks = map(bool, _take(data, 2))
+    if is_compressed and magic[3] >= 5:
+        _read_sized(data)
+    for _ in range(2 * _read_int(data) if magic[3] >= 6 else 0):
+        _read_sized(data)
+    sync = _SYNC_ESCAPE + _take(data, _SYNC_SIZE)
+    return Header(data.tell(), sync, is_compressed, in_blocks)
+
+
+def walk_records(content: bytes, start: int, header: Header) -> list[np.ndarray]:
+    """Follow the record lengths from `start` to the end; return the uncompressed (key, value)s."""
+    data, edges = io.BytesIO(content), []
+    data.seek(start)
+    while (position := data.tell()) < len(content):
+        if content.startswith(header.sync, position):
+            data.seek(position + len(header.sync))
+            if header.in_blocks:
+                _read_count(data)
+                for _ in range(4):
+                    _read_sized(data)
+        elif header.in_blocks:
+            raise Unreadable(DAMAGED)
+        elif header.is_compressed:
+            _take(data, 4 + _read_int(data))
+        else:
+            count = min(_RECORDS_PER_STEP, (len(content) - position) // _PLAIN_RECORD.itemsize)
+            records = np.frombuffer(content, _PLAIN_RECORD, count, position)
+            count = np.append((records["size"] == 16) & (records["key_size"] == 8), False).argmin()
+            if not count:
+                raise Unreadable(DAMAGED)
+            data.seek(position + count * _PLAIN_RECORD.itemsize)
+            edges.append(records["ends"][:count])
+    return edges
+
+
+def judge_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of (path, content) into (path, reason), with a null reason for a good file."""
     for batch in batches:
-        for name, content in zip(batch["file_name"], batch["file_bytes"]):
-            data = content.as_py()
-            yield from _decode_range(name.as_py(), io.BytesIO(data), 0, len(data))
+        reasons = pa.array([_fault(content.as_py()) for content in batch["content"]], pa.string())
+        yield pa.record_batch({"path": batch["path"], "reason": reasons})
 
 
-def decode_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read and decode rows of (file_name, uri, start, stop), each a byte range of a file."""
+def decode_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of (file_name, file_bytes) into `DECODED` rows."""
     for batch in batches:
-        for row in batch.to_pylist():
-            file_system, path = FileSystem.from_uri(row["uri"].replace("s3a://", "s3://", 1))
-            with file_system.open_input_file(path) as file:
-                yield from _decode_range(row["file_name"], file, row["start"], row["stop"])
+        for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
+            try:
+                yield from _decode(name, content.as_py())
+            except Unreadable as fault:
+                yield pa.RecordBatch.from_pylist([{"file_name": name, "reason": str(fault)}], _BATCH)
 
 
-def _decode_range(name: str, file: BinaryIO, start: int, stop: int) -> Iterator[pa.RecordBatch]:
+def _fault(content: bytes) -> str | None:
     try:
-        edges = _read_range(file, start, stop)
-    except _Unreadable as problem:
-        yield pa.RecordBatch.from_pylist([{"file_name": name, "reason": str(problem)}], _BATCH)
-        return
+        header = read_header(content)
+        walk_records(content, header.size, header)
+    except Unreadable as fault:
+        return str(fault)
+    return None
+
+
+def _decode(name: str, content: bytes) -> Iterator[pa.RecordBatch]:
+    header = read_header(content)
+    parts = walk_records(content, header.size, header)
+    if header.is_compressed:
+        staged = _as_text_line(content, header)
+        yield pa.RecordBatch.from_pylist([{"file_name": name, "staged": staged}], _BATCH)
+    edges = np.concatenate([np.empty((0, 2), np.int64), *parts], dtype=np.int64)
     for offset in range(0, len(edges), _ROWS_PER_BATCH):
         src, dst = edges[offset : offset + _ROWS_PER_BATCH].T
-        names, reasons = pa.repeat(name, len(src)), pa.nulls(len(src), pa.string())
-        yield pa.record_batch([names, src, dst, reasons], schema=_BATCH)
-
-
-def _read_range(file: BinaryIO, start: int, stop: int) -> np.ndarray:
-    """A range owns the records from its first sync marker up to the next range's first."""
-    opening = io.BytesIO(file.read(_READ_AHEAD))
-    header = _read_header(opening)
-    first = opening.tell()
-    begin = _next_sync(file, header, max(start, first)) if start else first
-    end = _next_sync(file, header, max(stop, first))
-    file.seek(begin)
-    parts = _read_records(file.read(end - begin), header)
-    return np.concatenate([np.empty((0, 2), np.int64), *parts], dtype=np.int64)
-
-
-def _read_header(data: io.BytesIO) -> _Header:
-    magic = data.read(len(_MAGIC))
-    if magic != _MAGIC:
-        raise _Unreadable("not a version 6 SequenceFile" if magic else "has no bytes")
-    if {_read_sized(data), _read_sized(data)} != {_LONG_CLASS}:
-        raise _Unreadable("keys and values are not both 64-bit integers")
-    is_compressed, in_blocks = _take(data, 2)
-    decompress = _CODECS.get(_read_sized(data)) if is_compressed else None
-    if (is_compressed or in_blocks) and decompress is None:
-        raise _Unreadable("compressed with a codec that only the Hadoop reader supports")
-    for _ in range(2 * int.from_bytes(_take(data, 4), "big")):
-        _read_sized(data)
-    return _Header(_SYNC_ESCAPE + _take(data, _SYNC_SIZE), decompress, bool(in_blocks))
-
-
-def _next_sync(file: BinaryIO, header: _Header, position: int) -> int:
-    """The offset of the first sync marker at or after `position`, or else of the end."""
-    while True:
-        file.seek(position)
-        window = file.read(_READ_AHEAD + len(header.sync))
-        if header.sync in window:
-            return position + window.index(header.sync)
-        if len(window) <= _READ_AHEAD:
-            return position + len(window)
-        position += _READ_AHEAD
-
-
-def _read_records(body: bytes, header: _Header) -> Iterator[np.ndarray]:
-    """Yield arrays of (key, value) rows."""
-    data = io.BytesIO(body)
-    while (position := data.tell()) < len(body):
-        if body.startswith(header.sync, position):
-            data.seek(position + len(header.sync))
-        elif header.decompress:
-            yield _read_compressed(data, header)
-        else:
-            count = min(_RECORDS_PER_STEP, (len(body) - position) // _PLAIN_RECORD.itemsize)
-            records = np.frombuffer(body, _PLAIN_RECORD, count, position)
-            is_record = (records["size"] == 16) & (records["key_size"] == 8)
-            count = np.append(is_record, False).argmin()
-            if not count:
-                raise _Unreadable("cut off or damaged")
-            data.seek(position + count * _PLAIN_RECORD.itemsize)
-            yield records["ends"][:count]
+        unused = [pa.nulls(len(src), kind) for kind in (pa.string(), pa.binary())]
+        yield pa.record_batch([pa.repeat(name, len(src)), src, dst, *unused], schema=_BATCH)
 
 
-def _read_compressed(data: io.BytesIO, header: _Header) -> np.ndarray:
-    try:
-        if header.in_blocks:
-            count = _read_count(data)
-            _, keys, _, values = (header.decompress(_read_sized(data)) for _ in range(4))
-        else:
-            record = _take(data, 4 + int.from_bytes(_take(data, 4), "big"))
-            count, keys, values = 1, record[4:12], header.decompress(record[12:])
-        return np.frombuffer(keys + values, ">i8").reshape(2, count).T
-    except (zlib.error, OSError, EOFError, ValueError) as error:
-        raise _Unreadable("damaged compressed data") from error
+def _as_text_line(content: bytes, header: Header) -> bytes:
+    """Bytes that are a file of the same records once a line feed follows them.
+
+    Spark's text writer is the only one that stores bytes as they are, but it ends them with a
+    line feed. So that becomes the last byte of the sync marker, and the file ends with a marker.
+    """
+    old = header.sync[-_SYNC_SIZE:]
+    return content.replace(old, old[:-1] + b"\n") + header.sync[:-1]
 
 
 def _take(data: io.BytesIO, size: int) -> bytes:
     taken = data.read(min(size, 1 << 31))
     if len(taken) < size:
-        raise _Unreadable("cut off or damaged")
+        raise Unreadable(DAMAGED)
     return taken
 
 
+def _read_int(data: io.BytesIO) -> int:
+    return int.from_bytes(_take(data, 4), "big")
+
+
 def _read_count(data: io.BytesIO) -> int:
     """Hadoop's variable-length integer: one byte below 128, or 144 - n and then n bytes."""
     first = _take(data, 1)[0]
     if first < 128:
         return first
     if not 136 <= first < 144:
-        raise _Unreadable("cut off or damaged")
+        raise Unreadable(DAMAGED)
     return int.from_bytes(_take(data, 144 - first), "big")
 
 

@@ -6,14 +6,16 @@ import pytest
 
 import hopspan
 from hopspan.__main__ import main
-from hopspan.jobs import edge_tables
+from hopspan.jobs import edge_tables, histogram
 from hopspan.queries.__main__ import main as query_main
 from hopspan.schemas import HISTOGRAM
+from hopspan.sources import sequence_files
 from hopspan.sources.edge_text import read_edge_lines
 from hopspan.sources.sequence_files import decode_edge_files
 from tests.datasets import sequence_file
 from tests.support import HIGHEST_ID, LOWEST_ID, frame_of, random_edges, rows
 
+FILES = "file_name string, file_bytes binary"
 DIAMOND = [(1, 2), (1, 3), (2, 4), (3, 4)]
 # Ids whose bytes look like a sync escape or like the two lengths that open a record.
 TRICKY = [(-1, -1), (16 << 32 | 8, 16 << 32 | 8), (LOWEST_ID, HIGHEST_ID)]
@@ -47,22 +49,46 @@ def written_text(folder) -> str:
     return part.read_text()
 
 
-@pytest.mark.parametrize("range_bytes", [7, 333, 10**6])
-def test_ranges_of_any_size_yield_each_record_once(spark, tmp_path, range_bytes):
-    edges = TRICKY + random_edges(31, 20, 60)
-    formats = [("NONE", "Default"), ("RECORD", "Default"), ("BLOCK", "Default"), ("BLOCK", "Gzip")]
-    formats += [("BLOCK", "BZip2")]
-    for compression, codec in formats:
-        write_with_hadoop(spark, tmp_path / f"{compression} {codec}", edges, compression, codec)
-    files = hopspan.read_edge_folder(spark, str(tmp_path), range_bytes)
-    assert rows(files.set_aside) == []
-    assert rows(files.edges) == rows((" ".join(f), *edge) for f in formats for edge in edges)
+@pytest.fixture(params=["folder", "large_files", "table"])
+def read_files(spark, request, monkeypatch):
+    """Each way of reading the files of a folder."""
+    if request.param == "large_files":
+        monkeypatch.setattr(sequence_files, "WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr(sequence_files, "_END_BYTES", 400)
+    if request.param != "table":
+        return lambda folder: hopspan.read_edge_folder(spark, str(folder))
+    return lambda folder: decode_edge_files(
+        frame_of(spark, [(file.name, file.read_bytes()) for file in folder.iterdir()], FILES)
+    )
+
+
+def test_every_codec_is_read_and_only_damage_is_set_aside(spark, tmp_path, read_files):
+    edges = TRICKY + random_edges(31, 20, 25)
+    formats = [("NONE", "Default"), ("RECORD", "Default"), ("RECORD", "Snappy")]
+    formats += [("BLOCK", codec) for codec in ("Default", "Gzip", "BZip2", "Snappy", "Lz4")]
+    names = [f"{compression}, [{codec}] 100%" for compression, codec in formats]
+    for name, options in zip(names, formats):
+        write_with_hadoop(spark, tmp_path / name, edges, *options)
+    write_with_hadoop(spark, tmp_path / "no records", [], "BLOCK", "Lz4")
+    for compression in ("BLOCK", "NONE", "RECORD"):
+        write_with_hadoop(spark, cut := tmp_path / compression, edges, compression, "Snappy")
+        cut.write_bytes(cut.read_bytes()[:-3])
+
+    files = read_files(tmp_path)
+    assert rows(files.edges) == rows((name, *edge) for name in names for edge in edges)
+    assert rows(files.set_aside) == [(n, "cut off or damaged") for n in ("BLOCK", "NONE", "RECORD")]
+
 
+def test_a_codec_that_cannot_be_loaded_fails_the_read(spark, tmp_path, read_files):
+    write_with_hadoop(spark, tmp_path / "_known", DIAMOND, "BLOCK", "Snappy")
+    unknown = (tmp_path / "_known").read_bytes().replace(b"SnappyCodec", b"MadeUpCodec")
+    (tmp_path / "edges").write_bytes(unknown)
+    with pytest.raises(Exception, match="MadeUpCodec"):
+        rows(read_files(tmp_path).edges)
 
-def test_hadoops_reader_takes_over_for_other_codecs(spark, tmp_path):
+
+def test_good_files_can_be_read_unchecked(spark, tmp_path):
     write_with_hadoop(spark, tmp_path / "edges", TRICKY, "BLOCK", "Snappy")
-    [(name, reason)] = rows(hopspan.read_edge_folder(spark, str(tmp_path)).set_aside)
-    assert name == "edges" and "Hadoop reader" in reason
     assert rows(hopspan.read_edges(spark, str(tmp_path))) == rows(TRICKY)
 
 
@@ -71,7 +97,7 @@ def test_a_file_cut_anywhere_but_between_records_is_set_aside(spark):
     complete = {len(sequence_file(DIAMOND[:count])): count for count in range(5)}
     complete[len(sequence_file(DIAMOND[:2])) + 20] = 2
     cuts = [(str(size), whole[:size]) for size in range(len(whole) + 1)]
-    files = decode_edge_files(frame_of(spark, cuts, "file_name string, file_bytes binary"))
+    files = decode_edge_files(frame_of(spark, cuts, FILES))
     set_aside = {int(name) for name, _ in rows(files.set_aside)}
     assert set_aside == set(range(len(whole) + 1)) - complete.keys()
     assert rows(files.edges) == rows(
@@ -79,10 +105,10 @@ def test_a_file_cut_anywhere_but_between_records_is_set_aside(spark):
     )
 
 
-def test_damage_in_one_range_sets_the_whole_file_aside(spark, tmp_path):
+def test_damage_at_the_end_sets_the_whole_file_aside(spark, tmp_path):
     (tmp_path / "cut").write_bytes(sequence_file(DIAMOND * 20)[:-3])
     (tmp_path / "good").write_bytes(sequence_file([(8, 9)]))
-    files = hopspan.read_edge_folder(spark, str(tmp_path), range_bytes=200)
+    files = hopspan.read_edge_folder(spark, str(tmp_path))
     stored = edge_tables.import_edge_files(files, str(tmp_path / "out"))
     assert rows(stored) == [("good", 8, 9)]
     set_aside = spark.read.parquet(str(tmp_path / "out/set_aside"))
@@ -124,10 +150,20 @@ def test_the_job_writes_a_histogram_and_reports_bad_files(spark, tmp_path):
         assert report == {"file_name": "empty", "reason": "has no bytes"}
 
 
-@pytest.mark.parametrize("options", [[], ["--hadoop-reader"]])
-def test_the_job_reads_a_single_file(spark, tmp_path, options):
+def test_no_output_is_complete_without_its_report(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    files = decode_edge_files(frame_of(spark, [("a", sequence_file(DIAMOND)), ("b", b"")], FILES))
+    monkeypatch.setattr(histogram, "write_report", fail)
+    with pytest.raises(OSError, match="made-up"):
+        histogram.write_hop_distribution(files, str(tmp_path / "out"), denom=1)
+    assert not (tmp_path / "out/_SUCCESS").exists()
+
+
+def test_the_job_reads_a_single_file(spark, tmp_path):
     write_with_hadoop(spark, tmp_path / "edges", DIAMOND)
-    main([str(tmp_path / "edges"), str(tmp_path / "out"), "1", "--max-depth", "1", *options])
+    main([str(tmp_path / "edges"), str(tmp_path / "out"), "1", "--max-depth", "1"])
     assert written_text(tmp_path / "out") == "0\t4\n1\t4\n"
 
 
