@@ -46,7 +46,8 @@ def attach_neighbors(visits: DataFrame, lists: DataFrame) -> DataFrame:
     # Whether the lists are small enough to broadcast depends on their entries, not their number.
     weighed = Measured(stored.frame, stored.rows + stored.metrics["entries"])
     added = [name for name in lists.columns if name != "id"]
-    attached = balanced_join(visits, weighed, ["id"], "left").select(*visits.columns, *added)
+    attached = balanced_join(visits, weighed, ["id"], "left", weight="1 + size(neighbors)")
+    attached = attached.select(*visits.columns, *added)
     return attached.withColumn("neighbors", F.expr("coalesce(neighbors, array())"))
 
 
@@ -56,9 +57,11 @@ def _split_by_length(edges: DataFrame, page_size: int) -> tuple[DataFrame, DataF
     long_ids = checkpoint(entries.groupBy("id").count().where(f"count > {page_size}").select("id"))
     collected = "sort_array(collect_list(dst))"
 
-    # The null entry gives a vertex without out-edges its empty list.
-    with_heads = entries.selectExpr("stack(2, id, dst, dst, NULL) AS (id, dst)")
-    short_entries = balanced_join(with_heads, long_ids, ["id"], "left_anti")
+    # A null entry gives a vertex without out-edges its empty list. These entries meet no join:
+    # each task folds those of a popular head into one before the shuffle.
+    heads = entries.selectExpr("dst AS id", "NULL AS dst")
+    short_entries = balanced_join(entries, long_ids, ["id"], "left_anti").union(heads)
+    short_lists = grouped(short_entries, "id", neighbors=collected)
 
     # The copy number lets the many repeats of one edge fall into different sort ranges.
     long_entries = balanced_join(entries, long_ids, ["id"], "left_semi")
@@ -66,6 +69,6 @@ def _split_by_length(edges: DataFrame, page_size: int) -> tuple[DataFrame, DataF
     ranked = numbered_within(long_entries, ["id"], ["dst", "copy"], "position")
     paged = ranked.selectExpr("id", f"position DIV {page_size} AS page", "dst")
     return (
-        grouped(short_entries, "id", neighbors=collected),
+        short_lists.join(long_ids.for_join(), "id", "left_anti"),
         grouped(paged, "id", "page", neighbors=collected),
     )

@@ -1,9 +1,11 @@
 """Exact two-hop neighbourhoods of every vertex, without listing the paths through hubs.
 
-A hub with m in-edges and n out-edges is the middle of m * n paths. The busiest middles therefore
-each get a bit. A vertex's `feed` marks the hubs it points to, and its `audience` the hubs that
-point to it, so two vertices are joined through bit_count(feed & audience) hubs. Vertices with
-equal masks are alike, and the work is done once per mask. Paths through other middles are listed.
+A hub with m in-edges and n out-edges is the middle of m * n paths. The busy middles, as many as
+there are, therefore each get a number. A vertex's `feed` lists the hubs it points to, and its
+`audience` the hubs that point to it, so two vertices are joined through the hubs that are in both.
+Vertices with equal lists are alike, and the work is done once per list. A feed takes what single
+hubs give from those hubs, and meets an audience only if they may share two. Paths through other
+middles are listed.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopspan.functions.aggregates import grouped
-from hopspan.functions.bits import MASK_WIDTH, bits_below
 from hopspan.operators.degrees import graph_degrees, with_both_ends
 from hopspan.operators.graph import Graph
 from hopspan.plans.checkpoints import Measured, checkpoint
@@ -25,13 +26,20 @@ from hopspan.schemas import require_integer
 
 # A middle with at most this many edges on one side adds a bounded number of paths per edge.
 MIN_HUB_DEGREE = 32
+# A hub is worth its place in the lists if it saves a path for every so many edges of the graph.
+_EDGES_PER_SAVED_PATH = 64
+
+_VIA_HUBS = "size(array_intersect(feed, audience))"
 
 
 def two_hop_reach(edges: DataFrame | Graph) -> DataFrame:
     """(id, one_hop, two_hops): how many other vertices lie exactly one and two hops away."""
     marked = _MarkedGraph.of(Graph.of(edges))
-    matches = marked.matching_masks()
-    through_hubs = checkpoint(grouped(matches, "feed", through_hubs="sum(members)"))
+    # A vertex is counted once for each hub that leads to it, and the surplus is taken off again.
+    once_each = balanced_join(_per_hub(marked.feeds(), "feed"), marked.hubs, ["hub"])
+    surplus = marked.sharing_several().selectExpr("feed", f"members * (1 - {_VIA_HUBS})")
+    counts = once_each.select("feed", "out_degree").union(surplus)
+    through_hubs = checkpoint(grouped(counts, "feed", through_hubs="sum(out_degree)"))
     elsewhere = marked.listed_paths().where("via_hubs = 0").select("id", "candidate").distinct()
     elsewhere = grouped(elsewhere, "id", elsewhere="count(1)")
 
@@ -47,7 +55,7 @@ def two_hop_suggestions(edges: DataFrame | Graph, count: int = 5) -> DataFrame:
     require_integer("count", count, 1)
     marked = _MarkedGraph.of(Graph.of(edges))
     paths = marked.listed_paths()
-    if marked.hub_count:
+    if marked.hubs.rows:
         paths = paths.unionByName(_best_through_hubs(marked, count))
     candidates = grouped(
         paths, "id", "candidate", via_count="sum(listed) + max(via_hubs)", known="bool_or(is_near)"
@@ -60,31 +68,30 @@ def two_hop_suggestions(edges: DataFrame | Graph, count: int = 5) -> DataFrame:
 
 @dataclass(frozen=True)
 class _MarkedGraph:
-    """Vertices with their masks, and `Graph.frame` with the masks of both ends."""
+    """Vertices with their lists, `Graph.frame` with those of both ends, and the hubs by rank."""
 
     vertices: Measured
     edges: Measured
-    hub_count: int
+    hubs: Measured
 
     @classmethod
     def of(cls, graph: Graph) -> _MarkedGraph:
-        busy = graph_degrees(graph).where(f"least(in_degree, out_degree) > {MIN_HUB_DEGREE}")
-        hubs = busy.orderBy(F.expr("double(in_degree) * out_degree").desc(), "id")
-        hubs = checkpoint(hubs.limit(MASK_WIDTH).select("id"))
-        flags = Measured(numbered(hubs, ["id"], "bit"), hubs.rows)
-        flags = flags.select("id AS other", "shiftleft(1L, int(bit)) AS flag")
+        degrees = graph_degrees(graph).selectExpr("*", "double(in_degree) * out_degree AS paths")
+        busy = degrees.where(f"least(in_degree, out_degree) > {MIN_HUB_DEGREE}")
+        busy = checkpoint(busy.where(f"paths > {graph.size // _EDGES_PER_SAVED_PATH}"))
+        hubs = Measured(numbered(busy, [F.desc("paths"), "id"], "hub"), busy.rows)
 
         ends = graph.frame.selectExpr(
             "stack(2, src, dst, true, dst, src, false) AS (id, other, out)"
         )
         vertices = grouped(
-            ends.join(flags.for_join(), "other", "left"),
+            balanced_join(ends, hubs.select("id AS other", "hub"), ["other"], "left"),
             "id",
             out_degree="count_if(id <> other AND out)",
             in_degree="count_if(id <> other AND NOT out)",
-            feed="coalesce(bit_or(if(id <> other AND out, flag, 0L)), 0L)",
-            audience="coalesce(bit_or(if(id <> other AND NOT out, flag, 0L)), 0L)",
-            is_hub="bool_or(id = other AND flag IS NOT NULL)",
+            feed="sort_array(collect_list(if(id <> other AND out, hub, NULL)))",
+            audience="sort_array(collect_list(if(id <> other AND NOT out, hub, NULL)))",
+            is_hub="bool_or(id = other AND hub IS NOT NULL)",
         )
         paths = "coalesce(sum(if(is_hub, 0D, double(in_degree) * out_degree)), 0D)"
         vertices = checkpoint(vertices, listed_paths=paths)
@@ -92,7 +99,7 @@ class _MarkedGraph:
         rows = rows.selectExpr(
             "src", "dst", "src_feed AS feed", "dst_audience AS audience", "src_is_hub", "dst_is_hub"
         )
-        return cls(vertices, checkpoint(rows), hubs.rows)
+        return cls(vertices, checkpoint(rows), hubs.select("hub", "out_degree"))
 
     def listed_paths(self) -> DataFrame:
         """A row for each vertex itself and each neighbour, and for each path avoiding the hubs."""
@@ -105,25 +112,29 @@ class _MarkedGraph:
         second = self.edges.where("src <> dst AND NOT src_is_hub")
         second = second.select("src AS middle", "dst AS candidate", "audience")
 
-        via_hubs = "bit_count(feed & audience) AS via_hubs"
+        via_hubs = f"{_VIA_HUBS} AS via_hubs"
         far = balanced_join(first, second, ["middle"])
         far = far.selectExpr("id", "candidate", via_hubs, "1 AS listed", "false AS is_near")
         return far.union(self.edges.frame.selectExpr("src", "dst", via_hubs, "0", "true"))
 
-    def matching_masks(self) -> DataFrame:
-        """(feed, audience, members): the masks that share a hub, with the audience's size."""
-        feeds = self.vertices.frame.where("feed <> 0").select("feed").distinct()
-        audiences = self.vertices.frame.where("audience <> 0")
-        audiences = grouped(audiences, "audience", members="count(1)")
-        matched = balanced_join(
-            self._per_bit(feeds, "feed"), checkpoint(self._per_bit(audiences, "audience")), ["bit"]
-        )
-        # Two masks meet once for every hub they share; only the lowest counts.
-        return matched.where(f"feed & audience & {bits_below('bit')} = 0").drop("bit")
+    def feeds(self) -> DataFrame:
+        return self.vertices.frame.select("feed").distinct()
+
+    def sharing_several(self) -> DataFrame:
+        """(feed, audience, members): the lists that share two hubs or more, and the audience's size.
+
+        The last hub that they share is the first of neither, so the busiest hub of each list stays
+        out of the join.
+        """
+        audiences = grouped(self.vertices.frame, "audience", members="count(1)")
+        audiences = checkpoint(_per_hub(audiences, "audience").where("hub > audience[0]"))
+        feeds = _per_hub(self.feeds(), "feed").where("hub > feed[0]")
+        is_last = "hub = array_max(array_intersect(feed, audience))"
+        return balanced_join(feeds, audiences, ["hub"]).where(f"{is_last} AND {_VIA_HUBS} > 1")
+
 
-    def _per_bit(self, masks: DataFrame, mask: str) -> DataFrame:
-        bits = f"explode(sequence(0, {max(self.hub_count - 1, 0)})) AS bit"
-        return masks.selectExpr("*", bits).where(f"getbit({mask}, bit) = 1")
+def _per_hub(lists: DataFrame, column: str) -> DataFrame:
+    return lists.selectExpr("*", f"explode({column}) AS hub")
 
 
 def _best_through_hubs(marked: _MarkedGraph, count: int) -> DataFrame:
@@ -133,18 +144,21 @@ def _best_through_hubs(marked: _MarkedGraph, count: int) -> DataFrame:
     has none and is not among these is beaten by at least `count` others.
     """
     needs = grouped(
-        marked.edges.frame.where("feed <> 0").withColumnRenamed("src", "id"),
+        marked.edges.frame.where("size(feed) > 0").withColumnRenamed("src", "id"),
         "id",
         "feed",
-        need=f"{count} + count_if(feed & audience <> 0)",
+        need=f"{count} + count_if(arrays_overlap(feed, audience))",
     )
     needs = checkpoint(needs).frame
     feed_needs = checkpoint(grouped(needs, "feed", need="max(need)"))
 
-    wanted = balanced_join(marked.matching_masks(), feed_needs, ["feed"])
-    members = marked.vertices.where("audience <> 0").select("audience", "id AS candidate")
-    offers = _take_first(wanted, members, "audience", ["candidate"])
-    offers = offers.selectExpr("feed", "candidate", "bit_count(feed & audience) AS via_hubs")
+    members = marked.vertices.where("size(audience) > 0").select("audience", "id AS candidate")
+    wanted = balanced_join(marked.sharing_several(), feed_needs, ["feed"])
+    through_several = _take_first(wanted, members, "audience", ["candidate"])
+    heads = checkpoint(_per_hub(members.frame, "audience"))
+    through_one = _take_first(_per_hub(feed_needs.frame, "feed"), heads, "hub", ["candidate"])
+    offer = "feed", "candidate", f"{_VIA_HUBS} AS via_hubs"
+    offers = through_several.selectExpr(*offer).union(through_one.selectExpr(*offer)).distinct()
     best = _take_first(needs, checkpoint(offers), "feed", [F.desc("via_hubs"), "candidate"])
     return best.selectExpr("id", "candidate", "via_hubs", "0 AS listed", "false AS is_near")
 

@@ -1,10 +1,12 @@
 """Trees, routes, betweenness, pair questions and two-hop neighbourhoods."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
 
+from hopspan import Graph
 from hopspan.operators import circles, events, pair_search, pairs, paths, two_hop
 from hopspan.queries import distances
 from hopspan.schemas import EDGE_EVENTS
@@ -85,17 +87,39 @@ def test_common_neighbors(spark, edges_of, any_size):
     assert_rows(pairs.pair_common_neighbors(edges_of(EDGES), requests), expected)
 
 
-@pytest.mark.parametrize("min_hub_degree", [0, 3], ids=["more_hubs_than_bits", "few_hubs"])
-def test_two_hop_results_do_not_depend_on_the_hubs(edges_of, any_size, monkeypatch, min_hub_degree):
-    monkeypatch.setattr(two_hop, "MIN_HUB_DEGREE", min_hub_degree)
+def assert_two_hop_results(frame, graph):
     reach, suggestions = [], []
-    for vertex, near in GRAPH.items():
-        far = Counter(w for v in near for w in GRAPH[v] - near - {vertex})
+    for vertex, near in graph.items():
+        far = Counter(w for v in near for w in graph[v] - near - {vertex})
         best = sorted(far.items(), key=lambda item: (-item[1], item[0]))[:5]
         reach.append((vertex, len(near), len(far)))
         suggestions += [(vertex, place, *item) for place, item in enumerate(best, start=1)]
-    assert_rows(two_hop.two_hop_reach(edges_of(EDGES)), reach)
-    assert_rows(two_hop.two_hop_suggestions(edges_of(EDGES)), suggestions)
+    assert_rows(two_hop.two_hop_reach(frame), reach)
+    assert_rows(two_hop.two_hop_suggestions(frame), suggestions)
+
+
+@pytest.mark.parametrize("min_hub_degree", [0, 3], ids=["many_hubs", "few_hubs"])
+def test_two_hop_results_do_not_depend_on_the_hubs(edges_of, any_size, monkeypatch, min_hub_degree):
+    monkeypatch.setattr(two_hop, "MIN_HUB_DEGREE", min_hub_degree)
+    assert_two_hop_results(edges_of(EDGES), GRAPH)
+
+
+def test_two_hundred_hubs_are_all_taken_out(spark, edges_of):
+    draw, hubs = random.Random(15), range(-200, 0)
+    edges = [(v, hub) for hub in hubs for v in draw.sample(range(6000), 120)]
+    edges += [(hub, v) for hub in hubs for v in draw.sample(range(6000), 120)]
+    edges += [(v, v + 1) for v in range(0, 6000) if v % 4]
+    frame, graph = edges_of(edges), brute_force.successors(edges)
+    marked = two_hop._MarkedGraph.of(Graph.of(frame))
+    assert marked.hubs.rows == 200 and marked.vertices.metrics["listed_paths"] < 200 * 120**2 / 10
+    assert_two_hop_results(frame, graph)
+
+    asked = [(v, draw.choice([v + 2, draw.randrange(6000)])) for v in range(20) for _ in range(150)]
+    assert pair_search.choose_hubs(Graph.two_way(frame), len(set(asked))).rows == 200
+    requests = frame_of(spark, [(n, *pair) for n, pair in enumerate(asked)], REQUESTS)
+    known = {v: brute_force.distances(graph, v) for v in range(20)}
+    expected = [(n, known[src].get(dst)) for n, (src, dst) in enumerate(asked)]
+    assert rows(pair_search.pair_distances(frame, requests)) == expected
 
 
 @pytest.mark.parametrize(
