@@ -9,16 +9,14 @@ from hopspan.plans.shipping import send_with_tasks
 
 send_with_tasks(__name__)
 
-MEMBER_MEASURES = (
-    "circle_id bigint, id bigint, counts array<bigint>, betweenness double, clustering double"
-)
+MEMBER_MEASURES = "circle_id bigint, id bigint, counts array<bigint>, score double"
 
 
-def measure_members(edges: pa.Table, max_depth: int) -> pa.Table:
+def measure_members(edges: pa.Table, max_depth: int, score: str | None) -> pa.Table:
     """The `MEMBER_MEASURES` of one circle, given its (circle_id, src, dst) rows.
 
-    `counts[d]` is the number of vertices d hops from the member. `clustering` is meaningful
-    when every edge has its reverse.
+    `counts[d]` is the number of vertices d hops from the member. `score` is its "betweenness",
+    its "clustering", which needs every edge to have its reverse, or left at 0.
     """
     ids, ends = np.unique([edges["src"].to_numpy(), edges["dst"].to_numpy()], return_inverse=True)
     adjacent = np.zeros((len(ids), len(ids)))
@@ -32,19 +30,30 @@ def measure_members(edges: pa.Table, max_depth: int) -> pa.Table:
         paths = paths + arriving
         levels.append(arriving > 0)
 
-    onward = np.zeros_like(paths)
-    per_path = 1 / np.maximum(paths, 1)
-    for distance in range(len(levels) - 1, 1, -1):
-        onward += (((per_path + onward) * levels[distance]) @ adjacent.T) * levels[distance - 1]
-
-    degrees = adjacent.sum(axis=1)
-    closed_pairs = ((adjacent @ adjacent) * adjacent).sum(axis=1)
+    scores = np.zeros(len(ids))
+    if score == "betweenness":
+        scores = _betweenness(adjacent, paths, levels)
+    elif score == "clustering":
+        scores = _clustering(adjacent)
     return pa.table(
         {
             "circle_id": pa.repeat(edges["circle_id"][0], len(ids)),
             "id": ids,
             "counts": np.sum(levels, axis=2).T.tolist(),
-            "betweenness": (paths * onward).sum(axis=0),
-            "clustering": closed_pairs / np.maximum(degrees * (degrees - 1), 1),
+            "score": scores,
         }
     )
+
+
+def _betweenness(adjacent: np.ndarray, paths: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
+    onward = np.zeros_like(paths)
+    per_path = 1 / np.maximum(paths, 1)
+    for distance in range(len(levels) - 1, 1, -1):
+        onward += (((per_path + onward) * levels[distance]) @ adjacent.T) * levels[distance - 1]
+    return (paths * onward).sum(axis=0)
+
+
+def _clustering(adjacent: np.ndarray) -> np.ndarray:
+    degrees = adjacent.sum(axis=1)
+    closed_pairs = ((adjacent @ adjacent) * adjacent).sum(axis=1)
+    return closed_pairs / np.maximum(degrees * (degrees - 1), 1)

@@ -34,10 +34,10 @@ def all_pairs_hop_distributions(circle_edges: DataFrame, max_depth: int = MAX_DE
 
 def circle_centrality(circle_edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Exact reach, eccentricity, harmonic closeness and betweenness of every member."""
-    circles = _Circles(circle_edges, max_depth)
+    circles = _Circles(circle_edges, max_depth, "betweenness")
     reach = closeness(circles.member_histograms(), "circle_id", "id")
     reach = reach.select("circle_id", "id", "reached", "farthest", "harmonic")
-    return reach.join(circles.member_betweenness(), ["circle_id", "id"])
+    return reach.join(circles.member_scores(), ["circle_id", "id"])
 
 
 def circle_clustering_and_distance(
@@ -50,7 +50,7 @@ def circle_clustering_and_distance(
     """
     require_integer("max_depth", max_depth, 1)
     turned = circle_edges.selectExpr("circle_id", "dst AS src", "src AS dst")
-    circles = _Circles(circle_edges.select(*turned.columns).union(turned), max_depth)
+    circles = _Circles(circle_edges.select(*turned.columns).union(turned), max_depth, "clustering")
     lengths = grouped(
         circles.member_histograms(),
         "circle_id",
@@ -58,7 +58,7 @@ def circle_clustering_and_distance(
         links="sum(if(distance = 1, pairs, 0)) DIV 2",
         mean_distance="try_divide(sum(distance * pairs), sum(if(distance > 0, pairs, 0)))",
     )
-    clustering = grouped(circles.member_clustering(), "circle_id", clustering="avg(clustering)")
+    clustering = grouped(circles.member_scores(), "circle_id", clustering="avg(clustering)")
     degree = "(2 * links / vertices)"
     sigma = f"(clustering * vertices / {degree}) / (mean_distance * ln({degree}) / ln(vertices))"
     return lengths.join(clustering, "circle_id").selectExpr(
@@ -74,10 +74,10 @@ def circle_clustering_and_distance(
 class _Circles:
     """Per-member measures, each computed in the way that suits the size of the member's circle."""
 
-    def __init__(self, circle_edges: DataFrame, max_depth: int):
+    def __init__(self, circle_edges: DataFrame, max_depth: int, score: str | None = None):
         require_integer_columns(circle_edges, "circle_id", "src", "dst")
         require_integer("max_depth", max_depth, 0)
-        self._max_depth = max_depth
+        self._max_depth, self._score = max_depth, score
         edges = circle_edges.selectExpr(
             "bigint(circle_id) AS circle_id", "bigint(src) AS src", "bigint(dst) AS dst"
         ).where("circle_id IS NOT NULL AND src IS NOT NULL AND dst IS NOT NULL")
@@ -91,7 +91,7 @@ class _Circles:
             small_rows = balanced_join(rows.frame, large, ["circle_id"], "left_anti")
             large_rows = balanced_join(rows.frame, large, ["circle_id"], "left_semi")
             self._numbers, self._graph = _renumber(large_rows)
-        self._small = _measure_in_tasks(Measured(small_rows, rows.rows), max_depth)
+        self._small = _measure_in_tasks(Measured(small_rows, rows.rows), max_depth, score)
 
     def member_histograms(self) -> DataFrame:
         """(circle_id, id, distance, pairs): how many vertices lie that far from each member."""
@@ -104,30 +104,30 @@ class _Circles:
         large = grouped(levels, "id", "distance", pairs="sum(bit_count(bits))")
         return self._with_large(small, large)
 
-    def member_betweenness(self) -> DataFrame:
-        small = self._small.select("circle_id", "id", "betweenness")
+    def member_scores(self) -> DataFrame:
+        """(circle_id, id) and the betweenness or the clustering, whichever was asked for."""
+        small = self._small.selectExpr("circle_id", "id", f"score AS {self._score}")
         if self._graph is None:
             return small
+        if self._score == "clustering":
+            return self._with_large(small, clustering_coefficients(self._graph))
         large = betweenness(self._graph, self._graph.vertices, self._max_depth)
         return self._with_large(small, large)
 
-    def member_clustering(self) -> DataFrame:
-        small = self._small.select("circle_id", "id", "clustering")
-        if self._graph is None:
-            return small
-        return self._with_large(small, clustering_coefficients(self._graph))
-
     def _with_large(self, small: DataFrame, by_number: DataFrame) -> DataFrame:
         named = by_number.withColumnRenamed("id", "number").join(self._numbers.for_join(), "number")
         return small.union(named.select(*small.columns))
 
 
-def _measure_in_tasks(rows: Measured, max_depth: int) -> DataFrame:
+def _measure_in_tasks(rows: Measured, max_depth: int, score: str | None) -> DataFrame:
     spark = rows.frame.sparkSession
     partitions = partitions_for(spark, rows.rows, work=rows.rows * max_depth)
     circles = rows.frame.repartition(partitions, "circle_id").groupBy("circle_id")
-    measured = circles.applyInArrow(lambda one: measure_members(one, max_depth), MEMBER_MEASURES)
-    return checkpoint(measured).frame
+    measured = circles.applyInArrow(
+        lambda circle: measure_members(circle, max_depth, score), MEMBER_MEASURES
+    )
+    # With a score, the rows are read twice.
+    return checkpoint(measured).frame if score else measured
 
 
 def _renumber(rows: DataFrame) -> tuple[Measured, Graph]:

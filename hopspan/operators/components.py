@@ -14,6 +14,7 @@ from hopspan.operators.search import search_variants
 from hopspan.plans.checkpoints import Measured, checkpoint, union_all
 from hopspan.plans.joins import balanced_join
 from hopspan.plans.propagation import HOPS_PER_PASS, Rule, own
+from hopspan.plans.scratch import scratch_scope
 
 # Spreads the lowest label over links.
 _LOWEST_NEARBY = Rule(
@@ -34,6 +35,19 @@ _LOWEST_RELATIVES = Rule(
     },
 )
 
+# A vertex is `changed` on the hop on which it has lost its last in-edge or its last out-edge.
+_INS, _OUTS = (
+    f"sum(if(own, {name}, -bigint({step})))" for name, step in [("ins", "along"), ("outs", "against")]
+)
+_TRIM = Rule(
+    sends="changed",
+    merge={
+        "changed": f"least({_INS}, {_OUTS}) = 0 AND {own('least(ins, outs)')} > 0",
+        "ins": _INS,
+        "outs": _OUTS,
+    },
+)
+
 
 def weak_components(edges: DataFrame | Graph) -> DataFrame:
     """(id, component, component_size), direction ignored. A component is named by its lowest id.
@@ -50,7 +64,9 @@ def weak_components(edges: DataFrame | Graph) -> DataFrame:
             labels = index.advance(state, _LOWEST_NEARBY, HOPS_PER_PASS).select("id", "label")
         merges.append(labels)
         links = with_both_ends(graph.edges, labels).where("src_label < dst_label")
-        graph = Graph.undirected(links.selectExpr("src_label AS src", "dst_label AS dst"))
+        links = links.selectExpr("src_label AS src", "dst_label AS dst")
+        larger, graph = graph, Graph.undirected(links)
+        larger.release()
 
     # A component is labelled by the last vertex it was merged into, and that vertex's level.
     final = graph.vertices.selectExpr("id", f"{_tagged(len(merges), 'id')} AS label")
@@ -63,6 +79,7 @@ def weak_components(edges: DataFrame | Graph) -> DataFrame:
     return _named_by_lowest_id(final.frame)
 
 
+@scratch_scope()
 def strong_components(edges: DataFrame | Graph) -> DataFrame:
     """(id, component, component_size) for groups whose members all have paths to one another."""
     graph = Graph.two_way(edges)
@@ -105,7 +122,7 @@ def _zones(two_way: Graph, pivot: DataFrame) -> Measured:
 
 
 def _strong_components(two_way: Graph, zones: Measured) -> DataFrame:
-    """Take out the core of `zones`, then split the rest until no edge is left.
+    """Take out the core of `zones` and trim, then split the rest until no edge is left.
 
     Members of one component have the same ancestors and descendants. So each vertex learns the
     lowest hash among either; if both are the same, it shares a component with that hash's owner.
@@ -113,7 +130,7 @@ def _strong_components(two_way: Graph, zones: Measured) -> DataFrame:
     """
     core = zones.where("zone = 'core'", zones.metrics["core"])
     groups = [core.frame.selectExpr("id", f"{_tagged(0, '0L')} AS label")]
-    graph = two_way.without(core)
+    graph = _trimmed(two_way.without(core))
     for attempt in itertools.count(1):
         if not graph.edge_count:
             break
@@ -129,7 +146,8 @@ def _strong_components(two_way: Graph, zones: Measured) -> DataFrame:
             "src_ancestor = dst_ancestor AND src_descendant = dst_descendant"
             " AND src_ancestor <> src_descendant"
         )
-        graph = Graph.two_way(undecided)
+        larger, graph = graph, Graph.two_way(undecided)
+        larger.release()
 
     labelled = two_way.vertices.join(union_all(groups), "id", "left")
     alone = _tagged(-1, "id")
@@ -137,6 +155,22 @@ def _strong_components(two_way: Graph, zones: Measured) -> DataFrame:
     return _named_by_lowest_id(labelled.frame)
 
 
+def _trimmed(two_way: Graph) -> Graph:
+    """Peel off the vertices that lack an in-edge or an out-edge, which are on no cycle."""
+    degrees = grouped(
+        two_way.frame,
+        "src",
+        ins="count_if(against AND src <> dst)",
+        outs="count_if(along AND src <> dst)",
+    )
+    state = degrees.selectExpr("src AS id", "ins", "outs", "least(ins, outs) = 0 AS changed")
+    with two_way.index() as index:
+        peeled = index.settle(state, _TRIM).where("least(ins, outs) = 0")
+    rest = two_way.without(peeled)
+    two_way.release()
+    return rest
+
+
 def _tagged(stage: int, value: str) -> str:
     """SQL for a label that cannot equal one from another stage."""
     return f"struct({stage} AS stage, {value} AS value)"

@@ -8,43 +8,51 @@ from hopspan.operators.degrees import link_degrees
 from hopspan.operators.graph import Graph
 from hopspan.plans.checkpoints import union_all
 from hopspan.plans.propagation import Rule, own
+from hopspan.plans.scratch import scratch_scope
 
-# How many consecutive values of k are peeled side by side.
-_BAND = 8
+# How many consecutive values of k are peeled side by side, at first and at most.
+_FIRST_BAND = 8
+_WIDEST_BAND = 32
 
 
+@scratch_scope()
 def core_numbers(edges: DataFrame | Graph) -> DataFrame:
     """(id, core_number): the greatest k such that the vertex is in a set of k-linked members.
 
     Direction is ignored. For a band of values of k at once, every vertex counts the neighbours
     that may still be in the k-core, and leaves it when there are fewer than k. Only a vertex that
     has just left sends anything. Those that outlast the band go on to the next one by themselves.
+    A band that peels off less than half the graph is followed by a wider one.
     """
     graph = Graph.undirected(edges)
     settled = [graph.vertices.limit(0).selectExpr("id", "0L AS core_number")]
+    band = _FIRST_BAND
     while graph.vertex_count:
         degrees = link_degrees(graph)
         floor = degrees.metrics["lowest"]
         state = degrees.frame.selectExpr(
             "id",
-            f"least(degree - {floor}, {_BAND}L) AS level",
-            f"{_BAND}L AS announced",
+            f"least(degree - {floor}, {band}L) AS level",
+            f"{band}L AS announced",
             "true AS changed",
-            *(f"degree - {floor + level} AS spare_{level}" for level in range(1, _BAND + 1)),
+            *(f"degree - {floor + level} AS spare_{level}" for level in range(1, band + 1)),
         )
         with graph.index() as index:
-            levels = index.settle(state, _peeling_rule())
-        peeled = levels.where(f"level < {_BAND}").select("id", f"{floor} + level AS core_number")
+            levels = index.settle(state, _peeling_rule(band))
+        peeled = levels.where(f"level < {band}").select("id", f"{floor} + level AS core_number")
         settled.append(peeled.frame)
-        graph = graph.without(peeled)
+        outer, graph = graph, graph.without(peeled)
+        outer.release()
+        if 2 * graph.size > outer.size:
+            band = min(2 * band, _WIDEST_BAND)
     return union_all(settled)
 
 
-def _peeling_rule() -> Rule:
+def _peeling_rule(band: int) -> Rule:
     """`spare_i` is how many more neighbours of level i or above a vertex has than level i needs."""
     spares = {
         f"spare_{i}": f"sum(if(own, spare_{i}, if(level < {i} AND announced >= {i}, -1L, 0L)))"
-        for i in range(1, _BAND + 1)
+        for i in range(1, band + 1)
     }
     level = " + ".join(f"bigint({spare} >= 0)" for spare in spares.values())
     merge = {"changed": f"{level} < {own('level')}", "announced": own("level"), "level": level}
