@@ -11,10 +11,10 @@ from hopspan.operators.resume import FOUND_VISITS, Continuation
 from hopspan.operators.search_state import state_edges, state_visits
 from hopspan.operators.traversal import shortest_hops
 from hopspan.plans.checkpoints import checkpoint
+from hopspan.plans.scratch import scratch_scope
 from hopspan.schemas import MAX_DEPTH, VISITS
-from hopspan.sources.folders import exists
-from hopspan.sources.results import write_histogram
-from hopspan.sources.stored import KeyedTable, VersionedFolder
+from hopspan.sources.results import finish_histogram
+from hopspan.sources.stored import KeyedTable, Lookup, VersionedFolder
 
 
 class SavedSearch:
@@ -52,6 +52,7 @@ class SavedSearch:
         if max_depth not in self._tables.versions():
             self._finish(state_visits(state), state_edges(state), max_depth, f"to-{max_depth}")
 
+    @scratch_scope()
     def _finish(self, saved: DataFrame, edges: DataFrame | Graph, max_depth: int, run: str) -> None:
         progress = VersionedFolder(self._spark, f"{self._folder}/progress/{run}", FOUND_VISITS)
         rest = Continuation(saved, max_depth)
@@ -66,11 +67,9 @@ def resume_search(state: DataFrame, folder: str) -> DataFrame:
 
     Run again with the same folder, it does only what is still missing.
     """
-    spark, histogram_path = state.sparkSession, f"{folder}/histogram"
-    saved = SavedSearch(spark, folder)
+    saved = SavedSearch(state.sparkSession, folder)
     saved.resume_state(state)
-    if not exists(spark, f"{histogram_path}/_SUCCESS"):
-        write_histogram(distance_histogram(saved.visits()), histogram_path)
+    finish_histogram(distance_histogram(saved.visits()), f"{folder}/histogram")
     return saved.visits()
 
 
@@ -78,7 +77,7 @@ class DistanceStore:
     """A stored table of visits that is kept equal to a fresh search while the graph changes."""
 
     def __init__(self, spark: SparkSession, folder: str, max_depth: int = MAX_DEPTH):
-        self._table = KeyedTable(spark, f"{folder}/distances", VISITS, ["source", "id"])
+        self._table = KeyedTable(spark, f"{folder}/distances", VISITS, ["source", "id"], ["id"])
         self._max_depth = max_depth
 
     def create(self, edges: DataFrame | Graph, sources: DataFrame) -> None:
@@ -86,13 +85,15 @@ class DistanceStore:
         if self._table.latest() < 0:
             self._table.create(shortest_hops(edges, sources, self._max_depth))
 
-    def refresh(self, edges: DataFrame, edits: DataFrame, version: int | None = None) -> DataFrame:
+    def refresh(
+        self, edges: DataFrame | Lookup, edits: DataFrame, version: int | None = None
+    ) -> DataFrame:
         """Merge in the effect of `edits` (src, dst, present), which led to the graph `edges`.
 
         Returns (source, id, old_distance, new_distance, change) for the visits that changed.
         """
         version = self._table.latest() + 1 if version is None else version
-        changes = distance_changes(self._table.read(before=version), edges, edits, self._max_depth)
+        changes = distance_changes(self._table.lookup(version), edges, edits, self._max_depth)
         changes = checkpoint(changes).frame
         rows = changes.withColumnRenamed("new_distance", "distance")
         self._table.merge(version, rows, delete_if="distance IS NULL")

@@ -12,7 +12,7 @@ from hopspan.schemas import EDGE_EVENTS, EDGES, require_integer
 from hopspan.sources.edge_text import parse_edge_lines
 from hopspan.sources.results import store
 from hopspan.sources.sequence_files import EdgeFiles
-from hopspan.sources.stored import KeyedTable, VersionedFolder
+from hopspan.sources.stored import AppendLog, KeyedTable, VersionedFolder
 
 
 def import_edge_files(files: EdgeFiles, folder: str) -> DataFrame:
@@ -57,9 +57,7 @@ class EdgeStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = KeyedTable(spark, f"{folder}/edges", self._SCHEMA, ["src", "dst"])
-        self._quarantine = VersionedFolder(
-            spark, f"{folder}/quarantine", f"{EDGE_EVENTS}, reason string"
-        )
+        self._quarantine = AppendLog(spark, f"{folder}/quarantine", f"{EDGE_EVENTS}, reason string")
 
     def create(self, edges: DataFrame) -> None:
         """Start from the distinct edges of `edges`, unless the table exists."""
@@ -73,7 +71,7 @@ class EdgeStore:
         Repeating a `version` with the same events changes nothing and returns the same rows.
         """
         version = max(self._table.latest(), 0) + 1 if version is None else version
-        self._quarantine.write_next(invalid_events(events))
+        self._quarantine.write(self._quarantine.latest() + 1, invalid_events(events))
         outcomes = checkpoint(last_events(events))
         stored = self._table.read(before=version, matching=outcomes.select("src", "dst"))
         stored = stored.selectExpr("src", "dst", "struct(* EXCEPT (src, dst)) AS old")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopspan.queries.common import FIXED_DENOM, edges_and_landmarks, graph_edges, output_folder
 from hopspan.sources.datasets import stream_table
-from hopspan.streaming.activity import HourlyActivity, ReciprocatedEdges
+from hopspan.streaming.activity import FirstAnswers, HourlyActivity, ReciprocatedEdges
 from hopspan.streaming.distances import LiveHopDistribution, PairEstimates
 from hopspan.streaming.ingest import EdgeIngest
 from hopspan.streaming.vertices import LiveDegrees, SourceDiscovery
@@ -34,6 +34,14 @@ def stream_reciprocated_edges(
     return ReciprocatedEdges(spark, output_folder(spark, output)).run(_events(spark, data_dir))
 
 
+def deduplicated_reciprocated_edges(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """For each addition of an often toggled edge, its first answer by the reverse within a week."""
+    events = stream_table(spark, data_dir, "toggle_events")
+    return FirstAnswers(spark, output_folder(spark, output)).run(events)
+
+
 def stream_live_degrees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every vertex's degrees, kept current while edges come and go."""
     job = LiveDegrees(spark, output_folder(spark, output))

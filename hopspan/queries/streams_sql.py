@@ -81,3 +81,19 @@ ways AS (
 SELECT request_id, CASE WHEN src = dst THEN 0 ELSE hops END AS upper_bound, via
 FROM pair_requests LEFT JOIN ways USING (request_id)""",
 )
+
+DEDUPLICATED_RECIPROCATED_EDGES = statement(
+    VALID_EVENTS.replace("edge_events", "toggle_events"),
+    """
+ordered AS (
+  SELECT *, {'time': epoch_us(event_time), 'id': event_id} AS event FROM adds WHERE src <> dst),
+answered AS (
+  SELECT *, if(src < dst, min(event) FILTER (src > dst) OVER later,
+                          min(event) FILTER (src < dst) OVER later) AS answer
+  FROM ordered
+  WINDOW later AS (PARTITION BY least(src, dst), greatest(src, dst) ORDER BY event DESC))""",
+    """
+SELECT event_id AS first_event_id, answer.id AS answer_event_id, src, dst,
+       answer.time - event.time AS wait_micros
+FROM answered WHERE wait_micros <= 168 * 3600000000""",
+)

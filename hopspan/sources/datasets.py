@@ -10,6 +10,7 @@ TABLE_SCHEMAS = {
     "edge_events": schemas.EDGE_EVENTS,
     "pair_requests": schemas.PAIR_REQUESTS,
     "search_state": schemas.SEARCH_STATE,
+    "toggle_events": schemas.EDGE_EVENTS,
 }
 _FILES_PER_BATCH = 1000
 

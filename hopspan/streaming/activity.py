@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hopspan.functions.aggregates import grouped
 from hopspan.functions.time import HOUR_MICROS, period_number, utc_hour
 from hopspan.operators.events import additions, valid_events
 from hopspan.plans.checkpoints import Measured, checkpoint
 from hopspan.plans.joins import balanced_join
+from hopspan.plans.ranking import numbered_within
 from hopspan.schemas import require_integer
-from hopspan.sources.stored import KeyedTable, VersionedFolder
+from hopspan.sources.stored import AppendLog, KeyedTable
 from hopspan.streaming.base import StreamJob
 
+WEEK_HOURS = 168
+
 
 class HourlyActivity(StreamJob):
     """Keeps a row per UTC hour of event time. A late event corrects the row of its own hour."""
@@ -24,7 +28,9 @@ class HourlyActivity(StreamJob):
         self._late_after_micros = late_after_seconds * 1_000_000
         schema = ", ".join(["hour_start timestamp", *(f"{name} bigint" for name in self._COUNTS)])
         self._hours = KeyedTable(spark, f"{folder}/hours", schema, ["hour_start"])
-        self._tails = VersionedFolder(spark, f"{folder}/tails", "hour_start timestamp, src bigint")
+        self._tails = AppendLog(
+            spark, f"{folder}/tails", "hour_start timestamp, src bigint", bucket_by=["hour_start"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = "unix_micros(logged_at) - unix_micros(event_time)"
@@ -47,7 +53,8 @@ class HourlyActivity(StreamJob):
                 late_events="count_if(is_late)",
             )
         )
-        known = self._tails.read(before=version).join(per_tail.for_join(), tail_key, "left_semi")
+        known = self._tails.read(before=version, near=per_tail.frame)
+        known = known.join(per_tail.for_join(), tail_key, "left_semi")
         known = known.selectExpr("*", "0L AS active_tails")
         increments = per_tail.frame.join(known, tail_key, "left").fillna({"active_tails": 1})
         self._tails.write(version, increments.where("active_tails = 1"))
@@ -62,26 +69,23 @@ class HourlyActivity(StreamJob):
         return self._hours.read()
 
 
-class ReciprocatedEdges(StreamJob):
-    """Appends each pair of an addition and a later addition of its reverse within `max_hours`.
-
-    A pair is written by the batch that delivers the second of its two events, whichever that is.
-    """
+class _AnswerJob(StreamJob):
+    """Keeps a log of additions by periods of `max_hours`, in which to find each one's reverse."""
 
     _PAIRS = (
         "first_event_id bigint, answer_event_id bigint, src bigint, dst bigint, wait_micros bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, max_hours: int = 168):
+    def __init__(self, spark: SparkSession, folder: str, max_hours: int):
         super().__init__(spark, folder)
         require_integer("max_hours", max_hours, 1)
         self._max_wait = max_hours * HOUR_MICROS
-        self._adds = VersionedFolder(
+        self._adds = AppendLog(
             spark,
             f"{folder}/additions",
             "src bigint, dst bigint, period bigint, micros bigint, event_id bigint",
+            bucket_by=["period"],
         )
-        self._pairs = VersionedFolder(spark, f"{folder}/pairs", self._PAIRS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         adds = additions(stream).where("src <> dst").dropDuplicates(["event_id"])
@@ -89,20 +93,31 @@ class ReciprocatedEdges(StreamJob):
         micros = "unix_micros(event_time) AS micros"
         return adds.selectExpr("src", "dst", period, micros, "event_id")
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def _log(self, batch: DataFrame, version: int) -> tuple[Measured, DataFrame]:
+        """Store a batch. Return it once for each period within reach, and the log near those."""
         arrived = checkpoint(batch)
         self._adds.write(version, arrived.frame)
-        # A partner lies in the same period of `max_hours` or in a neighbouring one.
-        wanted = arrived.frame.selectExpr(
-            "dst AS src",
-            "src AS dst",
-            "struct(micros, event_id) AS arrival",
-            "explode(sequence(period - 1, period + 1)) AS period",
-        )
-        stored = self._adds.read(before=version + 1, numbered=True).selectExpr(
-            "src", "dst", "period", "version", "struct(micros, event_id) AS partner"
-        )
-        met = balanced_join(stored, Measured(wanted, 3 * arrived.rows), ["src", "dst", "period"])
+        wanted = arrived.frame.withColumn("period", F.expr("explode(sequence(period - 1, period + 1))"))
+        stored = self._adds.read(before=version + 1, near=wanted, numbered=True)
+        return Measured(wanted, 3 * arrived.rows), stored
+
+
+class ReciprocatedEdges(_AnswerJob):
+    """Appends each pair of an addition and a later addition of its reverse within `max_hours`.
+
+    A pair is written by the batch that delivers the second of its two events, whichever that is.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_hours: int = WEEK_HOURS):
+        super().__init__(spark, folder, max_hours)
+        self._pairs = AppendLog(spark, f"{folder}/pairs", self._PAIRS)
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        wanted, stored = self._log(batch, version)
+        event = "struct(micros, event_id)"
+        wanted = wanted.select("dst AS src", "src AS dst", "period", f"{event} AS arrival")
+        stored = stored.selectExpr("src", "dst", "period", "version", f"{event} AS partner")
+        met = balanced_join(stored, wanted, ["src", "dst", "period"])
         # Two events of one batch find each other twice; only the later one reports the pair.
         pairs = met.where(f"version < {version} OR partner < arrival").selectExpr(
             "least(partner, arrival).event_id AS first_event_id",
@@ -115,3 +130,41 @@ class ReciprocatedEdges(StreamJob):
 
     def result(self) -> DataFrame:
         return self._pairs.read()
+
+
+class FirstAnswers(_AnswerJob):
+    """Keeps, for each addition, only the earliest addition of its reverse within `max_hours`.
+
+    An earlier answer that arrives late replaces the stored one. The work is linear in the events
+    of an edge, however often it is toggled.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_hours: int = WEEK_HOURS):
+        super().__init__(spark, folder, max_hours)
+        self._answers = KeyedTable(spark, f"{folder}/answers", self._PAIRS, ["first_event_id"])
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        wanted, stored = self._log(batch, version)
+        link, order = ["least(src, dst) AS low", "greatest(src, dst) AS high"], ["micros", "event_id"]
+        wanted, stored = wanted.select(*link, "period"), stored.selectExpr("*", *link)
+        adds = checkpoint(balanced_join(stored, checkpoint(wanted.frame.distinct()), wanted.frame.columns))
+        adds = checkpoint(numbered_within(adds, ["low", "high"], order, "on_link"))
+        adds = checkpoint(numbered_within(adds, ["src", "dst"], order, "on_edge"))
+
+        # The additions before one on its link, less those on its edge, number its next reverse.
+        firsts = adds.frame.selectExpr("*", "on_link - on_edge AS turn")
+        answers = adds.select(
+            "dst AS src", "src AS dst", "on_edge AS turn", "struct(micros, event_id, version) AS answer"
+        )
+        met = balanced_join(firsts, answers, ["src", "dst", "turn"])
+        changed = met.where(f"{version} IN (version, answer.version)").selectExpr(
+            "event_id AS first_event_id",
+            "answer.event_id AS answer_event_id",
+            "src",
+            "dst",
+            "answer.micros - micros AS wait_micros",
+        )
+        self._answers.merge(version, changed.where(f"wait_micros <= {self._max_wait}"))
+
+    def result(self) -> DataFrame:
+        return self._answers.read()

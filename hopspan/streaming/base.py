@@ -7,9 +7,23 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hopspan.plans.scratch import scratch_scope
+from hopspan.plans.sessions import with_settings
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK_STATE = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def triggered(stream: DataFrame, checkpoint_path: str, interval: str | None) -> DataStreamWriter:
-    """A writer that runs every `interval`, or without one works off what has arrived and stops."""
+    """A writer that runs every `interval`, or without one works off what has arrived and stops.
+
+    State grows with the stream, so it is kept in RocksDB unless the session names another store.
+    """
+    if stream.sparkSession.conf.get(_STATE_STORE, None) is None:
+        stream = with_settings(stream, _ON_DISK_STATE)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path)
     if interval:
         return writer.trigger(processingTime=interval)
@@ -45,10 +59,13 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or restart the job in the background."""
         writer = triggered(self.prepare(stream), f"{self.folder}/checkpoint", interval)
-        writer = writer.outputMode("update")
-        return writer.foreachBatch(lambda batch, number: self.apply(batch, number + 1)).start()
+        return writer.outputMode("update").foreachBatch(self._apply_batch).start()
 
     def run(self, stream: DataFrame) -> DataFrame:
         """Work off everything that has arrived, stop, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _apply_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.apply(batch, number + 1)

@@ -12,9 +12,10 @@ from hopspan.operators.distance_index import DistanceIndex
 from hopspan.operators.events import additions
 from hopspan.operators.graph import Graph, clean_edges
 from hopspan.operators.search import Search, Slots
-from hopspan.plans.checkpoints import Measured
+from hopspan.plans.checkpoints import Measured, checkpoint
+from hopspan.plans.scratch import scratch_scope
 from hopspan.schemas import EDGES, MAX_DEPTH
-from hopspan.sources.stored import KeyedTable, VersionedFolder
+from hopspan.sources.stored import AppendLog, KeyedTable, VersionedFolder
 from hopspan.streaming.base import StreamJob
 
 
@@ -27,7 +28,7 @@ class LiveHopDistribution(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_depth: int = MAX_DEPTH):
         super().__init__(spark, folder)
         self.distances = DistanceStore(spark, folder, max_depth)
-        self._edges = VersionedFolder(spark, f"{folder}/edges", EDGES)
+        self._edges = KeyedTable(spark, f"{folder}/edges", EDGES, ["src", "dst"], ["src"])
         self._histograms = KeyedTable(
             spark,
             f"{folder}/histograms",
@@ -37,7 +38,7 @@ class LiveHopDistribution(StreamJob):
 
     def create(self, edges: DataFrame, sources: DataFrame) -> LiveHopDistribution:
         """Store and search the starting graph, unless an earlier run has."""
-        self._edges.write(0, clean_edges(edges).distinct())
+        self._edges.create(clean_edges(edges).distinct())
         self.distances.create(self._edges.read(before=1), sources)
         counts = grouped(self.distances.visits(), "source", "distance", vertices="count(1)")
         self._histograms.create(counts)
@@ -47,9 +48,9 @@ class LiveHopDistribution(StreamJob):
         return additions(stream).select("src", "dst")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self._edges.write(version, batch.distinct())
-        added = self._edges.read(version, version + 1).selectExpr("*", "true AS present")
-        changes = self.distances.refresh(self._edges.read(before=version + 1), added, version)
+        added = checkpoint(batch.distinct()).frame.selectExpr("*", "true AS present")
+        self._edges.merge(version, added)
+        changes = self.distances.refresh(self._edges.lookup(before=version + 1), added, version)
         moves = changes.selectExpr(
             "source", "stack(2, old_distance, -1L, new_distance, 1L) AS (distance, vertices)"
         ).where("distance IS NOT NULL")
@@ -70,12 +71,16 @@ class PairEstimates(StreamJob):
             spark, f"{folder}/index/slots", "variant int, source bigint, lane bigint, flag bigint"
         )
         self._levels = VersionedFolder(
-            spark, f"{folder}/index/levels", "lane bigint, id bigint, distance bigint, bits bigint"
+            spark,
+            f"{folder}/index/levels",
+            "lane bigint, id bigint, distance bigint, bits bigint",
+            bucket_by=["id"],
         )
-        self._answers = VersionedFolder(
+        self._answers = AppendLog(
             spark, f"{folder}/answers", "request_id bigint, upper_bound bigint, via bigint"
         )
 
+    @scratch_scope()
     def create(
         self, edges: DataFrame, landmarks: DataFrame, max_depth: int = MAX_DEPTH
     ) -> PairEstimates:
@@ -87,12 +92,14 @@ class PairEstimates(StreamJob):
         return self
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self._answers.write(version, self._index.estimate(batch))
+        levels = self._levels.read(near=batch.selectExpr("stack(2, src, dst) AS id"))
+        index = DistanceIndex(Search(self._stored_slots, Measured(levels, self._levels.versions()[0].rows)))
+        self._answers.write(version, index.estimate(batch))
 
     def result(self) -> DataFrame:
         return self._answers.read()
 
     @cached_property
-    def _index(self) -> DistanceIndex:
-        slots, levels = self._slots.read_latest(), self._levels.read()
-        return DistanceIndex(Search(Slots(slots, slots.count()), Measured(levels, levels.count())))
+    def _stored_slots(self) -> Slots:
+        slots = self._slots.read_latest()
+        return Slots(slots, slots.count())

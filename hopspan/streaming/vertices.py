@@ -50,7 +50,7 @@ class SourceDiscovery(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, denom: int, seed: int = DEFAULT_SEED):
         super().__init__(spark, folder)
         self._is_source = is_sampled("id", denom, seed)
-        self._known = VersionedFolder(spark, f"{folder}/known", "id bigint")
+        self._known = VersionedFolder(spark, f"{folder}/known", "id bigint", bucket_by=["id"])
         schema = "id bigint, first_seen timestamp, is_source boolean"
         self._discovered = KeyedTable(spark, f"{folder}/discovered", schema, ["id"])
 
@@ -65,7 +65,7 @@ class SourceDiscovery(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         seen = checkpoint(batch)
-        known = self._known.read().join(seen.for_join(), "id", "left_semi")
+        known = self._known.read(near=seen.frame).join(seen.for_join(), "id", "left_semi")
         new = seen.frame.join(known, "id", "left_anti")
         self._discovered.merge(version, new.withColumn("is_source", self._is_source))
 

@@ -53,6 +53,8 @@ EVENTS = [
     (16, at(7), at(2204), "ADD", 1, 9),
 ]
 
+_TOGGLES = [(100 + n, at(n // 2 * 50), at(0), "add", *[(5, 6), (6, 5)][n % 5 < 2]) for n in range(20)]
+
 STATE = [
     (1, None, NO_DISTANCE, 0, [3, 2, 2]),
     (2, None, NO_DISTANCE, 0, [4, None]),
@@ -83,6 +85,7 @@ _PAIRS = [(1, 4), (1, 4), (4, 1), (0, HIGHEST_ID), (2, 2), (99, 99), (1, 99), (N
 ODD_TABLES = {
     "graph_edges": (schemas.EDGES, _EDGES + [(None, 1), (11, None), (None, None)]),
     "edge_events": (schemas.EDGE_EVENTS, EVENTS),
+    "toggle_events": (schemas.EDGE_EVENTS, EVENTS + _TOGGLES),
     "search_state": (schemas.SEARCH_STATE, STATE),
     "pair_requests": (
         schemas.PAIR_REQUESTS,

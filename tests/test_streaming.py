@@ -1,22 +1,27 @@
 """The streaming jobs under shuffled delivery, restarts and failures in the middle of a batch."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hopspan.operators import repair
+from hopspan.plans.sizing import LIMITS
 from hopspan.queries import streams, streams_sql
+from hopspan.sources import stored
 from hopspan.sources.datasets import stream_table
 from hopspan.sources.stored import KeyedTable
 from hopspan.streaming.activity import HourlyActivity
 from hopspan.streaming.ingest import EdgeIngest
 from tests.datasets import ODD_TABLES
-from tests.support import assert_rows, rows, run_sql, write_table
+from tests.support import assert_rows, rows, run_sql, scratch_tables, write_table
 
 STREAMED_TABLES = {
     "stream_edge_ingest": "edge_events",
     "stream_hourly_activity": "edge_events",
     "stream_reciprocated_edges": "edge_events",
+    "deduplicated_reciprocated_edges": "toggle_events",
     "stream_live_degrees": "edge_events",
     "stream_source_discovery": "edge_events",
     "stream_hop_distribution": "edge_events",
@@ -117,3 +122,26 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert_rows(job.result(), run_sql(feed.data, streams_sql.STREAM_HOURLY_ACTIVITY))
+
+
+@pytest.mark.parametrize("name", [name for name in STREAMED_TABLES if "ingest" not in name])
+def test_buckets_and_compaction_change_nothing(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(stored, "LIMITS", replace(LIMITS, max_task_rows=3))
+    monkeypatch.setattr(stored, "PARTS_PER_COMPACTION", 2)
+    monkeypatch.setattr(repair, "MAX_RELAXED_SHARE", 1)
+    feed, before = Feed(spark, tmp_path, name), scratch_tables(spark)
+    feed.deliver(0)
+    feed.deliver(1)
+    feed.run_and_check()
+    feed.deliver(2)
+    feed.run_and_check()
+    assert any(feed.output.glob("**/bucket=*")) and any(feed.output.glob("**/span=2"))
+    assert scratch_tables(spark) <= before
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    feed, before = Feed(spark, tmp_path, "stream_edge_ingest"), spark.conf.getAll
+    feed.deliver(0)
+    feed.run_and_check()
+    assert "RocksDBStateStoreProvider" in (feed.output / "checkpoint/events/offsets/0").read_text()
+    assert spark.conf.getAll == before
