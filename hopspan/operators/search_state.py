@@ -14,8 +14,10 @@ from hopspan.functions.aggregates import grouped
 from hopspan.functions.sampling import DEFAULT_SEED, denom_for, is_sampled
 from hopspan.operators.adjacency import adjacency, attach_neighbors
 from hopspan.operators.distribution import distance_histogram
+from hopspan.operators.graph import vertices
+from hopspan.operators.traversal import shortest_hops
 from hopspan.plans.checkpoints import checkpoint
-from hopspan.schemas import EXPANDED, FRONTIER, NO_DISTANCE, VERTEX_RECORD, require_denom
+from hopspan.schemas import EXPANDED, FRONTIER, MAX_DEPTH, NO_DISTANCE, VERTEX_RECORD
 
 _IS_VISIT = f"start_id IS NOT NULL AND distance <> {NO_DISTANCE}"
 _ON_FRONTIER = f"{_IS_VISIT} AND status = {FRONTIER}"
@@ -25,18 +27,15 @@ def initial_state(
     edges: DataFrame, denom: int | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A record for every vertex, and a started search for one vertex in `denom`."""
-    if denom is not None:
-        require_denom(denom)
-    lists = checkpoint(adjacency(edges))
-    sources = lists.frame.where(is_sampled("id", denom or denom_for(lists.rows), seed))
-    records = lists.frame.selectExpr(
+    is_source = is_sampled("id", denom_for(vertices(edges).count()) if denom is None else denom, seed)
+    statuses = F.when(is_source, F.lit([VERTEX_RECORD, FRONTIER])).otherwise(F.lit([VERTEX_RECORD]))
+    return adjacency(edges).withColumn("status", F.explode(statuses)).selectExpr(
         "id",
-        "bigint(NULL) AS start_id",
-        f"{NO_DISTANCE} AS distance",
-        f"{VERTEX_RECORD} AS status",
+        f"if(status = {FRONTIER}, id, NULL) AS start_id",
+        f"if(status = {FRONTIER}, 0, {NO_DISTANCE}) AS distance",
+        "status",
         "neighbors",
     )
-    return records.union(sources.selectExpr("id", "id", "0", str(FRONTIER), "neighbors"))
 
 
 def state_edges(state: DataFrame) -> DataFrame:
@@ -132,3 +131,36 @@ def audit_state(state: DataFrame) -> DataFrame:
         orphans="count_if(is_orphan)",
         missing="count_if(is_missing)",
     ).selectExpr("*", "has_start AND orphans = 0 AND missing = 0 AS sound")
+
+
+def repaired_state(state: DataFrame) -> DataFrame:
+    """The state as it would be had no record been lost: its vertex records, and true visits.
+
+    Each source with a saved visit is searched again, as deep as the deepest visit says that the
+    run had come. Every visit gets the list of its vertex record.
+    """
+    visits, records = state.where(_IS_VISIT), state.where("start_id IS NULL")
+    [deepest] = visits.selectExpr(f"max(bigint(distance) + if(status = {EXPANDED}, 1, 0))").first()
+    rounds = min(max(deepest or 0, 0), MAX_DEPTH)
+    found = shortest_hops(state_edges(state), visits.selectExpr("start_id AS id"), rounds)
+    found = found.selectExpr(
+        "id",
+        "source AS start_id",
+        "int(distance) AS distance",
+        f"if(distance = {rounds}, {FRONTIER}, {EXPANDED}) AS status",
+    )
+    return records.unionByName(attach_neighbors(found, records.select("id", "neighbors")))
+
+
+def state_repairs(saved: DataFrame, repaired: DataFrame) -> DataFrame:
+    """(source, id, change, distance, status) for each visit restored, dropped or corrected."""
+    old, new = (
+        state.where(_IS_VISIT).selectExpr(
+            "start_id AS source", "id", f"struct(distance, status) AS {name}"
+        )
+        for name, state in (("old", saved), ("new", repaired))
+    )
+    change = """CASE WHEN old IS NULL THEN 'restored' WHEN new IS NULL THEN 'dropped'
+                     ELSE 'corrected' END AS change"""
+    differing = old.join(new, ["source", "id"], "full").where("NOT old <=> new")
+    return differing.selectExpr("source", "id", change, "new.distance", "new.status")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hopspan.jobs import edge_tables
-from hopspan.operators import degrees, graph
+from hopspan.operators import degrees, graph, history
 from hopspan.operators.adjacency import adjacency_pages
 from hopspan.queries.common import graph_edges, output_folder, tables
 from hopspan.sources.datasets import read_table
+from hopspan.sources.results import store
 from hopspan.sources.sequence_files import decode_edge_files
 
 
@@ -35,6 +36,12 @@ def apply_edge_events(spark: SparkSession, data_dir: str, output: str | None = N
     return edge_tables.apply_edge_events(edges, events, output_folder(spark, output))
 
 
+def edge_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the periods in which each edge was present, to search the graph of any moment."""
+    periods = history.edge_history(*tables(spark, data_dir, "graph_edges", "edge_events"))
+    return store(periods, output_folder(spark, output))
+
+
 def vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id at either end of an edge."""
     return graph.vertices(graph_edges(spark, data_dir))

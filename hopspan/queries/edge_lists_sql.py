@@ -100,3 +100,22 @@ FROM edges e JOIN degrees tail ON tail.id = e.src JOIN degrees head ON head.id =
 LEFT JOIN edges back ON back.src = e.dst AND back.dst = e.src
 WHERE e.src <> e.dst""",
 )
+
+EDGE_HISTORY = statement(
+    GRAPH,
+    VALID_EVENTS,
+    """
+changes AS (
+  FROM (SELECT src, dst, event_time, event_id, op FROM valid_events
+        UNION ALL SELECT src, dst, NULL, NULL, 'add' FROM edges)
+  QUALIFY op <> lag(op, 1, 'remove') OVER (
+    PARTITION BY src, dst ORDER BY event_time NULLS FIRST, event_id))""",
+    """
+SELECT src, dst, (row_number() OVER edge + 1) // 2 AS period_no,
+       event_time AS valid_from, lead(event_time) OVER edge AS valid_to,
+       event_id AS opened_by, lead(event_id) OVER edge AS closed_by
+FROM changes
+WINDOW edge AS (PARTITION BY src, dst ORDER BY event_time NULLS FIRST, event_id)
+QUALIFY op = 'add'
+""",
+)

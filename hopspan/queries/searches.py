@@ -86,6 +86,14 @@ def audit_search_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_state.audit_state(_saved_state(spark, data_dir))
 
 
+def repair_search_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the saved state with its lost and wrong visits mended, and list every repair."""
+    saved = _saved_state(spark, data_dir)
+    repaired = search_state.repaired_state(saved)
+    stored = results.snapshot_state(repaired, output_folder(spark, output))
+    return search_state.state_repairs(saved, stored)
+
+
 def resume_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Finish every saved search to 20 hops; store the visits and their text histogram."""
     state = _saved_state(spark, data_dir)

@@ -142,3 +142,27 @@ SELECT source, id, was.distance AS old_distance, now.distance AS new_distance,
 FROM visits was FULL JOIN new_visits now USING (source, id)
 WHERE was.distance IS DISTINCT FROM now.distance""",
 )
+
+REPAIR_SEARCH_STATE = statement(
+    """
+saved AS (
+  SELECT start_id AS source, id, distance, status FROM search_state
+  WHERE start_id IS NOT NULL AND distance <> 2147483647),
+sources AS (SELECT DISTINCT source AS id FROM saved),
+edges AS MATERIALIZED (
+  FROM (SELECT id AS src, unnest(neighbors) AS dst FROM search_state WHERE start_id IS NULL)
+  WHERE dst IS NOT NULL)""",
+    searched(),
+    """
+done AS (SELECT least(20, greatest(0, max(distance + (status = 2)::INT))) AS rounds FROM saved),
+mended AS (
+  SELECT source, id, distance::INT AS distance, if(distance = rounds, 1, 2) AS status
+  FROM visits, done WHERE distance <= rounds)""",
+    """
+SELECT source, id,
+       CASE WHEN saved.status IS NULL THEN 'restored' WHEN mended.status IS NULL THEN 'dropped'
+            ELSE 'corrected' END AS change,
+       mended.distance, mended.status
+FROM saved FULL JOIN mended USING (source, id)
+WHERE (saved.distance, saved.status) IS DISTINCT FROM (mended.distance, mended.status)""",
+)

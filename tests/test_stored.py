@@ -1,22 +1,33 @@
 """Stored tables and the jobs that keep them, under reruns and stops."""
 
 import random
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hopspan.jobs.distance_tables import DistanceStore, SavedSearch, resume_search
 from hopspan.jobs.edge_tables import EdgeStore, compact_edges
-from hopspan.operators import repair, search_state
+from hopspan.operators import history, repair, search_state
 from hopspan.plans.checkpoints import checkpoint
 from hopspan.queries import edge_lists_sql
 from hopspan.queries.distances import ego_networks
 from hopspan.schemas import EDGE_EVENTS, EDGES, NO_DISTANCE, SEARCH_STATE, VISITS
 from hopspan.sources import stored
 from hopspan.sources.results import read_histogram, read_state, snapshot_state
-from hopspan.sources.stored import KeyedTable, VersionedFolder
+from hopspan.sources.stored import AppendLog, KeyedTable, VersionedFolder
 from tests import brute_force
-from tests.datasets import EVENTS, ODD_TABLES, write_odd_dataset
-from tests.support import LOWEST_ID, assert_rows, frame_of, messy_edges, rows, run_sql, write_table
+from tests.datasets import EVENTS, ODD_TABLES, STATE, write_odd_dataset
+from tests.support import (
+    LOWEST_ID,
+    assert_rows,
+    at,
+    frame_of,
+    messy_edges,
+    rows,
+    run_sql,
+    write_table,
+)
 
 CHAIN = [(v, v + 1) for v in range(25)] + [(2, 0), (4, 9), (9, 9)]
 
@@ -51,6 +62,56 @@ def test_a_keyed_table_keeps_its_history_across_snapshots(spark, edges_of, tmp_p
     assert_rows(table.read(matching=some), [row for row in history[-1].items() if row[0] < 3])
 
 
+def test_a_long_log_is_read_from_few_parts_and_only_near_the_keys(
+    spark, edges_of, tmp_path, as_if_huge, monkeypatch
+):
+    monkeypatch.setattr(stored, "PARTS_PER_COMPACTION", 3)
+    log = AppendLog(spark, str(tmp_path), EDGES, bucket_by=["src"])
+    records = [(key, version) for version in range(13) for key in range(80)]
+    for version in range(13):
+        log.write(version, edges_of(records[80 * version : 80 * version + 80]))
+
+    log = AppendLog(spark, str(tmp_path), EDGES, bucket_by=["src"])
+    assert rows(log.read()) == rows(records)
+    assert rows(log.read(2, 7)) == rows(records[160:560])
+    assert len({file.partition("/attempt=")[0] for file in log.read().inputFiles()}) == 3
+    near = rows(log.read(before=12, near=spark.range(1).selectExpr("5 AS src")))
+    assert {(5, version) for version in range(12)} <= set(near) and len(near) < len(records) / 4
+    assert rows(log.read(before=12, near=edges_of([]))) == []
+
+
+def test_versions_complete_without_the_writers_own_marker(spark, edges_of, tmp_path, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def write_unmarked(writer, path, **options):
+        write(writer, path, **options)
+        Path(path, "_SUCCESS").unlink()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_unmarked)
+    VersionedFolder(spark, str(tmp_path), EDGES).write(0, edges_of([(1, 2)]))
+    assert rows(VersionedFolder(spark, str(tmp_path), EDGES).read()) == [(1, 2)]
+
+
+def test_the_history_gives_the_graph_of_any_moment(spark, edges_of):
+    log = [(1, "remove"), (2, "remove"), (2, "add"), (2, "remove"), (3, "add"), (4, "add")]
+    events = [(n, at(hour), at(hour), op, 1, 2) for n, (hour, op) in enumerate(log)]
+    periods = history.edge_history(edges_of([(1, 2), (7, 7)]), frame_of(spark, events * 2, EDGE_EVENTS))
+    assert rows(periods) == [
+        (1, 2, 1, None, at(1), None, 0),
+        (1, 2, 2, at(2), at(2), 2, 3),
+        (1, 2, 3, at(3), None, 4, None),
+        (7, 7, 1, None, None, None, None),
+    ]
+    assert [history.edges_at(periods, at(hour)).count() for hour in range(4)] == [2, 1, 1, 2]
+
+
+def test_a_repaired_state_is_sound_and_needs_no_more_repair(spark):
+    repaired = checkpoint(search_state.repaired_state(frame_of(spark, STATE, SEARCH_STATE))).frame
+    assert rows(search_state.audit_state(repaired).where("NOT sound")) == []
+    assert rows(search_state.state_repairs(repaired, search_state.repaired_state(repaired))) == []
+    assert (3, 1, 1, 2, [3, 5]) in rows(repaired)
+
+
 def test_compacting_twice_doubles_nothing(spark, edges_of, tmp_path):
     edges = edges_of([(1, 2), (1, 2), (2, 1), (3, 3), (None, 1), (None, 1)])
     for _ in range(2):
@@ -150,7 +211,9 @@ def test_additions_are_reported_once(spark, edges_of, monkeypatch, any_size, rel
     )
 
 
-def test_resuming_twice_writes_one_histogram(spark, tmp_path):
+@pytest.mark.parametrize("leftover", [".", "histogram/_temporary", "histogram/_attempt-stopped"])
+def test_resuming_twice_writes_one_histogram(spark, tmp_path, leftover):
+    (tmp_path / leftover).mkdir(parents=True, exist_ok=True)
     records = [(1, None, NO_DISTANCE, 0, [2]), (2, None, NO_DISTANCE, 0, [3]), (1, 1, 0, 1, [2])]
     for _ in range(2):
         visits = resume_search(frame_of(spark, records, SEARCH_STATE), str(tmp_path))
