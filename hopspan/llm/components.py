@@ -43,17 +43,18 @@ def component_roots(links: DataFrame) -> Measured:
     then moves every link on to its root's root. A task gives a vertex at most one link, so no
     hub gathers its neighbours anywhere, and a chain halves with each pass.
     """
-    links = checkpoint(links.select("vertex", "root").mapInArrow(_contract_batches, LINKS))
+    links = checkpoint(links.select("vertex", "root").where("vertex <> root"))
     while True:
         partitions = partitions_for(links.frame.sparkSession, links.rows)
         if partitions == 1:
             return checkpoint(links.frame.coalesce(1).mapInArrow(_contract_partition, LINKS))
 
-        spread = links.frame.repartition(partitions, "vertex")
+        spread = links.frame.mapInArrow(_contract_batches, LINKS).repartition(partitions, "vertex")
         stars = checkpoint_table(spread.mapInArrow(_contract_partition, LINKS))
         parents = checkpoint(stars.frame.groupBy("vertex").agg(F.min("root")).toDF("root", "above"))
         jumped = stars.frame.join(parents.for_join(), "root", "left")
         jumped = checkpoint(jumped, moved="count(above)")
+        stars.release()
         links = jumped.select("vertex", "coalesce(above, root) AS root")
         if parents.rows == stars.rows and not jumped.metrics["moved"]:
             return links
