@@ -17,8 +17,9 @@ from hopspan.llm.queries import PACKING_VOCABULARY
 from hopspan.llm.substrings import remove_repeated_passages
 from hopspan.llm.token_ids import vocabulary_path
 from hopspan.llm.toxicity import score_toxicity, train_toxicity_model
-from hopspan.plans.checkpoints import checkpoint_table
+from hopspan.plans.scratch import Scratch, scratch_scope
 from hopspan.sources.datasets import read_table
+from hopspan.sources.results import store
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +66,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of the dataset in `sf_dir`."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpoint_table(stage(spark, docs, sf_dir)).frame
+    """Apply all stages to the `documents` in `sf_dir`, keeping two results at a time."""
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = Scratch(spark, name)
+        with scratch_scope():
+            docs = store(stage(spark, docs, sf_dir), f"{folder.path}/rows")
+        if previous:
+            previous.release()
+        previous = folder
     return docs
 
 
