@@ -24,7 +24,7 @@ def bits_between(start: str, stop: str) -> str:
 
 
 def with_set_bits(frame: DataFrame, mask: str, width: int = MASK_WIDTH) -> DataFrame:
-    """Repeat each row for every bit set among the low `width` of `mask`, with that bit as `flag`."""
+    """Repeat each row for every set bit, `flag`, among the low `width` bits of `mask`."""
     nibbles = frame.selectExpr("*", f"explode(sequence(0, {max(width - 1, 0)}, 4)) AS _shift")
     bits = f"explode(array({_NIBBLE_BITS})[int(shiftright({mask}, _shift) & 15)]) AS _bit"
     flag = "shiftleft(_bit, _shift) AS flag"

@@ -46,8 +46,8 @@ def vertex_coordinates(
     found = search(graph, _choose_anchors(graph, landmarks, min_anchors, seed), max_depth)
     # A small offset of its own keeps a vertex apart from others with the same distances.
     start = ", ".join(f"xxhash64({seed + axis}, id) / pow(2, 63)" for axis in range(dimensions))
-    described = _anchor_distances(graph, found, max_depth).selectExpr("*", f"array({start}) AS start")
-    described = checkpoint(described).frame
+    described = _anchor_distances(graph, found, max_depth)
+    described = checkpoint(described.selectExpr("*", f"array({start}) AS start")).frame
 
     # Bits are given out in order of id, so these rows form a symmetric matrix.
     among_anchors = sorted(described.where("array_min(distances) = 0").collect())
@@ -74,6 +74,5 @@ def _anchor_distances(graph: Graph, found: Search, max_depth: int) -> DataFrame:
     levels = found.levels.frame.unionByName(unreached)
     by_lane = grouped(levels, "id", "lane", hits="sum(bit_count(bits))", part=f"array({distances})")
     joined = "flatten(sort_array(collect_list(struct(lane, part))).part)"
-    return grouped(
-        by_lane, "id", anchors_reached="sum(hits)", distances=f"slice({joined}, 1, {found.slots.count})"
-    )
+    in_use = f"slice({joined}, 1, {found.slots.count})"
+    return grouped(by_lane, "id", anchors_reached="sum(hits)", distances=in_use)

@@ -36,9 +36,8 @@ _LOWEST_RELATIVES = Rule(
 )
 
 # A vertex is `changed` on the hop on which it has lost its last in-edge or its last out-edge.
-_INS, _OUTS = (
-    f"sum(if(own, {name}, -bigint({step})))" for name, step in [("ins", "along"), ("outs", "against")]
-)
+_INS = "sum(if(own, ins, -bigint(along)))"
+_OUTS = "sum(if(own, outs, -bigint(against)))"
 _TRIM = Rule(
     sends="changed",
     merge={

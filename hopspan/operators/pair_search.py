@@ -96,9 +96,8 @@ class _Balls:
             "id", "stack(2, true, out_degree, false, in_degree) AS (outward, fan_out)"
         )
         fans = Measured(fans, 2 * degrees.rows)
-        steps = two_way.edges.selectExpr(
-            "src AS tail", "dst AS id", "stack(2, along, true, against, false) AS (is_step, outward)"
-        )
+        directions = "stack(2, along, true, against, false) AS (is_step, outward)"
+        steps = two_way.edges.selectExpr("src AS tail", "dst AS id", directions)
         steps = balanced_join(steps.where("is_step").drop("is_step"), fans, ["id", "outward"])
         self._steps = checkpoint_table(steps).frame
 
@@ -148,9 +147,9 @@ class _Balls:
             "if(src_rows <= dst_rows, src, dst) AS origin",
             "if(src_rows <= dst_rows, src_radius, dst_radius) AS radius",
         )
-        probes = balanced_join(self._all(), probing, [*_BALL, "radius"]).selectExpr(
-            "src", "dst", "id", "radius AS near", "if(outward, dst, src) AS origin", "NOT outward AS outward"
-        )
+        other_ball = "if(outward, dst, src) AS origin", "NOT outward AS outward"
+        probes = balanced_join(self._all(), probing, [*_BALL, "radius"])
+        probes = probes.selectExpr("src", "dst", "id", "radius AS near", *other_ball)
         hits = balanced_join(self._all(), Measured(probes, pairs.metrics["probes"]), [*_BALL, "id"])
         met = grouped(hits, "src", "dst", hops="min(near + radius)")
         status = pairs.frame.join(met, ["src", "dst"], "left")

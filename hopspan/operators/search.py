@@ -64,7 +64,8 @@ class Slots:
         flags = with_set_bits(packed, "bits", min(self.count, MASK_WIDTH))
         marked = flags.join(broadcast_if_small(self.frame, self.count), ["lane", "flag"])
         columns = [*self.frame.columns, *packed.columns]
-        return marked.selectExpr(*(name for name in columns if name not in ("lane", "flag", "bits")))
+        kept = [name for name in columns if name not in ("lane", "flag", "bits")]
+        return marked.selectExpr(*kept)
 
 
 @dataclass(frozen=True)

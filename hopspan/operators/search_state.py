@@ -27,7 +27,8 @@ def initial_state(
     edges: DataFrame, denom: int | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A record for every vertex, and a started search for one vertex in `denom`."""
-    is_source = is_sampled("id", denom_for(vertices(edges).count()) if denom is None else denom, seed)
+    denom = denom_for(vertices(edges).count()) if denom is None else denom
+    is_source = is_sampled("id", denom, seed)
     statuses = F.when(is_source, F.lit([VERTEX_RECORD, FRONTIER])).otherwise(F.lit([VERTEX_RECORD]))
     return adjacency(edges).withColumn("status", F.explode(statuses)).selectExpr(
         "id",

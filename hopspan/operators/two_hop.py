@@ -121,7 +121,7 @@ class _MarkedGraph:
         return self.vertices.frame.select("feed").distinct()
 
     def sharing_several(self) -> DataFrame:
-        """(feed, audience, members): the lists that share two hubs or more, and the audience's size.
+        """(feed, audience, members): lists that share several hubs, and the audience's size.
 
         The last hub that they share is the first of neither, so the busiest hub of each list stays
         out of the join.

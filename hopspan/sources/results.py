@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hopspan.schemas import HISTOGRAM, SEARCH_STATE, VISITS
-from hopspan.sources.folders import as_pattern, mark_complete, matching_paths, publish, require_absent
+from hopspan.sources.folders import (
+    as_pattern,
+    mark_complete,
+    matching_paths,
+    publish,
+    require_absent,
+)
 
 
 def write_histogram(histogram: DataFrame, path: str) -> None:

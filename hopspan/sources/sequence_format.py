@@ -103,7 +103,7 @@ def decode_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             try:
                 yield from _decode(name, content.as_py())
             except Unreadable as fault:
-                yield pa.RecordBatch.from_pylist([{"file_name": name, "reason": str(fault)}], _BATCH)
+                yield _one_row(file_name=name, reason=str(fault))
 
 
 def _fault(content: bytes) -> str | None:
@@ -119,8 +119,7 @@ def _decode(name: str, content: bytes) -> Iterator[pa.RecordBatch]:
     header = read_header(content)
     parts = walk_records(content, header.size, header)
     if header.is_compressed:
-        staged = _as_text_line(content, header)
-        yield pa.RecordBatch.from_pylist([{"file_name": name, "staged": staged}], _BATCH)
+        yield _one_row(file_name=name, staged=_as_text_line(content, header))
     edges = np.concatenate([np.empty((0, 2), np.int64), *parts], dtype=np.int64)
     for offset in range(0, len(edges), _ROWS_PER_BATCH):
         src, dst = edges[offset : offset + _ROWS_PER_BATCH].T
@@ -128,6 +127,10 @@ def _decode(name: str, content: bytes) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.repeat(name, len(src)), src, dst, *unused], schema=_BATCH)
 
 
+def _one_row(**values: object) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([values], _BATCH)
+
+
 def _as_text_line(content: bytes, header: Header) -> bytes:
     """Bytes that are a file of the same records once a line feed follows them.
 

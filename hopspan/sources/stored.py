@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -236,12 +237,13 @@ class KeyedTable:
             return self._read(before, None)
         columns = matching.frame.columns
         near = matching.frame if set(self._bucket_by) <= set(columns) else None
-        return self._read(before, near, lambda rows: balanced_join(rows, matching, columns, "left_semi"))
+        pick = partial(balanced_join, right=matching, on=columns, how="left_semi")
+        return self._read(before, near, pick)
 
     def lookup(self, before: float = math.inf) -> Lookup:
         """The table as it was `before` a version, to be read by buckets."""
         snapshot = self._snapshots.versions().get(self._snapshots.latest(before))
-        return Lookup(lambda near: self._read(before, near), lambda: snapshot.rows if snapshot else 0)
+        return Lookup(partial(self._read, before), lambda: snapshot.rows if snapshot else 0)
 
     def _read(
         self,

@@ -97,7 +97,8 @@ class _AnswerJob(StreamJob):
         """Store a batch. Return it once for each period within reach, and the log near those."""
         arrived = checkpoint(batch)
         self._adds.write(version, arrived.frame)
-        wanted = arrived.frame.withColumn("period", F.expr("explode(sequence(period - 1, period + 1))"))
+        neighbouring = F.expr("explode(sequence(period - 1, period + 1))")
+        wanted = arrived.frame.withColumn("period", neighbouring)
         stored = self._adds.read(before=version + 1, near=wanted, numbered=True)
         return Measured(wanted, 3 * arrived.rows), stored
 
@@ -145,17 +146,17 @@ class FirstAnswers(_AnswerJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         wanted, stored = self._log(batch, version)
-        link, order = ["least(src, dst) AS low", "greatest(src, dst) AS high"], ["micros", "event_id"]
-        wanted, stored = wanted.select(*link, "period"), stored.selectExpr("*", *link)
-        adds = checkpoint(balanced_join(stored, checkpoint(wanted.frame.distinct()), wanted.frame.columns))
+        link = "least(src, dst) AS low", "greatest(src, dst) AS high"
+        wanted = checkpoint(wanted.frame.selectExpr(*link, "period").distinct())
+        near = balanced_join(stored.selectExpr("*", *link), wanted, ["low", "high", "period"])
+        adds, order = checkpoint(near), ["micros", "event_id"]
         adds = checkpoint(numbered_within(adds, ["low", "high"], order, "on_link"))
         adds = checkpoint(numbered_within(adds, ["src", "dst"], order, "on_edge"))
 
         # The additions before one on its link, less those on its edge, number its next reverse.
         firsts = adds.frame.selectExpr("*", "on_link - on_edge AS turn")
-        answers = adds.select(
-            "dst AS src", "src AS dst", "on_edge AS turn", "struct(micros, event_id, version) AS answer"
-        )
+        answer = "struct(micros, event_id, version) AS answer"
+        answers = adds.select("dst AS src", "src AS dst", "on_edge AS turn", answer)
         met = balanced_join(firsts, answers, ["src", "dst", "turn"])
         changed = met.where(f"{version} IN (version, answer.version)").selectExpr(
             "event_id AS first_event_id",

@@ -93,8 +93,8 @@ class PairEstimates(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         levels = self._levels.read(near=batch.selectExpr("stack(2, src, dst) AS id"))
-        index = DistanceIndex(Search(self._stored_slots, Measured(levels, self._levels.versions()[0].rows)))
-        self._answers.write(version, index.estimate(batch))
+        found = Search(self._stored_slots, Measured(levels, self._levels.versions()[0].rows))
+        self._answers.write(version, DistanceIndex(found).estimate(batch))
 
     def result(self) -> DataFrame:
         return self._answers.read()

@@ -53,7 +53,9 @@ EVENTS = [
     (16, at(7), at(2204), "ADD", 1, 9),
 ]
 
-_TOGGLES = [(100 + n, at(n // 2 * 50), at(0), "add", *[(5, 6), (6, 5)][n % 5 < 2]) for n in range(20)]
+_TOGGLES = [
+    (100 + n, at(n // 2 * 50), at(0), "add", *[(5, 6), (6, 5)][n % 5 < 2]) for n in range(20)
+]
 
 STATE = [
     (1, None, NO_DISTANCE, 0, [3, 2, 2]),

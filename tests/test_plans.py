@@ -82,7 +82,8 @@ def test_scratch_tables_are_freed(spark, edges_of):
     with scratch_scope():
         checkpoint_table(spark.range(3))
         assert len(scratch_tables(spark) - before) == 1
-    results = hopspan.hop_distribution(edges_of([(1, 2)]), 1), cores.core_numbers(edges_of([(1, 2)]))
+    edges = edges_of([(1, 2)])
+    results = hopspan.hop_distribution(edges, 1), cores.core_numbers(edges)
     assert scratch_tables(spark) <= before
     assert list(map(rows, results)) == [[(0, 2), (1, 1)], [(1, 1), (2, 1)]]
 
@@ -182,7 +183,8 @@ def test_late_hops_shuffle_only_their_frontier(
     edges = random_edges(7, 400, 2400) + [(v, 0) for v in range(1000, 1500)]
     edges += [(0, 500)] + [(v, head) for v in range(500, 516) for head in (v + 1, v - 480)]
     visits = hopspan.shortest_hops(edges_of(edges), ids_of(range(source_count)))
-    assert rows(visits) == rows(brute_force.visits(brute_force.successors(edges), range(source_count)))
+    graph = brute_force.successors(edges)
+    assert rows(visits) == rows(brute_force.visits(graph, range(source_count)))
     # Five hops together move fewer rows than the state of the core has.
     assert records_per_pass[-1] < 400 * math.ceil(source_count / 64) < records_per_pass[0] / 5
 

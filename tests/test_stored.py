@@ -95,7 +95,8 @@ def test_versions_complete_without_the_writers_own_marker(spark, edges_of, tmp_p
 def test_the_history_gives_the_graph_of_any_moment(spark, edges_of):
     log = [(1, "remove"), (2, "remove"), (2, "add"), (2, "remove"), (3, "add"), (4, "add")]
     events = [(n, at(hour), at(hour), op, 1, 2) for n, (hour, op) in enumerate(log)]
-    periods = history.edge_history(edges_of([(1, 2), (7, 7)]), frame_of(spark, events * 2, EDGE_EVENTS))
+    replayed = frame_of(spark, events * 2, EDGE_EVENTS)
+    periods = history.edge_history(edges_of([(1, 2), (7, 7)]), replayed)
     assert rows(periods) == [
         (1, 2, 1, None, at(1), None, 0),
         (1, 2, 2, at(2), at(2), 2, 3),
