@@ -54,8 +54,8 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of `size` positions lie in any of the half-open ranges, which may overlap."""
-    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(steps[:size]) > 0
+    opened, closed = (np.bincount(places, minlength=size)[:size] for places in (starts, ends))
+    return np.cumsum(opened - closed) > 0
 
 
 def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hopspan.llm.text import SLICE_BYTES, slices
 from hopspan.plans.checkpoints import broadcast_if_small, checkpoint
+from hopspan.plans.sessions import with_callers_settings, with_settings
 
 Model = TypeVar("Model")
 
@@ -65,6 +66,12 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     return frame.withColumns({name: F.col(held)[name] for name in names}).drop(held)
 
 
+def finished_step(frame: DataFrame) -> DataFrame:
+    """Checkpoint `frame` and free the shuffle files behind it at once, to keep disk use low."""
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    return with_callers_settings(checkpoint(with_settings(frame, cleanup)).frame)
+
+
 def with_total_before(
     frame: DataFrame, name: str, order: Sequence[Column], weight: Column
 ) -> tuple[DataFrame, int]:

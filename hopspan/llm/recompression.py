@@ -11,7 +11,6 @@ occur again, the symbol is made again at the same place among them.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +19,8 @@ from hopspan.llm.arrays import GOLDEN, mix
 from hopspan.llm.text import Words
 
 _RUN_MARK = np.uint64(0x52554E)
+# Shorter symbols recur by chance, so they would rule out few windows.
+_MIN_CORE_WORDS = 4
 
 
 class Symbols(NamedTuple):
@@ -35,49 +36,42 @@ class Symbols(NamedTuple):
         return Symbols(*(column[which] for column in self))
 
 
-def recompress(words: Words, min_words: int) -> Symbols:
-    """The symbols of all rounds that stand for at least `min_words` words, which is 2 or more.
-
-    No symbol spans two texts. A context does if the symbol depends on where its text ends.
-    """
-    nothing = np.zeros(0, np.int32)
-    found = [Symbols(words.hashes[:0], nothing, nothing, nothing, nothing)]
-    for made in _rounds(words):
-        found.append(made.take(np.flatnonzero(made.ends - made.starts >= min_words)))
-    return Symbols(*map(np.concatenate, zip(*found)))
-
-
-def window_cores(symbols: Symbols, word_count: int, window: int) -> np.ndarray:
-    """For the window from each word, the name of its *core*, or 0 if it has none.
+def window_cores(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The names of some symbols, and for the window from each word which is its *core*, or -1.
 
     The core is the longest symbol whose context lies in the window, the last one on a tie. That
-    depends on the window's words alone, so equal windows have equal cores.
+    depends on the window's words alone, so equal windows have cores of the same name.
     """
-    inner = symbols.take(np.flatnonzero(symbols.context_ends - symbols.context_starts <= window))
+    inner = _recompress(words, window)
     lengths = (inner.ends - inner.starts).astype(np.int64)
-    inner = inner.take(np.argsort(lengths * word_count + inner.starts))
+    inner = inner.take(np.argsort(lengths * len(words) + inner.starts))
     first, end = np.maximum(inner.context_ends - window, 0), inner.context_starts + 1
 
     # The windows that hold a context are two overlapping blocks of a power of two. Ranks are
     # entered for the widest blocks first, and handed down to both halves at each step.
-    best = np.zeros(word_count, np.int32)
+    best = np.zeros(len(words), np.int32)
     for block in (1 << power for power in reversed(range(window.bit_length()))):
         best[block:] = np.maximum(best[block:], best[:-block])
         fitting = np.flatnonzero((end - first) // block == 1)
         ranks = (fitting + 1).astype(np.int32)
         np.maximum.at(best, first[fitting], ranks)
         np.maximum.at(best, end[fitting] - block, ranks)
-    return np.append(np.uint64(0), inner.names)[best]
+    return inner.names, best.astype(np.int64) - 1
 
 
-def _rounds(words: Words) -> Iterator[Symbols]:
-    """The new symbols of each step, until every text is one symbol."""
-    level, texts = _Level(words), np.count_nonzero(words.counts)
+def _recompress(words: Words, window: int) -> Symbols:
+    """The symbols that could be cores, from as many rounds as leave a context within `window`.
+
+    No symbol spans two texts. A context does if the symbol depends on where its text ends.
+    """
+    nothing = np.zeros(0, np.int32)
+    level, found = _Level(words), [Symbols(words.hashes[:0], nothing, nothing, nothing, nothing)]
     for round_number in itertools.count(1):
-        if len(level.names) == texts:
-            return
-        yield level.name_runs()
-        yield level.name_pairs(round_number)
+        if not level.has_context_within(window):
+            return Symbols(*map(np.concatenate, zip(*found)))
+        for made in (level.name_runs(), level.name_pairs(round_number)):
+            fits = made.context_ends - made.context_starts <= window
+            found.append(made.take(np.flatnonzero(fits & (made.ends - made.starts >= _MIN_CORE_WORDS))))
 
 
 class _Level:
@@ -91,6 +85,9 @@ class _Level:
         self._follows = np.ones(len(words), bool)
         self._follows[words.bounds[:-1][words.counts > 0]] = False
 
+    def has_context_within(self, size: int) -> bool:
+        return bool((self._context_ends - self._context_starts <= size).any())
+
     def name_runs(self) -> Symbols:
         """Replace each run of equal symbols. Both neighbours decide where a run ends."""
         absorbed = self._follows.copy()
@@ -115,8 +112,8 @@ class _Level:
 
     def _neighbours_contexts(self) -> tuple[np.ndarray, np.ndarray]:
         """Where the context of the previous symbol starts, and where that of the next one ends."""
-        starts = np.append(np.int32(-1), self._context_starts[:-1])
-        return starts, np.append(self._context_ends[1:], self._bounds[-1] + 1)
+        starts = np.append(self._context_starts[0] - 1, self._context_starts[:-1])
+        return starts, np.append(self._context_ends[1:], self._context_ends[-1] + 1)
 
     def _join(self, absorbed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Join the `absorbed` symbols to those before them.

@@ -1,14 +1,14 @@
 """Removing every passage that occurs more than once in the corpus, found by recompression.
 
-Two counts over the whole corpus decide which windows of words are repeated:
+Equal windows of words have the same *core*: the highest symbol that recompression makes inside
+them. Two counts over the whole corpus then decide which windows are repeated:
 
-1. Symbols. Equal windows have equal cores, so a core that occurs once clears all its windows.
-   A long symbol that occurs twice proves all the windows inside it repeated.
-2. The windows still in doubt, by their own fingerprints. Of the texts that share a long symbol,
-   only one sends the windows inside it, for the sake of texts that share just a part of it.
+1. Cores. One that occurs once rules out all its windows. One that always stands among the same
+   words proves all its windows repeated.
+2. The windows still in doubt, mostly at the ends of repeats, by their own fingerprints.
 
-Both are plain aggregations that report back to one text per name. Nothing is joined on a name, so
-a passage that a third of all texts share costs one row per task.
+Both counts aggregate before they shuffle, so a passage that a third of all texts share costs them
+one row per task.
 """
 
 from __future__ import annotations
@@ -23,23 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopspan.llm.arrays import bounds_of, covered, run_bounds, segment_sums
-from hopspan.llm.frames import sliced_udf, spare_names, struct_of, with_fields
-from hopspan.llm.recompression import recompress, window_cores
+from hopspan.llm.frames import finished_step, sliced_udf, spare_names, struct_of, with_fields
+from hopspan.llm.recompression import window_cores
 from hopspan.llm.text import Words, binary_array, slices
+from hopspan.plans.checkpoints import checkpoint_table
 from hopspan.schemas import require_integer
 
 WINDOW = 35
 
-# Shorter symbols recur by chance, so they would clear few windows.
-_MIN_CORE_WORDS = 4
-# A symbol is long from this many windows' worth of words.
-_LONG_SYMBOL_WINDOWS = 2
 _SLICE_BYTES = 1 << 19
 
-# One occurrence of a name in the text `key`. Should it be the only one, the `clears` windows from
-# the word `first` are not repeated. `known` says that the sender has proof of another.
-_SIGHTINGS = "name bigint, check int, key bigint, first int, clears int, known boolean"
-
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add `n_words`, `n_removed` and `kept_text` to rows with `doc_id` and `text`.
@@ -51,111 +44,100 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
 
     A null text has no words and stays null, and a text shorter than `window` loses nothing. A
     repeated row is a repeat like any other. Ids may be null or shared. An empty table gives an
-    empty table. Passages are compared by 96-bit hashes.
+    empty table. Passages are compared by hashes of 96 bits or more.
     """
     require_integer("window", window, 1)
-    key, symbols, windows = spare_names(docs, "key", "symbols", "windows")
+    key, spans, singles = spare_names(docs, "key", "spans", "singles")
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    texts = keyed.select("text", F.col(key).alias("key"))
 
-    symbol_reports = _count(keyed.select("text", key), partial(_sight_symbols, window))
-    informed = keyed.join(symbol_reports.toDF(key, symbols), key, "left")
-    window_reports = _count(informed.select("text", key, symbols), partial(_sight_windows, window))
-    decided = informed.join(window_reports.toDF(key, windows), key, "left")
-
+    suspects = _suspect_spans(texts, window)
+    decided = keyed.join(suspects.toDF(key, spans), key, "left")
+    decided = decided.join(_single_windows(texts, suspects, window).toDF(key, singles), key, "left")
     outcome = sliced_udf(
         partial(_cut, window),
         "n_words bigint, n_removed bigint, kept_text string",
-        *map(F.col, ("text", symbols, windows)),
+        *map(F.col, ("text", spans, singles)),
     )
-    return with_fields(decided, outcome).drop(key, symbols, windows)
+    return with_fields(decided, outcome).drop(key, spans, singles)
 
 
-def _count(texts: DataFrame, sight: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
-    """(key, reports): each name is reported to the text with the lowest key that sent it.
+def _suspect_spans(texts: DataFrame, window: int) -> DataFrame:
+    """(key, spans): runs of `size` windows from `first` that are `proven` repeats or in doubt."""
+    schema = "core bigint, around bigint, key bigint, first int, size int"
+    stored = checkpoint_table(_map_slices(texts, partial(_list_cores, window), schema))
+    cored = stored.frame.where("core <> 0")
+    counts = cored.groupBy("core").agg(
+        F.expr("count(1) AS occurrences"), F.expr("min(around) = max(around) AS proven")
+    )
+    suspects = cored.join(counts.where("occurrences > 1"), "core")
+    coreless = stored.frame.where("core = 0").withColumn("proven", F.lit(False))
+    spans = suspects.unionByName(coreless, allowMissingColumns=True).groupBy("key")
+    spans = finished_step(spans.agg(F.expr("collect_list(struct(first, size, proven)) AS spans")))
+    stored.release()
+    return spans
+
+
+def _single_windows(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
+    """(key, singles): where those windows in doubt start that occur only once."""
+    doubts = suspects.selectExpr("key", "filter(spans, span -> NOT span.proven) AS spans")
+    doubted = texts.join(doubts.where("size(spans) > 0"), "key").select("text", "key", "spans")
+    schema = "fingerprint bigint, check int, key bigint, first int"
+    windows = _map_slices(doubted, partial(_list_windows, window), schema)
+    counts = windows.groupBy("fingerprint", "check").agg(
+        F.expr("count(1) AS occurrences"), F.expr("min(key) AS key"), F.expr("min(first) AS first")
+    )
+    return finished_step(counts.where("occurrences = 1").groupBy("key").agg(F.collect_list("first")))
 
-    A report clears windows, or says that the text holds a long symbol `alone`, or that it is the
-    one to speak for all who share it. A long symbol without a report is spoken for elsewhere.
-    """
 
-    def sight_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _map_slices(texts: DataFrame, kernel: Callable[..., dict], schema: str) -> DataFrame:
+    def apply_in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(0), _SLICE_BYTES):
-                yield from sight(*batch[part].columns)
+            for part in slices(batch["text"], _SLICE_BYTES):
+                yield pa.record_batch(kernel(*batch[part].columns))
 
-    names = texts.mapInArrow(sight_all, _SIGHTINGS).groupBy("name", "check").agg(
-        F.expr("count(1) = 1 AND NOT bool_or(known) AS alone"),
-        *(F.min(column).alias(column) for column in ("key", "first", "clears")),
-    )
-    report = "struct(first, clears, alone, if(clears = 0, name, 0L) AS symbol)"
-    return names.where("alone OR clears = 0").groupBy("key").agg(F.expr(f"collect_list({report})"))
-
-
-class _Parse:
-    """A batch of texts with its `windows`, their `cores`, and its `long` symbols."""
-
-    def __init__(self, texts: pa.Array, keys: pa.Array, window: int):
-        self.words, self._keys = Words(texts), keys.to_numpy()
-        long_words = _LONG_SYMBOL_WINDOWS * window
-        symbols = recompress(self.words, min(_MIN_CORE_WORDS, long_words))
-        self.long = symbols.take(np.flatnonzero(symbols.ends - symbols.starts >= long_words))
-        self.windows = self.words.windows(window)
-        self.cores = window_cores(symbols, len(self.words), window)
-
-    def sightings(
-        self, names: np.ndarray, checks: np.ndarray, places: np.ndarray, clears=0, known=False
-    ) -> pa.RecordBatch:
-        rows = self.words.rows[places]
-        columns = {
-            "name": names.view(np.int64),
-            "check": checks.astype(np.int32),
-            "key": self._keys[rows],
-            "first": (places - self.words.bounds[rows]).astype(np.int32),
-            "clears": np.full(len(names), clears, np.int32),
-            "known": np.full(len(names), known, bool),
-        }
-        return pa.record_batch(columns)
-
-
-def _sight_symbols(window: int, texts: pa.Array, keys: pa.Array) -> Iterator[pa.RecordBatch]:
-    parse = _Parse(texts, keys, window)
-    cores = np.zeros_like(parse.cores)
-    cores[parse.windows] = parse.cores[parse.windows]
-    runs = run_bounds(cores)
-    cored = np.flatnonzero(cores[runs[:-1]])
-    places = runs[cored]
-    yield parse.sightings(cores[places], np.zeros(len(places)), places, runs[cored + 1] - places)
-
-    long = parse.long
-    yield parse.sightings(long.names, parse.words.sequence_hashes(long.starts, long.ends), long.starts)
-
-
-def _sight_windows(
-    window: int, texts: pa.Array, keys: pa.Array, reports: pa.Array
-) -> Iterator[pa.RecordBatch]:
-    parse = _Parse(texts, keys, window)
-    words, long = parse.words, parse.long
-
-    def inside(chosen: np.ndarray) -> np.ndarray:
-        return covered(len(words), long.starts[chosen], long.ends[chosen] - window + 1)
-
-    rows, report = _unnest(reports)
-    held = long.names.view(np.int64) + words.rows[long.starts]
-    reported = report["symbol"] + rows
-    spoken_for = inside(~np.isin(held, reported[report["clears"] == 0]))
-    proven = inside(np.isin(held, reported[~report["alone"]]))
-
-    settled = spoken_for | _cleared(words, reports)
-    places = parse.windows[~settled[parse.windows]]
-    names = words.sequence_hashes(places, places + window)
-    yield parse.sightings(names, parse.cores[places], places, 1, proven[places])
-
-
-def _cut(window: int, texts: pa.Array, *all_reports: pa.Array) -> pa.StructArray:
-    """Remove the words of every window that no report clears."""
+    return texts.mapInArrow(apply_in_slices, schema)
+
+
+def _list_cores(window: int, texts: pa.Array, keys: pa.Array) -> dict[str, np.ndarray]:
+    """Each core with the span of its windows and a hash of their words; core 0 for having none."""
+    words = Words(texts)
+    starts = words.windows(window)
+    names, cores = window_cores(words, window)
+    # Windows without a core are grouped in unbroken runs, which get numbers past the symbols'.
+    cores, coreless = cores[starts], cores[starts] < 0
+    cores[coreless] = len(names) + np.cumsum(np.diff(starts[coreless], prepend=-1) > 1)
+    cores[coreless] += words.rows[starts[coreless]]
+
+    order = np.argsort(cores, kind="stable")
+    bounds = run_bounds(cores[order])
+    first, last = starts[order[bounds[:-1]]], starts[order[bounds[1:] - 1]]
+    return {
+        "core": np.append(names.view(np.int64), 0).take(cores[order[bounds[:-1]]], mode="clip"),
+        "around": words.sequence_hashes(first, last + window).view(np.int64),
+        **_addresses(words, keys, first),
+        "size": (last + 1 - first).astype(np.int32),
+    }
+
+
+def _list_windows(
+    window: int, texts: pa.Array, keys: pa.Array, spans: pa.Array
+) -> dict[str, np.ndarray]:
     words = Words(texts)
-    repeated = words.windows(window)
-    for reports in all_reports:
-        repeated = repeated[~_cleared(words, reports)[repeated]]
+    starts = _windows_in(words, spans, window)
+    sums = bounds_of(words.hashes.view(np.int64) >> 32)
+    return {
+        "fingerprint": words.sequence_hashes(starts, starts + window).view(np.int64),
+        "check": (sums[starts + window] - sums[starts]).astype(np.int32),
+        **_addresses(words, keys, starts),
+    }
+
+
+def _cut(window: int, texts: pa.Array, spans: pa.Array, singles: pa.Array) -> pa.StructArray:
+    """Remove the words of every suspect window that is not a single one."""
+    words = Words(texts)
+    single = _text_starts(words, singles) + singles.flatten().to_numpy()
+    repeated = np.setdiff1d(_windows_in(words, spans, window), single, assume_unique=True)
     removed = covered(len(words), repeated, repeated + window)
 
     # A text's bytes are its leading white space, each word with the space after it, and the line
@@ -174,16 +156,19 @@ def _cut(window: int, texts: pa.Array, *all_reports: pa.Array) -> pa.StructArray
     )
 
 
-def _unnest(reports: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The row of every report, and the reports' fields."""
-    counts = pc.list_value_length(reports).fill_null(0).to_numpy()
-    flat = reports.flatten()
-    fields = (field.to_numpy(zero_copy_only=False) for field in flat.flatten())
-    return np.repeat(np.arange(len(reports)), counts), dict(zip(flat.type.names, fields))
+def _addresses(words: Words, keys: pa.Array, places: np.ndarray) -> dict[str, np.ndarray]:
+    """The `key` of each word's text, and as `first` the word's number there."""
+    rows = words.rows[places]
+    return {"key": keys.to_numpy()[rows], "first": (places - words.bounds[rows]).astype(np.int32)}
+
+
+def _text_starts(words: Words, lists: pa.Array) -> np.ndarray:
+    """For each item of one list per text, the first word of that text."""
+    return np.repeat(words.bounds[:-1], pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
-def _cleared(words: Words, reports: pa.Array) -> np.ndarray:
-    rows, report = _unnest(reports)
-    starts = words.bounds[rows] + report["first"]
-    ends = np.minimum(starts + report["clears"], words.bounds[rows + 1])
-    return covered(len(words), np.minimum(starts, ends), ends)
+def _windows_in(words: Words, spans: pa.Array, window: int) -> np.ndarray:
+    """The first word of every window in `spans`, once."""
+    first, size = (field.to_numpy() for field in spans.flatten().flatten()[:2])
+    first, starts = first + _text_starts(words, spans), words.windows(window)
+    return starts[covered(len(words), first, first + size)[starts]]

@@ -18,7 +18,7 @@ from hopspan.llm.components import LINKS, component_roots
 from hopspan.llm.embeddings import similar_vector_groups
 from hopspan.llm.grid_order import SortedVectors
 from hopspan.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
-from hopspan.llm.recompression import recompress, window_cores
+from hopspan.llm.recompression import window_cores
 from hopspan.llm.substrings import remove_repeated_passages
 from hopspan.llm.text import Words
 from tests.llm.corpus import (
@@ -70,7 +70,8 @@ def test_equal_windows_have_equal_cores(alphabet):
         for start in rng.choices(range(600), k=300)
     ]
     words, flat = Words(pa.array(map(" ".join, texts), pa.string())), sum(texts, [])
-    cores, seen = window_cores(recompress(words, 4), len(words), 35), {}
+    names, symbols = window_cores(words, 35)
+    cores, seen = np.append(names, np.uint64(0))[symbols], {}
     for start in words.windows(35):
         assert seen.setdefault(tuple(flat[start : start + 35]), cores[start]) == cores[start]
     assert np.mean(cores[words.windows(35)] != 0) > 0.8
@@ -100,6 +101,9 @@ def test_repeated_passages_match_brute_force(spark, window):
     texts = [f"{prose(rng, rng.randrange(50))}\n{excerpt()}\t{excerpt()}" for _ in range(40)]
     texts += [" ".join(rng.choices(few, [20, 2, 1], k=300)) for _ in range(5)]
     texts += [f"{unit} " * count for unit, count in [("p", window), ("q", window + 1), ("r s t", 90)]]
+    for period in range(2, 40):
+        unit = invented_words(rng, period) * 40
+        texts += [" ".join(unit[: window + period - rng.randint(0, 1)]), f"{prose(rng, period)} " * 9]
     inner = prose(rng, 300)
     texts += [f"{inner} {prose(rng, 30_000)} {inner}", texts[0], texts[0], *ODD_TEXTS]
 
