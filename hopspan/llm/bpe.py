@@ -4,16 +4,14 @@ from __future__ import annotations
 
 import base64
 from heapq import heappop, heappush
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopspan.llm.frames import sliced_udf
+from hopspan.llm.frames import share_model, sliced_udf
 from hopspan.llm.text import binary_array, flat_bytes
 from hopspan.llm.token_ids import ID_BYTES, SLICE_BYTES, WordCache, pack_ids
 
@@ -41,8 +39,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     No token is special. A null text is empty and has no tokens, equal texts get equal ids, and
     an empty table gives an empty table. The time for a pre-token is about linear in its length.
     """
-    encoder = _Encoder(docs.sparkSession.sparkContext.broadcast(ranks))
-    ids = sliced_udf(encoder.encode_texts, "binary", F.col("text"), size=SLICE_BYTES)
+    shared = share_model(docs.sparkSession, _Encoder(ranks))
+    ids = sliced_udf(
+        lambda texts: shared.value.encode_texts(texts), "binary", F.col("text"), size=SLICE_BYTES
+    )
     return docs.withColumn("ids", ids).withColumn("n_tokens", F.expr(f"length(ids) DIV {ID_BYTES}"))
 
 
@@ -127,23 +127,19 @@ class RankQueueMerger:
 
 
 class _Encoder:
-    """What one task keeps between batches. It reaches the task empty."""
+    """What a worker keeps from one batch and task to the next."""
 
-    def __init__(self, ranks: Broadcast):
-        self._ranks, self._cache = ranks, WordCache()
-        self._merger: RankQueueMerger | None = None
+    def __init__(self, ranks: dict[bytes, int]):
+        self._merger, self._cache = RankQueueMerger(ranks), WordCache()
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
-        self._merger = self._merger or RankQueueMerger(self._ranks.value)
         return self._cache.encode_texts(texts, self._encode_words).cast(pa.binary())
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        split = regex.compile(SPLIT_PATTERN).findall
-        matches = [split(word.decode(errors="surrogateescape")) for word in words]
-        pieces = [piece.encode(errors="surrogateescape") for found in matches for piece in found]
-        # On its own a pre-token is a word of one pre-token, so both share the cache.
-        ids = iter(self._cache.look_up(pieces, self._encode_pieces))
-        return [b"".join(islice(ids, len(found))) for found in matches]
-
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        return [pack_ids(self._merger.merge(piece)) for piece in pieces]
+        split, merge, encoded = regex.compile(SPLIT_PATTERN).findall, self._merger.merge, []
+        for word in words:
+            ids = []
+            for piece in split(word.decode("utf-8", "surrogateescape")):
+                ids += merge(piece.encode("utf-8", "surrogateescape"))
+            encoded.append(pack_ids(ids))
+        return encoded

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
-from typing import Generic, TypeVar
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,18 +14,20 @@ from hopspan.llm.text import SLICE_BYTES, slices
 from hopspan.plans.checkpoints import broadcast_if_small, checkpoint
 from hopspan.plans.sessions import with_callers_settings, with_settings
 
-Model = TypeVar("Model")
 
+class _WithClass:
+    """Pickles as its value, but with the value's class included, as a task's function is."""
 
-class SharedModel(Generic[Model]):
-    """A broadcast of a bounded model that carries its class along, as a task's function does."""
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
 
-    def __init__(self, spark: SparkSession, model: Model):
-        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
 
-    @cached_property
-    def value(self) -> Model:
-        return cloudpickle.loads(self._pickled.value)
+
+def share_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size. Each worker loads it once, for all of its tasks."""
+    return spark.sparkContext.broadcast(_WithClass(model))
 
 
 def spare_names(frame: DataFrame, *wanted: str) -> list[str]:

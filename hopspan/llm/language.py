@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopspan.llm.arrays import counted, segment_numbers, segment_sums
-from hopspan.llm.frames import SharedModel, sliced_udf, struct_of, with_fields
+from hopspan.llm.frames import share_model, sliced_udf, struct_of, with_fields
 from hopspan.llm.text import Characters, slices
 from hopspan.plans.checkpoints import checkpoint
 
@@ -94,7 +94,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, a text without a letter, and any text under a model that saw no rows get `und`
     and 0. A tie goes to the language that sorts first. An empty table gives an empty table.
     """
-    shared = SharedModel(docs.sparkSession, model)
+    shared = share_model(docs.sparkSession, model)
     prediction = sliced_udf(
         lambda texts: shared.value.predict(texts),
         "lang_pred string, score double",

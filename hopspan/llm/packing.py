@@ -6,12 +6,11 @@ import os
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hopspan.llm.frames import sliced_udf, spare_names, with_total_before
+from hopspan.llm.frames import share_model, sliced_udf, spare_names, with_total_before
 from hopspan.llm.packing_plan import Placement, plan_packing
 from hopspan.llm.text import as_binary
 from hopspan.llm.token_ids import ID_BYTES, SLICE_BYTES, WordCache, pack_ids
@@ -38,12 +37,14 @@ def tokenize_pieces(
     of just `end_id`. Every row gets its pieces, also if its id is null or it is repeated.
 
     `by_word` is several times faster. Set it if the tokenizer starts afresh at each run of white
-    space, as word-end and byte-level BPE do.
+    space and at punctuation after a letter, as word-end and byte-level BPE do.
     """
     require_integer("capacity", capacity, 1)
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_bytes())
-    cutter = _Cutter(definition, capacity, end_id, by_word)
-    pieces = sliced_udf(cutter.pieces, "array<binary>", F.col("text"), size=SLICE_BYTES)
+    cutter = _Cutter(Path(tokenizer_path).read_bytes(), capacity, end_id, by_word)
+    shared = share_model(docs.sparkSession, cutter)
+    pieces = sliced_udf(
+        lambda texts: shared.value.pieces(texts), "array<binary>", F.col("text"), size=SLICE_BYTES
+    )
     cut = docs.select("doc_id", pieces.alias("pieces"))
     return cut.selectExpr("doc_id", "posexplode(pieces) AS (piece, ids)").selectExpr(
         "doc_id",
@@ -96,9 +97,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 class _Cutter:
-    """What one task keeps between batches. It reaches the task empty."""
+    """What a worker keeps from one batch and task to the next."""
 
-    def __init__(self, definition: Broadcast, capacity: int, end_id: int, by_word: bool):
+    def __init__(self, definition: bytes, capacity: int, end_id: int, by_word: bool):
         self._definition, self._end = definition, pack_ids([end_id])
         self._piece_bytes = capacity * ID_BYTES
         self._cache = WordCache() if by_word else None
@@ -125,7 +126,7 @@ class _Cutter:
     def _load(self) -> Tokenizer:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_buffer(self._definition.value)
+        tokenizer = Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from hopspan.llm.arrays import GOLDEN, counted, covered, segment_numbers, segment_sums
-from hopspan.llm.frames import SharedModel, sliced_udf, struct_of, with_fields
+from hopspan.llm.frames import share_model, sliced_udf, struct_of, with_fields
 from hopspan.llm.text import Characters, Words, as_binary, is_space, slices
 from hopspan.llm.training import PlattScale, labelled_sample
 
@@ -95,7 +95,7 @@ def assess_quality(
     A null text is empty: its counts are 0 and it fails. Equal texts get equal results, and an
     empty table gives an empty table.
     """
-    shared = SharedModel(docs.sparkSession, model)
+    shared = share_model(docs.sparkSession, model)
 
     def assess(texts: pa.Array) -> pa.StructArray:
         words, fitted = Words(texts), shared.value

@@ -1,7 +1,8 @@
 """Token ids as binary values, four little-endian bytes to an id, made one distinct word at a time.
 
-Tokenizers that never merge across the start of a run of white space give a text the ids of its
-words, each taken with the white space before it. Words repeat, so most need no tokenizer at all.
+Most tokenizers start afresh where a run of white space begins, and at punctuation after a letter.
+They give a text the ids of the *words* between those places. Words repeat, so most of them need no
+tokenizer at all.
 """
 
 from __future__ import annotations
@@ -13,17 +14,17 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 
-from hopspan.llm.text import binary_array, flat_bytes, is_space
+from hopspan.llm.text import binary_array, flat_bytes, hash_bytes, is_space
 
 ID_BYTES = 4
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 22
 
 EncodeAll = Callable[[list[bytes]], list[bytes]]
 
 # In UTF-8, all white space beyond ASCII has one of these as its last byte but one.
-_MAY_BE_SPACE = [0x80, 0x81, 0x9A, 0xC2]
-_CACHE_BYTES = 80 << 20
-_ENTRY_BYTES = 130
+_MAY_BE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
+_WORD_ENDINGS = b".,:;!?"
+_CACHE_BYTES = 64 << 20
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -36,43 +37,52 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 
 
 class WordCache:
-    """The packed ids of the words that one task has met, in bounded memory."""
+    """The packed ids of the words that a worker has met, by their hashes, in bounded memory."""
 
     def __init__(self) -> None:
-        self._ids: dict[bytes, bytes] = {}
-        self._size = 0
+        self._clear()
 
     def encode_texts(self, texts: pa.Array, encode_all: EncodeAll) -> pa.LargeBinaryArray:
         """The packed ids of each text, asking `encode_all` for the words not met before."""
-        if self._size > _CACHE_BYTES:
-            self._ids, self._size = {}, 0
+        if self._hashes.nbytes + self._entries.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._clear()
         data, bounds = flat_bytes(texts)
         cuts = _word_cuts(data, bounds)
         words = binary_array(data, cuts).dictionary_encode()
-        known = pa.array(self.look_up(words.dictionary.to_pylist(), encode_all), pa.large_binary())
+        known = self._look_up(words.dictionary, encode_all)
         ids, word_bounds = flat_bytes(known.take(words.indices))
         return binary_array(ids, word_bounds[np.searchsorted(cuts, bounds)])
 
-    def look_up(self, words: list[bytes], encode_all: EncodeAll) -> list[bytes]:
-        found = list(map(self._ids.get, words))
-        gaps = [place for place, ids in enumerate(found) if ids is None]
-        missing = list(dict.fromkeys(words[place] for place in gaps))
-        encoded = encode_all(missing)
-
-        entries = len(self._ids)
-        self._ids.update(zip(missing, encoded))
-        self._size += _ENTRY_BYTES * (len(self._ids) - entries)
-        self._size += sum(map(len, missing)) + sum(map(len, encoded))
-        for place in gaps:
-            found[place] = self._ids[words[place]]
-        return found
+    def _look_up(self, distinct: pa.Array, encode_all: EncodeAll) -> pa.LargeBinaryArray:
+        data, bounds = flat_bytes(distinct)
+        hashes = hash_bytes(data, bounds[:-1], bounds[1:])
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order], "right") - 1
+        entries = np.empty(len(order), np.int32)
+        entries[order] = np.where(self._hashes[places] == hashes[order], self._entries[places], -1)
+
+        is_new = entries[order] < 0
+        new, places = order[is_new], places[is_new] + 1
+        encoded = pa.array(encode_all(distinct.take(new).to_pylist()), pa.large_binary())
+        entries[new] = len(self._ids) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._entries = np.insert(self._entries, places, entries[new])
+        self._ids = pa.concat_arrays([self._ids, encoded])
+        return self._ids.take(entries)
+
+    def _clear(self) -> None:
+        # The hashes are sorted. The first stands for no word and ends every search.
+        self._hashes, self._entries = np.zeros(1, np.uint64), np.full(1, -1, np.int32)
+        self._ids = pa.array([], pa.large_binary())
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and every place where a run of white space is sure to start."""
+    """The bounds of the texts, and the places in them where a word is sure to end."""
     space = is_space(data)
-    starts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-    unsure = (data[starts - 1] >= 0x80) & np.isin(data[starts - 2], _MAY_BE_SPACE)
+    spaces = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    after_space = (data[spaces - 1] >= 0x80) & _MAY_BE_SPACE[data[spaces - 2]]
+    marks = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in _WORD_ENDINGS])) + 1
+    after_letter = (data[marks - 1] | 0x20) - np.uint8(ord("a")) < 26
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[starts[~unsure]] = is_cut[bounds] = True
+    is_cut[spaces[~after_space]] = is_cut[marks[after_letter]] = is_cut[bounds] = True
     return np.flatnonzero(is_cut)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hopspan.llm.arrays import covered, segment_sums
 from hopspan.llm.boosting import BoostedTrees
-from hopspan.llm.frames import SharedModel, sliced_udf, struct_of
+from hopspan.llm.frames import share_model, sliced_udf, struct_of
 from hopspan.llm.lexicon import (
     FOLDS,
     INSULTS,
@@ -94,7 +94,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     A score equal to `threshold` predicts 1. A null text scores like an empty one, whose features
     are all 0, and equal texts score the same. An empty table gives an empty table. No shuffle.
     """
-    shared = SharedModel(docs.sparkSession, model)
+    shared = share_model(docs.sparkSession, model)
     text = F.make_valid_utf8("text")
     score = sliced_udf(lambda texts: shared.value.score(texts), "double", text, size=SLICE_BYTES)
     scored = docs.withColumn("score", score)
