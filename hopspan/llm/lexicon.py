@@ -1,4 +1,4 @@
-"""Word lists for the toxicity model: a fixed one, and one of words and stems learned from labels."""
+"""Word lists for the toxicity model: a fixed one, and a learned one of words and stems."""
 
 from __future__ import annotations
 
@@ -38,6 +38,8 @@ _SURROUNDING_MARKS = "!\"#%&'()*,.:;<>?[]{|}¡«»¿‘’“”„…"
 # A word's stems are its first so many bytes.
 _STEM_BYTES = (4, 5, 6, 7, 8, 10)
 _CONFIDENCE_Z = 2.0
+# A stem that recurs in a text is better evidence, but no text counts as more uses than this.
+_USES_PER_TEXT = 3
 
 
 class Vocabulary:
@@ -68,7 +70,7 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Sorted term hashes, each with a cautious estimate of how often a text with it is toxic."""
+    """Term hashes, each with a cautious estimate of the share of its uses that are toxic."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -93,13 +95,13 @@ def learn_lexicons(sample: Measured, max_terms: int) -> tuple[Lexicon, list[Lexi
     Also gives, for each fold, the lexicon that the other folds support. Features from that one
     show a classifier how the lexicon does on texts that it has not seen.
     """
-    counts = sample.frame.mapInArrow(_count_terms, "term long, fold long, toxic long, texts long")
+    counts = sample.frame.mapInArrow(_count_terms, "term long, fold long, toxic long, uses long")
     prior = sample.metrics["positives"] / sample.rows
     floor = prior + (1 - prior) / 4
 
     def weight(left_out: int) -> Column:
-        toxic, texts = (F.expr(f"sum(if(fold = {left_out}, 0, {n}))") for n in ("toxic", "texts"))
-        share = _lower_bound(toxic, texts)
+        toxic, uses = (F.expr(f"sum(if(fold = {left_out}, 0, {n}))") for n in ("toxic", "uses"))
+        share = _lower_bound(toxic, uses)
         return F.when(share > floor, share).otherwise(0.0).alias(f"without_{left_out}")
 
     weighed = counts.groupBy("term").agg(*map(weight, range(FOLDS + 1)))
@@ -118,19 +120,22 @@ def _lower_bound(hits: Column, trials: Column) -> Column:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term and fold: in how many texts the term occurs, and in how many toxic ones."""
     for batch in batches:
         for part in slices(batch["text"], SLICE_BYTES):
-            vocabulary, labels = Vocabulary(batch["text"][part]), batch["label"][part].to_numpy()
-            entry_terms = vocabulary.terms()
-            terms, numbers = np.unique(entry_terms, return_inverse=True)
-            folds, cells, toxic = folds_of(vocabulary.words), [], []
-            for row in numbers.reshape(entry_terms.shape):
-                pairs, _ = counted(row[vocabulary.codes] * len(labels) + vocabulary.words.rows)
-                term, text = np.divmod(pairs, len(labels))
-                cells.append(term * FOLDS + folds[text])
-                toxic.append(cells[-1][labels[text] == 1])
-            seen, texts = counted(np.concatenate(cells))
-            hits = np.bincount(np.searchsorted(seen, np.concatenate(toxic)), minlength=len(seen))
-            found = {"term": terms[seen // FOLDS], "fold": seen % FOLDS, "toxic": hits, "texts": texts}
-            yield pa.record_batch(found).filter(found["term"] != 0)
+            yield _term_uses(Vocabulary(batch["text"][part]), batch["label"][part].to_numpy())
+
+
+def _term_uses(vocabulary: Vocabulary, labels: np.ndarray) -> pa.RecordBatch:
+    """For each term and fold: how often the term is used, and how often in toxic texts."""
+    entry_terms = vocabulary.terms()
+    terms, numbers = np.unique(entry_terms, return_inverse=True)
+    folds, cells, toxic = folds_of(vocabulary.words), [], []
+    for row in numbers.reshape(entry_terms.shape):
+        pairs, repeats = counted(row[vocabulary.codes] * len(labels) + vocabulary.words.rows)
+        term, text = np.divmod(np.repeat(pairs, np.minimum(repeats, _USES_PER_TEXT)), len(labels))
+        cells.append(term * FOLDS + folds[text])
+        toxic.append(cells[-1][labels[text] == 1])
+    seen, uses = counted(np.concatenate(cells))
+    hits = np.bincount(np.searchsorted(seen, np.concatenate(toxic)), minlength=len(seen))
+    found = {"term": terms[seen // FOLDS], "fold": seen % FOLDS, "toxic": hits, "uses": uses}
+    return pa.record_batch(found).filter(found["term"] != 0)
