@@ -85,11 +85,11 @@ class RankQueueMerger:
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one pre-token."""
-        rank_of, lengths, buckets, bitmap = self._ranks.get, self._lengths, self._buckets, self._bitmap
+        rank_of, lengths = self._ranks.get, self._lengths
         if (whole := rank_of(piece)) is not None:
             return [whole]
 
-        size, summary = len(piece), 0
+        size, buckets, bitmap, summary = len(piece), self._buckets, self._bitmap, 0
         # A position that starts no part links to `gone`, where no pair can end.
         gone = size + 1
         following, preceding = [*range(1, size + 2), gone], list(range(-1, size))

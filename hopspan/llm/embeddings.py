@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopspan.functions.aggregates import grouped
 from hopspan.llm.components import component_roots, lowest_connected, with_root
 from hopspan.llm.frames import with_total_before
 from hopspan.llm.grid_order import SortedVectors, epsilon_for, project, unit_vectors
@@ -84,7 +85,7 @@ def _principal_axes(vectors: DataFrame) -> np.ndarray:
 def _in_grid_order(
     vectors: DataFrame, axes: np.ndarray, threshold: float, block_rows: int
 ) -> DataFrame:
-    """Add each vector's `point` on the axes, its number in grid order, `vertex`, and its `block`."""
+    """Add each vector's `point` on the axes, its rank in grid order, `vertex`, and `block`."""
     to_points = F.arrow_udf(lambda batch: _points(axes, batch), "array<double>")
     placed = vectors.withColumn("point", to_points("embedding"))
     cells = F.transform("point", lambda x: F.floor(x / epsilon_for(threshold)).cast("int"))
@@ -94,23 +95,22 @@ def _in_grid_order(
 
 def _close_blocks(ordered: Measured, threshold: float, block_rows: int) -> DataFrame:
     """(a, b): the pairs of blocks a <= b whose boxes, and all boxes around them, are close."""
-    extents = ordered.frame.selectExpr("block", "posexplode(point) AS (axis, x)")
-    extents = extents.groupBy("block", "axis").agg(F.expr("min(x) AS low"), F.expr("max(x) AS high"))
-    extents = checkpoint(extents).frame
-    box = F.expr("sort_array(collect_list(struct(axis, low, high)))")
+    points = ordered.frame.selectExpr("block", "posexplode(point) AS (axis, x)")
+    extents = checkpoint(grouped(points, "block", "axis", low="min(x)", high="max(x)")).frame
     gaps = "zip_with(a_box, b_box, (p, q) -> greatest(p.low - q.high, q.low - p.high, 0D))"
-    close = f"aggregate({gaps}, 0D, (sum, gap) -> sum + gap * gap) <= {epsilon_for(threshold) ** 2}D"
+    close = f"sqrt(aggregate({gaps}, 0D, (sum, x) -> sum + x * x)) <= {epsilon_for(threshold)}D"
 
     width = 1
     while width * _FAN_OUT < math.ceil(ordered.rows / block_rows):
         width *= _FAN_OUT
     pairs = extents.sparkSession.range(1).selectExpr("id AS a", "id AS b")
     while width:
-        boxes = extents.groupBy(F.expr(f"block DIV {width} AS run"), "axis")
-        boxes = boxes.agg(F.expr("min(low) AS low"), F.expr("max(high) AS high")).groupBy("run").agg(box)
-        for side in "ab":
-            parts = f"explode(sequence({side} * {_FAN_OUT}, ({side} + 1) * {_FAN_OUT} - 1))"
-            pairs = pairs.withColumn(side, F.expr(parts)).join(boxes.toDF(side, f"{side}_box"), side)
+        runs = extents.selectExpr("*", f"block DIV {width} AS run")
+        sides = grouped(runs, "run", "axis", low="min(low)", high="max(high)")
+        boxes = grouped(sides, "run", box="sort_array(collect_list(struct(axis, low, high)))")
+        for run in "ab":
+            parts = F.expr(f"explode(sequence({run} * {_FAN_OUT}, ({run} + 1) * {_FAN_OUT} - 1))")
+            pairs = pairs.withColumn(run, parts).join(boxes.toDF(run, f"{run}_box"), run)
         pairs = checkpoint_table(pairs.where(f"a <= b AND {close}").select("a", "b")).frame
         width //= _FAN_OUT
     return pairs
@@ -119,7 +119,7 @@ def _close_blocks(ordered: Measured, threshold: float, block_rows: int) -> DataF
 def _summarise(rows: DataFrame, vertices: DataFrame, found: DataFrame) -> DataFrame:
     """Carry the links and components of the vertices back to the rows they stand for."""
     totals = found.groupBy("vertex").agg(F.sum("links").alias("links"))
-    vertices = vertices.select("vertex", "digest", "lowest_id", "copies").join(totals, "vertex", "left")
+    vertices = vertices.drop("embedding", "point", "block").join(totals, "vertex", "left")
     vertices = checkpoint(with_root(vertices, component_roots(found))).frame
     names = checkpoint(vertices.groupBy("root").agg(F.min("lowest_id").alias("name"))).frame
     return rows.join(vertices.join(names, "root"), "digest", "left").selectExpr(

@@ -92,7 +92,8 @@ def with_total_before(
         total="coalesce(sum(weight), 0)",
     )
     # Range bounds are sampled anew on each evaluation, so the ranges are stored before use.
-    ranged = stored.frame.repartitionByRange(*keys, "tie").withColumn("part", F.spark_partition_id())
+    ranged = stored.frame.repartitionByRange(*keys, "tie")
+    ranged = ranged.withColumn("part", F.spark_partition_id())
     ranged = checkpoint(ranged, parts="coalesce(max(part), 0) + 1")
 
     part_weights = ranged.frame.groupBy("part").agg(F.sum("weight").alias("weight"))

@@ -22,7 +22,7 @@ def epsilon_for(threshold: float) -> float:
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Each row times a power of two, which is exact, so that squares neither overflow nor vanish."""
+    """Each row times a power of two, which is exact, so that no norm overflows or vanishes."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
     return np.ldexp(vectors.astype(np.float64), -exponents)
 

@@ -52,9 +52,8 @@ class LanguageModel:
         rows = row_keys[segment_numbers(characters.bounds)]
         cells, counts = counted((_buckets(characters) | rows).ravel())
         buckets, bounds = (cells % _BUCKETS).astype(np.intp), np.searchsorted(cells, row_keys)
-        columns = [
-            segment_sums(row[buckets] * counts, bounds, np.float64) for row in self.log_probabilities
-        ]
+        terms = (row[buckets] * counts for row in self.log_probabilities)
+        columns = [segment_sums(values, bounds, np.float64) for values in terms]
         return np.column_stack(columns) + self.log_priors
 
 

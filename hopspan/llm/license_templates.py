@@ -8,7 +8,12 @@ NAMES = {
     "apache": ["Apache License, Version 2.0", "Apache License", "Apache-2.0"],
     "bsd": ["BSD License", "BSD-style license", "BSD-2-Clause", "BSD-3-Clause"],
     "cc-by": ["Creative Commons Attribution 4.0 International", "CC BY 4.0", "CC BY 3.0"],
-    "cc-by-nc": ["Creative Commons Attribution-NonCommercial", "CC BY-NC 4.0", "CC BY-NC-SA", "CC BY-NC-ND"],
+    "cc-by-nc": [
+        "Creative Commons Attribution-NonCommercial",
+        "CC BY-NC 4.0",
+        "CC BY-NC-SA",
+        "CC BY-NC-ND",
+    ],
     "cc-by-nd": ["Creative Commons Attribution-NoDerivatives", "CC BY-ND 4.0", "CC BY-ND"],
     "cc-by-sa": ["Creative Commons Attribution-ShareAlike", "CC BY-SA 4.0", "CC BY-SA"],
     "gpl": ["GNU General Public License", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3"],

@@ -107,7 +107,8 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_probability: float =
     def finding(paragraph: Column, logits: Column) -> Column:
         named = F.slice(logits, 1, len(model.families))
         best = F.array_max(named)
-        known = 1 / (1 + F.exp(-model.known.slope * _known_margin(logits, model) - model.known.shift))
+        log_odds = model.known.slope * _known_margin(logits, model) + model.known.shift
+        known = 1 / (1 + F.exp(-log_odds))
         family = F.get(F.lit(model.families), F.array_position(named, best).cast("int") - 1)
         return (
             paragraph.withField("known", known)

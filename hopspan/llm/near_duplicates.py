@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopspan.functions.aggregates import grouped
 from hopspan.llm.chosen_path import candidate_groups
 from hopspan.llm.components import LINKS, component_roots, star_links, with_root
 from hopspan.llm.frames import sliced_udf, spare_names
@@ -85,14 +86,13 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows = texts.select("identity", sketches.alias("sketch")).select("identity", "sketch.*")
     rows = checkpoint_table(rows).frame
 
-    alike = [F.first(name).alias(name) for name in ("n_shingles", "signature", "bits")]
-    sets = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("identity").alias("identity"), *alike)
+    alike = {name: f"first({name})" for name in ("n_shingles", "signature", "bits")}
+    sets = grouped(rows.where("n_shingles > 0"), "digest", identity="min(identity)", **alike)
     sets = checkpoint_table(sets.withColumn("vertex", F.monotonically_increasing_id()))
 
     groups = candidate_groups(sets, similarity.threshold, similarity.recall, similarity.leaf_size)
-    members = checkpoint(_comparison_groups(groups, similarity).join(sets.frame, "vertex").select(
-        "group", "vertex", "identity", "n_shingles"
-    ))
+    members = _comparison_groups(groups, similarity).join(sets.frame, "vertex")
+    members = checkpoint(members.select("group", "vertex", "identity", "n_shingles"))
     roots = _confirm(members.frame, _texts_of(members, texts), similarity)
 
     rooted = checkpoint(with_root(sets.frame.select("vertex", "digest", "identity"), roots)).frame
@@ -139,7 +139,8 @@ def _confirm(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Me
     dealt = members.join(split.for_join(), "group", "left").fillna({"blocks": 1})
     dealt = dealt.withColumn("block", F.expr("pmod(xxhash64(vertex), blocks)"))
     ring = "explode(array_distinct(array(block, (block + 1) % blocks))) AS cell"
-    roots = component_roots(_links_within(dealt.selectExpr("group", "vertex", ring), texts, similarity))
+    cells = dealt.selectExpr("group", "vertex", ring)
+    roots = component_roots(_links_within(cells, texts, similarity))
     if not split.rows:
         return roots
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -117,8 +118,8 @@ class _Cutter:
     def _encode_all(self, texts: list[bytes]) -> list[bytes]:
         self._tokenizer = self._tokenizer or self._load()
         encoded = []
-        for start in range(0, len(texts), _STRINGS_PER_CALL):
-            strings = [raw.decode(errors="replace") for raw in texts[start : start + _STRINGS_PER_CALL]]
+        for some in batched(texts, _STRINGS_PER_CALL):
+            strings = [raw.decode(errors="replace") for raw in some]
             results = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             encoded += [pack_ids(result.ids) for result in results]
         return encoded

@@ -1,4 +1,4 @@
-"""Quality filtering: fixed rules, then logistic regression over hashed word and character n-grams."""
+"""Quality: fixed rules, then logistic regression over hashed word and character n-grams."""
 
 from __future__ import annotations
 
@@ -150,7 +150,8 @@ def _hashed_grams(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray
         hashes, bounds = words.shingles(size)
         kinds.append(((hashes >> np.uint64(64 - _BITS)).astype(np.uint32), bounds))
     characters = Characters(texts)
-    kinds += [(characters.gram_buckets(size, _BITS), characters.bounds) for size in _CHARACTER_GRAMS]
+    for size in _CHARACTER_GRAMS:
+        kinds.append((characters.gram_buckets(size, _BITS), characters.bounds))
 
     keys = [
         row_keys[segment_numbers(bounds)] + buckets + np.uint32(kind << _BITS)

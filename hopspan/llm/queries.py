@@ -37,7 +37,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens."""
     vocabulary = vocabulary_path(PACKING_VOCABULARY, tokenizer_dir)
     pieces = tokenize_pieces(_documents(spark, data_dir), vocabulary, by_word=True)
@@ -58,7 +60,8 @@ def token_round_trip(
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in repeated passages, and a digest of the others."""
     cut = remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
-    joined = F.trim(F.regexp_replace("kept_text", r" [\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*", " "))
+    more_than_a_space = r" [\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
+    joined = F.trim(F.regexp_replace("kept_text", more_than_a_space, " "))
     digest = F.sha2(F.coalesce(joined, F.lit("")), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
 

@@ -23,7 +23,8 @@ WITH texts AS (
     WINDOW behind AS (PARTITION BY number ORDER BY place ROWS BETWEEN 34 PRECEDING AND CURRENT ROW)
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM texts LEFT JOIN judged USING (number)
 GROUP BY number, doc_id
 """

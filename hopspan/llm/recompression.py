@@ -71,7 +71,8 @@ def _recompress(words: Words, window: int) -> Symbols:
             return Symbols(*map(np.concatenate, zip(*found)))
         for made in (level.name_runs(), level.name_pairs(round_number)):
             fits = made.context_ends - made.context_starts <= window
-            found.append(made.take(np.flatnonzero(fits & (made.ends - made.starts >= _MIN_CORE_WORDS))))
+            is_long = made.ends - made.starts >= _MIN_CORE_WORDS
+            found.append(made.take(np.flatnonzero(fits & is_long)))
 
 
 class _Level:

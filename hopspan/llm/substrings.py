@@ -87,7 +87,8 @@ def _single_windows(texts: DataFrame, suspects: DataFrame, window: int) -> DataF
     counts = windows.groupBy("fingerprint", "check").agg(
         F.expr("count(1) AS occurrences"), F.expr("min(key) AS key"), F.expr("min(first) AS first")
     )
-    return finished_step(counts.where("occurrences = 1").groupBy("key").agg(F.collect_list("first")))
+    singles = counts.where("occurrences = 1")
+    return finished_step(singles.groupBy("key").agg(F.collect_list("first")))
 
 
 def _map_slices(texts: DataFrame, kernel: Callable[..., dict], schema: str) -> DataFrame:

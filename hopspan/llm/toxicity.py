@@ -102,7 +102,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
 
 def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
-    """A row for each text: lexicon hits and densities, how they are aimed, and how it is written."""
+    """A row per text: lexicon hits and densities, how they are aimed, and how it is written."""
     vocabulary = Vocabulary(texts)
     words = vocabulary.words
 
@@ -167,7 +167,7 @@ def _strongest(words: Words, weights: np.ndarray) -> np.ndarray:
 def _held_out_features(texts: pa.Array, by_fold: list[Lexicon]) -> pa.StructArray:
     """Each text's fold, and its features under the lexicon that was learned without that fold."""
     folds = folds_of(Words(texts))
-    parts = [dense_features(texts.filter(folds == fold), by_fold[fold]) for fold in np.unique(folds)]
+    parts = [dense_features(texts.filter(folds == k), by_fold[k]) for k in np.unique(folds)]
     table = np.concatenate(parts)[np.argsort(np.argsort(folds, kind="stable"))]
     rows = pa.FixedSizeListArray.from_arrays(table.ravel(), table.shape[1])
     return struct_of(fold=folds, features=rows.cast(pa.list_(pa.float64())))

@@ -18,25 +18,27 @@ ODD_TEXTS = [
     " \t\r\n",
     "one",
     "12 34 !?",
-    "no break here \x1c or\x00 here\u0085 \n",
-    "Ünïcödé İstanbul ΟΔΟΣ 漢字 かな 🙂🙂 é ́x",
+    "no\u00a0break\u2003here \x1c or\x00 here\u0085 \n",
+    "Ünïcödé İstanbul ΟΔΟΣ 漢字 かな 🙂🙂 e\u0301 \u0301x",
     "x" * 5000,
     "same line\nsame line\n\n \n \nsame line\r\nsame line",
 ]
 
 # Names that operators use for their own columns, and names that need quoting.
-CLASHING = ["_fields", "_key", "_item", "_rank", "_identity", "row", "count", "weight", "a.b", "c d"]
+CLASHING = [*"_fields _key _item _rank _identity row count weight".split(), "a.b", "c d"]
+
+LETTERS = "abcdefghiklmnoprstu"
 
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def invented_words(rng: random.Random, count: int, letters: str = "abcdefghiklmnoprstu") -> list[str]:
+def invented_words(rng: random.Random, count: int, letters: str = LETTERS) -> list[str]:
     return ["".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(count)]
 
 
-def prose(rng: random.Random, count: int, letters: str = "abcdefghiklmnoprstu") -> str:
+def prose(rng: random.Random, count: int, letters: str = LETTERS) -> str:
     return " ".join(invented_words(rng, count, letters))
 
 

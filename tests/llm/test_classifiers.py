@@ -35,7 +35,7 @@ ALPHABETS = {"aa": "aeilnrst", "bb": "aeikmouv", "el": "αεικνοστ"}
 
 def test_languages_are_learned_and_odd_texts_are_undetermined(spark):
     rng = random.Random(1)
-    rows = [(prose(rng, 40, letters), lang) for lang, letters in ALPHABETS.items() for _ in range(20)]
+    rows = [(prose(rng, 40, letters), lang) for lang, letters in [*ALPHABETS.items()] * 20]
     rows += [(None, "aa"), ("unlabelled", None), rows[0]]
     model = train_language_model(frame_of(spark, rows, "text string, lang string"))
     assert model.languages == ("aa", "bb", "el")
@@ -44,7 +44,8 @@ def test_languages_are_learned_and_odd_texts_are_undetermined(spark):
     # The start of the last text is in another language than the rest of it.
     long_text = prose(rng, 2000, ALPHABETS["aa"]) + " " + prose(rng, 100_000, ALPHABETS["bb"])
     texts = [prose(rng, 8, letters).upper() for letters in ALPHABETS.values()] + [long_text]
-    found = by_id(identify_language(with_clashing_columns(docs_of(spark, texts + ODD_TEXTS)), model))
+    docs = with_clashing_columns(docs_of(spark, texts + ODD_TEXTS))
+    found = by_id(identify_language(docs, model))
     assert [row.lang_pred for row in found[:4]] == ["aa", "bb", "el", "bb"]
     for row in found:
         has_letter = any(map(str.isalpha, row.text or ""))
@@ -83,7 +84,8 @@ def test_scales_recover_true_probabilities():
 
     rng = np.random.default_rng(0)
     margins = rng.normal(0, 2, 20_000)
-    fitted = PlattScale.fit(margins, (rng.random(20_000) < PlattScale(0.5, -1)(margins)).astype(int))
+    labels = rng.random(20_000) < PlattScale(0.5, -1)(margins)
+    fitted = PlattScale.fit(margins, labels.astype(int))
     assert (fitted.slope, fitted.shift) == pytest.approx((0.5, -1), abs=0.06)
 
 
@@ -138,7 +140,7 @@ def measures(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     counts = Counter(windows)
-    repeats = len({i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(5)})
+    repeats = len({i + k for i, run in enumerate(windows) if counts[run] > 1 for k in range(5)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -149,7 +151,8 @@ def test_quality_measures_match_brute_force(spark):
     texts = ["".join(rng.choices(["a ", "b ", "é#", "\n", "<\t"], k=n)) for n in range(0, 200, 4)]
     # Exactly a fifth of the words are repeated, and then slightly more.
     texts += [f"a b c d e {prose(rng, count)} a b c d e" for count in (40, 39)]
-    texts += [prose(rng, 9), prose(rng, 10), prose(rng, 80_000) + " a b c d e" * 2, texts[5], *ODD_TEXTS]
+    texts += [prose(rng, 9), prose(rng, 10), prose(rng, 80_000) + " a b c d e" * 2]
+    texts += [texts[5], *ODD_TEXTS]
     docs = with_clashing_columns(docs_of(spark, texts))
     unlabelled = train_quality_model(docs, frame_of(spark, [], "doc_id bigint, quality int"))
 

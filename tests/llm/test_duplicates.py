@@ -58,7 +58,7 @@ def test_components_of_a_long_chain_and_a_hub(spark, any_size):
     order = random.Random(8).sample(range(150), 150)
     links = list(zip(order, order[1:])) + [(299, leaf) for leaf in range(150, 300)]
     expected = {(v, root) for v, root in enumerate(lowest_reachable(300, links)) if v != root}
-    assert sorted(component_roots(frame_of(spark, links, LINKS)).frame.collect()) == sorted(expected)
+    assert by_id(component_roots(frame_of(spark, links, LINKS)).frame) == sorted(expected)
 
 
 @pytest.mark.parametrize("alphabet", [2, 3, 50, 5000])
@@ -84,7 +84,7 @@ def kept_words(texts: list[str | None], window: int) -> list[list[str]]:
     split = list(map(words_of, texts))
     counts, kept = Counter(passage for words in split for _, passage in windows(words)), []
     for words in split:
-        gone = {i + k for i, passage in windows(words) if counts[passage] > 1 for k in range(window)}
+        gone = {i + k for i, run in windows(words) if counts[run] > 1 for k in range(window)}
         kept.append([word for i, word in enumerate(words) if i not in gone])
     return kept
 
@@ -100,26 +100,30 @@ def test_repeated_passages_match_brute_force(spark, window):
 
     texts = [f"{prose(rng, rng.randrange(50))}\n{excerpt()}\t{excerpt()}" for _ in range(40)]
     texts += [" ".join(rng.choices(few, [20, 2, 1], k=300)) for _ in range(5)]
-    texts += [f"{unit} " * count for unit, count in [("p", window), ("q", window + 1), ("r s t", 90)]]
+    texts += ["p " * window, "q " * (window + 1), "r s t " * 90]
     for period in range(2, 40):
         unit = invented_words(rng, period) * 40
-        texts += [" ".join(unit[: window + period - rng.randint(0, 1)]), f"{prose(rng, period)} " * 9]
+        texts.append(" ".join(unit[: window + period - rng.randint(0, 1)]))
+        texts.append(f"{prose(rng, period)} " * 9)
     inner = prose(rng, 300)
     texts += [f"{inner} {prose(rng, 30_000)} {inner}", texts[0], texts[0], *ODD_TEXTS]
 
     found = by_id(remove_repeated_passages(with_clashing_columns(docs_of(spark, texts)), window))
     assert [words_of(row.kept_text) for row in found] == kept_words(texts, window)
     for row in found:
-        assert row.n_words == len(words_of(row.text)) == row.n_removed + len(words_of(row.kept_text))
+        assert row.n_words == len(words_of(row.text))
+        assert row.n_words == row.n_removed + len(words_of(row.kept_text))
         assert row.n_removed or row.kept_text == row.text
     assert_clashing_columns_kept(found)
 
 
 def test_passages_with_null_shared_and_repeated_ids(spark):
-    rows = [(None, " a b c\n\nx y z\tend "), (None, "x y z"), (1, "k l m"), (1, "k l m"), (1, "n o p")]
+    rows = [(None, " a b c\n\nx y z\tend "), (None, "x y z")]
+    rows += [(1, "k l m"), (1, "k l m"), (1, "n o p")]
     docs = frame_of(spark, rows, DOCS)
     found = remove_repeated_passages(docs, 3).select("doc_id", "kept_text").collect()
-    assert Counter(found) == Counter([(None, " a b c\n\nend "), (None, ""), (1, ""), (1, ""), (1, "n o p")])
+    expected = [(None, " a b c\n\nend "), (None, ""), (1, ""), (1, ""), (1, "n o p")]
+    assert Counter(found) == Counter(expected)
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
@@ -156,7 +160,8 @@ def test_text_groups_match_brute_force(spark, sizes):
     for shared in [85] * 25 + [84] * 5:
         words = invented_words(rng, 104)
         texts += [" ".join(words), " ".join(words[: shared + 4])]
-    texts += [edited(rng, long_text, 200), edited(rng, long_text, 200), "A  b", "a\nB", "É b", "é b"]
+    texts += [edited(rng, long_text, 200), edited(rng, long_text, 200)]
+    texts += ["A  b", "a\nB", "É b", "é b"]
     texts += ODD_TEXTS * 2
     rng.shuffle(texts)
 
@@ -165,7 +170,8 @@ def test_text_groups_match_brute_force(spark, sizes):
 
 
 def test_one_text_of_each_group_stays_whatever_the_ids(spark):
-    rows = [(2, "a b"), (2, "a b"), (2, "c d"), (None, "A b"), (None, "e"), (None, "E"), (3, None), (4, "")]
+    rows = [(2, "a b"), (2, "a b"), (2, "c d"), (None, "A b"), (None, "e"), (None, "E")]
+    rows += [(3, None), (4, "")]
     docs = with_clashing_columns(frame_of(spark, rows, DOCS))
     kept = drop_near_duplicates(docs).collect()
     expected = [(2, "a b"), (2, "c d"), (None, "e"), (3, None), (4, "")]
@@ -183,7 +189,7 @@ def test_deeper_trees_and_higher_recall_take_more_trees():
 
 def vector_groups(vectors: list, threshold: float) -> list[tuple]:
     def usable(vector) -> bool:
-        return bool(vector) and None not in vector and all(map(math.isfinite, vector)) and any(vector)
+        return any(vector or ()) and None not in vector and all(map(math.isfinite, vector))
 
     units = [(i, np.divide(v, math.hypot(*v))) for i, v in enumerate(vectors) if usable(v)]
     links = [
@@ -200,7 +206,7 @@ def test_vector_groups_match_brute_force(spark, block_rows):
     rng = np.random.default_rng(10)
     centres = rng.normal(size=(12, 4)) @ rng.normal(size=(4, 20))
     vectors = (centres[rng.integers(12, size=260)] + rng.normal(0, 0.4, (260, 20))).tolist()
-    vectors += [vectors[0]] * 30 + [[x * scale for x in vectors[1]] for scale in (1e200, 1e-200, -1)]
+    vectors += [vectors[0]] * 30 + [[x * k for x in vectors[1]] for k in (1e200, 1e-200, -1)]
     vectors += [None, [], [0.0] * 20, [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     vectors += [[1.0, 2.0], [2.0, 4.1], vectors[2] + [0.0], vectors[2] + [0.1]]
     frame = with_clashing_columns(frame_of(spark, list(enumerate(vectors)), VECTORS))

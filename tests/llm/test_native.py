@@ -94,18 +94,18 @@ def test_licenses_in_wordings_that_are_no_template(spark, license_model):
         ('# Licensed under the Apache License,\n# Version 2.0 (the "License");', ["apache"]),
         ("The tool is distributed under the terms of the GNU General Public License v3.", ["gpl"]),
         ("It is licensed under the GNU Lesser General Public License, version 2.1.", ["lgpl"]),
-        ("Text is available under the Creative Commons Attribution-ShareAlike License.", ["cc-by-sa"]),
+        ("Available under the Creative Commons Attribution-ShareAlike License.", ["cc-by-sa"]),
         ("Photo by Jo, licensed under CC BY 4.0.", ["cc-by"]),
         ("// SPDX-License-Identifier: BSD-3-Clause", ["bsd"]),
-        ("(c) Example Ltd. ALL RIGHTS RESERVED.\nCode released under the ISC License.", ["isc", "proprietary"]),
+        ("(c) Jo. ALL RIGHTS RESERVED.\nReleased under the ISC License.", ["isc", "proprietary"]),
         (f"{prose(rng, 50_000)}.\nLicensed under CC BY-NC 4.0.", ["cc-by-nc"]),
         ("They studied at MIT and lost their driving license.", []),
         ("Licensed under the Frobnitz Community License.", []),
         ("Seats are reserved for the general public.", []),
     ]
     cases += [cases[0], *((text, []) for text in ODD_TEXTS)]
-    scanned = scan_licenses(with_clashing_columns(docs_of(spark, [text for text, _ in cases])), license_model)
-    found = by_id(scanned)
+    docs = with_clashing_columns(docs_of(spark, [text for text, _ in cases]))
+    found = by_id(scan_licenses(docs, license_model))
     assert [row.licenses for row in found] == [families for _, families in cases]
     assert all(row.license in (row.licenses or ["unknown"]) for row in found)
     assert [notice.paragraph for notice in found[7].notices] == [0, 1]
@@ -124,14 +124,15 @@ def test_license_lines_of_a_corpus_that_the_model_has_not_seen(spark, medium_dat
     scanned = scan_licenses(read_table(spark, medium_data, "documents"), license_model)
     assert not any(node in physical_plan(scanned) for node in ("Python", "Arrow", "Exchange"))
     rows = scanned.collect()
-    stated = {(row.doc_id, name) for row in rows for name, phrase in phrases.items() if phrase in row.text}
+    stated = {(row.doc_id, name) for row in rows for name in phrases if phrases[name] in row.text}
     found = {(row.doc_id, name) for row in rows for name in row.licenses}
     assert len(stated ^ found) <= 0.03 * len(stated) > 0
 
 
 def test_own_templates_and_an_empty_table(spark):
     # Both licences are made up for the test.
-    templates = [("open", "Shared freely under the Meadow Charter"), ("shut", "Vault rules forbid copies")]
+    templates = [("open", "Shared freely under the Meadow Charter")]
+    templates += [("shut", "Vault rules forbid copies")]
     docs = docs_of(spark, ["These notes are shared freely under the Meadow Charter.", "A meadow."])
     model = train_license_model(docs.limit(0), templates)
     assert [row.license for row in by_id(scan_licenses(docs, model))] == ["open", "unknown"]

@@ -16,7 +16,8 @@ LABELS = "doc_id bigint, quality int, toxic int"
 
 
 def write_dataset(spark, folder, rows, labels) -> str:
-    docs = frame_of(spark, [(i, text, None, "web", text and len(text) or 0) for i, text in rows], DOCUMENTS)
+    records = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in rows]
+    docs = frame_of(spark, records, DOCUMENTS)
     own = {name: F.lit("mine") for name in ("kept", "score", "n_words", "kept_text")}
     with_clashing_columns(docs).withColumns(own).write.parquet(f"{folder}/documents.parquet")
     frame_of(spark, labels, LABELS).write.parquet(f"{folder}/labels.parquet")
@@ -35,8 +36,8 @@ def test_each_stage_removes_what_was_planted_and_nothing_else(spark, tmp_path):
     texts = [text() for _ in range(100)]
     texts += [text(glue="### ") for _ in range(20)]
     texts += [text() + " you stupid idiot" for _ in range(20)]
-    texts += [texts[0], texts[1] + " one more", f"{text()}\n{passage}", f"{passage} {text()}", passage]
-    texts += [text(6000), None, ""]
+    texts += [texts[0], texts[1] + " one more", f"{text()}\n{passage}", f"{passage} {text()}"]
+    texts += [passage, text(6000), None, ""]
     labels = [(i, int(not 100 <= i < 120), int(i >= 120)) for i in range(140) if i % 10]
     data = write_dataset(spark, tmp_path, [*enumerate(texts), (2, texts[2])], labels)
 

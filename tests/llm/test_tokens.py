@@ -1,4 +1,4 @@
-"""Byte-level BPE against tiktoken, and packing against the tokenizers library and a plain packer."""
+"""Byte-level BPE against tiktoken, and packing against tokenizers and a plain packer."""
 
 from __future__ import annotations
 
@@ -29,8 +29,8 @@ from tests.llm.corpus import (
 from tests.support import frame_of
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85     　​﻿",
-    *["  ", "the", "The", "'s", "'ll", "'", "S", "é", "́", "Σ", "漢", "🙂", "42", "½", "…", "!"],
+    *" \n\t\r\x0b\x1c\x85\u00a0\u1680\u2003\u2028\u205f\u3000\u200b\ufeff",
+    *["  ", "the", "The", "'s", "'ll", "'", "S", "é", "\u0301", "Σ", "漢", "🙂", "42", "½", "…", "!"],
     "<|endoftext|>",
 ]
 
@@ -46,7 +46,8 @@ def unpacked(ids: bytes) -> list[int]:
 
 
 def encoding_of(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pattern = bpe.SPLIT_PATTERN
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
