@@ -21,7 +21,13 @@ from pyspark.sql import DataFrame
 from hopspan.functions.aggregates import grouped
 from hopspan.functions.bits import MASK_WIDTH, bits_between, with_set_bits
 from hopspan.operators.graph import Graph, distinct_ids
-from hopspan.plans.checkpoints import Measured, broadcast_if_small, checkpoint, union_all
+from hopspan.plans.checkpoints import (
+    Measured,
+    broadcast_if_small,
+    checkpoint,
+    checkpoint_table,
+    union_all,
+)
 from hopspan.plans.joins import balanced_join
 from hopspan.plans.propagation import HOPS_PER_PASS, EdgeIndex, Rule
 from hopspan.plans.ranking import numbered
@@ -197,11 +203,13 @@ class _Resting:
         while self._parts and self._parts[-1].rows < 2 * sum(part.rows for part in added):
             added.append(self._parts.pop())
             self._pinned.pop().unpersist()
+        visits = union_all(part.frame for part in added)
         if len(added) > 1:
-            together = union_all(part.frame for part in added)
-            added = [checkpoint(grouped(together, *self._keys, earlier="bit_or(earlier)"))]
-        self._parts += added
-        self._pinned.append(self._index.pin(added[0].frame, self._keys))
+            visits = grouped(visits, *self._keys, earlier="bit_or(earlier)")
+        self._parts.append(checkpoint_table(visits))
+        self._pinned.append(self._index.pin(self._parts[-1].frame, self._keys))
+        for part in added:
+            part.release()
 
     def drop_revisits(self, state: DataFrame) -> DataFrame:
         """Clear the searches that had been at a vertex before, and drop rows that have no other."""

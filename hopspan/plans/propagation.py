@@ -98,7 +98,11 @@ class EdgeIndex:
             frame.unpersist()
 
     def pin(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Cache `frame` so that hops can join it on `keys` without moving or sorting it."""
+        """Cache `frame` so that hops can join it on `keys` without moving or sorting it.
+
+        It should come from a `checkpoint_table`: Spark does not find the cache of a plain
+        checkpoint that one plan uses several times.
+        """
         laid_out = frame.repartition(self.partitions, *keys).sortWithinPartitions(*keys)
         self._pinned.append(with_fixed_partitions(laid_out, self.partitions).persist())
         return self._pinned[-1]
