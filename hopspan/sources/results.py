@@ -55,7 +55,7 @@ def store(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     require_absent(spark, path)
     rows.write.parquet(path, partitionBy=split_by)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
 def snapshot_visits(visits: DataFrame, path: str) -> DataFrame:
