@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
 
-from hopspan.llm.arrays import GOLDEN, counted, covered, segment_numbers, segment_sums
+from hopspan.llm.arrays import GOLDEN, counted, covered, segment_numbers, segment_sums, sigmoid
 from hopspan.llm.frames import share_model, sliced_udf, struct_of, with_fields
 from hopspan.llm.text import Characters, Words, as_binary, is_space, slices
 from hopspan.llm.training import PlattScale, labelled_sample
+from hopspan.plans.checkpoints import checkpoint
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 5
-_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 # Words, word pairs, characters and character triples each have their own range of buckets.
 _WORD_GRAMS, _CHARACTER_GRAMS = (1, 2), (1, 3)
@@ -28,6 +27,8 @@ _BITS = 15
 _FEATURES = (len(_WORD_GRAMS) + len(_CHARACTER_GRAMS)) << _BITS
 # One labelled text in this many is kept out of the regression, to calibrate it.
 _CALIBRATION_SHARE = 5
+_ROWS_PER_FIT = 2500
+_FIT_STEPS = 8000
 _CERTAIN_MARGIN = 40.0
 _SLICE_BYTES = 1 << 18
 
@@ -40,6 +41,11 @@ class QualityRules:
     max_repeat_percent: int = 20
     min_probability: float = 0.5
 
+    def failed(self) -> Column:
+        """True for a measured text that is too short or too repetitive."""
+        repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
+        return (F.col("n_words") < self.min_words) | repetitive
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -53,31 +59,38 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, penalty: float = 1e-4
+    docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules(), max_rows: int = 20_000
 ) -> QualityModel:
     """Learn from at most `max_rows` documents that `labels` (doc_id, quality) marks 0 or 1.
 
-    Spark fits the regression on four fifths of them; the rest calibrate its probabilities. With
-    no example of a poor text the model passes everything, and with only such examples, nothing.
+    Tasks each fit the regression to a part of them and their weights are averaged; a fifth is
+    kept back to calibrate the probabilities. Texts that fail the `rules` are left out, or the
+    model would hold a small vocabulary against good short ones. With no example of a poor text
+    the model passes everything, and with only such examples, nothing.
     """
-    sample = labelled_sample(docs, labels, "quality", max_rows)
+    measures = sliced_udf(
+        lambda texts: struct_of(**_measure(texts, Words(texts))), _MEASURES, F.col("text")
+    )
+    measured = with_fields(labelled_sample(docs, labels, "quality", max_rows).frame, measures)
+    passing = measured.where(~rules.failed()).select("text", "label")
+    sample = checkpoint(passing, positives="count_if(label = 1)")
     if sample.metrics["positives"] in (0, sample.rows):
         good = sample.metrics["positives"] == sample.rows
         return QualityModel(np.zeros(_FEATURES), _CERTAIN_MARGIN if good else -_CERTAIN_MARGIN)
 
-    held_out = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_SHARE)) == 0
-    if sample.frame.where(~held_out).select("label").distinct().count() < 2:
-        held_out = F.lit(False)
-    schema = StructType().add("features", VectorUDT()).add("label", IntegerType())
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    vectors = sample.frame.where(~held_out).coalesce(cores).mapInArrow(_as_vectors, schema)
-    fitted = LogisticRegression(regParam=penalty, standardization=False, maxIter=40).fit(vectors)
-    model = QualityModel(fitted.coefficients.toArray(), fitted.intercept)
+    rows = sample.frame.withColumn("draw", F.xxhash64("text"))
+    held_out = F.col("draw") % _CALIBRATION_SHARE == 0
+    part = F.pmod(F.xxhash64("draw"), F.lit(math.ceil(sample.rows / _ROWS_PER_FIT)))
+    parts = rows.where(~held_out).withColumn("part", part).groupBy("part")
+    fits = parts.applyInArrow(_fit_part, "part bigint, weights array<double>").toArrow()
+    fits = pc.list_flatten(fits.sort_by("part")["weights"]).to_numpy().reshape(-1, _FEATURES + 1)
+    weights = fits.sum(axis=0) / max(len(fits), 1)
+    model = QualityModel(weights[:-1], weights[-1])
 
     margin = sliced_udf(
         lambda texts: pa.array(model.margins(texts, Words(texts))), "double", F.col("text")
     )
-    tried = sample.frame.where(held_out).coalesce(cores).select(margin, "label").toArrow()
+    tried = rows.where(held_out).select(margin, "label").toArrow()
     scale = PlattScale.fit(*(column.to_numpy() for column in tried.columns))
     return QualityModel(model.weights, model.intercept, scale)
 
@@ -100,26 +113,25 @@ def assess_quality(
     def assess(texts: pa.Array) -> pa.StructArray:
         words, fitted = Words(texts), shared.value
         quality = fitted.scale(fitted.margins(texts, words))
-        return struct_of(**dict(zip(_MEASURES, _measure(texts, words))), quality=quality)
+        return struct_of(**_measure(texts, words), quality=quality)
 
-    fields = ", ".join([*(f"{name} bigint" for name in _MEASURES), "quality double"])
+    fields = f"{_MEASURES}, quality double"
     measured = with_fields(docs, sliced_udf(assess, fields, F.col("text"), size=_SLICE_BYTES))
-    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    ruled = measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
+    ruled = measured.withColumn("base_failed", rules.failed())
     likely = F.col("quality") >= rules.min_probability
     return ruled.withColumn("kept", ~F.col("base_failed") & likely)
 
 
-def _measure(texts: pa.Array, words: Words) -> list[np.ndarray]:
+def _measure(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
     starts_character = (words.data & 0xC0 != 0x80) & ~is_space(words.data)
     is_symbol = np.logical_or.reduce([words.data == symbol for symbol in _SYMBOLS])
-    return [
-        words.counts,
-        segment_sums(starts_character, words.byte_bounds),
-        segment_sums(is_symbol, words.byte_bounds),
-        np.fromiter(map(_duplicate_lines, as_binary(texts).to_pylist()), np.int64),
-        segment_sums(_in_repeated_window(words), words.bounds),
-    ]
+    return {
+        "n_words": words.counts,
+        "word_chars": segment_sums(starts_character, words.byte_bounds),
+        "n_symbols": segment_sums(is_symbol, words.byte_bounds),
+        "n_dup_lines": np.fromiter(map(_duplicate_lines, as_binary(texts).to_pylist()), np.int64),
+        "n_repeat_words": segment_sums(_in_repeated_window(words), words.bounds),
+    }
 
 
 def _duplicate_lines(text: bytes) -> int:
@@ -163,16 +175,19 @@ def _hashed_grams(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray
     return (cells % _FEATURES).astype(np.int32), values, np.searchsorted(cells, row_keys)
 
 
-def _as_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Labelled rows in the layout of Spark ML's sparse vectors."""
-    for batch in batches:
-        for part in slices(batch["text"]):
-            texts = batch["text"][part]
-            features, values, bounds = _hashed_grams(texts, Words(texts))
-            vectors = struct_of(
-                type=np.zeros(len(texts), np.int8),
-                size=np.full(len(texts), _FEATURES, np.int32),
-                indices=pa.ListArray.from_arrays(bounds, features),
-                values=pa.ListArray.from_arrays(bounds, values),
-            )
-            yield pa.record_batch({"features": vectors, "label": batch["label"][part]})
+def _fit_part(rows: pa.Table) -> pa.Table:
+    """The weights, and last the intercept, by stochastic gradient descent with a falling rate."""
+    rows = rows.sort_by("draw")
+    texts, labels, examples = rows["text"].combine_chunks(), rows["label"].to_numpy(), []
+    for part in slices(texts):
+        features, values, bounds = _hashed_grams(texts[part], Words(texts[part]))
+        examples += zip(np.split(features, bounds[1:-1]), np.split(values, bounds[1:-1]))
+
+    weights = np.zeros(_FEATURES + 1)
+    for step in range(_FIT_STEPS):
+        (features, values), label = examples[step % len(labels)], labels[step % len(labels)]
+        own = weights.take(features)
+        change = (1 - step / _FIT_STEPS) * (label - sigmoid(own @ values + weights[-1]))
+        weights[features] = own + change * values
+        weights[-1] += change
+    return pa.table({"part": rows["part"][:1], "weights": [weights]})

@@ -164,6 +164,13 @@ def test_quality_measures_match_brute_force(spark):
     assert assess_quality(docs.limit(0), unlabelled).count() == 0
 
 
+def test_quality_with_one_example_of_each_kind(spark):
+    rng = random.Random(13)
+    docs = docs_of(spark, [prose(rng, 50), prose(rng, 50).replace(" ", " | ")])
+    model = train_quality_model(docs, frame_of(spark, [(0, 1), (1, 0)], "doc_id long, quality int"))
+    assert all(0 <= row.quality <= 1 for row in assess_quality(docs, model).collect())
+
+
 def test_held_out_quality_of_the_sample_corpus(spark, medium_data):
     docs, labels = (read_table(spark, medium_data, name) for name in ("documents", "labels"))
     model = train_quality_model(docs, labels.where("doc_id % 3 <> 0"))
