@@ -210,7 +210,9 @@ def _ordinary_paragraphs(
     docs: DataFrame, vocabulary: list[str], templates: list[list[str]], max_texts: int
 ) -> DataFrame:
     """(family, held_out, grams) for sampled paragraphs that resemble no template."""
-    sample = docs.select("text").dropna().orderBy(F.xxhash64("text")).limit(max_texts)
+    draw = F.xxhash64("text")
+    sample = docs.select("text").where(draw % (docs.count() // max_texts + 1) == 0).distinct()
+    sample = sample.orderBy(draw).limit(max_texts)
     paragraphs = sample.select("text", F.inline(_paragraphs(F.col("text"), vocabulary)))
     share = _template_share(F.col("grams"), _literal(templates, "array<array<string>>"))
     held_out = F.xxhash64("text", "paragraph") % _CALIBRATION_SHARE == 0
