@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hopspan.llm.text import SLICE_BYTES, slices
 from hopspan.plans.checkpoints import broadcast_if_small, checkpoint
 from hopspan.plans.sessions import with_callers_settings, with_settings
+from hopspan.plans.sizing import LIMITS
 
 
 class _WithClass:
@@ -73,13 +74,26 @@ def finished_step(frame: DataFrame) -> DataFrame:
     return with_callers_settings(checkpoint(with_settings(frame, cleanup)).frame)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join `rows` to `groups`, which has a row for some values of `key` with their `count` of rows.
+
+    A group too large for one task is matched by broadcast, so that its rows never meet.
+    """
+    is_hot = f"count > {LIMITS.max_task_rows}"
+    groups = checkpoint(groups, hot=f"count_if({is_hot})")
+    if not groups.metrics["hot"]:
+        return rows.join(groups.frame, key)
+    hot = groups.where(is_hot, groups.metrics["hot"]).for_join()
+    return rows.join(hot, key).union(rows.join(hot, key, "left_anti").join(groups.frame, key))
+
+
 def with_total_before(
     frame: DataFrame, name: str, order: Sequence[Column], weight: Column
 ) -> tuple[DataFrame, int]:
     """Add `name`, the sum of `weight` over the rows before each in `order`; also give the total.
 
     Each task sums one range of the order. Ties are broken by a stored row number, so even equal
-    rows spread over several ranges.
+    rows spread over several ranges. The other columns stay out of the sort and move only once.
     """
     keys = [f"key{i}" for i in range(len(order))]
     stored = checkpoint(
@@ -92,15 +106,15 @@ def with_total_before(
         total="coalesce(sum(weight), 0)",
     )
     # Range bounds are sampled anew on each evaluation, so the ranges are stored before use.
-    ranged = stored.frame.repartitionByRange(*keys, "tie")
+    ranged = stored.frame.drop("row").repartitionByRange(*keys, "tie")
     ranged = ranged.withColumn("part", F.spark_partition_id())
     ranged = checkpoint(ranged, parts="coalesce(max(part), 0) + 1")
 
     part_weights = ranged.frame.groupBy("part").agg(F.sum("weight").alias("weight"))
     offsets = part_weights.selectExpr("part", "sum(weight) OVER (ORDER BY part) - weight AS offset")
     within = F.sum("weight").over(Window.partitionBy("part").orderBy(*keys, "tie"))
-    placed = ranged.frame.withColumn("within", within - F.col("weight")).join(
-        broadcast_if_small(offsets, ranged.metrics["parts"]), "part"
-    )
-    rows = placed.select(F.col("row").withField(name, F.expr("offset + within")).alias("row"))
+    placed = ranged.frame.withColumn("within", within - F.col("weight"))
+    placed = placed.join(broadcast_if_small(offsets, ranged.metrics["parts"]), "part")
+    placed = stored.frame.join(placed.selectExpr("tie", "offset + within AS total"), "tie")
+    rows = placed.select(F.col("row").withField(name, F.col("total")).alias("row"))
     return rows.select("row.*"), stored.metrics["total"]

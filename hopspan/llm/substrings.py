@@ -22,8 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopspan.functions.aggregates import grouped
 from hopspan.llm.arrays import bounds_of, covered, run_bounds, segment_sums
-from hopspan.llm.frames import finished_step, sliced_udf, spare_names, struct_of, with_fields
+from hopspan.llm.frames import (
+    finished_step,
+    join_groups,
+    sliced_udf,
+    spare_names,
+    struct_of,
+    with_fields,
+)
 from hopspan.llm.recompression import window_cores
 from hopspan.llm.text import Words, binary_array, slices
 from hopspan.plans.checkpoints import checkpoint_table
@@ -67,13 +75,11 @@ def _suspect_spans(texts: DataFrame, window: int) -> DataFrame:
     schema = "core bigint, around bigint, key bigint, first int, size int"
     stored = checkpoint_table(_map_slices(texts, partial(_list_cores, window), schema))
     cored = stored.frame.where("core <> 0")
-    counts = cored.groupBy("core").agg(
-        F.expr("count(1) AS occurrences"), F.expr("min(around) = max(around) AS proven")
-    )
-    suspects = cored.join(counts.where("occurrences > 1"), "core")
+    counts = grouped(cored, "core", count="count(1)", proven="min(around) = max(around)")
+    suspects = join_groups(cored, counts.where("count > 1"), "core")
     coreless = stored.frame.where("core = 0").withColumn("proven", F.lit(False))
-    spans = suspects.unionByName(coreless, allowMissingColumns=True).groupBy("key")
-    spans = finished_step(spans.agg(F.expr("collect_list(struct(first, size, proven)) AS spans")))
+    spans = suspects.unionByName(coreless, allowMissingColumns=True)
+    spans = finished_step(grouped(spans, "key", spans="collect_set(struct(first, size, proven))"))
     stored.release()
     return spans
 
@@ -84,11 +90,10 @@ def _single_windows(texts: DataFrame, suspects: DataFrame, window: int) -> DataF
     doubted = texts.join(doubts.where("size(spans) > 0"), "key").select("text", "key", "spans")
     schema = "fingerprint bigint, check int, key bigint, first int"
     windows = _map_slices(doubted, partial(_list_windows, window), schema)
-    counts = windows.groupBy("fingerprint", "check").agg(
-        F.expr("count(1) AS occurrences"), F.expr("min(key) AS key"), F.expr("min(first) AS first")
+    counts = grouped(
+        windows, "fingerprint", "check", count="count(1)", key="min(key)", first="min(first)"
     )
-    singles = counts.where("occurrences = 1")
-    return finished_step(singles.groupBy("key").agg(F.collect_list("first")))
+    return finished_step(grouped(counts.where("count = 1"), "key", singles="collect_list(first)"))
 
 
 def _map_slices(texts: DataFrame, kernel: Callable[..., dict], schema: str) -> DataFrame:

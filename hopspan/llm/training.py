@@ -13,7 +13,7 @@ from hopspan.plans.checkpoints import Measured, broadcast_if_small, checkpoint
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> Measured:
-    """(text, label) for at most `max_rows` labelled ids, chosen by hash, each text once.
+    """(text, label) for at most `max_rows` distinct labelled texts, chosen by hash.
 
     Rows without an id, a label or a text teach nothing. Where labels of one id or one text
     disagree the majority holds, and a tie is 1. The metric `positives` counts the label 1.
@@ -24,7 +24,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     texts = docs.select("doc_id", "text").dropna()
     texts = texts.join(broadcast_if_small(chosen, max_rows), "doc_id")
-    return checkpoint(texts.groupBy("text").agg(majority), positives="count_if(label = 1)")
+    positives = "count_if(label = 1)"
+    sample = checkpoint(texts.groupBy("text").agg(majority), positives=positives)
+    if sample.rows <= max_rows:
+        return sample
+    # Some ids have several texts.
+    return checkpoint(sample.frame.orderBy(F.xxhash64("text")).limit(max_rows), positives=positives)
 
 
 @dataclass(frozen=True)

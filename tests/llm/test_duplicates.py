@@ -21,6 +21,7 @@ from hopspan.llm.near_duplicates import Similarity, drop_near_duplicates, near_d
 from hopspan.llm.recompression import window_cores
 from hopspan.llm.substrings import remove_repeated_passages
 from hopspan.llm.text import Words
+from hopspan.plans.sizing import LIMITS
 from tests.llm.corpus import (
     DOCS,
     ODD_TEXTS,
@@ -90,7 +91,8 @@ def kept_words(texts: list[str | None], window: int) -> list[list[str]]:
 
 
 @pytest.mark.parametrize("window", [1, 12, 35])
-def test_repeated_passages_match_brute_force(spark, window):
+def test_repeated_passages_match_brute_force(spark, monkeypatch, window):
+    monkeypatch.setattr(LIMITS, "max_task_rows", window // 2)
     rng = random.Random(window)
     source, few = invented_words(rng, 3000), invented_words(rng, 3)
 

@@ -57,7 +57,7 @@ def test_each_stage_removes_what_was_planted_and_nothing_else(spark, tmp_path):
     cut = {142: texts[142].removesuffix(passage), 143: texts[143].removeprefix(passage + " ")}
     assert len(kept) == len(left) and changed == {i: (text, len(text)) for i, text in cut.items()}
 
-    pieces = corpus_pipeline.run(spark, data).collect()
+    pieces = corpus_pipeline.pack_sequences(spark, docs, data).collect()
     assert {row.doc_id for row in pieces} == left
     assert max(row.offset + row.length for row in pieces) == 4096
 
@@ -70,5 +70,11 @@ def test_every_stage_takes_odd_rows(spark, tmp_path):
     assert counts == [2, len(rows), len(rows) - 1, len(rows), len(rows)]
 
 
+def test_the_stages_run_one_after_another(spark, tmp_path):
+    text = " ".join(map(str, range(40)))
+    data = write_dataset(spark, tmp_path, [(1, "too short"), (2, text), (3, text)], [])
+    assert [row.doc_id for row in corpus_pipeline.run(spark, data).collect()] == [2]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_dataset(spark, tmp_path, [], [])).count() == 0
