@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK_STATE = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+DEFAULT_SETTINGS = ON_DISK_STATE | {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Iterative jobs checkpoint often; Spark removes the checkpoints nothing refers to any more.

@@ -9,21 +9,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hopspan.plans.scratch import scratch_scope
 from hopspan.plans.sessions import with_settings
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from hopspan.session import ON_DISK_STATE, STATE_STORE
 
 
 def triggered(stream: DataFrame, checkpoint_path: str, interval: str | None) -> DataStreamWriter:
     """A writer that runs every `interval`, or without one works off what has arrived and stops.
 
     State grows with the stream, so it is kept in RocksDB unless the session names another store.
+    If the session names none, the query runs in a copy of it and is not in `spark.streams`.
     """
-    if stream.sparkSession.conf.get(_STATE_STORE, None) is None:
-        stream = with_settings(stream, _ON_DISK_STATE)
+    if stream.sparkSession.conf.get(STATE_STORE, None) is None:
+        stream = with_settings(stream, ON_DISK_STATE)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path)
     if interval:
         return writer.trigger(processingTime=interval)

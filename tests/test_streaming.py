@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from hopspan.operators import repair
 from hopspan.plans.sizing import LIMITS
 from hopspan.queries import streams, streams_sql
+from hopspan.session import STATE_STORE
 from hopspan.sources import stored
 from hopspan.sources.datasets import stream_table
 from hopspan.sources.stored import KeyedTable
@@ -140,6 +141,8 @@ def test_buckets_and_compaction_change_nothing(spark, tmp_path, monkeypatch, nam
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.unset(STATE_STORE)
     feed, before = Feed(spark, tmp_path, "stream_edge_ingest"), spark.conf.getAll
     feed.deliver(0)
     feed.run_and_check()
