@@ -50,6 +50,8 @@ def sliced_udf(
             arrays = batch.flatten()
             for part in slices(arrays[0], size):
                 yield kernel(*(array[part] for array in arrays))
+        # Workers outlive their tasks, and Arrow would keep the memory of the largest batch.
+        pa.default_memory_pool().release_unused()
 
     # Spark would otherwise compute the column a second time for a filter on it.
     function = F.arrow_udf(apply_in_slices, result_type).asNondeterministic()
