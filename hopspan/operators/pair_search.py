@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table, un
 from hopspan.plans.joins import balanced_join
 from hopspan.plans.scratch import scratch_scope
 from hopspan.plans.sessions import with_fixed_partitions
-from hopspan.plans.sizing import partitions_for
+from hopspan.plans.sizing import LIMITS, partitions_for
 from hopspan.schemas import MAX_DEPTH, require_integer
 
 # As many hubs as fit in one lane when each is searched in both directions.
@@ -84,11 +85,15 @@ def _meet_in_the_middle(two_way: Graph, pairs: Measured) -> DataFrame:
             " dst, false, dst_radius, dst_cost, src_cost) AS (origin, outward, radius, cost, other)"
         )
         chosen = ends.where(f"cost <= greatest(other, {_CHEAP_STEP})").drop("other").distinct()
-        balls.grow(checkpoint(_sized(chosen, pairs.rows), work="sum(cost)"))
+        balls.grow(checkpoint(_sized(chosen, pairs.rows), work="sum(cost)"), pairs)
 
 
 class _Balls:
-    """Balls as levels of (origin, outward, radius, id, fan_out), each level written once."""
+    """Balls as levels of (origin, outward, radius, id, fan_out).
+
+    A round writes only its new level. The older ones are written again, without the balls that no
+    pair needs any more, when most pairs have finished or the levels are small anyway.
+    """
 
     def __init__(self, two_way: Graph, pairs: Measured):
         degrees = two_way_degrees(two_way)
@@ -105,10 +110,11 @@ class _Balls:
         centres = balanced_join(ends, fans, ["id", "outward"])
         centres = centres.selectExpr("id AS origin", "outward", "0L AS radius", "id", "fan_out")
         self._levels = [checkpoint_table(centres)]
-        self._grown = self._levels[0].select(*_BALL, "radius")
+        self._newest, self._grown = self._levels[0].frame, self._levels[0].select(*_BALL, "radius")
+        self._pairs_served = pairs.rows
 
-    def grow(self, chosen: Measured) -> None:
-        """Add a level to each of the `chosen` (origin, outward, radius)."""
+    def grow(self, chosen: Measured, pairs: Measured) -> None:
+        """Add a level to each of the `chosen` (origin, outward, radius) of the open `pairs`."""
         work = chosen.metrics["work"]
         inside = balanced_join(self._all(), chosen.select(*_BALL, "radius AS rim"), _BALL)
         frontier = inside.where("radius = rim AND fan_out > 0")
@@ -118,13 +124,12 @@ class _Balls:
         reached = grouped(
             arrivals.unionByName(inside), *_BALL, "rim", "id", "fan_out", radius="min(radius)"
         )
-        level = reached.where("radius > rim").drop("rim")
-        self._levels.append(checkpoint_table(_sized(level, 2 * work)))
+        self._store(reached.where("radius > rim").drop("rim"), 2 * work, pairs)
         self._grown = chosen.select(*_BALL, "radius + 1 AS radius")
 
     def describe(self, pairs: Measured) -> Measured:
         """Update the radius, frontier rows and next cost of the balls that have just grown."""
-        rims = self._levels[-1].frame.unionByName(self._grown.frame, allowMissingColumns=True)
+        rims = self._newest.unionByName(self._grown.frame, allowMissingColumns=True)
         rims = grouped(rims, *_BALL, "radius", rows="count(id)", cost="coalesce(sum(fan_out), 0)")
         described = pairs.frame
         for end, outward in (("src", "outward"), ("dst", "NOT outward")):
@@ -155,6 +160,21 @@ class _Balls:
         status = pairs.frame.join(met, ["src", "dst"], "left")
         return checkpoint_table(_sized(status, pairs.rows + pairs.metrics["probes"]), **metrics)
 
+    def _store(self, level: DataFrame, work: int, pairs: Measured) -> None:
+        rows, replaced = level.withColumn("is_new", F.lit(True)), []
+        stored = sum(part.rows for part in self._levels)
+        if 4 * pairs.rows < self._pairs_served or stored <= LIMITS.min_task_rows:
+            ends = pairs.frame.selectExpr("stack(2, src, true, dst, false) AS (origin, outward)")
+            needed = balanced_join(self._all(), Measured(ends, 2 * pairs.rows), _BALL, "left_semi")
+            rows = rows.unionByName(needed.withColumn("is_new", F.lit(False)))
+            rows = rows.coalesce(partitions_for(rows.sparkSession, stored + work))
+            replaced, self._levels, self._pairs_served = self._levels, [], pairs.rows
+        table = checkpoint_table(_sized(rows, work))
+        self._levels.append(replace(table, frame=table.frame.drop("is_new")))
+        self._newest = table.frame.where("is_new")
+        for part in replaced:
+            part.release()
+
     def _all(self) -> DataFrame:
         return union_all(level.frame for level in self._levels)
 
