@@ -18,9 +18,8 @@ from hopspan.llm.token_ids import ID_BYTES, SLICE_BYTES, WordCache, pack_ids
 # The pattern that cuts a text into pre-tokens for the public 50k rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each word of the lower bitmap stands for 2 ** _SHIFT ranks.
-_SHIFT = 8
-_WITHIN_WORD = (1 << _SHIFT) - 1
+# Each word of the lower bitmap stands for this many ranks.
+_WORD_BITS = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -74,56 +73,60 @@ class RankQueueMerger:
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        count = max(ranks.values()) + 1
         self._ranks = ranks
-        self._lengths = [0] * count
+        words = max(ranks.values()) // _WORD_BITS + 1
+        # Low ranks get high bits, so that `bit_length` is the find-first-set. Words and bits are
+        # numbered from 1, as it counts them. Every call drains the bitmap and buckets again.
+        self._bitmap = [0] * (words + 1)
+        self._by_bit: list[list[tuple]] = [[()] * (_WORD_BITS + 1) for _ in range(words + 1)]
+        self._by_token: dict[bytes, tuple] = {}
+        masks = [1 << bit >> 1 for bit in range(max(words, _WORD_BITS) + 1)]
         for token, rank in ranks.items():
-            self._lengths[rank] = len(token)
-        # Every call drains these again.
-        self._buckets: list[list[int]] = [[] for _ in range(count)]
-        self._bitmap = [0] * ((count >> _SHIFT) + 1)
+            bucket, word, bit = [], words - rank // _WORD_BITS, _WORD_BITS - rank % _WORD_BITS
+            entry = bucket, word, masks[bit], masks[word], len(token)
+            self._by_token[token] = self._by_bit[word][bit] = entry
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one pre-token."""
-        rank_of, lengths = self._ranks.get, self._lengths
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
+        ranks, entry_of = self._ranks, self._by_token.get
+        if piece in ranks:
+            return [ranks[piece]]
 
-        size, buckets, bitmap, summary = len(piece), self._buckets, self._bitmap, 0
+        size, by_bit, bitmap, summary = len(piece), self._by_bit, self._bitmap, 0
         # A position that starts no part links to `gone`, where no pair can end.
         gone = size + 1
-        following, preceding = [*range(1, size + 2), gone], list(range(-1, size))
+        following, preceding = [*range(1, size + 2), gone], [*range(-1, size)]
         new_pairs = range(size - 1)
-        while True:
+        while new_pairs:
             for start in new_pairs:
                 end = following[following[start]]
-                if end != gone and (rank := rank_of(piece[start:end])) is not None:
-                    heappush(buckets[rank], start)
-                    bitmap[rank >> _SHIFT] |= 1 << (rank & _WITHIN_WORD)
-                    summary |= 1 << (rank >> _SHIFT)
-
-            while summary:
-                word_bit = summary & -summary
-                word = word_bit.bit_length() - 1
+                if end != gone and (entry := entry_of(piece[start:end])):
+                    bucket, word, rank_mask, word_mask, _ = entry
+                    heappush(bucket, start)
+                    bitmap[word] |= rank_mask
+                    summary |= word_mask
+
+            new_pairs = ()
+            while summary and not new_pairs:
+                word = summary.bit_length()
                 bits = bitmap[word]
-                rank_bit = bits & -bits
-                rank = (word << _SHIFT) + rank_bit.bit_length() - 1
-                bucket = buckets[rank]
+                bucket, _, rank_mask, word_mask, length = by_bit[word][bits.bit_length()]
                 start = heappop(bucket)
                 if not bucket:
-                    bitmap[word] = bits ^ rank_bit
-                    if bits == rank_bit:
-                        summary ^= word_bit
+                    bitmap[word] = bits = bits ^ rank_mask
+                    if not bits:
+                        summary ^= word_mask
                 middle = following[start]
                 end = following[middle]
-                if end - start == lengths[rank]:
-                    break
-            else:
-                starts = (start for start in range(size) if following[start] != gone)
-                return [rank_of(piece[start : following[start]]) for start in starts]
-
-            following[start], following[middle], preceding[end] = end, gone, start
-            new_pairs = (preceding[start], start) if start else (start,)
+                if end - start == length:
+                    following[start], following[middle], preceding[end] = end, gone, start
+                    new_pairs = (preceding[start], start) if start else (start,)
+
+        ids, end = [], 0
+        while end < size:
+            start, end = end, following[end]
+            ids.append(ranks[piece[start:end]])
+        return ids
 
 
 class _Encoder:
