@@ -3,7 +3,8 @@
 Every node of a tree picks one or two of the minwise tokens at random, and its sets branch by their
 values there. Two sets go on together as often as they are similar, and the second pick is made
 just often enough that a pair at the threshold keeps one path on average. A node stops branching
-when it is small enough to compare all its sketches, or so *dense* that it would never split.
+when it is small enough to compare all its sketches, or so *dense* that sketches cannot tell its
+sets from similar ones, and more branches would only propose the same sets again.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopspan.functions.aggregates import grouped
 from hopspan.llm.components import lowest_connected
+from hopspan.llm.frames import join_groups
 from hopspan.llm.shingles import TOKENS
 from hopspan.plans.checkpoints import Measured, checkpoint, union_all
 
 _LEVELS_PER_PASS = 3
-# A node is dense if its sets are on average this share of the threshold similar to one of them.
-_DENSE_SHARE = 0.9
 # The share of the allowed misses that comparing sketches may cause; the trees get the rest.
 _SKETCH_MISS_SHARE = 0.01
 
@@ -37,6 +38,7 @@ def candidate_groups(sets: Measured, threshold: float, recall: float, leaf_size:
     # Deep enough to break up a node whose sets have half their shingles in common.
     passes = max(1, math.ceil(math.log2(max(sets.rows, 1) / leaf_size) / _LEVELS_PER_PASS))
     trees = trees_for(threshold, passes * _LEVELS_PER_PASS, recall)
+    floor = agreement_floor(threshold, recall)
     signatures = sets.frame.select("vertex", "signature", "bits")
     roots = F.explode(F.sequence(F.lit(1), F.lit(trees).cast("bigint"))).alias("node")
     growing = signatures.select("*", roots)
@@ -47,14 +49,15 @@ def candidate_groups(sets: Measured, threshold: float, recall: float, leaf_size:
         leaves.append(nodes.frame.where("NOT large").select("node", "vertex"))
         if not nodes.metrics["large"]:
             break
-        differing_bits = 32 * (1 - _DENSE_SHARE * threshold) if passes_left else 64
+        # Unequal tokens differ in half of their bits. After the last pass, any large node stops.
+        differing_bits = 64 * (1 - floor / TOKENS) / 2 if passes_left else 64
         large = _mark_dense(nodes.frame.where("large"), differing_bits)
         groups.append(large.where("dense").select("root", "dense", "vertex"))
         growing = large.where("NOT dense").select("node", "vertex").join(signatures, "vertex")
 
     in_leaves = union_all(leaves).join(signatures.drop("bits"), "vertex")
     compared = in_leaves.repartition("node").sortWithinPartitions("node", "vertex").mapInArrow(
-        partial(_compare_leaves, agreement_floor(threshold, recall)), "root bigint, vertex bigint"
+        partial(_compare_leaves, floor), "root bigint, vertex bigint"
     )
     groups.append(compared.withColumn("dense", F.lit(False)))
     return checkpoint(union_all(groups).distinct())
@@ -100,21 +103,23 @@ def _descend(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _shared_nodes(members: DataFrame, leaf_size: int) -> Measured:
-    """The members of nodes with two sets or more, and their distance to one member by chance."""
-    nodes = members.groupBy("node").agg(
-        F.expr("count(1) AS size"),
-        F.expr("min(vertex) AS root"),
-        F.expr("min_by(bits, xxhash64(node, bits)) AS pivot"),
-    )
-    shared = members.join(nodes.where("size > 1"), "node").selectExpr(
-        "node", "vertex", "root", f"size > {leaf_size} AS large", "bit_count(bits ^ pivot) AS apart"
-    )
+    """The members of nodes with two sets or more, and their distance to a random member."""
+    pivot = "min_by(bits, xxhash64(node, bits))"
+    nodes = grouped(members, "node", count="count(1)", root="min(vertex)", pivot=pivot)
+    figures = f"count > {leaf_size} AS large", "bit_count(bits ^ pivot) AS apart"
+    shared = join_groups(members, nodes.where("count > 1"), "node")
+    shared = shared.selectExpr("node", "vertex", "root", *figures)
     return checkpoint(shared, large="count_if(large)")
 
 
 def _mark_dense(members: DataFrame, differing_bits: float) -> DataFrame:
-    nodes = members.groupBy("node").agg((F.avg("apart") <= differing_bits).alias("dense"))
-    return members.join(checkpoint(nodes).for_join(), "node")
+    """Add `dense`: most of the node's sets are in some node that is this close on average."""
+    close = members.groupBy("node").agg(F.avg("apart").alias("mean"))
+    close = checkpoint(close.where(F.col("mean") <= differing_bits)).for_join()
+    crowded = members.join(close, "node").select("vertex", F.lit(1).alias("crowded")).distinct()
+    nodes = members.join(crowded, "vertex", "left").groupBy("node")
+    nodes = checkpoint(nodes.agg(F.expr("2 * count(crowded) > count(1) AS dense")))
+    return members.join(nodes.for_join(), "node")
 
 
 def _compare_leaves(floor: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +142,8 @@ def _plausible_groups(leaves: pa.RecordBatch, floor: int) -> pa.RecordBatch:
         gap += 1
         rows = rows[rows + gap < len(nodes)]
         rows = rows[nodes[rows] == nodes[rows + gap]]
-        close = rows[(signatures[rows] == signatures[rows + gap]).sum(axis=1, dtype=np.int16) >= floor]
+        agreement = (signatures[rows] == signatures[rows + gap]).sum(axis=1, dtype=np.int16)
+        close = rows[agreement >= floor]
         pairs.append(np.stack([close, close + gap]))
     pairs = np.concatenate(pairs, axis=1)
     roots, paired = lowest_connected(len(nodes), *pairs), np.flatnonzero(np.bincount(pairs.ravel()))
