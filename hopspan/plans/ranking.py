@@ -51,3 +51,28 @@ def numbered_within(
     return balanced_join(overall, firsts, keys).selectExpr(
         *table.frame.columns, f"_overall - _first AS {name}"
     )
+
+
+def total_before_within(
+    table: Measured, keys: Sequence[str], order: Sequence[str], weight: str, name: str
+) -> DataFrame:
+    """Add `name`, the sum of `weight` over the earlier rows in each group of non-null `keys`.
+
+    Weights must not be negative, and no rows of a group may tie in `order`.
+    """
+
+    def earlier(*group: str, by: Sequence[str]) -> Column:
+        return F.sum(weight).over(Window.partitionBy(*group).orderBy(*by)) - F.col(weight)
+
+    if table.rows <= LIMITS.max_task_rows:
+        return table.frame.withColumn(name, earlier(*keys, by=order))
+
+    # A large group spans several ranges. Each is summed on its own and shifted by those before it.
+    partitions = partitions_for(table.frame.sparkSession, table.rows)
+    ranges = table.frame.repartitionByRange(partitions, *keys, *order)
+    ranges = checkpoint(ranges.withColumn("_range", F.spark_partition_id())).frame
+    parts = [*keys, "_range"]
+    offsets = ranges.groupBy(*parts).agg(F.sum(weight).alias(weight))
+    offsets = offsets.select(*parts, earlier(*keys, by=["_range"]).alias("_offset"))
+    placed = ranges.withColumn("_within", earlier(*parts, by=order)).join(offsets, parts)
+    return placed.selectExpr(*table.frame.columns, f"_offset + _within AS {name}")
