@@ -2,7 +2,8 @@
 
 Equal vectors become one weighted vertex. Vertices are sorted by their grid cells on the leading
 principal axes and cut into blocks. Spark then joins ever shorter intervals of blocks, skipping
-those that are provably apart, and a task finishes each remaining pair of blocks the same way.
+those that are provably apart. The remaining pairs of blocks are gathered into square tiles, so
+that a block moves once per tile and not once per pair, and a task finishes each tile the same way.
 How much is skipped depends on the data: vectors that spread evenly over many dimensions leave all
 blocks close, and the work is then quadratic, though still evenly spread.
 """
@@ -27,6 +28,8 @@ from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table
 _AXES = 16
 # An interval of blocks is cut into this many at each step of the recursion.
 _FAN_OUT = 32
+# A side of a tile holds at most so many vector components, unless it is a single block.
+_TILE_COMPONENTS = 1 << 22
 _USABLE = """
     forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))
     AND exists(embedding, x -> x <> 0)
@@ -55,13 +58,19 @@ def similar_vector_groups(
     )
     distinct = checkpoint(distinct).frame
     axes = _principal_axes(distinct)
-    ordered = checkpoint_table(_in_grid_order(distinct, axes, threshold, block_rows))
+    ordered = checkpoint_table(
+        _in_grid_order(distinct, axes, threshold, block_rows),
+        components=f"greatest(max(size(embedding)), {_AXES})",
+    )
 
-    pairs = _close_blocks(ordered, threshold, block_rows)
-    cells = pairs.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS block")
-    cells = cells.join(ordered.frame.select("block", "vertex", "copies", "embedding"), "block")
-    found = cells.groupBy("a", "b").applyInArrow(
-        lambda key, cell: _join_blocks(cell, key[0] == key[1], axes, threshold),
+    width = _tile_width(ordered, block_rows)
+    wanted = _close_blocks(ordered, threshold, block_rows).selectExpr(
+        f"a DIV {width} AS row", f"b DIV {width} AS column", "explode(array(a, b)) AS block"
+    )
+    blocks = ordered.frame.select("block", "vertex", "copies", "embedding")
+    tiles = blocks.join(checkpoint(wanted.distinct()).for_join(), "block").drop("block")
+    found = tiles.groupBy("row", "column").applyInArrow(
+        lambda tile: _join_tile(tile, width * block_rows, axes, threshold),
         "vertex bigint, root bigint, links bigint",
     )
     return _summarise(rows, ordered.frame, checkpoint(found).frame)
@@ -93,6 +102,14 @@ def _in_grid_order(
     return ordered.withColumn("block", F.expr(f"vertex DIV {block_rows}"))
 
 
+def _tile_width(ordered: Measured, block_rows: int) -> int:
+    """The blocks on a side of a tile: as many as fit a task and still leave a tile to each core."""
+    cores = ordered.frame.sparkSession.sparkContext.defaultParallelism
+    for_all_cores = math.ceil(ordered.rows / block_rows / math.sqrt(2 * cores))
+    fitting = _TILE_COMPONENTS // (ordered.metrics["components"] * block_rows)
+    return max(1, min(for_all_cores, fitting))
+
+
 def _close_blocks(ordered: Measured, threshold: float, block_rows: int) -> DataFrame:
     """(a, b): the pairs of blocks a <= b whose boxes, and all boxes around them, are close."""
     points = ordered.frame.selectExpr("block", "posexplode(point) AS (axis, x)")
@@ -156,17 +173,31 @@ def _points(axes: np.ndarray, vectors: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * axes.shape[1], points.ravel())
 
 
-def _join_blocks(cell: pa.Table, with_itself: bool, axes: np.ndarray, threshold: float) -> pa.Table:
-    """For each vertex with links between two blocks: how many, and the lowest vertex connected."""
-    cell = cell.sort_by("vertex")
-    vertices, copies, blocks = (cell[name].to_numpy() for name in ("vertex", "copies", "block"))
-    links, roots = np.zeros(len(cell), np.int64), np.arange(len(cell))
-    for rows, matrix in _by_length(cell["embedding"].combine_chunks()):
-        both, first = range(len(rows)), np.count_nonzero(blocks[rows] == blocks[0])
-        runs = (both, both) if with_itself else (both[:first], both[first:])
-        for i, j in SortedVectors(matrix, axes, threshold).join(*runs):
+def _join_tile(tile: pa.Table, side_rows: int, axes: np.ndarray, threshold: float) -> pa.Table:
+    """For each vertex with links across a tile: how many, and the lowest vertex connected."""
+    tile = tile.sort_by("vertex")
+    row, column = (tile[name][0].as_py() for name in ("row", "column"))
+    vertices, copies = (tile[name].to_numpy() for name in ("vertex", "copies"))
+    links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for rows, matrix in _by_length(tile["embedding"].combine_chunks()):
+        both, first = range(len(rows)), np.count_nonzero(vertices[rows] // side_rows == row)
+        runs = (both, both) if row == column else (both[:first], both[first:])
+        for i, j in _gathered(SortedVectors(matrix, axes, threshold).join(*runs), len(tile)):
             i, j = rows[i], rows[j]
             np.add.at(links, i, copies[j])
             np.add.at(links, j, copies[i])
-            roots = lowest_connected(len(cell), roots[i], roots[j])[roots]
+            roots = lowest_connected(len(tile), roots[i], roots[j])[roots]
     return pa.table({"vertex": vertices, "root": vertices[roots], "links": links}).filter(links > 0)
+
+
+def _gathered(portions: Iterator[tuple[np.ndarray, np.ndarray]], size: int) -> Iterator[np.ndarray]:
+    """Join portions of links until they have `size`, since merging one costs a pass over a tile."""
+    held, count = [], 0
+    for portion in portions:
+        held.append(np.stack(portion))
+        count += len(portion[0])
+        if count >= size:
+            yield np.hstack(held)
+            held, count = [], 0
+    if held:
+        yield np.hstack(held)
