@@ -44,6 +44,9 @@ class SortedVectors:
     def __init__(self, vectors: np.ndarray, axes: np.ndarray, threshold: float):
         self._vectors, self._units = vectors, unit_vectors(vectors)
         self._points, self._threshold = project(self._units, axes).T.copy(), threshold
+        self._rough = self._units.astype(np.float32)
+        # Below the threshold by more than single precision can misjudge a cosine.
+        self._rough_threshold = threshold - (vectors.shape[1] + 4) * np.finfo(np.float32).eps
         self._boxes: dict[range, tuple[np.ndarray, np.ndarray]] = {}
 
     def join(self, left: range, right: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -71,10 +74,15 @@ class SortedVectors:
         return self._boxes[run]
 
     def _compare(self, left: range, right: range) -> tuple[np.ndarray, np.ndarray]:
-        cosines = self._units[left.start : left.stop] @ self._units[right.start : right.stop].T
-        close = np.flatnonzero(cosines >= self._threshold - _SLACK)
-        cosines = cosines.ravel()[close]
-        i, j = left.start + close // len(right), right.start + close % len(right)
+        """Screen two leaves in single precision, and decide on the rows that remain in double."""
+        rough = self._rough[left.start : left.stop] @ self._rough[right.start : right.stop].T
+        columns = np.flatnonzero(rough.max(axis=0) >= self._rough_threshold)
+        rows = np.flatnonzero((rough[:, columns] >= self._rough_threshold).any(axis=1))
+        rows, columns = left.start + rows, right.start + columns
+
+        cosines = self._units[rows] @ self._units[columns].T
+        close = np.nonzero(cosines >= self._threshold - _SLACK)
+        cosines, i, j = cosines[close], rows[close[0]], columns[close[1]]
         # Normalising rounds, so a cosine right at the threshold is taken from the vectors as given.
         for pair in np.flatnonzero((cosines < self._threshold + _SLACK) & (i < j)):
             a, b = rescaled(self._vectors[[i[pair], j[pair]]])

@@ -34,7 +34,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import frame_of
+from tests.support import frame_of, job_group, shuffled_records
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -231,3 +231,26 @@ def test_distant_runs_are_never_compared(monkeypatch):
     list(vectors.join(range(8192), range(8192)))
     # Each of the 16 leaves meets itself and its neighbour.
     assert len(compared) == 16 + 15
+
+
+@pytest.mark.parametrize("dimensions", [2, 64, 1536])
+def test_screening_loses_no_link_that_only_double_precision_can_tell(dimensions):
+    draw = np.random.default_rng(dimensions)
+    for excess in [1e-12, -1e-12] * 50:
+        along, across = np.linalg.qr(draw.normal(size=(dimensions, 2)))[0].T
+        cosine = 0.95 + excess
+        pair = np.stack([along, cosine * along + math.sqrt(1 - cosine**2) * across])
+        vectors = SortedVectors(pair, np.eye(dimensions, 2), 0.95)
+        assert len(list(vectors.join(range(2), range(2)))) == (excess > 0)
+
+
+def test_vectors_move_once_per_tile_and_not_once_per_pair_of_blocks(spark):
+    draw = np.random.default_rng(3)
+    spread = draw.normal(size=(1024, 64))
+    vectors = np.vstack([spread, spread + draw.normal(scale=0.01, size=spread.shape)]).tolist()
+    frame = frame_of(spark, list(enumerate(vectors)), VECTORS)
+    with job_group(spark) as jobs:
+        found = similar_vector_groups(frame, 0.95, block_rows=32).collect()
+    assert sorted(found) == [(i, 1, i % 1024, i < 1024) for i in range(2048)]
+    sides = math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism))
+    assert max(map(sum, shuffled_records(spark, jobs))) <= max(sides, 3) * len(vectors)
