@@ -14,7 +14,7 @@ from hopspan.plans import propagation
 from hopspan.plans.checkpoints import checkpoint, checkpoint_table
 from hopspan.plans.joins import balanced_join
 from hopspan.plans.propagation import Rule
-from hopspan.plans.ranking import numbered, numbered_within
+from hopspan.plans.ranking import numbered, numbered_within, total_before_within
 from hopspan.plans.scratch import new_folder, scratch_scope, shared_folder
 from hopspan.plans.sessions import with_fixed_partitions
 from hopspan.plans.sizing import LIMITS, partitions_for
@@ -217,3 +217,13 @@ def test_hops_go_on_after_every_cached_block_is_lost(spark, edges_of, as_if_huge
             for blocks in cached:
                 spark.sparkContext._jsc.sc().env().blockManager().removeRdd(blocks.id())
     assert rows(state) == [(v, 16) for v in range(150)]
+
+
+def test_running_totals_restart_in_each_group_even_a_hot_one(spark, any_size):
+    table = spark.range(600).selectExpr("id % 2 * (id % 7) AS key", "id", "id % 3 AS weight")
+    expected, totals = [], {}
+    for key, number, weight in table.collect():
+        expected.append((key, number, weight, totals.get(key, 0)))
+        totals[key] = totals.get(key, 0) + weight
+    found = total_before_within(checkpoint(table), ["key"], ["id"], "weight", "before")
+    assert sorted(found.collect()) == sorted(expected)

@@ -22,8 +22,8 @@ def edges(request, small_data):
     if request.param == "sample":
         return read_records(small_data, "graph_edges")
     request.getfixturevalue("as_if_huge")
-    rings_sharing_a_vertex = [(300, 301), (301, 302), (302, 300), (302, 303), (303, 304), (304, 302)]
-    return messy_edges(21, 120, 80) + rings_sharing_a_vertex + [(400, 401)]
+    touching_rings = [(300, 301), (301, 302), (302, 300), (302, 303), (303, 304), (304, 302)]
+    return messy_edges(21, 120, 80) + touching_rings + [(400, 401)]
 
 
 def test_cut_vertices_match_removing_each_vertex(edges_of, edges):
