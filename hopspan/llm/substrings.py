@@ -85,7 +85,7 @@ def _suspect_spans(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _single_windows(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
-    """(key, singles): where those windows in doubt start that occur only once."""
+    """(key, singles): where those windows start that occur only once in the spans in doubt."""
     doubts = suspects.selectExpr("key", "filter(spans, span -> NOT span.proven) AS spans")
     doubted = texts.join(doubts.where("size(spans) > 0"), "key").select("text", "key", "spans")
     schema = "fingerprint bigint, check int, key bigint, first int"
@@ -140,9 +140,12 @@ def _list_windows(
 
 
 def _cut(window: int, texts: pa.Array, spans: pa.Array, singles: pa.Array) -> pa.StructArray:
-    """Remove the words of every suspect window that is not a single one."""
+    """Remove the words of every suspect window that is proven or not a single one."""
     words = Words(texts)
     single = _text_starts(words, singles) + singles.flatten().to_numpy()
+    # A span in doubt may enclose a proven one, whose other occurrences were not counted.
+    first, end, proven = _span_ranges(words, spans)
+    single = single[~covered(len(words), first[proven], end[proven])[single]]
     repeated = np.setdiff1d(_windows_in(words, spans, window), single, assume_unique=True)
     removed = covered(len(words), repeated, repeated + window)
 
@@ -173,8 +176,15 @@ def _text_starts(words: Words, lists: pa.Array) -> np.ndarray:
     return np.repeat(words.bounds[:-1], pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
+def _span_ranges(words: Words, spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each span's half-open range of windows among all `words`, and whether it is proven."""
+    first, size, proven = map(np.asarray, spans.flatten().flatten())
+    first = first + _text_starts(words, spans)
+    return first, first + size, proven
+
+
 def _windows_in(words: Words, spans: pa.Array, window: int) -> np.ndarray:
     """The first word of every window in `spans`, once."""
-    first, size = (field.to_numpy() for field in spans.flatten().flatten()[:2])
-    first, starts = first + _text_starts(words, spans), words.windows(window)
-    return starts[covered(len(words), first, first + size)[starts]]
+    first, end, _ = _span_ranges(words, spans)
+    starts = words.windows(window)
+    return starts[covered(len(words), first, end)[starts]]

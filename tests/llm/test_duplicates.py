@@ -119,6 +119,20 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, window):
     assert_clashing_columns_kept(found)
 
 
+@pytest.mark.parametrize("window", [20, 35])
+def test_a_passage_at_the_edge_of_one_text_is_also_cut_inside_another(spark, window):
+    # Made-up words. Few passages have a core nested in another's span, so it takes thousands.
+    rng, texts = random.Random(window), []
+    for number in range(4000):
+        passage, rest = prose(rng, window + rng.randrange(8)), prose(rng, 20)
+        texts.append(f"{passage} {rest}" if number % 2 else f"{rest} {passage}")
+        texts.append(f"{prose(rng, 30)} {passage} {prose(rng, 30)}")
+
+    found = by_id(remove_repeated_passages(docs_of(spark, texts), window))
+    pairs = zip(found, kept_words(texts, window), strict=True)
+    assert [row.doc_id for row, kept in pairs if words_of(row.kept_text) != kept] == []
+
+
 def test_passages_with_null_shared_and_repeated_ids(spark):
     rows = [(None, " a b c\n\nx y z\tend "), (None, "x y z")]
     rows += [(1, "k l m"), (1, "k l m"), (1, "n o p")]
