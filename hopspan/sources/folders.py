@@ -49,17 +49,6 @@ def file_size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
-def read_bytes(spark: SparkSession, path: str, start: int, count: int) -> bytes:
-    """Up to `count` bytes of a file from the offset `start`."""
-    file_system, location = locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        stream.seek(start)
-        return bytes(stream.readNBytes(count))
-    finally:
-        stream.close()
-
-
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for `path`."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

@@ -7,26 +7,37 @@ is read in full or fails the job, as one does whose codec Hadoop cannot load.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections import defaultdict
 from functools import partial
-from posixpath import basename
+from posixpath import basename, splitext
 from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from hopspan.plans.checkpoints import Measured, checkpoint_table
 from hopspan.plans.joins import balanced_join
 from hopspan.plans.scratch import Scratch
+from hopspan.plans.sessions import with_settings
 from hopspan.schemas import EDGES
 from hopspan.sources import sequence_format
-from hopspan.sources.folders import as_pattern, file_size, matching_paths, read_bytes
-
-# A task checks all records of a file up to this size. A larger one is checked at both ends.
-WHOLE_FILE_BYTES = 160 << 20
-_END_BYTES = 256 << 10
+from hopspan.sources.folders import as_pattern, file_size, locate, matching_paths
+
+# Spark's text reader is the only one that streams any bytes from any store, so files reach their
+# check as "lines". Every record holds the first of these line ends, and every block the second.
+_KEY_SIZE_BYTE, _SYNC_BYTE = b"\x08", b"\xff"
+# The reader passes over a longer line, such as a zeroed stretch, without holding it.
+_PIECE_BYTES = 64 << 20
+_PIECES_PER_CHUNK = 10_000
+# Records can only be followed from the start of their file, so no file is split.
+_ONE_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1p",
+    "spark.sql.files.openCostInBytes": "1p",
+}
+_PASSTHROUGH = "org.apache.hadoop.io.compress.PassthroughCodec"
 _HIDDEN = ("_", ".")
 _SET_ASIDE = pa.schema({"file_name": "string", "reason": "string"})
 
@@ -97,34 +108,64 @@ def _faults(spark: SparkSession, path: str) -> dict[str, str | None]:
     """For each visible file, why it must be set aside, or None."""
     if not matching_paths(spark, path):
         raise FileNotFoundError(f"the input path {path} does not exist")
-    files = spark.read.load(path, format="binaryFile", ignoreCorruptFiles=True)
-    small = files.where(f"length <= {WHOLE_FILE_BYTES}").select("path", "content")
-    judged = small.mapInArrow(sequence_format.judge_contents, "path string, reason string")
-    faults = dict(judged.collect())
-
-    # The scan has left out the files that are empty, too large, or failed to load.
-    listed = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = map(_path_of, spark.read.load(path, format="binaryFile").inputFiles())
     listed = [file for file in listed if not basename(file).startswith(_HIDDEN)]
-    others = [file for file in listed if file not in faults]
-    with ThreadPoolExecutor() as pool:
-        faults |= zip(others, pool.map(partial(_fault_at_ends, spark), others))
-    return {file: faults[file] for file in listed}
+    faults = _judge(spark, listed, _KEY_SIZE_BYTE, lenient=True)
+    return {file: faults[file] if file in faults else _fault_alone(spark, file) for file in listed}
 
 
-def _fault_at_ends(spark: SparkSession, path: str) -> str | None:
-    """Check the header, and the records after the last sync marker."""
+def _fault_alone(spark: SparkSession, file: str) -> str | None:
+    """Retry a file that did not arrive whole. Of all read errors, only a checksum's is damage."""
+    if not file_size(spark, file):
+        return sequence_format.EMPTY
     try:
-        header = sequence_format.read_header(read_bytes(spark, path, 0, _END_BYTES))
-        start, tail = file_size(spark, path), b""
-        while start > header.size and header.sync not in tail:
-            count = min(max(len(tail), _END_BYTES), start - header.size)
-            start -= count
-            tail = read_bytes(spark, path, start, count) + tail
-        sequence_format.walk_records(tail, max(tail.rfind(header.sync), 0), header)
-    except sequence_format.Unreadable as fault:
-        return str(fault)
-    except Py4JJavaError as error:
-        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+        return _judge(spark, [file], _SYNC_BYTE, lenient=False).get(file, sequence_format.DAMAGED)
+    except (Py4JJavaError, PySparkException) as error:
+        if "org.apache.hadoop.fs.ChecksumException" not in str(error):
             raise
         return sequence_format.DAMAGED
-    return None
+
+
+def _judge(
+    spark: SparkSession, files: list[str], separator: bytes, lenient: bool
+) -> dict[str, str | None]:
+    """Check files in tasks, chunk by chunk. Those that did not arrive whole are left out."""
+    settings = _ONE_FILE_PER_TASK | {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(_PIECES_PER_CHUNK)
+    }
+    faults = {}
+    for ending, group in _by_codec_ending(spark, files).items():
+        options = {
+            "lineSep": separator.decode("latin-1"),
+            "encoding": "ISO-8859-1",
+            "ignoreCorruptFiles": lenient,
+            "mapreduce.input.linerecordreader.line.maxlength": _PIECE_BYTES,
+        }
+        if ending:
+            options["io.compression.codecs"] = _PASSTHROUGH
+            # The name of this option differs between builds of Hadoop.
+            options[getattr(spark._jvm, _PASSTHROUGH).OPT_EXTENSION] = ending
+        lines = spark.read.options(**options).text(list(map(as_pattern, group)))
+        pieces = lines.selectExpr(
+            "_metadata.file_path AS path", "_metadata.file_size AS size", "binary(value) AS piece"
+        )
+        judge = partial(sequence_format.judge_pieces, separator)
+        judged = with_settings(pieces.mapInArrow(judge, sequence_format.JUDGED), settings)
+        faults |= {_path_of(uri): reason for uri, reason, seen in judged.collect() if seen}
+    return faults
+
+
+def _by_codec_ending(spark: SparkSession, files: list[str]) -> dict[str | None, list[str]]:
+    """The files by the ending, like '.gz', for which the text reader would try to unpack them."""
+    factory = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codecs, groups = factory(spark._jsc.hadoopConfiguration()), defaultdict(list)
+    for file in files:
+        ending = splitext(file)[1]
+        # Spark knows two endings more than Hadoop.
+        known = ending.lower() in (".gzip", ".zstd") or codecs.getCodec(locate(spark, file)[1])
+        groups[ending if known else None].append(file)
+    return groups
+
+
+def _path_of(uri: str) -> str:
+    return unquote(uri).replace(":///", ":/", 1)

@@ -6,18 +6,21 @@ Nor can it read a file that is a value in a table. Codecs and splits are left to
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hopspan.plans.shipping import send_with_tasks
 
 send_with_tasks(__name__)
 
 DAMAGED = "cut off or damaged"
+EMPTY = "has no bytes"
 
 # A row is an edge, or the reason why its file is unreadable, or a compressed file to be staged.
 DECODED = "file_name string, src bigint, dst bigint, reason string, staged binary"
@@ -25,6 +28,10 @@ _BATCH = pa.schema(
     {"file_name": "string", "src": "int64", "dst": "int64", "reason": "string", "staged": "binary"}
 )
 
+# The reason is null for a good file. It can be trusted only if all the file's bytes were `seen`.
+JUDGED = "path string, reason string, seen boolean"
+_VERDICT = pa.schema({"path": "string", "reason": "string", "seen": "bool"})
+
 # The fixed parts of the format. Version 5 added the codec's name, and 6 the metadata.
 _MAGICS = (b"SEQ\x04", b"SEQ\x05", b"SEQ\x06")
 _LONG_CLASS = b"org.apache.hadoop.io.LongWritable"
@@ -41,59 +48,98 @@ class Unreadable(Exception):
 
 
 class Header(NamedTuple):
-    size: int
     sync: bytes
     is_compressed: bool
     in_blocks: bool
 
 
-def read_header(opening: bytes) -> Header:
-    data = io.BytesIO(opening)
-    magic = data.read(4)
+class _Bytes:
+    """A file that arrives in chunks, of which only the current one is held."""
+
+    def __init__(self, chunks: Iterable[bytes], size: int):
+        self._chunks, self._held, self._missing = iter(chunks), memoryview(b""), size
+
+    def peek(self, size: int) -> memoryview:
+        """The next `size` bytes, or as many as are left."""
+        while len(self._held) < size and (chunk := self._next_chunk()):
+            self._held = memoryview(bytes(self._held) + chunk)
+        return self._held[:size]
+
+    def skip(self, size: int) -> None:
+        while size > len(self._held):
+            size -= len(self._held)
+            self._held = memoryview(self._next_chunk())
+            if not self._held:
+                raise Unreadable(DAMAGED)
+        self._held = self._held[size:]
+
+    def take(self, size: int) -> bytes:
+        taken = bytes(self.peek(size))
+        self.skip(size)
+        return taken
+
+    def drain(self) -> bool:
+        """Pass over the remaining chunks, and tell whether the whole file has arrived."""
+        while self._next_chunk():
+            pass
+        return not self._missing
+
+    def _next_chunk(self) -> bytes:
+        chunk = next(self._chunks, b"")[: self._missing]
+        self._missing -= len(chunk)
+        return chunk
+
+
+def _read_header(data: _Bytes) -> Header:
+    magic = bytes(data.peek(4))
     if magic not in _MAGICS:
-        raise Unreadable("not a SequenceFile" if magic else "has no bytes")
-    if {_read_sized(data), _read_sized(data)} != {_LONG_CLASS}:
+        raise Unreadable("not a SequenceFile" if magic else EMPTY)
+    data.skip(4)
+    if not all([_names_long_class(data), _names_long_class(data)]):
         raise Unreadable("keys and values are not both 64-bit integers")
-    is_compressed, in_blocks = map(bool, _take(data, 2))
+    is_compressed, in_blocks = map(bool, data.take(2))
     if is_compressed and magic[3] >= 5:
-        _read_sized(data)
+        _skip_sized(data)
     for _ in range(2 * _read_int(data) if magic[3] >= 6 else 0):
-        _read_sized(data)
-    sync = _SYNC_ESCAPE + _take(data, _SYNC_SIZE)
-    return Header(data.tell(), sync, is_compressed, in_blocks)
-
-
-def walk_records(content: bytes, start: int, header: Header) -> list[np.ndarray]:
-    """Follow the record lengths from `start` to the end; return the uncompressed (key, value)s."""
-    data, edges = io.BytesIO(content), []
-    data.seek(start)
-    while (position := data.tell()) < len(content):
-        if content.startswith(header.sync, position):
-            data.seek(position + len(header.sync))
+        _skip_sized(data)
+    return Header(_SYNC_ESCAPE + data.take(_SYNC_SIZE), is_compressed, in_blocks)
+
+
+def _walk_records(data: _Bytes, header: Header) -> Iterator[np.ndarray]:
+    """Follow the record lengths to the end, and yield the uncompressed (key, value)s."""
+    while ahead := data.peek(len(header.sync)):
+        if ahead == header.sync:
+            data.skip(len(header.sync))
             if header.in_blocks:
                 _read_count(data)
                 for _ in range(4):
-                    _read_sized(data)
+                    _skip_sized(data)
         elif header.in_blocks:
             raise Unreadable(DAMAGED)
         elif header.is_compressed:
-            _take(data, 4 + _read_int(data))
+            size = _read_int(data)
+            if _read_int(data) != 8:
+                raise Unreadable(DAMAGED)
+            data.skip(size)
         else:
-            count = min(_RECORDS_PER_STEP, (len(content) - position) // _PLAIN_RECORD.itemsize)
-            records = np.frombuffer(content, _PLAIN_RECORD, count, position)
+            ahead = data.peek(_RECORDS_PER_STEP * _PLAIN_RECORD.itemsize)
+            records = np.frombuffer(ahead, _PLAIN_RECORD, len(ahead) // _PLAIN_RECORD.itemsize)
             count = np.append((records["size"] == 16) & (records["key_size"] == 8), False).argmin()
             if not count:
                 raise Unreadable(DAMAGED)
-            data.seek(position + count * _PLAIN_RECORD.itemsize)
-            edges.append(records["ends"][:count])
-    return edges
+            data.skip(count * _PLAIN_RECORD.itemsize)
+            yield records["ends"][:count]
 
 
-def judge_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of (path, content) into (path, reason), with a null reason for a good file."""
-    for batch in batches:
-        reasons = pa.array([_fault(content.as_py()) for content in batch["content"]], pa.string())
-        yield pa.record_batch({"path": batch["path"], "reason": reasons})
+def judge_pieces(separator: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of (path, size, piece) into `JUDGED` rows.
+
+    The pieces of a file are its bytes between one `separator` and the next, together and in order.
+    """
+    for (path, size), chunks in groupby(_chunks(separator, batches), itemgetter(0, 1)):
+        data = _Bytes(map(itemgetter(2), chunks), size)
+        verdict = {"path": path, "reason": _fault(data), "seen": data.drain()}
+        yield pa.RecordBatch.from_pylist([verdict], _VERDICT)
 
 
 def decode_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,18 +152,33 @@ def decode_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield _one_row(file_name=name, reason=str(fault))
 
 
-def _fault(content: bytes) -> str | None:
+def _chunks(
+    separator: bytes, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[str, int, bytes]]:
+    """(path, size, bytes) for each file in each batch, with a separator after every piece."""
+    for batch in batches:
+        ends = pc.run_end_encode(batch["path"]).run_ends.to_pylist()
+        for start, end in zip([0, *ends], ends):
+            path, size, pieces = batch[start:end].columns
+            together = pa.ListArray.from_arrays([0, len(pieces)], pieces)
+            [chunk] = pc.binary_join(together, pa.scalar(separator, pieces.type))
+            yield path[0].as_py(), size[0].as_py(), chunk.as_py() + separator
+
+
+def _fault(data: _Bytes) -> str | None:
     try:
-        header = read_header(content)
-        walk_records(content, header.size, header)
+        for _ in _walk_records(data, _read_header(data)):
+            pass
     except Unreadable as fault:
         return str(fault)
     return None
 
 
-def _decode(name: str, content: bytes) -> Iterator[pa.RecordBatch]:
-    header = read_header(content)
-    parts = walk_records(content, header.size, header)
+def _decode(name: str, content: bytes | None) -> Iterator[pa.RecordBatch]:
+    content = content or b""
+    data = _Bytes([content], len(content))
+    header = _read_header(data)
+    parts = list(_walk_records(data, header))
     if header.is_compressed:
         yield _one_row(file_name=name, staged=_as_text_line(content, header))
     edges = np.concatenate([np.empty((0, 2), np.int64), *parts], dtype=np.int64)
@@ -141,26 +202,26 @@ def _as_text_line(content: bytes, header: Header) -> bytes:
     return content.replace(old, old[:-1] + b"\n") + header.sync[:-1]
 
 
-def _take(data: io.BytesIO, size: int) -> bytes:
-    taken = data.read(min(size, 1 << 31))
-    if len(taken) < size:
-        raise Unreadable(DAMAGED)
-    return taken
-
-
-def _read_int(data: io.BytesIO) -> int:
-    return int.from_bytes(_take(data, 4), "big")
+def _read_int(data: _Bytes) -> int:
+    return int.from_bytes(data.take(4), "big")
 
 
-def _read_count(data: io.BytesIO) -> int:
+def _read_count(data: _Bytes) -> int:
     """Hadoop's variable-length integer: one byte below 128, or 144 - n and then n bytes."""
-    first = _take(data, 1)[0]
+    first = data.take(1)[0]
     if first < 128:
         return first
     if not 136 <= first < 144:
         raise Unreadable(DAMAGED)
-    return int.from_bytes(_take(data, 144 - first), "big")
+    return int.from_bytes(data.take(144 - first), "big")
+
+
+def _skip_sized(data: _Bytes) -> None:
+    data.skip(_read_count(data))
 
 
-def _read_sized(data: io.BytesIO) -> bytes:
-    return _take(data, _read_count(data))
+def _names_long_class(data: _Bytes) -> bool:
+    size = _read_count(data)
+    matches = size == len(_LONG_CLASS) and data.peek(size) == _LONG_CLASS
+    data.skip(size)
+    return matches

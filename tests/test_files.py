@@ -53,8 +53,7 @@ def written_text(folder) -> str:
 def read_files(spark, request, monkeypatch):
     """Each way of reading the files of a folder."""
     if request.param == "large_files":
-        monkeypatch.setattr(sequence_files, "WHOLE_FILE_BYTES", 0)
-        monkeypatch.setattr(sequence_files, "_END_BYTES", 400)
+        monkeypatch.setattr(sequence_files, "_PIECES_PER_CHUNK", 1)
     if request.param != "table":
         return lambda folder: hopspan.read_edge_folder(spark, str(folder))
     return lambda folder: decode_edge_files(
@@ -115,6 +114,34 @@ def test_damage_at_the_end_sets_the_whole_file_aside(spark, tmp_path):
     assert rows(set_aside) == [("cut", "cut off or damaged")]
 
 
+def test_damage_in_the_middle_of_a_large_file_sets_it_aside(spark, tmp_path):
+    header = sequence_file([])
+    plain, synced = (sequence_file(edges)[len(header) :] for edges in (DIAMOND[:2], DIAMOND))
+    half = (plain * 2000 + synced) * 900
+    (tmp_path / "large").write_bytes(header + half + b"made-up damage" + half)
+    assert (tmp_path / "large").stat().st_size > 160 << 20
+    (tmp_path / "good").write_bytes(sequence_file([(8, 9)]))
+    files = hopspan.read_edge_folder(spark, str(tmp_path))
+    assert rows(files.set_aside) == [("large", "cut off or damaged")]
+    assert rows(files.edges) == [("good", 8, 9)]
+
+
+def test_checksums_and_holes_are_damage_but_names_are_not(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sequence_files, "_PIECE_BYTES", 1000)
+    good = {"a.gz": (1, 8), "b.snappy": (2, 255), "c.bz2": (8, 8), "d.zstd": (3, 10), "e": (4, 5)}
+    for name, edge in good.items():
+        (tmp_path / name).write_bytes(sequence_file([edge]))
+    # Made-up damage: a zeroed stretch, and a changed id that only the checksum reveals.
+    whole = sequence_file(DIAMOND * 100)
+    (tmp_path / "hole").write_bytes(whole[:3000] + bytes(3000) + whole[6000:])
+    write_with_hadoop(spark, changed := tmp_path / "changed", DIAMOND)
+    changed.write_bytes(changed.read_bytes()[:-1] + b"\x07")
+
+    files = hopspan.read_edge_folder(spark, str(tmp_path))
+    assert rows(files.set_aside) == [(name, "cut off or damaged") for name in ("changed", "hole")]
+    assert rows(files.edges) == rows((name, *edge) for name, edge in good.items())
+
+
 def test_text_dumps_are_imported_with_a_quarantine(spark, tmp_path):
     (tmp_path / "dump.txt").write_bytes(b"# links\r\n1\t2\r\n 3 x\r\n\n+04 -5")
     edge_tables.import_edge_lines(read_edge_lines(spark, str(tmp_path / "dump.txt")), str(tmp_path))
