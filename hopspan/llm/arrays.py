@@ -7,6 +7,7 @@ import numpy as np
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -19,6 +20,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+class RangeHashes:
+    """64-bit hashes of ranges of hashed `values`; equal sequences get the same one anywhere."""
+
+    def __init__(self, values: np.ndarray):
+        self._prefixes = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * np.cumprod(np.full(len(values), GOLDEN)), out=self._prefixes[1:])
+        self._shifts = np.cumprod(np.full(len(values), _GOLDEN_INVERSE))
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._prefixes[ends] - self._prefixes[starts]) * self._shifts[starts])
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of consecutive segments with these sizes."""
     bounds = np.zeros(len(sizes) + 1, np.int64)

@@ -70,6 +70,14 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     return frame.withColumns({name: F.col(held)[name] for name in names}).drop(held)
 
 
+def unpacked(frame: DataFrame, /, **results: Column) -> DataFrame:
+    """The fields of the struct column `row`, with `results` added or put in their place."""
+    row = F.col("row")
+    for name, value in results.items():
+        row = row.withField(name, value)
+    return frame.select(row.alias("row")).select("row.*")
+
+
 def finished_step(frame: DataFrame) -> DataFrame:
     """Checkpoint `frame` and free the shuffle files behind it at once, to keep disk use low."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -118,5 +126,4 @@ def with_total_before(
     placed = ranged.frame.withColumn("within", within - F.col("weight"))
     placed = placed.join(broadcast_if_small(offsets, ranged.metrics["parts"]), "part")
     placed = stored.frame.join(placed.selectExpr("tie", "offset + within AS total"), "tie")
-    rows = placed.select(F.col("row").withField(name, F.col("total")).alias("row"))
-    return rows.select("row.*"), stored.metrics["total"]
+    return unpacked(placed, **{name: F.col("total")}), stored.metrics["total"]

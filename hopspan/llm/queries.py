@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopspan.llm import bpe
+from hopspan.llm import bpe, lexical_search, urls
 from hopspan.llm.embeddings import similar_vector_groups
 from hopspan.llm.language import identify_language, train_language_model
 from hopspan.llm.licenses import scan_licenses, train_license_model
@@ -21,6 +21,8 @@ from hopspan.sources.datasets import read_table
 PACKING_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 SHARDS = 24
+ALLOWED_URLS = ("org/", "com/fr/")
+BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +62,7 @@ def token_round_trip(
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in repeated passages, and a digest of the others."""
     cut = remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
-    more_than_a_space = r" [\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
-    joined = F.trim(F.regexp_replace("kept_text", more_than_a_space, " "))
-    digest = F.sha2(F.coalesce(joined, F.lit("")), 256).alias("kept_sha256")
+    digest = words_digest("kept_text").alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
@@ -117,6 +117,29 @@ def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, data_dir), Similarity(threshold=0.85))
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    index = lexical_search.build_index(_documents(spark, data_dir))
+    items = read_table(spark, data_dir, "benchmark").select("item_id", "text")
+    return lexical_search.search(index, items).select("item_id", "rank", "doc_id", "score")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by a listed rule, or else by the mined patterns."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    model = urls.train_url_model(urls.label_by_host_words(pages))
+    judged = urls.filter_urls(pages, urls.listed_rules(spark, ALLOWED_URLS, BLOCKED_URLS), model)
+    pattern = F.array_join("pattern", " ").alias("pattern")
+    return judged.select("page_id", "host", "path", "rule", "verdict", pattern, "confidence")
+
+
+def words_digest(text: str) -> Column:
+    """The SHA-256 of the words in the column `text`, joined by one space. Null has no words."""
+    more_than_a_space = r" [\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
+    joined = F.trim(F.regexp_replace(text, more_than_a_space, " "))
+    return F.sha2(F.coalesce(joined, F.lit("")), 256)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 

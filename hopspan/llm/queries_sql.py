@@ -87,3 +87,29 @@ SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS ke
 FROM reached JOIN sizes USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+BENCHMARK_MATCHES = r"""
+WITH texts AS (
+  SELECT true AS is_item, item_id AS id, text FROM benchmark
+  UNION ALL SELECT false, doc_id, text FROM documents),
+terms AS MATERIALIZED (
+  SELECT is_item, id, term, count(*) AS tf FROM (
+    SELECT is_item, id, unnest(regexp_extract_all(
+      translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+      '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts)
+  GROUP BY ALL),
+lengths AS (SELECT id, sum(tf)::BIGINT AS n FROM terms WHERE NOT is_item GROUP BY id),
+norms AS (SELECT id, 25 + 75 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+weights AS (
+  SELECT term,
+         floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1))) AS w
+  FROM terms WHERE NOT is_item GROUP BY term),
+scores AS (
+  SELECT item.id AS item_id, doc.id AS doc_id,
+         sum(item.tf * w::BIGINT * (1000000000 * doc.tf // (1000 * doc.tf + 8 * m))) AS score
+  FROM terms item JOIN terms doc USING (term) JOIN weights USING (term)
+  JOIN norms ON norms.id = doc.id
+  WHERE item.is_item AND NOT doc.is_item GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score::BIGINT AS score
+FROM scores WHERE score > 0 QUALIFY rank <= 10"""

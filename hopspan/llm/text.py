@@ -10,14 +10,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from hopspan.llm.arrays import GOLDEN, bounds_of, mix, ranges, run_bounds, segment_numbers
+from hopspan.llm.arrays import (
+    GOLDEN,
+    RangeHashes,
+    bounds_of,
+    mix,
+    ranges,
+    run_bounds,
+    segment_numbers,
+)
 
 # A task works on about this much text at a time, or on one text that is longer.
 SLICE_BYTES = 1 << 20
 
 _LONGEST_VECTORISED_SPAN = 64
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 _GOLDEN_32 = np.uint32(0x9E3779B1)
 
 
@@ -108,8 +115,7 @@ class Words:
 
     def sequence_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each range of words; equal sequences get the same one anywhere."""
-        prefixes, shifts = self._polynomial
-        return mix((prefixes[ends] - prefixes[starts]) * shifts[starts])
+        return self._range_hashes.of(starts, ends)
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of `size` words, and their bounds. A shorter text is one run."""
@@ -122,10 +128,8 @@ class Words:
         return binary_array(self.data[~is_space(self.data)], bounds_of(self.ends - self.starts))
 
     @cached_property
-    def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
-        prefixes = np.zeros(len(self) + 1, np.uint64)
-        np.cumsum(self.hashes * np.cumprod(np.full(len(self), GOLDEN)), out=prefixes[1:])
-        return prefixes, np.cumprod(np.full(len(self), _GOLDEN_INVERSE))
+    def _range_hashes(self) -> RangeHashes:
+        return RangeHashes(self.hashes)
 
 
 class Characters:
