@@ -7,10 +7,21 @@ from weakref import WeakKeyDictionary
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from hopspan.plans.sizing import partitions_for
+
 # For each of the caller's sessions, the JVM sessions made from it, by their number of partitions.
 _private_sessions: WeakKeyDictionary = WeakKeyDictionary()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like `spark` that also has `settings`. File scans obey the one that made them."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items():
+        if not key.startswith("spark.") or session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def with_settings(frame: DataFrame, settings: dict[str, str]) -> DataFrame:
     """The same rows, computed in a copy of the frame's session that also has `settings`."""
     session = frame.sparkSession._jsparkSession.cloneSession()
@@ -31,6 +42,11 @@ def with_fixed_partitions(frame: DataFrame, partitions: int) -> DataFrame:
     return _bound_to(sessions[partitions], frame)
 
 
+def sized_for(frame: DataFrame, rows: int) -> DataFrame:
+    """The same rows, with every shuffle sized for `rows` and no time spent on replanning."""
+    return with_fixed_partitions(frame, partitions_for(frame.sparkSession, rows))
+
+
 def with_callers_settings(frame: DataFrame) -> DataFrame:
     """Undo `with_settings` and `with_fixed_partitions`."""
     return _bound_to(frame.sparkSession._jsparkSession, frame)

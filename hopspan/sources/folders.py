@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 COMPLETION_MARKER = "_SUCCESS"
 
@@ -26,6 +26,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def input_files(frame: DataFrame) -> list[str]:
+    """`frame.inputFiles()`, which would ask the JVM for each name separately."""
+    uris = frame.sparkSession._jvm.scala.Predef.genericWrapArray(frame._jdf.inputFiles())
+    return [uri for uri in uris.mkString(" ").split(" ") if uri]
+
+
 def as_pattern(path: str) -> str:
     """The glob that matches just `path`, also as an item of a comma-separated list."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path).replace(",", r"{\,}")
@@ -44,11 +55,6 @@ def publish(spark: SparkSession, finished: str, path: str) -> None:
         raise OSError(f"could not rename {finished} to {path}")
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    file_system, location = locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
-
-
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for `path`."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

@@ -1,79 +1,134 @@
 """Edge lists as Hadoop SequenceFiles: one record per edge, its key the tail and its value the head.
 
 Names that start with '_' or '.' are markers, checksums or abandoned attempts, and are ignored. A
-file that is cut off, or has another format or other types, is set aside whole. Every other file
-is read in full or fails the job, as one does whose codec Hadoop cannot load.
+file is set aside, whole, only on the evidence of its own bytes: it is empty, cut off or damaged, or
+has another format or other types. A file that cannot be checked fails the job instead, whether the
+store refuses it, it changes while it is read, or Hadoop cannot load its codec.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from dataclasses import dataclass
 from functools import partial
-from posixpath import basename, splitext
-from typing import NamedTuple
-from urllib.parse import unquote
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hopspan.plans.checkpoints import Measured, checkpoint_table
+from hopspan.functions.aggregates import grouped
+from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table, union_all
 from hopspan.plans.joins import balanced_join
 from hopspan.plans.scratch import Scratch
-from hopspan.plans.sessions import with_settings
+from hopspan.plans.sessions import session_with
 from hopspan.schemas import EDGES
-from hopspan.sources import sequence_format
-from hopspan.sources.folders import as_pattern, file_size, locate, matching_paths
-
-# Spark's text reader is the only one that streams any bytes from any store, so files reach their
-# check as "lines". Every record holds the first of these line ends, and every block the second.
-_KEY_SIZE_BYTE, _SYNC_BYTE = b"\x08", b"\xff"
-# The reader passes over a longer line, such as a zeroed stretch, without holding it.
-_PIECE_BYTES = 64 << 20
-_PIECES_PER_CHUNK = 10_000
+from hopspan.sources.folders import as_pattern, input_files, matches_anything
+from hopspan.sources.sequence_format import (
+    EMPTY,
+    GOOD,
+    SCANNED,
+    SET_ASIDE,
+    UNCHECKED,
+    scan_files,
+    scan_pieces,
+)
+
+# Files up to this size reach a task as one value, many to a task. Larger ones are streamed.
+WHOLE_FILE_BYTES = 32 << 20
+
+# Spark's text reader is the only one that streams any bytes from any store, so a large file comes
+# as "lines" that end at this byte of the sync markers. A task holds one such line whole.
+_SEPARATOR = b"\xff"
 # Records can only be followed from the start of their file, so no file is split.
 _ONE_FILE_PER_TASK = {
     "spark.sql.files.maxPartitionBytes": "1p",
     "spark.sql.files.openCostInBytes": "1p",
 }
+# The text reader would take a file with one of these endings for an archive.
+_CODEC_ENDING = "(?i)[.](bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _PASSTHROUGH = "org.apache.hadoop.io.compress.PassthroughCodec"
+
+# Each attempt reads the files that are still unchecked, and may only give them these verdicts. The
+# first passes over errors. A cut-off file fails the checksum kept beside it, so the second looks
+# for damage without those. The last leaves any error to Spark, which retries and then gives up.
+_STRICT = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+_NO_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+_ATTEMPTS = [
+    (_STRICT | {"ignoreCorruptFiles": True}, [GOOD, SET_ASIDE]),
+    (_STRICT | _NO_CHECKSUMS, [SET_ASIDE]),
+    (_STRICT, [GOOD, SET_ASIDE]),
+]
+
+_FILE_NAME = "substring_index(path, '/', -1)"
 _HIDDEN = ("_", ".")
-_SET_ASIDE = pa.schema({"file_name": "string", "reason": "string"})
+_VERDICT = ["path", "status", "reason", "records", "compressed"]
+_WITHDRAWN = f"status <> '{GOOD}' AND records > 0"
+_COUNTS = {
+    "files": "count(status)",
+    "unchecked": f"count_if(status = '{UNCHECKED}')",
+    "compressed": f"count_if(status = '{GOOD}' AND compressed)",
+    "withdrawn": f"count_if({_WITHDRAWN})",
+}
 
 
-class EdgeFiles(NamedTuple):
-    """(file_name, src, dst) from the good files, and (file_name, reason) for all others."""
+class UncheckedFiles(OSError):
+    """Some files could be neither read in full nor shown to be damaged."""
+
+
+@dataclass(frozen=True)
+class EdgeFiles:
+    """(file_name, src, dst) from the good files, and a verdict on every file.
+
+    `verdicts` is (file_name, records, reason): a good file has a count, any other a reason.
+    """
 
     edges: DataFrame
-    set_aside: DataFrame
+    verdicts: DataFrame
+
+    @property
+    def set_aside(self) -> DataFrame:
+        """(file_name, reason) for the files that gave no edges."""
+        return self.verdicts.where("reason IS NOT NULL").select("file_name", "reason")
 
 
 def read_edge_folder(spark: SparkSession, path: str) -> EdgeFiles:
-    """Check a SequenceFile or a folder of them, and read the good ones with Hadoop's reader."""
-    faults = _faults(spark, path)
-    bad = [{"file_name": basename(file), "reason": why} for file, why in faults.items() if why]
-    set_aside = spark.createDataFrame(pa.Table.from_pylist(bad, _SET_ASIDE))
-    if len(bad) == len(faults):
-        return EdgeFiles(spark.createDataFrame([], f"file_name string, {EDGES}"), set_aside)
+    """Check and read a SequenceFile or a folder of them.
 
-    good = ",".join(as_pattern(file) for file, why in faults.items() if not why)
-    name = "substring_index(path, '/', -1) AS file_name"
-    return EdgeFiles(_read_with_paths(spark, good).selectExpr(name, "src", "dst"), set_aside)
+    Tasks check each file and decode an uncompressed one in the same pass. The good compressed
+    files then go to Hadoop's reader. The number of Spark jobs does not grow with the files.
+    """
+    if not matches_anything(spark, path):
+        raise FileNotFoundError(f"the input path {path} does not exist")
+    patterns, edges, settled = [path], [], []
+    for options, accepted in _ATTEMPTS:
+        rows, verdicts = _scan(spark, patterns, options, accepted)
+        edges.append(_plain_edges(rows, verdicts))
+        if (compressed := _compressed(verdicts)).rows:
+            read = _read_with_hadoop(spark, ",".join(_patterns(compressed)))
+            edges.append(_all_records_of(compressed, read))
+        settled.append(verdicts.frame.where(f"status <> '{UNCHECKED}'"))
+        unchecked = verdicts.where(f"status = '{UNCHECKED}'", verdicts.metrics["unchecked"])
+        if not unchecked.rows:
+            break
+        patterns = _patterns(unchecked)
+    _refuse(unchecked)
+    return _named(union_all(edges), union_all(settled), _FILE_NAME)
 
 
 def decode_edge_files(files: DataFrame) -> EdgeFiles:
-    """Read SequenceFiles that are held in a table, as rows of (file_name, file_bytes).
+    """Check and read SequenceFiles that are held in a table, as rows of (file_name, file_bytes).
 
     Tasks decode the uncompressed ones, and put the others into the shared folder for Hadoop.
     """
     visible = files.where(f"left(file_name, 1) NOT IN {_HIDDEN}").select("file_name", "file_bytes")
-    decoded = visible.mapInArrow(sequence_format.decode_contents, sequence_format.DECODED)
-    rows = checkpoint_table(decoded, staged="count(staged)")
-    edges = rows.frame.where("src IS NOT NULL").select("file_name", "src", "dst")
-    if rows.metrics["staged"]:
-        edges = edges.union(_read_staged(rows.where("staged IS NOT NULL", rows.metrics["staged"])))
-    return EdgeFiles(edges, rows.frame.where("reason IS NOT NULL").select("file_name", "reason"))
+    rows = checkpoint_table(visible.mapInArrow(partial(scan_files, stage=True), SCANNED), **_COUNTS)
+    verdicts = Measured(rows.frame.where("status IS NOT NULL"), rows.metrics["files"], rows.metrics)
+    edges = _plain_edges(rows.frame, verdicts)
+    if (compressed := _compressed(verdicts)).rows:
+        edges = edges.union(_all_records_of(compressed, _read_staged(compressed)))
+    return _named(edges, verdicts.frame, "path")
 
 
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
@@ -81,91 +136,103 @@ def read_edges(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(spark.sparkContext.sequenceFile(path), EDGES, verifySchema=False)
 
 
-def _read_with_paths(spark: SparkSession, patterns: str) -> DataFrame:
-    """(path, src, dst). Each partition of Hadoop's records is one split of one file."""
-    records = spark.sparkContext.sequenceFile(patterns)
-    splits = (part.inputSplit().toString() for part in records._jrdd.partitions())
-    paths = [split.rpartition(":")[0] for split in splits]
-    known = spark.createDataFrame(pa.table({"split": range(len(paths)), "path": paths}))
-    edges = spark.createDataFrame(records, EDGES, verifySchema=False)
-    edges = checkpoint_table(edges.selectExpr("*", "bigint(spark_partition_id()) AS split")).frame
-    return balanced_join(edges, Measured(known, len(paths)), ["split"]).drop("split")
+def _scan(
+    spark: SparkSession, patterns: list[str], options: dict, accepted: list[str]
+) -> tuple[DataFrame, Measured]:
+    """The `SCANNED` rows of the visible files, and a verdict on each of them."""
+    visible = f"left({_FILE_NAME}, 1) NOT IN {_HIDDEN}"
+    files = spark.read.options(**options).load(patterns, format="binaryFile").where(visible)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(input_files(files), pa.string())}))
+    listed = listed.selectExpr(_path_of("uri")).where(visible)
+
+    small = files.where(f"length <= {WHOLE_FILE_BYTES}").select("path", "content")
+    scans = [small.mapInArrow(partial(scan_files, stage=False), SCANNED)]
+    endings = files.where(f"length > {WHOLE_FILE_BYTES}").selectExpr(_ending("path")).distinct()
+    scans += [_stream(spark, patterns, dict(options), ending) for (ending,) in endings.collect()]
+    rows = union_all(checkpoint_table(scan).frame for scan in scans)
+
+    # Spark's readers pass over empty files, so those are the listed ones that have no length.
+    judged = listed.join(files.select("path", "length"), "path", "full")
+    judged = judged.join(rows.where("status IS NOT NULL").select(*_VERDICT), "path", "full")
+    is_empty, status = F.expr("status IS NULL AND length IS NULL"), F.col("status")
+    status = F.when(is_empty, SET_ASIDE).when(status.isin(accepted), status).otherwise(UNCHECKED)
+    reason = F.when(is_empty, EMPTY).otherwise(F.col("reason"))
+    return rows, checkpoint(judged.withColumns({"status": status, "reason": reason}), **_COUNTS)
+
+
+def _stream(spark: SparkSession, patterns: list[str], options: dict, ending: str) -> DataFrame:
+    """Scan the large files with one codec `ending`, or with none. Spark opens no other file."""
+    options |= {"lineSep": _SEPARATOR.decode("latin-1"), "encoding": "ISO-8859-1"}
+    if ending:
+        options["io.compression.codecs"] = _PASSTHROUGH
+        # The name of this option differs between builds of Hadoop.
+        options[getattr(spark._jvm, _PASSTHROUGH).OPT_EXTENSION] = ending.lower()
+    lines = session_with(spark, _ONE_FILE_PER_TASK).read.options(**options).text(patterns)
+    lines = lines.where(
+        f"_metadata.file_size > {WHOLE_FILE_BYTES}"
+        f" AND left(_metadata.file_name, 1) NOT IN {_HIDDEN}"
+        f" AND {_ending('_metadata.file_name')} = '{ending}'"
+    )
+    pieces = lines.selectExpr(
+        _path_of("_metadata.file_path"), "_metadata.file_size AS size", "binary(value) AS piece"
+    )
+    return pieces.mapInArrow(partial(scan_pieces, separator=_SEPARATOR), SCANNED)
+
+
+def _plain_edges(rows: DataFrame, verdicts: Measured) -> DataFrame:
+    """(path, src, dst), without the edges that a file gave before its reading broke off."""
+    edges = rows.where("src IS NOT NULL").select("path", "src", "dst")
+    if (withdrawn := verdicts.where(_WITHDRAWN, verdicts.metrics["withdrawn"])).rows:
+        edges = balanced_join(edges, withdrawn.select("path"), ["path"], "left_anti")
+    return edges
+
+
+def _patterns(files: Measured) -> list[str]:
+    return [as_pattern(path) for path in files.frame.select("path").toArrow()["path"].to_pylist()]
+
+
+def _compressed(verdicts: Measured) -> Measured:
+    return verdicts.where(f"status = '{GOOD}' AND compressed", verdicts.metrics["compressed"])
+
+
+def _read_with_hadoop(spark: SparkSession, patterns: str) -> DataFrame:
+    edges = read_edges(spark, patterns).selectExpr("input_file_name() AS path", "src", "dst")
+    return checkpoint_table(edges).frame
 
 
 def _read_staged(files: Measured) -> DataFrame:
-    spark, key = files.frame.sparkSession, "md5(file_name) AS file"
+    spark, key = files.frame.sparkSession, "md5(path) AS file"
     scratch = Scratch(spark, "files")
     writer = files.frame.selectExpr(key, "string(staged)").write.partitionBy("file")
     writer.options(maxRecordsPerFile=1, compression="none").text(f"{scratch.path}/staged")
-    edges = _read_with_paths(spark, f"{as_pattern(scratch.path)}/staged/file=*/part-*")
+    edges = _read_with_hadoop(spark, f"{as_pattern(scratch.path)}/staged/file=*/part-*")
     scratch.release()
     keyed = edges.selectExpr("substr(split_part(path, '/', -2), 6) AS file", "src", "dst")
-    named = balanced_join(keyed, files.select(key, "file_name"), ["file"])
-    return named.select("file_name", "src", "dst")
+    return balanced_join(keyed, files.select(key, "path"), ["file"]).select("path", "src", "dst")
 
 
-def _faults(spark: SparkSession, path: str) -> dict[str, str | None]:
-    """For each visible file, why it must be set aside, or None."""
-    if not matching_paths(spark, path):
-        raise FileNotFoundError(f"the input path {path} does not exist")
-    listed = map(_path_of, spark.read.load(path, format="binaryFile").inputFiles())
-    listed = [file for file in listed if not basename(file).startswith(_HIDDEN)]
-    faults = _judge(spark, listed, _KEY_SIZE_BYTE, lenient=True)
-    return {file: faults[file] if file in faults else _fault_alone(spark, file) for file in listed}
-
-
-def _fault_alone(spark: SparkSession, file: str) -> str | None:
-    """Retry a file that did not arrive whole. Of all read errors, only a checksum's is damage."""
-    if not file_size(spark, file):
-        return sequence_format.EMPTY
-    try:
-        return _judge(spark, [file], _SYNC_BYTE, lenient=False).get(file, sequence_format.DAMAGED)
-    except (Py4JJavaError, PySparkException) as error:
-        if "org.apache.hadoop.fs.ChecksumException" not in str(error):
-            raise
-        return sequence_format.DAMAGED
-
-
-def _judge(
-    spark: SparkSession, files: list[str], separator: bytes, lenient: bool
-) -> dict[str, str | None]:
-    """Check files in tasks, chunk by chunk. Those that did not arrive whole are left out."""
-    settings = _ONE_FILE_PER_TASK | {
-        "spark.sql.execution.arrow.maxRecordsPerBatch": str(_PIECES_PER_CHUNK)
-    }
-    faults = {}
-    for ending, group in _by_codec_ending(spark, files).items():
-        options = {
-            "lineSep": separator.decode("latin-1"),
-            "encoding": "ISO-8859-1",
-            "ignoreCorruptFiles": lenient,
-            "mapreduce.input.linerecordreader.line.maxlength": _PIECE_BYTES,
-        }
-        if ending:
-            options["io.compression.codecs"] = _PASSTHROUGH
-            # The name of this option differs between builds of Hadoop.
-            options[getattr(spark._jvm, _PASSTHROUGH).OPT_EXTENSION] = ending
-        lines = spark.read.options(**options).text(list(map(as_pattern, group)))
-        pieces = lines.selectExpr(
-            "_metadata.file_path AS path", "_metadata.file_size AS size", "binary(value) AS piece"
-        )
-        judge = partial(sequence_format.judge_pieces, separator)
-        judged = with_settings(pieces.mapInArrow(judge, sequence_format.JUDGED), settings)
-        faults |= {_path_of(uri): reason for uri, reason, seen in judged.collect() if seen}
-    return faults
-
-
-def _by_codec_ending(spark: SparkSession, files: list[str]) -> dict[str | None, list[str]]:
-    """The files by the ending, like '.gz', for which the text reader would try to unpack them."""
-    factory = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-    codecs, groups = factory(spark._jsc.hadoopConfiguration()), defaultdict(list)
-    for file in files:
-        ending = splitext(file)[1]
-        # Spark knows two endings more than Hadoop.
-        known = ending.lower() in (".gzip", ".zstd") or codecs.getCodec(locate(spark, file)[1])
-        groups[ending if known else None].append(file)
-    return groups
+def _all_records_of(files: Measured, edges: DataFrame) -> DataFrame:
+    """`edges`, once it is certain that each file gave as many as its check counted."""
+    counts = files.frame.join(grouped(edges, "path", found="count(1)"), "path", "full")
+    _refuse(checkpoint(counts.where("NOT records <=> coalesce(found, 0)").select("path")))
+    return edges
+
+
+def _refuse(files: Measured) -> None:
+    if files.rows:
+        examples = ", ".join(row.path for row in files.frame.select("path").take(3))
+        raise UncheckedFiles(f"could not read {files.rows} files in full, such as {examples}")
+
+
+def _named(edges: DataFrame, verdicts: DataFrame, name: str) -> EdgeFiles:
+    name, records = f"{name} AS file_name", f"if(status = '{GOOD}', records, NULL) AS records"
+    verdicts = verdicts.selectExpr(name, records, "reason")
+    return EdgeFiles(edges.selectExpr(name, "src", "dst"), verdicts)
+
+
+def _ending(name: str) -> str:
+    return f"regexp_extract({name}, '{_CODEC_ENDING}', 0)"
 
 
 def _path_of(uri: str) -> str:
-    return unquote(uri).replace(":///", ":/", 1)
+    return f"replace(url_decode(replace({uri}, '+', '%2B')), ':///', ':/') AS path"

@@ -22,16 +22,16 @@ send_with_tasks(__name__)
 DAMAGED = "cut off or damaged"
 EMPTY = "has no bytes"
 
-# A row is an edge, or the reason why its file is unreadable, or a compressed file to be staged.
-DECODED = "file_name string, src bigint, dst bigint, reason string, staged binary"
+GOOD, SET_ASIDE, UNCHECKED = "good", "set aside", "unchecked"
+
+# A row is an edge, or the one verdict on its file. A compressed file may be `staged` with that.
+SCANNED = """path string, src bigint, dst bigint,
+             status string, reason string, records bigint, compressed boolean, staged binary"""
 _BATCH = pa.schema(
-    {"file_name": "string", "src": "int64", "dst": "int64", "reason": "string", "staged": "binary"}
+    {"path": "string", "src": "int64", "dst": "int64", "status": "string", "reason": "string"}
+    | {"records": "int64", "compressed": "bool", "staged": "binary"}
 )
 
-# The reason is null for a good file. It can be trusted only if all the file's bytes were `seen`.
-JUDGED = "path string, reason string, seen boolean"
-_VERDICT = pa.schema({"path": "string", "reason": "string", "seen": "bool"})
-
 # The fixed parts of the format. Version 5 added the codec's name, and 6 the metadata.
 _MAGICS = (b"SEQ\x04", b"SEQ\x05", b"SEQ\x06")
 _LONG_CLASS = b"org.apache.hadoop.io.LongWritable"
@@ -41,6 +41,7 @@ _PLAIN_RECORD = np.dtype([("size", ">i4"), ("key_size", ">i4"), ("ends", ">i8",
 
 _RECORDS_PER_STEP = 4096
 _ROWS_PER_BATCH = 65536
+_NO_EDGES = np.empty((0, 2), np.int64)
 
 
 class Unreadable(Exception):
@@ -105,15 +106,16 @@ def _read_header(data: _Bytes) -> Header:
     return Header(_SYNC_ESCAPE + data.take(_SYNC_SIZE), is_compressed, in_blocks)
 
 
-def _walk_records(data: _Bytes, header: Header) -> Iterator[np.ndarray]:
-    """Follow the record lengths to the end, and yield the uncompressed (key, value)s."""
+def _walk_records(data: _Bytes, header: Header) -> Iterator[tuple[int, np.ndarray]]:
+    """Follow the record lengths to the end. Yield counts, with the uncompressed (key, value)s."""
     while ahead := data.peek(len(header.sync)):
         if ahead == header.sync:
             data.skip(len(header.sync))
             if header.in_blocks:
-                _read_count(data)
+                count = _read_count(data)
                 for _ in range(4):
                     _skip_sized(data)
+                yield count, _NO_EDGES
         elif header.in_blocks:
             raise Unreadable(DAMAGED)
         elif header.is_compressed:
@@ -121,6 +123,7 @@ def _walk_records(data: _Bytes, header: Header) -> Iterator[np.ndarray]:
             if _read_int(data) != 8:
                 raise Unreadable(DAMAGED)
             data.skip(size)
+            yield 1, _NO_EDGES
         else:
             ahead = data.peek(_RECORDS_PER_STEP * _PLAIN_RECORD.itemsize)
             records = np.frombuffer(ahead, _PLAIN_RECORD, len(ahead) // _PLAIN_RECORD.itemsize)
@@ -128,28 +131,24 @@ def _walk_records(data: _Bytes, header: Header) -> Iterator[np.ndarray]:
             if not count:
                 raise Unreadable(DAMAGED)
             data.skip(count * _PLAIN_RECORD.itemsize)
-            yield records["ends"][:count]
+            yield int(count), records["ends"][:count]
+
+
+def scan_files(batches: Iterator[pa.RecordBatch], stage: bool) -> Iterator[pa.RecordBatch]:
+    """Turn rows of (path, content) into `SCANNED` rows, staging compressed files if asked to."""
+    for batch in batches:
+        for path, value in zip(batch[0].to_pylist(), batch[1]):
+            content = value.as_py() or b""
+            yield from _scan(path, _Bytes([content], len(content)), content if stage else None)
 
 
-def judge_pieces(separator: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of (path, size, piece) into `JUDGED` rows.
+def scan_pieces(batches: Iterator[pa.RecordBatch], separator: bytes) -> Iterator[pa.RecordBatch]:
+    """Turn rows of (path, size, piece) into `SCANNED` rows.
 
     The pieces of a file are its bytes between one `separator` and the next, together and in order.
     """
     for (path, size), chunks in groupby(_chunks(separator, batches), itemgetter(0, 1)):
-        data = _Bytes(map(itemgetter(2), chunks), size)
-        verdict = {"path": path, "reason": _fault(data), "seen": data.drain()}
-        yield pa.RecordBatch.from_pylist([verdict], _VERDICT)
-
-
-def decode_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of (file_name, file_bytes) into `DECODED` rows."""
-    for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-            try:
-                yield from _decode(name, content.as_py())
-            except Unreadable as fault:
-                yield _one_row(file_name=name, reason=str(fault))
+        yield from _scan(path, _Bytes(map(itemgetter(2), chunks), size))
 
 
 def _chunks(
@@ -165,31 +164,33 @@ def _chunks(
             yield path[0].as_py(), size[0].as_py(), chunk.as_py() + separator
 
 
-def _fault(data: _Bytes) -> str | None:
+def _scan(path: str, data: _Bytes, to_stage: bytes | None = None) -> Iterator[pa.RecordBatch]:
+    """A file's edges as they are found, then its verdict with the `records` given out so far."""
+    verdict, held, records = {"path": path, "status": GOOD, "records": 0}, [], 0
     try:
-        for _ in _walk_records(data, _read_header(data)):
-            pass
+        header = _read_header(data)
+        for count, edges in _walk_records(data, header):
+            records += count
+            held.append(edges)
+            if records - verdict["records"] >= _ROWS_PER_BATCH:
+                yield _edge_rows(path, held)
+                verdict["records"], held = records, []
+        yield _edge_rows(path, held)
+        verdict |= {"records": records, "compressed": header.is_compressed}
+        if header.is_compressed and to_stage:
+            verdict["staged"] = _as_text_line(to_stage, header)
     except Unreadable as fault:
-        return str(fault)
-    return None
-
-
-def _decode(name: str, content: bytes | None) -> Iterator[pa.RecordBatch]:
-    content = content or b""
-    data = _Bytes([content], len(content))
-    header = _read_header(data)
-    parts = list(_walk_records(data, header))
-    if header.is_compressed:
-        yield _one_row(file_name=name, staged=_as_text_line(content, header))
-    edges = np.concatenate([np.empty((0, 2), np.int64), *parts], dtype=np.int64)
-    for offset in range(0, len(edges), _ROWS_PER_BATCH):
-        src, dst = edges[offset : offset + _ROWS_PER_BATCH].T
-        unused = [pa.nulls(len(src), kind) for kind in (pa.string(), pa.binary())]
-        yield pa.record_batch([pa.repeat(name, len(src)), src, dst, *unused], schema=_BATCH)
+        verdict |= {"status": SET_ASIDE, "reason": str(fault)}
+    # Bytes that went missing on the way can make a good file look damaged, or hide its end.
+    if verdict.get("reason") in (None, DAMAGED) and not data.drain():
+        verdict["status"] = UNCHECKED
+    yield pa.RecordBatch.from_pylist([verdict], _BATCH)
 
 
-def _one_row(**values: object) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([values], _BATCH)
+def _edge_rows(path: str, parts: list[np.ndarray]) -> pa.RecordBatch:
+    src, dst = np.concatenate([_NO_EDGES, *parts], dtype=np.int64).T
+    unused = [pa.nulls(len(src), kind) for kind in _BATCH.types[3:]]
+    return pa.record_batch([pa.repeat(path, len(src)), src, dst, *unused], schema=_BATCH)
 
 
 def _as_text_line(content: bytes, header: Header) -> bytes:
@@ -211,7 +212,7 @@ def _read_count(data: _Bytes) -> int:
     first = data.take(1)[0]
     if first < 128:
         return first
-    if not 136 <= first < 144:
+    if not 140 <= first < 144:
         raise Unreadable(DAMAGED)
     return int.from_bytes(data.take(144 - first), "big")
 

@@ -1,19 +1,23 @@
 """Readers, writers and the command line. Every damaged file and line here is made up."""
 
 import json
+import struct
+from contextlib import nullcontext
 
+import pyarrow as pa
 import pytest
+from py4j.java_gateway import GatewayClient
 
 import hopspan
 from hopspan.__main__ import main
 from hopspan.jobs import edge_tables, histogram
 from hopspan.queries.__main__ import main as query_main
 from hopspan.schemas import HISTOGRAM
-from hopspan.sources import sequence_files
+from hopspan.sources import sequence_files, sequence_format
 from hopspan.sources.edge_text import read_edge_lines
 from hopspan.sources.sequence_files import decode_edge_files
 from tests.datasets import sequence_file
-from tests.support import HIGHEST_ID, LOWEST_ID, frame_of, random_edges, rows
+from tests.support import HIGHEST_ID, LOWEST_ID, frame_of, job_group, random_edges, rows
 
 FILES = "file_name string, file_bytes binary"
 DIAMOND = [(1, 2), (1, 3), (2, 4), (3, 4)]
@@ -53,7 +57,9 @@ def written_text(folder) -> str:
 def read_files(spark, request, monkeypatch):
     """Each way of reading the files of a folder."""
     if request.param == "large_files":
-        monkeypatch.setattr(sequence_files, "_PIECES_PER_CHUNK", 1)
+        monkeypatch.setattr(sequence_files, "WHOLE_FILE_BYTES", 100)
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
     if request.param != "table":
         return lambda folder: hopspan.read_edge_folder(spark, str(folder))
     return lambda folder: decode_edge_files(
@@ -76,6 +82,8 @@ def test_every_codec_is_read_and_only_damage_is_set_aside(spark, tmp_path, read_
     files = read_files(tmp_path)
     assert rows(files.edges) == rows((name, *edge) for name in names for edge in edges)
     assert rows(files.set_aside) == [(n, "cut off or damaged") for n in ("BLOCK", "NONE", "RECORD")]
+    counts = dict(rows(files.verdicts.dropna(subset="records").select("file_name", "records")))
+    assert counts == dict.fromkeys(names, len(edges)) | {"no records": 0}
 
 
 def test_a_codec_that_cannot_be_loaded_fails_the_read(spark, tmp_path, read_files):
@@ -126,20 +134,112 @@ def test_damage_in_the_middle_of_a_large_file_sets_it_aside(spark, tmp_path):
     assert rows(files.edges) == [("good", 8, 9)]
 
 
-def test_checksums_and_holes_are_damage_but_names_are_not(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sequence_files, "_PIECE_BYTES", 1000)
-    good = {"a.gz": (1, 8), "b.snappy": (2, 255), "c.bz2": (8, 8), "d.zstd": (3, 10), "e": (4, 5)}
+def test_a_good_file_larger_than_a_split_is_read_in_full(spark, tmp_path):
+    header = sequence_file([])
+    plain, synced = (sequence_file(edges)[len(header) :] for edges in (DIAMOND[:2], TRICKY))
+    (tmp_path / "large").write_bytes(header + (plain * 2000 + synced) * 400)
+    assert (tmp_path / "large").stat().st_size > sequence_files.WHOLE_FILE_BYTES
+    counts = hopspan.read_edge_folder(spark, str(tmp_path)).edges.groupBy("src", "dst").count()
+    assert rows(counts) == rows([(1, 2, 800_000), (1, 3, 800_000), *((*e, 400) for e in TRICKY)])
+
+
+def test_holes_and_other_formats_are_set_aside_whatever_the_names(tmp_path, read_files):
+    good = {"a.gz": (1, 8), "b.snappy": (2, 255), "c.BZ2": (8, 8), "d.zstd": (3, 10), "e+é": (4, 5)}
     for name, edge in good.items():
         (tmp_path / name).write_bytes(sequence_file([edge]))
-    # Made-up damage: a zeroed stretch, and a changed id that only the checksum reveals.
     whole = sequence_file(DIAMOND * 100)
     (tmp_path / "hole").write_bytes(whole[:3000] + bytes(3000) + whole[6000:])
+    (tmp_path / "notes").write_text("\ufeff" + "1 2\n" * 100)
+    (tmp_path / "void").touch()
+    (tmp_path / "_metadata").write_bytes(whole)
+
+    files = read_files(tmp_path)
+    assert rows(files.edges) == rows((name, *edge) for name, edge in good.items())
+    assert rows(files.set_aside) == [
+        ("hole", "cut off or damaged"),
+        ("notes", "not a SequenceFile"),
+        ("void", "has no bytes"),
+    ]
+
+
+def test_a_header_of_any_size_is_passed_over(spark, tmp_path):
+    plain, size = sequence_file(DIAMOND), 65 << 20
+    entry = b"\x04note" + struct.pack(">Bi", 140, size) + b"x" * size
+    (tmp_path / "edges").write_bytes(plain[:74] + struct.pack(">i", 1) + entry + plain[78:])
+    files = hopspan.read_edge_folder(spark, str(tmp_path))
+    assert rows(files.verdicts) == [("edges", 4, None)]
+    assert rows(files.edges.drop("file_name")) == rows(hopspan.read_edges(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10, 1000])
+def test_a_file_that_the_store_refuses_fails_the_read(
+    spark, tmp_path, monkeypatch, whole_file_bytes
+):
+    monkeypatch.setattr(sequence_files, "WHOLE_FILE_BYTES", whole_file_bytes)
+    # Made-up damage that only the store's checksum reveals.
     write_with_hadoop(spark, changed := tmp_path / "changed", DIAMOND)
     changed.write_bytes(changed.read_bytes()[:-1] + b"\x07")
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.files.ignoreCorruptFiles", True)
+    with pytest.raises(Exception, match="Checksum"):
+        hopspan.read_edge_folder(lenient, str(tmp_path))
 
-    files = hopspan.read_edge_folder(spark, str(tmp_path))
-    assert rows(files.set_aside) == [(name, "cut off or damaged") for name in ("changed", "hole")]
-    assert rows(files.edges) == rows((name, *edge) for name, edge in good.items())
+
+@pytest.mark.parametrize("lost", [3, 25])
+def test_a_file_that_arrives_in_part_is_unchecked_and_not_damaged(lost):
+    whole = sequence_file(DIAMOND)
+    pieces = pa.record_batch({"path": ["edges"], "size": [len(whole)], "piece": [whole[:-lost]]})
+    *_, verdict = sequence_format.scan_pieces([pieces], separator=whole[-lost:][:1])
+    assert verdict["status"].to_pylist() == [sequence_format.UNCHECKED]
+
+
+@pytest.mark.parametrize("failures", [2, 3], ids=["for_a_while", "for_good"])
+def test_a_read_that_breaks_off_is_repeated_or_fails(spark, tmp_path, monkeypatch, failures):
+    stream, attempts = sequence_files._stream, []
+
+    def break_off(*arguments):
+        attempts.append(scanned := stream(*arguments))
+        if len(attempts) > failures:
+            return scanned
+        return scanned.replace(sequence_format.GOOD, sequence_format.UNCHECKED, "status")
+
+    monkeypatch.setattr(sequence_files, "WHOLE_FILE_BYTES", 10)
+    monkeypatch.setattr(sequence_files, "_stream", break_off)
+    (tmp_path / "edges").write_bytes(sequence_file(DIAMOND))
+    with pytest.raises(sequence_files.UncheckedFiles) if failures == 3 else nullcontext():
+        files = hopspan.read_edge_folder(spark, str(tmp_path))
+        assert rows(files.edges.drop("file_name")) == DIAMOND and rows(files.set_aside) == []
+
+
+def test_jobs_and_jvm_calls_do_not_grow_with_the_files(spark, tmp_path, monkeypatch):
+    write_with_hadoop(spark, tmp_path / "packed", DIAMOND, "BLOCK")
+    plain = sequence_file(DIAMOND)
+    kinds = [plain, plain[:-1], b"", (tmp_path / "packed").read_bytes()]
+    commands, send = [], GatewayClient.send_command
+
+    def record(client, command, **options):
+        commands.append(command)
+        return send(client, command, **options)
+
+    def effort(count: int) -> tuple[int, int]:
+        (folder := tmp_path / str(count)).mkdir()
+        for number in range(count):
+            (folder / str(number)).write_bytes(kinds[number % 4])
+        commands.clear()
+        with job_group(spark) as group:
+            assert hopspan.read_edge_folder(spark, str(folder)).edges.count() == 2 * count
+        calls = sum(command.startswith(("c\n", "a\n")) for command in commands)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)), calls
+
+    monkeypatch.setattr(GatewayClient, "send_command", record)
+    (few_jobs, few_calls), (jobs, calls) = effort(4), effort(160)
+    assert jobs <= few_jobs + 2 and calls <= few_calls + 20
+
+
+def test_plain_files_are_not_read_a_second_time(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(sequence_files, "read_edges")
+    (tmp_path / "edges").write_bytes(sequence_file(DIAMOND))
+    assert rows(hopspan.read_edge_folder(spark, str(tmp_path)).edges.drop("file_name")) == DIAMOND
 
 
 def test_text_dumps_are_imported_with_a_quarantine(spark, tmp_path):
