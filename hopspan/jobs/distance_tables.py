@@ -14,7 +14,7 @@ from hopspan.plans.checkpoints import checkpoint
 from hopspan.plans.scratch import scratch_scope
 from hopspan.schemas import MAX_DEPTH, VISITS
 from hopspan.sources.results import finish_histogram
-from hopspan.sources.stored import KeyedTable, Lookup, VersionedFolder
+from hopspan.sources.stored import VersionedFolder
 
 
 class SavedSearch:
@@ -35,7 +35,7 @@ class SavedSearch:
 
     def start(self, edges: DataFrame | Graph, sources: DataFrame, depth: int) -> None:
         """Search to `depth` and store the visits, unless the folder already holds some."""
-        if not self._tables.versions():
+        if self._tables.latest() < 0:
             self._tables.write(depth, shortest_hops(edges, sources, depth))
 
     def deepen(self, edges: DataFrame | Graph, max_depth: int = MAX_DEPTH) -> None:
@@ -49,7 +49,7 @@ class SavedSearch:
 
     def resume_state(self, state: DataFrame, max_depth: int = MAX_DEPTH) -> None:
         """Carry a saved search state on to `max_depth`. A restart must be given the same state."""
-        if max_depth not in self._tables.versions():
+        if not self._tables.has(max_depth):
             self._finish(state_visits(state), state_edges(state), max_depth, f"to-{max_depth}")
 
     @scratch_scope()
@@ -57,9 +57,10 @@ class SavedSearch:
         progress = VersionedFolder(self._spark, f"{self._folder}/progress/{run}", FOUND_VISITS)
         rest = Continuation(saved, max_depth)
         hops_done = max(progress.latest(), 0)
-        for hops, found in rest.passes(edges, hops_done, progress.read() if hops_done else None):
+        earlier = progress.read_all().drop("version") if hops_done else None
+        for hops, found in rest.passes(edges, hops_done, earlier):
             progress.write(hops, found)
-        self._tables.write(max_depth, rest.visits([progress.read()]))
+        self._tables.write(max_depth, rest.visits([progress.read_all().drop("version")]))
 
 
 def resume_search(state: DataFrame, folder: str) -> DataFrame:
@@ -77,27 +78,26 @@ class DistanceStore:
     """A stored table of visits that is kept equal to a fresh search while the graph changes."""
 
     def __init__(self, spark: SparkSession, folder: str, max_depth: int = MAX_DEPTH):
-        self._table = KeyedTable(spark, f"{folder}/distances", VISITS, ["source", "id"], ["id"])
+        self._table = VersionedFolder(spark, f"{folder}/distances", VISITS)
         self._max_depth = max_depth
 
     def create(self, edges: DataFrame | Graph, sources: DataFrame) -> None:
         """Search from `sources` and store the visits, unless the table exists."""
         if self._table.latest() < 0:
-            self._table.create(shortest_hops(edges, sources, self._max_depth))
+            self._table.write(0, shortest_hops(edges, sources, self._max_depth))
 
-    def refresh(
-        self, edges: DataFrame | Lookup, edits: DataFrame, version: int | None = None
-    ) -> DataFrame:
+    def refresh(self, edges: DataFrame, edits: DataFrame, version: int | None = None) -> DataFrame:
         """Merge in the effect of `edits` (src, dst, present), which led to the graph `edges`.
 
         Returns (source, id, old_distance, new_distance, change) for the visits that changed.
         """
         version = self._table.latest() + 1 if version is None else version
-        changes = distance_changes(self._table.lookup(version), edges, edits, self._max_depth)
-        changes = checkpoint(changes).frame
-        rows = changes.withColumnRenamed("new_distance", "distance")
-        self._table.merge(version, rows, delete_if="distance IS NULL")
-        return changes
-
-    def visits(self) -> DataFrame:
-        return self._table.read()
+        visits = self._table.read(version - 1)
+        changes = checkpoint(distance_changes(visits, edges, edits, self._max_depth))
+        rows = changes.select("source", "id", "new_distance AS distance")
+        self._table.merge(version, rows, ["source", "id"], delete_if="distance IS NULL")
+        return changes.frame
+
+    def visits(self, version: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was at `version`."""
+        return self._table.read_latest() if version is None else self._table.read(version)

@@ -12,7 +12,7 @@ from hopspan.schemas import EDGE_EVENTS, EDGES, require_integer
 from hopspan.sources.edge_text import parse_edge_lines
 from hopspan.sources.results import store
 from hopspan.sources.sequence_files import EdgeFiles
-from hopspan.sources.stored import AppendLog, KeyedTable, VersionedFolder
+from hopspan.sources.stored import VersionedFolder
 
 
 def import_edge_files(files: EdgeFiles, folder: str) -> DataFrame:
@@ -50,20 +50,24 @@ def compact_edges(edges: DataFrame, folder: str) -> DataFrame:
 class EdgeStore:
     """A stored edge table into which events are merged, in any order and any number of times.
 
-    A removed edge keeps a row that is not `present`, so a late, older addition cannot revive it.
+    Each merge publishes the whole table as a new version. A removed edge moves to the partition
+    `present=false`, so that a late, older addition cannot revive it.
     """
 
     _SCHEMA = f"{EDGES}, last_event_id bigint, changed_at timestamp, present boolean"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, f"{folder}/edges", self._SCHEMA, ["src", "dst"])
-        self._quarantine = AppendLog(spark, f"{folder}/quarantine", f"{EDGE_EVENTS}, reason string")
+        self._table = VersionedFolder(spark, f"{folder}/edges", self._SCHEMA, split_by="present")
+        self._quarantine = VersionedFolder(
+            spark, f"{folder}/quarantine", f"{EDGE_EVENTS}, reason string"
+        )
 
     def create(self, edges: DataFrame) -> None:
         """Start from the distinct edges of `edges`, unless the table exists."""
-        unchanged = ["bigint(NULL) AS last_event_id", "timestamp(NULL) AS changed_at"]
-        rows = clean_edges(edges).distinct().selectExpr("*", *unchanged, "true AS present")
-        self._table.create(rows)
+        if self._table.latest() < 0:
+            unchanged = ["bigint(NULL) AS last_event_id", "timestamp(NULL) AS changed_at"]
+            rows = clean_edges(edges).distinct().selectExpr("*", *unchanged, "true AS present")
+            self._table.write(0, rows)
 
     def merge(self, events: DataFrame, version: int | None = None) -> DataFrame:
         """Apply a batch of events; return (src, dst, present) for the edges that came or went.
@@ -71,27 +75,28 @@ class EdgeStore:
         Repeating a `version` with the same events changes nothing and returns the same rows.
         """
         version = max(self._table.latest(), 0) + 1 if version is None else version
-        self._quarantine.write(self._quarantine.latest() + 1, invalid_events(events))
+        self._quarantine.write(version, invalid_events(events))
         outcomes = checkpoint(last_events(events))
-        stored = self._table.read(before=version, matching=outcomes.select("src", "dst"))
+        touched = outcomes.select("src", "dst").for_join()
+        stored = self._table.read(version - 1).join(touched, ["src", "dst"], "left_semi")
         stored = stored.selectExpr("src", "dst", "struct(* EXCEPT (src, dst)) AS old")
         is_newer = (
             "old.changed_at IS NULL OR changed_at > old.changed_at"
             " OR (changed_at = old.changed_at AND last_event_id > old.last_event_id)"
         )
         compared = outcomes.frame.join(stored, ["src", "dst"], "left")
-        newer = checkpoint(compared.where(is_newer)).frame
-        self._table.merge(version, newer)
-        flipped = newer.where("present <> coalesce(old.present, false)")
+        newer = checkpoint(compared.where(is_newer))
+        self._table.merge(version, newer, ["src", "dst"])
+        flipped = newer.frame.where("present <> coalesce(old.present, false)")
         return flipped.select("src", "dst", "present")
 
     def edges(self) -> DataFrame:
         """(src, dst, last_event_id, changed_at) for the edges that are present."""
-        return self._table.read().where("present").drop("present")
+        return self._table.read_latest().where("present").drop("present")
 
     def quarantined(self) -> DataFrame:
         """Every invalid event that was delivered, once, with its `reason`."""
-        return self._quarantine.read().distinct()
+        return self._quarantine.read_all().drop("version").distinct()
 
 
 def apply_edge_events(

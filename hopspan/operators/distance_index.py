@@ -1,4 +1,4 @@
-"""Upper bounds on the distance of any pair, from searches to and from a few landmarks."""
+"""Bounds on the distance of any pair, from searches to and from a few landmarks."""
 
 from __future__ import annotations
 
@@ -7,16 +7,32 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from hopspan.functions.aggregates import grouped
-from hopspan.operators.graph import Graph
+from hopspan.operators.graph import Graph, distinct_ids
 from hopspan.operators.pairs import answer, distinct_pairs
-from hopspan.operators.search import Search, search_variants
-from hopspan.plans.checkpoints import Measured
+from hopspan.operators.search import Search, Slots, run_searches
+from hopspan.plans.checkpoints import Measured, broadcast_if_small, checkpoint
 from hopspan.plans.joins import balanced_join
 from hopspan.schemas import MAX_DEPTH
 
-# The two variants of the search behind the index.
+# The two variants of the search behind the index. They own a landmark's even and odd bit.
 FROM_LANDMARK = 0
 TO_LANDMARK = 1
+_FROM_BITS = f"{0x5555_5555_5555_5555}L"
+_TO_BITS = f"~{_FROM_BITS}"
+
+# For a level `a` of the tail and a level `b` of the head: the landmarks that lie between the two,
+# the way through the first of those, and what the triangle inequality says.
+_BETWEEN = f"(shiftrightunsigned(a.bits, 1) & b.bits & {_FROM_BITS})"
+_WAY = f"struct(a.distance + b.distance AS upper_bound, lane, {_BETWEEN} & -{_BETWEEN} AS flag)"
+_GAP = f"""greatest(if(a.bits & b.bits & {_FROM_BITS} = 0, 0L, b.distance - a.distance),
+                    if(a.bits & b.bits & {_TO_BITS} = 0, 0L, a.distance - b.distance))"""
+
+
+def _over_levels(value: str, tails: str = "tails", heads: str = "heads") -> str:
+    return f"flatten(transform({tails}, a -> transform({heads}, b -> {value})))"
+
+
+_BEST_WAY = f"min(array_min({_over_levels(f'if({_BETWEEN} = 0, NULL, {_WAY})')}))"
 
 
 @dataclass(frozen=True)
@@ -30,22 +46,35 @@ class DistanceIndex:
         cls, two_way: Graph, landmarks: DataFrame, max_depth: int = MAX_DEPTH
     ) -> DistanceIndex:
         """Search a `Graph.two_way` along and against its edges at once."""
-        graph = two_way.with_variants(
-            f"if(along, {FROM_LANDMARK}, {TO_LANDMARK})",
-            f"if(against, {TO_LANDMARK}, {FROM_LANDMARK})",
-        )
-        return cls(search_variants(graph, 2, landmarks, max_depth))
+        variants = f"explode(array({FROM_LANDMARK}, {TO_LANDMARK})) AS variant"
+        searches = checkpoint(distinct_ids(landmarks).selectExpr("id AS source", variants))
+        carried = f"(if(along, {_FROM_BITS}, 0L) | if(against, {_TO_BITS}, 0L))"
+        return cls(run_searches(two_way, Slots.assign(searches), max_depth, carried))
 
     def upper_bounds(self, pairs: Measured) -> DataFrame:
         """(src, dst, upper_bound, via): the shortest way through a landmark, if there is one."""
-        ends = pairs.frame.selectExpr(
-            "src", "dst", f"stack(2, src, {TO_LANDMARK}, dst, {FROM_LANDMARK}) AS (id, leg)"
+        best = grouped(self._levels_of(pairs), "src", "dst", way=_BEST_WAY)
+        slots = broadcast_if_small(self.found.slots.frame, self.found.slots.count)
+        named = best.select("src", "dst", "way.*").join(slots, ["lane", "flag"])
+        return named.selectExpr("src", "dst", "upper_bound", "source AS via")
+
+    def bounds(self, pairs: Measured, max_depth: int) -> DataFrame:
+        """(src, dst, lower_bound, upper_bound) for the pairs with an end near some landmark.
+
+        A pair is at least as far apart as its ends differ in their distance from, or to, any
+        landmark. Where the index, built to `max_depth`, has no distance, that is at least one more.
+        """
+        seen = "aggregate({0}, 0L, (seen, level) -> seen | level.bits)"
+        beyond = f"array_append({{0}}, struct({max_depth + 1}L AS distance, ~{seen} AS bits))"
+        gaps = _over_levels(_GAP, beyond.format("tails"), beyond.format("heads"))
+        ways = _over_levels(f"if({_BETWEEN} = 0, NULL, a.distance + b.distance)")
+        return grouped(
+            self._levels_of(pairs),
+            "src",
+            "dst",
+            lower_bound=f"max(array_max({gaps}))",
+            upper_bound=f"min(array_min({ways}))",
         )
-        packed = balanced_join(self.found.levels.frame, Measured(ends, 2 * pairs.rows), ["id"])
-        legs = self.found.slots.unpack(packed).where("variant = leg")
-        ways = grouped(legs, "src", "dst", "source", hops="sum(distance)", legs="count(1)")
-        best = grouped(ways.where("legs = 2"), "src", "dst", way="min(struct(hops, source))")
-        return best.selectExpr("src", "dst", "way.hops AS upper_bound", "way.source AS via")
 
     def estimate(self, requests: DataFrame) -> DataFrame:
         """(request_id, upper_bound, via) for every request; 0 hops from a vertex to itself."""
@@ -53,3 +82,16 @@ class DistanceIndex:
         return answer(requests, bounds).selectExpr(
             "request_id", "if(src = dst, 0L, upper_bound) AS upper_bound", "via"
         )
+
+    def _levels_of(self, pairs: Measured) -> DataFrame:
+        """(src, dst, lane, tails, heads): both ends' levels, still packed, one per distance."""
+        ends = pairs.frame.selectExpr("src", "dst", "stack(2, src, true, dst, false) AS (id, tail)")
+        packed = balanced_join(self.found.levels.frame, Measured(ends, 2 * pairs.rows), ["id"])
+        return grouped(
+            packed,
+            "src",
+            "dst",
+            "lane",
+            tails="collect_list(if(tail, struct(distance, bits), NULL))",
+            heads="collect_list(if(tail, NULL, struct(distance, bits)))",
+        )

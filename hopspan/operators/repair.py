@@ -9,7 +9,6 @@ from hopspan.operators.resume import continue_searches
 from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table
 from hopspan.plans.joins import balanced_join
 from hopspan.schemas import MAX_DEPTH
-from hopspan.sources.stored import Lookup
 
 # Beyond this share of the edges, additions change so much that a packed search is cheaper.
 MAX_RELAXED_SHARE = 0.005
@@ -22,45 +21,41 @@ _CHANGE = """CASE WHEN old_distance IS NULL THEN 'gained'
 
 
 def distance_changes(
-    visits: DataFrame | Lookup,
-    edges: DataFrame | Lookup,
-    edits: DataFrame,
-    max_depth: int = MAX_DEPTH,
+    visits: DataFrame, edges: DataFrame, edits: DataFrame, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
     """(source, id, old_distance, new_distance, change) for the visits that `edits` alter.
 
     `visits` are those of the old graph, `edges` is the new graph, and `edits` has
-    (src, dst, present) for every edge that differs between the two. Stored visits are looked up
-    by `id`, and stored edges by `src`.
+    (src, dst, present) for every edge that differs between the two.
     """
-    visits, edges = Lookup.of(visits), Lookup.of(edges)
     edited = checkpoint(edits, removals="count_if(NOT present)")
-    if not edited.metrics["removals"] and edited.rows <= MAX_RELAXED_SHARE * edges.rows():
+    if not edited.metrics["removals"] and edited.rows <= MAX_RELAXED_SHARE * edges.count():
         changes = _follow_shortcuts(visits, edges, edited, max_depth)
     else:
-        changes = _search_again(visits.read(None), edges.read(None), edited, max_depth)
+        changes = _search_again(visits, edges, edited, max_depth)
     return changes.selectExpr("*", _CHANGE)
 
 
-def _follow_shortcuts(visits: Lookup, edges: Lookup, added: Measured, max_depth: int) -> DataFrame:
+def _follow_shortcuts(
+    visits: DataFrame, edges: DataFrame, added: Measured, max_depth: int
+) -> DataFrame:
     """Let only improvements travel; they stop where they improve nothing.
 
-    While they are few, only their buckets of edges and visits are read, and none is shuffled.
+    While they are few, neither the edges nor the visits are shuffled.
     """
-    tails = visits.read(added.frame.selectExpr("src AS id"))
-    moves = balanced_join(tails.withColumnRenamed("id", "src"), added, ["src"])
-    changes = Measured(tails.limit(0).selectExpr("source", "id", *_UNCHANGED), 0)
+    moves = balanced_join(visits.withColumnRenamed("id", "src"), added, ["src"])
+    changes = Measured(visits.limit(0).selectExpr("source", "id", *_UNCHANGED), 0)
     while True:
         moves = moves.where(f"distance < {max_depth}").withColumnRenamed("dst", "id")
         offers = checkpoint(grouped(moves, "source", "id", offer="min(distance) + 1"))
-        accepted = _accept(offers, visits.read(offers.frame), changes.frame.drop("is_fresh"))
+        accepted = _accept(offers, visits, changes.frame.drop("is_fresh"))
         earlier, changes = changes, checkpoint_table(accepted, fresh="count_if(is_fresh)")
         earlier.release()
         if not changes.metrics["fresh"]:
             return changes.frame.drop("is_fresh")
         fresh = changes.where("is_fresh", changes.metrics["fresh"])
         fresh = fresh.select("source", "id AS src", "new_distance AS distance")
-        moves = balanced_join(edges.read(fresh.frame), fresh, ["src"])
+        moves = balanced_join(edges, fresh, ["src"])
 
 
 def _accept(offers: Measured, visits: DataFrame, changes: DataFrame) -> DataFrame:

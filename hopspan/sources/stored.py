@@ -1,263 +1,69 @@
-"""Parquet tables that survive reruns and stops. Nothing in them is ever overwritten or removed.
-
-A table has one writer at a time. With `bucket_by`, a large version is stored in as many hash
-buckets as its size calls for, and a read `near` some keys opens only the buckets that hold them.
-"""
+"""Plain Parquet tables that are written in numbered versions, and survive reruns and stops."""
 
 from __future__ import annotations
 
-import math
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hopspan.functions.aggregates import grouped
-from hopspan.plans.checkpoints import Measured, checkpoint
-from hopspan.plans.joins import balanced_join
-from hopspan.plans.sizing import LIMITS
-from hopspan.sources.folders import COMPLETION_MARKER, mark_complete, matching_paths
-
-# So many neighbouring parts of a log are compacted into one.
-PARTS_PER_COMPACTION = 8
-CHANGES_PER_SNAPSHOT = 512
-
-
-class Lookup(NamedTuple):
-    """A table of about `rows` rows. `read` gives all of them, or at least those near some keys."""
-
-    read: Callable[[DataFrame | None], DataFrame]
-    rows: Callable[[], int]
-
-    @classmethod
-    def of(cls, table: DataFrame | Lookup) -> Lookup:
-        return table if isinstance(table, Lookup) else cls(lambda _: table, table.count)
-
-
-class _Part(NamedTuple):
-    """A complete attempt. The name of a bucketed one ends in its numbers of rows and buckets."""
-
-    path: str
-    rows: int = 0
-    buckets: int = 1
+from hopspan.plans.checkpoints import Measured
+from hopspan.sources.folders import as_pattern, exists, matching_paths, publish
 
 
 class VersionedFolder:
-    """Numbered sets of rows, each in a folder `version=<n>/attempt=<random>`.
+    """A Parquet table partitioned by `version`, which any Parquet reader can open.
 
-    A version exists once one of its attempts has a completion marker. A write that stops midway
-    leaves an attempt that readers ignore, and writing a version that exists does nothing. If the
-    versions are `consecutive`, the folder is listed once and then only asked for the next one.
+    A version is written to a hidden folder and then renamed, so it appears whole or not at all.
+    Like Spark's stream checkpoints, that takes a store with atomic renames and one writer at a
+    time. Nothing is overwritten or removed. With `split_by`, each version is partitioned further.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        bucket_by: Sequence[str] = (),
-        consecutive: bool = False,
-    ):
-        self._spark, self._path, self._consecutive = spark, path, consecutive
-        self._schema = StructType.fromDDL(schema)
-        self.columns = self._schema.fieldNames()
-        keys = [f"CAST({key} AS {self._schema[key].dataType.simpleString()})" for key in bucket_by]
-        self._hash = f"xxhash64({', '.join(keys)})" if keys else None
-        self._known: dict[int, _Part] = {}
+    def __init__(self, spark: SparkSession, path: str, schema: str, split_by: str | None = None):
+        self._spark, self._path, self._schema, self._split_by = spark, path, schema, split_by
+        self._columns = StructType.fromDDL(schema).fieldNames()
 
-    def versions(self) -> dict[int, _Part]:
-        """The complete versions."""
-        if not (self._consecutive and self._known):
-            self._known = self._list("*")
-        while self._consecutive and self._known and (found := self._list(max(self._known) + 1)):
-            self._known = self._known | found
-        return self._known
+    def has(self, version: int) -> bool:
+        return exists(self._spark, self._folder(version))
 
-    def latest(self, before: float = math.inf) -> int:
-        """The highest complete version below `before`, or -1."""
-        return max((version for version in self.versions() if version < before), default=-1)
+    def latest(self) -> int:
+        """The highest version, or -1."""
+        folders = matching_paths(self._spark, f"{as_pattern(self._path)}/version=*")
+        return max((int(folder.rpartition("=")[2]) for folder in folders), default=-1)
 
     def write(self, version: int, rows: DataFrame) -> None:
         """Store the schema's columns of `rows` as `version`, unless that exists."""
-        known = self.versions()
-        if not self._list(version):
-            attempt = f"{self._path}/version={version}/attempt={uuid.uuid4().hex}"
-            mark_complete(self._spark, self._write_attempt(rows.selectExpr(*self.columns), attempt))
-        self._known = known | self._list(version)
+        if not self.has(version):
+            attempt = f"{self._path}/_attempt-{uuid.uuid4().hex}"
+            rows.select(*self._columns).write.parquet(attempt, partitionBy=self._split_by)
+            publish(self._spark, attempt, self._folder(version))
 
     def write_next(self, rows: DataFrame) -> None:
         """Store `rows` as a new version."""
         self.write(self.latest() + 1, rows)
 
-    def read(
-        self, start: int = 0, before: float = math.inf, near: DataFrame | None = None
-    ) -> DataFrame:
-        """The rows of a range of versions."""
-        parts = [part for version, part in self.versions().items() if start <= version < before]
-        return self.read_parts(parts, near)
+    def merge(
+        self, version: int, changes: Measured, keys: Sequence[str], delete_if: str = "false"
+    ) -> None:
+        """Write the version before as `version`, with `changes` inserted, updated or deleted."""
+        before = self.read(version - 1)
+        untouched = before.join(changes.select(*keys).for_join(), list(keys), "left_anti")
+        changed = changes.frame.where(f"NOT ({delete_if})").select(*self._columns)
+        self.write(version, untouched.unionByName(changed))
 
-    def read_latest(self) -> DataFrame:
-        """The rows of the highest complete version; none if there is no such version."""
-        return self.read(start=self.latest())
-
-    def read_parts(self, parts: list[_Part], near: DataFrame | None = None) -> DataFrame:
-        """The rows of `parts`, which have this folder's schema and keys."""
-        paths, most = [part.path for part in parts], max((p.buckets for p in parts), default=1)
-        if near is not None and most > 1:
-            # Bucket counts are powers of two, so the finest buckets tell all coarser ones.
-            wanted = near.selectExpr(f"pmod({self._hash}, {most})").distinct().collect()
-            paths = [path for part in parts for path in self._buckets(part, wanted)]
-        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _buckets(self, part: _Part, wanted: list[tuple[int]]) -> list[str]:
-        if part.buckets == 1:
-            return [part.path]
-        numbers = ",".join({str(bucket % part.buckets) for (bucket,) in wanted})
-        return matching_paths(self._spark, f"{part.path}/bucket={{{numbers}}}")
-
-    def _write_attempt(self, rows: DataFrame, path: str) -> str:
-        buckets = 1
-        if self._hash:
-            stored = checkpoint(rows)
-            buckets = 1 << (max(stored.rows - 1, 0) // LIMITS.max_task_rows).bit_length()
-            rows, path = stored.frame, f"{path}-{stored.rows}-{buckets}"
-        if buckets > 1:
-            rows = rows.selectExpr("*", f"pmod({self._hash}, {buckets}) AS bucket")
-            rows.hint("rebalance", "bucket").write.parquet(path, partitionBy="bucket")
-        else:
-            rows.write.parquet(path)
-        return path
-
-    def _list(self, version: int | str) -> dict[int, _Part]:
-        pattern, found = f"{self._path}/version={version}/attempt=*/{COMPLETION_MARKER}", {}
-        for marker in matching_paths(self._spark, pattern):
-            path = marker.rpartition("/")[0]
-            number, attempt = (name.partition("=")[2] for name in path.split("/")[-2:])
-            found[int(number)] = _Part(path, *map(int, attempt.split("-")[1:]))
-        return found
-
-
-class AppendLog:
-    """Rows added in consecutively numbered versions, which are compacted as they age.
-
-    Every eight versions are also stored as one part, every eight of those as one, and so on. A
-    read takes the largest parts that fit its range, so it opens a logarithmic number of them.
-    """
+    def read(self, version: int) -> DataFrame:
+        """The rows of one version. Version 0 is empty until it is written."""
+        paths = [as_pattern(self._folder(version))] if version > 0 or self.has(version) else []
+        return self._spark.read.schema(self._schema).parquet(*paths).select(*self._columns)
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: Sequence[str] = ()):
-        self._spark, self._path, self._bucket_by = spark, path, bucket_by
-        self._schema = f"{schema}, version bigint"
-        self._tiers: dict[int, VersionedFolder] = {}
-
-    def latest(self, before: float = math.inf) -> int:
-        """The highest version below `before`, or -1."""
-        return self._tier(1).latest(before)
-
-    def write(self, version: int, rows: DataFrame) -> None:
-        """Add `rows` as `version`, unless that exists."""
-        self._tier(1).write(version, rows.selectExpr("*", f"{version}L AS version"))
-        span = PARTS_PER_COMPACTION
-        while (version + 1) % span == 0:
-            run = self.read(version + 1 - span, version + 1, numbered=True)
-            self._tier(span).write(version // span, run.hint("rebalance"))
-            span *= PARTS_PER_COMPACTION
-
-    def read(
-        self,
-        start: int = 0,
-        before: float = math.inf,
-        near: DataFrame | None = None,
-        numbered: bool = False,
-    ) -> DataFrame:
-        """The rows of a range of versions; if `numbered`, each with its `version`."""
-        rows = self._tier(1).read_parts(list(self._parts(start, self.latest(before) + 1)), near)
-        return rows if numbered else rows.drop("version")
-
-    def _parts(self, start: int, end: int) -> Iterator[_Part]:
-        while start < end:
-            span = 1
-            while start % (wider := span * PARTS_PER_COMPACTION) == 0 and start + wider <= end:
-                span = wider
-            while span > 1 and start // span not in self._tier(span).versions():
-                span //= PARTS_PER_COMPACTION
-            if part := self._tier(span).versions().get(start // span):
-                yield part
-            start += span
-
-    def _tier(self, span: int) -> VersionedFolder:
-        if span not in self._tiers:
-            path = f"{self._path}/span={span}"
-            self._tiers[span] = VersionedFolder(
-                self._spark, path, self._schema, self._bucket_by, consecutive=True
-            )
-        return self._tiers[span]
-
-
-class KeyedTable:
-    """A table with one row per key that takes inserts, updates and deletes in numbered versions.
-
-    A merge writes only the rows that change. Readers lay those over the last full snapshot, and a
-    new snapshot is written once in a long while. The buckets are by all keys unless `bucket_by`
-    names some of them.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        bucket_by: Sequence[str] = (),
-    ):
-        self._keys, self._bucket_by = list(keys), bucket_by or keys
-        self._snapshots = VersionedFolder(spark, f"{path}/snapshots", schema, self._bucket_by)
-        with_flag = f"{schema}, deleted boolean"
-        self._changes = AppendLog(spark, f"{path}/changes", with_flag, self._bucket_by)
-
-    def latest(self) -> int:
-        """The current version, or -1 if nothing was written yet."""
-        return max(self._snapshots.latest(), self._changes.latest())
-
-    def create(self, rows: DataFrame) -> None:
-        """Write the first rows as version 0, unless that exists."""
-        self._snapshots.write(0, rows)
-
-    def merge(self, version: int, rows: DataFrame, delete_if: str = "false") -> None:
-        """Insert or replace `rows`, or delete the keys of those that meet a SQL condition."""
-        self._changes.write(version, rows.selectExpr("*", f"{delete_if} AS deleted"))
-        if version - self._snapshots.latest() >= CHANGES_PER_SNAPSHOT:
-            self._snapshots.write(version, self.read(before=version + 1))
-
-    def read(self, before: float = math.inf, matching: Measured | None = None) -> DataFrame:
-        """The table as it was `before` a version. `matching` picks rows by some key columns."""
-        if not matching:
-            return self._read(before, None)
-        columns = matching.frame.columns
-        near = matching.frame if set(self._bucket_by) <= set(columns) else None
-        pick = partial(balanced_join, right=matching, on=columns, how="left_semi")
-        return self._read(before, near, pick)
-
-    def lookup(self, before: float = math.inf) -> Lookup:
-        """The table as it was `before` a version, to be read by buckets."""
-        snapshot = self._snapshots.versions().get(self._snapshots.latest(before))
-        return Lookup(partial(self._read, before), lambda: snapshot.rows if snapshot else 0)
+    def read_latest(self) -> DataFrame:
+        return self.read(self.latest())
 
-    def _read(
-        self,
-        before: float,
-        near: DataFrame | None,
-        pick: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        base, columns = self._snapshots.latest(before), self._snapshots.columns
-        rows = pick(self._snapshots.read(base, base + 1, near))
-        if self._changes.latest(before) <= base:
-            return rows.select(*columns)
+    def read_all(self) -> DataFrame:
+        """The rows of all versions, each with its `version`."""
+        paths = [as_pattern(self._path)] if exists(self._spark, self._path) else []
+        return self._spark.read.schema(f"{self._schema}, version bigint").parquet(*paths)
 
-        changes = pick(self._changes.read(base + 1, before, near, numbered=True))
-        newest = f"max_by(struct({', '.join(columns)}, deleted), version)"
-        changes = grouped(changes, *self._keys, newest=newest).select("newest.*")
-        untouched = rows.join(changes, self._keys, "left_anti").select(*columns)
-        return untouched.union(changes.where("NOT deleted").select(*columns))
+    def _folder(self, version: int) -> str:
+        return f"{self._path}/version={version}"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hopspan.functions.aggregates import grouped
 from hopspan.functions.time import HOUR_MICROS, period_number, utc_hour
@@ -12,160 +12,152 @@ from hopspan.plans.checkpoints import Measured, checkpoint
 from hopspan.plans.joins import balanced_join
 from hopspan.plans.ranking import numbered_within
 from hopspan.schemas import require_integer
-from hopspan.sources.stored import AppendLog, KeyedTable
-from hopspan.streaming.base import StreamJob
+from hopspan.sources.stored import VersionedFolder
+from hopspan.streaming.base import StreamJob, TableJob, triggered
 
 WEEK_HOURS = 168
 
+_PAIRS = "first_event_id bigint, answer_event_id bigint, src bigint, dst bigint, wait_micros bigint"
 
-class HourlyActivity(StreamJob):
+
+class HourlyActivity(TableJob):
     """Keeps a row per UTC hour of event time. A late event corrects the row of its own hour."""
 
-    _COUNTS = ["adds", "removes", "active_tails", "late_events"]
+    _HOURS = """hour_start timestamp, adds bigint, removes bigint, active_tails bigint,
+                late_events bigint"""
 
     def __init__(self, spark: SparkSession, folder: str, late_after_seconds: int = 3600):
         super().__init__(spark, folder)
         self._late_after_micros = late_after_seconds * 1_000_000
-        schema = ", ".join(["hour_start timestamp", *(f"{name} bigint" for name in self._COUNTS)])
-        self._hours = KeyedTable(spark, f"{folder}/hours", schema, ["hour_start"])
-        self._tails = AppendLog(
-            spark, f"{folder}/tails", "hour_start timestamp, src bigint", bucket_by=["hour_start"]
-        )
+        self._hours = VersionedFolder(spark, f"{folder}/hours", self._HOURS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        delay = "unix_micros(logged_at) - unix_micros(event_time)"
-        events = valid_events(stream).dropDuplicates(["event_id"])
-        return events.selectExpr(
+        # Streams have no distinct count. So an event states two facts, that it happened and that
+        # its tail was active, and each fact is counted when it is first seen.
+        facts = valid_events(stream).selectExpr(
             f"{utc_hour('event_time')} AS hour_start",
-            "src",
-            "op",
-            f"{delay} > {self._late_after_micros} AS is_late",
+            "stack(2, op, event_id, 'tail', src) AS (kind, subject)",
+            "unix_micros(logged_at) - unix_micros(event_time) AS delay",
         )
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        tail_key = ["hour_start", "src"]
-        per_tail = checkpoint(
-            grouped(
-                batch,
-                *tail_key,
-                adds="count_if(op = 'add')",
-                removes="count_if(op = 'remove')",
-                late_events="count_if(is_late)",
-            )
+        return grouped(
+            facts.dropDuplicates(["hour_start", "kind", "subject"]),
+            "hour_start",
+            adds="count_if(kind = 'add')",
+            removes="count_if(kind = 'remove')",
+            active_tails="count_if(kind = 'tail')",
+            late_events=f"count_if(kind <> 'tail' AND delay > {self._late_after_micros})",
         )
-        known = self._tails.read(before=version, near=per_tail.frame)
-        known = known.join(per_tail.for_join(), tail_key, "left_semi")
-        known = known.selectExpr("*", "0L AS active_tails")
-        increments = per_tail.frame.join(known, tail_key, "left").fillna({"active_tails": 1})
-        self._tails.write(version, increments.where("active_tails = 1"))
-
-        hours = Measured(per_tail.frame.select("hour_start").distinct(), per_tail.rows)
-        counts = self._hours.read(before=version, matching=hours)
-        counts = counts.unionByName(increments.drop("src"))
-        sums = {name: f"sum({name})" for name in self._COUNTS}
-        self._hours.merge(version, grouped(counts, "hour_start", **sums))
+
+    def apply(self, batch: Measured, version: int) -> None:
+        self._hours.merge(version, batch, ["hour_start"])
 
     def result(self) -> DataFrame:
-        return self._hours.read()
+        return self._hours.read_latest()
 
 
-class _AnswerJob(StreamJob):
-    """Keeps a log of additions by periods of `max_hours`, in which to find each one's reverse."""
+class ReciprocatedEdges(StreamJob):
+    """Appends each pair of an addition and a later addition of its reverse within `max_hours`.
 
-    _PAIRS = (
-        "first_event_id bigint, answer_event_id bigint, src bigint, dst bigint, wait_micros bigint"
-    )
+    The stream is joined with itself, so a pair is written when the second of its events arrives,
+    whichever that is. The additions of a busy edge are split by period, and within a period over
+    a grid of `spread` by `spread` keys. Neither parameter may change between restarts.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, max_hours: int):
+    def __init__(
+        self, spark: SparkSession, folder: str, max_hours: int = WEEK_HOURS, spread: int = 2
+    ):
         super().__init__(spark, folder)
         require_integer("max_hours", max_hours, 1)
-        self._max_wait = max_hours * HOUR_MICROS
-        self._adds = AppendLog(
-            spark,
-            f"{folder}/additions",
-            "src bigint, dst bigint, period bigint, micros bigint, event_id bigint",
-            bucket_by=["period"],
+        require_integer("spread", spread, 1)
+        self._max_wait, self._spread = max_hours * HOUR_MICROS, spread
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        adds, event = _distinct_additions(stream, self._max_wait), "struct(micros, event_id)"
+        one_line = f"int(pmod(xxhash64(event_id), {self._spread}))"
+        every_line = f"explode(sequence(0, {self._spread - 1}))"
+        firsts = adds.selectExpr(
+            "src", "dst", "period", f"{one_line} AS x", f"{every_line} AS y", f"{event} AS first"
         )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        adds = additions(stream).where("src <> dst").dropDuplicates(["event_id"])
-        period = f"{period_number('event_time', self._max_wait)} AS period"
-        micros = "unix_micros(event_time) AS micros"
-        return adds.selectExpr("src", "dst", period, micros, "event_id")
-
-    def _log(self, batch: DataFrame, version: int) -> tuple[Measured, DataFrame]:
-        """Store a batch. Return it once for each period within reach, and the log near those."""
-        arrived = checkpoint(batch)
-        self._adds.write(version, arrived.frame)
-        neighbouring = F.expr("explode(sequence(period - 1, period + 1))")
-        wanted = arrived.frame.withColumn("period", neighbouring)
-        stored = self._adds.read(before=version + 1, near=wanted, numbered=True)
-        return Measured(wanted, 3 * arrived.rows), stored
-
-
-class ReciprocatedEdges(_AnswerJob):
-    """Appends each pair of an addition and a later addition of its reverse within `max_hours`.
-
-    A pair is written by the batch that delivers the second of its two events, whichever that is.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, max_hours: int = WEEK_HOURS):
-        super().__init__(spark, folder, max_hours)
-        self._pairs = AppendLog(spark, f"{folder}/pairs", self._PAIRS)
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        wanted, stored = self._log(batch, version)
-        event = "struct(micros, event_id)"
-        wanted = wanted.select("dst AS src", "src AS dst", "period", f"{event} AS arrival")
-        stored = stored.selectExpr("src", "dst", "period", "version", f"{event} AS partner")
-        met = balanced_join(stored, wanted, ["src", "dst", "period"])
-        # Two events of one batch find each other twice; only the later one reports the pair.
-        pairs = met.where(f"version < {version} OR partner < arrival").selectExpr(
-            "least(partner, arrival).event_id AS first_event_id",
-            "greatest(partner, arrival).event_id AS answer_event_id",
-            "if(partner < arrival, src, dst) AS src",
-            "if(partner < arrival, dst, src) AS dst",
-            "abs(arrival.micros - partner.micros) AS wait_micros",
+        answers = adds.selectExpr("*", f"{every_line} AS x").selectExpr(
+            "dst AS src",
+            "src AS dst",
+            "explode(array(period - 1, period)) AS period",
+            "x",
+            f"{one_line} AS y",
+            f"{event} AS answer",
         )
-        self._pairs.write(version, pairs.where(f"wait_micros <= {self._max_wait}"))
+        met = firsts.join(answers, ["src", "dst", "period", "x", "y"]).where("first < answer")
+        pairs = met.selectExpr(
+            "first.event_id AS first_event_id",
+            "answer.event_id AS answer_event_id",
+            "src",
+            "dst",
+            "answer.micros - first.micros AS wait_micros",
+        ).where(f"wait_micros <= {self._max_wait}")
+        writer = triggered(pairs, f"{self.folder}/checkpoint", interval)
+        return writer.start(f"{self.folder}/pairs", format="parquet")
 
     def result(self) -> DataFrame:
-        return self._pairs.read()
+        return self.spark.read.schema(_PAIRS).parquet(f"{self.folder}/pairs")
 
 
-class FirstAnswers(_AnswerJob):
+class FirstAnswers(TableJob):
     """Keeps, for each addition, only the earliest addition of its reverse within `max_hours`.
 
-    An earlier answer that arrives late replaces the stored one. The work is linear in the events
-    of an edge, however often it is toggled.
+    An earlier answer that arrives late replaces the stored one. Additions that still wait lie in
+    the partition `answered=false` of the same table. Answers are found by ranking and not by a
+    join of the stream with itself, so the work is linear however often an edge is toggled.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_hours: int = WEEK_HOURS):
-        super().__init__(spark, folder, max_hours)
-        self._answers = KeyedTable(spark, f"{folder}/answers", self._PAIRS, ["first_event_id"])
+        super().__init__(spark, folder)
+        require_integer("max_hours", max_hours, 1)
+        self._max_wait = max_hours * HOUR_MICROS
+        schema = f"{_PAIRS}, period bigint, micros bigint, answered boolean"
+        self._table = VersionedFolder(spark, f"{folder}/answers", schema, split_by="answered")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        adds = _distinct_additions(stream, self._max_wait)
+        return adds.withColumnRenamed("event_id", "first_event_id")
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        wanted, stored = self._log(batch, version)
+    def apply(self, batch: Measured, version: int) -> None:
         link = "least(src, dst) AS low", "greatest(src, dst) AS high"
-        wanted = checkpoint(wanted.frame.selectExpr(*link, "period").distinct())
-        near = balanced_join(stored.selectExpr("*", *link), wanted, ["low", "high", "period"])
-        adds, order = checkpoint(near), ["micros", "event_id"]
-        adds = checkpoint(numbered_within(adds, ["low", "high"], order, "on_link"))
-        adds = checkpoint(numbered_within(adds, ["src", "dst"], order, "on_edge"))
-
-        # The additions before one on its link, less those on its edge, number its next reverse.
-        firsts = adds.frame.selectExpr("*", "on_link - on_edge AS turn")
-        answer = "struct(micros, event_id, version) AS answer"
-        answers = adds.select("dst AS src", "src AS dst", "on_edge AS turn", answer)
-        met = balanced_join(firsts, answers, ["src", "dst", "turn"])
-        changed = met.where(f"{version} IN (version, answer.version)").selectExpr(
-            "event_id AS first_event_id",
-            "answer.event_id AS answer_event_id",
-            "src",
-            "dst",
-            "answer.micros - micros AS wait_micros",
+        in_reach = "explode(sequence(period - 1, period + 1)) AS period"
+        touched = checkpoint(batch.frame.selectExpr(*link, in_reach).distinct())
+        stored = self._table.read(version - 1).selectExpr("*", *link)
+        near = balanced_join(stored, touched, ["low", "high", "period"], "left_semi")
+        near = near.unionByName(batch.frame.selectExpr("*", *link), allowMissingColumns=True)
+
+        offer = "struct(next.micros - micros AS wait_micros, next.event_id AS answer_event_id)"
+        in_time = f"if(next.micros - micros <= {self._max_wait}, {offer}, NULL) AS offer"
+        offers = _with_next_reverse(checkpoint(near)).selectExpr("*", in_time)
+        improves = "if(answered, offer < struct(wait_micros, answer_event_id), offer IS NOT NULL)"
+        changes = offers.where(f"answered IS NULL OR {improves}").selectExpr(
+            "* EXCEPT (answer_event_id, wait_micros, answered, next, offer)",
+            "offer.*",
+            "offer IS NOT NULL AS answered",
         )
-        self._answers.merge(version, changed.where(f"wait_micros <= {self._max_wait}"))
+        self._table.merge(version, checkpoint(changes), ["first_event_id"])
 
     def result(self) -> DataFrame:
-        return self._answers.read()
+        return self._table.read_latest().where("answered").drop("period", "micros", "answered")
+
+
+def _distinct_additions(stream: DataFrame, period_micros: int) -> DataFrame:
+    """(src, dst, period, micros, event_id), once for each addition between different vertices."""
+    adds = additions(stream).where("src <> dst").dropDuplicates(["event_id"])
+    period = f"{period_number('event_time', period_micros)} AS period"
+    return adds.selectExpr("src", "dst", period, "unix_micros(event_time) AS micros", "event_id")
+
+
+def _with_next_reverse(adds: Measured) -> DataFrame:
+    """Add `next`: the (micros, event_id) of the first later one of `adds` on the reverse edge."""
+    order = ["micros", "first_event_id"]
+    ranked = checkpoint(numbered_within(adds, ["low", "high"], order, "on_link"))
+    ranked = checkpoint(numbered_within(ranked, ["src", "dst"], order, "on_edge"))
+    # The additions before one on its link, less those on its edge, number its next reverse.
+    turns = ranked.frame.selectExpr("*", "on_link - on_edge AS turn")
+    event = "struct(micros, first_event_id AS event_id) AS next"
+    reverses = ranked.select("dst AS src", "src AS dst", "on_edge AS turn", event)
+    met = balanced_join(turns, reverses, ["src", "dst", "turn"], "left")
+    return met.select(*adds.frame.columns, "next")

@@ -1,4 +1,8 @@
-"""What the streaming jobs that maintain stored tables have in common."""
+"""What the streaming jobs have in common.
+
+What a job must remember by key is state of Spark's own operators: deduplication, aggregation and
+joins. Events may come any time late or be repeated any time later, so no job sets a watermark.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hopspan.plans.checkpoints import Measured, checkpoint_table
 from hopspan.plans.scratch import scratch_scope
 from hopspan.plans.sessions import with_settings
 from hopspan.session import ON_DISK_STATE, STATE_STORE
@@ -27,41 +32,47 @@ def triggered(stream: DataFrame, checkpoint_path: str, interval: str | None) ->
 
 
 class StreamJob(ABC):
-    """Applies each micro-batch to tables under `folder`, exactly once.
-
-    Micro-batch n reads the tables as they were before version n + 1 and writes that version;
-    version 0 is the starting content. After a stop, Spark repeats the last batch with the same
-    rows, so it computes the same changes and writes only those that are still missing.
-
-    Events may come any time late or be repeated any time later, so no job sets a watermark.
-    """
+    """A streaming query that keeps its checkpoint and its tables under `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming transformations, stateful or not, that come before `apply`."""
-        return stream
-
     @abstractmethod
-    def apply(self, batch: DataFrame, version: int) -> None:
-        """Write `version` of the job's tables."""
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or restart the job in the background."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it is now."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or restart the job in the background."""
-        writer = triggered(self.prepare(stream), f"{self.folder}/checkpoint", interval)
-        return writer.outputMode("update").foreachBatch(self._apply_batch).start()
-
     def run(self, stream: DataFrame) -> DataFrame:
         """Work off everything that has arrived, stop, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
 
+
+class TableJob(StreamJob):
+    """Applies the rows that each micro-batch updates to versioned tables, exactly once.
+
+    Micro-batch n reads version n of the tables and writes version n + 1; version 0 is the starting
+    content. After a stop, Spark repeats the last batch with the same rows and the same state, so
+    it computes the same versions and writes only those that are still missing.
+    """
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming transformations, stateful or not, that come before `apply`."""
+        return stream
+
+    @abstractmethod
+    def apply(self, batch: Measured, version: int) -> None:
+        """Write `version` of the job's tables."""
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        writer = triggered(self.prepare(stream), f"{self.folder}/checkpoint", interval)
+        return writer.outputMode("update").foreachBatch(self._apply_batch).start()
+
     def _apply_batch(self, batch: DataFrame, number: int) -> None:
+        # Spark saves its state as the batch is computed, which must happen once and in full.
         with scratch_scope():
-            self.apply(batch, number + 1)
+            self.apply(checkpoint_table(batch), number + 1)

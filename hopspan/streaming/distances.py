@@ -12,14 +12,14 @@ from hopspan.operators.distance_index import DistanceIndex
 from hopspan.operators.events import additions
 from hopspan.operators.graph import Graph, clean_edges
 from hopspan.operators.search import Search, Slots
-from hopspan.plans.checkpoints import Measured, checkpoint
+from hopspan.plans.checkpoints import Measured
 from hopspan.plans.scratch import scratch_scope
 from hopspan.schemas import EDGES, MAX_DEPTH
-from hopspan.sources.stored import AppendLog, KeyedTable, VersionedFolder
-from hopspan.streaming.base import StreamJob
+from hopspan.sources.stored import VersionedFolder
+from hopspan.streaming.base import TableJob
 
 
-class LiveHopDistribution(StreamJob):
+class LiveHopDistribution(TableJob):
     """Keeps the visits of fixed sources, and their histograms, current while edges are added.
 
     Removals are ignored. A small batch follows only the distances that it shortens.
@@ -28,55 +28,48 @@ class LiveHopDistribution(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_depth: int = MAX_DEPTH):
         super().__init__(spark, folder)
         self.distances = DistanceStore(spark, folder, max_depth)
-        self._edges = KeyedTable(spark, f"{folder}/edges", EDGES, ["src", "dst"], ["src"])
-        self._histograms = KeyedTable(
-            spark,
-            f"{folder}/histograms",
-            "source bigint, distance bigint, vertices bigint",
-            ["source", "distance"],
+        self._edges = VersionedFolder(spark, f"{folder}/edges", EDGES)
+        self._histograms = VersionedFolder(
+            spark, f"{folder}/histograms", "source bigint, distance bigint, vertices bigint"
         )
 
     def create(self, edges: DataFrame, sources: DataFrame) -> LiveHopDistribution:
         """Store and search the starting graph, unless an earlier run has."""
-        self._edges.create(clean_edges(edges).distinct())
-        self.distances.create(self._edges.read(before=1), sources)
-        counts = grouped(self.distances.visits(), "source", "distance", vertices="count(1)")
-        self._histograms.create(counts)
+        if self._histograms.latest() < 0:
+            self._edges.write(0, clean_edges(edges).distinct())
+            self.distances.create(self._edges.read(0), sources)
+            self._count(0)
         return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return additions(stream).select("src", "dst")
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        added = checkpoint(batch.distinct()).frame.selectExpr("*", "true AS present")
-        self._edges.merge(version, added)
-        changes = self.distances.refresh(self._edges.lookup(before=version + 1), added, version)
-        moves = changes.selectExpr(
-            "source", "stack(2, old_distance, -1L, new_distance, 1L) AS (distance, vertices)"
-        ).where("distance IS NOT NULL")
-        counts = self._histograms.read(before=version).union(moves)
-        counts = grouped(counts, "source", "distance", vertices="sum(vertices)")
-        self._histograms.merge(version, counts, delete_if="vertices = 0")
+        return additions(stream).select("src", "dst").dropDuplicates()
+
+    def apply(self, batch: Measured, version: int) -> None:
+        self._edges.write(version, batch.frame)
+        edges = self._edges.read_all().where(f"version <= {version}").drop("version")
+        self.distances.refresh(edges, batch.frame.selectExpr("*", "true AS present"), version)
+        self._count(version)
 
     def result(self) -> DataFrame:
-        return self._histograms.read()
+        return self._histograms.read_latest()
+
+    def _count(self, version: int) -> None:
+        counts = grouped(self.distances.visits(version), "source", "distance", vertices="count(1)")
+        self._histograms.write(version, counts)
 
 
-class PairEstimates(StreamJob):
+class PairEstimates(TableJob):
     """Answers each request with the shortest way through a landmark, from a stored index."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._slots = VersionedFolder(
-            spark, f"{folder}/index/slots", "variant int, source bigint, lane bigint, flag bigint"
+            spark, f"{folder}/index/slots", "source bigint, variant int, lane bigint, flag bigint"
         )
         self._levels = VersionedFolder(
-            spark,
-            f"{folder}/index/levels",
-            "lane bigint, id bigint, distance bigint, bits bigint",
-            bucket_by=["id"],
+            spark, f"{folder}/index/levels", "lane bigint, id bigint, distance bigint, bits bigint"
         )
-        self._answers = AppendLog(
+        self._answers = VersionedFolder(
             spark, f"{folder}/answers", "request_id bigint, upper_bound bigint, via bigint"
         )
 
@@ -85,21 +78,19 @@ class PairEstimates(StreamJob):
         self, edges: DataFrame, landmarks: DataFrame, max_depth: int = MAX_DEPTH
     ) -> PairEstimates:
         """Build and store the index, unless an earlier run has."""
-        if not self._levels.versions():
+        if not self._levels.has(0):
             found = DistanceIndex.build(Graph.two_way(edges), landmarks, max_depth).found
             self._slots.write_next(found.slots.frame)
             self._levels.write(0, found.levels.frame)
         return self
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        levels = self._levels.read(near=batch.selectExpr("stack(2, src, dst) AS id"))
-        found = Search(self._stored_slots, Measured(levels, self._levels.versions()[0].rows))
-        self._answers.write(version, DistanceIndex(found).estimate(batch))
+    def apply(self, batch: Measured, version: int) -> None:
+        self._answers.write(version, self._index.estimate(batch.frame))
 
     def result(self) -> DataFrame:
-        return self._answers.read()
+        return self._answers.read_all().drop("version")
 
     @cached_property
-    def _stored_slots(self) -> Slots:
-        slots = self._slots.read_latest()
-        return Slots(slots, slots.count())
+    def _index(self) -> DistanceIndex:
+        slots, levels = self._slots.read_latest(), self._levels.read(0)
+        return DistanceIndex(Search(Slots(slots, slots.count()), Measured(levels, levels.count())))

@@ -6,42 +6,62 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopspan.functions.aggregates import grouped
 from hopspan.functions.sampling import DEFAULT_SEED, is_sampled
-from hopspan.jobs.edge_tables import EdgeStore
-from hopspan.operators.events import additions
-from hopspan.operators.graph import vertices
-from hopspan.plans.checkpoints import checkpoint
-from hopspan.sources.stored import KeyedTable, VersionedFolder
-from hopspan.streaming.base import StreamJob
+from hopspan.operators.events import additions, last_events
+from hopspan.operators.graph import clean_edges, vertices
+from hopspan.plans.checkpoints import Measured, checkpoint
+from hopspan.schemas import EDGES
+from hopspan.sources.stored import VersionedFolder
+from hopspan.streaming.base import TableJob
 
+_EDGE = ["src", "dst"]
 
-class LiveDegrees(StreamJob):
-    """Keeps (id, out_degree, in_degree) for every vertex that has an edge to or from another."""
+
+class LiveDegrees(TableJob):
+    """Keeps (id, out_degree, in_degree) for every vertex that has an edge to or from another.
+
+    Spark's state holds the deciding event of each edge. The starting graph is written only once;
+    `differences` lists the edges that it has since gained (`step` 1) or lost (-1).
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._edges = EdgeStore(spark, folder)
-        self._degrees = KeyedTable(
-            spark, f"{folder}/degrees", "id bigint, out_degree bigint, in_degree bigint", ["id"]
+        self._start = VersionedFolder(spark, f"{folder}/start", EDGES)
+        self._differences = VersionedFolder(spark, f"{folder}/differences", f"{EDGES}, step bigint")
+        self._degrees = VersionedFolder(
+            spark, f"{folder}/degrees", "id bigint, out_degree bigint, in_degree bigint"
         )
 
     def create(self, edges: DataFrame) -> LiveDegrees:
         """Store the starting graph, unless an earlier run has."""
-        self._edges.create(edges)
-        initial = self._edges.edges().selectExpr("*", "true AS present")
-        self._degrees.create(_degree_changes(initial))
+        if self._degrees.latest() < 0:
+            self._start.write(0, clean_edges(edges).where("src <> dst").distinct())
+            gained = self._start.read(0).selectExpr("*", "1L AS change")
+            self._degrees.write(0, _degree_changes(gained))
         return self
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        changes = checkpoint(_degree_changes(self._edges.merge(batch, version)))
-        stored = self._degrees.read(before=version, matching=changes.select("id"))
-        updated = _summed(stored.union(changes.frame))
-        self._degrees.merge(version, updated, delete_if="out_degree = 0 AND in_degree = 0")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return last_events(stream.where("src <> dst")).select(*_EDGE, "present")
+
+    def apply(self, batch: Measured, version: int) -> None:
+        started = _matching(self._start.read(0), batch, _EDGE).selectExpr("*", "1L AS started")
+        earlier = _matching(self._differences.read(version - 1), batch, _EDGE)
+        step = "bigint(present) - coalesce(started, 0L)"
+        compared = batch.frame.join(started, _EDGE, "left").join(earlier, _EDGE, "left")
+        edits = checkpoint(
+            compared.selectExpr(*_EDGE, f"{step} - coalesce(step, 0L) AS change", f"{step} AS step")
+        )
+        self._differences.merge(version, edits, _EDGE, delete_if="step = 0")
+
+        changes = checkpoint(_degree_changes(edits.frame.where("change <> 0")))
+        stored = _matching(self._degrees.read(version - 1), changes, ["id"])
+        updated = checkpoint(_summed(stored.union(changes.frame)))
+        self._degrees.merge(version, updated, ["id"], delete_if="out_degree = 0 AND in_degree = 0")
 
     def result(self) -> DataFrame:
-        return self._degrees.read()
+        return self._degrees.read_latest()
 
 
-class SourceDiscovery(StreamJob):
+class SourceDiscovery(TableJob):
     """Registers vertices that additions bring in, with when they appeared and if they are sampled.
 
     The draw depends on the id alone, so the sample grows with the graph and is never redrawn.
@@ -50,9 +70,9 @@ class SourceDiscovery(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, denom: int, seed: int = DEFAULT_SEED):
         super().__init__(spark, folder)
         self._is_source = is_sampled("id", denom, seed)
-        self._known = VersionedFolder(spark, f"{folder}/known", "id bigint", bucket_by=["id"])
+        self._known = VersionedFolder(spark, f"{folder}/known", "id bigint")
         schema = "id bigint, first_seen timestamp, is_source boolean"
-        self._discovered = KeyedTable(spark, f"{folder}/discovered", schema, ["id"])
+        self._discovered = VersionedFolder(spark, f"{folder}/discovered", schema)
 
     def create(self, edges: DataFrame) -> SourceDiscovery:
         """Store the vertices that are known from the start, unless an earlier run has."""
@@ -63,21 +83,24 @@ class SourceDiscovery(StreamJob):
         ends = additions(stream).selectExpr("stack(2, src, dst) AS id", "event_time")
         return grouped(ends, "id", first_seen="min(event_time)")
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        seen = checkpoint(batch)
-        known = self._known.read(near=seen.frame).join(seen.for_join(), "id", "left_semi")
-        new = seen.frame.join(known, "id", "left_anti")
-        self._discovered.merge(version, new.withColumn("is_source", self._is_source))
+    def apply(self, batch: Measured, version: int) -> None:
+        new = batch.frame.join(_matching(self._known.read(0), batch, ["id"]), "id", "left_anti")
+        new = checkpoint(new.withColumn("is_source", self._is_source))
+        self._discovered.merge(version, new, ["id"])
 
     def result(self) -> DataFrame:
-        return self._discovered.read()
+        return self._discovered.read_latest()
+
+
+def _matching(table: DataFrame, batch: Measured, keys: list[str]) -> DataFrame:
+    """The rows with the keys of a batch. For a small batch, the table is not shuffled."""
+    return table.join(batch.select(*keys).for_join(), keys, "left_semi")
 
 
 def _degree_changes(edits: DataFrame) -> DataFrame:
-    """What edges that became `present`, or ceased to be, add to the degrees of their ends."""
-    signed = edits.where("src <> dst").selectExpr("src", "dst", "if(present, 1L, -1L) AS step")
-    ends = "stack(2, src, step, 0L, dst, 0L, step) AS (id, out_degree, in_degree)"
-    return _summed(signed.selectExpr(ends))
+    """What edges that came (`change` 1) or went (-1) add to the degrees of their ends."""
+    ends = "stack(2, src, change, 0L, dst, 0L, change) AS (id, out_degree, in_degree)"
+    return _summed(edits.selectExpr(ends))
 
 
 def _summed(degrees: DataFrame) -> DataFrame:

@@ -13,9 +13,8 @@ from hopspan.plans.checkpoints import checkpoint
 from hopspan.queries import edge_lists_sql
 from hopspan.queries.distances import ego_networks
 from hopspan.schemas import EDGE_EVENTS, EDGES, NO_DISTANCE, SEARCH_STATE, VISITS
-from hopspan.sources import stored
 from hopspan.sources.results import read_histogram, read_state, snapshot_state
-from hopspan.sources.stored import AppendLog, KeyedTable, VersionedFolder
+from hopspan.sources.stored import VersionedFolder
 from tests import brute_force
 from tests.datasets import EVENTS, ODD_TABLES, STATE, write_odd_dataset
 from tests.support import (
@@ -40,44 +39,31 @@ def test_a_half_written_version_is_not_read(spark, edges_of, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path), EDGES)
     assert rows(folder.read_latest()) == []
     folder.write(0, edges_of([(1, 2)]))
-    write_table(tmp_path / "version=1/attempt=stopped/part-0.parquet", [(6, 6)], EDGES)
+    write_table(tmp_path / "_attempt-stopped/part-0.parquet", [(6, 6)], EDGES)
+    failing = "if(id < 3, id, raise_error('made-up failure')) AS dst"
+    with pytest.raises(Exception, match="made-up failure"):
+        folder.write(1, spark.range(4, numPartitions=4).selectExpr("id AS src", failing))
     assert rows(folder.read_latest()) == [(1, 2)]
     folder.write(1, edges_of([(3, 4)]))
     folder.write(1, edges_of([(5, 5)]))
-    assert rows(folder.read()) == [(1, 2), (3, 4)]
+    assert rows(folder.read_all()) == [(1, 2, 0), (3, 4, 1)]
 
 
-def test_a_keyed_table_keeps_its_history_across_snapshots(spark, edges_of, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "CHANGES_PER_SNAPSHOT", 3)
-    table = KeyedTable(spark, str(tmp_path), EDGES, ["src"])
+def test_each_merge_publishes_a_whole_table_as_plain_parquet(spark, edges_of, tmp_path, any_size):
+    table = VersionedFolder(spark, str(tmp_path), EDGES)
     history, draw = [{1: 1, 2: 2}], random.Random(41)
-    table.create(edges_of(history[0].items()))
+    table.write(0, edges_of(history[0].items()))
     for version in range(1, 6):
-        changes = {draw.randrange(5): draw.randrange(3) for _ in range(3)}
-        table.merge(version, edges_of(changes.items()), delete_if="dst = 0")
+        changes = {draw.randrange(9): draw.randrange(3) for _ in range(8)}
+        table.merge(version, checkpoint(edges_of(changes.items())), ["src"], delete_if="dst = 0")
         history.append({key: value for key, value in (history[-1] | changes).items() if value})
-    assert (tmp_path / "snapshots/version=3").exists()
-    assert [dict(rows(table.read(before=version + 1))) for version in range(6)] == history
-    some = checkpoint(spark.range(3).toDF("src"))
-    assert_rows(table.read(matching=some), [row for row in history[-1].items() if row[0] < 3])
-
-
-def test_a_long_log_is_read_from_few_parts_and_only_near_the_keys(
-    spark, edges_of, tmp_path, as_if_huge, monkeypatch
-):
-    monkeypatch.setattr(stored, "PARTS_PER_COMPACTION", 3)
-    log = AppendLog(spark, str(tmp_path), EDGES, bucket_by=["src"])
-    records = [(key, version) for version in range(13) for key in range(80)]
-    for version in range(13):
-        log.write(version, edges_of(records[80 * version : 80 * version + 80]))
-
-    log = AppendLog(spark, str(tmp_path), EDGES, bucket_by=["src"])
-    assert rows(log.read()) == rows(records)
-    assert rows(log.read(2, 7)) == rows(records[160:560])
-    assert len({file.partition("/attempt=")[0] for file in log.read().inputFiles()}) == 3
-    near = rows(log.read(before=12, near=spark.range(1).selectExpr("5 AS src")))
-    assert {(5, version) for version in range(12)} <= set(near) and len(near) < len(records) / 4
-    assert rows(log.read(before=12, near=edges_of([]))) == []
+    expected = [(*row, version) for version, state in enumerate(history) for row in state.items()]
+    assert_rows(spark.read.parquet(str(tmp_path)), expected)
+
+
+def test_a_merge_onto_a_lost_version_fails(spark, edges_of, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        VersionedFolder(spark, str(tmp_path), EDGES).merge(2, checkpoint(edges_of([])), ["src"])
 
 
 def test_versions_complete_without_the_writers_own_marker(spark, edges_of, tmp_path, monkeypatch):

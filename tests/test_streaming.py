@@ -1,7 +1,6 @@
 """The streaming jobs under shuffled delivery, restarts and failures in the middle of a batch."""
 
 import random
-from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,13 +9,12 @@ from hopspan.operators import repair
 from hopspan.plans.sizing import LIMITS
 from hopspan.queries import streams, streams_sql
 from hopspan.session import STATE_STORE
-from hopspan.sources import stored
 from hopspan.sources.datasets import stream_table
-from hopspan.sources.stored import KeyedTable
+from hopspan.sources.stored import VersionedFolder
 from hopspan.streaming.activity import HourlyActivity
 from hopspan.streaming.ingest import EdgeIngest
 from tests.datasets import ODD_TABLES
-from tests.support import assert_rows, rows, run_sql, scratch_tables, write_table
+from tests.support import assert_rows, at, rows, run_sql, scratch_tables, write_table
 
 STREAMED_TABLES = {
     "stream_edge_ingest": "edge_events",
@@ -78,20 +76,22 @@ def test_each_restart_equals_a_batch_run_so_far(spark, tmp_path, local_time_zone
         ("stream_hourly_activity", "adds"),
         ("stream_live_degrees", "out_degree"),
         ("stream_hop_distribution", "vertices"),
+        ("deduplicated_reciprocated_edges", "answered"),
+        ("stream_source_discovery", "first_seen"),
     ],
 )
 def test_a_failure_within_a_batch_loses_nothing(spark, tmp_path, monkeypatch, name, failing_column):
-    feed, merge = Feed(spark, tmp_path, name), KeyedTable.merge
+    feed, write = Feed(spark, tmp_path, name), VersionedFolder.write
 
-    def fail_on_last_table(table, version, changes, **options):
-        if failing_column in changes.columns:
+    def fail_on_last_table(table, version, changes):
+        if version and failing_column in changes.columns:
             raise OSError("made-up failure")
-        merge(table, version, changes, **options)
+        write(table, version, changes)
 
     feed.deliver(0)
     feed.deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "merge", fail_on_last_table)
+        patch.setattr(VersionedFolder, "write", fail_on_last_table)
         feed.run_and_check()
     feed.deliver(2)
     feed.run_and_check()
@@ -125,10 +125,20 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
     assert_rows(job.result(), run_sql(feed.data, streams_sql.STREAM_HOURLY_ACTIVITY))
 
 
-@pytest.mark.parametrize("name", [name for name in STREAMED_TABLES if "ingest" not in name])
-def test_buckets_and_compaction_change_nothing(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(stored, "LIMITS", replace(LIMITS, max_task_rows=3))
-    monkeypatch.setattr(stored, "PARTS_PER_COMPACTION", 2)
+@pytest.mark.parametrize(
+    ("name", "operators"),
+    [
+        ("stream_hourly_activity", {"dedupe", "stateStoreSave"}),
+        ("stream_reciprocated_edges", {"dedupe", "symmetricHashJoin"}),
+        ("deduplicated_reciprocated_edges", {"dedupe"}),
+        ("stream_live_degrees", {"stateStoreSave"}),
+        ("stream_source_discovery", {"stateStoreSave"}),
+        ("stream_hop_distribution", {"dedupe"}),
+        ("stream_pair_estimates", set()),
+    ],
+)
+def test_large_batches_on_sparks_own_state(spark, tmp_path, monkeypatch, name, operators):
+    monkeypatch.setattr(LIMITS, "broadcast_rows", 2)
     monkeypatch.setattr(repair, "MAX_RELAXED_SHARE", 1)
     feed, before = Feed(spark, tmp_path, name), scratch_tables(spark)
     feed.deliver(0)
@@ -136,8 +146,22 @@ def test_buckets_and_compaction_change_nothing(spark, tmp_path, monkeypatch, nam
     feed.run_and_check()
     feed.deliver(2)
     feed.run_and_check()
-    assert any(feed.output.glob("**/bucket=*")) and any(feed.output.glob("**/span=2"))
     assert scratch_tables(spark) <= before
+    if operators:
+        state = spark.read.load(str(feed.output / "checkpoint"), format="state-metadata")
+        assert {row.operatorName for row in state.collect()} == operators
+
+
+@pytest.mark.parametrize("name", ["stream_reciprocated_edges", "deduplicated_reciprocated_edges"])
+def test_an_edge_that_is_toggled_in_bursts_over_weeks(spark, tmp_path, monkeypatch, name):
+    draw, table = random.Random(52), STREAMED_TABLES[name]
+    hours, ends = [0, 1, 167, 168, 169, 336, 505, 900], [(1, 2), (1, 2), (2, 1), (3, 1), (1, 3)]
+    events = [(n, at(draw.choice(hours)), at(0), "add", *draw.choice(ends)) for n in range(90)]
+    monkeypatch.setitem(ODD_TABLES, table, (ODD_TABLES[table][0], events + events[:30]))
+    feed = Feed(spark, tmp_path, name)
+    for part in range(3):
+        feed.deliver(part)
+        feed.run_and_check()
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
