@@ -12,6 +12,9 @@ from hopspan.plans.shipping import send_with_tasks
 send_with_tasks(__name__)
 
 _REFINEMENTS = 60
+# So many pairs of a point and an anchor are worked on at a time.
+_CELLS = 1 << 16
+_WEIGHTLESS_DISTANCE = 1e9
 
 
 def anchor_positions(distances: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
@@ -22,12 +25,20 @@ def anchor_positions(distances: np.ndarray, dimensions: int, seed: int) -> np.nd
     return positions
 
 
-def place(batches: Iterator[pa.RecordBatch], anchors: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (id, anchors_reached, distances, start) into (…, coordinates)."""
-    for batch in batches:
+def place(
+    batches: Iterator[pa.RecordBatch], anchors: np.ndarray, loose: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """Turn batches of (id, anchors_reached, distances, start) into (…, coordinates).
+
+    If `loose`, a point that is itself an anchor is not held to that anchor's position.
+    """
+    size = max(1, _CELLS // len(anchors))
+    for batch in (whole.slice(at, size) for whole in batches for at in range(0, len(whole), size)):
         distances = batch["distances"].flatten().to_numpy().reshape(-1, len(anchors))
         start = batch["start"].flatten().to_numpy().reshape(-1, anchors.shape[1])
         positions = anchors[distances.argmin(axis=1)] + start
+        if loose:
+            distances = np.where(distances == 0, _WEIGHTLESS_DISTANCE, distances)
         for _ in range(_REFINEMENTS):
             positions = _refine(positions, anchors, distances)
         coordinates = pa.FixedSizeListArray.from_arrays(positions.ravel(), anchors.shape[1])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from hopspan.operators.search import Search, search
 from hopspan.plans.checkpoints import checkpoint
 from hopspan.schemas import MAX_DEPTH, require_integer
 
-# The anchors are placed from one square matrix, which takes 128 MB for this many.
-MAX_ANCHORS = 4096
+# So many anchors are placed from their square matrix, and the others in a few rounds of tasks.
+FIRST_ANCHORS = 256
+_ANCHOR_ROUNDS = 3
 
 _RESULT = "id bigint, anchors_reached bigint, coordinates array<double>"
 
@@ -34,8 +37,7 @@ def vertex_coordinates(
     Every landmark in the graph is an anchor, and random vertices make up `min_anchors`. They are
     placed by their distances to one another, and every vertex then by its distances to them, as
     in Orion (Zhao et al., 2010). An anchor out of reach counts as one hop beyond `max_depth`, so
-    a vertex with `anchors_reached` 0 is only known to be far from the rest. More than
-    `MAX_ANCHORS` raise ValueError.
+    a vertex with `anchors_reached` 0 is only known to be far from the rest.
     """
     require_integer("dimensions", dimensions, 1)
     require_integer("min_anchors", min_anchors, 1)
@@ -48,16 +50,31 @@ def vertex_coordinates(
     start = ", ".join(f"xxhash64({seed + axis}, id) / pow(2, 63)" for axis in range(dimensions))
     described = _anchor_distances(graph, found, max_depth)
     described = checkpoint(described.selectExpr("*", f"array({start}) AS start")).frame
+    anchors = _place_anchors(described.where("array_min(distances) = 0"), dimensions, seed)
+    return described.mapInArrow(partial(place, anchors=anchors), _RESULT)
+
+
+def _place_anchors(described: DataFrame, dimensions: int, seed: int) -> np.ndarray:
+    """The anchors' positions in order of id, which is also the order of their `distances`."""
+    anchors = checkpoint(described)
+    first = anchors.frame.withColumn("distances", F.slice("distances", 1, FIRST_ANCHORS))
+    square = [row.distances for row in first.orderBy("id").take(FIRST_ANCHORS)]
+    positions = anchor_positions(np.array(square), dimensions, seed)
+
+    def placed(rows: DataFrame) -> np.ndarray:
+        table = rows.mapInArrow(partial(place, anchors=positions, loose=True), _RESULT).toArrow()
+        return np.stack(table.sort_by("id")["coordinates"].to_numpy())
 
-    # Bits are given out in order of id, so these rows form a symmetric matrix.
-    among_anchors = sorted(described.where("array_min(distances) = 0").collect())
-    anchors = anchor_positions(np.array([row.distances for row in among_anchors]), dimensions, seed)
-    return described.mapInArrow(lambda batches: place(batches, anchors), _RESULT)
+    if anchors.rows > FIRST_ANCHORS:
+        positions = placed(first)
+        # All anchors move at once, so each goes only half of its way.
+        for _ in range(_ANCHOR_ROUNDS):
+            positions = (positions + placed(anchors.frame)) / 2
+    return positions
 
 
 def _choose_anchors(graph: Graph, landmarks: DataFrame, min_anchors: int, seed: int) -> DataFrame:
     listed = checkpoint(graph.vertices.join(distinct_ids(landmarks), "id", "left_semi"))
-    require_integer("the number of anchors", max(listed.rows, min_anchors), 1, MAX_ANCHORS)
     others = graph.vertices.join(listed.for_join(), "id", "left_anti")
     drawn = others.orderBy(F.xxhash64(F.lit(seed), "id"))
     return listed.frame.union(drawn.limit(max(min_anchors - listed.rows, 0)))

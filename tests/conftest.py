@@ -37,6 +37,11 @@ def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def edges_of(spark):
     return lambda pairs: frame_of(spark, pairs, EDGES)

@@ -142,7 +142,9 @@ def test_gaps_between_coordinates_follow_hop_distances(spark, medium_data, edges
     assert mean(abs(gap - distance) for gap, distance in zip(gaps, hops)) <= 1
 
 
-def test_every_landmark_is_an_anchor(edges_of, ids_of):
+@pytest.mark.parametrize("first_anchors", [100, 16], ids=["at_once", "in_tasks"])
+def test_every_landmark_is_an_anchor(edges_of, ids_of, monkeypatch, first_anchors):
+    monkeypatch.setattr(coordinates, "FIRST_ANCHORS", first_anchors)
     islands = edges_of([(v, v + 1000) for v in range(100)])
     placed = rows(coordinates.vertex_coordinates(islands, ids_of(range(100))))
     assert [reached for _, reached, _ in placed] == [1] * 200
