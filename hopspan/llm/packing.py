@@ -87,7 +87,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """(sequence_id, ids, doc_ids, offsets): the packed pieces joined up, without padding."""
+    """(sequence_id, ids, doc_ids, offsets): the packed pieces joined up, without padding.
+
+    An empty table gives no sequence.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).selectExpr(
         "sequence_id",

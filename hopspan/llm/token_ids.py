@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hopspan.llm.text import binary_array, flat_bytes, hash_bytes, is_space
 
@@ -37,14 +38,15 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 
 
 class WordCache:
-    """The packed ids of the words that a worker has met, by their hashes, in bounded memory."""
+    """The words that a worker has met and their packed ids, in bounded memory."""
 
     def __init__(self) -> None:
         self._clear()
 
     def encode_texts(self, texts: pa.Array, encode_all: EncodeAll) -> pa.LargeBinaryArray:
         """The packed ids of each text, asking `encode_all` for the words not met before."""
-        if self._hashes.nbytes + self._entries.nbytes + self._ids.nbytes > _CACHE_BYTES:
+        held = self._hashes, self._entries, self._words, self._ids
+        if sum(part.nbytes for part in held) > _CACHE_BYTES:
             self._clear()
         data, bounds = flat_bytes(texts)
         cuts = _word_cuts(data, bounds)
@@ -59,21 +61,25 @@ class WordCache:
         order = np.argsort(hashes)
         places = np.searchsorted(self._hashes, hashes[order], "right") - 1
         entries = np.empty(len(order), np.int32)
-        entries[order] = np.where(self._hashes[places] == hashes[order], self._entries[places], -1)
+        entries[order] = self._entries[places]
 
-        is_new = entries[order] < 0
+        # A hash only says where to look. The word found there may still be another.
+        differs = pc.not_equal(self._words.take(entries), distinct)
+        is_new = differs.to_numpy(zero_copy_only=False)[order]
         new, places = order[is_new], places[is_new] + 1
-        encoded = pa.array(encode_all(distinct.take(new).to_pylist()), pa.large_binary())
+        words = distinct.take(new)
+        encoded = pa.array(encode_all(words.to_pylist()), pa.large_binary())
         entries[new] = len(self._ids) + np.arange(len(new))
         self._hashes = np.insert(self._hashes, places, hashes[new])
         self._entries = np.insert(self._entries, places, entries[new])
+        self._words = pa.concat_arrays([self._words, words])
         self._ids = pa.concat_arrays([self._ids, encoded])
         return self._ids.take(entries)
 
     def _clear(self) -> None:
-        # The hashes are sorted. The first stands for no word and ends every search.
-        self._hashes, self._entries = np.zeros(1, np.uint64), np.full(1, -1, np.int32)
-        self._ids = pa.array([], pa.large_binary())
+        # The hashes are sorted. The first stands for the empty word and ends every search.
+        self._hashes, self._entries = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+        self._words = self._ids = pa.array([b""], pa.large_binary())
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

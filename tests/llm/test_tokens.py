@@ -6,6 +6,7 @@ import random
 import struct
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 from hopspan.llm import bpe
 from hopspan.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces
 from hopspan.llm.packing_plan import plan_packing
+from hopspan.llm.text import Words
 from tests.llm.corpus import (
     DOCS,
     ODD_TEXTS,
@@ -63,6 +65,22 @@ def test_bpe_matches_tiktoken_and_round_trips(spark, name):
     assert bpe.decode(bpe.encode(docs.limit(0), ranks), ranks).count() == 0
 
 
+def test_a_cached_word_is_not_taken_for_another_with_its_hash(spark):
+    # Two made-up words with the same 64-bit hash.
+    words = ["uxefpcphdaaadada", "ihjqcvtcztjxxdxy"] * 2
+    assert len(set(Words(pa.array(words)).hashes)) == 1
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    docs, ranks = docs_of(spark, words, 1), bpe.read_ranks(vocabulary("byte_bpe_50k.tiktoken"))
+    found = [unpacked(row.ids) for row in by_id(bpe.encode(docs, ranks))]
+    assert found == encoding_of(ranks).encode_ordinary_batch(words)
+
+    path = vocabulary("word_bpe_49k.json")
+    found = [unpacked(row.ids) for row in by_id(tokenize_pieces(docs, path, by_word=True))]
+    expected = Tokenizer.from_file(path).encode_batch(words, add_special_tokens=False)
+    assert found == [[*encoded.ids, 1] for encoded in expected]
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", min_size=1))
 def test_the_rank_queue_follows_any_order_of_ranks(tokens, text):
@@ -154,6 +172,7 @@ def test_packed_sequences_hold_every_piece_once(spark):
 
 def test_packing_nothing_and_impossible_lengths(spark):
     schema = "doc_id bigint, piece int, length bigint"
-    assert pack_pieces(frame_of(spark, [], schema)).count() == 0
+    nothing = pack_pieces(frame_of(spark, [], f"{schema}, ids binary"))
+    assert nothing.count() == assemble_sequences(nothing).count() == 0
     with pytest.raises(ValueError):
         pack_pieces(frame_of(spark, [(1, 0, 9), (2, 0, None)], schema), 8)
