@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from hopspan.llm.arrays import counted, segment_numbers, segment_sums
 from hopspan.llm.frames import share_model, sliced_udf, struct_of, with_fields
+from hopspan.llm.long_text import CHUNK_BYTES, LongText
 from hopspan.llm.text import Characters, slices
-from hopspan.plans.checkpoints import checkpoint
 
 UNDETERMINED = "und"
 
@@ -23,7 +23,7 @@ _BITS = 18
 _BUCKETS = 1 << _BITS
 # One bucket past the n-grams counts a language's documents.
 _DOCUMENTS = _BUCKETS
-_SLICE_BYTES = 1 << 18
+_PAGE = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -35,56 +35,54 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        characters = Characters(texts, fold_case=True)
         choices, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            lettered = np.array([any(map(str.isalpha, text)) for text in characters.texts])
-            joint = self._log_joint(characters)[lettered]
+            lettered, joint = self._log_joint(texts)
+            joint = joint[lettered]
             choices[lettered] = joint.argmax(axis=1)
             scores[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED])
         return struct_of(lang_pred=names.take(choices), score=scores)
 
-    def _log_joint(self, characters: Characters) -> np.ndarray:
-        """The sparse matrix of n-gram counts times the log probabilities, plus the priors."""
-        row_keys = np.arange(len(characters.bounds)) << _BITS
+    def _log_joint(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Which texts have a letter, and their sparse n-gram counts times the log probabilities."""
+        row_keys = np.arange(len(texts) + 1) << _BITS
         row_keys = row_keys.astype(np.min_scalar_type(row_keys[-1]))
-        rows = row_keys[segment_numbers(characters.bounds)]
-        cells, counts = counted((_buckets(characters) | rows).ravel())
+        if long := LongText.among(texts):
+            lettered, totals = [long.has_letter()], _long_text_counts(long)
+            cells, counts = np.flatnonzero(totals), totals[totals > 0]
+        else:
+            characters = Characters(texts, fold_case=True)
+            lettered = [any(map(str.isalpha, text)) for text in characters.texts]
+            rows = row_keys[segment_numbers(characters.bounds)]
+            cells, counts = counted((_buckets(characters) | rows).ravel())
         buckets, bounds = (cells % _BUCKETS).astype(np.intp), np.searchsorted(cells, row_keys)
         terms = (row[buckets] * counts for row in self.log_probabilities)
         columns = [segment_sums(values, bounds, np.float64) for values in terms]
-        return np.column_stack(columns) + self.log_priors
+        return np.array(lettered), np.column_stack(columns) + self.log_priors
 
 
-def train_language_model(
-    docs: DataFrame, smoothing: float = 0.1, max_languages: int = 256
-) -> LanguageModel:
+def train_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel:
     """Count the 1- to 4-grams of every row that has both `text` and `lang`, in lower case.
 
-    Tasks send one count per language and bucket, so the model takes 1 MB a language whatever the
-    corpus. More than `max_languages` raise ValueError. A repeated row counts each time.
+    Tasks send one count per language and bucket, and the driver gets 1 MB of floats for each
+    language, whatever the corpus. A repeated row counts each time.
     """
     labelled = docs.select("text", F.col("lang").cast("string")).dropna()
     partial = labelled.mapInArrow(_count_grams, "lang string, bucket bigint, count bigint")
-    totals = checkpoint(partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))).frame
-    listed = totals.where(F.col("bucket") == _DOCUMENTS).orderBy("lang").take(max_languages + 1)
-    if len(listed) > max_languages:
-        raise ValueError(f"lang has more than max_languages = {max_languages} values")
-
-    languages = tuple(row.lang for row in listed)
-    counts = np.full((len(languages), _BUCKETS), smoothing, np.float32)
-    if languages:
-        number = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
-        cells = totals.where(F.col("bucket") != _DOCUMENTS).select(number, "bucket", "count")
-        rows, buckets, found = (column.to_numpy() for column in cells.toArrow().columns)
-        counts[rows, buckets] += found
-    documents = np.array([row["count"] for row in listed], float)
-    return LanguageModel(
-        languages,
-        np.log(documents / documents.sum()),
-        np.log(counts / counts.sum(axis=1, keepdims=True)),
-    )
+    totals = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
+    pages = totals.withColumn("page", F.expr(f"bucket DIV {_PAGE}")).groupBy("lang", "page")
+    pages = pages.applyInArrow(_dense_page, "lang string, page bigint, counts binary").toArrow()
+
+    languages = sorted(pages["lang"].unique().to_pylist())
+    rows = pc.index_in(pages["lang"], pa.array(languages, pa.string())).to_numpy()
+    counts = np.zeros((len(languages), _BUCKETS + _PAGE), np.float32)
+    for row, page, values in zip(rows, pages["page"].to_numpy(), pages["counts"]):
+        counts[row, page * _PAGE : (page + 1) * _PAGE] = np.frombuffer(values.as_buffer(), "<f4")
+    documents, logs = counts[:, _DOCUMENTS].astype(float), counts[:, :_BUCKETS] + smoothing
+    logs /= logs.sum(axis=1, keepdims=True)
+    np.log(logs, out=logs)
+    return LanguageModel(tuple(languages), np.log(documents / documents.sum()), logs)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -92,13 +90,14 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text, a text without a letter, and any text under a model that saw no rows get `und`
     and 0. A tie goes to the language that sorts first. An empty table gives an empty table.
+    A long text is counted in chunks, and takes about 20 MB beyond its own size.
     """
     shared = share_model(docs.sparkSession, model)
     prediction = sliced_udf(
         lambda texts: shared.value.predict(texts),
         "lang_pred string, score double",
         F.col("text"),
-        size=_SLICE_BYTES,
+        size=CHUNK_BYTES,
     )
     return with_fields(docs, prediction)
 
@@ -107,15 +106,28 @@ def _buckets(characters: Characters) -> np.ndarray:
     return np.stack([characters.gram_buckets(size, _BITS) for size in _GRAM_SIZES])
 
 
+def _long_text_counts(text: LongText) -> np.ndarray:
+    return text.gram_counts(_GRAM_SIZES, _BITS, fold_case=True).sum(axis=0)
+
+
+def _dense_page(totals: pa.Table) -> pa.Table:
+    counts = np.zeros(_PAGE, "<f4")
+    counts[totals["bucket"].to_numpy() % _PAGE] = totals["count"].to_numpy()
+    return totals.select(["lang", "page"])[:1].append_column("counts", [[counts.tobytes()]])
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             counts = np.zeros(_BUCKETS + 1, np.int64)
             counts[_DOCUMENTS] = len(texts)
-            for part in slices(texts, _SLICE_BYTES):
-                buckets = _buckets(Characters(texts[part], fold_case=True))
-                counts += np.bincount(buckets.ravel(), minlength=len(counts))
+            for part in slices(texts, CHUNK_BYTES):
+                if long := LongText.among(texts[part]):
+                    counts[:_BUCKETS] += _long_text_counts(long)
+                else:
+                    buckets = _buckets(Characters(texts[part], fold_case=True))
+                    counts += np.bincount(buckets.ravel(), minlength=len(counts))
             seen = np.flatnonzero(counts)
             names = pa.repeat(language, len(seen))
             yield pa.record_batch({"lang": names, "bucket": seen, "count": counts[seen]})

@@ -89,8 +89,8 @@ def folds_of(words: Words) -> np.ndarray:
     return (mix(lowest) % np.uint64(FOLDS)).astype(np.int64)
 
 
-def learn_lexicons(sample: Measured, max_terms: int) -> tuple[Lexicon, list[Lexicon]]:
-    """The `max_terms` terms that best mark the toxic texts of a labelled sample.
+def learn_lexicons(sample: Measured) -> tuple[Lexicon, list[Lexicon]]:
+    """All terms that mark the toxic texts of a labelled sample.
 
     Also gives, for each fold, the lexicon that the other folds support. Features from that one
     show a classifier how the lexicon does on texts that it has not seen.
@@ -106,7 +106,7 @@ def learn_lexicons(sample: Measured, max_terms: int) -> tuple[Lexicon, list[Lexi
 
     weighed = counts.groupBy("term").agg(*map(weight, range(FOLDS + 1)))
     best = F.greatest(*weighed.columns[1:])
-    table = weighed.where(best > 0).orderBy(best.desc(), "term").limit(max_terms).toArrow()
+    table = weighed.where(best > 0).toArrow()
     terms, *columns = (column.to_numpy() for column in table.sort_by("term").columns)
     *by_fold, whole = (Lexicon(terms[weights > 0], weights[weights > 0]) for weights in columns)
     return whole, by_fold

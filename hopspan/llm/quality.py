@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,13 +14,16 @@ from pyspark.sql import functions as F
 
 from hopspan.llm.arrays import GOLDEN, counted, covered, segment_numbers, segment_sums, sigmoid
 from hopspan.llm.frames import share_model, sliced_udf, struct_of, with_fields
+from hopspan.llm.long_text import CHUNK_BYTES, LongText
 from hopspan.llm.text import Characters, Words, as_binary, is_space, slices
 from hopspan.llm.training import PlattScale, labelled_sample
 from hopspan.plans.checkpoints import checkpoint
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 5
-_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+_MEASURES = ", ".join(f"{name} long" for name in MEASURES)
 
 # Words, word pairs, characters and character triples each have their own range of buckets.
 _WORD_GRAMS, _CHARACTER_GRAMS = (1, 2), (1, 3)
@@ -30,7 +34,6 @@ _CALIBRATION_SHARE = 5
 _ROWS_PER_FIT = 2500
 _FIT_STEPS = 8000
 _CERTAIN_MARGIN = 40.0
-_SLICE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,7 @@ class QualityModel:
     intercept: float
     scale: PlattScale = PlattScale()
 
-    def margins(self, texts: pa.Array, words: Words) -> np.ndarray:
+    def margins(self, texts: pa.Array, words: Words | LongText) -> np.ndarray:
         features, values, bounds = _hashed_grams(texts, words)
         return self.intercept + segment_sums(self.weights[features] * values, bounds, np.float64)
 
@@ -68,9 +71,7 @@ def train_quality_model(
     model would hold a small vocabulary against good short ones. With no example of a poor text
     the model passes everything, and with only such examples, nothing.
     """
-    measures = sliced_udf(
-        lambda texts: struct_of(**_measure(texts, Words(texts))), _MEASURES, F.col("text")
-    )
+    measures = _per_text(lambda texts, words: struct_of(**_measure(texts, words)), _MEASURES)
     measured = with_fields(labelled_sample(docs, labels, "quality", max_rows).frame, measures)
     passing = measured.where(~rules.failed()).select("text", "label")
     sample = checkpoint(passing, positives="count_if(label = 1)")
@@ -87,9 +88,7 @@ def train_quality_model(
     weights = fits.sum(axis=0) / max(len(fits), 1)
     model = QualityModel(weights[:-1], weights[-1])
 
-    margin = sliced_udf(
-        lambda texts: pa.array(model.margins(texts, Words(texts))), "double", F.col("text")
-    )
+    margin = _per_text(lambda texts, words: pa.array(model.margins(texts, words)), "double")
     tried = rows.where(held_out).select(margin, "label").toArrow()
     scale = PlattScale.fit(*(column.to_numpy() for column in tried.columns))
     return QualityModel(model.weights, model.intercept, scale)
@@ -106,32 +105,49 @@ def assess_quality(
     `base_failed`, true if the text is too short or too repetitive; and `kept`.
 
     A null text is empty: its counts are 0 and it fails. Equal texts get equal results, and an
-    empty table gives an empty table.
+    empty table gives an empty table. A long text is read in chunks, and takes about 20 MB and
+    12 bytes a word beyond its own size.
     """
     shared = share_model(docs.sparkSession, model)
 
-    def assess(texts: pa.Array) -> pa.StructArray:
-        words, fitted = Words(texts), shared.value
-        quality = fitted.scale(fitted.margins(texts, words))
+    def assess(texts: pa.Array, words: Words | LongText) -> pa.StructArray:
+        quality = shared.value.scale(shared.value.margins(texts, words))
         return struct_of(**_measure(texts, words), quality=quality)
 
-    fields = f"{_MEASURES}, quality double"
-    measured = with_fields(docs, sliced_udf(assess, fields, F.col("text"), size=_SLICE_BYTES))
+    measured = with_fields(docs, _per_text(assess, f"{_MEASURES}, quality double"))
     ruled = measured.withColumn("base_failed", rules.failed())
     likely = F.col("quality") >= rules.min_probability
     return ruled.withColumn("kept", ~F.col("base_failed") & likely)
 
 
-def _measure(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
-    starts_character = (words.data & 0xC0 != 0x80) & ~is_space(words.data)
-    is_symbol = np.logical_or.reduce([words.data == symbol for symbol in _SYMBOLS])
-    return {
-        "n_words": words.counts,
-        "word_chars": segment_sums(starts_character, words.byte_bounds),
-        "n_symbols": segment_sums(is_symbol, words.byte_bounds),
-        "n_dup_lines": np.fromiter(map(_duplicate_lines, as_binary(texts).to_pylist()), np.int64),
-        "n_repeat_words": segment_sums(_in_repeated_window(words), words.bounds),
-    }
+def _per_text(kernel: Callable[..., pa.Array], result_type: str) -> Column:
+    def apply(texts: pa.Array) -> pa.Array:
+        return kernel(texts, _read(texts))
+
+    return sliced_udf(apply, result_type, F.col("text"), size=CHUNK_BYTES)
+
+
+def _read(texts: pa.Array) -> Words | LongText:
+    return LongText.among(texts) or Words(texts)
+
+
+def _measure(texts: pa.Array, words: Words | LongText) -> dict[str, np.ndarray]:
+    if isinstance(words, LongText):
+        sizes = sum(_character_counts(data, np.array([0, len(data)])) for data in words.chunks())
+        counts, lines = [words.word_count], [words.duplicate_lines()]
+        repeats = [words.words_in_repeats(_REPEAT_WINDOW)]
+    else:
+        sizes, counts = _character_counts(words.data, words.byte_bounds), words.counts
+        lines = np.fromiter(map(_duplicate_lines, as_binary(texts).to_pylist()), np.int64)
+        repeats = segment_sums(_in_repeated_window(words), words.bounds)
+    return dict(zip(MEASURES, [counts, *sizes, lines, repeats]))
+
+
+def _character_counts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row for the characters in the words of each text, and one for its symbols."""
+    starts_character = (data & 0xC0 != 0x80) & ~is_space(data)
+    is_symbol = np.logical_or.reduce([data == symbol for symbol in _SYMBOLS])
+    return np.stack([segment_sums(flags, bounds) for flags in (starts_character, is_symbol)])
 
 
 def _duplicate_lines(text: bytes) -> int:
@@ -149,12 +165,19 @@ def _in_repeated_window(words: Words) -> np.ndarray:
     return covered(len(words), repeated, repeated + _REPEAT_WINDOW)
 
 
-def _hashed_grams(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hashed_grams(texts: pa.Array, words: Words | LongText) -> tuple[np.ndarray, ...]:
     """Sparse rows as (features, values, bounds).
 
     A value is the square root of a bucket's share of its kind of n-gram, so that each kind has
     length 1 however long the text is.
     """
+    if isinstance(words, LongText):
+        counts = [words.shingle_counts(size, _BITS) for size in _WORD_GRAMS]
+        counts = np.vstack([*counts, words.gram_counts(_CHARACTER_GRAMS, _BITS)])
+        shares = (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).ravel()
+        features = np.flatnonzero(shares).astype(np.int32)
+        return features, np.sqrt(shares[features]), np.array([0, len(features)])
+
     row_keys = np.arange(len(texts) + 1) * _FEATURES
     row_keys = row_keys.astype(np.min_scalar_type(row_keys[-1]))
     kinds = []
@@ -179,8 +202,8 @@ def _fit_part(rows: pa.Table) -> pa.Table:
     """The weights, and last the intercept, by stochastic gradient descent with a falling rate."""
     rows = rows.sort_by("draw")
     texts, labels, examples = rows["text"].combine_chunks(), rows["label"].to_numpy(), []
-    for part in slices(texts):
-        features, values, bounds = _hashed_grams(texts[part], Words(texts[part]))
+    for part in slices(texts, CHUNK_BYTES):
+        features, values, bounds = _hashed_grams(texts[part], _read(texts[part]))
         examples += zip(np.split(features, bounds[1:-1]), np.split(values, bounds[1:-1]))
 
     weights = np.zeros(_FEATURES + 1)

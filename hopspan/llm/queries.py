@@ -11,7 +11,7 @@ from hopspan.llm.language import identify_language, train_language_model
 from hopspan.llm.licenses import scan_licenses, train_license_model
 from hopspan.llm.near_duplicates import Similarity, near_duplicate_groups
 from hopspan.llm.packing import pack_pieces, tokenize_pieces
-from hopspan.llm.quality import assess_quality, train_quality_model
+from hopspan.llm.quality import MEASURES, assess_quality, train_quality_model
 from hopspan.llm.sharding import assign_shards
 from hopspan.llm.substrings import remove_repeated_passages
 from hopspan.llm.token_ids import vocabulary_path
@@ -70,8 +70,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality measures of each document, and whether it is kept."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
     model = train_quality_model(docs, read_table(spark, data_dir, "labels"))
-    measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return assess_quality(docs, model).select("doc_id", *measures, "base_failed", "kept", "quality")
+    return assess_quality(docs, model).select("doc_id", *MEASURES, "base_failed", "kept", "quality")
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:

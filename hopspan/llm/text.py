@@ -29,9 +29,9 @@ _GOLDEN_32 = np.uint32(0x9E3779B1)
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch between texts into parts of about `size` bytes."""
+    """Cut a batch between texts into parts of about `size` bytes. A longer text stands alone."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
-    bounds = run_bounds(bounds_of(lengths + 1)[:-1] // size).tolist()
+    bounds = run_bounds(bounds_of(lengths + 1)[:-1] // size + np.cumsum(lengths > size)).tolist()
     return map(slice, bounds, bounds[1:])
 
 

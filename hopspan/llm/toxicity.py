@@ -56,20 +56,20 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, max_terms: int = 100_000
+    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000
 ) -> ToxicityModel:
     """Learn from at most `max_rows` documents that `labels` (doc_id, toxic) marks 0 or 1.
 
-    Spark counts the lexicon, of at most `max_terms` terms, and computes the features. The trees
-    are fitted once per fold, and calibrated on the margins of the folds they did not see. With no
-    usable label every text scores 0, and with labels of one value, that value.
+    Spark counts the lexicon and computes the features. The trees are fitted once per fold, and
+    calibrated on the margins of the folds they did not see. With no usable label every text scores
+    0, and with labels of one value, that value.
     """
     docs = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     sample = labelled_sample(docs, labels, "toxic", max_rows)
     if sample.metrics["positives"] in (0, sample.rows):
         return ToxicityModel.constant(float(sample.metrics["positives"] > 0))
 
-    lexicon, by_fold = learn_lexicons(sample, max_terms)
+    lexicon, by_fold = learn_lexicons(sample)
     described = sliced_udf(
         lambda texts: _held_out_features(texts, by_fold),
         "fold bigint, features array<double>",
@@ -93,6 +93,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
     A score equal to `threshold` predicts 1. A null text scores like an empty one, whose features
     are all 0, and equal texts score the same. An empty table gives an empty table. No shuffle.
+    A text is held whole, in up to twenty times its size.
     """
     shared = share_model(docs.sparkSession, model)
     text = F.make_valid_utf8("text")

@@ -7,11 +7,35 @@ import math
 import re
 from collections import Counter
 
+from tests.llm.corpus import words_of
+
 
 def fold_ascii(text: str | None) -> str:
     return re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
 
 
+def quality_measures(text: str | None) -> tuple:
+    words = words_of(text)
+    lines = [line for line in (text or "").split("\n") if words_of(line)]
+    windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    counts = Counter(windows)
+    repeats = len({i + k for i, run in enumerate(windows) if counts[run] > 1 for k in range(5)})
+    symbols = sum(character in "#*$%&|<>" for character in text or "")
+    failed = len(words) < 10 or 100 * repeats > 20 * len(words)
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
+
+
+def character_buckets(text: str, size: int, bits: int) -> Counter:
+    """How often each hash of `size` characters occurs in a text with a space on either side."""
+    points, buckets = [*map(ord, f" {text} "), *[0] * (size - 1)], Counter()
+    for start in range(len(text) + 2):
+        value = (points[start] + (size << 21)) * 0x9E3779B1 % 2**32
+        for point in points[start + 1 : start + size]:
+            value = ((value ^ value >> 15) + point) * 0x9E3779B1 % 2**32
+        buckets[value >> 32 - bits] += 1
+    return buckets
+
+
 def periodic_runs(words: list, min_length: int = 6, min_repeats: int = 4) -> list[tuple]:
     """(start, length, period) of every run, by start and period."""
     periods: dict[tuple[int, int], int] = {}

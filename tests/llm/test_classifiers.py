@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 from hopspan.llm import queries
 from hopspan.llm.boosting import BoostedTrees
 from hopspan.llm.language import identify_language, train_language_model
-from hopspan.llm.quality import assess_quality, train_quality_model
-from hopspan.llm.toxicity import score_toxicity, train_toxicity_model
+from hopspan.llm.quality import QualityModel, assess_quality, train_quality_model
+from hopspan.llm.text import Words
+from hopspan.llm.toxicity import ToxicityModel, dense_features, score_toxicity, train_toxicity_model
 from hopspan.llm.training import IsotonicScale, PlattScale, labelled_sample
 from hopspan.sources.datasets import read_table
+from tests.llm.brute_force import character_buckets, quality_measures
 from tests.llm.corpus import (
     DOCS,
     ODD_TEXTS,
@@ -53,12 +56,33 @@ def test_languages_are_learned_and_odd_texts_are_undetermined(spark):
     assert_clashing_columns_kept(found)
 
 
-def test_language_ties_limits_and_empty_tables(spark):
+def test_language_scores_equal_plain_naive_bayes(spark):
+    def grams(text: str) -> Counter:
+        return sum((character_buckets(text.lower(), size, 18) for size in (1, 2, 3, 4)), Counter())
+
+    rows = [("Abba cab", "aa"), ("bad cab", "aa"), ("Cébé dab", "bb")]
+    model = train_language_model(frame_of(spark, rows, "text string, lang string"), smoothing=0.5)
+    for row in identify_language(docs_of(spark, ["ab", "DÉ", "z", "dab"]), model).collect():
+        joint = {}
+        for lang, examples in Counter(lang for _, lang in rows).items():
+            seen = sum((grams(text) for text, other in rows if other == lang), Counter())
+            chances = ((seen[g] + 0.5) / (seen.total() + 2**17) for g in grams(row.text).elements())
+            joint[lang] = examples * math.prod(chances)
+        assert row.lang_pred == max(joint, key=joint.get)
+        assert row.score == pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-4)
+
+
+def test_three_hundred_languages(spark):
+    rows = [(chr(0x4E00 + number) * 9, f"l{number}") for number in range(300)]
+    model = train_language_model(frame_of(spark, rows, "text string, lang string"))
+    predicted = model.predict(pa.array([text for text, _ in rows])).field("lang_pred")
+    assert predicted.to_pylist() == [lang for _, lang in rows]
+
+
+def test_language_ties_and_empty_tables(spark):
     twins = frame_of(spark, [("same", "b"), ("same", "a")], "text string, lang string")
     [tied] = train_language_model(twins).predict(pa.array(["same"])).to_pylist()
     assert tied == {"lang_pred": "a", "score": 0.5}
-    with pytest.raises(ValueError):
-        train_language_model(twins, max_languages=1)
 
     untrained = train_language_model(twins.limit(0))
     assert {row.lang_pred for row in identify_language(twins, untrained).collect()} == {"und"}
@@ -129,21 +153,53 @@ def test_toxicity_with_too_few_labels(spark, labels, scores):
     assert score_toxicity(docs.limit(0), model).count() == 0
 
 
-def test_held_out_toxicity_of_the_sample_corpus(spark, medium_data):
-    found = queries.toxicity_scores(spark, medium_data).where("held_out")
-    judged = found.join(read_table(spark, medium_data, "labels"), "doc_id")
-    assert judged.agg(F.expr("avg(int(predicted = toxic))")).first()[0] > 0.93
-
-
-def measures(text: str | None) -> tuple:
-    words = words_of(text)
-    lines = [line for line in (text or "").split("\n") if words_of(line)]
-    windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
-    counts = Counter(windows)
-    repeats = len({i + k for i, run in enumerate(windows) if counts[run] > 1 for k in range(5)})
-    symbols = sum(character in "#*$%&|<>" for character in text or "")
-    failed = len(words) < 10 or 100 * repeats > 20 * len(words)
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
+def test_held_out_toxicity_of_the_sample_corpus(spark, large_data):
+    docs, labels = (read_table(spark, large_data, name) for name in ("documents", "labels"))
+    found = queries.toxicity_scores(spark, large_data).where("held_out")
+    judged = found.join(labels, "doc_id").join(docs, "doc_id").dropDuplicates(["text"])
+    shares = (F.expr(f"sum(predicted * toxic) / sum({name})") for name in ("toxic", "predicted"))
+    recall, precision = judged.agg(*shares).first()
+    assert recall > 0.9 and precision > 0.95
+
+
+def test_toxicity_equals_hand_counted_features_walked_down_the_trees():
+    # A made-up insult, with one disguised spelling.
+    text = "You are an 1diot, STUPID! Far from here sits a fool"
+    nothing = ToxicityModel.constant(0).lexicon
+    hits = [3, 3, 0, 0, 2, 1]
+    features = [*hits, *(count / 11 for count in hits), 1, 1, 1, 0, 0, 0, *[1 / 11] * 3]
+    features += [count / (len(text) + 1) for count in (8, 1, 2)] + [math.log(12)]
+    assert list(dense_features(pa.array([text]), nothing)[0]) == pytest.approx(features)
+
+    table = np.random.default_rng(4).random((300, len(features))) * 2 * features
+    forest = BoostedTrees.fit(table, (table[:, 0] + table[:, 4] > 4).astype(int))
+    margin = forest.base
+    for tests, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves):
+        node = 0
+        while node < len(tests):
+            node = 2 * node + 1 + (features[tests[node]] > thresholds[node])
+        margin += leaves[node - len(tests)]
+    model = ToxicityModel(nothing, (forest,), IsotonicScale(np.array([-20, 20]), np.array([0, 1])))
+    assert model.score(pa.array([text])).to_pylist() == pytest.approx([0.5 + margin / 40])
+
+
+def test_quality_scores_equal_a_plain_logistic_regression(spark):
+    def word_buckets(words: list[str], size: int) -> Counter:
+        grams = [" ".join(words[i : i + size]) for i in range(max(len(words) - size + 1, 1))]
+        return Counter(int(value) >> 49 for value in Words(pa.array(grams)).shingles(size)[0])
+
+    weights = np.random.default_rng(5).normal(size=(4, 2**15))
+    model = QualityModel(weights.ravel(), 0.3, PlattScale(0.7, -0.2))
+    texts = [prose(random.Random(6), 60), "a b a b a", *ODD_TEXTS]
+    for row in assess_quality(docs_of(spark, texts), model).collect():
+        kinds = [word_buckets(words_of(row.text), size) for size in (1, 2)]
+        kinds += [character_buckets(row.text or "", size, 15) for size in (1, 3)]
+        margin = 0.3 + sum(
+            weights[kind, bucket] * math.sqrt(count / buckets.total())
+            for kind, buckets in enumerate(kinds)
+            for bucket, count in buckets.items()
+        )
+        assert row.quality == pytest.approx(1 / (1 + math.exp(0.2 - 0.7 * margin)))
 
 
 def test_quality_measures_match_brute_force(spark):
@@ -158,7 +214,8 @@ def test_quality_measures_match_brute_force(spark):
 
     found = by_id(assess_quality(docs, unlabelled))
     names = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
-    assert [tuple(row[name] for name in names) for row in found] == list(map(measures, texts))
+    measured = [tuple(row[name] for name in names) for row in found]
+    assert measured == list(map(quality_measures, texts))
     assert all(row.kept != row.base_failed for row in found)
     assert_clashing_columns_kept(found)
     assert assess_quality(docs.limit(0), unlabelled).count() == 0
