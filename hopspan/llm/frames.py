@@ -62,6 +62,11 @@ def struct_of(**fields: object) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
 
+def single_list(values: object) -> pa.ListArray:
+    """A column of one row, which holds all `values`."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add each field of `struct` as a column, replacing any of the same name."""
     [held] = spare_names(frame, "fields")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hopspan.functions.aggregates import grouped
 from hopspan.llm.arrays import bounds_of, counted, segment_numbers
-from hopspan.llm.frames import sliced_udf, unpacked, with_total_before
+from hopspan.llm.frames import single_list, sliced_udf, unpacked, with_total_before
 from hopspan.llm.max_sketch import Leaders, Postings, QueryTerms
 from hopspan.llm.text import binary_array, flat_bytes, hash_bytes, slices
 from hopspan.plans.checkpoints import Measured, checkpoint, union_all
@@ -173,19 +173,15 @@ def _segment(ids: pa.Array, lists: pa.ListArray) -> pa.RecordBatch:
     distinct = len(encoded.dictionary)
     cells, counts = counted(segment_numbers(bounds) * distinct + encoded.indices.to_numpy())
     documents, terms = np.divmod(cells, distinct)
-
-    def listed(values: np.ndarray | pa.Array) -> pa.ListArray:
-        return pa.ListArray.from_arrays([0, len(values)], values)
-
     return pa.record_batch(
         {
-            "ids": listed(ids),
-            "lengths": listed(np.diff(bounds)),
-            "sizes": listed(np.bincount(documents, minlength=len(ids))),
+            "ids": single_list(ids),
+            "lengths": single_list(np.diff(bounds)),
+            "sizes": single_list(np.bincount(documents, minlength=len(ids))),
             "terms": [terms.astype("<u4").tobytes()],
             "counts": [counts.astype("<u4").tobytes()],
-            "vocabulary": listed(encoded.dictionary),
-            "holders": listed(np.bincount(terms)),
+            "vocabulary": single_list(encoded.dictionary),
+            "holders": single_list(np.bincount(terms)),
         }
     )
 

@@ -1,12 +1,14 @@
 """Near-duplicate texts: a chosen-path join over MinHash tokens, confirmed on full shingle sets.
 
-Equal sets become one vertex. The trees propose groups of vertices, and groups that overlap form a
-cluster. The texts of a cluster then meet in a task, which compares them exactly and returns only
+Equal sets become one vertex. The trees propose small groups of vertices. Large nodes that they
+cannot split, such as pages that share boilerplate, are regrouped by an exact prefix filter. Groups
+that overlap form a cluster, whose texts meet in a task. That compares them exactly and returns only
 as many links as it takes to connect them, so no step lists the pairs of a group of copies.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -19,17 +21,22 @@ from hopspan.functions.aggregates import grouped
 from hopspan.llm.chosen_path import candidate_groups
 from hopspan.llm.components import LINKS, component_roots, star_links, with_root
 from hopspan.llm.frames import sliced_udf, spare_names
+from hopspan.llm.prefix_filter import prefix_groups
 from hopspan.llm.shingles import SKETCH, shingle_sets, similar_pairs, sketch
 from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table
 
+# Blocks shrink to this many sets where larger ones would leave tasks without work.
+_SMALLEST_BLOCK = 24
+
 
 @dataclass(frozen=True)
 class Similarity:
     """Texts are linked if their sets of `shingle_words` words have `threshold` Jaccard similarity.
 
     `recall` is the least chance that a pair right at the threshold is found; closer pairs are far
-    safer, and no link is ever false. The other fields size the work: nodes of up to `leaf_size`
-    sets stop branching, and a task compares two blocks of about so many sets and shingles.
+    safer. Every link is confirmed on the 64-bit hashes of all shingles. The other fields size the
+    work: nodes of up to `leaf_size` sets stop branching, and a task compares two blocks of up to
+    about so many sets and shingles.
     """
 
     threshold: float = 0.8
@@ -43,6 +50,10 @@ class Similarity:
         if not (0.5 <= self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("threshold must be from 0.5 to 1, and recall between 0 and 1")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of (doc_id, text).
@@ -51,7 +62,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     whole word sequence as its one shingle. A null or wordless text has none and links with
     nothing. `component_id` is the lowest id that links lead to, and `kept` says that it is the
     row's own. A null id names a component only if it has no other. Repeated rows get equal
-    results, and an empty table gives an empty table.
+    results, and an empty table gives an empty table. A text takes up to twenty times its size.
     """
     return _with_keepers(docs, similarity).selectExpr(
         "identity.doc_id",
@@ -91,9 +102,10 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = checkpoint_table(sets.withColumn("vertex", F.monotonically_increasing_id()))
 
     groups = candidate_groups(sets, similarity.threshold, similarity.recall, similarity.leaf_size)
+    groups = _without_crowds(groups, sets, texts, similarity)
     members = _comparison_groups(groups, similarity).join(sets.frame, "vertex")
-    members = checkpoint(members.select("group", "vertex", "identity", "n_shingles"))
-    roots = _confirm(members.frame, _texts_of(members, texts), similarity)
+    members = checkpoint(members.select("group", "vertex", "slack", "identity", "n_shingles"))
+    roots = _confirm(members, _texts_of(members, texts), similarity)
 
     rooted = checkpoint(with_root(sets.frame.select("vertex", "digest", "identity"), roots)).frame
     keepers = checkpoint(rooted.groupBy("root").agg(F.min("identity").alias("keeper"))).frame
@@ -103,18 +115,38 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _without_crowds(
+    groups: Measured, sets: Measured, texts: DataFrame, similarity: Similarity
+) -> Measured:
+    """(root, dense, vertex, slack): the groups, with all dense nodes put through the filter.
+
+    That settles every pair of their sets, so a leaf that holds no other set is dropped too.
+    """
+    leaves = groups.frame.where("NOT dense").withColumn("slack", F.lit(0).cast("bigint"))
+    crowd = grouped(groups.frame.where("dense"), "vertex", node="min(root)")
+    crowd = checkpoint(crowd.join(sets.frame.select("vertex", "identity"), "vertex"))
+    if not crowd.rows:
+        return Measured(leaves, groups.rows)
+    mixed = leaves.join(crowd.for_join(), "vertex", "left_anti").select("root").distinct()
+    crowded = _texts_of(crowd, texts).join(crowd.select("vertex", "node").for_join(), "vertex")
+    filtered = prefix_groups(
+        crowded, similarity.exact_threshold, similarity.shingle_words, similarity.leaf_size
+    )
+    return checkpoint(leaves.join(mixed, "root").unionByName(filtered))
+
+
 def _comparison_groups(groups: Measured, similarity: Similarity) -> DataFrame:
-    """(group, vertex): the sets to be compared with one another.
+    """(group, vertex, slack): the sets to be compared with one another.
 
-    A cluster that fits a block is one group, so that its texts move once. A larger one keeps the
-    groups of its leaves, and has one more for all its dense nodes, which hold much the same sets.
+    A small cluster is one group, so that its texts move once. A larger one keeps its small groups,
+    and has one more for all its dense ones, which hold much the same sets.
     """
     clusters = component_roots(groups.frame)
     members = with_root(groups.frame.withColumnRenamed("root", "proposed"), clusters)
     large = clusters.frame.groupBy("root").count().where(F.col("count") >= similarity.block_sets)
     members = members.join(checkpoint(large).for_join(), "root", "left")
-    group = "if(count IS NULL OR dense, root, -1 - proposed) AS group"
-    return members.selectExpr(group, "vertex").distinct()
+    members = members.withColumn("group", F.expr("if(count IS NULL OR dense, root, -1 - proposed)"))
+    return grouped(members, "group", "vertex", slack="max(slack)")
 
 
 def _texts_of(members: Measured, texts: DataFrame) -> DataFrame:
@@ -124,47 +156,71 @@ def _texts_of(members: Measured, texts: DataFrame) -> DataFrame:
     return checkpoint_table(found.dropDuplicates(["vertex"])).frame
 
 
-def _confirm(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Measured:
+def _confirm(members: Measured, texts: DataFrame, similarity: Similarity) -> Measured:
     """(vertex, root): the components that comparing all pairs within each group would give.
 
-    A group too large for a task is dealt into a ring of blocks, and each block meets the next.
-    That already connects nearly all of a group of copies. Only the strays outside its main
-    component can still have links that matter, and they then meet every block.
+    A large group is dealt into a ring of blocks. Each block meets the next, and the set with the
+    most slack, which is the likeliest original. That connects nearly all of a group of copies.
     """
-    blocks = F.expr(
-        f"ceil(least(count(1), greatest(count(1) / {similarity.block_sets},"
-        f" sum(n_shingles) / {similarity.block_shingles})))"
-    )
-    split = checkpoint(members.groupBy("group").agg(blocks.alias("blocks")).where("blocks > 2"))
-    dealt = members.join(split.for_join(), "group", "left").fillna({"blocks": 1})
-    dealt = dealt.withColumn("block", F.expr("pmod(xxhash64(vertex), blocks)"))
-    ring = "explode(array_distinct(array(block, (block + 1) % blocks))) AS cell"
-    cells = dealt.selectExpr("group", "vertex", ring)
-    roots = component_roots(_links_within(cells, texts, similarity))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = _block_count("true", members.rows / (2 * tasks), similarity)
+    split = grouped(members.frame, "group", blocks=blocks, pivot="max_by(vertex, slack)")
+    split = checkpoint(split.where("blocks > 2"))
+    dealt = members.frame.join(split.for_join(), "group", "left").fillna({"blocks": 1})
+    ring = "array_distinct(transform(array(0, 1), n -> pmod(xxhash64(vertex) DIV 2 + n, blocks)))"
+    cells = f"explode(if(vertex = pivot, sequence(0, blocks - 1), {ring})) AS cell"
+    links = _links_within(dealt.selectExpr("group", "vertex", cells), texts, similarity)
+    roots = component_roots(links)
     if not split.rows:
         return roots
 
-    rooted = with_root(dealt.where("blocks > 1"), roots)
-    mains = rooted.groupBy("group", "root").count().groupBy("group")
-    mains = checkpoint(mains.agg(F.expr("max_by(root, struct(count, root)) AS main")))
-    rooted = rooted.join(mains.for_join(), "group").withColumn("stray", F.expr("root <> main"))
-    strays = checkpoint(rooted.where("stray").groupBy("group").agg(blocks.alias("stray_blocks")))
-    if not strays.rows:
+    grid = _remaining_pairs(with_root(dealt.where("blocks > 1"), roots), tasks, similarity)
+    if grid is None:
         return roots
+    return component_roots(roots.frame.unionByName(_links_within(grid, texts, similarity)))
+
 
-    as_block = "transform(sequence(0, stray_blocks - 1), other -> other * blocks + block)"
-    own_row = "pmod(xxhash64(vertex, 1), stray_blocks) * blocks"
-    as_stray = f"if(stray, sequence({own_row}, {own_row} + blocks - 1), array())"
-    grid = rooted.join(strays.for_join(), "group").selectExpr(
-        "group", "vertex", f"explode(array_union({as_block}, {as_stray})) AS cell"
+def _remaining_pairs(rooted: DataFrame, tasks: int, similarity: Similarity) -> DataFrame | None:
+    """(group, vertex, cell): cells in which every pair that could still add a link meets.
+
+    Such a pair has a stray, outside the main component of its group, and also a set without
+    negative slack. Whichever kind is rarer in a group meets all of that group, block by block.
+    """
+    mains = grouped(rooted, "group", "root", sets="count(1)", roomy="count_if(slack >= 0)")
+    mains = grouped(
+        mains,
+        "group",
+        main="max_by(root, struct(sets, root))",
+        by_strays="sum(sets) - max(sets) <= sum(roomy)",
+        pairs="double(least(sum(sets) - max(sets), sum(roomy))) * sum(sets)",
     )
-    return component_roots(roots.frame.unionByName(_links_within(grid, texts, similarity)))
+    mains = checkpoint(mains.where("pairs > 0"), pairs="sum(pairs)")
+    if not mains.rows:
+        return None
+
+    side = math.sqrt(mains.metrics["pairs"] / tasks)
+    probes = F.expr("if(by_strays, root <> main, slack >= 0)")
+    rooted = rooted.join(mains.for_join(), "group").withColumn("probes", probes)
+    height, width = (_block_count(kind, side, similarity) for kind in ("probes", "true"))
+    shapes = checkpoint(grouped(rooted, "group", height=height, width=width))
+    column = "sequence(pmod(xxhash64(vertex), width), height * width - 1, width)"
+    start = "pmod(xxhash64(vertex, 1), height) * width"
+    row = f"if(probes, sequence({start}, {start} + width - 1), array())"
+    cells = f"explode(array_union({column}, {row})) AS cell"
+    return rooted.join(shapes.for_join(), "group").selectExpr("group", "vertex", cells)
+
+
+def _block_count(condition: str, wanted_sets: float, similarity: Similarity) -> str:
+    """SQL for how many blocks the sets of a group that meet `condition` take."""
+    sets = min(similarity.block_sets, max(_SMALLEST_BLOCK, math.ceil(wanted_sets)))
+    count, shingles = f"count_if({condition})", f"sum(if({condition}, n_shingles, 0))"
+    needed = f"greatest({count} / {sets}, {shingles} / {similarity.block_shingles})"
+    return f"ceil(least({count}, {needed}))"
 
 
 def _links_within(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect the similar sets of each (group, cell)."""
-    threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
-    size = similarity.shingle_words
+    threshold, size = similarity.exact_threshold, similarity.shingle_words
 
     def compare(cell: pa.Table) -> pa.Table:
         left, right = similar_pairs(shingle_sets(cell["text"].combine_chunks(), size), threshold)

@@ -6,24 +6,27 @@ import itertools
 import math
 import random
 from collections import Counter
+from fractions import Fraction
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from hopspan.llm import queries, queries_sql
+from hopspan.llm import near_duplicates, queries, queries_sql
 from hopspan.llm.chosen_path import trees_for
 from hopspan.llm.components import LINKS, component_roots
 from hopspan.llm.embeddings import similar_vector_groups
 from hopspan.llm.grid_order import SortedVectors
 from hopspan.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from hopspan.llm.prefix_filter import prefix_groups
 from hopspan.llm.recompression import window_cores
 from hopspan.llm.substrings import remove_repeated_passages
 from hopspan.llm.text import Words
 from hopspan.plans.sizing import LIMITS
 from tests.llm.corpus import (
     DOCS,
+    LETTERS,
     ODD_TEXTS,
     assert_clashing_columns_kept,
     by_id,
@@ -185,6 +188,44 @@ def test_text_groups_match_brute_force(spark, sizes):
     assert by_id(near_duplicate_groups(docs, Similarity(0.85, **sizes))) == text_groups(texts, 85)
 
 
+@pytest.mark.parametrize("own_words", [47, 20], ids=["similarity_0.5", "similarity_0.75"])
+def test_boilerplate_costs_linear_work_and_hides_no_copy(spark, monkeypatch, own_words):
+    compare, compared = near_duplicates._links_within, []
+    monkeypatch.setattr(
+        near_duplicates,
+        "_links_within",
+        lambda cells, *rest: compared.append(cells.count()) or compare(cells, *rest),
+    )
+
+    def moved_rows(count: int) -> int:
+        rng = random.Random(count)
+        boilerplate = prose(rng, 144 - own_words)
+        pages = [f"{boilerplate} {prose(rng, own_words)}" for _ in range(count)]
+        copies = [edited(rng, page.split(), 1) for page in pages[: count // 50]]
+        compared.clear()
+        with job_group(spark) as group:
+            found = by_id(near_duplicate_groups(docs_of(spark, pages + copies), Similarity(0.85)))
+        assert [row.component_id for row in found] == [*range(count), *range(len(copies))]
+        assert sum(compared) < 2 * count
+        return sum(map(sum, shuffled_records(spark, group)))
+
+    assert moved_rows(6000) <= 2.3 * moved_rows(3000)
+
+
+@pytest.mark.parametrize("percent", [50, 85])
+def test_the_prefix_filter_parts_no_similar_pair(spark, percent):
+    rng = random.Random(percent)
+    sets = [set(rng.sample(LETTERS[:11], rng.randint(1, 11))) for _ in range(150)]
+    rows = [(vertex % 3, vertex, " ".join(words)) for vertex, words in enumerate(sets)]
+    texts = frame_of(spark, rows, "node bigint, vertex bigint, text string")
+    groups = [{} for _ in sets]
+    for row in prefix_groups(texts, Fraction(percent, 100), words=1, leaf_size=8).collect():
+        groups[row.vertex][row.root, row.dense] = row.slack
+    for (a, one), (b, other) in itertools.combinations(zip(sets, groups), 2):
+        if 100 * len(a & b) >= percent * len(a | b):
+            assert any(max(one[group], other[group]) >= 0 for group in one.keys() & other.keys())
+
+
 def test_one_text_of_each_group_stays_whatever_the_ids(spark):
     rows = [(2, "a b"), (2, "a b"), (2, "c d"), (None, "A b"), (None, "e"), (None, "E")]
     rows += [(3, None), (4, "")]
