@@ -1,92 +1,277 @@
-"""The licence families that the scanner knows: their names and their standard notices."""
+"""The licence families that the scanner knows, and the wordings that it learns from."""
 
 from __future__ import annotations
 
-# The usual names and SPDX identifiers of each family.
+import itertools
+import random
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
+
+UNKNOWN = "unknown"
+
+# The conditions of Creative Commons licences, as abbreviated and as written out.
+_CONDITIONS = {
+    "nc": ["noncommercial", "non commercial"],
+    "nd": ["noderivatives", "noderivs", "no derivatives", "no derivative works"],
+    "sa": ["sharealike", "share alike"],
+}
+
+
+def _creative_commons(*conditions: str) -> list[str]:
+    written = list(itertools.product(*(_CONDITIONS[condition] for condition in conditions)))
+    openings = ["creative commons attribution", "cc attribution"]
+    openings += ["attribution"] if conditions else []
+    long = [" ".join([opening, *words]) for opening in openings for words in written]
+    return [" ".join([opening, *conditions]) for opening in ("cc by", "creative commons by")] + long
+
+
+# The words that tell each family from the others, in lower case and without "license" or a version.
 NAMES = {
-    "agpl": ["GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPLv3"],
-    "apache": ["Apache License, Version 2.0", "Apache License", "Apache-2.0"],
-    "bsd": ["BSD License", "BSD-style license", "BSD-2-Clause", "BSD-3-Clause"],
-    "cc-by": ["Creative Commons Attribution 4.0 International", "CC BY 4.0", "CC BY 3.0"],
-    "cc-by-nc": [
-        "Creative Commons Attribution-NonCommercial",
-        "CC BY-NC 4.0",
-        "CC BY-NC-SA",
-        "CC BY-NC-ND",
+    "agpl": [
+        "agpl",
+        "gnu agpl",
+        "affero gpl",
+        "affero general public",
+        "gnu affero general public",
+    ],
+    "apache": ["apache", "apache software"],
+    "artistic": ["artistic", "perl artistic"],
+    "boost": ["boost", "boost software"],
+    "bsd": ["bsd"],
+    "cc-by": _creative_commons(),
+    "cc-by-nc": _creative_commons("nc"),
+    "cc-by-nc-nd": _creative_commons("nc", "nd"),
+    "cc-by-nc-sa": _creative_commons("nc", "sa"),
+    "cc-by-nd": _creative_commons("nd"),
+    "cc-by-sa": _creative_commons("sa"),
+    "epl": ["epl", "eclipse public"],
+    "gfdl": ["gfdl", "gnu fdl", "gnu free documentation"],
+    "gpl": ["gpl", "gnu gpl", "gnu general public", "gnu public", "general public"],
+    "isc": ["isc"],
+    "lgpl": [
+        "lgpl",
+        "gnu lgpl",
+        "lesser gpl",
+        "lesser general public",
+        "gnu lesser general public",
+        "gnu library general public",
     ],
-    "cc-by-nd": ["Creative Commons Attribution-NoDerivatives", "CC BY-ND 4.0", "CC BY-ND"],
-    "cc-by-sa": ["Creative Commons Attribution-ShareAlike", "CC BY-SA 4.0", "CC BY-SA"],
-    "gpl": ["GNU General Public License", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3"],
-    "isc": ["ISC License", "ISC"],
-    "lgpl": ["GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0"],
-    "mit": ["MIT License", "Expat License", "MIT"],
-    "mpl": ["Mozilla Public License", "MPL-2.0"],
-    "public-domain": ["Creative Commons Zero", "CC0 1.0", "CC0", "Unlicense"],
+    "mit": ["mit", "expat"],
+    "mpl": ["mpl", "mozilla", "mozilla public"],
+    "public-domain": ["public domain", "cc zero", "creative commons zero", "unlicense"],
+    "zlib": ["zlib"],
 }
 
-# The usual ways to say that a work is under a named licence.
-STATEMENTS = [
-    "Licensed under {}",
-    "Licensed under the {}",
-    "Released under the {}",
-    "Available under the {}",
-    "Distributed under the terms of the {}",
-    "This work is licensed under a {}",
-    "SPDX-License-Identifier: {}",
-]
-
-# Sentences from the published licences and their standard headers.
-_GNU_HEADER = "is free software: you can redistribute it and/or modify it under the terms of the"
+# Names that also mean something else.
+EVERYDAY_NAMES = (
+    *"apache artistic boost bsd epl expat isc mit mozilla zlib".split(),
+    "apache software",
+    "general public",
+    "public domain",
+)
+
+# Sentences of published licences and of standard reservations, which name no licence.
 NOTICES = {
-    "agpl": [f"This program {_GNU_HEADER} GNU Affero General Public License"],
-    "apache": ["You may not use this file except in compliance with the License"],
+    "boost": ["Permission is hereby granted, free of charge, to any person or organization"],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are"
         " permitted provided that the following conditions are met"
     ],
-    "gpl": [f"This program {_GNU_HEADER} GNU General Public License"],
     "isc": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
         " without fee is hereby granted"
     ],
-    "lgpl": [f"This library {_GNU_HEADER} GNU Lesser General Public License"],
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         " software and associated documentation files"
     ],
-    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License"],
     "proprietary": [
         "All rights reserved",
+        "All rights are reserved",
         "Proprietary and confidential",
+        "Confidential and proprietary",
         "No part of this publication may be reproduced",
+        "May not be reproduced without written permission",
         "Unauthorized copying of this file, via any medium, is strictly prohibited",
-    ],
-    "public-domain": [
-        "Dedicated to the public domain",
-        "Released into the public domain",
-        "This is free and unencumbered software released into the public domain",
+        "Unauthorized reproduction or distribution is prohibited",
     ],
 }
 
-# Sentences that use the same words and name none of the families.
-LOOK_ALIKES = [
-    *(statement.format("Example License, Version 2.0") for statement in STATEMENTS),
-    *(statement.format("agreement") for statement in STATEMENTS),
-    "A license to drive is available to the general public",
-    "All human rights are reserved for a later chapter",
-    "Researchers at MIT released version 3.0 of the software",
-    "The Apache web server runs on GNU and BSD systems",
-    "The Commons debated creative work in the public interest",
-    "Mozilla released a public version of the program",
-]
-
-
-def templates() -> list[tuple[str, str]]:
-    """Every (family, text) by which a licence is recognised."""
-    named = [
-        (family, statement.format(name))
-        for family, names in NAMES.items()
-        for name in names
-        for statement in STATEMENTS
-    ]
-    return named + [(family, text) for family, texts in NOTICES.items() for text in texts]
+# How a name is written out. The first form is ambiguous for an everyday name.
+_FORMS = """
+    {} | {} License | {} license | {} License, Version 2.0 | {} License v3 | {} 4.0 International
+    {} 4.0 International License | {} 3.0 Unported License | {}-2.0 | {} 4.0 | {}-3.0-or-later
+    {} 2.0 license | {}-style license | 3-Clause {} License | {}-3-Clause | {} License version 3
+    {} License (§) | {} (§)
+"""
+
+# Wordings that state a licence, even by a bare name. § stands for another licence.
+_STATEMENTS = """
+    Licensed under {} | Licensed under the {} | Released under the {} | Available under {}
+    Distributed under the terms of the {} | This work is licensed under a {} | License: {}
+    SPDX-License-Identifier: {} | license = {} | Licenses: {} | License {} | Licensing: {}
+    You can redistribute it and/or modify it under the terms of the {} as published by its authors
+    This Source Code Form is subject to the terms of the {} | Use is governed by the {}
+    The sources are under the {} | It is under {} | Supplied on the conditions of the {}
+    The code is covered by the {} | Everything here falls under {} | It comes under the {}
+    Published under a {} | Provided under the conditions of the {} | Shared under {} terms
+    The library is {} licensed | {} licensed | A small {}-licensed tool | The license is {}
+    Its license is the {} | We license our work under {} | I release these files under the {}
+    Dual licensed under {} | Licensed under either {}, at your option | Licensed as {}
+    The data are made available under the {} | Offered under a permissive {} | Licensed {}
+    An open access article distributed under the {}, which permits reuse in any medium
+    You may copy and modify it according to the {} | Reuse is allowed in accordance with the {}
+    It is not under § but under the {} | Licensed under the {}, not the § | Licensed with {}
+    Formerly §, it is now under {} | Relicensed from § to {} | Open source under {}
+    It has no warranty and is released under {} | Used under {} | The terms of the {} apply
+    If not stated otherwise, content is available under {} | Usage rights: {}
+    The owner licenses this file to you under the {} | Distribuido bajo licencia {} | Lizenz: {}
+    Publié sous licence {} | Steht unter der {} Lizenz | https://example.org/licenses/{}
+"""
+
+# Sentences are also put together from these parts, each once as it is and once denied. That leaves
+# the denial as the only thing to tell the two apart by.
+_SUBJECTS = """
+    It is | This is | The code is | This work was | The files are | Our software is | It has been
+    Version 2 is | All of these pages are | The library in this folder is | The text can be
+"""
+_PREDICATES = """
+    licensed under | released under | available under | distributed under the terms of | under
+    covered by | subject to | published under | offered under | provided under | governed by
+"""
+_ARTICLES = ["", "the ", "the ", "a "]
+_DENYING = ["not", "not", "never", "no longer"]
+
+# Wordings that state a licence only if the name can mean nothing else.
+_LABELS = """
+    {} | The {} | The {} (§) | ({}) | Image by Kim Sample, {} | Picture: Kim Sample / {}
+    Figure 2 (Kim Sample, {}) | Source: Sample Archive, {}, via a mirror | Copyright 2019 Kim, {}
+    Copyright Kim Sample {} | {} Copyright (c) 2019 Kim Sample | {} 12 March 2001 | Sample 1.2 {}
+    This project uses the {} | The package ships with a {} | It carries the {} | We chose the {}
+    The {} applies to all files | See the {} for more details | We have adopted the {} for it
+    You should have received a copy of the {} along with this program | The code is {}
+    The {} covers this repository | Free software with the {}
+"""
+
+# Wordings that deny a licence or only talk about one.
+_DENIALS = """
+    This is not licensed under the {} | It isn't released under {} | Not available under a {}
+    The files are no longer distributed under the terms of the {} | It was never under the {}
+    Neither the {} nor any other applies | This is not {} licensed | We do not use the {}
+    No part of it is covered by the {} | None of the images are available under {} | Not {}
+    Nothing here is licensed under {} | It cannot be shared under the {} | The license is not {}
+    You may not redistribute it under the {} | Licensed under the §, not the {} | Unlike the {}
+    Released under § rather than the {} | We chose § instead of the {} | It comes without a {}
+    The {} does not apply | The {} does not cover these files | The {} no longer applies to it
+    {} is not the license of this work | The terms of the {} do not apply | {} was never used here
+    Formerly licensed under the {} | It was previously released under {} | It used to be under {}
+    Relicensed from {} to § | We moved away from the {} | It is not subject to the {}
+    The {} is a popular choice | The {} was written long ago | What is the {} | What does {} mean
+    The {} requires that changes are published | The {} allows commercial use | A history of the {}
+    It is compatible with the {} | Its terms are incompatible with the {} | A talk about the {}
+    They were sued for violating the {} | Critics of the {} disagree | Should I use the {}
+    The difference between the {} and others | This article explains how the {} works
+    The lecture compares the {} with others | Many developers prefer the {} | Similar to the {}
+    The panel discussed the {} at length | Can I sell software under the {}
+"""
+
+# Wordings in which a bare everyday name is no licence.
+_EVERYDAY = """
+    {} | The {} | ({}) | Kim Sample, {} | Kim studied at {} | Researchers at {} released a tool
+    Copyright 2019 {} | Copyright 2019 The {} Foundation | Published by {} Press | Source: {}
+    The {} server is running | Install {} first | It runs under {} on Linux | It is built with {}
+    {} released version 3 | {} published its report | It is available to the {} | Open to the {}
+    The {} community is large | We use {} for this | This project uses {} | A member of the {}
+    Photo: {} | They gave it a {} | The {} office issues a license to drivers | Licensed to {}
+    A technology licensed from {} | Licensed by {} | The code is on the {} website | An {} team
+    Upgrade the server to {} 2.4 today | Tested with {} 2.4 on Linux | {} 2.4 is installed
+    Under the {} director it grew | The author took some {} license with the facts
+"""
+
+# Ways to give a work to the public, and other uses of the same words.
+_DEDICATIONS = """
+    Dedicated to the {} | Released into the {} | This work is in the {} | Placed in the {} | {}
+    These images are in the {} | I hereby put this code into the {} | It is {} | Photo: Kim, {}
+    The author has donated the text to the {} | This file belongs to the {} | Marked as {}
+    We dedicate all interest in this software to the {} | Kim places these notes in the {}
+"""
+_NO_DEDICATIONS = """
+    This work is not in the {} | It was never released into the {} | It has not entered the {} yet
+    The information was already in the {} | Details leaked into the {} | What is the {}
+    Works enter the {} after many years | The facts of the case are now in the {}
+"""
+
+# Sentences that share words with the notices and state nothing.
+_LOOK_ALIKES = """
+    All human rights are reserved for a later chapter | Some rights reserved | No rights reserved
+    Not all rights reserved | All rights reserved to the states remain | They lost all rights
+    The seats are reserved | The meeting was private and confidential | It is free of charge
+    No part of this story is true | The result may be reproduced | Smoking is strictly prohibited
+    Permission is hereby granted to park | They asked for permission to use the hall
+    Keep a copy of this software | It is valid provided that the following conditions are met
+    Do not leave without written permission | You may not be admitted | Served with or without ice
+"""
+
+_OPENINGS = ["", "", "", "", "Copyright 2021 Sample Ltd ", "Note: ", "Sample tool, version 2: "]
+_ENDINGS = ["", "", "", "", "", ", see the file COPYING", " unless otherwise noted", " by Kim"]
+_ENDINGS += [", so please check", " and the manual says more", ", March 2001"]
+_NAMES_PER_WORDING = 16
+_NOTICE_VARIANTS = 12
+
+
+class Example(NamedTuple):
+    """A `text` made from a `wording`. Its family is that of its name, or else of the sentence."""
+
+    wording: str
+    text: str
+    family: str
+    by_name: bool
+
+
+def examples(
+    names: Mapping[str, Sequence[str]], notices: Mapping[str, Sequence[str]]
+) -> Iterator[Example]:
+    """The wordings filled with names drawn in a fixed way, and the notices with words left out."""
+    draw = random.Random(0)
+    turns = {family: itertools.cycle(spellings) for family, spellings in names.items()}
+    everyday = [name for name in EVERYDAY_NAMES if any(name in known for known in names.values())]
+    # An everyday name also has many examples as no licence, so its family gets a second turn.
+    order = [*names, *(family for family in names if names[family][0] in everyday)]
+    dealt = ((family, next(turns[family])) for family in itertools.cycle(order))
+    forms = _listed(_FORMS)
+
+    def framed(text: str) -> str:
+        return draw.choice(_OPENINGS) + text + draw.choice(_ENDINGS)
+
+    for wordings in (_STATEMENTS, _LABELS, _DENIALS):
+        for wording in _listed(wordings):
+            for family, name in itertools.islice(dealt, _NAMES_PER_WORDING):
+                bare = draw.random() < 0.35 and not (wordings is _LABELS and name in everyday)
+                text = framed(wording.format(name if bare else draw.choice(forms[1:]).format(name)))
+                yield Example(wording, text, UNKNOWN if wordings is _DENIALS else family, True)
+
+    for predicate, subject in 3 * list(itertools.product(*map(_listed, (_PREDICATES, _SUBJECTS)))):
+        for family, name in itertools.islice(dealt, 1):
+            rest = f"{predicate} {draw.choice(_ARTICLES)}{draw.choice(forms).format(name)}"
+            sentence = framed(f"{subject} {{}} {rest}")
+            yield Example(predicate, sentence.format(""), family, True)
+            yield Example(predicate, sentence.format(draw.choice(_DENYING)), UNKNOWN, True)
+
+    dedications = _listed(_DEDICATIONS)
+    for wording, name in itertools.product(_listed(_EVERYDAY), everyday):
+        if name != "public domain" or wording not in dedications:
+            yield Example(wording, wording.format(name), UNKNOWN, True)
+    if "public domain" in everyday:
+        for wording in 4 * (dedications + _listed(_NO_DEDICATIONS)):
+            family = "public-domain" if wording in dedications else UNKNOWN
+            yield Example(wording, framed(wording.format("public domain")), family, True)
+
+    for family, texts in {**notices, UNKNOWN: _listed(_LOOK_ALIKES)}.items():
+        for text, _ in itertools.product(texts, range(_NOTICE_VARIANTS)):
+            words = text.split()
+            kept = [word for word in words if len(words) < 8 or draw.random() > 0.08]
+            yield Example(text, framed(" ".join(kept)), family, False)
+
+
+def _listed(wordings: str) -> list[str]:
+    return [part.strip() for line in wordings.strip().splitlines() for part in line.split("|")]

@@ -1,8 +1,9 @@
 """Licence scanning: a paragraph classifier whose findings are confirmed against templates.
 
-A multinomial logistic regression over sparse words and word pairs names the family of each
-paragraph, or calls it unknown. Its chance of `unknown` is calibrated on held-out examples. A
-finding counts only if the paragraph also holds most of one template of that family.
+A multinomial logistic regression over sparse words and word pairs gives a family to each mention
+in a paragraph, or calls it unknown, as it does a denial or mere talk of a licence. Its chance of
+`unknown` is calibrated on wordings that it has not seen. A finding counts only if the closest
+template, the most specific one on a tie, is of the same family.
 
 Scanning is a single projection of SQL functions: no shuffle, and no Python on the executors.
 """
@@ -10,125 +11,136 @@ Scanning is a single projection of SQL functions: no shuffle, and no Python on t
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+import zlib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopspan.llm import license_templates
+from hopspan.llm.license_mentions import MentionFinder, let, name_grams, notice_grams
+from hopspan.llm.license_templates import EVERYDAY_NAMES, NAMES, NOTICES, UNKNOWN, examples
 from hopspan.llm.training import PlattScale
 from hopspan.plans.checkpoints import checkpoint
 
-UNKNOWN = "unknown"
-
-# A blank line, or a line feed after the end of a sentence. Wrapped lines stay together.
-_PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\n|[.!?]\r\n))"
-# Words too common to be features alone or with one another.
-_STOP_WORDS = frozenset(
-    """0 1 2 3 4 a all and any are at by can for in into is it may no not of on or that the this
-    to via with you""".split()
-)
-_VARIANTS = 10
 _CALIBRATION_SHARE = 5
-_MIN_TEMPLATE_SHARE = 0.75
+_MIN_TEMPLATE_SHARE = 0.65
+_ORDINARY_MENTIONS = 500
+# A map is searched entry by entry, so the weights are dealt into so many small ones.
+_WEIGHT_MAPS = 1024
+_RESERVED = "proprietary"
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Weights by n-gram for `families` and then for unknown, and the templates' n-grams."""
+    """Weights by n-gram for `families` and then for unknown, and each template's n-grams."""
 
+    finder: MentionFinder
     families: list[str]
     intercepts: list[float]
     weights: dict[str, list[float]]
-    templates: dict[str, list[list[str]]]
-    known: PlattScale = PlattScale()
+    templates: list[tuple[str, list[str]]]
+    known: PlattScale
 
 
 def train_license_model(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, max_texts: int = 1000
+    docs: DataFrame,
+    names: Mapping[str, Sequence[str]] = NAMES,
+    notices: Mapping[str, Sequence[str]] = NOTICES,
+    max_texts: int = 1000,
 ) -> LicenseModel:
-    """Learn the families of `templates`, pairs of (family, text); by default the built-in ones.
+    """Learn families from their `names`, as words in lower case, and their standard `notices`.
 
-    Each template is learned whole and with words left out. Examples of `unknown` are the built-in
-    look-alikes, and the paragraphs that match no template in at most `max_texts` of `docs`.
+    The names are put into built-in wordings that state, deny or discuss a licence. More examples of
+    `unknown` are everyday uses of the names in at most `max_texts` of `docs`. A first fit leaves
+    out a fifth of the wordings, each with all its examples, and is calibrated on those.
     """
-    spark = docs.sparkSession
-    templates = list(templates or license_templates.templates())
-    families = sorted({family for family, _ in templates})
-    look_alikes = [(UNKNOWN, text) for text in license_templates.LOOK_ALIKES]
-    written = _variants(spark, templates + look_alikes)
-
-    by_family: dict[str, list[list[str]]] = {family: [] for family in families}
-    for row in written.where((F.col("variant") == 0) & (F.col("family") != UNKNOWN)).collect():
-        by_family[row.family].append([g for g in row.grams if set(g.split()) - _STOP_WORDS])
-    all_templates = [grams for family in families for grams in by_family[family]]
-    vocabulary = sorted({gram for grams in all_templates for gram in grams})
-
-    examples = written.drop("variant").unionByName(
-        _ordinary_paragraphs(docs, vocabulary, all_templates, max_texts)
+    families = sorted({*names, *notices})
+    finder = MentionFinder(
+        tuple(chain(*names.values())), tuple(chain(*notices.values())), EVERYDAY_NAMES
     )
+    mentions = _written_mentions(docs, finder, names, notices)
+    mentions = mentions.unionByName(_ordinary_mentions(docs, finder, max_texts))
     label = F.array_position(F.lit([*families, UNKNOWN]), F.col("family")) - 1
-    examples = checkpoint(examples.withColumn("label", label).repartition(1)).frame
-    vectorise = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features")
+    mentions = mentions.withColumn("label", label).repartition(1).sortWithinPartitions("grams")
+    mentions = checkpoint(mentions).frame
+
+    vectoriser = CountVectorizer(inputCol="grams", outputCol="features", minDF=2).fit(mentions)
+    mentions, vocabulary = vectoriser.transform(mentions), vectoriser.vocabulary
     regression = LogisticRegression(
-        family="multinomial", regParam=1e-4, standardization=False, maxIter=40
+        family="multinomial", regParam=2e-4, standardization=False, maxIter=40
     )
-    fitted = regression.fit(vectorise.transform(examples.where("NOT held_out")))
-    weights = dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T.round(3).tolist()))
-    model = LicenseModel(families, fitted.interceptVector.toArray().tolist(), weights, by_family)
+    templates = [(family, name_grams(name)) for family in names for name in names[family]]
+    templates += [(family, notice_grams(text)) for family in notices for text in notices[family]]
 
-    logits = _logits(F.filter("grams", lambda gram: gram.isin(vocabulary)), model)
-    tried = examples.where("held_out").select(
-        _let(logits, lambda z: _known_margin(z, model)), (F.col("family") != UNKNOWN).cast("int")
-    )
-    known = PlattScale.fit(*np.array(tried.collect()).reshape(-1, 2).T)
-    return LicenseModel(families, model.intercepts, weights, by_family, known)
+    def fit(rows: DataFrame, known: PlattScale) -> LicenseModel:
+        fitted = regression.fit(rows)
+        weights = fitted.coefficientMatrix.toArray().T.round(3).tolist()
+        intercepts = fitted.interceptVector.toArray().tolist()
+        by_gram = dict(zip(vocabulary, weights))
+        return LicenseModel(finder, families, intercepts, by_gram, templates, known)
+
+    logits = _logits(F.col("grams"), fit(mentions.where("NOT held_out"), PlattScale()))
+    margin = let(logits, lambda values: _known_margin(values, len(families)))
+    tried = mentions.where("held_out").select(margin, (F.col("family") != UNKNOWN).cast("int"))
+    return fit(mentions, PlattScale.fit(*np.array(tried.collect()).reshape(-1, 2).T))
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, min_probability: float = 0.5) -> DataFrame:
     """Classify every paragraph of every text, and add what was found.
 
-    `notices` has a struct for each paragraph that is at least `min_probability` likely to name a
-    known family: its number `paragraph`, the likeliest `family`, that one's `probability`, the
-    `template_share` of its closest template, and whether that `confirmed` it. `licenses` lists
-    the confirmed families in order, and `license` is the likeliest of them, or `unknown`.
+    `notices` has a struct for each mention that is at least `min_probability` likely to state a
+    known family: the `name` as found, if any; the number of its `paragraph`; the likeliest `family`
+    and its `probability`; the `template_share` of the closest template; and whether that
+    `confirmed` it. `licenses` lists the confirmed families in order. `license` is the likeliest of
+    them, any grant coming before a mere reservation of rights, or else `unknown`.
 
     A null or empty text has no notices. A tie goes to the family that sorts first. Equal texts
-    get equal results, and an empty table gives an empty table.
+    get equal results, and an empty table gives an empty table. The words of one paragraph are held
+    at a time, in about twenty times its size.
     """
+    count = len(model.families)
+    templates = [{"family": family, "grams": grams} for family, grams in model.templates]
+    templates = _literal(templates, "array<struct<family: string, grams: array<string>>>")
 
-    def classify(paragraph: Column) -> Column:
-        return _let(_logits(paragraph["grams"], model), lambda z: finding(paragraph, z))
+    def classify(mention: Column) -> Column:
+        return let(_logits(mention["grams"], model), lambda logits: finding(mention, logits))
 
-    def finding(paragraph: Column, logits: Column) -> Column:
-        named = F.slice(logits, 1, len(model.families))
+    def finding(mention: Column, logits: Column) -> Column:
+        named = F.slice(logits, 1, count)
         best = F.array_max(named)
-        log_odds = model.known.slope * _known_margin(logits, model) + model.known.shift
+        log_odds = model.known.slope * _known_margin(logits, count) + model.known.shift
         known = 1 / (1 + F.exp(-log_odds))
         family = F.get(F.lit(model.families), F.array_position(named, best).cast("int") - 1)
         return (
-            paragraph.withField("known", known)
+            mention.withField("known", known)
             .withField("family", family)
             .withField("probability", known * F.exp(best - _log_sum_exp(named)))
         )
 
     def confirm(found: Column) -> Column:
-        templates = _literal(model.templates, "map<string, array<array<string>>>")[found["family"]]
-        return _let(
-            _template_share(found["grams"], templates),
-            lambda share: found.dropFields("grams", "known")
-            .withField("template_share", share)
-            .withField("confirmed", share >= _MIN_TEMPLATE_SHARE),
+        def compared(template: Column) -> Column:
+            size = F.size(template["grams"])
+            share = F.try_divide(F.size(F.array_intersect(template["grams"], found["grams"])), size)
+            agrees = template["family"] == found["family"]
+            return F.struct(share.alias("share"), size.alias("size"), agrees.alias("agrees"))
+
+        return let(
+            F.array_max(F.transform(templates, compared)),
+            lambda closest: found.dropFields("grams", "known")
+            .withField("template_share", closest["share"])
+            .withField("confirmed", closest["agrees"] & (closest["share"] >= _MIN_TEMPLATE_SHARE)),
         )
 
-    findings = F.transform(_paragraphs(F.col("text"), list(model.weights)), classify)
+    findings = F.transform(model.finder.mentions(F.col("text")), classify)
     likely = F.filter(findings, lambda found: found["known"] >= min_probability)
     confirmed = "filter(notices, notice -> notice.confirmed)"
-    likeliest = f"array_min(transform({confirmed}, n -> struct(-n.probability, n.family))).family"
+    order = f"struct(n.family = '{_RESERVED}', -n.probability, n.family)"
+    likeliest = f"array_min(transform({confirmed}, n -> {order})).family"
     return docs.withColumn("notices", F.transform(likely, confirm)).withColumns(
         {
             "licenses": F.expr(f"array_sort(array_distinct({confirmed}.family))"),
@@ -137,95 +149,60 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_probability: float =
     )
 
 
-def _paragraphs(text: Column, vocabulary: list[str]) -> Column:
-    """(paragraph, grams) for the paragraphs with any feature; the others can only be unknown."""
-    cues = sorted({word for gram in vocabulary for word in gram.split()} - _STOP_WORDS)
-    paragraphs = F.transform(
-        F.split(F.coalesce(text, F.lit("")), _PARAGRAPH_BREAK),
-        lambda part, number: F.struct(number.alias("paragraph"), _words(part).alias("grams")),
-    )
-    # Every feature has a cue word, so word pairs are only built where they could be features.
-    cued = F.filter(paragraphs, lambda part: F.exists(part["grams"], lambda w: w.isin(cues)))
-    return F.transform(
-        cued,
-        lambda part: part.withField(
-            "grams", F.filter(_grams(part["grams"]), lambda gram: gram.isin(vocabulary))
-        ),
-    )
-
-
-def _words(text: Column) -> Column:
-    spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.array_remove(F.split(spelled, r"[^\p{L}\p{N}]+"), "")
-
-
-def _grams(words: Column) -> Column:
-    pairs = F.transform(words, lambda word, i: F.concat_ws(" ", word, F.get(words, i + 1)))
-    return F.array_union(words, pairs)
-
-
 def _logits(grams: Column, model: LicenseModel) -> Column:
-    weights = _literal(model.weights, "map<string, array<double>>")
+    maps: list[dict] = [{} for _ in range(_WEIGHT_MAPS)]
+    for gram, row in model.weights.items():
+        maps[zlib.crc32(gram.encode()) % _WEIGHT_MAPS][gram] = row
+    weights = _literal(maps, "array<map<string, array<double>>>")
+    rows = F.transform(grams, lambda g: F.get(weights, (F.crc32(g) % len(maps)).cast("int"))[g])
     return F.aggregate(
-        grams,
+        F.array_compact(rows),
         _literal(model.intercepts, "array<double>"),
-        lambda sums, gram: F.zip_with(sums, weights[gram], lambda sum, weight: sum + weight),
+        lambda sums, row: F.zip_with(sums, row, lambda sum, weight: sum + weight),
     )
 
 
-def _known_margin(logits: Column, model: LicenseModel) -> Column:
+def _known_margin(logits: Column, families: int) -> Column:
     """The log odds of any known family against unknown."""
-    return _log_sum_exp(F.slice(logits, 1, len(model.families))) - logits[len(model.families)]
+    return _log_sum_exp(F.slice(logits, 1, families)) - logits[families]
 
 
 def _log_sum_exp(values: Column) -> Column:
     def around(top: Column) -> Column:
         return top + F.log(F.aggregate(values, F.lit(0.0), lambda sum, x: sum + F.exp(x - top)))
 
-    return _let(F.array_max(values), around)
-
-
-def _template_share(grams: Column, templates: Column) -> Column:
-    """The largest share of one template's n-grams that is among `grams`."""
-    shares = F.transform(
-        templates, lambda one: F.try_divide(F.size(F.array_intersect(one, grams)), F.size(one))
-    )
-    return F.array_max(shares)
-
-
-def _variants(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFrame:
-    """(family, variant, held_out, grams): each text whole, and with a tenth of its words gone."""
-    rows = [{"family": family, "text": text} for family, text in texts]
-    listed = F.inline(_literal(rows, "array<struct<family: string, text: string>>"))
-    variant, text = F.col("variant"), F.col("text")
-    kept = F.filter(
-        _words(text), lambda _, i: (variant == 0) | (F.xxhash64(text, variant, i) % 10 != 0)
-    )
-    variants = spark.range(_VARIANTS, numPartitions=1).select(F.col("id").alias("variant"), listed)
-    held_out = (variant % _CALIBRATION_SHARE == 1).alias("held_out")
-    return variants.select("family", "variant", held_out, _let(kept, _grams).alias("grams"))
+    return let(F.array_max(values), around)
 
 
-def _ordinary_paragraphs(
-    docs: DataFrame, vocabulary: list[str], templates: list[list[str]], max_texts: int
+def _written_mentions(
+    docs: DataFrame, finder: MentionFinder, names: Mapping, notices: Mapping
 ) -> DataFrame:
-    """(family, held_out, grams) for sampled paragraphs that resemble no template."""
+    """(family, held_out, grams) for the mentions in the built-in examples."""
+    rows = [example._asdict() for example in examples(names, notices)]
+    fields = "wording: string, text: string, family: string, by_name: boolean"
+    one = docs.sparkSession.range(1, numPartitions=1)
+    written = one.select(F.inline(_literal(rows, f"array<struct<{fields}>>")))
+    written = written.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    mentions = written.select("*", F.inline(finder.mentions(F.col("text"))))
+    # A standard notice is the only one of its kind, so it cannot be learned from the others.
+    spared = f"(by_name OR family = '{UNKNOWN}') AND xxhash64(wording) % {_CALIBRATION_SHARE} = 0"
+    family = f"if(by_name = (name IS NOT NULL), family, '{UNKNOWN}') AS family"
+    nothing = one.selectExpr(f"'{UNKNOWN}'", "false", "array()")
+    return mentions.selectExpr(family, f"{spared} AS held_out", "grams").union(nothing)
+
+
+def _ordinary_mentions(docs: DataFrame, finder: MentionFinder, max_texts: int) -> DataFrame:
+    """(family, held_out, grams) for everyday names in sampled texts that never speak of rights."""
     draw = F.xxhash64("text")
     sample = docs.select("text").where(draw % (docs.count() // max_texts + 1) == 0).distinct()
-    sample = sample.orderBy(draw).limit(max_texts)
-    paragraphs = sample.select("text", F.inline(_paragraphs(F.col("text"), vocabulary)))
-    share = _template_share(F.col("grams"), _literal(templates, "array<array<string>>"))
-    held_out = F.xxhash64("text", "paragraph") % _CALIBRATION_SHARE == 0
-    return paragraphs.where(share < 0.5).select(
-        F.lit(UNKNOWN).alias("family"), held_out.alias("held_out"), "grams"
-    )
+    sample = sample.where(~F.col("text").rlike("(?i)licen[cs]|copyright|public domain"))
+    found = sample.orderBy(draw).limit(max_texts).select(F.inline(finder.mentions(F.col("text"))))
+    found = found.where(F.col("name").isin(*EVERYDAY_NAMES))
+    found = found.orderBy(F.xxhash64("grams")).limit(_ORDINARY_MENTIONS)
+    held_out = f"xxhash64(grams) % {_CALIBRATION_SHARE} = 0 AS held_out"
+    return found.selectExpr(f"'{UNKNOWN}' AS family", held_out, "grams")
 
 
 def _literal(value: object, data_type: str) -> Column:
     """A nested constant, in one call to the JVM however large it is."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, computing the value once however often it is used."""
-    return F.transform(F.array(value), use)[0]

@@ -39,7 +39,10 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write a Parquet folder per shard to the new `path`, each file a run of slots in order."""
+    """Write a Parquet folder per shard to the new `path`, each file a run of slots in order.
+
+    An empty shard gets no folder, so an empty table leaves none.
+    """
     run = F.expr(f"slot DIV {rows_per_file}")
     laid_out = sharded.repartition("shard", run).sortWithinPartitions("shard", "slot")
     laid_out.write.option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy="shard")

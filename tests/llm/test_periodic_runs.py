@@ -69,15 +69,15 @@ def test_runs_and_collapsed_texts_match_brute_force(spark):
         runs = periodic_runs(words)
         assert [tuple(run) for run in row.runs] == runs
         assert words_of(row.collapsed_text) == kept_words(words, runs)
-        assert (row.n_words, row.n_dropped) == (len(words), len(words) - len(kept_words(words, runs)))
+        assert row.n_words == len(words) == row.n_dropped + len(kept_words(words, runs))
         assert runs or row.collapsed_text == row.text
     assert_clashing_columns_kept(found)
 
 
 def test_collapsing_keeps_the_layout_and_ties_go_to_the_first_run(spark):
     docs = docs_of(spark, ["Title\n\nx y x y x y x y\n  z w z w z w z w.\n", "a b " * 4 + "c " * 4])
-    found = collapse_periodic_runs(docs, min_words=4).withColumn("top", most_repeated(F.col("runs")))
-    first, second = by_id(found)
+    found = collapse_periodic_runs(docs, min_words=4)
+    first, second = by_id(found.withColumn("top", most_repeated(F.col("runs"))))
     assert first.collapsed_text == "Title\n\nx y\n  z w z w z w z w.\n"
     assert len(second.runs) == 2 and tuple(second.top) == (0, 8, 2)
 

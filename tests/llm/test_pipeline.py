@@ -70,6 +70,11 @@ def test_every_stage_takes_odd_rows(spark, tmp_path):
     assert counts == [2, len(rows), len(rows) - 1, len(rows), len(rows)]
 
 
+def test_cutting_passages_needs_no_length_column(spark):
+    docs = spark.range(1).selectExpr("id AS doc_id", "'a few words' AS text")
+    assert corpus_pipeline.cut_repeated_passages(spark, docs, "").collect() == docs.collect()
+
+
 def test_the_stages_run_one_after_another(spark, tmp_path):
     text = " ".join(map(str, range(40)))
     data = write_dataset(spark, tmp_path, [(1, "too short"), (2, text), (3, text)], [])
