@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopspan.llm.frames import unpacked
 from hopspan.llm.near_duplicates import drop_near_duplicates
 from hopspan.llm.packing import pack_pieces, tokenize_pieces
 from hopspan.llm.quality import assess_quality, train_quality_model
@@ -40,11 +41,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeats of 35 words or more and update `n_chars`. A text cut to nothing is dropped."""
+    """Cut repeats of 35 words or more and update any `n_chars`. A text cut to nothing goes."""
     cut = remove_repeated_passages(_beside_text(docs)).where("n_removed = 0 OR n_removed < n_words")
-    length = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", F.col("kept_text")).withField("n_chars", length)
-    return cut.select(row.alias("row")).select("row.*")
+    updates = {"text": F.col("kept_text")}
+    if "n_chars" in docs.columns:
+        updates["n_chars"] = F.expr("if(n_removed > 0, length(kept_text), row.n_chars)")
+    return unpacked(cut, **updates)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
