@@ -1,183 +1,60 @@
-"""Exact distances for a large batch of pairs, each searched from both of its ends."""
+"""Exact distances for a large batch of pairs."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopspan.functions.aggregates import grouped
 from hopspan.functions.bits import MASK_WIDTH
-from hopspan.operators.degrees import link_degrees, two_way_degrees
+from hopspan.operators.balls import hub_degree, meet_in_the_middle
+from hopspan.operators.degrees import two_way_degrees
 from hopspan.operators.distance_index import DistanceIndex
 from hopspan.operators.graph import Graph
 from hopspan.operators.pairs import answer, distinct_pairs
-from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table, union_all
-from hopspan.plans.joins import balanced_join
+from hopspan.plans.checkpoints import Measured, checkpoint
 from hopspan.plans.scratch import scratch_scope
-from hopspan.plans.sessions import with_fixed_partitions
-from hopspan.plans.sizing import LIMITS, partitions_for
 from hopspan.schemas import MAX_DEPTH, require_integer
 
 # As many hubs as fit in one lane when each is searched in both directions.
 _HUBS_PER_LANE = MASK_WIDTH // 2
-# A ball with so few edges to follow grows even if the other ball of its pair has fewer.
-_CHEAP_STEP = 16
-_BALL = ["origin", "outward"]
-_FIGURES = ("radius", "rows", "cost")
 
 
+@scratch_scope()
 def pair_distances(edges: DataFrame, requests: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """(request_id, distance): the exact number of hops, or null if over `max_depth` or no path.
 
     A shortest path either passes through a hub or avoids them all. One search from the hubs
-    measures the first kind for all pairs. Each pair then looks only for something shorter, from
-    both of its ends, in the graph without hubs, so no hub's edges are ever copied per pair.
+    measures the first kind for all pairs, and also bounds every distance from below. Only a pair
+    whose bounds differ looks for something shorter, from both of its ends, in the graph without
+    hubs, so no hub's edges are ever copied per pair.
     """
     require_integer("max_depth", max_depth, 0)
-    with scratch_scope():
-        graph, pairs = Graph.two_way(edges), distinct_pairs(requests)
-        hubs = choose_hubs(graph, pairs.rows)
-        bounds = DistanceIndex.build(graph, hubs.frame, max_depth).upper_bounds(pairs)
-        bounded = checkpoint(pairs.frame.join(bounds, ["src", "dst"], "left"))
-        budgets = bounded.select("src", "dst", f"least(upper_bound - 1, {max_depth}) AS budget")
-        shorter = _meet_in_the_middle(graph.without(hubs), budgets.where("budget > 0"))
-        ways = shorter.union(bounded.frame.select("src", "dst", "upper_bound"))
-        distances = grouped(ways.where(f"hops <= {max_depth}"), "src", "dst", hops="min(hops)")
-        return answer(requests, distances).selectExpr(
-            "request_id", "if(src = dst, 0L, hops) AS distance"
-        )
-
-
-def choose_hubs(two_way: Graph, pair_count: int) -> Measured:
-    """The `id` of each vertex that is cheaper to search from than to meet; at least a full lane.
-
-    Balls reach a vertex in proportion to its degree and then follow all its edges, so its cost
-    grows with the number of pairs and the square of its degree. A search costs the same for all.
-    """
-    degrees = link_degrees(two_way).frame
-    limit = max(_CHEAP_STEP, two_way.size / (_CHEAP_STEP * math.sqrt(pair_count + 1)))
-    busiest = degrees.orderBy(F.desc("degree"), "id").limit(_HUBS_PER_LANE)
-    return checkpoint(busiest.union(degrees.where(f"degree > {limit}D")).select("id").distinct())
-
-
-def _meet_in_the_middle(two_way: Graph, pairs: Measured) -> DataFrame:
-    """(src, dst, hops) for at least the pairs that are at most their `budget` apart.
-
-    There is one ball around each distinct end and direction, which all its pairs share. On each
-    round a pair asks for the ball whose frontier has fewer edges to follow to grow by a level.
-    """
-    balls, met = _Balls(two_way, pairs), []
-    unknown = [f"0L AS {end}_{name}" for end in ("src", "dst") for name in _FIGURES]
-    pairs = pairs.select("*", *unknown)
-    is_open = "hops IS NULL AND least(src_cost, dst_cost) > 0 AND src_radius + dst_radius < budget"
-    while True:
-        status = balls.meetings(balls.describe(pairs), open=f"count_if({is_open})")
-        met.append(status.frame.where("hops IS NOT NULL").select("src", "dst", "hops"))
-        if not status.metrics["open"]:
-            return union_all(met)
-
-        pairs = status.where(is_open, status.metrics["open"]).select("* EXCEPT (hops)")
-        ends = pairs.frame.selectExpr(
-            "stack(2, src, true, src_radius, src_cost, dst_cost,"
-            " dst, false, dst_radius, dst_cost, src_cost) AS (origin, outward, radius, cost, other)"
-        )
-        chosen = ends.where(f"cost <= greatest(other, {_CHEAP_STEP})").drop("other").distinct()
-        balls.grow(checkpoint(_sized(chosen, pairs.rows), work="sum(cost)"), pairs)
-
-
-class _Balls:
-    """Balls as levels of (origin, outward, radius, id, fan_out).
-
-    A round writes only its new level. The older ones are written again, without the balls that no
-    pair needs any more, when most pairs have finished or the levels are small anyway.
-    """
-
-    def __init__(self, two_way: Graph, pairs: Measured):
-        degrees = two_way_degrees(two_way)
-        fans = degrees.frame.selectExpr(
-            "id", "stack(2, true, out_degree, false, in_degree) AS (outward, fan_out)"
-        )
-        fans = Measured(fans, 2 * degrees.rows)
-        directions = "stack(2, along, true, against, false) AS (is_step, outward)"
-        steps = two_way.edges.selectExpr("src AS tail", "dst AS id", directions)
-        steps = balanced_join(steps.where("is_step").drop("is_step"), fans, ["id", "outward"])
-        self._steps = checkpoint_table(steps).frame
-
-        ends = pairs.frame.selectExpr("stack(2, src, true, dst, false) AS (id, outward)").distinct()
-        centres = balanced_join(ends, fans, ["id", "outward"])
-        centres = centres.selectExpr("id AS origin", "outward", "0L AS radius", "id", "fan_out")
-        self._levels = [checkpoint_table(centres)]
-        self._newest, self._grown = self._levels[0].frame, self._levels[0].select(*_BALL, "radius")
-        self._pairs_served = pairs.rows
-
-    def grow(self, chosen: Measured, pairs: Measured) -> None:
-        """Add a level to each of the `chosen` (origin, outward, radius) of the open `pairs`."""
-        work = chosen.metrics["work"]
-        inside = balanced_join(self._all(), chosen.select(*_BALL, "radius AS rim"), _BALL)
-        frontier = inside.where("radius = rim AND fan_out > 0")
-        frontier = Measured(frontier.selectExpr(*_BALL, "rim", "id AS tail"), work)
-        arrivals = balanced_join(self._steps, frontier, ["tail", "outward"])
-        arrivals = arrivals.selectExpr(*_BALL, "rim", "rim + 1 AS radius", "id", "fan_out")
-        reached = grouped(
-            arrivals.unionByName(inside), *_BALL, "rim", "id", "fan_out", radius="min(radius)"
-        )
-        self._store(reached.where("radius > rim").drop("rim"), 2 * work, pairs)
-        self._grown = chosen.select(*_BALL, "radius + 1 AS radius")
-
-    def describe(self, pairs: Measured) -> Measured:
-        """Update the radius, frontier rows and next cost of the balls that have just grown."""
-        rims = self._newest.unionByName(self._grown.frame, allowMissingColumns=True)
-        rims = grouped(rims, *_BALL, "radius", rows="count(id)", cost="coalesce(sum(fan_out), 0)")
-        described = pairs.frame
-        for end, outward in (("src", "outward"), ("dst", "NOT outward")):
-            figures = Measured(rims, self._grown.rows).where(outward)
-            described = balanced_join(
-                described, figures.select(f"origin AS {end}", *_FIGURES), [end], "left"
-            )
-            newest = {f"{end}_{name}": F.coalesce(name, f"{end}_{name}") for name in _FIGURES}
-            described = described.withColumns(newest).drop(*_FIGURES)
-        return checkpoint(
-            _sized(described, pairs.rows), probes="coalesce(sum(least(src_rows, dst_rows)), 0)"
-        )
-
-    def meetings(self, pairs: Measured, **metrics: str) -> Measured:
-        """Add `hops` for the pairs whose balls now touch, looking from the smaller frontier."""
-        probing = pairs.select(
-            "src",
-            "dst",
-            "src_rows <= dst_rows AS outward",
-            "if(src_rows <= dst_rows, src, dst) AS origin",
-            "if(src_rows <= dst_rows, src_radius, dst_radius) AS radius",
-        )
-        other_ball = "if(outward, dst, src) AS origin", "NOT outward AS outward"
-        probes = balanced_join(self._all(), probing, [*_BALL, "radius"])
-        probes = probes.selectExpr("src", "dst", "id", "radius AS near", *other_ball)
-        hits = balanced_join(self._all(), Measured(probes, pairs.metrics["probes"]), [*_BALL, "id"])
-        met = grouped(hits, "src", "dst", hops="min(near + radius)")
-        status = pairs.frame.join(met, ["src", "dst"], "left")
-        return checkpoint_table(_sized(status, pairs.rows + pairs.metrics["probes"]), **metrics)
-
-    def _store(self, level: DataFrame, work: int, pairs: Measured) -> None:
-        rows, replaced = level.withColumn("is_new", F.lit(True)), []
-        stored = sum(part.rows for part in self._levels)
-        if 4 * pairs.rows < self._pairs_served or stored <= LIMITS.min_task_rows:
-            ends = pairs.frame.selectExpr("stack(2, src, true, dst, false) AS (origin, outward)")
-            needed = balanced_join(self._all(), Measured(ends, 2 * pairs.rows), _BALL, "left_semi")
-            rows = rows.unionByName(needed.withColumn("is_new", F.lit(False)))
-            rows = rows.coalesce(partitions_for(rows.sparkSession, stored + work))
-            replaced, self._levels, self._pairs_served = self._levels, [], pairs.rows
-        table = checkpoint_table(_sized(rows, work))
-        self._levels.append(replace(table, frame=table.frame.drop("is_new")))
-        self._newest = table.frame.where("is_new")
-        for part in replaced:
-            part.release()
-
-    def _all(self) -> DataFrame:
-        return union_all(level.frame for level in self._levels)
-
-
-def _sized(frame: DataFrame, rows: int) -> DataFrame:
-    return with_fixed_partitions(frame, partitions_for(frame.sparkSession, rows))
+    graph, pairs = Graph.two_way(edges), distinct_pairs(requests)
+    degrees = two_way_degrees(graph)
+    hubs = choose_hubs(graph, degrees, pairs.rows)
+    bounds = DistanceIndex.build(graph, hubs.frame, max_depth).bounds(pairs, max_depth)
+    bounded = pairs.frame.join(bounds, ["src", "dst"], "left").selectExpr(
+        "*",
+        "greatest(lower_bound, 1L) AS at_least",
+        f"least(upper_bound - 1, {max_depth}L) AS at_most",
+    )
+    bounded = checkpoint(bounded, open="count_if(at_least <= at_most)")
+
+    ways = bounded.frame.where(f"upper_bound <= {max_depth}")
+    ways = ways.selectExpr("src", "dst", "upper_bound AS hops")
+    if open_pairs := bounded.metrics["open"]:
+        ordinary = Measured(degrees.frame.join(hubs.for_join(), "id", "left_anti"), degrees.rows)
+        undecided = bounded.where("at_least <= at_most", open_pairs)
+        ways = ways.union(meet_in_the_middle(graph, ordinary, undecided))
+    return answer(requests, grouped(ways, "src", "dst", hops="min(hops)")).selectExpr(
+        "request_id", "if(src = dst, 0L, hops) AS distance"
+    )
+
+
+def choose_hubs(two_way: Graph, degrees: Measured, pair_count: int) -> Measured:
+    """The `id` of each vertex that is cheaper to search from than to meet; at least a full lane."""
+    limit = hub_degree(two_way, pair_count, searches_per_pass=_HUBS_PER_LANE // 2)
+    degree = F.expr("out_degree + in_degree")
+    busiest = degrees.frame.orderBy(degree.desc(), "id").limit(_HUBS_PER_LANE)
+    return checkpoint(busiest.union(degrees.frame.where(degree > limit)).select("id").distinct())

@@ -14,7 +14,6 @@ from hopspan.functions.aggregates import grouped
 from hopspan.functions.sampling import DEFAULT_SEED, denom_for, is_sampled
 from hopspan.operators.adjacency import adjacency, attach_neighbors
 from hopspan.operators.distribution import distance_histogram
-from hopspan.operators.graph import vertices
 from hopspan.operators.traversal import shortest_hops
 from hopspan.plans.checkpoints import checkpoint
 from hopspan.schemas import EXPANDED, FRONTIER, MAX_DEPTH, NO_DISTANCE, VERTEX_RECORD
@@ -27,10 +26,13 @@ def initial_state(
     edges: DataFrame, denom: int | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A record for every vertex, and a started search for one vertex in `denom`."""
-    denom = denom_for(vertices(edges).count()) if denom is None else denom
+    lists = adjacency(edges)
+    if denom is None:
+        stored = checkpoint(lists)
+        lists, denom = stored.frame, denom_for(stored.rows)
     is_source = is_sampled("id", denom, seed)
     statuses = F.when(is_source, F.lit([VERTEX_RECORD, FRONTIER])).otherwise(F.lit([VERTEX_RECORD]))
-    return adjacency(edges).withColumn("status", F.explode(statuses)).selectExpr(
+    return lists.withColumn("status", F.explode(statuses)).selectExpr(
         "id",
         f"if(status = {FRONTIER}, id, NULL) AS start_id",
         f"if(status = {FRONTIER}, 0, {NO_DISTANCE}) AS distance",

@@ -57,6 +57,8 @@ def _loop_session(spark: SparkSession, partitions: int) -> JavaObject:
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        # Deriving filters through the many aliases of a loop costs more than it could ever save.
+        "spark.sql.constraintPropagation.enabled": "false",
         # These two let the identical stages of all loops share one compiled class.
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.artifact.isolation.enabled": "false",

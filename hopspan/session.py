@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = ON_DISK_STATE | {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loops reuse their compiled stages only while those stay in this cache.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording where each column expression was written takes several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Edges compress so well that half a megabyte of them is already worth a task.
     "spark.sql.files.openCostInBytes": "512k",
 }
