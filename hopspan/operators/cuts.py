@@ -22,32 +22,33 @@ def cut_vertices(edges: DataFrame | Graph) -> DataFrame:
     hold `cut_off` vertices. A vertex without neighbours leaves no piece.
 
     No vertex is actually removed. The edges of a spanning forest are grouped into blocks that
-    share cycles (Tarjan and Vishkin, 1985), and each block at a vertex is one of its pieces.
+    share cycles (Tarjan and Vishkin, 1985), and each block at a vertex is one of its pieces. The
+    number of jobs is logarithmic in the size of the graph, whatever its shape.
     """
     graph = Graph.undirected(edges)
     forest = Forest.spanning(graph)
-    nodes = forest.intervals()
-    blocks = checkpoint(weak_components(_on_common_cycles(graph, forest, nodes)))
-    labelled = balanced_join(nodes.frame, blocks, ["id"], "left").selectExpr(
+    blocks = checkpoint(weak_components(_on_common_cycles(graph, forest)))
+    labelled = balanced_join(forest.nodes.frame, blocks, ["id"], "left").selectExpr(
         "id", "root", "parent", "size", "coalesce(component, id) AS block"
     )
     return _count_pieces(checkpoint(labelled, roots="count_if(parent IS NULL)"))
 
 
-def _on_common_cycles(graph: Graph, forest: Forest, nodes: Measured) -> DataFrame:
+def _on_common_cycles(graph: Graph, forest: Forest) -> DataFrame:
     """(src, dst): pairs that connect the tree edges of each block, named by their lower ends.
 
-    The ends of a link outside the trees are such a pair. So are a vertex and its parent if some
-    link leads from the vertex's subtree to beyond the parent's.
+    The ends of a link are such a pair if neither lies below the other. So are a vertex and its
+    parent if some link leads from the vertex's subtree to beyond the parent's.
     """
-    steps = checkpoint(with_both_ends(graph.edges, nodes.select("id", "parent", "first"))).frame
-    across = steps.where("src < dst AND NOT (src <=> dst_parent OR dst <=> src_parent)")
+    nodes = forest.nodes
+    steps = checkpoint(with_both_ends(graph.edges, nodes.select("id", "first", "stop"))).frame
+    across = steps.where("src_stop <= dst_first")
 
     nearby = grouped(steps, "src", low="min(dst_first)", high="max(dst_first)")
     reach = forest.over_subtrees(nearby.toDF("id", "low", "high"), low="min(low)", high="max(high)")
-    children = balanced_join(nodes.frame.where("parent IS NOT NULL"), reach, ["id"])
-    bounds = nodes.select("id AS parent", "first AS start", "first + size AS stop")
-    escaping = balanced_join(children, bounds, ["parent"]).where("low < start OR high >= stop")
+    children = balanced_join(nodes.frame.where("parent IS NOT NULL"), checkpoint(reach), ["id"])
+    bounds = nodes.select("id AS parent", "first AS start", "stop AS end")
+    escaping = balanced_join(children, bounds, ["parent"]).where("low < start OR high >= end")
     return across.select("src", "dst").union(escaping.select("id", "parent"))
 
 

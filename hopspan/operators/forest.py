@@ -1,83 +1,132 @@
-"""A breadth-first spanning forest, and sums along its branches in logarithmically many steps."""
+"""Spanning forests by contraction, numbered by an Euler tour.
+
+Everything here takes logarithmically many jobs, however long the chains of the graph are.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from hopspan.functions.aggregates import grouped
+from hopspan.operators.degrees import with_both_ends
 from hopspan.operators.graph import Graph
-from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table
+from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table, union_all
 from hopspan.plans.joins import balanced_join
-from hopspan.plans.propagation import Rule, own
-from hopspan.plans.ranking import total_before_within
+from hopspan.plans.pointers import follow_pointers
+from hopspan.plans.ranking import numbered
+from hopspan.plans.sessions import sized_for
+
+# Ranges of a tour are answered from cells that grow 2^4-fold from one level to the next.
+_CELL_BITS = 4
 
-# A vertex joins the tree of the busiest root it has heard of, which keeps the trees shallow.
-_OFFER = "if(own, depth, depth + 1) AS depth, if(own, parent, sender) AS parent"
-_BEST = f"min(struct(priority, root, {_OFFER}))"
-_JOIN_BEST_TREE = Rule(
-    sends="changed",
-    merge={
-        "changed": f"{_BEST}.root <> {own('root')} OR {_BEST}.depth <> {own('depth')}",
-        **{name: f"{_BEST}.{name}" for name in ("priority", "root", "depth", "parent")},
-    },
-)
+
+def contractions(links: Measured) -> Iterator[Measured]:
+    """Borůvka's rounds over (src, dst, rank), links between different vertices with unique ranks.
+
+    In each round, every group that still has a link takes its lowest, and the groups so joined
+    become one. A round yields (id, rank, at_src, next): a group, named by one of its vertices, its
+    link, whether it holds the link's src, and the group that it becomes part of. The rows with
+    `id <> next`, over all rounds, hold each link of the minimum spanning forest once.
+    """
+    while links.rows:
+        ends = "stack(2, src, dst, true, dst, src, false) AS (id, other, at_src)"
+        lowest = {name: f"min_by({name}, rank)" for name in ("other", "at_src", "rank")}
+        picks = grouped(links.frame.selectExpr("rank", ends), "id", **lowest)
+        # Exactly two groups of each new one take the same link. The lower of them gives its name.
+        is_root = "count(1) OVER (PARTITION BY rank) = 2 AND id < other"
+        picks = picks.selectExpr("id", "rank", "at_src", f"if({is_root}, id, other) AS next")
+        merged = follow_pointers(sized_for(picks, 2 * links.rows))
+        yield merged.select("id", "rank", "at_src", "next")
+
+        between = with_both_ends(links.frame, merged.select("id", "next"))
+        between = between.where("src_next <> dst_next").selectExpr(
+            "*", "least(src_next, dst_next) AS low", "greatest(src_next, dst_next) AS high"
+        )
+        lowest = {end: f"min_by({end}_next, rank)" for end in ("src", "dst")}
+        fewer = grouped(between, "low", "high", **lowest, rank="min(rank)").drop("low", "high")
+        links = checkpoint_table(sized_for(fewer, links.rows))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """One tree for each component.
+    """One rooted tree for each component.
 
-    `nodes` is (id, root, parent), with a null parent on roots. `jumps[k]` is (id, above) for the
-    vertices that have an ancestor 2^k levels up.
+    `nodes` is (id, root, parent, size, first, stop), with a null parent on roots. The subtree of a
+    vertex has `size` vertices: those of its tree with a `first` from its own to before its `stop`.
     """
 
     nodes: Measured
-    jumps: list[Measured]
 
     @classmethod
     def spanning(cls, undirected: Graph) -> Forest:
-        """Grow the trees of all components at once, in as many hops as the deepest has levels."""
-        state = grouped(undirected.frame, "src", priority="-count(1)").selectExpr(
-            "src AS id",
-            "priority",
-            "src AS root",
-            "0L AS depth",
-            "bigint(NULL) AS parent",
-            "true AS changed",
+        # xxhash64 maps no two bigints to the same value, so these ranks are unique.
+        rank = "xxhash64(monotonically_increasing_id()) AS rank"
+        links = checkpoint_table(undirected.frame.where("src < dst").selectExpr("src", "dst", rank))
+        parts = [links.frame.limit(0).selectExpr("src AS id", "rank")]
+        parts += [r.frame.where("id <> next").select("id", "rank") for r in contractions(links)]
+        absorbed = checkpoint(union_all(parts))
+        branches = links.frame.join(absorbed.for_join(), "rank", "left_semi")
+        roots = checkpoint(undirected.vertices.join(absorbed.for_join(), "id", "left_anti"))
+
+        children = checkpoint(_children(_euler_tours(Measured(branches, absorbed.rows), roots)))
+        members = children.frame.select("root").union(roots.frame)
+        tops = grouped(members, "root", size="count(1)")
+        tops = tops.selectExpr("*", "root AS id", "0L AS first")
+        nodes = children.frame.unionByName(tops, allowMissingColumns=True)
+        nodes = nodes.selectExpr("*", "first + 2 * size AS stop")
+        return cls(checkpoint_table(nodes, longest="coalesce(max(stop), 1)"))
+
+    def over_subtrees(self, values: DataFrame, **extremes: str) -> DataFrame:
+        """Minima or maxima of `values`, which has a row for some `id`s, over each subtree.
+
+        A subtree is a range of its tour. On each level, the whole cells near the two ends of the
+        range are looked up, and the larger cells of the next level cover what lies between.
+        """
+        highest = self.nodes.metrics["longest"].bit_length()
+        levels = f"explode(sequence(0, {highest}, {_CELL_BITS})) AS level"
+        placed = balanced_join(values, self.nodes.select("id", "root", "first"), ["id"])
+        placed = placed.selectExpr("*", levels).selectExpr("*", "shiftright(first, level) AS cell")
+        cells = grouped(placed, "root", "level", "cell", **extremes)
+        cells = checkpoint(cells.selectExpr("*", f"shiftright(cell, {_CELL_BITS}) AS block"))
+
+        spans = self.nodes.frame.selectExpr("id", "root", "first", "stop", levels).selectExpr(
+            "*", "-shiftright(-first, level) AS start", "shiftright(stop, level) - 1 AS end"
         )
-        with undirected.index() as index:
-            settled = index.settle(state, _JOIN_BEST_TREE).frame
-        nodes = checkpoint_table(settled, deepest="coalesce(max(depth), 0)")
-
-        jumps = [nodes.where("parent IS NOT NULL").select("id", "parent AS above")]
-        while 2 ** len(jumps) <= nodes.metrics["deepest"]:
-            onward = jumps[-1].select("id AS above", "above AS higher")
-            doubled = balanced_join(jumps[-1].frame, onward, ["above"])
-            jumps.append(checkpoint_table(doubled.selectExpr("id", "higher AS above")))
-        return cls(nodes.select("id", "root", "parent"), jumps)
-
-    def over_subtrees(self, values: DataFrame, **aggregates: str) -> Measured:
-        """Combine `values`, one row per `id`, over each subtree, by sums, minima or maxima."""
-        for jump in self.jumps:
-            sent = balanced_join(values, jump, ["id"], "left")
-            sent = sent.selectExpr("explode(array_compact(array(id, above))) AS id", *aggregates)
-            combined = checkpoint(grouped(sent, "id", **aggregates))
-            values = combined.frame
-        return combined
-
-    def intervals(self) -> Measured:
-        """(id, root, parent, first, size): a subtree holds `size` preorder numbers from `first`."""
-        sizes = self.over_subtrees(self.nodes.select("id", "1L AS size").frame, size="sum(size)")
-        nodes = checkpoint_table(balanced_join(self.nodes.frame, sizes, ["id"]))
-        children = nodes.where("parent IS NOT NULL").select("id", "parent", "size")
-        elder = total_before_within(children, ["parent"], ["id"], "size", "elder")
-
-        firsts = checkpoint_table(elder.selectExpr("id", "elder + 1 AS first"))
-        for jump in self.jumps:
-            inherited = balanced_join(jump.frame, firsts.select("id AS above", "first"), ["above"])
-            steps = firsts.frame.unionByName(inherited.drop("above"))
-            shorter, firsts = firsts, checkpoint_table(grouped(steps, "id", first="sum(first)"))
-            shorter.release()
-        return checkpoint(balanced_join(nodes.frame, firsts, ["id"], "left").fillna({"first": 0}))
+        blocks = f"array(shiftright(start, {_CELL_BITS}), shiftright(end, {_CELL_BITS}))"
+        probes = spans.where("start <= end")
+        probes = probes.selectExpr("*", f"explode(array_distinct({blocks})) AS block")
+        found = balanced_join(probes, cells, ["root", "level", "block"])
+        return grouped(found.where("cell BETWEEN start AND end"), "id", **extremes)
+
+
+def _euler_tours(branches: Measured, roots: Measured) -> DataFrame:
+    """(src, dst, rank, root, steps): both arcs of each branch, `steps` before its tour ends.
+
+    A tour leaves a vertex by the arc after the one that it came back along, in a cyclic order.
+    """
+    arcs = branches.frame.selectExpr("rank", "stack(2, src, dst, dst, src) AS (src, dst)")
+    arcs = checkpoint(numbered(checkpoint(arcs), ["src", "dst"], "arc")).frame
+    fans = grouped(arcs, "src", lowest="min(arc)", highest="max(arc)")
+    fans = fans.join(roots.select("id AS src", "true AS is_root").for_join(), "src", "left")
+    returns = balanced_join(arcs, checkpoint(fans), ["src"])
+    returns = returns.selectExpr("*", "sum(arc) OVER (PARTITION BY rank) - arc AS id")
+    onward = "CASE WHEN arc < highest THEN arc + 1 WHEN is_root THEN id ELSE lowest END AS next"
+    tours = follow_pointers(returns.selectExpr("id", onward, "dst AS src", "src AS dst", "rank"))
+    ends = tours.where("id = next", roots.rows).select("next", "dst AS root")
+    return balanced_join(tours.frame, ends, ["next"])
+
+
+def _children(tours: DataFrame) -> DataFrame:
+    """A tour goes down a branch before it comes up, and visits the subtree in between."""
+    return grouped(
+        tours,
+        "rank",
+        id="max_by(dst, steps)",
+        root="max(root)",
+        parent="max_by(src, steps)",
+        size="(max(steps) - min(steps) + 1) DIV 2",
+        first="min(steps) + 1",
+    ).drop("rank")
