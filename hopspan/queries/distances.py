@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopspan.operators import events, landmarks, pair_search, pairs, paths, two_hop
+from hopspan.operators import (
+    events,
+    flows,
+    forwarding,
+    landmarks,
+    pair_search,
+    pairs,
+    paths,
+    two_hop,
+    weighted,
+)
 from hopspan.queries.common import edges_and_landmarks, graph_edges, output_folder, tables
 from hopspan.sources.results import store
 
@@ -44,6 +54,16 @@ def landmark_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.betweenness(*edges_and_landmarks(spark, data_dir))
 
 
+def independent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many routes that share no edge lead from each landmark to each other one."""
+    return flows.independent_routes(*edges_and_landmarks(spark, data_dir))
+
+
+def cheapest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least cost from each landmark to every vertex, where the edges of hubs cost more."""
+    return weighted.cheapest_paths(*edges_and_landmarks(spark, data_dir))
+
+
 def ego_networks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the subgraph within two hops of each landmark, in one folder per landmark."""
     networks = paths.ego_networks(*edges_and_landmarks(spark, data_dir))
@@ -65,6 +85,12 @@ def pair_common_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.pair_common_neighbors(*tables(spark, data_dir, "graph_edges", "pair_requests"))
 
 
+def forwarding_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every request, where a message ends up that is passed on with local knowledge alone."""
+    inputs = tables(spark, data_dir, "graph_edges", "vertex_labels", "pair_requests")
+    return forwarding.forwarding_chains(*inputs)
+
+
 def two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how many others lie one and two hops from every vertex."""
     return two_hop.two_hop_reach(graph_edges(spark, data_dir))

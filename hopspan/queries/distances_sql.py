@@ -163,3 +163,20 @@ SELECT id, row_number() OVER (PARTITION BY id ORDER BY via_count DESC, candidate
        candidate, via_count
 FROM two_hops_away QUALIFY place <= 5""",
 )
+
+CHEAPEST_PATHS = statement(
+    GRAPH,
+    LANDMARK_SOURCES,
+    """
+priced AS MATERIALIZED (
+  SELECT src, dst, count(*) OVER (PARTITION BY src) + count(*) OVER (PARTITION BY dst) AS toll
+  FROM edges WHERE src <> dst),
+walks(source, id, cost, hops) AS (
+  SELECT id, id, 0::BIGINT, 0::BIGINT FROM sources
+  UNION ALL
+  SELECT source, dst, min(cost + toll), hops + 1
+  FROM walks JOIN priced ON src = id WHERE hops < 20 GROUP BY source, dst, hops)""",
+    """
+SELECT source, id, cost, hops FROM walks
+QUALIFY row_number() OVER (PARTITION BY source, id ORDER BY cost, hops) = 1""",
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
-from collections import Counter, deque
+from collections import ChainMap, Counter, deque
 from collections.abc import Iterable
 
 Neighbors = dict[int, set[int]]
@@ -134,3 +134,55 @@ def modularity(graph: Neighbors, community: dict[int, int]) -> float:
     inside = sum(community[v] == community[w] for v in graph for w in graph[v])
     volumes = Counter(community[v] for v in graph for _ in graph[v])
     return inside / ends - sum((volume / ends) ** 2 for volume in volumes.values())
+
+
+def span_without(graph: Neighbors, one: int, other: int, max_span: int = 20) -> int | None:
+    """The distance between two neighbours once their link is gone."""
+    cut = ChainMap({one: graph[one] - {other}, other: graph[other] - {one}}, graph)
+    return hops_between(cut, one, other, max_span)
+
+
+def island_merges(events: Iterable[tuple]) -> list[tuple]:
+    adds = {(time, number, src, dst) for number, time, _, op, src, dst in events if op == "add"}
+    islands, merges = {}, []
+    for time, number, src, dst in sorted(add for add in adds if None not in add):
+        one, other = (islands.setdefault(end, {end}) for end in (src, dst))
+        if one is not other:
+            merges.append((number, time, src, dst, len(one), len(other)))
+            smaller, larger = sorted((one, other), key=len)
+            larger |= smaller
+            islands |= dict.fromkeys(smaller, larger)
+    return merges
+
+
+def forwarding_chain(graph: Neighbors, topics: dict, src: int, dst: int, max_hops: int = 20):
+    """(outcome, hops, route)."""
+
+    def preference(vertex: int) -> tuple:
+        on_topic = topics.get(dst) is not None and topics.get(vertex) == topics[dst]
+        return vertex != dst, not on_topic, -len(graph[vertex]), vertex
+
+    route = [src]
+    while route[-1] != dst and len(route) <= max_hops:
+        if not (unused := graph.get(route[-1], set()) - set(route)):
+            return "stuck", len(route) - 1, route
+        route.append(min(unused, key=preference))
+    return "delivered" if route[-1] == dst else "expired", len(route) - 1, route
+
+
+def maximum_flow(graph: Neighbors, source: int, target: int) -> int:
+    free = {vertex: Counter(others) for vertex, others in graph.items()}
+    for routes in itertools.count():
+        before, queue = {source: source}, deque([source])
+        while queue and target not in before:
+            vertex = queue.popleft()
+            for other, capacity in free.get(vertex, {}).items():
+                if capacity and other not in before:
+                    before[other] = vertex
+                    queue.append(other)
+        if (vertex := target) not in before:
+            return routes
+        while vertex != source:
+            free[before[vertex]][vertex] -= 1
+            free[vertex][before[vertex]] += 1
+            vertex = before[vertex]

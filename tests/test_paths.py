@@ -7,7 +7,18 @@ from collections import Counter
 import pytest
 
 from hopspan import Graph
-from hopspan.operators import circles, events, pair_search, pairs, paths, two_hop
+from hopspan.operators import (
+    circles,
+    events,
+    forwarding,
+    pair_search,
+    pairs,
+    paths,
+    two_hop,
+    weighted,
+)
+from hopspan.operators.degrees import two_way_degrees
+from hopspan.operators.distance_index import DistanceIndex
 from hopspan.queries import distances
 from hopspan.schemas import EDGE_EVENTS
 from tests import brute_force
@@ -73,6 +84,62 @@ def test_pair_distances_on_the_sample_tables(spark, small_data):
     assert_rows(distances.pair_distances(spark, small_data), expected)
 
 
+def test_landmark_bounds_enclose_every_distance(edges_of, ids_of):
+    edges, landmarks = random_edges(8, 60, 100), range(-5, 30)
+    graph = brute_force.successors(edges)
+    asked = pairs.distinct_pairs(edges_of(random_edges(9, 60, 600)))
+    index = DistanceIndex.build(Graph.two_way(edges_of(edges)), ids_of(landmarks), max_depth=4)
+    for src, dst, lower, upper in rows(index.bounds(asked, max_depth=4)):
+        hops = hops_between(graph, src, dst, 60) or math.inf
+        assert lower <= hops <= (upper or math.inf)
+        assert src not in landmarks or (lower, upper) == ((hops, hops) if hops <= 4 else (5, upper))
+
+
+def test_pairs_whose_bounds_meet_are_not_searched(spark, edges_of, monkeypatch):
+    monkeypatch.delattr(pair_search, "meet_in_the_middle")
+    chain = edges_of([(v, v + 1) for v in range(40)])
+    asked = [(0, 3, 9), (1, 25, 40), (2, 40, 3), (3, 0, 21)]
+    requests = frame_of(spark, asked, REQUESTS)
+    found = pair_search.pair_distances(chain, requests)
+    assert rows(found) == [(0, 6), (1, 15), (2, None), (3, None)]
+
+
+def test_a_cheaper_path_counts_only_within_the_hop_limit(edges_of, ids_of, any_size):
+    edges = edges_of([(0, 1), (1, 2), (2, 3), (0, 3), (3, 4), (0, 5), (1, 5), (3, 3), (0, 1)])
+    cost = "CASE WHEN src = 0 AND dst = 3 THEN 10 WHEN src = 0 AND dst = 5 THEN 2 ELSE 1 END"
+    found = weighted.cheapest_paths(edges, ids_of([0, 0, 9, None]), max_hops=3, cost=cost)
+    from_zero = [(0, 0, 0), (1, 1, 1), (2, 2, 2), (3, 3, 3), (4, 11, 2), (5, 2, 1)]
+    assert rows(found) == [*((0, *row) for row in from_zero), (9, 9, 0, 0)]
+
+
+def assert_chains(found, edges, topics, requests, max_hops=20):
+    graph = brute_force.successors(edges)
+    expected = [
+        (number, *brute_force.forwarding_chain(graph, topics, src, dst, max_hops))
+        for number, src, dst in requests
+        if None not in (src, dst)
+    ]
+    assert {outcome for _, outcome, _, _ in expected} == {"delivered", "expired", "stuck"}
+    assert_rows(found, expected)
+
+
+def test_forwarding_uses_the_last_entry_of_a_shortlist(spark, edges_of, any_size):
+    edges = messy_edges(10) + [(a, b) for a in range(200, 206) for b in range(200, 206)]
+    topics = {v: ["chess", "Chess", None][v % 3] for v in range(100)}
+    asked = [*random_edges(11, 125, 200), (200, 0), (7, 7), (5555, 5555), (None, 3), (5555, 1)]
+    asked = [(number, *pair) for number, pair in enumerate(asked + asked[:9])]
+    requests = frame_of(spark, asked, REQUESTS)
+    labels = frame_of(spark, topics.items(), "id bigint, topic string")
+    found = forwarding.forwarding_chains(edges_of(edges), labels, requests, max_hops=4)
+    assert_chains(found, edges, topics, asked, max_hops=4)
+
+
+def test_forwarding_on_the_sample_tables(spark, small_data):
+    asked = [(n, src, dst) for n, _, src, dst, _ in read_records(small_data, "pair_requests")]
+    edges, labels = (read_records(small_data, name) for name in ("graph_edges", "vertex_labels"))
+    assert_chains(distances.forwarding_chains(spark, small_data), edges, dict(labels), asked)
+
+
 def test_common_neighbors(spark, edges_of, any_size):
     graph = brute_force.neighbors(EDGES)
     asked = random_edges(14, 125, 60) + [(0, v) for v in range(130)] + [(3, 0), (None, 3), (999, 1)]
@@ -115,7 +182,8 @@ def test_two_hundred_hubs_are_all_taken_out(spark, edges_of):
     assert_two_hop_results(frame, graph)
 
     asked = [(v, draw.choice([v + 2, draw.randrange(6000)])) for v in range(20) for _ in range(150)]
-    assert pair_search.choose_hubs(Graph.two_way(frame), len(set(asked))).rows == 200
+    two_way = Graph.two_way(frame)
+    assert pair_search.choose_hubs(two_way, two_way_degrees(two_way), len(set(asked))).rows == 200
     requests = frame_of(spark, [(n, *pair) for n, pair in enumerate(asked)], REQUESTS)
     known = {v: brute_force.distances(graph, v) for v in range(20)}
     expected = [(n, known[src].get(dst)) for n, (src, dst) in enumerate(asked)]

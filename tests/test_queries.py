@@ -24,6 +24,7 @@ def statement_of(name: str) -> str | None:
 
 WITH_SQL = [name for name in QUERIES if statement_of(name)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
+NULL_IF_FAR = ("pair_distances", "shortcut_links")
 ROWS_WITHOUT_DATA = {
     "approx_graph_size": [(0, 0, 0, 1)],
     "approx_average_clustering": [(0, None)],
@@ -77,7 +78,7 @@ def test_other_queries_accept_empty_tables(results, dataset, name):
     assert rows(results[dataset, name].result()) == ROWS_WITHOUT_DATA.get(name, [])
 
 
-@pytest.mark.parametrize("name", [name for name in WITHOUT_SQL if name != "pair_distances"])
+@pytest.mark.parametrize("name", [name for name in WITHOUT_SQL if name not in NULL_IF_FAR])
 @pytest.mark.parametrize("dataset", ["odd"])
 def test_other_queries_fill_every_value(results, dataset, name):
     records = rows(results[dataset, name].result())

@@ -7,12 +7,7 @@ import pytest
 
 from hopspan.operators import components, cores, diameter, rank, triangles
 from tests import brute_force
-from tests.support import assert_rows, messy_edges, random_edges, read_records, rows
-
-
-def ring(start: int, size: int) -> list[tuple[int, int]]:
-    return [(start + step, start + (step + 1) % size) for step in range(size)]
-
+from tests.support import assert_rows, messy_edges, random_edges, read_records, ring, rows
 
 # Two rings of equal size tie for the core, while the busiest vertex lies outside both.
 TIED_RINGS = [
