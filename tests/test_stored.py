@@ -75,7 +75,7 @@ def test_versions_complete_without_the_writers_own_marker(spark, edges_of, tmp_p
 
     monkeypatch.setattr(DataFrameWriter, "parquet", write_unmarked)
     VersionedFolder(spark, str(tmp_path), EDGES).write(0, edges_of([(1, 2)]))
-    assert rows(VersionedFolder(spark, str(tmp_path), EDGES).read()) == [(1, 2)]
+    assert rows(VersionedFolder(spark, str(tmp_path), EDGES).read_latest()) == [(1, 2)]
 
 
 def test_the_history_gives_the_graph_of_any_moment(spark, edges_of):
