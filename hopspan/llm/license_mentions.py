@@ -75,11 +75,16 @@ class MentionFinder:
 
     def mentions(self, text: Column) -> Column:
         """An array of (paragraph, name, grams). The name is null for a whole sentence."""
+        cues = self._cues()
+
+        def is_cued(passage: Column) -> Column:
+            return F.exists(F.split(passage, r"\P{L}+"), lambda word: word.isin(cues))
 
         def in_paragraph(paragraph: Column, number: Column) -> Column:
-            is_cued = F.exists(F.split(paragraph, r"\P{L}+"), lambda word: word.isin(self._cues()))
-            found = F.flatten(F.transform(_sentences(paragraph), self._in_sentence))
-            return F.when(is_cued, F.transform(found, lambda m: m.withField("paragraph", number)))
+            sentences = F.transform(F.filter(F.split(paragraph, _SENTENCE_END), is_cued), _tokens)
+            found = F.flatten(F.transform(sentences, self._in_sentence))
+            numbered = F.transform(found, lambda mention: mention.withField("paragraph", number))
+            return F.when(is_cued(paragraph), numbered)
 
         paragraphs = F.split(F.lower(F.coalesce(text, F.lit(""))), _PARAGRAPH_BREAK)
         return F.flatten(F.array_compact(F.transform(paragraphs, in_paragraph)))
@@ -134,16 +139,12 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _sentences(paragraph: Column) -> Column:
-    """Each sentence as its tokens, with a space on either side of every one."""
-
-    def spaced(sentence: Column) -> Column:
-        tokens = F.regexp_extract_all(sentence, F.lit(_TOKEN), 0)
-        return F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
-
+def _tokens(sentence: Column) -> Column:
+    """A sentence as its tokens, with a space on either side of every one."""
     for pattern, replacement in _SPELLINGS:
-        paragraph = F.regexp_replace(paragraph, pattern, replacement)
-    return F.transform(F.split(paragraph, _SENTENCE_END), spaced)
+        sentence = F.regexp_replace(sentence, pattern, replacement)
+    tokens = F.regexp_extract_all(sentence, F.lit(_TOKEN), 0)
+    return F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
 
 
 def _described(name: Column, place: Column, gaps: Column, everyday: Sequence[str]) -> Column:
