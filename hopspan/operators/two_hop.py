@@ -4,18 +4,21 @@ A hub with m in-edges and n out-edges is the middle of m * n paths. The busy mid
 there are, therefore each get a number. A vertex's `feed` lists the hubs it points to, and its
 `audience` the hubs that point to it, so two vertices are joined through the hubs that are in both.
 Vertices with equal lists are alike, and the work is done once per list. A feed takes what single
-hubs give from those hubs, and meets an audience only if they may share two. Paths through other
-middles are listed.
+hubs give from those hubs. The vertices that several hubs point to are cut into blocks, of which
+each hub has a bitmap, and a feed combines its hubs' bitmaps block by block. So it moves one row per
+block, however many of the block's vertices it reaches. Paths through other middles are listed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopspan.functions.aggregates import grouped
+from hopspan.functions.bitmaps import most_shared, surplus_counts
 from hopspan.operators.degrees import graph_degrees, with_both_ends
 from hopspan.operators.graph import Graph
 from hopspan.plans.checkpoints import Measured, checkpoint
@@ -29,7 +32,12 @@ MIN_HUB_DEGREE = 32
 # A hub is worth its place in the lists if it saves a path for every so many edges of the graph.
 _EDGES_PER_SAVED_PATH = 64
 
+# The most bits that one of Spark's bitmaps holds, and the ordinary rows that it weighs as much as.
+BLOCK_BITS = 32_768
+_BITMAP_WEIGHT = 128
+
 _VIA_HUBS = "size(array_intersect(feed, audience))"
+_IS_SHARED = "size(audience) > 1"
 
 
 def two_hop_reach(edges: DataFrame | Graph) -> DataFrame:
@@ -37,8 +45,10 @@ def two_hop_reach(edges: DataFrame | Graph) -> DataFrame:
     marked = _MarkedGraph.of(Graph.of(edges))
     # A vertex is counted once for each hub that leads to it, and the surplus is taken off again.
     once_each = balanced_join(_per_hub(marked.feeds(), "feed"), marked.hubs, ["hub"])
-    surplus = marked.sharing_several().selectExpr("feed", f"members * (1 - {_VIA_HUBS})")
-    counts = once_each.select("feed", "out_degree").union(surplus)
+    counts = once_each.select("feed", "out_degree")
+    if shared := _SharedHeads.of(marked.vertices):
+        surplus = shared.per_block(marked.feeds(), surplus_counts, "surplus bigint")
+        counts = counts.union(surplus.selectExpr("feed", "-surplus"))
     through_hubs = checkpoint(grouped(counts, "feed", through_hubs="sum(out_degree)"))
     elsewhere = marked.listed_paths().where("via_hubs = 0").select("id", "candidate").distinct()
     elsewhere = grouped(elsewhere, "id", elsewhere="count(1)")
@@ -94,7 +104,7 @@ class _MarkedGraph:
             is_hub="bool_or(id = other AND hub IS NOT NULL)",
         )
         paths = "coalesce(sum(if(is_hub, 0D, double(in_degree) * out_degree)), 0D)"
-        vertices = checkpoint(vertices, listed_paths=paths)
+        vertices = checkpoint(vertices, listed_paths=paths, shared=f"count_if({_IS_SHARED})")
         rows = with_both_ends(graph.frame, vertices.select("id", "feed", "audience", "is_hub"))
         rows = rows.selectExpr(
             "src", "dst", "src_feed AS feed", "dst_audience AS audience", "src_is_hub", "dst_is_hub"
@@ -120,17 +130,51 @@ class _MarkedGraph:
     def feeds(self) -> DataFrame:
         return self.vertices.frame.select("feed").distinct()
 
-    def sharing_several(self) -> DataFrame:
-        """(feed, audience, members): lists that share several hubs, and the audience's size.
 
-        The last hub that they share is the first of neither, so the busiest hub of each list stays
-        out of the join.
+@dataclass(frozen=True)
+class _SharedHeads:
+    """The vertices that several hubs point to: (block, bit, candidate) and (hub, block, bitmap)."""
+
+    members: Measured
+    bitmaps: Measured
+
+    @classmethod
+    def of(cls, vertices: Measured) -> _SharedHeads | None:
+        """Give them their bits in the order of their ids; None if there are no such vertices."""
+        shared = vertices.where(_IS_SHARED, vertices.metrics["shared"]).select("id", "audience")
+        if not shared.rows:
+            return None
+        place = f"slot DIV {BLOCK_BITS} AS block", f"slot % {BLOCK_BITS} AS bit"
+        members = checkpoint(numbered(shared, ["id"], "slot").selectExpr(*place, "id", "audience"))
+        bits = _per_hub(members.frame, "audience")
+        bitmaps = checkpoint(grouped(bits, "hub", "block", bitmap="bitmap_construct_agg(bit)"))
+        return cls(members.select("block", "bit", "id AS candidate"), bitmaps)
+
+    def per_block(self, feeds: DataFrame, combine: Callable, columns: str) -> DataFrame:
+        """The rows, `feed` and `columns`, that `combine` makes of feeds and their hubs' bitmaps.
+
+        Feeds are dealt into tiles whose bitmaps of one block fit in a task. A block where only a
+        feed's busiest hub has members cannot hold an overlap, and is not visited.
         """
-        audiences = grouped(self.vertices.frame, "audience", members="count(1)")
-        audiences = checkpoint(_per_hub(audiences, "audience").where("hub > audience[0]"))
-        feeds = _per_hub(self.feeds(), "feed").where("hub > feed[0]")
-        is_last = "hub = array_max(array_intersect(feed, audience))"
-        return balanced_join(feeds, audiences, ["hub"]).where(f"{is_last} AND {_VIA_HUBS} > 1")
+        feeds = checkpoint(feeds.where("size(feed) > 1"), hubs="coalesce(sum(size(feed)), 0)")
+        tiles = partitions_for(feeds.frame.sparkSession, feeds.metrics["hubs"] * _BITMAP_WEIGHT)
+        dealt = feeds.frame.selectExpr("*", f"pmod(xxhash64(feed), {tiles}) AS tile")
+
+        lesser_hubs = dealt.selectExpr("*", "explode(slice(feed, 2, size(feed))) AS hub")
+        visits = balanced_join(lesser_hubs, self.bitmaps.select("hub", "block"), ["hub"])
+        visits = visits.drop("hub").distinct()
+        wanted = _per_hub(dealt, "feed").select("tile", "hub").distinct()
+        weighed = Measured(self.bitmaps.frame, self.bitmaps.rows * _BITMAP_WEIGHT)
+        supplied = balanced_join(wanted, weighed, ["hub"], weight=str(_BITMAP_WEIGHT))
+
+        # Few bytes stand for much work here, so the tasks are counted by that work.
+        most_bitmaps = feeds.metrics["hubs"] * (self.members.rows // BLOCK_BITS + 1)
+        tasks = partitions_for(dealt.sparkSession, most_bitmaps, most_bitmaps * _BITMAP_WEIGHT)
+        visits, supplied = (
+            side.toDF(*side.columns).repartition(tasks, "tile", "block").groupBy("tile", "block")
+            for side in (visits, supplied)
+        )
+        return visits.cogroup(supplied).applyInArrow(combine, f"feed array<bigint>, {columns}")
 
 
 def _per_hub(lists: DataFrame, column: str) -> DataFrame:
@@ -152,14 +196,17 @@ def _best_through_hubs(marked: _MarkedGraph, count: int) -> DataFrame:
     needs = checkpoint(needs).frame
     feed_needs = checkpoint(grouped(needs, "feed", need="max(need)"))
 
-    members = marked.vertices.where("size(audience) > 0").select("audience", "id AS candidate")
-    wanted = balanced_join(marked.sharing_several(), feed_needs, ["feed"])
-    through_several = _take_first(wanted, members, "audience", ["candidate"])
-    heads = checkpoint(_per_hub(members.frame, "audience"))
-    through_one = _take_first(_per_hub(feed_needs.frame, "feed"), heads, "hub", ["candidate"])
-    offer = "feed", "candidate", f"{_VIA_HUBS} AS via_hubs"
-    offers = through_several.selectExpr(*offer).union(through_one.selectExpr(*offer)).distinct()
-    best = _take_first(needs, checkpoint(offers), "feed", [F.desc("via_hubs"), "candidate"])
+    heads = _per_hub(marked.vertices.frame.selectExpr("audience", "id AS candidate"), "audience")
+    wanted = _per_hub(feed_needs.frame, "feed")
+    offers = _take_first(wanted, checkpoint(heads), "hub", ["candidate"])
+    offers = offers.selectExpr("feed", "candidate", f"{_VIA_HUBS} AS via_hubs")
+    if shared := _SharedHeads.of(marked.vertices):
+        columns = "block bigint, bit bigint, via_hubs int"
+        bits = checkpoint(shared.per_block(feed_needs.frame, most_shared, columns))
+        named = balanced_join(bits.frame, shared.members, ["block", "bit"])
+        offers = offers.union(named.select(*offers.columns))
+    offers = checkpoint(offers.distinct())
+    best = _take_first(needs, offers, "feed", [F.desc("via_hubs"), "candidate"])
     return best.selectExpr("id", "candidate", "via_hubs", "0 AS listed", "false AS is_near")
 
 

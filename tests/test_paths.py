@@ -5,8 +5,11 @@ import random
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from hopspan import Graph
+from hopspan.functions import bitmaps
 from hopspan.operators import (
     circles,
     events,
@@ -19,11 +22,21 @@ from hopspan.operators import (
 )
 from hopspan.operators.degrees import two_way_degrees
 from hopspan.operators.distance_index import DistanceIndex
+from hopspan.plans.joins import balanced_join
 from hopspan.queries import distances
 from hopspan.schemas import EDGE_EVENTS
 from tests import brute_force
 from tests.brute_force import hops_between
-from tests.support import assert_rows, at, frame_of, messy_edges, random_edges, read_records, rows
+from tests.support import (
+    assert_rows,
+    at,
+    frame_of,
+    messy_edges,
+    random_edges,
+    read_records,
+    rows,
+    table_of,
+)
 
 REQUESTS = "request_id bigint, src bigint, dst bigint"
 EDGES = messy_edges(11)
@@ -171,11 +184,51 @@ def test_two_hop_results_do_not_depend_on_the_hubs(edges_of, any_size, monkeypat
     assert_two_hop_results(edges_of(EDGES), GRAPH)
 
 
-def test_two_hundred_hubs_are_all_taken_out(spark, edges_of):
-    draw, hubs = random.Random(15), range(-200, 0)
+def test_two_hop_results_do_not_depend_on_the_blocks(edges_of, monkeypatch):
+    monkeypatch.setattr(two_hop, "MIN_HUB_DEGREE", 0)
+    monkeypatch.setattr(two_hop, "BLOCK_BITS", 7)
+    edges = messy_edges(16, 60, 700)
+    assert_two_hop_results(edges_of(edges), brute_force.successors(edges))
+
+
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(0, 70)), max_size=9), st.integers(1, 12))
+def test_bitmaps_count_like_sets(spark, audiences, need):
+    feed = list(range(len(audiences) + 1))
+    feeds = table_of([(feed, 3, need)], "feed array<bigint>, block bigint, need bigint")
+    packed = [sum(1 << bit for bit in bits).to_bytes(9, "little") for bits in audiences]
+    packed = table_of(enumerate(packed), "hub bigint, bitmap binary")
+    counts = Counter(bit for bits in audiences for bit in bits)
+    assert rows(bitmaps.surplus_counts(feeds, packed)) == [(feed, counts.total() - len(counts))]
+    best = sorted((-count, bit) for bit, count in counts.items() if count > 1)[:need]
+    assert_rows(bitmaps.most_shared(feeds, packed), [(feed, 3, bit, -rank) for rank, bit in best])
+
+
+def two_hundred_hubs(draw: random.Random) -> list[tuple[int, int]]:
+    hubs = range(-200, 0)
     edges = [(v, hub) for hub in hubs for v in draw.sample(range(6000), 120)]
     edges += [(hub, v) for hub in hubs for v in draw.sample(range(6000), 120)]
-    edges += [(v, v + 1) for v in range(0, 6000) if v % 4]
+    return edges + [(v, v + 1) for v in range(0, 6000) if v % 4]
+
+
+@pytest.mark.parametrize("measure", [two_hop.two_hop_reach, two_hop.two_hop_suggestions])
+def test_no_join_pairs_the_two_sides_of_a_hub(edges_of, monkeypatch, measure):
+    joined = []
+
+    def counted(*arguments, **options):
+        result = balanced_join(*arguments, **options)
+        joined.append(result.count())
+        return result
+
+    monkeypatch.setattr(two_hop, "balanced_join", counted)
+    edges = two_hundred_hubs(random.Random(15))
+    measure(edges_of(edges))
+    assert max(joined) < 4 * len(edges) < 200 * 120**2 / 10
+
+
+def test_two_hundred_hubs_are_all_taken_out(spark, edges_of):
+    draw = random.Random(15)
+    edges = two_hundred_hubs(draw)
     frame, graph = edges_of(edges), brute_force.successors(edges)
     marked = two_hop._MarkedGraph.of(Graph.of(frame))
     assert marked.hubs.rows == 200 and marked.vertices.metrics["listed_paths"] < 200 * 120**2 / 10
