@@ -15,12 +15,12 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopspan.plans.checkpoints import Measured, checkpoint
+from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table
 from hopspan.plans.sessions import with_fixed_partitions
 from hopspan.plans.sizing import LIMITS, partitions_for
 
@@ -30,8 +30,9 @@ HOPS_PER_PASS = 5
 _SAMPLED_ROWS_PER_HUB = 1000
 _SHARDS_PER_HUB = 16
 
-# A pass is confined to the surroundings of the changed rows if they are fewer than one in so many.
+# A large state is put to rest when fewer than one row in so many has changed.
 _FEW_CHANGES = 100
+_CHANGES = "count_if(changed)"
 
 # A state row whose vertex is not in the graph matches no edge and stays where it is.
 _ADDRESSED = ("*", "coalesce(dst, sender) AS id", "dst IS NULL OR dst = sender AS own")
@@ -65,7 +66,19 @@ def received(column: str) -> str:
     return f"if(own, NULL, {column})"
 
 
-_NEARBY = Rule(sends="fresh", merge={"fresh": "NOT bool_or(own)"})
+def _waking(rule: Rule, resting: DataFrame) -> Rule:
+    """A hop that changes no row, and adds those of `resting` to which `rule` is about to send."""
+    keys = [*rule.keys, "id"]
+    values = [name for name in resting.columns if name not in keys]
+    sleepers = resting.selectExpr(*keys, f"struct({', '.join(values)}) AS rested")
+
+    def wake(reached: DataFrame) -> DataFrame:
+        known = reached.join(sleepers, keys, "left").where("awake OR rested IS NOT NULL")
+        latest = [f"if(awake, {name}, rested.{name}) AS {name}" for name in values]
+        return known.selectExpr(*keys, *latest)
+
+    kept = {name: own(name) for name in values}
+    return replace(rule, merge=kept | {"awake": "bool_or(own)"}, then=wake)
 
 
 class EdgeIndex:
@@ -141,26 +154,49 @@ class EdgeIndex:
     def settle(self, state: DataFrame, rule: Rule, max_hops: float = math.inf) -> Measured:
         """Advance until the state's column `changed` is false on every row, or for `max_hops`.
 
-        Only changed rows may send, and a row that receives nothing must be able to skip the hop.
-        Once a large state has few changes, the rows beyond their reach then stay where they are.
+        Only changed rows may send, no hop may drop a row, and a row that receives nothing must be
+        able to skip the hop. Once a large state has few changes, it can then be put to rest.
         """
-        advance = self.advance
         while True:
             hops = min(HOPS_PER_PASS, max_hops)
-            result = advance(state, rule, hops, changed="count_if(changed)")
-            state, changed, max_hops = result.frame, result.metrics["changed"], max_hops - hops
-            if not max_hops or not changed:
+            result, max_hops = self.advance(state, rule, hops, changed=_CHANGES), max_hops - hops
+            while max_hops and self._is_quiet(result):
+                result, max_hops = self._advance_at_rest(result, rule, max_hops)
+            if not max_hops or not result.metrics["changed"]:
                 return result
-            is_large = result.rows * self._copies > LIMITS.max_task_rows
-            is_quiet = changed * _FEW_CHANGES < result.rows
-            advance = self._advance_nearby if is_large and is_quiet else self.advance
-
-    def _advance_nearby(self, state: DataFrame, rule: Rule, hops: int, **metrics: str) -> Measured:
-        senders = state.where("changed").selectExpr("id", "true AS fresh")
-        nearby = self.advance(senders, _NEARBY, hops).select("id").for_join()
-        moved = self.plan(state.join(nearby, "id", "left_semi"), rule, hops)
-        whole = moved.unionByName(state.join(nearby, "id", "left_anti")).coalesce(self.partitions)
-        return checkpoint(with_fixed_partitions(whole, self.partitions), **metrics)
+            state = result.frame
+
+    def _is_quiet(self, state: Measured) -> bool:
+        is_large = state.rows * self._copies > LIMITS.max_task_rows
+        return is_large and 0 < state.metrics["changed"] * _FEW_CHANGES < state.rows
+
+    def _advance_at_rest(
+        self, state: Measured, rule: Rule, max_hops: float
+    ) -> tuple[Measured, float]:
+        """The state after some passes that shuffle and store only woken rows, and the hops left.
+
+        The state is cached beside the edges, and a row is woken when something is sent to it. The
+        woken rows are merged back once the passes have stored as many rows as that merge does.
+        """
+        keys, stored = [*rule.keys, "id"], checkpoint_table(state.frame)
+        resting = self.pin(stored.frame, keys)
+        waking = _waking(rule, resting)
+        hop = replace(rule, then=lambda merged: self.plan(rule.then(merged), waking, 1))
+
+        awake = self.plan(state.frame.where("changed"), waking, 1)
+        changed, written = state.metrics["changed"], 0
+        while changed and max_hops and written < state.rows:
+            hops = min(HOPS_PER_PASS, max_hops)
+            result = self.advance(awake, hop, hops, changed=_CHANGES)
+            awake, changed = result.frame, result.metrics["changed"]
+            written, max_hops = written + result.rows, max_hops - hops
+
+        whole = resting.join(awake, keys, "left_anti").unionByName(awake).coalesce(self.partitions)
+        whole = with_fixed_partitions(whole.select(*state.frame.columns), self.partitions)
+        merged = checkpoint(whole, changed=_CHANGES)
+        self._pinned.pop().unpersist()
+        stored.release()
+        return merged, max_hops
 
     def _find_hubs(self, table: Measured) -> Measured | None:
         """Tails with so many edges that their task would outlast the others, found by sampling.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import hopspan
 from hopspan import Graph
-from hopspan.operators import cores, search_state
+from hopspan.operators import components, cores, events, search_state, shortcuts, sketches, weighted
 from hopspan.plans import propagation
 from hopspan.plans.checkpoints import checkpoint, checkpoint_table
 from hopspan.plans.joins import balanced_join
@@ -18,11 +18,15 @@ from hopspan.plans.ranking import numbered, numbered_within, total_before_within
 from hopspan.plans.scratch import new_folder, scratch_scope, shared_folder
 from hopspan.plans.sessions import with_fixed_partitions
 from hopspan.plans.sizing import LIMITS, partitions_for
+from hopspan.schemas import EDGE_EVENTS
 from tests import brute_force
 from tests.support import (
+    assert_rows,
+    at,
     frame_of,
     job_group,
     random_edges,
+    ring,
     rows,
     scratch_tables,
     shuffled_records,
@@ -197,6 +201,59 @@ def test_a_quiet_state_is_advanced_only_near_its_changes(edges_of, monkeypatch,
     assert min(records_per_pass[2:]) < 1000
 
 
+@pytest.fixture
+def rows_per_pass(monkeypatch):
+    """The number of rows that each pass stores."""
+    stored = []
+
+    def counted(frame, **metrics):
+        result = checkpoint(frame, **metrics)
+        if "changed" in metrics:
+            stored.append(result.rows)
+        return result
+
+    monkeypatch.setattr(propagation, "checkpoint", counted)
+    return stored
+
+
+def test_peeling_a_chain_beside_a_hub_stores_only_the_chain(edges_of, monkeypatch, rows_per_pass):
+    monkeypatch.setattr(LIMITS, "max_task_rows", 1000)
+    # The whole wheel is two hops from every vertex of the chain.
+    edges = ring(1, 1000) + [(v, v + 1) for v in range(1000, 1022)]
+    edges += [(0, v) for v in range(1, 1023)]
+    expected = brute_force.core_numbers(brute_force.neighbors(edges))
+    assert dict(rows(cores.core_numbers(edges_of(edges)))) == expected
+    assert rows_per_pass[0] == 1023 and max(rows_per_pass[1:5]) < 25
+
+
+def test_trimming_a_chain_stores_only_the_chain(edges_of, monkeypatch, rows_per_pass):
+    monkeypatch.setattr(LIMITS, "max_task_rows", 800)
+    edges = [edge for start in range(0, 900, 3) for edge in ring(start, 3)]
+    edges += [(0, 2)] + [(v, v + 1) for v in range(899, 921)]
+    expected = [(v, v - v % 3, 3) for v in range(900)] + [(v, v, 1) for v in range(900, 922)]
+    assert rows(components.strong_components(edges_of(edges))) == expected
+    assert rows_per_pass[0] == 919 and max(rows_per_pass[1:5]) < 25
+
+
+@pytest.mark.parametrize("job", ["cheapest_paths", "earliest_arrival", "ball_sizes", "shortcuts"])
+def test_putting_the_state_to_rest_changes_no_result(spark, edges_of, ids_of, monkeypatch, job):
+    edges = ring(0, 14) + [(0, 9), (3, 20), (20, 1)] + [(0, 30), *ring(30, 13)]
+    log = [(n, at(n), at(n), "add", src, dst) for n, (src, dst) in enumerate(edges)]
+    graph, log, sources = edges_of(edges), frame_of(spark, log, EDGE_EVENTS), ids_of([0, 1, 99])
+    monkeypatch.setattr(shortcuts, "hub_degree", lambda graph, links: 2)
+    run = {
+        "cheapest_paths": lambda: weighted.cheapest_paths(graph, sources, max_hops=12),
+        "earliest_arrival": lambda: events.earliest_arrival(log, sources, max_hops=12),
+        "ball_sizes": lambda: sketches.ball_sizes(Graph.of(graph), radius=12),
+        "shortcuts": lambda: shortcuts.shortcut_links(graph),
+    }[job]
+    expected = rows(run())
+    monkeypatch.setattr(
+        propagation.EdgeIndex, "_is_quiet", lambda index, state: state.metrics["changed"] > 0
+    )
+    assert_rows(run(), expected)
+
+
 def test_a_sharded_hub_sends_along_each_edge_once(edges_of, as_if_huge, capsys):
     graph = Graph.of(edges_of([(0, v) for v in range(1, 300)]))
     state = graph.vertices.selectExpr("id", "1L AS walks")
