@@ -204,10 +204,10 @@ def test_a_quiet_state_is_advanced_only_near_its_changes(edges_of, monkeypatch,
 @pytest.fixture
 def rows_per_pass(monkeypatch):
     """The number of rows that each pass stores."""
-    stored = []
+    stored, store = [], propagation.checkpoint
 
     def counted(frame, **metrics):
-        result = checkpoint(frame, **metrics)
+        result = store(frame, **metrics)
         if "changed" in metrics:
             stored.append(result.rows)
         return result
@@ -226,13 +226,18 @@ def test_peeling_a_chain_beside_a_hub_stores_only_the_chain(edges_of, monkeypatc
     assert rows_per_pass[0] == 1023 and max(rows_per_pass[1:5]) < 25
 
 
-def test_trimming_a_chain_stores_only_the_chain(edges_of, monkeypatch, rows_per_pass):
+def test_trimming_a_chain_moves_and_stores_only_the_chain(
+    edges_of, monkeypatch, records_per_pass, rows_per_pass
+):
     monkeypatch.setattr(LIMITS, "max_task_rows", 800)
     edges = [edge for start in range(0, 900, 3) for edge in ring(start, 3)]
     edges += [(0, 2)] + [(v, v + 1) for v in range(899, 921)]
     expected = [(v, v - v % 3, 3) for v in range(900)] + [(v, v, 1) for v in range(900, 922)]
     assert rows(components.strong_components(edges_of(edges))) == expected
     assert rows_per_pass[0] == 919 and max(rows_per_pass[1:5]) < 25
+    # The full pass moves the most, and the one after it still has to cache the state.
+    full = records_per_pass.index(max(records_per_pass[:5]))
+    assert max(records_per_pass[full + 2 : full + 5]) < 919 / 2
 
 
 @pytest.mark.parametrize("job", ["cheapest_paths", "earliest_arrival", "ball_sizes", "shortcuts"])
