@@ -14,6 +14,7 @@ from hopspan.operators.graph import Graph
 from hopspan.operators.pairs import answer, distinct_pairs
 from hopspan.plans.checkpoints import Measured, checkpoint
 from hopspan.plans.scratch import scratch_scope
+from hopspan.plans.sessions import sized_for
 from hopspan.schemas import MAX_DEPTH, require_integer
 
 # As many hubs as fit in one lane when each is searched in both directions.
@@ -39,6 +40,8 @@ def pair_distances(edges: DataFrame, requests: DataFrame, max_depth: int = MAX_D
         "greatest(lower_bound, 1L) AS at_least",
         f"least(upper_bound - 1, {max_depth}L) AS at_most",
     )
+    # A pair is compared with every search, which is far more work than its few bytes suggest.
+    bounded = sized_for(bounded, pairs.rows * hubs.rows)
     bounded = checkpoint(bounded, open="count_if(at_least <= at_most)")
 
     ways = bounded.frame.where(f"upper_bound <= {max_depth}")

@@ -48,12 +48,15 @@ class Rule:
     each column of the new state as a SQL aggregate over the rows that meet at a vertex. There,
     `own` is true on the vertex's previous row, if it had one, and `sender` is the vertex that a
     row came from. Both may also use the edges' attributes. `then` is applied to the merged state.
+    Rows that agree in the keys `together` are merged by one task, so `then` can group them without
+    a further shuffle. The caller must know such groups to be small.
     """
 
     sends: str
     merge: dict[str, str]
     keys: tuple[str, ...] = ()
     then: Callable[[DataFrame], DataFrame] = lambda state: state
+    together: tuple[str, ...] = ()
 
 
 def own(column: str) -> str:
@@ -141,7 +144,10 @@ class EdgeIndex:
                 sent = sent.where("shard = 0 OR dst IS NOT NULL")
             else:
                 sent = senders.join(self._edges, condition, "left")
-            state = rule.then(sent.select(*addressed).groupBy(*group).agg(*merged))
+            sent = sent.select(*addressed)
+            if rule.together:
+                sent = sent.repartition(self.partitions, *rule.together)
+            state = rule.then(sent.groupBy(*group).agg(*merged))
         return state
 
     def advance(self, state: DataFrame, rule: Rule, hops: int, **metrics: str) -> Measured:
