@@ -3,6 +3,7 @@
 It finds, for example, the documents that most resemble each item of a benchmark. The corpus is
 tokenised once into *segments*, rows that each hold the term counts of a few hundred documents.
 Segments never move: blocks of queries are sent to them, and each task returns only its own best.
+A segment holds no statistic of the corpus, so a stored index grows by adding segments alone.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopspan.functions.aggregates import grouped
@@ -25,15 +26,23 @@ from hopspan.llm.max_sketch import Leaders, Postings, QueryTerms
 from hopspan.llm.text import binary_array, flat_bytes, hash_bytes, slices
 from hopspan.plans.checkpoints import Measured, checkpoint, union_all
 from hopspan.plans.joins import balanced_join
+from hopspan.plans.sessions import session_with
 from hopspan.schemas import require_integer, require_integer_columns
+from hopspan.sources.stored import VersionedFolder
 
 _SEGMENT = """ids array<bigint>, lengths array<bigint>, sizes array<bigint>, terms binary,
               counts binary, vocabulary array<binary>, holders array<bigint>"""
+_TOTALS = {
+    "documents": "coalesce(sum(size(array_remove(lengths, 0L))), 0)",
+    "total_length": "coalesce(sum(aggregate(lengths, 0L, (sum, length) -> sum + length)), 0)",
+}
 _HITS = "query bigint, doc_id bigint, score bigint"
 _SEGMENT_BYTES = 1 << 21
 _SEGMENT_DOCUMENTS = 1024
 # A query takes at least so much room in a block, for its row of bounds.
 _LEAST_QUERY_SIZE = 32
+# A segment takes megabytes, and the Parquet reader would otherwise hold thousands of them.
+_FEW_ROWS_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "8"}
 
 # Each byte as it is in a term, or 0 if it separates terms.
 _IN_TERM = np.array(
@@ -76,16 +85,32 @@ def build_index(docs: DataFrame) -> LexicalIndex:
 
     A term is a run of ASCII letters and digits and of characters beyond ASCII, with A to Z folded.
     A null text, or one without a term, is not counted and never found. A repeated row counts each
-    time. A text is held whole, in about ten times its size.
+    time. A text is held whole, in about 8 times its size, or 20 if its terms are single letters.
+    """
+    segments = checkpoint(_segments_of(docs), **_TOTALS)
+    return LexicalIndex(segments.frame, **segments.metrics)
+
+
+class StoredIndex:
+    """An index in Parquet that grows batch by batch, so that each text is tokenised only once.
+
+    It ranks exactly as `build_index` over the documents of all its batches would.
     """
-    require_integer_columns(docs, "doc_id")
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    segments = checkpoint(
-        texts.mapInArrow(_segments, _SEGMENT),
-        documents="coalesce(sum(size(array_remove(lengths, 0L))), 0)",
-        length="coalesce(sum(aggregate(lengths, 0L, (sum, length) -> sum + length)), 0)",
-    )
-    return LexicalIndex(segments.frame, segments.metrics["documents"], segments.metrics["length"])
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._batches = VersionedFolder(session_with(spark, _FEW_ROWS_AT_ONCE), path, _SEGMENT)
+
+    def add(self, batch: int, docs: DataFrame) -> None:
+        """Index (doc_id, text) as number `batch`. If that is stored already, nothing changes."""
+        require_integer("batch", batch, 0)
+        self._batches.write(batch, _segments_of(docs))
+
+    def open(self, up_to: int | None = None) -> LexicalIndex:
+        """The index of all batches, or of those numbered `up_to` at most; empty without any."""
+        segments = self._batches.read_all()
+        if up_to is not None:
+            segments = segments.where(F.col("version") <= up_to)
+        return LexicalIndex(segments.drop("version"), *grouped(segments, **_TOTALS).first())
 
 
 def search(
@@ -158,6 +183,11 @@ def _term_lists(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, terms.cast(pa.binary()))
 
 
+def _segments_of(docs: DataFrame) -> DataFrame:
+    require_integer_columns(docs, "doc_id")
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_segments, _SEGMENT)
+
+
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"], _SEGMENT_BYTES):

@@ -10,7 +10,7 @@ import pytest
 
 from hopspan.llm import queries, queries_sql
 from hopspan.llm.arrays import mix
-from hopspan.llm.lexical_search import Bm25, build_index, search
+from hopspan.llm.lexical_search import Bm25, StoredIndex, build_index, search
 from hopspan.llm.max_sketch import Leaders, Postings, QueryTerms, upper_bounds
 from tests.llm.brute_force import best_documents
 from tests.llm.corpus import (
@@ -58,6 +58,20 @@ def test_results_match_brute_force(spark, corpus, options):
     assert_clashing_columns_kept(found.collect())
 
 
+def test_a_stored_index_grows_by_batches_and_ignores_a_replay(spark, corpus, tmp_path):
+    docs, asked = corpus
+    stored = StoredIndex(spark, str(tmp_path / "index"))
+    assert stored.open().documents == 0
+    for batch, part in [(0, docs[:90]), (1, []), (2, docs[90:]), (2, docs[90:])]:
+        stored.add(batch, frame_of(spark, part, DOCS))
+
+    reopened = StoredIndex(spark, str(tmp_path / "index"))
+    for up_to, indexed in [(None, docs), (1, docs[:90])]:
+        found = search(reopened.open(up_to), frame_of(spark, asked, ITEMS))
+        best = [(n, *hit) for n, text in asked for hit in best_documents(indexed, text, 10, 8, 75)]
+        assert_rows(found.select("item", "rank", "doc_id", "score"), best)
+
+
 def test_ties_go_to_the_lowest_ids_across_segments(spark):
     docs = spark.range(5000, numPartitions=2).selectExpr(
         "-id AS doc_id", "if(id % 3 = 0, 'echo', 'other') AS text"
