@@ -2,10 +2,12 @@
 
 import itertools
 
+import pytest
+
 from hopspan.operators import flows
 from hopspan.queries import distances
 from tests import brute_force
-from tests.support import assert_rows, random_edges, read_records, rows
+from tests.support import assert_rows, random_edges, read_records, ring, rows
 
 
 def routes(edges: list[tuple], landmarks: list) -> list[tuple]:
@@ -28,13 +30,18 @@ def test_many_pairs_over_a_narrow_cut(edges_of, ids_of):
     assert_rows(found, routes(edges, landmarks))
 
 
-def test_thousands_of_routes_through_one_hub_take_two_phases(spark, ids_of, monkeypatch):
+@pytest.mark.parametrize("among_unreached, needed", [([], 1), (ring(5000, 10), 2)])
+def test_thousands_of_routes_through_one_hub_take_two_phases_at_most(
+    spark, edges_of, ids_of, monkeypatch, among_unreached, needed
+):
+    """Ten ways into the target are never reached. Unless they are dead ends, that takes a phase."""
     relabel, phases = flows._relabel, []
     monkeypatch.setattr(flows, "_relabel", lambda *given: phases.append(1) or relabel(*given))
     path = "stack(4, -1L, id, id, -2L, -2L, id + 5000, id + 5000, -3L) AS (src, dst)"
     edges = spark.range(3000).selectExpr(path).where("NOT (src = -2 AND dst < 5010)")
+    edges = edges.union(edges_of(among_unreached))
     assert rows(flows.independent_routes(edges, ids_of([-1, -3]))) == [(-3, -1, 0), (-1, -3, 2990)]
-    assert len(phases) == 2
+    assert len(phases) == needed
 
 
 def test_the_sample_graph(spark, small_data):
