@@ -14,11 +14,14 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from hopspan.llm.arrays import RangeHashes, mix, ranges, run_bounds
 
 # A run of so many periods has two whole ones on one side of any boundary inside it.
 FEWEST_REPEATS = 4
+# Long repeats are compared about so many words at a time.
+_WORDS_AT_ONCE = 1 << 18
 
 
 class Runs(NamedTuple):
@@ -66,14 +69,14 @@ def find_runs(ids: np.ndarray, joined: np.ndarray, min_length: int, min_repeats:
 
 def re_pair(ids: np.ndarray, joined: np.ndarray) -> Iterator[Rules]:
     """Replace pairs round by round, until each text is a single symbol."""
-    symbols, places = ids.astype(np.int64), np.arange(len(ids) + 1)
+    symbols, places = ids.astype(np.int32), np.arange(len(ids) + 1, dtype=np.int32)
     unused = int(symbols.max(initial=0)) + 1
     while joined.any():
-        pairs = np.where(joined, symbols[:-1] * unused + symbols[1:], -1)
-        chosen = _winning_pairs(pairs, joined)
-        chosen = chosen[np.argsort(pairs[chosen])]
-        bounds = run_bounds(pairs[chosen])
-        start, middle, end = (places[chosen[bounds[:-1]] + step] for step in range(3))
+        ranks = _pair_ranks(symbols, joined)
+        chosen = _winning_pairs(ranks)
+        chosen = chosen[np.argsort(ranks[chosen])]
+        bounds = run_bounds(ranks[chosen])
+        start, middle, end = places[chosen[bounds[:-1]] + np.arange(3)[:, None]].astype(np.int64)
         yield Rules(middle - start, end - start, places[chosen], bounds)
 
         symbols[chosen] = unused + np.repeat(np.arange(len(start)), np.diff(bounds))
@@ -82,18 +85,31 @@ def re_pair(ids: np.ndarray, joined: np.ndarray) -> Iterator[Rules]:
         joined = np.delete(joined, chosen)
 
 
-def _winning_pairs(pairs: np.ndarray, joined: np.ndarray) -> np.ndarray:
-    """The pairs that are more frequent than their neighbours. A hash of the pair breaks ties."""
-    _, numbers, counts = np.unique(
-        mix(pairs.view(np.uint64)), return_inverse=True, return_counts=True
-    )
-    ranks = np.where(joined, counts[numbers] * len(counts) + numbers, -1)
+def _pair_ranks(symbols: np.ndarray, joined: np.ndarray) -> np.ndarray:
+    """The rank of each pair by frequency and then by its hash, or -1 between two texts."""
+    pairs = symbols[:-1].astype(np.int64)
+    pairs <<= 32
+    pairs |= symbols[1:]
+    pairs[~joined] = -1
+    encoded = pa.array(pairs).dictionary_encode()
+    numbers, distinct = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
+    tie_breaks = (mix(distinct.view(np.uint64)) >> np.uint64(32)).view(np.int64)
+    ranks = np.empty(len(distinct), np.int32)
+    ranks[np.argsort(np.bincount(numbers) << 32 | tie_breaks)] = np.arange(len(distinct))
+    ranks[distinct < 0] = -1
+    return ranks[numbers]
+
+
+def _winning_pairs(ranks: np.ndarray) -> np.ndarray:
+    """The places of the pairs that outrank their neighbours."""
     # Equal neighbours stem from one repeated symbol. They compete as one, and every other is taken.
-    bounds = run_bounds(ranks)
-    around = np.concatenate([[-1], ranks[bounds[:-1]], [-1]])
-    winners = np.flatnonzero((around[1:-1] > around[:-2]) & (around[1:-1] > around[2:]))
-    taken = (np.diff(bounds)[winners] + 1) // 2
-    return np.repeat(bounds[winners], taken) + 2 * ranges(np.zeros_like(taken), taken)
+    slopes = np.sign(np.diff(ranks, prepend=np.int32(-1), append=np.int32(-1))).astype(np.int8)
+    bounds = np.flatnonzero(slopes).astype(np.int32)
+    is_peak = np.diff(slopes[slopes != 0]) < 0
+    firsts = bounds[:-1][is_peak]
+    taken = (bounds[1:][is_peak] - firsts + 1) // 2
+    before = np.cumsum(taken, dtype=np.int32) - taken
+    return np.repeat(firsts - 2 * before, taken) + np.arange(0, 2 * taken.sum(), 2, np.int32)
 
 
 def _crossing_runs(
@@ -105,7 +121,7 @@ def _crossing_runs(
     the words themselves decide how far each goes on.
     """
     long = np.flatnonzero(rules.lengths >= min_length)
-    firsts = rules.uses[rules.bounds[:-1]]
+    firsts = rules.uses[rules.bounds[:-1]].astype(np.int64)
     for step, room in ((1, rules.lengths - rules.splits), (-1, rules.splits)):
         most = np.minimum(room[long] // 2, rules.lengths[long] // min_repeats)
         owners, periods = np.repeat(long, most), ranges(np.ones_like(most), most)
@@ -145,7 +161,7 @@ def _agreement(
         walks, offsets = np.repeat(walking, sizes), ranges(np.full(len(sizes), done), sizes)
         differs = ids[one[walks] + step * offsets] != ids[other[walks] + step * offsets]
         np.minimum.at(lengths, walks[differs], offsets[differs])
-        done, stride = done + stride, 4 * stride
+        done, stride = done + stride, min(4 * stride, 4 + _WORDS_AT_ONCE // len(walking))
         walking = walking[lengths[walking] > done]
     return lengths
 

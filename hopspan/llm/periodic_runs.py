@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopspan.llm.arrays import GOLDEN, bounds_of, covered, mix, ranges, run_bounds, segment_sums
+from hopspan.llm.arrays import GOLDEN, bounds_of, mix, run_bounds, segment_sums
 from hopspan.llm.frames import sliced_udf, struct_of, with_fields
 from hopspan.llm.grammar import FEWEST_REPEATS, find_runs
 from hopspan.llm.text import Words, binary_array
@@ -23,6 +23,7 @@ from hopspan.schemas import require_integer
 _RESULT = """n_words bigint, runs array<struct<start: bigint, length: bigint, period: bigint>>,
              n_dropped bigint, collapsed_text string"""
 _SLICE_BYTES = 1 << 21
+_PAIRS_AT_ONCE = 1 << 16
 
 
 def collapse_periodic_runs(
@@ -40,7 +41,7 @@ def collapse_periodic_runs(
 
     A null text has no words and stays null, and a text without a run stays as it is. Equal texts
     get equal results, and an empty table gives an empty table. A text is held whole, which takes
-    about 100 bytes a word, and up to twice that if all of it repeats.
+    90 to 130 bytes a word, however much of it repeats.
     """
     require_integer("min_words", min_words, 1)
     require_integer("min_repeats", min_repeats, FEWEST_REPEATS)
@@ -61,13 +62,13 @@ def most_repeated(runs: Column) -> Column:
 def _collapse(texts: pa.Array, min_words: int, min_repeats: int) -> pa.StructArray:
     words = Words(texts)
     ids = words.spellings().dictionary_encode().indices.to_numpy()
-    places, joined = _repetitive_stretches(ids, words.rows, min_words, min_repeats)
+    places, joined = _repetitive_stretches(ids, words.counts, min_words, min_repeats)
     found = find_runs(ids[places], joined, min_words, min_repeats)
 
     starts, lengths = places[found.starts], found.ends - found.starts
-    within_text = starts - words.bounds[words.rows[starts]]
+    within_text = starts - words.bounds[np.searchsorted(words.bounds, starts, "right") - 1]
     runs = struct_of(start=within_text, length=lengths, period=found.periods)
-    dropped = covered(len(words), starts + found.periods, starts + lengths)
+    dropped = _covered(len(words), starts + found.periods, starts + lengths)
     return struct_of(
         n_words=words.counts,
         runs=pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds), runs),
@@ -77,24 +78,43 @@ def _collapse(texts: pa.Array, min_words: int, min_repeats: int) -> pa.StructArr
 
 
 def _repetitive_stretches(
-    ids: np.ndarray, rows: np.ndarray, min_words: int, min_repeats: int
+    ids: np.ndarray, word_counts: np.ndarray, min_words: int, min_repeats: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The words that may lie in a run, and whether each is followed by the next of them.
 
     A pair of neighbours in a run recurs in every period, so no run crosses a pair that is rare in
     its text. Pairs that share a counter only make the stretches longer.
     """
-    keys = mix(ids.astype(np.uint64) + rows.astype(np.uint64) * GOLDEN)
-    counters = mix(keys[:-1] + keys[1:] * GOLDEN) >> np.uint64(63 - len(ids).bit_length())
-    counters = counters.view(np.int64)
+    rows = np.repeat(np.arange(len(word_counts), dtype=np.int32), word_counts)
+    counters = _pair_counters(ids, rows)
+    counts = np.zeros(int(counters.max(initial=0)) + 1, np.int32)
+    np.add.at(counts, counters, np.int32(1))
     joined = np.zeros(len(ids), bool)
-    joined[:-1] = (np.bincount(counters) >= min_repeats - 1)[counters] & (rows[:-1] == rows[1:])
+    joined[:-1] = (counts >= min_repeats - 1)[counters] & (rows[:-1] == rows[1:])
 
     bounds = run_bounds(joined)
-    sizes = np.diff(bounds) + 1
-    long = joined[bounds[:-1]] & (sizes >= min_words)
-    places = ranges(bounds[:-1][long], sizes[long])
-    return places, joined[places[:-1]]
+    long = joined[bounds[:-1]] & (np.diff(bounds) + 1 >= min_words)
+    places = np.flatnonzero(_covered(len(ids), bounds[:-1][long], bounds[1:][long] + 1))
+    return places.astype(np.int32), joined[places[:-1]]
+
+
+def _pair_counters(ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A hash of each pair of neighbours and its text, with two to four values for every word."""
+    counters = np.empty(max(len(ids) - 1, 0), np.int32)
+    for start in range(0, len(counters), _PAIRS_AT_ONCE):
+        part = slice(start, start + _PAIRS_AT_ONCE + 1)
+        keys = mix(ids[part].astype(np.uint64) + rows[part].astype(np.uint64) * GOLDEN)
+        hashes = mix(keys[:-1] + keys[1:] * GOLDEN)
+        counters[start : start + len(hashes)] = hashes >> np.uint64(63 - len(ids).bit_length())
+    return counters
+
+
+def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of `size` words lie in any of a few half-open ranges, at one byte for a word."""
+    edges = np.concatenate([starts, ends])
+    order = np.argsort(edges)
+    is_inside = np.cumsum(np.where(order < len(starts), 1, -1)) > 0
+    return np.repeat(np.append(False, is_inside), np.diff(edges[order], prepend=0, append=size))
 
 
 def _without(words: Words, dropped: np.ndarray) -> pa.Array:

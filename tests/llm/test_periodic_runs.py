@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hopspan.llm.grammar import find_runs, re_pair
-from hopspan.llm.periodic_runs import collapse_periodic_runs, most_repeated
+from hopspan.llm.periodic_runs import _collapse, collapse_periodic_runs, most_repeated
 from tests.llm.brute_force import kept_words, periodic_runs
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -90,6 +92,18 @@ def test_very_long_loops_and_periods(spark):
     assert [len(row.runs) for row in found] == [1, 1, 5]
 
 
+@pytest.mark.parametrize("period", ["a ", "a b ", "a b c d e "])
+def test_a_stuck_generator_takes_under_ninety_bytes_a_word(period):
+    texts = pa.array([period * (4_000_000 // len(period))])
+    tracemalloc.start()
+    try:
+        [found] = _collapse(texts, min_words=6, min_repeats=4).to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found["collapsed_text"] == period and peak < 90 * found["n_words"]
+
+
 def test_an_empty_table_and_too_few_repeats(spark):
     assert collapse_periodic_runs(docs_of(spark, [])).collect() == []
     assert by_id(collapse_periodic_runs(docs_of(spark, [None])))[0].runs == []
