@@ -16,6 +16,7 @@ from hopspan.llm.sharding import assign_shards
 from hopspan.llm.substrings import remove_repeated_passages
 from hopspan.llm.token_ids import vocabulary_path
 from hopspan.llm.toxicity import score_toxicity, train_toxicity_model
+from hopspan.plans.checkpoints import checkpoint
 from hopspan.sources.datasets import read_table
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -80,6 +81,8 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).select(
         "doc_id", "lang", "source", size.alias("size"), checksum.alias("text_crc32")
     )
+    # Every dimension takes a pass of its own, and none of them should read the texts again.
+    docs = checkpoint(docs).frame
     return assign_shards(docs, ["lang", "source", "size"], SHARDS).selectExpr(
         "doc_id",
         "size",
