@@ -47,6 +47,12 @@ def test_vertex_reach_shuffles_no_row_per_sketch(spark, graph):
     )
 
 
+def test_the_hop_plot_shuffles_no_row_per_sketch(spark, graph):
+    assert_further_hops_shuffle_only_blocks(
+        spark, lambda hops: sketches.approx_all_pairs_hop_plot(graph, hops)
+    )
+
+
 def test_small_balls_are_exact_and_earlier_states_are_freed(spark, edges_of, any_size, monkeypatch):
     edges = messy_edges(3, 200, 260) + [(1, v) for v in range(300, 500)]
     graph, store, held = Graph.of(edges_of(edges)), blocks.checkpoint_table, []
