@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 
+from hopspan.functions.vectors import VectorRule
 from hopspan.operators.degrees import graph_degrees, with_both_ends
 from hopspan.operators.graph import Graph, distinct_ids
-from hopspan.plans.checkpoints import checkpoint
-from hopspan.plans.propagation import Rule, own
+from hopspan.plans.blocks import read_blocks, spread_vectors
+from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table, union_all
+from hopspan.plans.ranking import numbered
 from hopspan.plans.scratch import scratch_scope
 from hopspan.schemas import MAX_DEPTH, require_integer
 
 DEGREE_COST = "src_out_degree + dst_in_degree"
 
+# The most sources whose prices share the vector of a vertex. Others get a search of their own.
+_SOURCES_AT_ONCE = 512
+# Above every bigint, and so far below 2^64 that adding a toll never wraps around.
+_UNREACHED = np.uint64(2**63)
+
 
 @scratch_scope()
 def cheapest_paths(
@@ -29,15 +37,41 @@ def cheapest_paths(
     base = max_hops + 1
     graph = Graph.of(edges)
     priced = with_both_ends(graph.frame, checkpoint(graph_degrees(graph)))
-    toll = f"if(src = dst, 0L, bigint({cost}) * {base} + 1) AS toll"
-    priced = Graph.from_frame(priced.selectExpr("src", "dst", toll))
-
-    best = "min(if(own, price, price + toll))"
-    merge = {"changed": f"NOT {best} <=> {own('price')}", "price": best}
-    starts = checkpoint(distinct_ids(sources))
-    state = starts.frame.selectExpr("id AS source", "id", "true AS changed", "0L AS price")
-    with priced.index(starts.rows, state_rows=starts.rows * graph.vertex_count) as index:
-        settled = index.settle(state, Rule("changed", merge, keys=("source",)), max_hops)
-    return settled.frame.selectExpr(
+    toll = f"if(src = dst, 0L, bigint({cost}) * {base} + 1) AS weight"
+    priced = checkpoint_table(
+        priced.selectExpr("src", "dst", toll),
+        unfit=f"count_if((weight BETWEEN 0 AND {(2**63 - 1) // max_hops}L) IS NOT TRUE)",
+    )
+    if priced.metrics["unfit"]:
+        raise ValueError("cost must not be null or negative, nor so high that a path's overflows")
+
+    starts = checkpoint(numbered(checkpoint(distinct_ids(sources)), ["id"], "slot"))
+    prices = [starts.frame.selectExpr("id AS source", "id", "0L AS price")]
+    for first in range(0, starts.rows, _SOURCES_AT_ONCE):
+        count = min(_SOURCES_AT_ONCE, starts.rows - first)
+        seeds = starts.select("id", f"slot - {first} AS seed")
+        seeds = seeds.where(f"seed >= 0 AND seed < {count}", count)
+        prices.append(_prices(priced, graph.vertex_count, seeds, max_hops))
+    return union_all(prices).selectExpr(
         "source", "id", f"price DIV {base} AS cost", f"price % {base} AS hops"
     )
+
+
+def _prices(priced: Measured, vertex_count: int, seeds: Measured, max_hops: int) -> DataFrame:
+    """(source, id, price) for the other vertices reached. A source's `seed` is its column."""
+
+    def plant(prices: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> None:
+        prices[rows, columns] = 0
+
+    def pay(prices: np.ndarray, tolls: np.ndarray) -> np.ndarray:
+        return prices + tolls.view(np.uint64)[:, None]
+
+    def reached(ids: np.ndarray, state: list[np.ndarray]) -> dict:
+        prices = state[0].view(np.int64)
+        rows, columns = np.nonzero(prices > 0)
+        return {"seed": columns, "id": ids[rows], "price": prices[rows, columns]}
+
+    rule = VectorRule(np.full(seeds.rows, _UNREACHED), plant, np.minimum, pay)
+    blocks = spread_vectors(priced, vertex_count, seeds.frame, rule, max_hops)
+    prices = read_blocks(blocks, reached, "seed bigint, id bigint, price bigint")
+    return prices.join(seeds.select("seed", "id AS source").for_join(), "seed").drop("seed")

@@ -4,7 +4,7 @@ import pytest
 
 from hopspan import Graph
 from hopspan.functions.registers import EXACT_MEMBERS
-from hopspan.operators import sketches
+from hopspan.operators import sketches, weighted
 from hopspan.plans import blocks
 from tests import brute_force
 from tests.support import (
@@ -71,3 +71,15 @@ def test_small_balls_are_exact_and_earlier_states_are_freed(spark, edges_of, any
         for vertex, sizes in exact.items()
     }
     assert max(held) == 1 and scratch_tables(spark) <= before
+
+
+def test_cheapest_paths_shuffle_no_row_per_source_and_edge(spark, graph, ids_of):
+    assert_further_hops_shuffle_only_blocks(
+        spark, lambda hops: weighted.cheapest_paths(graph, ids_of(range(20)), hops)
+    )
+
+
+def test_sources_beyond_one_vector_are_searched_too(edges_of, ids_of, monkeypatch):
+    monkeypatch.setattr(weighted, "_SOURCES_AT_ONCE", 2)
+    found = weighted.cheapest_paths(edges_of([(1, 2), (3, 2)]), ids_of([0, 1, 3]))
+    assert rows(found) == [(0, 0, 0, 0), (1, 1, 0, 0), (1, 2, 3, 1), (3, 2, 3, 1), (3, 3, 0, 0)]
