@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from hopspan.functions.aggregates import grouped
 from hopspan.functions.bits import MASK_WIDTH
-from hopspan.operators.balls import hub_degree, meet_in_the_middle
+from hopspan.operators.balls import hub_degree
 from hopspan.operators.degrees import two_way_degrees
 from hopspan.operators.distance_index import DistanceIndex
 from hopspan.operators.graph import Graph
 from hopspan.operators.pairs import answer, distinct_pairs
+from hopspan.operators.rims import meet_in_the_middle
 from hopspan.plans.checkpoints import Measured, checkpoint
 from hopspan.plans.scratch import scratch_scope
 from hopspan.plans.sessions import sized_for
