@@ -3,16 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hopspan.functions.aggregates import grouped
 from hopspan.operators.components import weak_components
-from hopspan.operators.degrees import with_both_ends
+from hopspan.operators.degrees import busy_vertex, with_both_ends
 from hopspan.operators.forest import Forest
 from hopspan.operators.graph import Graph
-from hopspan.plans.checkpoints import Measured, checkpoint
+from hopspan.plans.checkpoints import Measured, checkpoint, union_all
 from hopspan.plans.joins import balanced_join
+from hopspan.plans.propagation import HOPS_PER_PASS, Rule, own
 from hopspan.plans.scratch import scratch_scope
 
+# Every vertex is red or blue in each of 12 colourings. A colour is a bit, and a vertex passes on
+# only the `colours` that it has itself.
+_COLOURINGS = 12
+_RED = 2**_COLOURINGS - 1
+_BLUE = _RED << _COLOURINGS
+_SPREAD_COLOURS = Rule(
+    sends="fresh <> 0",
+    merge={
+        "fresh": f"bit_or(fresh) & {own('colours & ~arrived')}",
+        "arrived": "bit_or(if(own, arrived, fresh))",
+        "colours": own("colours"),
+    },
+)
+# The colours spread for so many passes, or until this share of the vertices is in the block.
+# Members that they miss are left to the forest.
+_MOST_PASSES = 3
+_ENOUGH_MEMBERS = 0.75
+
 
 @scratch_scope()
 def cut_vertices(edges: DataFrame | Graph) -> DataFrame:
@@ -23,15 +43,91 @@ def cut_vertices(edges: DataFrame | Graph) -> DataFrame:
 
     No vertex is actually removed. The edges of a spanning forest are grouped into blocks that
     share cycles (Tarjan and Vishkin, 1985), and each block at a vertex is one of its pieces. The
-    number of jobs is logarithmic in the size of the graph, whatever its shape.
+    number of jobs is logarithmic in the size of the graph, whatever its shape. Most of a tangled
+    graph lies in one block, which is found first and enters the forest as a single vertex.
     """
     graph = Graph.undirected(edges)
+    if graph.is_tangled:
+        return _around_main_block(graph)
+    return _count_pieces(_nodes_with_blocks(graph))
+
+
+def _nodes_with_blocks(graph: Graph) -> Measured:
     forest = Forest.spanning(graph)
     blocks = checkpoint(weak_components(_on_common_cycles(graph, forest)))
     labelled = balanced_join(forest.nodes.frame, blocks, ["id"], "left").selectExpr(
-        "id", "root", "parent", "size", "coalesce(component, id) AS block"
+        *forest.nodes.frame.columns, "coalesce(component, id) AS block"
+    )
+    return checkpoint(labelled, roots="count_if(parent IS NULL)")
+
+
+def _main_block(graph: Graph, pole: int) -> tuple[Measured, Measured]:
+    """Vertices, `pole` among them, that no single loss can part, and the rows of all the others.
+
+    Red spreads from `pole` and blue from a neighbour. Paths of different colours share no vertex,
+    so a vertex that both colours of one colouring reach is on a cycle with those two.
+    """
+    other, drawn = busy_vertex(graph, next_to=pole), f"(xxhash64(id) & {_RED})"
+    colours = f"""CASE id WHEN {pole}L THEN {_RED} WHEN {other}L THEN {_BLUE}
+                  ELSE {drawn} | shiftleft({drawn} ^ {_RED}, {_COLOURINGS}) END"""
+    start = f"if(id IN ({pole}L, {other}L), colours, 0L)"
+    state = graph.vertices.selectExpr("id", f"{colours} AS colours")
+    state = state.selectExpr("*", f"{start} AS fresh", f"{start} AS arrived")
+    is_member = f"(id IN ({pole}L, {other}L) OR shiftright(arrived, {_COLOURINGS}) & arrived <> 0)"
+    with graph.index() as index:
+        for _ in range(_MOST_PASSES):
+            spread = index.advance(
+                state, _SPREAD_COLOURS, HOPS_PER_PASS, members=f"count_if({is_member})"
+            )
+            state, members = spread.frame, spread.where(is_member, spread.metrics["members"])
+            if members.rows > _ENOUGH_MEMBERS * graph.vertex_count:
+                break
+        return members.select("id"), index.rows_from(state.where(f"NOT {is_member}"))
+
+
+def _around_main_block(graph: Graph) -> DataFrame:
+    """The rows of `cut_vertices`, from the *parts* that the graph has without its main block.
+
+    A member of the block cuts off the parts that touch no other member. To any other vertex, the
+    block is as good as one vertex of its weight.
+    """
+    pole = busy_vertex(graph)
+    members, outer = _main_block(graph, pole)
+    outside = outer.where("src <=> dst", graph.vertex_count - members.rows)
+    steps = balanced_join(outer.frame, outside.select("dst", "true AS stays"), ["dst"], "left")
+    steps = checkpoint(steps).frame
+    within = steps.where("stays").select("src", "dst")
+    parts = checkpoint(weak_components(within).toDF("src", "part", "size"))
+    steps = checkpoint(balanced_join(steps, parts, ["src"])).frame
+    ties = steps.where("stays IS NULL")
+    hanging = checkpoint(
+        grouped(ties, "part", "size", id="min(dst)", alone="min(dst) = max(dst)"),
+        vertices="coalesce(sum(size), 0)",
+        singles="count_if(size = 1)",
     )
-    return _count_pieces(checkpoint(labelled, roots="count_if(parent IS NULL)"))
+
+    fallen = hanging.frame.where("alone").select("id", "size")
+    fallen = fallen.union(members.frame.selectExpr("id", "0L"))
+    others = f"{members.rows + hanging.metrics['vertices'] - 1}L"
+    cut_off = f"{others} - greatest(max(size), {others} - sum(size))"
+    of_members = grouped(fallen, "id", pieces="count(1)", cut_off=cut_off)
+    singles = steps.where("size = 1").withColumnRenamed("src", "id")
+    of_singles = grouped(singles, "id", pieces="bigint(bool_or(id <> dst))", cut_off="0L")
+
+    links = steps.where("size > 1").selectExpr("src", f"if(stays, dst, {pole}L) AS dst")
+    nodes = _nodes_with_blocks(Graph.undirected(links))
+    nodes = _with_weight(nodes, pole, members.rows + hanging.metrics["singles"])
+    return union_all([of_members, of_singles, _count_pieces(nodes).where(F.col("id") != pole)])
+
+
+def _with_weight(nodes: Measured, vertex: int, weight: int) -> Measured:
+    """Let `vertex` count as `weight` vertices in the size of every subtree that holds it."""
+    node = nodes.frame.where(F.col("id") == vertex).first()
+    if node is None:
+        return nodes
+    holds = f"root = {node.root}L AND first <= {node.first}L AND stop > {node.first}L"
+    sized = nodes.frame.withColumn("size", F.expr(f"size + if({holds}, {weight - 1}L, 0L)"))
+    return Measured(sized, nodes.rows, nodes.metrics)
 
 
 def _on_common_cycles(graph: Graph, forest: Forest) -> DataFrame:

@@ -12,6 +12,8 @@ from hopspan.plans.joins import frequent_keys, lookup_join
 from hopspan.plans.sizing import LIMITS
 from hopspan.schemas import require_integer_columns
 
+_SAMPLED_EDGES = 100_000
+
 
 def count_copies(edges: DataFrame) -> DataFrame:
     """(src, dst, copies): each distinct edge with the number of rows that hold it."""
@@ -64,6 +66,16 @@ def busiest_vertices(graph: Graph, count: int, score: str = "out_degree + in_deg
     return graph_degrees(graph).orderBy(F.expr(score).desc(), "id").limit(count).select("id")
 
 
+def busy_vertex(undirected: Graph, next_to: int | None = None) -> int:
+    """A vertex with many links, by a sample; if asked, a neighbour of `next_to`. One must exist."""
+    fraction = min(1.0, _SAMPLED_EDGES / undirected.edge_count)
+    counts = undirected.edges.select("src").sample(fraction=fraction, seed=0).groupBy("src").count()
+    if next_to is not None:
+        neighbors = undirected.edges.where(F.col("dst") == next_to)
+        counts = neighbors.join(F.broadcast(counts), "src", "left")
+    return counts.orderBy(F.desc("count"), "src").first().src
+
+
 def vertex_degrees(edges: DataFrame) -> DataFrame:
     """Each vertex's edge rows (`*_edges`) and distinct other neighbours (`*_degree`), both ways."""
     ends = count_copies(edges).selectExpr(

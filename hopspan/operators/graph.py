@@ -13,6 +13,7 @@ from hopspan.plans.checkpoints import Measured, checkpoint_table
 from hopspan.plans.joins import balanced_join
 from hopspan.plans.propagation import EdgeIndex
 from hopspan.plans.scratch import Scratch
+from hopspan.plans.sizing import LIMITS
 from hopspan.schemas import require_integer_columns
 
 
@@ -101,6 +102,11 @@ class Graph:
         """The number of rows in `frame`."""
         return self.vertex_count + self.edge_count
 
+    @property
+    def is_tangled(self) -> bool:
+        """Whether an undirected graph is large, and has clearly more links than a forest."""
+        return self.edge_count > max(3 * self.vertex_count, LIMITS.min_task_rows)
+
     @property
     def vertices(self) -> DataFrame:
         """One `id` per vertex."""

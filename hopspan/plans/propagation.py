@@ -123,6 +123,15 @@ class EdgeIndex:
         self._pinned.append(with_fixed_partitions(laid_out, self.partitions).persist())
         return self._pinned[-1]
 
+    def rows_from(self, tails: DataFrame) -> Measured:
+        """The edges and loop rows of the distinct `id`s in `tails`. No other row is moved."""
+        rows = self._edges.join(tails.selectExpr("id AS src"), "src", "left_semi")
+        if self._hubs:
+            senders = self._on_every_shard(tails.selectExpr("id AS sender"))
+            is_sent = F.expr("sender = src AND shard = edge_shard")
+            rows = self._edges.join(senders, is_sent, "left_semi").drop("edge_shard")
+        return checkpoint_table(with_fixed_partitions(rows, self.partitions))
+
     def fits(self, state_rows: int) -> bool:
         """False once the state has outgrown the partitions and the index should be rebuilt."""
         return state_rows <= 2 * self.partitions * LIMITS.max_task_rows

@@ -60,6 +60,13 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(LIMITS, "broadcast_rows", 4)
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Lower the limits so that a few thousand edges are shuffled, over a few tasks."""
+    monkeypatch.setattr(LIMITS, "min_task_rows", 2000)
+    monkeypatch.setattr(LIMITS, "broadcast_rows", 150)
+
+
 @pytest.fixture(params=["small", "as_if_huge"])
 def any_size(request):
     """Run a test with both the small-data and the large-data strategies."""
