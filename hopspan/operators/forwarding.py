@@ -12,14 +12,14 @@ from hopspan.operators.graph import Graph, clean_edges
 from hopspan.operators.pairs import answer
 from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table, union_all
 from hopspan.plans.joins import balanced_join
-from hopspan.plans.propagation import HOPS_PER_PASS
 from hopspan.plans.scratch import scratch_scope
-from hopspan.plans.sessions import sized_for
-from hopspan.plans.sizing import LIMITS
+from hopspan.plans.sessions import sized_for, with_fixed_partitions
+from hopspan.plans.sizing import partitions_for
 from hopspan.schemas import MAX_DEPTH, require_integer
 
-_CHAIN = ["src", "dst", "topic"]
-_UNDER_WAY = "holder <> dst"
+_PLACE = ["holder", "topic"]
+# A walk without a topic gets one that no vertex has, so that it can be joined like the others.
+_TOPIC, _NO_TOPIC = "concat('=', min(topic))", ""
 
 
 @scratch_scope()
@@ -34,65 +34,94 @@ def forwarding_chains(
     `max_hops` passes, or 'stuck'. `route` lists its holders.
 
     A chain rules out fewer than `max_hops` neighbours, so it needs only that many of a holder's
-    best, overall and per topic. A hub's edges are ranked once and never copied per message.
+    best, overall and per topic. A hub's edges are ranked once and never copied per message. Until
+    its last pass, a chain depends only on its start and the target's topic. So it is walked without
+    regard to the target, and then cut at the first holder that has an edge there.
     """
     require_integer("max_hops", max_hops, 1)
     graph = Graph.of(edges)
-    topics = checkpoint(grouped(labels.dropna(subset=["id", "topic"]), "id", topic="min(topic)"))
+    topics = checkpoint(grouped(labels.dropna(subset=["id", "topic"]), "id", topic=_TOPIC))
     pairs = checkpoint(clean_edges(requests).distinct()).frame
-    chains = balanced_join(pairs, topics.select("id AS dst", "topic"), ["dst"], "left")
-    chains = checkpoint(chains.selectExpr(*_CHAIN, "src AS holder", "array(src) AS route"))
+    pairs = balanced_join(pairs, topics.select("id AS dst", "topic"), ["dst"], "left")
+    pairs = checkpoint(pairs.fillna({"topic": _NO_TOPIC}))
 
     heads = grouped(graph.frame, "src", reach="count(1) - 1").withColumnRenamed("src", "id")
     heads = checkpoint(heads.join(topics.for_join(), "id", "left").withColumnRenamed("id", "dst"))
     steps = balanced_join(graph.edges.withColumnRenamed("src", "holder"), heads, ["dst"])
-    steps = checkpoint_table(steps).frame
-    targets = checkpoint(pairs.select("dst").distinct())
-    final = balanced_join(steps, targets, ["dst"]).selectExpr("holder", "dst", "dst AS direct")
-    advice = {
-        ("holder", "dst"): checkpoint_table(final),
-        ("holder", "topic"): _shortlists(steps.dropna(), ["holder", "topic"], max_hops, "on_topic"),
-        ("holder",): _shortlists(steps, ["holder"], max_hops, "overall"),
-    }
-
-    # Broadcast advice serves several hops of one job. Salted joins need their input stored.
-    is_small = max(table.rows for table in advice.values()) <= LIMITS.broadcast_rows
-    stride, ended, hops = HOPS_PER_PASS if is_small else 1, [], 0
-    while chains.rows and hops < max_hops:
-        moved = chains.frame
-        for _ in range(min(stride, max_hops - hops)):
-            moved, hops = _passed_on(moved, advice), hops + 1
-        moved = sized_for(moved, max(graph.size, chains.rows))
-        moved = checkpoint_table(moved, under_way=f"count_if({_UNDER_WAY})")
-        ended.append(moved.frame.where(f"({_UNDER_WAY}) IS NOT TRUE"))
-        chains = moved.where(_UNDER_WAY, moved.metrics["under_way"])
-
-    outcome = """CASE WHEN holder IS NULL THEN 'stuck' WHEN holder = dst THEN 'delivered'
-                      ELSE 'expired' END AS outcome"""
-    results = union_all([*ended, chains.frame]).selectExpr("src", "dst", outcome, "route")
+    walks = _walks(checkpoint_table(steps), pairs.frame.select("src", "topic").distinct(), max_hops)
+    chains = checkpoint(balanced_join(pairs.frame, walks, ["src", "topic"]).drop("topic"))
+
+    results = _cut_at_delivery(graph, chains, max_hops)
     return answer(requests.dropna(subset=["src", "dst"]), results).selectExpr(
         "request_id", "outcome", "size(route) - 1L AS hops", "route"
     )
 
 
-def _shortlists(steps: DataFrame, keys: Sequence[str], length: int, name: str) -> Measured:
-    """For each value of `keys`, the best heads in order. The lists weigh as much as their entries.
+def _walks(steps: Measured, starts: DataFrame, max_hops: int) -> Measured:
+    """(src, topic, route): where a message goes that never meets its target.
+
+    The shortlists are cached where they were ranked, and a pass moves only those that it needs.
+    """
+    walks = checkpoint(starts.selectExpr("src AS holder", "topic", "array(src) AS route"))
+    entries = walks.rows * (max_hops + 1)
+    partitions = partitions_for(starts.sparkSession, max(steps.rows, entries))
+    on_topic, overall = (
+        with_fixed_partitions(lists, partitions).persist()
+        for lists in (
+            _shortlists(steps.frame.dropna(), _PLACE, max_hops, "on_topic"),
+            _shortlists(steps.frame, ["holder"], max_hops, "overall"),
+        )
+    )
+    ended, hops = [], 0
+    try:
+        while walks.rows and hops < max_hops:
+            hops += 1
+            places = walks.frame.select(*_PLACE).distinct()
+            places = places.join(on_topic, _PLACE, "left").join(overall, "holder", "left")
+            ranked = "array_union(coalesce(on_topic, array()), coalesce(overall, array()))"
+            advice = places.selectExpr(*_PLACE, f"slice({ranked}, 1, {hops}) AS options")
+            advice = checkpoint(with_fixed_partitions(advice, partitions), n="sum(size(options))")
+            advice = Measured(advice.frame, max(advice.rows, advice.metrics["n"]))
+            moved = sized_for(_passed_on(walks.frame, advice), walks.rows * hops)
+            moved = checkpoint_table(moved, under_way="count(holder)")
+            ended.append(moved.frame.where("holder IS NULL"))
+            walks = moved.where("holder IS NOT NULL", moved.metrics["under_way"])
+    finally:
+        on_topic.unpersist()
+        overall.unpersist()
+    routes = union_all([*ended, walks.frame]).selectExpr("route[0] AS src", "topic", "route")
+    return Measured(routes, entries)
+
+
+def _shortlists(steps: DataFrame, keys: Sequence[str], length: int, name: str) -> DataFrame:
+    """For each value of `keys`, the best heads in order.
 
     Spark cuts each group down to `length` before the shuffle, so a hub's edges never meet.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("reach"), "dst"))
     best = steps.withColumn("place", place).where(F.col("place") <= length)
     lists = grouped(best, *keys, **{name: "sort_array(collect_list(struct(place, dst))).dst"})
-    stored = checkpoint_table(lists, entries=f"coalesce(sum(size({name})), 0)")
-    return Measured(stored.frame, stored.metrics["entries"])
-
-
-def _passed_on(chains: DataFrame, advice: dict[tuple[str, ...], Measured]) -> DataFrame:
-    """Each chain after one more pass. A stuck one has no holder."""
-    for keys, table in advice.items():
-        chains = balanced_join(chains, table, keys, "left")
-    unused = "get(array_except({}, route), 0)".format
-    choice = f"coalesce(direct, {unused('on_topic')}, {unused('overall')})"
-    chosen = chains.selectExpr("*", f"if({_UNDER_WAY}, {choice}, holder) AS next")
-    route = "if(next <> holder, concat(route, array(next)), route) AS route"
-    return chosen.selectExpr(*_CHAIN, "next AS holder", route)
+    return lists.sortWithinPartitions(*keys)
+
+
+def _passed_on(walks: DataFrame, advice: Measured) -> DataFrame:
+    """Each walk after one more pass. A stuck one has no holder."""
+    chosen = balanced_join(walks, advice, _PLACE)
+    chosen = chosen.selectExpr("*", "get(array_except(options, route), 0) AS next")
+    route = "if(next IS NULL, route, concat(route, array(next))) AS route"
+    return chosen.selectExpr("next AS holder", "topic", route)
+
+
+def _cut_at_delivery(graph: Graph, chains: Measured, max_hops: int) -> DataFrame:
+    """(src, dst, outcome, route), where the first holder with an edge to `dst` has delivered."""
+    holders = f"posexplode(slice(route, 1, {max_hops})) AS (passes, holder)"
+    holders = chains.frame.selectExpr("src", "dst", holders)
+    edges = Measured(graph.edges, graph.edge_count).select("src AS holder", "dst")
+    direct = balanced_join(holders, edges, ["holder", "dst"], "left_semi")
+    firsts = checkpoint(grouped(direct, "src", "dst", holders="min(passes) + 1"))
+    route = """CASE WHEN src = dst THEN array(src) WHEN holders IS NULL THEN route
+                    ELSE concat(slice(route, 1, holders), array(dst)) END AS route"""
+    outcome = f"""CASE WHEN src = dst OR holders IS NOT NULL THEN 'delivered'
+                       WHEN size(route) > {max_hops} THEN 'expired' ELSE 'stuck' END AS outcome"""
+    marked = chains.frame.join(firsts.for_join(), ["src", "dst"], "left")
+    return marked.selectExpr("src", "dst", outcome, route)

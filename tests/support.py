@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -105,6 +105,13 @@ def job_group(spark: SparkSession) -> Iterator[str]:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+def rows_and_records(spark: SparkSession, run: Callable[[], DataFrame]) -> tuple[list[tuple], int]:
+    """The rows that `run` gives, and how many records are shuffled for them."""
+    with job_group(spark) as group:
+        found = rows(run())
+    return found, sum(map(sum, shuffled_records(spark, group)))
+
+
 def random_edges(seed: int, vertices: int, edges: int) -> list[tuple[int, int]]:
     draw = random.Random(seed)
     return [(draw.randrange(vertices) - 5, draw.randrange(vertices) - 5) for _ in range(edges)]
