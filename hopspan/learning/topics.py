@@ -6,24 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopspan.functions.aggregates import grouped
-from hopspan.operators.degrees import link_degrees, with_both_ends
+from hopspan.operators.degrees import link_degrees
 from hopspan.operators.graph import Graph
-from hopspan.plans.checkpoints import checkpoint
+from hopspan.plans.checkpoints import checkpoint, checkpoint_table
+from hopspan.plans.joins import balanced_join
 from hopspan.plans.propagation import Rule
+from hopspan.plans.ranking import numbered
 
 # Labels of the ids that are divisible by this are kept back for testing.
 HOLD_OUT_DIVISOR = 5
 # Scores are integers, so their sums, and with them any ties, do not depend on the order of rows.
 _LABEL_SCORE = 10**9
-
-_SPREAD = Rule(
-    sends="score > 0",
-    merge={
-        "score": "sum(if(own, declared, bigint(weight * score)))",
-        "declared": "sum(if(own, declared, 0L))",
-    },
-    keys=("topic",),
-)
+# The scores of so many topics, a *lane*, share a row.
+_LANE_TOPICS = 16
 
 
 def predict_topics(
@@ -41,25 +36,60 @@ def predict_topics(
         )
     ).frame
     training = vertices.where("topic IS NOT NULL AND NOT held_out")
-    topics = grouped(training, "topic", members="count(1)")
-    topic_count, commonest = topics.selectExpr(
-        "count(1)", "min_by(topic, struct(-members, topic))"
-    ).first()
-
-    weight = f"{decay!r}D / sqrt(double(greatest(src_degree, 1)) * greatest(dst_degree, 1))"
-    weighted = with_both_ends(graph.frame, link_degrees(graph))
-    weighted = Graph.from_frame(weighted.selectExpr("src", "dst", f"{weight} AS weight"))
-    seeds = training.selectExpr(
-        "topic", "id", f"{_LABEL_SCORE}L AS score", f"{_LABEL_SCORE}L AS declared"
+    topics = checkpoint(
+        grouped(training, "topic", members="count(1)"),
+        commonest="min_by(topic, struct(-members, topic))",
     )
-    with weighted.index(topic_count, state_rows=topic_count * graph.vertex_count) as index:
-        scores = index.advance(seeds, _SPREAD, hops).frame
+    commonest = topics.metrics["commonest"]
+    slots = checkpoint(numbered(topics.select("topic"), ["topic"], "slot"))
+    seeds = balanced_join(training, slots, ["topic"]).select("id", "slot")
+    scores = _spread(graph, seeds, max(slots.rows, 1), hops, decay)
 
-    best = grouped(scores, "id", best="min_by(topic, struct(-score, topic))")
+    best = checkpoint(grouped(scores, "id", slot="min_by(slot, struct(-score, slot))")).frame
+    best = balanced_join(best, slots.select("slot", "topic AS best"), ["slot"])
     predicted = F.coalesce("best", F.lit(commonest).cast("string")).alias("predicted_topic")
     return vertices.join(best, "id", "left").select("id", "held_out", predicted)
 
 
+def _spread(graph: Graph, seeds: DataFrame, topic_count: int, hops: int, decay: float) -> DataFrame:
+    """(id, slot, score): the best topic of each lane that has reached a vertex from `seeds`.
+
+    A score is null until its topic arrives. An edge holds the degree of its head and a state row
+    that of its vertex. The seeds' own scores are added where they lie, and never travel with a row.
+    """
+    width = min(topic_count, _LANE_TOPICS)
+    keys = ("lane",) if topic_count > width else ()
+    scores = [f"score_{place}" for place in range(width)]
+    degrees = link_degrees(graph).select("id", "greatest(degree, 1) AS degree")
+    edges = balanced_join(graph.frame, degrees.select("id AS dst", "degree AS dst_degree"), ["dst"])
+    edges = Graph.from_frame(edges.select("src", "dst", "dst_degree"))
+    planted = [f"if(slot % {width} = {i}, {_LABEL_SCORE}L, NULL)" for i in range(width)]
+    seeds = seeds.join(degrees.for_join(), "id").selectExpr(
+        "id", "degree", f"slot DIV {width} AS lane", *map("{} AS {}".format, planted, scores)
+    )
+    seeds = checkpoint_table(seeds).frame
+    declared = grouped(seeds, *keys, "id", **{f"own_{name}": f"sum({name})" for name in scores})
+
+    weight = f"{decay!r}D / sqrt(double(degree) * dst_degree)"
+    added = "sum(CASE WHEN own THEN 0 * {0} WHEN {0} > 0 THEN bigint({1} * {0}) END)"
+    merge = {name: added.format(name, weight) for name in scores}
+    totals = [f"{name} + coalesce(own_{name}, 0L) AS {name}" for name in scores]
+    with edges.index(topic_count, state_rows=topic_count * graph.vertex_count) as index:
+        declared = index.pin(checkpoint_table(declared).frame, [*keys, "id"])
+
+        def replant(state: DataFrame) -> DataFrame:
+            joined = state.join(declared, [*keys, "id"], "left")
+            return joined.selectExpr(*keys, "id", "degree", *totals)
+
+        sends = f"greatest(0L, {', '.join(scores)}) > 0"
+        rule = Rule(sends, merge | {"degree": "max(dst_degree)"}, keys, replant)
+        state = index.advance(seeds, rule, hops).frame
+
+    listed, first = f"array({', '.join(scores)})", f"lane * {width}" if keys else "0"
+    slot = f"{first} + array_position({listed}, array_max({listed})) - 1 AS slot"
+    return state.selectExpr("id", slot, f"array_max({listed}) AS score")
+
+
 def topic_accuracy(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     """One row: the number of held-out vertices and the share of them predicted correctly."""
     return grouped(
