@@ -24,13 +24,16 @@ from hopspan.operators.graph import Graph
 from hopspan.plans.checkpoints import Measured, checkpoint
 from hopspan.plans.joins import balanced_join
 from hopspan.plans.ranking import numbered, numbered_within
-from hopspan.plans.sizing import partitions_for
+from hopspan.plans.sizing import LIMITS, partitions_for
 from hopspan.schemas import require_integer
 
 # A middle with at most this many edges on one side adds a bounded number of paths per edge.
 MIN_HUB_DEGREE = 32
 # A hub is worth its place in the lists if it saves a path for every so many edges of the graph.
 _EDGES_PER_SAVED_PATH = 64
+# A vertex is busy if its paths would fill this part of a task.
+_BUSY_PART = 8
+_SAMPLED_ROWS_PER_TASK = 1000
 
 # The most bits that one of Spark's bitmaps holds, and the ordinary rows that it weighs as much as.
 BLOCK_BITS = 32_768
@@ -67,9 +70,8 @@ def two_hop_suggestions(edges: DataFrame | Graph, count: int = 5) -> DataFrame:
     paths = marked.listed_paths()
     if marked.hubs.rows:
         paths = paths.unionByName(_best_through_hubs(marked, count))
-    candidates = grouped(
-        paths, "id", "candidate", via_count="sum(listed) + max(via_hubs)", known="bool_or(is_near)"
-    )
+    merged = {"via_count": "sum(listed) + max(via_hubs)", "known": "bool_or(is_near)"}
+    candidates = grouped(marked.dealt(paths), "id", "salt", "candidate", **merged)
     # Spark keeps each task's best few rows per id before it shuffles for this window.
     place = "row_number() OVER (PARTITION BY id ORDER BY via_count DESC, candidate) AS place"
     best = candidates.where("NOT known").selectExpr("*", place).where(f"place <= {count}")
@@ -105,20 +107,24 @@ class _MarkedGraph:
         )
         paths = "coalesce(sum(if(is_hub, 0D, double(in_degree) * out_degree)), 0D)"
         vertices = checkpoint(vertices, listed_paths=paths, shared=f"count_if({_IS_SHARED})")
-        rows = with_both_ends(graph.frame, vertices.select("id", "feed", "audience", "is_hub"))
-        rows = rows.selectExpr(
-            "src", "dst", "src_feed AS feed", "dst_audience AS audience", "src_is_hub", "dst_is_hub"
-        )
+        fan = "if(is_hub, 1L, out_degree + 1) AS fan"
+        rows = with_both_ends(graph.frame, vertices.select("id", "feed", "audience", "is_hub", fan))
+        lists = "src_feed AS feed", "dst_audience AS audience"
+        rows = rows.selectExpr("src", "dst", *lists, "src_is_hub", "dst_is_hub", "dst_fan")
         return cls(vertices, checkpoint(rows), hubs.select("hub", "out_degree"))
 
+    @property
+    def path_tasks(self) -> int:
+        """Enough tasks to merge the listed paths in memory."""
+        paths = int(self.vertices.metrics["listed_paths"]) + self.edges.rows
+        return partitions_for(self.edges.frame.sparkSession, paths)
+
     def listed_paths(self) -> DataFrame:
         """A row for each vertex itself and each neighbour, and for each path avoiding the hubs."""
-        spark = self.edges.frame.sparkSession
         first = self.edges.where("src <> dst AND NOT dst_is_hub")
         first = first.frame.selectExpr("src AS id", "dst AS middle", "feed")
-        first = first.repartition(
-            partitions_for(spark, int(self.vertices.metrics["listed_paths"])), "id", "middle"
-        )
+        if self.edges.rows <= LIMITS.broadcast_rows:
+            first = first.repartition(self.path_tasks, "id", "middle")
         second = self.edges.where("src <> dst AND NOT src_is_hub")
         second = second.select("src AS middle", "dst AS candidate", "audience")
 
@@ -127,6 +133,20 @@ class _MarkedGraph:
         far = far.selectExpr("id", "candidate", via_hubs, "1 AS listed", "false AS is_near")
         return far.union(self.edges.frame.selectExpr("src", "dst", via_hubs, "0", "true"))
 
+    def dealt(self, paths: DataFrame) -> DataFrame:
+        """`paths` with a `salt`, in partitions by `id` and that salt.
+
+        A vertex's paths meet in one task, so they are merged and summed up in a single shuffle.
+        Only those of a vertex with very many, as a sample tells, are salted with their candidate.
+        """
+        gap = max(1, LIMITS.max_task_rows // _SAMPLED_ROWS_PER_TASK)
+        sample = self.edges.frame.where(f"rand(0) * {gap} < dst_fan")
+        sizes = grouped(sample, "src", paths=f"sum(greatest(dst_fan, {gap}))")
+        busy = checkpoint(sizes.where(f"{_BUSY_PART} * paths > {LIMITS.max_task_rows}"))
+        marked = paths.join(busy.select("src AS id", "true AS busy").for_join(), "id", "left")
+        salted = marked.selectExpr(*paths.columns, "if(busy, candidate, 0L) AS salt")
+        return salted.repartition(self.path_tasks, "id", "salt")
+
     def feeds(self) -> DataFrame:
         return self.vertices.frame.select("feed").distinct()
 
