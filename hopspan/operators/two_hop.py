@@ -53,7 +53,8 @@ def two_hop_reach(edges: DataFrame | Graph) -> DataFrame:
         surplus = shared.per_block(marked.feeds(), surplus_counts, "surplus bigint")
         counts = counts.union(surplus.selectExpr("feed", "-surplus"))
     through_hubs = checkpoint(grouped(counts, "feed", through_hubs="sum(out_degree)"))
-    elsewhere = marked.listed_paths().where("via_hubs = 0").select("id", "candidate").distinct()
+    elsewhere = marked.listed_paths().where("via_hubs = 0").select("id", "candidate")
+    elsewhere = marked.dealt(elsewhere).distinct()
     elsewhere = grouped(elsewhere, "id", elsewhere="count(1)")
 
     counted = balanced_join(marked.vertices.frame, through_hubs, ["feed"], "left")

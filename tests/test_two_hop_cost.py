@@ -7,7 +7,7 @@ from hopspan.plans.sessions import with_fixed_partitions
 from tests.support import job_group, random_edges, rows, shuffled_records
 
 
-@pytest.mark.parametrize("name", ["two_hop_suggestions"])
+@pytest.mark.parametrize("name", ["two_hop_suggestions", "two_hop_reach"])
 def test_a_vertex_sums_up_its_paths_in_one_task(spark, edges_of, as_if_large, name):
     result = getattr(two_hop, name)(edges_of(random_edges(34, 500, 5000)))
     with job_group(spark) as group:
