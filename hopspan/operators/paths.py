@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopspan.functions.aggregates import grouped
+from hopspan.operators.degrees import with_both_ends
 from hopspan.operators.graph import Graph, clean_edges
 from hopspan.operators.search import Search, search
 from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table, union_all
@@ -162,8 +163,34 @@ def _with_end_distances(edges: DataFrame, found: Search) -> DataFrame:
 
 
 def _packed_steps(graph: Graph, found: Search) -> DataFrame:
-    onward = _with_end_distances(graph.edges, found).where("dst_distance - src_distance = 1")
-    return onward.selectExpr("lane", "src", "dst", "bits", "dst_distance AS distance")
+    """(lane, src, dst, bits, distance): the searches that an edge takes on to `distance`.
+
+    A vertex's distances share one row, as a mask per binary digit. An edge so meets each of its
+    ends once, however many levels they have, and compares all searches of a lane at once.
+    """
+    [[farthest]] = found.levels.frame.selectExpr("coalesce(max(distance), 0)").collect()
+    digits = range((farthest + 1).bit_length())
+    masks = {f"digit_{i}": f"bit_or(if(getbit(distance, {i}) = 1, bits, 0L))" for i in digits}
+    masks["seen"] = "bit_or(bits)"
+    depths = checkpoint(grouped(found.levels.frame, "lane", "id", **masks))
+    ends = graph.edges.select("src", "dst")
+    if found.slots.lanes == 1:
+        ends = with_both_ends(ends, depths.select("id", *masks)).selectExpr("*", "0L AS lane")
+    else:
+        for end, keys in (("src", ["src"]), ("dst", ["lane", "dst"])):
+            named = (f"{name} AS {end}_{name}" for name in masks)
+            ends = balanced_join(ends, depths.select("lane", f"id AS {end}", *named), keys)
+
+    # Adding one flips a digit wherever all lower digits are set.
+    flips = [" & ".join(["-1L", *(f"src_digit_{lower}" for lower in range(i))]) for i in digits]
+    agree = " & ".join(f"~(src_digit_{i} ^ ({flips[i]}) ^ dst_digit_{i})" for i in digits)
+    onward = ends.selectExpr("*", f"src_seen & dst_seen & {agree} AS onward").where("onward <> 0")
+    least = " + ".join(f"if(onward & ~dst_digit_{i} = 0, {1 << i}L, 0L)" for i in digits)
+    most = " + ".join(f"if(onward & dst_digit_{i} = 0, 0L, {1 << i}L)" for i in digits)
+    spread = onward.selectExpr("*", f"explode(sequence({least}, {most})) AS distance")
+    there = " & ".join(f"(dst_digit_{i} ^ (getbit(distance, {i}) - 1L))" for i in digits)
+    steps = spread.selectExpr("lane", "src", "dst", f"onward & {there} AS bits", "distance")
+    return steps.where("bits <> 0")
 
 
 def _ordered_pairs(landmarks: Measured) -> DataFrame:
