@@ -130,10 +130,14 @@ class Graph:
 
     def without(self, removed: Measured) -> Graph:
         """The graph that is left when the vertices in the column `id` go, with their edges."""
-        rows = self.frame
-        for end in ("src", "dst"):
-            rows = balanced_join(rows, removed.select(f"id AS {end}"), [end], "left_anti")
-        return Graph.from_frame(rows.select(*self.frame.columns))
+        kept = balanced_join(self.frame, removed.select("id AS src"), ["src"], "left_anti")
+        # A join that shuffles reads its input several times, and would repeat the one before it.
+        is_small = removed.rows <= LIMITS.broadcast_rows
+        kept = Measured(kept, self.size) if is_small else checkpoint_table(kept)
+        rows = balanced_join(kept.frame, removed.select("id AS dst"), ["dst"], "left_anti")
+        rest = Graph.from_frame(rows.select(*self.frame.columns))
+        kept.release()
+        return rest
 
     def sample(self, denom: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
         """One vertex in `denom`; by default about twenty vertices."""
