@@ -40,6 +40,12 @@ def sample_sources(vertex_ids: DataFrame, denom: int, seed: int = DEFAULT_SEED)
     return vertex_ids.where(is_sampled("id", denom, seed))
 
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    """Each link as a step that `rises` from `low` to `high` and, unless it is a loop, one back."""
+    steps = "stack(2, low, high, true, high, low, false) AS (src, dst, rises)"
+    return links.selectExpr("*", steps).where("rises OR src <> dst")
+
+
 @dataclass(frozen=True)
 class Graph:
     """A checkpointed graph of known size, which many operators can share.
@@ -62,20 +68,22 @@ class Graph:
     def undirected(cls, edges: DataFrame | Graph) -> Graph:
         """The graph in which every edge of `edges` can be walked both ways."""
         pairs = edges.frame if isinstance(edges, Graph) else clean_edges(edges)
-        rows = pairs.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (src, dst)")
-        return cls.from_frame(rows.distinct())
+        links = pairs.selectExpr(
+            "stack(3, least(src, dst), greatest(src, dst), src, src, dst, dst) AS (low, high)"
+        )
+        return cls.from_frame(_both_ways(links.distinct()).select("src", "dst"))
 
     @classmethod
     def two_way(cls, edges: DataFrame | Graph) -> Graph:
         """Like `undirected`, but a step tells if it runs `along` an edge and if `against` one."""
         pairs = edges.frame if isinstance(edges, Graph) else clean_edges(edges)
-        steps = pairs.selectExpr(
-            "stack(4, src, dst, true, dst, src, false, src, src, true, dst, dst, true)"
-            " AS (src, dst, forward)"
-        )
-        return cls.from_frame(
-            grouped(steps, "src", "dst", along="bool_or(forward)", against="bool_or(NOT forward)")
+        links = pairs.selectExpr(
+            "stack(3, least(src, dst), greatest(src, dst), src <= dst, src >= dst,"
+            " src, src, true, false, dst, dst, true, false) AS (low, high, up, down)"
         )
+        steps = _both_ways(grouped(links, "low", "high", up="bool_or(up)", down="bool_or(down)"))
+        ways = "if(rises, up, down) AS along", "if(rises, down, up) AS against"
+        return cls.from_frame(steps.selectExpr("src", "dst", *ways))
 
     @classmethod
     def from_pairs(cls, pairs: DataFrame, attributes: Sequence[str] = ()) -> Graph:
