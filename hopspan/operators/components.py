@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopspan.functions.aggregates import grouped
-from hopspan.operators.degrees import with_both_ends
+from hopspan.operators.degrees import busy_vertex, with_both_ends
 from hopspan.operators.graph import Graph
 from hopspan.operators.search import search_variants
 from hopspan.plans.checkpoints import Measured, checkpoint, union_all
@@ -21,6 +21,9 @@ _LOWEST_NEARBY = Rule(
     sends="changed", merge={"changed": f"min(label) < {own('label')}", "label": "min(label)"}
 )
 
+# Marks the vertices `near` a start. Each sends once.
+_FLOOD = Rule(sends="changed", merge={"changed": "min(near) < max(near)", "near": "max(near)"})
+
 # Spreads the lowest `ancestor` along edges and the lowest `descendant` against them.
 _FROM_ANCESTORS = "min(if(own OR along, ancestor, NULL))"
 _FROM_DESCENDANTS = "min(if(own OR against, descendant, NULL))"
@@ -54,15 +57,14 @@ def weak_components(edges: DataFrame | Graph) -> DataFrame:
     Every vertex takes the lowest hash within a few hops, vertices that agree are merged, and the
     smaller graph is treated the same way. It shrinks by a constant factor each time, so long
     chains cost a logarithmic number of passes. xxhash64 maps no two bigints to the same value.
+    A tangled graph first merges all that is near one busy vertex, which uses each link only once.
     """
     graph = Graph.undirected(edges)
     merges = []
     while graph.edge_count:
-        state = graph.vertices.selectExpr("id", "xxhash64(id) AS label", "true AS changed")
-        with graph.index() as index:
-            labels = index.advance(state, _LOWEST_NEARBY, HOPS_PER_PASS).select("id", "label")
+        merge = _merge_near_hub if graph.is_tangled and not merges else _merge_everywhere
+        labels, links = merge(graph)
         merges.append(labels)
-        links = with_both_ends(graph.edges, labels).where("src_label < dst_label")
         links = links.selectExpr("src_label AS src", "dst_label AS dst")
         larger, graph = graph, Graph.undirected(links)
         larger.release()
@@ -104,6 +106,29 @@ def largest_component(components: DataFrame) -> DataFrame:
     return heads.orderBy(F.desc("component_size"), "id").limit(1).select("id")
 
 
+def _merge_everywhere(graph: Graph) -> tuple[Measured, DataFrame]:
+    """(id, label) for every vertex, and the links whose ends have different labels."""
+    state = graph.vertices.selectExpr("id", "xxhash64(id) AS label", "true AS changed")
+    with graph.index() as index:
+        labels = index.advance(state, _LOWEST_NEARBY, HOPS_PER_PASS).select("id", "label")
+    return labels, with_both_ends(graph.edges, labels).where("src_label < dst_label")
+
+
+def _merge_near_hub(graph: Graph) -> tuple[Measured, DataFrame]:
+    """Like `_merge_everywhere`, but only the links of vertices far from the hub are moved."""
+    hub = f"{busy_vertex(graph)}L"
+    state = graph.vertices.selectExpr("id", f"id = {hub} AS near", f"id = {hub} AS changed")
+    with graph.index() as index:
+        state = index.advance(state, _FLOOD, HOPS_PER_PASS)
+        far = index.rows_from(state.frame.where("NOT near"))
+    labels = state.select("id", f"xxhash64(if(near, {hub}, id)) AS label")
+    links = far.frame.where("src <> dst").selectExpr("xxhash64(src) AS src_label", "dst")
+    heads = labels.select("id AS dst", "label AS dst_label")
+    links = checkpoint(balanced_join(links, heads, ["dst"]))
+    far.release()
+    return labels, links.frame
+
+
 def _busiest_middle(two_way: Graph) -> DataFrame:
     """The vertex with the most two-edge paths through it: a good guess at the core."""
     paths = grouped(two_way.edges, "src", paths="double(count_if(along)) * count_if(against)")
