@@ -24,6 +24,14 @@ _LOWEST_NEARBY = Rule(
 # Marks the vertices `near` a start. Each sends once.
 _FLOOD = Rule(sends="changed", merge={"changed": "min(near) < max(near)", "near": "max(near)"})
 
+# Spreads the bit 1 along edges and the bit 2 against them. A vertex sends each once.
+_CARRIED = "fresh & (int(along) + 2 * int(against))"
+_FRESH = f"(bit_or({_CARRIED}) & ~{own('seen')})"
+_TO_AND_FROM = Rule(
+    sends=f"{_CARRIED} <> 0",
+    merge={"changed": f"{_FRESH} <> 0", "fresh": _FRESH, "seen": f"{_FRESH} | {own('seen')}"},
+)
+
 # Spreads the lowest `ancestor` along edges and the lowest `descendant` against them.
 _FROM_ANCESTORS = "min(if(own OR along, ancestor, NULL))"
 _FROM_DESCENDANTS = "min(if(own OR against, descendant, NULL))"
@@ -84,7 +92,10 @@ def weak_components(edges: DataFrame | Graph) -> DataFrame:
 def strong_components(edges: DataFrame | Graph) -> DataFrame:
     """(id, component, component_size) for groups whose members all have paths to one another."""
     graph = Graph.two_way(edges)
-    return _strong_components(graph, _zones(graph, _busiest_middle(graph)))
+    pivot = _busiest_middle(graph)
+    if graph.is_tangled:
+        return _strong_components(graph, *_split_at_pivot(graph, pivot))
+    return _strong_components(graph, *_split_at_core(graph, _zones(graph, pivot)))
 
 
 def bow_tie(edges: DataFrame | Graph) -> DataFrame:
@@ -96,7 +107,8 @@ def bow_tie(edges: DataFrame | Graph) -> DataFrame:
     graph = Graph.two_way(edges)
     zones = _zones(graph, _busiest_middle(graph))
     if 2 * zones.metrics["core"] <= graph.vertex_count:
-        zones = _zones(graph, largest_component(_strong_components(graph, zones)))
+        components = _strong_components(graph, *_split_at_core(graph, zones))
+        zones = _zones(graph, largest_component(components))
     return graph.vertices.join(zones.frame, "id", "left").fillna({"zone": "island"})
 
 
@@ -145,16 +157,33 @@ def _zones(two_way: Graph, pivot: DataFrame) -> Measured:
     return checkpoint(grouped(levels, "id", zone=zone), core="count_if(zone = 'core')")
 
 
-def _strong_components(two_way: Graph, zones: Measured) -> DataFrame:
-    """Take out the core of `zones` and trim, then split the rest until no edge is left.
+def _split_at_core(two_way: Graph, zones: Measured) -> tuple[Measured, Graph]:
+    """The core of `zones`, and the graph without it."""
+    core = zones.where("zone = 'core'", zones.metrics["core"])
+    return core, two_way.without(core)
+
+
+def _split_at_pivot(two_way: Graph, pivot: DataFrame) -> tuple[Measured, Graph]:
+    """The strong component of `pivot`, whose edges stay in place, and the graph without it."""
+    start = f"if(id = {pivot.first().id}L, 3, 0)"
+    state = two_way.vertices.selectExpr("id", f"{start} AS fresh", f"{start} AS seen")
+    with two_way.index() as index:
+        reached = index.settle(state, _TO_AND_FROM)
+        others = checkpoint(reached.frame.where("seen <> 3").select("id"))
+        leaving = index.rows_from(others.frame).frame
+    rest = balanced_join(leaving, others.select("id AS dst"), ["dst"], "left_semi")
+    return reached.where("seen = 3"), Graph.from_frame(rest.select(*two_way.frame.columns))
+
+
+def _strong_components(two_way: Graph, core: Measured, rest: Graph) -> DataFrame:
+    """Trim the `rest` of the graph around one known component, and split it until no edge is left.
 
     Members of one component have the same ancestors and descendants. So each vertex learns the
     lowest hash among either; if both are the same, it shares a component with that hash's owner.
     An edge whose ends learn different hashes is on no cycle and is dropped.
     """
-    core = zones.where("zone = 'core'", zones.metrics["core"])
     groups = [core.frame.selectExpr("id", f"{_tagged(0, '0L')} AS label")]
-    graph = _trimmed(two_way.without(core))
+    graph = _trimmed(rest)
     for attempt in itertools.count(1):
         if not graph.edge_count:
             break
