@@ -20,17 +20,21 @@ def clustering_coefficients(edges: DataFrame | Graph) -> DataFrame:
 
     Each link is pointed at its end of higher degree. With m links no vertex then points to more
     than sqrt(2m) others, however large a hub it is, and every triangle is found once, where the
-    lists of a link's two ends intersect.
+    lists of a link's two ends intersect. Only the part of a list above that link has to travel.
     """
     graph = Graph.undirected(edges)
     degrees = link_degrees(graph)
-    is_upward = "src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)"
-    upward = checkpoint(with_both_ends(graph.edges, degrees).where(is_upward).select("src", "dst"))
-    lists = checkpoint(grouped(upward.frame, "src", above="collect_list(dst)").toDF("id", "above"))
+    ends = "struct(src_degree AS degree, src AS id), struct(dst_degree AS degree, dst AS id)"
+    upward = with_both_ends(graph.frame.where("src < dst"), degrees)
+    upward = upward.selectExpr(f"least({ends}).id AS src", f"greatest({ends}) AS upper")
+    lists = checkpoint(grouped(upward, "src", above="sort_array(collect_list(upper)).id")).frame
 
+    wedges = lists.selectExpr("*", "posexplode(slice(above, 1, size(above) - 1)) AS (place, dst)")
+    wedges = wedges.selectExpr("src", "dst", "slice(above, place + 2, size(above)) AS higher")
     # The lists weigh as much as the links in them.
-    closed = with_both_ends(upward.frame, Measured(lists.frame, upward.rows)).selectExpr(
-        "src", "dst", "explode(array_intersect(src_above, dst_above)) AS top"
+    uppers = Measured(lists.toDF("dst", "above"), graph.edge_count // 2)
+    closed = balanced_join(wedges, uppers, ["dst"]).selectExpr(
+        "src", "dst", "explode(array_intersect(higher, above)) AS top"
     )
     corners = closed.selectExpr("stack(3, src, dst, top) AS id", "0L AS degree", "1L AS triangles")
     corners = corners.union(degrees.frame.selectExpr("id", "degree", "0L"))
