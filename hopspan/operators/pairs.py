@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from hopspan.functions.aggregates import grouped
 from hopspan.operators.degrees import link_degrees, with_both_ends
 from hopspan.operators.graph import Graph, clean_edges
-from hopspan.plans.checkpoints import Measured, checkpoint
+from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table
 from hopspan.plans.joins import balanced_join
 
 _NO_OVERLAP = {
@@ -48,9 +48,10 @@ def neighborhood_overlap(two_way: Graph, pairs: Measured) -> DataFrame:
     # The loop row makes the lesser end its own neighbour, which finds a direct link as well.
     near = two_way.frame.toDF("lesser", "middle", "from_lesser", "to_lesser")
     far = two_way.edges.toDF("greater", "middle", "from_greater", "to_greater")
-    listed = balanced_join(near, sized, ["lesser"])
-    shared = balanced_join(listed, Measured(far, two_way.edge_count), ["greater", "middle"])
+    listed = checkpoint_table(balanced_join(near, sized, ["lesser"]))
+    shared = balanced_join(listed.frame, Measured(far, two_way.edge_count), ["greater", "middle"])
     shared = checkpoint(shared).frame
+    listed.release()
     shared = balanced_join(shared, degrees.select("id AS middle", "degree"), ["middle"])
 
     leads_on = "if(lesser = src, from_lesser AND to_greater, from_greater AND to_lesser)"
