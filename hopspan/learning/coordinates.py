@@ -15,6 +15,7 @@ from hopspan.functions.sampling import DEFAULT_SEED
 from hopspan.operators.graph import Graph, distinct_ids
 from hopspan.operators.search import Search, search
 from hopspan.plans.checkpoints import checkpoint
+from hopspan.plans.sizing import partitions_for
 from hopspan.schemas import MAX_DEPTH, require_integer
 
 # So many anchors are placed from their square matrix, and the others in a few rounds of tasks.
@@ -88,7 +89,9 @@ def _anchor_distances(graph: Graph, found: Search, max_depth: int) -> DataFrame:
         f"double(min(if(getbit(bits, {bit}) = 1, distance, {max_depth + 1})))"
         for bit in range(min(found.slots.count, MASK_WIDTH))
     )
-    levels = found.levels.frame.unionByName(unreached)
+    # The levels are dealt while they are still packed, so that no row of distances is shuffled.
+    tasks = partitions_for(unreached.sparkSession, found.levels.rows + graph.vertex_count)
+    levels = found.levels.frame.unionByName(unreached).repartition(tasks, "id")
     by_lane = grouped(levels, "id", "lane", hits="sum(bit_count(bits))", part=f"array({distances})")
     joined = "flatten(sort_array(collect_list(struct(lane, part))).part)"
     in_use = f"slice({joined}, 1, {found.slots.count})"
