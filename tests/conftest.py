@@ -67,6 +67,13 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(LIMITS, "broadcast_rows", 150)
 
 
+@pytest.fixture
+def in_blocks(monkeypatch):
+    """Lower the limits so that a few thousand edges are laid out in a few blocks, with hubs."""
+    monkeypatch.setattr(LIMITS, "large_graph_rows", 0)
+    monkeypatch.setattr(LIMITS, "max_task_rows", 1000)
+
+
 @pytest.fixture(params=["small", "as_if_huge"])
 def any_size(request):
     """Run a test with both the small-data and the large-data strategies."""
