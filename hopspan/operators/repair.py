@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hopspan.functions.aggregates import grouped
+from hopspan.functions.bits import MASK_WIDTH
 from hopspan.operators.resume import continue_searches
+from hopspan.operators.search import Slots, search
 from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table
 from hopspan.plans.joins import balanced_join
+from hopspan.plans.sizing import LIMITS
 from hopspan.schemas import MAX_DEPTH
 
 # Beyond this share of the edges, additions change so much that a packed search is cheaper.
@@ -29,13 +32,64 @@ def distance_changes(
     (src, dst, present) for every edge that differs between the two.
     """
     edited = checkpoint(edits, removals="count_if(NOT present)")
-    if not edited.metrics["removals"] and edited.rows <= MAX_RELAXED_SHARE * edges.count():
+    edge_count = edges.count()
+    if not edited.metrics["removals"] and edited.rows <= MAX_RELAXED_SHARE * edge_count:
         changes = _follow_shortcuts(visits, edges, edited, max_depth)
+    elif edge_count > LIMITS.large_graph_rows:
+        changes = _compare_packed(visits, edges, edited, max_depth)
     else:
         changes = _search_again(visits, edges, edited, max_depth)
     return changes.selectExpr("*", _CHANGE)
 
 
+def _compare_packed(
+    visits: DataFrame, edges: DataFrame, edits: Measured, max_depth: int
+) -> DataFrame:
+    """Search again, compare with one row per lane and vertex, and unpack only what differs.
+
+    With few edits, the sources that they cannot affect are left out. With many, finding those
+    would cost more than searching them.
+    """
+    is_few = edits.rows * MASK_WIDTH <= LIMITS.broadcast_rows
+    affected = _horizons(visits, edits, max_depth) if is_few else visits
+    found = search(edges, affected.selectExpr("source AS id"), max_depth)
+    [[farthest]] = visits.selectExpr(f"greatest(max(distance), {max_depth})").collect()
+    digits = _digits(farthest)
+
+    old = _flagged(visits, found.slots)
+    old = old.selectExpr("lane", "id", "flag", "distance AS old", "NULL AS new")
+    new = found.levels.frame.selectExpr("lane", "id", "bits", "NULL", "distance")
+    packed = grouped(old.union(new), "lane", "id", **_digit_masks(digits))
+    differs = " | ".join(f"(old_{i} ^ new_{i})" for i in digits)
+    changed = found.slots.mark(packed.selectExpr("*", f"{differs} AS bits").where("bits <> 0"))
+    distances = (f"{_decoded(side, digits)} AS {side}_distance" for side in ("old", "new"))
+    return changed.selectExpr("source", "id", *distances)
+
+
+def _flagged(visits: DataFrame, slots: Slots) -> DataFrame:
+    return balanced_join(visits, Measured(slots.frame, slots.count), ["source"])
+
+
+def _digits(farthest: int) -> range:
+    """The binary digits of a distance plus one, which leaves 0 to stand for "unreached"."""
+    return range((farthest + 1).bit_length())
+
+
+def _digit_masks(digits: range) -> dict[str, str]:
+    """For each digit of the distances `old` and `new`, the searches in which it is set."""
+    return {
+        f"{side}_{i}": f"bit_or(if(getbit({side} + 1, {i}) = 1, flag, 0L))"
+        for side in ("old", "new")
+        for i in digits
+    }
+
+
+def _decoded(side: str, digits: range) -> str:
+    """SQL for the distance that the masks of `side` hold for the search `flag`, or null."""
+    code = " + ".join(f"if({side}_{i} & flag = 0, 0L, {1 << i}L)" for i in digits)
+    return f"nullif({code}, 0L) - 1"
+
+
 def _follow_shortcuts(
     visits: DataFrame, edges: DataFrame, added: Measured, max_depth: int
 ) -> DataFrame:

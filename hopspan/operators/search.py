@@ -8,6 +8,8 @@ the searches that first reach `id` at `distance`. Counts come straight from the
 
 Once most of the state no longer moves, it is put to *rest*: cached in the partitions where later
 arrivals are merged. From then on a hop shuffles only the frontier and what it has lately found.
+
+A single lane in a large graph is searched in `EdgeBlocks`, which gives the same levels.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from hopspan.functions.aggregates import grouped
 from hopspan.functions.bits import MASK_WIDTH, bits_between, with_set_bits
-from hopspan.operators.graph import Graph, distinct_ids
+from hopspan.operators.graph import Graph, clean_edges, distinct_ids
 from hopspan.plans.checkpoints import (
     Measured,
     broadcast_if_small,
@@ -28,6 +30,8 @@ from hopspan.plans.checkpoints import (
     checkpoint_table,
     union_all,
 )
+from hopspan.plans.edge_blocks import EdgeBlocks
+from hopspan.plans.frontiers import block_levels
 from hopspan.plans.joins import balanced_join
 from hopspan.plans.propagation import HOPS_PER_PASS, EdgeIndex, Rule
 from hopspan.plans.ranking import numbered
@@ -61,17 +65,29 @@ class Slots:
         )
         return cls(frame, searches.rows)
 
+    @classmethod
+    def of(cls, sources: DataFrame) -> Slots:
+        """A search from each distinct non-null `id`, keyed by `source`."""
+        return cls.assign(checkpoint(distinct_ids(sources).toDF("source")))
+
     @property
     def lanes(self) -> int:
         return math.ceil(self.count / MASK_WIDTH)
 
+    def flags(self) -> dict[int, int]:
+        """The flag of each `source`, for searches that share one lane."""
+        return dict(self.frame.select("source", "flag").collect())
+
+    def mark(self, packed: DataFrame) -> DataFrame:
+        """Repeat each row for every search in `bits`, beside that search's key and `flag`."""
+        flags = with_set_bits(packed, "bits", min(self.count, MASK_WIDTH))
+        return flags.join(broadcast_if_small(self.frame, self.count), ["lane", "flag"])
+
     def unpack(self, packed: DataFrame) -> DataFrame:
         """One row for each search in `bits`, with its key in place of `lane` and `bits`."""
-        flags = with_set_bits(packed, "bits", min(self.count, MASK_WIDTH))
-        marked = flags.join(broadcast_if_small(self.frame, self.count), ["lane", "flag"])
         columns = [*self.frame.columns, *packed.columns]
         kept = [name for name in columns if name not in ("lane", "flag", "bits")]
-        return marked.selectExpr(*kept)
+        return self.mark(packed).selectExpr(*kept)
 
 
 @dataclass(frozen=True)
@@ -103,10 +119,38 @@ def search(
 
     A source that is in no edge still reaches itself at distance 0.
     """
-    slots = Slots.assign(checkpoint(distinct_ids(sources).toDF("source")))
+    slots = Slots.of(sources)
+    if pairs := pairs_for_blocks(edges, slots.lanes):
+        with EdgeBlocks(pairs) as blocks:
+            return search_blocks(blocks, slots, max_depth)
     return run_searches(Graph.of(edges), slots, max_depth)
 
 
+def pairs_for_blocks(edges: DataFrame | Graph, lanes: int = 1) -> Measured | None:
+    """The edges, if so many `lanes` are better searched in `EdgeBlocks` than row by row."""
+    pairs = edges.frame if isinstance(edges, Graph) else clean_edges(edges)
+    if lanes != 1 or dict(pairs.dtypes)["src"] != "bigint":
+        return None
+    rows = edges.size if isinstance(edges, Graph) else pairs.count()
+    return Measured(pairs, rows) if rows > LIMITS.large_graph_rows else None
+
+
+@scratch_scope()
+def search_blocks(blocks: EdgeBlocks, slots: Slots, max_depth: int | None) -> Search:
+    """Run the searches of a single lane, each from a `source` of its own."""
+    found, rest = block_levels(blocks, slots.flags(), max_depth)
+    starts = slots.frame.selectExpr("lane", "source AS id", "0L AS distance", "flag AS bits")
+    parts = [Measured(starts, slots.count), found.select("0L AS lane", "*")]
+    if rest:
+        stored = Graph.from_frame(rest.rows)
+        graph = replace(stored, frame=stored.frame.select("src", "dst"))
+        loops = stored.frame.where("src = dst")
+        state = loops.selectExpr("0L AS lane", "src AS id", "seen", "frontier")
+        parts += [part for _, part in search_passes(graph, state, 1, rest.depth, max_depth)]
+    levels = Measured(union_all(part.frame for part in parts), sum(part.rows for part in parts))
+    return Search(slots, levels)
+
+
 def search_variants(
     graph: Graph, variants: int, sources: DataFrame, max_depth: int | None = MAX_DEPTH
 ) -> Search:
