@@ -2,7 +2,7 @@
 
 A packed search first gives all distances. The *steps* of a source are then the edges that lead
 one hop farther from it. They are stored by distance, so a sweep over the levels reads each step
-once and never touches the rest of the graph.
+once and never touches the rest of the graph. Routes look only at the steps along their way.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from hopspan.functions.aggregates import grouped
 from hopspan.operators.degrees import with_both_ends
 from hopspan.operators.graph import Graph, clean_edges
-from hopspan.operators.search import Search, search
+from hopspan.operators.search import Search, Slots, search
 from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table, union_all
 from hopspan.plans.joins import balanced_join
+from hopspan.plans.scratch import scratch_scope
 from hopspan.plans.sessions import with_fixed_partitions
 from hopspan.plans.sizing import partitions_for
 from hopspan.schemas import MAX_DEPTH
@@ -51,6 +52,7 @@ def betweenness(
     return grouped(union_all(shares), "id", betweenness="sum(share)")
 
 
+@scratch_scope()
 def landmark_routes(
     edges: DataFrame | Graph, landmarks: DataFrame, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
@@ -59,11 +61,13 @@ def landmark_routes(
     The route is the shortest path that takes the lowest id wherever there is a choice. Both it
     and the distance are null if the target is not reached.
     """
-    steps = _Steps.of(Graph.of(edges).reversed(), landmarks, max_depth)
-    found = steps.found
+    pairs = edges.edges if isinstance(edges, Graph) else checkpoint_table(clean_edges(edges)).frame
+    backward = pairs.selectExpr("dst AS src", "src AS dst")
+    found = search(backward, landmarks, max_depth)
+    found = Search(found.slots, checkpoint_table(found.levels.frame))
     ends = Measured(found.slots.frame.select("source"), found.slots.count)
     at_landmarks = found.levels.frame.join(ends.select("source AS id").for_join(), "id")
-    routes = steps.walk_back(found.slots.unpack(at_landmarks))
+    routes = _walk_back(backward, found, found.slots.unpack(at_landmarks))
     routes = routes.selectExpr(
         "route[0] AS source", "id AS target", "size(route) - 1L AS distance", "route"
     )
@@ -96,10 +100,7 @@ class _Steps:
 
     def count_paths(self) -> Iterator[Measured]:
         """Yield the levels from distance 0 outward, as (source, id, distance, parent, paths)."""
-        starts = Measured(self.found.slots.frame, self.found.slots.count)
-        level = starts.select(
-            "source", "source AS id", "0L AS distance", "bigint(NULL) AS parent", "1D AS paths"
-        )
+        level = _roots(self.found.slots)
         yield level
         for distance in sorted(self.counts):
             tails = level.select("source", "id AS src", "paths")
@@ -108,7 +109,7 @@ class _Steps:
             merged = grouped(
                 arrivals, "source", "id", "distance", parent="min(src)", paths="sum(paths)"
             )
-            level = self._store(merged, self.counts[distance])
+            level = _store(merged, self.counts[distance])
             yield level
 
     def accumulate(self) -> Iterator[Measured]:
@@ -125,31 +126,53 @@ class _Steps:
             nearer = levels[distance - 1].select("source", "id", "paths", "0D AS served")
             both = returned.union(nearer.frame)
             merged = grouped(both, "source", "id", paths="max(paths)", onward="sum(served)")
-            level = self._store(merged, self.counts[distance] + nearer.rows)
+            level = _store(merged, self.counts[distance] + nearer.rows)
             yield level
 
-    def walk_back(self, visits: DataFrame) -> DataFrame:
-        """Lead each visit to its source, always by the lowest tail; `route` lists the vertices."""
-        walks = visits.selectExpr("source", "id", "distance", "array(id) AS route")
-        walks = checkpoint(walks, farthest="coalesce(max(distance), 0)")
-        for distance in range(walks.metrics["farthest"], 0, -1):
-            due = walks.where(f"distance = {distance}").select("source", "id AS dst", "route")
-            # A walk weighs as much as its route can be long.
-            due = Measured(due.frame, due.rows * len(self.counts))
-            options = balanced_join(self._at(distance), due, ["source", "dst"])
-            moved = grouped(options, "source", "distance", "route", id="min(src)").selectExpr(
-                "source", "id", "distance - 1", "array_append(route, id)"
-            )
-            waiting = walks.frame.where(f"distance < {distance}")
-            walks = self._store(waiting.union(moved).repartition("source", "route"), walks.rows)
-        return walks.frame
-
     def _at(self, distance: int) -> DataFrame:
         return self.found.slots.unpack(self.table.where(f"distance = {distance}"))
 
-    @staticmethod
-    def _store(level: DataFrame, rows: int) -> Measured:
-        return checkpoint(with_fixed_partitions(level, partitions_for(level.sparkSession, rows)))
+
+def _store(level: DataFrame, rows: int) -> Measured:
+    return checkpoint(with_fixed_partitions(level, partitions_for(level.sparkSession, rows)))
+
+
+def _walk_back(edges: DataFrame, found: Search, visits: DataFrame) -> DataFrame:
+    """Lead each visit to its source, always by the lowest tail; `route` lists the vertices."""
+    walks = visits.selectExpr("source", "id", "distance", "array(id) AS route")
+    walks = checkpoint(walks, farthest="coalesce(max(distance), 0)")
+    farthest = walks.metrics["farthest"]
+    for distance in range(farthest, 0, -1):
+        due = walks.where(f"distance = {distance}").select("source", "id AS dst", "route")
+        steps = _steps_into(edges, found, due, distance)
+        # A walk weighs as much as its route can be long.
+        options = balanced_join(steps, Measured(due.frame, due.rows * farthest), ["source", "dst"])
+        moved = grouped(options, "source", "route", id="min(src)").selectExpr(
+            "source", "id", f"{distance - 1}L", "array_append(route, id)"
+        )
+        waiting = walks.frame.where(f"distance < {distance}")
+        earlier, walks = walks, checkpoint_table(waiting.union(moved).hint("rebalance"))
+        earlier.release()
+    return checkpoint(walks.frame).frame
+
+
+def _steps_into(edges: DataFrame, found: Search, heads: Measured, distance: int) -> DataFrame:
+    """(source, src, dst): the steps that lead to the (source, dst) in `heads`, at `distance`.
+
+    While the heads and their edges are few, neither the graph nor the levels are shuffled.
+    """
+    flagged = balanced_join(heads.frame, Measured(found.slots.frame, found.slots.count), ["source"])
+    wanted = Measured(grouped(flagged, "lane", "dst", wanted="bit_or(flag)"), heads.rows)
+    inward = checkpoint(balanced_join(edges, wanted, ["dst"]))
+    nearer = found.levels.frame.where(f"distance = {distance - 1}").withColumnRenamed("id", "src")
+    steps = balanced_join(nearer, inward, ["lane", "src"])
+    return found.slots.unpack(steps.selectExpr("lane", "src", "dst", "bits & wanted AS bits"))
+
+
+def _roots(slots: Slots) -> Measured:
+    return Measured(slots.frame, slots.count).select(
+        "source", "source AS id", "0L AS distance", "bigint(NULL) AS parent", "1D AS paths"
+    )
 
 
 def _with_end_distances(edges: DataFrame, found: Search) -> DataFrame:
