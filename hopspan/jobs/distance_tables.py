@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopspan.operators.distribution import distance_histogram
 from hopspan.operators.graph import Graph
-from hopspan.operators.repair import distance_changes
+from hopspan.operators.repair import distance_changes, with_changes
 from hopspan.operators.resume import FOUND_VISITS, Continuation
 from hopspan.operators.search_state import state_edges, state_visits
 from hopspan.operators.traversal import shortest_hops
-from hopspan.plans.checkpoints import checkpoint
+from hopspan.plans.checkpoints import checkpoint_table
 from hopspan.plans.scratch import scratch_scope
+from hopspan.plans.sizing import LIMITS
 from hopspan.schemas import MAX_DEPTH, VISITS
 from hopspan.sources.results import finish_histogram
 from hopspan.sources.stored import VersionedFolder
@@ -93,9 +94,12 @@ class DistanceStore:
         """
         version = self._table.latest() + 1 if version is None else version
         visits = self._table.read(version - 1)
-        changes = checkpoint(distance_changes(visits, edges, edits, self._max_depth))
+        changes = checkpoint_table(distance_changes(visits, edges, edits, self._max_depth))
         rows = changes.select("source", "id", "new_distance AS distance")
-        self._table.merge(version, rows, ["source", "id"], delete_if="distance IS NULL")
+        if rows.rows <= LIMITS.broadcast_rows:
+            self._table.merge(version, rows, ["source", "id"], delete_if="distance IS NULL")
+        else:
+            self._table.write(version, with_changes(visits, rows.frame))
         return changes.frame
 
     def visits(self, version: int | None = None) -> DataFrame:

@@ -42,6 +42,25 @@ def distance_changes(
     return changes.selectExpr("*", _CHANGE)
 
 
+def with_changes(visits: DataFrame, changes: DataFrame) -> DataFrame:
+    """`visits` with `changes` (source, id, distance) inserted, updated or, if null, deleted.
+
+    The two meet with one row per lane and vertex, where a join would shuffle and sort every visit.
+    """
+    stored = visits.selectExpr("source", "id", "distance AS old", "NULL AS new", "false AS edited")
+    both = stored.union(changes.selectExpr("source", "id", "NULL", "distance", "true"))
+    sources = grouped(both, "source", farthest="max(coalesce(old, new))")
+    sources = checkpoint(sources, farthest="coalesce(max(farthest), 0)")
+    slots, digits = Slots.assign(sources.select("source")), _digits(sources.metrics["farthest"])
+    masks = _digit_masks(digits) | {"edited": "bit_or(if(edited, flag, 0L))"}
+    packed = grouped(_flagged(both, slots), "lane", "id", **masks)
+    merged = packed.selectExpr(
+        "lane", "id", *(f"(old_{i} & ~edited) | new_{i} AS new_{i}" for i in digits)
+    )
+    merged = merged.selectExpr("*", f"{' | '.join(f'new_{i}' for i in digits)} AS bits")
+    return slots.mark(merged).selectExpr("source", "id", f"{_decoded('new', digits)} AS distance")
+
+
 def _compare_packed(
     visits: DataFrame, edges: DataFrame, edits: Measured, max_depth: int
 ) -> DataFrame:
