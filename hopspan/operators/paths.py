@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from hopspan.functions.aggregates import grouped
 from hopspan.operators.degrees import with_both_ends
 from hopspan.operators.graph import Graph, clean_edges
-from hopspan.operators.search import Search, Slots, search
+from hopspan.operators.search import Search, Slots, pairs_for_blocks, search
 from hopspan.plans.checkpoints import Measured, checkpoint, checkpoint_table, union_all
+from hopspan.plans.edge_blocks import EdgeBlocks
+from hopspan.plans.frontiers import block_trees
 from hopspan.plans.joins import balanced_join
 from hopspan.plans.scratch import scratch_scope
 from hopspan.plans.sessions import with_fixed_partitions
@@ -31,8 +33,16 @@ def shortest_path_tree(
     """(source, id, distance, parent, paths) for every visit.
 
     `parent` is the lowest vertex one hop nearer with an edge to `id`, and `paths` the number of
-    different shortest paths from the source.
+    different shortest paths from the source. For few sources in a large graph, both travel with
+    the search itself.
     """
+    slots = Slots.of(sources)
+    if pairs := pairs_for_blocks(edges, slots.lanes):
+        with EdgeBlocks(pairs) as blocks:
+            found = block_trees(blocks, slots.flags(), max_depth)
+        roots = _roots(slots).frame
+        found = found.join(F.broadcast(slots.frame), F.expr("bits = flag"))
+        return roots.union(found.select(*roots.columns))
     steps = _Steps.of(Graph.of(edges), sources, max_depth)
     return union_all(level.frame for level in steps.count_paths())
 
