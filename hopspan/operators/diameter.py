@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +13,16 @@ from hopspan.functions.aggregates import grouped
 from hopspan.operators.components import largest_component, weak_components
 from hopspan.operators.degrees import busiest_vertices
 from hopspan.operators.graph import Graph
-from hopspan.operators.search import Search, search
-from hopspan.plans.checkpoints import checkpoint
+from hopspan.operators.search import Search, Slots, pairs_for_blocks, search, search_blocks
+from hopspan.plans.checkpoints import Measured, checkpoint
+from hopspan.plans.edge_blocks import EdgeBlocks
 
 _RESULT = (
     "component_size bigint, lower_bound bigint, upper_bound bigint, end_a bigint, end_b bigint"
 )
 _SOURCES_PER_SWEEP = 16
+# So many ends of links choose where the first sweep of a large graph starts. Any start is valid.
+_ENDS_FOR_START = 200_000
 
 
 def diameter_bounds(edges: DataFrame | Graph, slack: float = 1.5) -> DataFrame:
@@ -29,12 +34,33 @@ def diameter_bounds(edges: DataFrame | Graph, slack: float = 1.5) -> DataFrame:
     """
     if slack < 1:
         raise ValueError(f"slack must be at least 1, not {slack!r}")
+    if pairs := pairs_for_blocks(edges):
+        return _bounds_in_blocks(pairs, slack)
     graph = Graph.undirected(edges)
-    spark = graph.frame.sparkSession
     if not graph.vertex_count:
-        return spark.createDataFrame([], _RESULT)
+        return graph.frame.sparkSession.createDataFrame([], _RESULT)
+    return _tighten(_search_largest_component(graph), partial(search, graph, max_depth=None), slack)
 
-    found = _search_largest_component(graph)
+
+def _bounds_in_blocks(pairs: Measured, slack: float) -> DataFrame:
+    """Lay the links of a large graph out once, straight from its edges, for all sweeps."""
+    links = pairs.frame.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    ends = links.sample(min(1.0, _ENDS_FOR_START / (2 * pairs.rows)), seed=0)
+    busiest = ends.groupBy("src").count().orderBy(F.desc("count"), "src").limit(1)
+    with EdgeBlocks(Measured(links, 2 * pairs.rows)) as blocks:
+
+        def sweep(sources: DataFrame) -> Search:
+            return search_blocks(blocks, Slots.of(sources), max_depth=None)
+
+        found = sweep(busiest.selectExpr("src AS id"))
+        if 2 * found.levels.rows <= blocks.vertex_count:
+            found = sweep(largest_component(weak_components(Graph.undirected(pairs.frame))))
+        return _tighten(found, sweep, slack)
+
+
+def _tighten(found: Search, sweep: Callable[[DataFrame], Search], slack: float) -> DataFrame:
+    """The result for the component that one search has `found`, after enough sweeps."""
+    spark = found.levels.frame.sparkSession
     size = found.levels.rows
     bounds = found.levels.frame.selectExpr("id", f"{size - 1}L AS bound")
     farthest, upper = (-1, None, None), size - 1
@@ -54,7 +80,7 @@ def diameter_bounds(edges: DataFrame | Graph, slack: float = 1.5) -> DataFrame:
             lower, end_a, end_b = farthest
             return spark.createDataFrame([(size, lower, upper, end_a, end_b)], _RESULT)
         loosest = bounds.orderBy(F.desc("bound"), F.xxhash64("id")).limit(_SOURCES_PER_SWEEP)
-        found = search(graph, loosest, max_depth=None)
+        found = sweep(loosest)
 
 
 def _search_largest_component(graph: Graph) -> Search:
